@@ -2,6 +2,7 @@
 
 Spark's casts are too lenient on their own: they round ``1.234`` to cents and read ``12:30`` as a time today. So the
 shape of the text is checked first. Patterns end in ``\\z`` because ``$`` would let a trailing line break through.
+The usual spelling of a value is recognised first, because a plain cast reads it exactly and fastest.
 """
 
 from pyspark.sql import Column
@@ -12,14 +13,16 @@ from tallyhouse.domain import CURRENCIES, STATUS_IDS
 _TRANSACTION_ID = r"^tx[0-9]+\z"
 _PARTY = r"^ *+\+?0*+([1-9][0-9]{0,18})(?:\.0+)? *\z"
 
+_PLAIN_AMOUNT = r"^[1-9][0-9]{0,15}(?:\.[0-9][0-9]?)?\z"
 # No valid amount has over 18 significant digits. Refusing longer ones up front keeps the wide cast exact.
 _FEW_SIGNIFICANT_DIGITS = r"(?![0.]*+[1-9][0-9.]{18,}[1-9])"
 _AMOUNT = rf"^ *+\+?{_FEW_SIGNIFICANT_DIGITS}(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{{1,4}})? *\z"
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_AND_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_TIME = rf"[T ]{_HOUR_AND_MINUTE}(?::[0-5][0-9](?:\.[0-9]+)?)?"
-_ISO_TIMESTAMP = rf"^({_DAY}(?:{_TIME}|\z))(?:Z|[+-]{_HOUR_AND_MINUTE})?\z"
+_SECONDS = r":[0-5][0-9](?:\.[0-9]+)?"
+_UTC_TIMESTAMP = rf"^{_DAY}[T ]{_HOUR_AND_MINUTE}{_SECONDS}(?:\+00:00|Z)?\z"
+_ISO_TIMESTAMP = rf"^({_DAY}(?:[T ]{_HOUR_AND_MINUTE}(?:{_SECONDS})?|\z))(?:Z|[+-]{_HOUR_AND_MINUTE})?\z"
 _EPOCH = r"^[0-9]{1,13}\z"
 _LARGEST_EPOCH_SECONDS = 20_000_000_000
 
@@ -38,7 +41,7 @@ def parse_amount(text: Column) -> Column:
     """A positive number of whole cents below 10^16, in decimal or exponent notation."""
     exact = F.when(text.rlike(_AMOUNT), text.try_cast("decimal(38,22)"))
     cents = exact.try_cast("decimal(18,2)")
-    return F.when((cents == exact) & (cents > 0), cents)
+    return F.when(text.rlike(_PLAIN_AMOUNT), text.try_cast("decimal(18,2)")).when((cents == exact) & (cents > 0), cents)
 
 
 def parse_currency(text: Column) -> Column:
@@ -57,7 +60,8 @@ def parse_timestamp(text: Column) -> Column:
     from_epoch = F.timestamp_millis(F.when(epoch > _LARGEST_EPOCH_SECONDS, epoch).otherwise(epoch * 1000))
     wall_clock = _first_group(text, _ISO_TIMESTAMP).try_cast("timestamp")
     from_iso = F.timestamp_micros(F.unix_micros(wall_clock) - _offset_minutes(text) * 60_000_000)
-    return F.when(text.rlike(_EPOCH), from_epoch).otherwise(from_iso)
+    usual = F.when(text.rlike(_UTC_TIMESTAMP), text.try_cast("timestamp"))
+    return usual.when(text.rlike(_EPOCH), from_epoch).otherwise(from_iso)
 
 
 def _offset_minutes(iso_timestamp: Column) -> Column:

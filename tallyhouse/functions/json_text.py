@@ -1,34 +1,50 @@
-"""Strict JSON parsing that keeps numbers exactly as they were written."""
+"""Strict JSON parsing that keeps numbers exactly as they were written.
 
-from collections.abc import Sequence
+``from_json`` needs help in two places. It passes numbers through a double, which corrupts large amounts, so they are
+put in quotes first. And it ignores whatever follows the first value, so a document is *sealed*: it is parsed as the
+first element of an array whose second element has to be the document's own hash.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_UNESCAPED_TEXT = r'[^"\\\x00-\x1f]*+'
 # A number in front of a colon is left alone: quoting it would turn it into a legal key.
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def object_as_text(document: Column, keys: Sequence[str]) -> Column:
-    """A struct with the text of the given top-level keys, or null unless ``document`` is exactly one JSON object.
+def member_texts(document: str, keys: Sequence[str], usually_numbers: Collection[str] = ()) -> list[dict[str, Column]]:
+    """Projections, the last of which is ``members``: an array with the text of each of the top-level ``keys``.
 
-    ``from_json`` needs help in two places. It passes numbers through a double, which corrupts large amounts, so they
-    are put in quotes first. And it ignores whatever follows the first value, so the document is parsed as the first
-    element of an array whose second and last element has to be the document's own hash.
+    It is null unless the column ``document`` is exactly one JSON object. A document in the usual layout, with just
+    these keys in this order and nothing escaped, is taken apart by one pattern and never reaches the JSON parser.
     """
-    seal = F.xxhash64(document).cast("string")
-    quoted_numbers = F.regexp_replace(document, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    text, seal = F.col(document), _seal(document)
+    values = (f"({_NUMBER})" if key in usually_numbers else f'"({_UNESCAPED_TEXT})"' for key in keys)
+    usual_layout = r"^\{" + ", ?".join(f'"{key}": ?{value}' for key, value in zip(keys, values)) + r"\}\z"
+    tab_separated = F.regexp_replace(text, usual_layout, "\t".join(f"${group + 1}" for group in range(len(keys))))
+
+    quoted_numbers = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
     sealed = F.concat(F.lit("["), quoted_numbers, F.lit(f',{{"{keys[0]}":"'), seal, F.lit('"}]'))
-    fields = ", ".join(f"`{key}`: string" for key in keys)
-    elements = F.from_json(sealed, f"array<struct<{fields}>>", _STRICT)
-    return F.when(F.get(elements, 1)[keys[0]] == seal, F.get(elements, 0))
+    parsed = F.from_json(sealed, f"array<struct<{', '.join(f'`{key}`: string' for key in keys)}>>", _STRICT)
+
+    is_usual, first, second = F.col("tab_separated") != text, F.get("parsed", 0), F.get("parsed", 1)
+    members = F.when(is_usual, F.split("tab_separated", "\t")).when(
+        first.isNotNull() & (second[keys[0]] == seal), F.array(*(first[key] for key in keys))
+    )
+    return [{"tab_separated": tab_separated}, {"parsed": F.when(~is_usual, parsed)}, {"members": members}]
+
+
+def is_json(document: str) -> Column:
+    """Whether a column is exactly one JSON value, of any type."""
+    sealed = F.concat(F.lit("["), document, F.lit(","), _seal(document), F.lit("]"))
+    return F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(_seal(document))
 
 
-def is_json_sql(column: str) -> str:
-    """A SQL condition that holds if the column is exactly one JSON value, of any type. It is sealed in the same way."""
-    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT.items())
-    seal = f"string(xxhash64({column}))"
-    return f"get(from_json('[' || {column} || ',' || {seal} || ']', 'array<string>', map({options})), 1) <=> {seal}"
+def _seal(document: str) -> Column:
+    return F.xxhash64(document).cast("string")

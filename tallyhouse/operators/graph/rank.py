@@ -7,7 +7,8 @@ from tallyhouse.sources.workspace import Workspace
 
 # A node with more outgoing edges than this has them divided into slices, each of which gets a copy of its score.
 EDGES_PER_SLICE = 100_000
-# Up to this many scores are broadcast at each step. More are shuffled to where the edges lie.
+# Up to this many scores are broadcast at each step. No node then has more payers than that either, so the edges can be
+# kept by receiver and a step needs no shuffle. In a larger graph the scores are shuffled to the senders' edges.
 MAX_BROADCAST_SCORES = 1_000_000
 
 
@@ -27,8 +28,8 @@ def page_rank(
     """
     ends = edges.selectExpr("inline(array(struct(src AS node, weight), struct(dst AS node, NULL AS weight)))")
     totals = F.expr("sum(weight) AS total"), F.expr(f"int(count(weight) div {edges_per_slice}) + 1 AS slices")
-    nodes, sizes = work.save_measured(ends.groupBy("node").agg(*totals), nodes=F.count("*"), copies=F.sum("slices"))
-    if not sizes["nodes"]:
+    nodes, node_count = work.save_counted(ends.groupBy("node").agg(*totals))
+    if not node_count:
         return nodes.selectExpr("node", "0D AS score")
 
     shares = edges.join(nodes.withColumnRenamed("node", "src"), "src").selectExpr(
@@ -36,17 +37,21 @@ def page_rank(
     )
     # An empty edge from each node to itself keeps unpaid nodes in the result and hands on their number of slices.
     links = shares.union(nodes.selectExpr("node", "0", "node", "0D", "slices"))
-    is_small = sizes["copies"] <= max_broadcast_scores
-    links = links.repartition("node", "slice").persist()
+    is_small = node_count <= max_broadcast_scores
+    links = (links.repartition("dst") if is_small else links.repartition("node", "slice")).persist()
+    sums = F.expr(f"{damping!r}D * sum(score * share) AS passed"), F.expr("max(dst_slices) AS slices")
+    scores = nodes.selectExpr("node", f"{1 / node_count!r}D AS score", "slices")
     try:
-        passed, base = nodes.selectExpr("node", "0D AS passed", "slices"), 1 / sizes["nodes"]
         for _ in range(steps):
-            scores = passed.selectExpr("node", f"{base!r}D + passed AS score", "explode(sequence(0, slices - 1)) AS slice")
-            received = links.join(scores.hint("broadcast" if is_small else "shuffle_hash"), ["node", "slice"])
-            sums = F.expr(f"{damping!r}D * sum(score * share) AS passed"), F.expr("max(dst_slices) AS slices")
-            passed, measured = work.save_measured(received.groupBy(F.expr("dst AS node")).agg(*sums), total=F.sum("passed"))
+            if is_small:
+                received = links.join(F.broadcast(scores), "node")
+            else:
+                copies = scores.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
+                received = links.join(copies.hint("shuffle_hash"), ["node", "slice"])
+            passed, measured = work.save_measured(received.groupBy("dst").agg(*sums), total=F.expr("sum(passed)"))
             # Whatever did not travel along an edge is shared out evenly.
-            base = (1 - measured["total"]) / sizes["nodes"]
+            base = (1 - measured["total"]) / node_count
+            scores = passed.selectExpr("dst AS node", f"{base!r}D + passed AS score", "slices")
     finally:
         links.unpersist()
-    return passed.selectExpr("node", f"{base!r}D + passed AS score")
+    return scores.drop("slices")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter never has more 64-bit words than this, which bounds the broadcast whatever the data.
+# Up to this many keys, their 64-bit hashes are broadcast as they are.
+MAX_HASHES = 200_000
+# The Bloom filter never has more 64-bit words than this, which bounds the broadcast whatever the data.
 MAX_WORDS = 1 << 22
 _KEYS_PER_WORD = 4
 _SATURATED_KEYS_PER_WORD = 24
@@ -12,9 +14,12 @@ _SATURATED_KEYS_PER_WORD = 24
 def possibly_among(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``, and a few more. An exact join or grouping must follow.
 
-    This is a blocked Bloom filter (Putze, Sanders and Singler, 2007) held as a table: a key sets three bits of one
-    word. ``rows`` are only scanned. If ``key_count`` keys would saturate the filter, all rows are returned.
+    ``rows`` are only scanned. Many keys are condensed into a blocked Bloom filter (Putze, Sanders and Singler, 2007)
+    held as a table: a key sets three bits of one word. If ``key_count`` keys would saturate it, all rows are returned.
     """
+    if key_count <= MAX_HASHES:
+        hashes = keys.selectExpr(f"xxhash64({key}) AS _hash")
+        return rows.join(F.broadcast(hashes), F.expr(f"xxhash64({key}) = _hash"), "left_semi")
     if key_count > MAX_WORDS * _SATURATED_KEYS_PER_WORD:
         return rows
     words = min(key_count // _KEYS_PER_WORD + 1, MAX_WORDS)

@@ -5,11 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 
 
-def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new columns that are computed once per row, whatever is done with them later.
+def evaluate_once(rows: DataFrame, *stages: Mapping[str, Column]) -> DataFrame:
+    """Add the last stage's columns, computed once per row whatever is done with them later.
+
+    Each stage may use the columns of earlier ones, which are dropped in the end.
 
     The optimizer moves a filter below a projection by copying the projection's expressions into the filter. For
     parsers that multiplies the work. A filter cannot move below the generator that produces its columns.
     """
-    names = ", ".join(f"`{name}`" for name in columns)
-    return rows.withColumns(dict(columns)).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+    for columns in stages:
+        rows = rows.withColumns(dict(columns))
+    added, kept = ", ".join(name for columns in stages for name in columns), ", ".join(stages[-1])
+    return rows.selectExpr(f"* EXCEPT ({added})", f"inline(array(struct({kept})))")

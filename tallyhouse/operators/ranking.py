@@ -1,6 +1,5 @@
 """Row numbers, running totals, pages and top-k lists that never sort a whole table in one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -33,14 +32,17 @@ class SortedTable:
             "*", "spark_partition_id() AS _slice", f"monotonically_increasing_id() % {2**_COUNTER_BITS} AS _serial"
         )
         self._order = order
-        self._rows, self.measured = work.save_measured(sliced, row_count=F.expr("count(*)"), **measures)
+        self._rows, self.measured = work.save_measured(
+            sliced, row_count=F.expr("count(*)"), last_slice=F.expr("coalesce(max(_slice), 0)"), **measures
+        )
+        self._last_slice = self.measured.pop("last_slice")
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their place in the order, from 1."""
-        sizes = dict(self._rows.groupBy("_slice").count().collect())
-        starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-        start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_slice")]
-        return self._rows.withColumn(name, start + F.col("_serial")).drop("_slice", "_serial")
+        sizes = dict(self._rows.groupBy("_slice").count().collect()) if self._last_slice else {}
+        starts = list(accumulate((sizes.get(number, 0) for number in range(self._last_slice)), initial=1))
+        place = f"from_json('{starts}', 'array<bigint>')[_slice] + _serial AS {name}"
+        return self._rows.selectExpr("* EXCEPT (_slice, _serial)", place)
 
     def running_totals(self, **totals: str | tuple[str, ...]) -> DataFrame:
         """The rows with sums over all rows up to their own place in the order, ties included.
@@ -48,14 +50,14 @@ class SortedTable:
         Each keyword names a new column. Its value is the column to sum, or a tuple of that column and further columns
         in which the summed rows must equal the current one.
         """
-        spark = self._rows.sparkSession
-        result = self._rows.repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), "_slice")
+        result = self._rows.repartitionById(self._last_slice + 1, "_slice")
         carries = []
         for name, total in totals.items():
             value, *within = (total,) if isinstance(total, str) else total
             in_slice = Window.partitionBy("_slice", *within).orderBy(*self._order)
             result = result.withColumn(name, F.sum(value).over(in_slice))
-            carries.append((name, within, self._carry(value, within)))
+            if self._last_slice:
+                carries.append((name, within, self._carry(value, within)))
         for name, within, carry in carries:
             result = result.join(carry, ["_slice", *within]).withColumn(name, F.expr(f"{name} + _carry")).drop("_carry")
         return result.drop("_slice", "_serial")

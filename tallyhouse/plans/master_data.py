@@ -1,15 +1,16 @@
 """Sets up the master tables, holding back the rows that break a column constraint."""
 
 import logging
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import SEVERITIES, SourceSystem
-from tallyhouse.functions.json_text import is_json_sql
+from tallyhouse.functions.json_text import is_json
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.store import MASTER_DATA, Store
 from tallyhouse.sources.tables import SCHEMAS, TableSource, literal_table, transaction_statuses
@@ -21,18 +22,31 @@ logger = logging.getLogger(__name__)
 class Constraints:
     """What a table's rows must satisfy. Every column is required unless it is ``optional``."""
 
-    max_lengths: dict[str, int]
-    conditions: dict[str, str] = field(default_factory=dict)
-    optional: tuple[str, ...] = ()
+    max_lengths: Mapping[str, int]
+    choices: Mapping[str, Collection[str]] = field(default_factory=dict)
+    json_columns: Collection[str] = ()
+    optional: Collection[str] = ()
+
+    def holds_for(self, column: str) -> Column:
+        value = F.col(column)
+        holds = value.isNotNull()
+        if column in self.max_lengths:
+            holds &= F.length(value) <= self.max_lengths[column]
+        if column in self.choices:
+            holds &= value.isin(*self.choices[column])
+        if column in self.json_columns:
+            holds &= is_json(column)
+        return holds | value.isNull() if column in self.optional else holds
 
 
 MASTER_CONSTRAINTS = {
-    "app_users": Constraints({"first_name": 50, "last_name": 50}, {"sex": "sex IN ('M', 'F')"}),
+    "app_users": Constraints({"first_name": 50, "last_name": 50}, {"sex": ("M", "F")}),
     "currencies": Constraints({"currency_code": 3, "currency_name": 50}),
     "source_systems": Constraints({"source_system_name": 50}),
     "validation_rules": Constraints(
         {"rule_type": 50, "rule_description": 300},
-        {"violation_severity": f"violation_severity IN {SEVERITIES}", "params": is_json_sql("params")},
+        {"violation_severity": SEVERITIES},
+        json_columns=("params",),
         optional=("rule_description",),
     ),
     "transaction_statuses": Constraints({"transaction_status": 50}),
@@ -48,14 +62,8 @@ class MasterLoad:
 
 def check_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """Add ``broken_columns``: the comma-separated columns that break a constraint, empty for a sound row."""
-    verdicts = []
-    for column in rows.columns:
-        tests = [f"{column} IS NOT NULL", constraints.conditions.get(column, "true")]
-        if column in constraints.max_lengths:
-            tests.append(f"length({column}) <= {constraints.max_lengths[column]}")
-        excuse = f"{column} IS NULL" if column in constraints.optional else "false"
-        verdicts.append(f"if({excuse} OR ({' AND '.join(tests)}), NULL, '{column}')")
-    return rows.withColumn("broken_columns", F.expr(f"concat_ws(',', {', '.join(verdicts)})"))
+    broken = (F.when(~constraints.holds_for(column), column) for column in rows.columns)
+    return rows.withColumn("broken_columns", F.concat_ws(",", *broken))
 
 
 def load_master_data(store: Store, offered: TableSource) -> list[MasterLoad]:
@@ -69,8 +77,9 @@ def load_master_data(store: Store, offered: TableSource) -> list[MasterLoad]:
 
 
 def starter_data(spark: SparkSession, now: datetime) -> dict[str, DataFrame]:
-    """The master data of a new installation. Users are left to the caller."""
+    """The master data of a new installation, which has no users yet."""
     rows = {
+        "app_users": [],
         "currencies": [
             (1, "HKD", "Hong Kong Dollar"),
             (2, "PHP", "Philippine Peso"),

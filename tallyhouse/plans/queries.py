@@ -35,8 +35,8 @@ from tallyhouse.sources.csv_files import parse_records, write_csv
 from tallyhouse.sources.csv_lines import read_lines
 from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS
 from tallyhouse.sources.messages import decode_trusted, encode_transactions
-from tallyhouse.sources.store import MART, MASTER_DATA, WAREHOUSE, Store
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.paths import SharedPath
+from tallyhouse.sources.store import MART, MASTER_DATA, WAREHOUSE, Store, source_tables
 from tallyhouse.sources.topics import Outbox
 from tallyhouse.sources.workspace import Workspace
 
@@ -90,19 +90,19 @@ def incoming_quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_valid_report_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the incoming files, storing good records and logging bad ones; returns each file's audit record."""
-    return file_load.load_files(Store.trial(spark, data_dir), incoming_files(spark, data_dir)).select(*_AUDIT_COLUMNS)
+    return file_load.load_files(Store.trial(spark, data_dir), _incoming_files(spark, data_dir)).select(*_AUDIT_COLUMNS)
 
 
 def csv_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the incoming files so that one bad record rejects its whole file; returns each file's audit record."""
-    audit = file_load.load_files(Store.trial(spark, data_dir), incoming_files(spark, data_dir), LoadMode.ALL_OR_NOTHING)
+    audit = file_load.load_files(Store.trial(spark, data_dir), _incoming_files(spark, data_dir), LoadMode.ALL_OR_NOTHING)
     return audit.select(*_AUDIT_COLUMNS)
 
 
 def load_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the incoming files and return the rejected records as the error log holds them."""
     store = Store.trial(spark, data_dir)
-    file_load.load_files(store, incoming_files(spark, data_dir))
+    file_load.load_files(store, _incoming_files(spark, data_dir))
     return store.ledger.added(ERRORS).select(*FILE_POSITION, *RAW_COLUMNS, "error_type", "error_text")
 
 
@@ -116,7 +116,7 @@ def csv_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             intake.write()
             break
         intake.commit()
-    file_load.load_files(store, incoming_files(spark, data_dir), files_per_batch=half_of_the_files)
+    file_load.load_files(store, _incoming_files(spark, data_dir), files_per_batch=half_of_the_files)
     return store.ledger.added(TRANSACTIONS).select(*TRANSACTION_COLUMNS, "tx_id", "load_id", *FILE_POSITION)
 
 
@@ -241,13 +241,12 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("age = 1")
         .selectExpr(*TRANSACTION_COLUMNS, "bigint(NULL) AS tx_id", "bigint(NULL) AS load_id")
     )
-    incremental.upsert(table, warehouse_transactions(corrections), action_column="merge_action")
+    incremental.upsert(table, Workspace(spark).save(warehouse_transactions(corrections)), action_column="merge_action")
     return table.read().drop("tx_id", "load_id")
 
 
-def incoming_files(spark: SparkSession, data_dir: str) -> str:
-    """The path of the data folder's archive of incoming files."""
-    return str(Tables(spark, data_dir).path("csv_lines"))
+def _incoming_files(spark: SparkSession, data_dir: str) -> SharedPath:
+    return source_tables(spark, data_dir).path("csv_lines")
 
 
 def _build_mart_tables(store: Store, as_of: datetime, *names: str) -> Layer:

@@ -63,19 +63,21 @@ def refresh(
     """
     if unknown := set(layers) - {WAREHOUSE, MART}:
         raise ValueError(f"Unknown layers: {', '.join(sorted(unknown))}")
+    # A stored layer opens its tables on first use, which is after they have been built.
+    warehouse, mart = stored_warehouse(store), stored_mart(store)
     stages = {
-        WAREHOUSE: ("warehouse", partial(build_warehouse, store, strategy), stored_warehouse, WAREHOUSE_CHECKS),
-        MART: ("mart", partial(build_mart, store, stored_warehouse(store), as_of, strategy), stored_mart, MART_CHECKS),
+        WAREHOUSE: ("warehouse", partial(build_warehouse, store, strategy), warehouse, WAREHOUSE_CHECKS),
+        MART: ("mart", partial(build_mart, store, warehouse, as_of, strategy), mart, MART_CHECKS),
     }
     report = RefreshReport()
-    for layer, (title, build, stored_tables, checks) in stages.items():
+    for layer, (title, build, tables, checks) in stages.items():
         if layer not in layers:
             continue
         if report.failed_checks:
             report.steps |= {f"build_{title}": StepState.SKIPPED, f"test_{title}": StepState.SKIPPED}
             continue
         report.increments[layer] = build()
-        report.check_results[layer] = count_failures(stored_tables(store), checks).collect()
+        report.check_results[layer] = count_failures(tables, checks).collect()
         verdict = StepState.FAILED if report.failed_checks else StepState.DONE
         report.steps |= {f"build_{title}": StepState.DONE, f"test_{title}": verdict}
     for failed in report.failed_checks:
@@ -110,7 +112,7 @@ def replace_tables(store: Store, layer: str, tables: Layer, names: Sequence[str]
 
 
 def update_table(
-    table: StoredTable, source: DataFrame, strategy: Strategy, transform: Transform = lambda rows: rows
+    table: StoredTable, source: DataFrame, strategy: Strategy, transform: Transform = incremental.unchanged
 ) -> Increment:
     if strategy == Strategy.FULL:
         return Increment(None, table.replace(transform(source)), 0)

@@ -7,10 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import micros
+from tallyhouse.functions.dates import floor_div, micros
 from tallyhouse.functions.money import total
 from tallyhouse.operators.ranking import SortedTable
 from tallyhouse.operators.rules import Rule, amount_above, apply_rules
+from tallyhouse.sources.workspace import Workspace
 
 # The violation log does not name the rule, but each rule type's reasons begin with their own word.
 _REASON_PREFIXES = {"amount_threshold": "Amount ", "sender_blacklist": "Sender "}
@@ -47,6 +48,8 @@ def velocity_flags(transactions: DataFrame, window: timedelta = timedelta(hours=
     one window later, so both figures are running totals of such steps. Each sender's total ends at zero, which lets
     one running total serve all senders and be cut anywhere, even in the middle of the busiest sender's busiest hour.
     """
+    work = Workspace(transactions.sparkSession)
+    transactions = _near_busy_periods(transactions, window, min_count, work)
     moment = ["sender_id", "tx_time", "currency"]
     enters = "struct(tx_time, 1 AS change, amount)"
     leaves = f"struct(tx_time + INTERVAL {micros(window)} MICROSECONDS AS tx_time, -1 AS change, -amount AS amount)"
@@ -55,7 +58,7 @@ def velocity_flags(transactions: DataFrame, window: timedelta = timedelta(hours=
         .groupBy(*moment)
         .agg(F.expr("sum(change) AS change"), total("amount").alias("amount"), F.expr("max(change) > 0 AS has_transfer"))
     )
-    recent = SortedTable(steps, ["sender_id", "tx_time"]).running_totals(
+    recent = SortedTable(steps, ["sender_id", "tx_time"], work).running_totals(
         recent_count="change", recent_amount=("amount", "currency")
     )
     bursts = recent.where(f"has_transfer AND recent_count >= {min_count}")
@@ -75,3 +78,15 @@ def split_payments(transactions: DataFrame, threshold: Decimal) -> DataFrame:
         )
         .where(amount_above(threshold, "total_amount"))
     )
+
+
+def _near_busy_periods(transactions: DataFrame, window: timedelta, min_count: int, work: Workspace) -> DataFrame:
+    """The transfers that can be part of a burst, which for most senders is none.
+
+    With time cut into periods as long as the window, every burst lies within two adjacent periods.
+    """
+    in_periods = transactions.withColumn("period", floor_div(F.unix_micros("tx_time"), micros(window)))
+    pairs = in_periods.selectExpr("sender_id", "explode(array(period, period + 1)) AS later_period")
+    busy = pairs.groupBy("sender_id", "later_period").count().where(F.col("count") >= min_count)
+    periods = work.save(busy.selectExpr("sender_id", "explode(array(later_period - 1, later_period)) AS period"))
+    return in_periods.join(periods, ["sender_id", "period"], "left_semi")

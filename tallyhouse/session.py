@@ -7,14 +7,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Every date in the warehouse is a UTC date.
-    "spark.sql.session.timeZone": "UTC",
+# Applied to any session that has not chosen otherwise.
+PREFERRED_SETTINGS = {
     # The default encoding of timestamps has no Parquet statistics, so time filters could not skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One account may be party to a third of all transfers: split its partition even if that costs a shuffle.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing one day's folder is too little work for a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 _STARTUP_SETTINGS = {
@@ -22,6 +22,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs more than planning most reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream repeats the same plans at every flush; with room for all of them, each is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -34,10 +36,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was built elsewhere."""
+    """Prepare a session that was built elsewhere. Its time zone becomes UTC, which every date here is in."""
     conf = spark.conf
-    for key, value in REQUIRED_SETTINGS.items():
-        conf.set(key, value)
+    conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in PREFERRED_SETTINGS.items():
+        if conf.get(key, None) is None:
+            conf.set(key, value)
     return spark
 
 

@@ -41,7 +41,7 @@ def parse_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
         .selectExpr("*", "lines_before + line_in_block AS line_number")
         .where("line_number > 1")
     )
-    return evaluate_once(records, _split_line()).select(*FILE_POSITION, *_bound_fields())
+    return evaluate_once(records, *_bind_fields()).select(*FILE_POSITION, *RAW_COLUMNS, "has_surplus")
 
 
 def write_csv(transactions: DataFrame, path: object) -> None:
@@ -64,11 +64,6 @@ def _header_names() -> Column:
 
 
 @cache
-def _split_line() -> dict[str, Column]:
-    return {"fields": split_fields(F.col("line_text"))}
-
-
-@cache
-def _bound_fields() -> list[Column]:
-    values = [unquote(F.get("fields", f"{field}_at")).alias(raw) for field, raw in zip(RECORD_FIELDS, RAW_COLUMNS)]
-    return [*values, F.expr("size(fields) > width AS has_surplus")]
+def _bind_fields() -> list[dict[str, Column]]:
+    values = {raw: unquote(F.get("fields", f"{field}_at")) for field, raw in zip(RECORD_FIELDS, RAW_COLUMNS)}
+    return [{"fields": split_fields(F.col("line_text"))}, {**values, "has_surplus": F.expr("size(fields) > width")}]

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import configure
 from tallyhouse.sources.tables import SCHEMAS
 
 
@@ -33,7 +32,7 @@ class DatabaseTables:
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
     ):
-        self._spark = configure(spark)
+        self._spark = spark
         self._url = url
         self._relations = relations
         self._properties = {"fetchsize": "10000", **(properties or {})}

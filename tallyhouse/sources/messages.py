@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import RAW_COLUMNS, RECORD_FIELDS, TRANSACTION_COLUMNS
 from tallyhouse.functions.dates import ISO_FORMAT
-from tallyhouse.functions.json_text import object_as_text
+from tallyhouse.functions.json_text import member_texts
 from tallyhouse.operators.projection import evaluate_once
 from tallyhouse.operators.validation import validate
 
@@ -25,8 +25,9 @@ _JSON_OPTIONS = {"timestampFormat": ISO_FORMAT, "ignoreNullFields": "false"}
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the raw fields of each ``payload`` and validate them. Works on streams, and no payload can make it fail."""
-    raw_fields = (f"body.{field} AS {raw}" for field, raw in zip(RECORD_FIELDS, RAW_COLUMNS))
-    unpacked = evaluate_once(messages, _body()).selectExpr("* EXCEPT (body)", *raw_fields, "body IS NULL AS unreadable")
+    raw_fields = (f"members[{number}] AS {raw}" for number, raw in enumerate(RAW_COLUMNS))
+    unpacked = evaluate_once(messages, *_payload_members())
+    unpacked = unpacked.selectExpr("* EXCEPT (members)", *raw_fields, "members IS NULL AS unreadable")
     return validate(unpacked, is_unreadable="unreadable").drop("unreadable")
 
 
@@ -52,5 +53,5 @@ def encode_dead_letters(rejected: DataFrame) -> DataFrame:
 
 
 @cache
-def _body() -> dict[str, Column]:
-    return {"body": object_as_text(F.col("payload"), RECORD_FIELDS)}
+def _payload_members() -> list[dict[str, Column]]:
+    return member_texts("payload", RECORD_FIELDS, usually_numbers=("sender_id", "receiver_id", "amount"))

@@ -28,6 +28,10 @@ class SharedPath:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path in a form that means the same in any working folder."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import configure
 from tallyhouse.sources.ledger import LEDGER_SCHEMAS, Ledger
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.stored_table import StoredTable
@@ -15,23 +16,37 @@ WAREHOUSE = "dwh"
 MART = "dm"
 LIVE = "live"
 
+_HISTORY_LINK = "history.txt"
 _MASTER_TABLES = ("app_users", "currencies", "source_systems", "validation_rules")
 _PARTITION_COLUMNS = {(WAREHOUSE, "transactions"): "transaction_date", (MART, "fact_transaction"): "date_key"}
 
 
+def source_tables(spark: SparkSession, root: object) -> Tables:
+    """The source tables of the store at ``root``."""
+    link = SharedPath(spark, root) / _HISTORY_LINK
+    return Tables(spark, link.read_text() if link.exists() else root)
+
+
 class Store:
     """The tables under ``root``. ``store[name]`` is the current state of a source table.
 
-    Whatever the jobs have not written yet comes from ``history``: by default the ``<name>.parquet`` tables that lie in
-    ``root`` itself. History is never copied or changed, and reading a store writes nothing.
+    Whatever the jobs have not written yet comes from ``history``: by default the ``<name>.parquet`` tables in the
+    folder that the store was created with, or else in ``root`` itself. History is never copied or changed, and reading
+    a store writes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: object, history: TableSource | None = None):
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = SharedPath(spark, root)
-        self.history = history or Tables(spark, root)
+        self.history = source_tables(spark, root) if history is None else history
         self.ledger = Ledger(self.root / "ledger", self.history)
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: object, tables_dir: object) -> Store:
+        """A new store that remembers the folder of source tables on which it builds."""
+        (SharedPath(spark, root) / _HISTORY_LINK).write_text(SharedPath(spark, tables_dir).absolute())
+        return cls(spark, root)
+
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: object) -> Store:
         """A scratch store on top of the data in ``data_dir``, to run a job without changing that data."""

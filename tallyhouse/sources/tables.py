@@ -9,7 +9,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.domain import STATUS_IDS
-from tallyhouse.session import configure
 from tallyhouse.sources.paths import SharedPath
 
 SCHEMAS = {
@@ -55,13 +54,10 @@ class TableSource(Protocol):
 
 
 class Tables:
-    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files.
-
-    Opening it applies the required session settings.
-    """
+    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, folder: object):
-        self.spark = configure(spark)
+        self.spark = spark
         self._folder = SharedPath(spark, folder)
 
     def path(self, name: str) -> SharedPath:

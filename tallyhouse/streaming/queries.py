@@ -15,14 +15,12 @@ from tallyhouse.operators.rules import load_rules, violation_count
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans.file_load import load_files
 from tallyhouse.plans.mart import open_mart
-from tallyhouse.plans.queries import incoming_files
 from tallyhouse.plans.refresh import StepState, Strategy, refresh
 from tallyhouse.reports.transactions import daily_totals_by_origin
-from tallyhouse.session import in_parallel
+from tallyhouse.session import configure, in_parallel
 from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS
 from tallyhouse.sources.messages import DEAD_LETTER_SCHEMA, decode_messages
-from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.store import Store, source_tables
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming import flushes, live_totals
 from tallyhouse.streaming.alerts import ErrorBurstWatch, suspicious_alerts
@@ -34,14 +32,14 @@ from tallyhouse.streaming.replay import Replay
 
 def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its typed fields and all of its faults, however malformed it is."""
-    decoded = decode_messages(Tables(spark, data_dir).stream("topic_messages"))
+    decoded = decode_messages(source_tables(configure(spark), data_dir).stream("topic_messages"))
     return _drain(decoded.select(*MESSAGE_POSITION, *TRANSACTION_COLUMNS, "faults", "is_valid"))
 
 
 def stream_suspicious_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each rule that an arriving message breaks."""
     rules = load_rules(Store(spark, data_dir)["validation_rules"])
-    return _drain(suspicious_alerts(Tables(spark, data_dir).stream("topic_messages"), rules))
+    return _drain(suspicious_alerts(source_tables(spark, data_dir).stream("topic_messages"), rules))
 
 
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +123,7 @@ def concurrent_file_and_stream_load(spark: SparkSession, data_dir: str) -> DataF
     replay.deliver()
     stream = StreamLoader(store).start(replay.inbox, replay.flush_size)
     try:
-        load_files(store, incoming_files(spark, data_dir))
+        load_files(store, source_tables(spark, data_dir).path("csv_lines"))
         stream.awaitTermination()
     finally:
         stream.stop()
@@ -143,7 +141,7 @@ def ingest_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.trial(spark, data_dir)
     _, replay = in_parallel(
         spark,
-        lambda: load_files(store, incoming_files(spark, data_dir)),
+        lambda: load_files(store, source_tables(spark, data_dir).path("csv_lines")),
         lambda: Replay(store["topic_messages"], ARRIVAL_ORDER),
     )
     replay.deliver()
