@@ -30,7 +30,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def register_views(store: Store, as_of: datetime) -> list[str]:
-    """Make the source tables, the warehouse (``dwh_*``), the mart and the datasets temporary views; returns the names."""
+    """Register the source tables, the warehouse (``dwh_*``), the mart and the datasets as views; returns the names."""
     warehouse = open_warehouse(store)
     mart = stored_mart(store) if store.table(MART, FACT).exists else derive_mart(warehouse, as_of)
     views = {

@@ -57,7 +57,9 @@ def load_master(spark: SparkSession, options: Options) -> None:
 def load_csv(spark: SparkSession, options: Options) -> None:
     """Load CSV files of transactions."""
     store = Store(spark, options.store)
-    audit = load_files(store, options.path, options.mode, files_per_batch=options.files_per_batch, reload=options.reload)
+    audit = load_files(
+        store, options.path, options.mode, files_per_batch=options.files_per_batch, reload=options.reload
+    )
     _deliver(audit.orderBy("load_id"), options)
 
 

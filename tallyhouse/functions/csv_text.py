@@ -21,12 +21,6 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.like('"%"'), content).otherwise(field)
 
 
-def quote_if_needed(value: Column) -> Column:
-    """The value as a field: in quotes only if it holds a comma, a quote or a line break."""
-    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
-
-
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     """Whether a quoted field is still open at the end of a physical line."""
     text = F.concat(F.lit('"'), line) if starts_inside else line

@@ -19,11 +19,6 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def iso_text(instant: Column | str) -> Column:
-    """An instant written like ``2025-01-05T10:00:00.000000+00:00``."""
-    return F.date_format(instant, ISO_FORMAT)
-
-
 def date_key(day: str) -> Column:
     """The calendar key of a date column. The calendar has no gaps, so a range test stands in for a lookup."""
     return F.expr(f"if({day} BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}', {day}, DATE '{UNKNOWN_DATE}')")

@@ -1,6 +1,6 @@
 """Strict parsers for the fields of a record. Each turns text into its typed value, or into null if it is not valid.
 
-Spark's casts are too lenient on their own: they round ``1.234`` to cents and read ``12:30`` as a time today. So the
+Spark's casts are too lenient on their own: they cut ``1.234`` to cents and read ``12:30`` as a time today. So the
 shape of the text is checked first. Patterns end in ``\\z`` because ``$`` would let a trailing line break through.
 The usual spelling of a value is recognised first, because a plain cast reads it exactly and fastest.
 """

@@ -46,7 +46,7 @@ def _usable(samples: DataFrame) -> DataFrame:
 def _join_spans(spans: DataFrame) -> DataFrame:
     """Merge the spans of each series and tick into one, adding the rises in the gaps between them."""
     before = f"lag(last_reading) OVER (PARTITION BY {', '.join(SERIES)}, tick ORDER BY first_at) AS before"
-    gap = "CASE WHEN before IS NULL THEN 0 WHEN first_reading < before THEN first_reading ELSE first_reading - before END"
+    gap = "coalesce(if(first_reading < before, first_reading, first_reading - before), 0)"
     merged = (
         "min(first_at) AS first_at",
         "max(last_at) AS last_at",

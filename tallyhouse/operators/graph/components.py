@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import kernels
@@ -12,7 +12,13 @@ from tallyhouse.sources.workspace import Workspace
 # About as many edges as a task is ever asked to hold.
 EDGES_PER_TASK = 1_000_000
 # Splitting fewer edges than this over several tasks costs more than it gains.
-_EDGES_WORTH_A_TASK = 5_000
+_EDGES_WORTH_A_TASK = 20_000
+
+
+def task_count(spark: SparkSession, edge_count: int, edges_per_task: int = EDGES_PER_TASK) -> int:
+    """Enough tasks to respect the limit, and to use the cores as far as the edges justify it."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, edge_count // _EDGES_WORTH_A_TASK)
+    return max(math.ceil(edge_count / edges_per_task), worthwhile, 1)
 
 
 def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -23,10 +29,9 @@ def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int
     logarithmic number of steps. Edges are spread by both ends, which divides a hub among all tasks, and each task
     follows its edges as far as they lead.
     """
-    cores = edges.sparkSession.sparkContext.defaultParallelism
     edge_count, mergers = edges.count(), []
     while edge_count or not mergers:
-        tasks = max(math.ceil(edge_count / edges_per_task), min(cores, edge_count // _EDGES_WORTH_A_TASK), 1)
+        tasks = task_count(edges.sparkSession, edge_count, edges_per_task)
         lots = (f"xxhash64({end}, {len(mergers)}) AS {end}_lot" for end in ("src", "dst"))
         shares = edges.repartition(tasks, "src", "dst").selectExpr("src", "dst", *lots)
         candidates = shares.mapInArrow(kernels.elect_leaders, "node bigint, leader bigint, lot bigint")
@@ -34,7 +39,8 @@ def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int
         if tasks == 1:
             break
         ends = "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
-        edges, edge_count = work.save_counted(label_ends(edges, mergers[-1]).selectExpr(*ends).where("src != dst").distinct())
+        contracted = label_ends(edges, mergers[-1]).selectExpr(*ends).where("src != dst")
+        edges, edge_count = work.save_counted(contracted.distinct())
 
     labels = mergers.pop()
     for earlier in reversed(mergers):

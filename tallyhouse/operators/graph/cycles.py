@@ -17,7 +17,7 @@ _BOTH_WAYS = _DOWNSTREAM + _UPSTREAM
 
 
 def strong_components(edges: DataFrame, work: Workspace, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``node, label``, where nodes have the same label exactly if they reach each other. Nodes on no cycle may be absent.
+    """``node, label``: nodes have the same label exactly if they reach each other. Nodes on no cycle may be absent.
 
     This is the forward-backward method (Fleischer, Hendrickson and Pinar, 2000). What lies both downstream and upstream
     of a well-connected pivot is its component, and no other component crosses the border of either region. Without
@@ -30,7 +30,8 @@ def strong_components(edges: DataFrame, work: Workspace, edges_per_task: int = E
         for end in ("src", "dst"):
             large = large.join(in_transit.selectExpr(f"node AS {end}"), end, "left_semi")
         large = work.save(large.select("src", "dst"))
-        pivots = in_transit.groupBy("component").agg(F.expr(f"max_by(node, (degree, xxhash64(node, {attempt}))) AS node"))
+        best_connected = F.expr(f"max_by(node, (degree, xxhash64(node, {attempt}))) AS node")
+        pivots = in_transit.groupBy("component").agg(best_connected)
 
         regions = work.save(_regions_around(pivots, large, work, edges_per_task))
         found.append(regions.where(f"label = {_BOTH_WAYS}").selectExpr("node", "pivot AS label"))

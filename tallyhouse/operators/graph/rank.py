@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.graph.components import task_count
 from tallyhouse.sources.workspace import Workspace
 
 # A node with more outgoing edges than this has them divided into slices, each of which gets a copy of its score.
@@ -38,7 +39,8 @@ def page_rank(
     # An empty edge from each node to itself keeps unpaid nodes in the result and hands on their number of slices.
     links = shares.union(nodes.selectExpr("node", "0", "node", "0D", "slices"))
     is_small = node_count <= max_broadcast_scores
-    links = (links.repartition("dst") if is_small else links.repartition("node", "slice")).persist()
+    tasks = task_count(edges.sparkSession, edges.count())
+    links = (links.repartition(tasks, "dst") if is_small else links.repartition("node", "slice")).persist()
     sums = F.expr(f"{damping!r}D * sum(score * share) AS passed"), F.expr("max(dst_slices) AS slices")
     scores = nodes.selectExpr("node", f"{1 / node_count!r}D AS score", "slices")
     try:

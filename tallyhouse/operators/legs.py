@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 
 def legs(transfers: DataFrame, *kept: str, suffix: str = "id") -> DataFrame:
-    """Two rows per transfer, with ``user_<suffix>`` and the amount as either ``sent`` or ``received``; the other is null.
+    """Two rows per transfer, with ``user_<suffix>`` and the amount as ``sent`` or ``received``; the other is null.
 
     Both directions can then be summed in one scan and one shuffle.
     """

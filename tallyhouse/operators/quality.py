@@ -3,11 +3,13 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.workspace import Workspace
 
 
@@ -61,6 +63,16 @@ def count_failures(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     return reduce(DataFrame.union, parts).groupBy(*key).agg(F.sum("failures").alias("failures"))
 
 
+def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[Row]:
+    """Test all tables at the same time. Returns the rows of :func:`count_failures`, one per check."""
+
+    def run(own_checks: list[Check]) -> list[Row]:
+        return count_failures(tables, own_checks).collect()
+
+    results = in_parallel(spark, *(partial(run, own_checks) for own_checks in _by_table(checks).values()))
+    return list(chain.from_iterable(results))
+
+
 def failing_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check], work: Workspace) -> DataFrame:
     """A table's rows, once for each check they fail, with ``table_name``, ``column_name`` and ``check_name``."""
     ((table, _),) = _by_table(checks).items()
@@ -71,7 +83,8 @@ def failing_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check], work:
             conditions.append(check.failing)
             continue
         values = _orphans(tables, rows, check) if check.parent else _value_counts(rows, check).where("uses > 1")
-        marked = marked.join(work.save(values.selectExpr(check.column, f"true AS _fails_{number}")), check.column, "left")
+        bad_values = work.save(values.selectExpr(check.column, f"true AS _fails_{number}"))
+        marked = marked.join(bad_values, check.column, "left")
         conditions.append(f"_fails_{number}")
     verdicts = ", ".join(f"struct({check.label}, {fails} AS _fails)" for check, fails in zip(checks, conditions))
     failing = marked.where(" OR ".join(f"({fails})" for fails in conditions))

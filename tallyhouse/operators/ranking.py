@@ -26,13 +26,14 @@ class SortedTable:
     """
 
     def __init__(self, rows: DataFrame, order: Order, work: Workspace | None = None, **measures: Column):
-        work = work or Workspace(rows.sparkSession)
+        self._work = work or Workspace(rows.sparkSession)
         in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         sliced = in_order.selectExpr(
             "*", "spark_partition_id() AS _slice", f"monotonically_increasing_id() % {2**_COUNTER_BITS} AS _serial"
         )
         self._order = order
-        self._rows, self.measured = work.save_measured(
+        self._columns = rows.columns
+        self._rows, self.measured = self._work.save_measured(
             sliced, row_count=F.expr("count(*)"), last_slice=F.expr("coalesce(max(_slice), 0)"), **measures
         )
         self._last_slice = self.measured.pop("last_slice")
@@ -42,13 +43,13 @@ class SortedTable:
         sizes = dict(self._rows.groupBy("_slice").count().collect()) if self._last_slice else {}
         starts = list(accumulate((sizes.get(number, 0) for number in range(self._last_slice)), initial=1))
         place = f"from_json('{starts}', 'array<bigint>')[_slice] + _serial AS {name}"
-        return self._rows.selectExpr("* EXCEPT (_slice, _serial)", place)
+        return self._rows.selectExpr(*self._columns, place)
 
     def running_totals(self, **totals: str | tuple[str, ...]) -> DataFrame:
         """The rows with sums over all rows up to their own place in the order, ties included.
 
         Each keyword names a new column. Its value is the column to sum, or a tuple of that column and further columns
-        in which the summed rows must equal the current one.
+        without nulls, in which the summed rows must equal the current one.
         """
         result = self._rows.repartitionById(self._last_slice + 1, "_slice")
         carries = []
@@ -60,15 +61,15 @@ class SortedTable:
                 carries.append((name, within, self._carry(value, within)))
         for name, within, carry in carries:
             result = result.join(carry, ["_slice", *within]).withColumn(name, F.expr(f"{name} + _carry")).drop("_carry")
-        return result.drop("_slice", "_serial")
+        return result.selectExpr(*self._columns, *totals)
 
     def _carry(self, value: str, within: Sequence[str]) -> DataFrame:
         """The sum over all earlier slices, per slice and group."""
         earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         sums = self._rows.groupBy("_slice", *within).agg(F.sum(value).alias("_carry"))
         carry = sums.withColumn("_carry", F.coalesce(F.sum("_carry").over(earlier), F.lit(0)))
-        # Without groups there is one row per shuffle partition.
-        return carry if within else F.broadcast(carry)
+        # Without groups there is one row per shuffle partition. With them, the saved table's size decides.
+        return self._work.save(carry) if within else F.broadcast(carry)
 
 
 def numbered(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
@@ -112,7 +113,8 @@ def with_percentile_rank(groups: DataFrame, count: str, name: str = "percentile_
     """
     histogram = groups.groupBy(count).agg(F.count("*").alias("equal"))
     rank = f"(sum(equal) OVER (ORDER BY {count}) - (equal - 1) / 2) / sum(equal) OVER ()"
-    return groups.join(F.broadcast(histogram.selectExpr(count, f"{rank} AS {name}")), count).select(*groups.columns, name)
+    ranks = histogram.selectExpr(count, f"{rank} AS {name}")
+    return groups.join(F.broadcast(ranks), count).select(*groups.columns, name)
 
 
 def with_share(groups: DataFrame, measure: str, name: str) -> DataFrame:

@@ -118,7 +118,9 @@ def rule_params(rule_table: DataFrame, rule_type: str) -> Params:
 
 def violations(rules: Sequence[Rule]) -> Column:
     """An array with a slot for each rule: the violation if the current row breaks the rule, else null."""
-    slots = [F.when(rule.condition, F.struct(F.lit(rule.rule_type), rule.reason, F.lit(rule.severity))) for rule in rules]
+    slots = [
+        F.when(rule.condition, F.struct(F.lit(rule.rule_type), rule.reason, F.lit(rule.severity))) for rule in rules
+    ]
     return F.array(*slots).cast(_VIOLATIONS_TYPE)
 
 

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.domain import CURRENCIES, FILE_POSITION, RAW_COLUMNS, RECORD_FIELDS, STATUS_IDS, UNKNOWN_KEY, UNKNOWN_TEXT
+from tallyhouse.domain import (
+    CURRENCIES,
+    FILE_POSITION,
+    RAW_COLUMNS,
+    RECORD_FIELDS,
+    STATUS_IDS,
+    UNKNOWN_KEY,
+    UNKNOWN_TEXT,
+)
 from tallyhouse.functions.fields import parse_party
 from tallyhouse.operators.quality import (
     Check,

@@ -38,7 +38,9 @@ def load_files(
     """
     with Workspace(store.spark) as work:
         lines = read_lines(store.spark, path, work)
-        batches = open_batches(store, lines, mode, files_per_batch=files_per_batch, reload=reload, rule_types=rule_types)
+        batches = open_batches(
+            store, lines, mode, files_per_batch=files_per_batch, reload=reload, rule_types=rule_types
+        )
         return store.ledger.read_pieces(LOADS, [intake.commit() for intake in batches])
 
 

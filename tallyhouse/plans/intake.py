@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.domain import (
     FILE_POSITION,
@@ -16,6 +15,7 @@ from tallyhouse.domain import (
     Outcome,
 )
 from tallyhouse.operators import integrity
+from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.rules import Rule, apply_rules
 from tallyhouse.operators.whole_loads import failing_loads
 from tallyhouse.session import in_parallel
@@ -109,21 +109,15 @@ class Intake:
             "violation_reason",
             "violation_severity",
             "current_timestamp() AS created_at",
+            "rule_type",
+            *self._origin,
         )
 
     def _audit(self, draft: Draft) -> DataFrame:
         """The closing audit records. Their counters are taken from the rows that were really written."""
-        approved, errors, flags = (
-            self._ledger.read_pieces(table, [draft.piece]).selectExpr("load_id", f"'{table}' AS written_to")
-            for table in (TRANSACTIONS, ERRORS, VIOLATIONS)
-        )
         counters = {"approved": TRANSACTIONS, "errors": ERRORS, "flags": VIOLATIONS}
-        counts = (
-            approved.union(errors)
-            .union(flags)
-            .groupBy("load_id")
-            .agg(*(F.expr(f"count_if(written_to = '{table}') AS {name}") for name, table in counters.items()))
-        )
+        written = {name: self._ledger.read_pieces(table, [draft.piece]) for name, table in counters.items()}
+        counts = count_by_origin(written, "load_id")
         loads = self._ledger.opened_loads(self._batch).join(counts, "load_id", "left").fillna(0, list(counters))
         is_rejected = "approved < total_rows" if self._batch.mode == LoadMode.ALL_OR_NOTHING else "false"
         return loads.selectExpr(
@@ -140,5 +134,5 @@ class Intake:
             "approved AS approved_rows",
             f"if({is_rejected} AND errors > 0, errors, total_rows - approved) AS rejected_rows",
             f"if({is_rejected}, -1, flags) AS suspicious_cases",
-            "cast(timestampdiff(MILLISECOND, start_time, current_timestamp()) / 1000 AS decimal(10,2)) AS duration_seconds",
+            "cast(current_timestamp() - start_time AS decimal(10,2)) AS duration_seconds",
         )

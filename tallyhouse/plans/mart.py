@@ -34,7 +34,8 @@ def with_unknown_member(dimension: DataFrame, **special_values: object) -> DataF
 def dim_user(users: DataFrame, as_of: datetime) -> DataFrame:
     """Users with their age at ``as_of`` and its bands. No history is kept."""
     bands = {f"age_bucket_{scheme}": age_bucket("age_in_years", scheme) for scheme in AGE_BANDS}
-    aged = users.withColumnRenamed("user_id", "user_key").withColumn("age_in_years", age_in_years("date_of_birth", as_of))
+    keyed = users.withColumnRenamed("user_id", "user_key")
+    aged = keyed.withColumn("age_in_years", age_in_years("date_of_birth", as_of))
     return with_unknown_member(aged.withColumns(bands), sex="X", age_in_years=None, **dict.fromkeys(bands))
 
 

@@ -95,7 +95,8 @@ def csv_load_valid_report_invalid(spark: SparkSession, data_dir: str) -> DataFra
 
 def csv_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the incoming files so that one bad record rejects its whole file; returns each file's audit record."""
-    audit = file_load.load_files(Store.trial(spark, data_dir), _incoming_files(spark, data_dir), LoadMode.ALL_OR_NOTHING)
+    store = Store.trial(spark, data_dir)
+    audit = file_load.load_files(store, _incoming_files(spark, data_dir), LoadMode.ALL_OR_NOTHING)
     return audit.select(*_AUDIT_COLUMNS)
 
 
@@ -228,7 +229,7 @@ def warehouse_late_catch_up(
 
 
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the incoming files into the warehouse as corrections, the last record of an id winning; returns the table."""
+    """Merge the incoming files into the warehouse as corrections, an id's last record winning; returns the table."""
     store = Store.trial(spark, data_dir)
     table = store.table(WAREHOUSE, "transactions")
     table.replace(warehouse_transactions(store[TRANSACTIONS]).withColumn("merge_action", F.lit("kept")))

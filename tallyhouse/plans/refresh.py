@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from tallyhouse.operators import incremental
 from tallyhouse.operators.incremental import Increment, Transform
-from tallyhouse.operators.quality import count_failures
+from tallyhouse.operators.quality import run_checks
 from tallyhouse.plans.checks import MART_CHECKS, WAREHOUSE_CHECKS
 from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.mart import DIMENSIONS, FACT, derive_mart, fact_transaction, stored_mart
@@ -77,7 +77,7 @@ def refresh(
             report.steps |= {f"build_{title}": StepState.SKIPPED, f"test_{title}": StepState.SKIPPED}
             continue
         report.increments[layer] = build()
-        report.check_results[layer] = count_failures(tables, checks).collect()
+        report.check_results[layer] = run_checks(store.spark, tables, checks)
         verdict = StepState.FAILED if report.failed_checks else StepState.DONE
         report.steps |= {f"build_{title}": StepState.DONE, f"test_{title}": verdict}
     for failed in report.failed_checks:
@@ -89,7 +89,7 @@ def build_warehouse(store: Store, strategy: Strategy = Strategy.INCREMENTAL) ->
     """Write the five warehouse tables from the stored transactions and the master data."""
     warehouse = derive_warehouse(store)
     transactions = partial(update_table, store.table(WAREHOUSE, "transactions"), warehouse["transactions"], strategy)
-    copies = partial(replace_tables, store, WAREHOUSE, warehouse, [name for name in warehouse if name != "transactions"])
+    copies = partial(replace_tables, store, WAREHOUSE, warehouse, warehouse.keys() - {"transactions"})
     return in_parallel(store.spark, transactions, copies)[0]
 
 
@@ -104,10 +104,12 @@ def build_mart(
     replace_tables(store, MART, derive_mart(warehouse, as_of), DIMENSIONS)
     dimensions = stored_mart(store)
     facts = store.table(MART, FACT)
-    return update_table(facts, warehouse["transactions"], strategy, lambda new: fact_transaction(new, dimensions, *carried))
+    return update_table(
+        facts, warehouse["transactions"], strategy, lambda new: fact_transaction(new, dimensions, *carried)
+    )
 
 
-def replace_tables(store: Store, layer: str, tables: Layer, names: Sequence[str]) -> None:
+def replace_tables(store: Store, layer: str, tables: Layer, names: Collection[str]) -> None:
     in_parallel(store.spark, *(partial(store.table(layer, name).replace, tables[name]) for name in names))
 
 
@@ -120,5 +122,5 @@ def update_table(
         return incremental.catch_up(table, source, transform)
     increment = incremental.extend(table, source, transform)
     if increment.skipped_late_rows:
-        logger.warning("Skipped %d late rows, dated %s or earlier", increment.skipped_late_rows, increment.high_water_mark)
+        logger.warning("Skipped %d late rows, up to %s", increment.skipped_late_rows, increment.high_water_mark)
     return increment

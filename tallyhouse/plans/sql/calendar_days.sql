@@ -22,4 +22,4 @@ SELECT d AS date_id,
        year(d) || '-Q' || quarter(d) || strftime(d, '-%b') AS year_quarter_month,
        strftime(d, '%Y-%b') AS year_month,
        (isodow(d) >= 6)::INTEGER AS is_weekend
-FROM (SELECT moment::DATE AS d FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2031-01-01', INTERVAL 1 DAY) AS series(moment))
+FROM (SELECT unnest(range(TIMESTAMP '2023-01-01', TIMESTAMP '2031-01-01', INTERVAL 1 DAY))::DATE AS d)

@@ -8,7 +8,8 @@ WITH split AS (
 ), bound AS (
     SELECT r.file_name, r.line_number, len(r.cells) > len(h.cells) AS has_surplus,
            [nullif(r.cells[len(h.cells) + 1 - list_position(list_reverse(h.cells), field)], '')
-            FOR field IN ['transaction_id', 'sender_id', 'receiver_id', 'amount', 'currency', 'timestamp', 'status']] AS v
+            FOR field IN ['transaction_id', 'sender_id', 'receiver_id', 'amount', 'currency', 'timestamp', 'status']
+           ] AS v
     FROM split r JOIN split h ON h.file_name = r.file_name AND h.line_number = 1
     WHERE r.line_number > 1
 )

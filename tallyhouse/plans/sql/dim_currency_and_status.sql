@@ -1,6 +1,3 @@
--- uses: statuses
-SELECT 'dim_currency' AS dimension, currency_id AS member_key, currency_code AS member_code, currency_name AS member_name
-FROM currencies
-UNION ALL SELECT 'dim_currency', -1, 'N/A', 'N/A'
-UNION ALL SELECT 'dim_transaction_status', transaction_status_id, transaction_status, NULL FROM statuses
-UNION ALL SELECT 'dim_transaction_status', -1, 'N/A', NULL
+-- uses: currency_members, status_members
+SELECT 'dim_currency' AS dimension, * FROM currency_members AS m(member_key, member_code, member_name)
+UNION ALL SELECT 'dim_transaction_status', *, NULL FROM status_members

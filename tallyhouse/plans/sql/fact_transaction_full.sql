@@ -1,5 +1,6 @@
 -- uses: transfers, statuses
-SELECT transaction_id, tx_date AS date_key, coalesce(s.user_id, -1) AS sender_key, coalesce(r.user_id, -1) AS receiver_key,
+SELECT transaction_id, tx_date AS date_key, coalesce(s.user_id, -1) AS sender_key,
+       coalesce(r.user_id, -1) AS receiver_key,
        coalesce(currency_id, -1) AS currency_key, coalesce(transaction_status_id, -1) AS transaction_status_key,
        amount, tx_time AS transaction_datetime
 FROM transfers

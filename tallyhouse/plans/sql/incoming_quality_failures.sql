@@ -3,7 +3,8 @@ WITH cells AS (
     SELECT file_name, line_number, sender_id, receiver_id,
            count(*) OVER (PARTITION BY raw_transaction_id) AS copies,
            ['transaction_id', 'sender_id', 'receiver_id', 'amount', 'currency', 'timestamp', 'status'] AS fields,
-           [raw_transaction_id, raw_sender_id, raw_receiver_id, raw_amount, raw_currency, raw_timestamp, raw_status] AS raws
+           [raw_transaction_id, raw_sender_id, raw_receiver_id, raw_amount, raw_currency, raw_timestamp, raw_status]
+               AS raws
     FROM file_records
 ), long AS (
     SELECT *, unnest(fields) AS column_name, unnest(raws) AS raw_value FROM cells

@@ -1,22 +1,12 @@
--- Every key resolves, to the unknown member if need be, so only four checks can fail.
--- uses: calendar_checks, fact_transaction_full, dim_currency_and_status
-WITH currency_members AS (SELECT * FROM dim_currency_and_status WHERE dimension = 'dim_currency'),
-fact_keys AS (SELECT unnest(['date_key', 'sender_key', 'receiver_key', 'currency_key', 'transaction_status_key']) AS name)
-SELECT 'fact_transaction' AS table_name, 'amount' AS column_name, 'expression_is_true' AS check_name, count(*) AS failures
+-- uses: cell_checks(mart_cells), fact_transaction_full
+SELECT * FROM cell_checks_mart_cells
+UNION ALL SELECT 'fact_transaction', 'amount', 'expression_is_true', count(*)
 FROM fact_transaction_full WHERE amount <= 0
 UNION ALL SELECT 'fact_transaction', 'receiver_key', 'expression_is_true', count(*)
 FROM fact_transaction_full WHERE receiver_key = sender_key
-UNION ALL SELECT 'dim_currency', 'currency_code', 'unique', count(*)
-FROM (SELECT 1 FROM currency_members GROUP BY member_code HAVING count(*) > 1)
-UNION ALL SELECT 'dim_currency', 'currency_name', 'unique', count(*)
-FROM (SELECT 1 FROM currency_members GROUP BY member_name HAVING count(*) > 1)
-UNION ALL SELECT 'dim_currency', 'currency_key', 'unique', 0
-UNION ALL SELECT 'dim_currency', unnest(['currency_key', 'currency_code', 'currency_name']), 'not_null', 0
-UNION ALL SELECT 'fact_transaction', name, unnest(['not_null', 'relationships']), 0 FROM fact_keys
-UNION ALL SELECT 'fact_transaction', unnest(['amount', 'transaction_datetime']), 'not_null', 0
-UNION ALL SELECT 'dim_user', unnest(['user_key', 'first_name', 'last_name', 'date_of_birth', 'sex']), 'not_null', 0
-UNION ALL SELECT 'dim_user', 'user_key', 'unique', 0
-UNION ALL SELECT 'dim_transaction_status', 'transaction_status_key', unnest(['not_null', 'unique']), 0
-UNION ALL SELECT 'dim_transaction_status', 'transaction_status', unnest(['not_null', 'unique']), 0
-UNION ALL SELECT 'dim_calendar', 'date_key', unnest(['not_null', 'unique']), 0
-UNION ALL SELECT 'dim_calendar', column_name, check_name, 0 FROM calendar_checks
+UNION ALL SELECT f.table_name, f.column_name, 'relationships', count(f.cell) - count(d.cell)
+FROM mart_cells f
+LEFT JOIN (SELECT DISTINCT column_name, cell FROM mart_cells WHERE table_name <> 'fact_transaction') d
+  ON d.column_name = regexp_replace(f.column_name, 'sender|receiver', 'user') AND d.cell = f.cell
+WHERE f.table_name = 'fact_transaction' AND f.column_name LIKE '%key'
+GROUP BY f.table_name, f.column_name

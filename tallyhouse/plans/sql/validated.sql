@@ -1,10 +1,12 @@
 -- A template: the typed fields and the faults of the records in the relation that it is applied to.
 WITH parts AS (
     SELECT *,
-           regexp_extract(raw_amount, '^ *\+?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))? *$', ['whole', 'fraction', 'power']) AS n,
+           regexp_extract(raw_amount, '^ *\+?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))? *$',
+                          ['whole', 'fraction', 'power']) AS n,
            regexp_extract(
                raw_timestamp,
-               '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?)?$',
+               '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?'
+               || '(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?)?$',
                ['ymd', 'hm', 'sec', 'frac', 'sign', 'zone_h', 'zone_m']) AS t,
            CASE WHEN regexp_full_match(raw_timestamp, '\d{1,13}') THEN raw_timestamp::BIGINT END AS epoch_number
     FROM $input
@@ -20,7 +22,8 @@ WITH parts AS (
            nullif(TRY_CAST(regexp_extract(raw_sender_id, '^ *\+?([0-9]+)(\.0+)? *$', 1) AS BIGINT), 0) AS sender_id,
            nullif(TRY_CAST(regexp_extract(raw_receiver_id, '^ *\+?([0-9]+)(\.0+)? *$', 1) AS BIGINT), 0) AS receiver_id,
            CASE WHEN significant <> '' AND zeros_in_cents BETWEEN 0 AND 18 - length(significant)
-                THEN ((significant || repeat('0', zeros_in_cents))::DECIMAL(20, 0) * 0.01)::DECIMAL(18, 2) END AS amount,
+                THEN ((significant || repeat('0', zeros_in_cents))::DECIMAL(20, 0) * 0.01)::DECIMAL(18, 2) END
+                    AS amount,
            CASE WHEN raw_currency IN ('HKD', 'PHP', 'USD', 'EUR', 'GBP') THEN raw_currency END AS currency,
            CASE WHEN epoch_number > 20000000000 THEN make_timestamp(epoch_number * 1000)
                 WHEN epoch_number >= 0 THEN make_timestamp(epoch_number * 1000000)

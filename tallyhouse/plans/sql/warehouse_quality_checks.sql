@@ -1,20 +1,5 @@
--- The source tables have no nulls in the checked columns and no repeated keys, so only four checks can fail.
--- uses: calendar_checks
-SELECT 'transactions' AS table_name, 'amount' AS column_name, 'expression_is_true' AS check_name, count(*) AS failures
-FROM staged_transactions WHERE amount <= 0
+-- uses: cell_checks(warehouse_cells), warehouse_rows
+SELECT * FROM cell_checks_warehouse_cells
+UNION ALL SELECT 'transactions', 'amount', 'expression_is_true', count(*) FROM warehouse_rows WHERE amount <= 0
 UNION ALL SELECT 'transactions', 'receiver_id', 'expression_is_true', count(*)
-FROM staged_transactions WHERE receiver_id = sender_id
-UNION ALL SELECT 'currencies', 'currency_code', 'unique', count(*)
-FROM (SELECT 1 FROM currencies GROUP BY currency_code HAVING count(*) > 1)
-UNION ALL SELECT 'currencies', 'currency_name', 'unique', count(*)
-FROM (SELECT 1 FROM currencies GROUP BY currency_name HAVING count(*) > 1)
-UNION ALL SELECT 'currencies', 'currency_id', 'unique', 0
-UNION ALL SELECT 'currencies', unnest(['currency_id', 'currency_code', 'currency_name']), 'not_null', 0
-UNION ALL SELECT 'transactions', unnest(['transaction_date', 'transaction_datetime', 'sender_id', 'receiver_id', 'currency',
-                                         'status', 'amount']), 'not_null', 0
-UNION ALL SELECT 'users', unnest(['user_id', 'first_name', 'last_name', 'date_of_birth', 'sex']), 'not_null', 0
-UNION ALL SELECT 'users', 'user_id', 'unique', 0
-UNION ALL SELECT 'transaction_statuses', 'transaction_status_id', unnest(['not_null', 'unique']), 0
-UNION ALL SELECT 'transaction_statuses', 'transaction_status', unnest(['not_null', 'unique']), 0
-UNION ALL SELECT 'calendar', 'date_id', unnest(['not_null', 'unique']), 0
-UNION ALL SELECT 'calendar', column_name, check_name, 0 FROM calendar_checks
+FROM warehouse_rows WHERE receiver_id = sender_id

@@ -2,7 +2,8 @@
 WITH versions AS (
     SELECT transaction_id, sender_id, receiver_id, amount, currency, tx_time, tx_status, 0 AS turn FROM transfers
     UNION ALL
-    SELECT transaction_id, sender_id, receiver_id, amount, currency, tx_time, tx_status, turn FROM file_records WHERE is_valid
+    SELECT transaction_id, sender_id, receiver_id, amount, currency, tx_time, tx_status, turn
+    FROM file_records WHERE is_valid
 )
 SELECT transaction_id, sender_id, receiver_id, amount, currency, tx_time AS transaction_datetime,
        tx_time::DATE AS transaction_date, tx_status AS status,

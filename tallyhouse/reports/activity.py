@@ -27,7 +27,8 @@ def daily_net_position(transactions: DataFrame) -> DataFrame:
         .groupBy("user_id", "currency", "transaction_date")
         .agg(*(F.coalesce(total(side), F.lit(0)).alias(side) for side in ("sent", "received")))
     )
-    balance = f"sum(cast(received - sent AS {TOTAL_TYPE})) OVER (PARTITION BY user_id, currency ORDER BY transaction_date)"
+    change = f"cast(received - sent AS {TOTAL_TYPE})"
+    balance = f"sum({change}) OVER (PARTITION BY user_id, currency ORDER BY transaction_date)"
     return daily.selectExpr("*", f"{balance} AS net_position")
 
 
@@ -61,14 +62,16 @@ def amount_quantiles(transactions: DataFrame, per_milles: Sequence[int] = (500,
     ``percentile_approx`` would pass it through a double.
     """
     ranks = ", ".join(f"{per_mille / 1000}D" for per_mille in per_milles)
-    quantiles = f"map_from_arrays(array({', '.join(map(str, per_milles))}), kll_sketch_get_quantile_bigint(cents, array({ranks})))"
+    labels = ", ".join(map(str, per_milles))
+    quantiles = f"map_from_arrays(array({labels}), kll_sketch_get_quantile_bigint(cents, array({ranks})))"
+    merge_group = f"spark_partition_id() % {_MERGE_GROUPS} AS part"
     return (
-        transactions.selectExpr("currency", "bigint(amount * 100) AS cents", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
+        transactions.selectExpr("currency", "bigint(amount * 100) AS cents", merge_group)
         .groupBy("currency", "part")
         .agg(F.expr(f"kll_sketch_agg_bigint(cents, {_KLL_SIZE}) AS cents"))
         .groupBy("currency")
         .agg(F.expr(f"kll_merge_agg_bigint(cents, {_KLL_SIZE}) AS cents"))
-        .selectExpr("currency", "kll_sketch_get_n_bigint(cents) AS tx_count", f"explode({quantiles}) AS (per_mille, quantile)")
+        .selectExpr("*", "kll_sketch_get_n_bigint(cents) AS tx_count", f"explode({quantiles}) AS (per_mille, quantile)")
         .selectExpr("currency", "per_mille", "tx_count", "cast(quantile * 0.01 AS decimal(18,2)) AS amount")
     )
 

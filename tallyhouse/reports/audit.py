@@ -1,12 +1,12 @@
 """The audit dashboard: loads, rejected records, violations and master data, and whether they add up."""
 
-from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import RAW_COLUMNS, TRANSACTION_COLUMNS, UNKNOWN_TEXT, LoadStatus
+from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.prefilter import possibly_among
 from tallyhouse.operators.ranking import numbered, top_with_ties, with_page_numbers
 from tallyhouse.reports.datasets import loads_view
@@ -69,7 +69,9 @@ def error_details(errors: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def suspicious_details(violations: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All logged violations in pages."""
-    return _as_text(with_page_numbers(violations, ["flag_id"], page_size), "flag_id", "load_id")
+    numbers = ("flag_id", "load_id")
+    listed = violations.select(*numbers, "transaction_id", "violation_reason", "violation_severity", "created_at")
+    return _as_text(with_page_numbers(listed, ["flag_id"], page_size), *numbers)
 
 
 def master_data_listing(tables: TableSource) -> DataFrame:
@@ -85,16 +87,22 @@ def master_data_listing(tables: TableSource) -> DataFrame:
     }
     entries = [
         rows.selectExpr(
-            f"'{title}' AS list_name", f"string({key}) AS entry_id", f"{name} AS entry_name", f"{detail} AS detail", *rest
+            f"'{title}' AS list_name",
+            f"string({key}) AS entry_id",
+            f"{name} AS entry_name",
+            f"{detail} AS detail",
+            *rest,
         )
         for title, (rows, key, name, detail, *rest) in lists.items()
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
 
 
-def load_reconciliation(loads: DataFrame, transactions: DataFrame, errors: DataFrame, violations: DataFrame) -> DataFrame:
+def load_reconciliation(
+    loads: DataFrame, transactions: DataFrame, errors: DataFrame, violations: DataFrame
+) -> DataFrame:
     """Each load's claimed counters beside the rows that it really left, with a verdict."""
-    found = _count_origins({"stored_rows": transactions, "error_rows": errors, "flag_rows": violations}, "load_id")
+    found = count_by_origin({"stored_rows": transactions, "error_rows": errors, "flag_rows": violations}, "load_id")
     verdict = f"""
         CASE WHEN process_status IS NULL THEN 'unaudited'
              WHEN process_status = '{LoadStatus.IN_PROGRESS}' THEN 'unfinished'
@@ -106,10 +114,12 @@ def load_reconciliation(loads: DataFrame, transactions: DataFrame, errors: DataF
     return compared.selectExpr("load_id", *counts, *_COUNTERS, verdict)
 
 
-def channel_reconciliation(file_records: DataFrame, messages: DataFrame, stored: DataFrame, work: Workspace) -> DataFrame:
+def channel_reconciliation(
+    file_records: DataFrame, messages: DataFrame, stored: DataFrame, work: Workspace
+) -> DataFrame:
     """The transaction ids that occur more than once, as a harmless resend or as a conflict of different contents."""
     origins = {"file_records": file_records, "messages": messages}
-    incoming, version_count = work.save_counted(_count_origins(origins, *TRANSACTION_COLUMNS))
+    incoming, version_count = work.save_counted(count_by_origin(origins, *TRANSACTION_COLUMNS))
     # Stored ids are unique, so only those that arrive again can occur twice.
     resent = possibly_among(stored, incoming, "transaction_id", version_count)
     versions = (
@@ -175,13 +185,6 @@ def load_health(loads: DataFrame, source_systems: DataFrame, transactions: DataF
     )
 
 
-def _count_origins(tables: Mapping[str, DataFrame], *keys: str) -> DataFrame:
-    """For each key, how many rows each of the tables has, in one shuffle."""
-    tagged = (rows.selectExpr(*keys, f"{number} AS origin") for number, rows in enumerate(tables.values()))
-    counts = (F.expr(f"count_if(origin = {number}) AS {name}") for number, name in enumerate(tables))
-    return reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts)
-
-
 def _as_text(rows: DataFrame, *columns: str) -> DataFrame:
     """Ids are shown as text, so that a dashboard does not format them like quantities."""
     return rows.withColumns({column: F.expr(f"string({column})") for column in columns})

@@ -46,7 +46,8 @@ def messages_per_minute(samples: DataFrame, window: timedelta = RATE_WINDOW) ->
 def latest_message_total(samples: DataFrame) -> DataFrame:
     """Each topic's message counter as the brokers last reported it."""
     measures = "sum(reading) AS total_messages", "count(*) AS series_count", "max(sampled_at) AS last_sampled_at"
-    return latest_readings(_per_topic(samples, TOPIC_METRICS["messages_in"])).groupBy("topic").agg(*map(F.expr, measures))
+    latest = latest_readings(_per_topic(samples, TOPIC_METRICS["messages_in"]))
+    return latest.groupBy("topic").agg(*map(F.expr, measures))
 
 
 def _of_brokers(samples: DataFrame, *metrics: str) -> DataFrame:

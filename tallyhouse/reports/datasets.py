@@ -51,13 +51,20 @@ def with_party(rows: DataFrame, mart: Layer, role: str) -> DataFrame:
 
 def with_user_name(rows: DataFrame, warehouse: Layer, role: str, how: str = "inner") -> DataFrame:
     """Look up ``<role>_id`` in the warehouse, which has no unknown user: the row goes, or keeps a null name."""
-    return rows.join(warehouse["users"].select(F.expr(f"user_id AS {role}_id"), full_name().alias(role)), f"{role}_id", how)
+    names = warehouse["users"].select(F.expr(f"user_id AS {role}_id"), full_name().alias(role))
+    return rows.join(names, f"{role}_id", how)
 
 
 def currency_status_view(mart: Layer) -> DataFrame:
     """Each fact with its date, weekday, currency and status."""
     return with_day_name(with_status(with_currency(mart[FACT], mart), mart), mart).selectExpr(
-        "transaction_id", "date_key AS tx_date", "day_name", "currency_code", "currency_name", "transaction_status", "amount"
+        "transaction_id",
+        "date_key AS tx_date",
+        "day_name",
+        "currency_code",
+        "currency_name",
+        "transaction_status",
+        "amount",
     )
 
 

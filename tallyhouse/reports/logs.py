@@ -19,7 +19,7 @@ def latest_events(events: DataFrame, k: int = 100) -> DataFrame:
 
 
 def level_share(events: DataFrame, k: int = 5) -> DataFrame:
-    """Count and share of the ``k`` commonest levels, and of all others together. Events without a level are left out."""
+    """Count and share of the ``k`` commonest levels, and of all others together, among the events that have one."""
     per_level = events.where("log_level IS NOT NULL").groupBy("log_level").count()
     leaders = top_k(per_level, [F.desc("count"), "log_level"], k).drop("count")
     shown = _fold_others(per_level, leaders, "log_level", "place", k).groupBy("place", "log_level")
@@ -38,7 +38,8 @@ def application_levels(events: DataFrame, applications: int = 5, levels: int = 3
         .agg(summed)
     )
     place = F.row_number().over(Window.partitionBy("app_place").orderBy(F.desc("count"), "log_level"))
-    top_levels = per_level.select("app_place", "log_level", place.alias("level_place")).where(f"level_place <= {levels}")
+    ranked = per_level.select("app_place", "log_level", place.alias("level_place"))
+    top_levels = ranked.where(F.col("level_place") <= levels)
     return (
         _fold_others(per_level, top_levels, "log_level", "level_place", levels)
         .groupBy("app_place", "level_place", "app_name", "log_level")

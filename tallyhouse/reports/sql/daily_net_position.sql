@@ -8,4 +8,5 @@ WITH daily AS (
     WHERE tx_status = 'completed'
     GROUP BY ALL
 )
-SELECT *, sum(received - sent) OVER (PARTITION BY user_id, currency ORDER BY transaction_date) AS net_position FROM daily
+SELECT *, sum(received - sent) OVER (PARTITION BY user_id, currency ORDER BY transaction_date) AS net_position
+FROM daily

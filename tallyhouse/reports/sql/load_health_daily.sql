@@ -8,9 +8,11 @@ WITH described AS (
 SELECT load_date, source_system_name, count(*) AS loads,
        count(*) FILTER (process_status = 'in_progress') AS unfinished_loads,
        count(*) FILTER (process_status = 'rejected_errors_detected') AS rejected_loads,
-       sum(rejected_rows) FILTER (total_rows IS NOT NULL) / nullif(sum(total_rows) FILTER (rejected_rows IS NOT NULL), 0)
+       sum(rejected_rows) FILTER (total_rows IS NOT NULL)
+           / nullif(sum(total_rows) FILTER (rejected_rows IS NOT NULL), 0)
            AS rejection_rate,
-       list_sort(list(duration_seconds), 'ASC', 'NULLS LAST')[(95 * count(duration_seconds) + 99) // 100] AS p95_duration,
+       list_sort(list(duration_seconds), 'ASC', 'NULLS LAST')[(95 * count(duration_seconds) + 99) // 100]
+           AS p95_duration,
        sum(late)::BIGINT AS late_rows
 FROM described
 GROUP BY load_date, source_system_name

@@ -5,7 +5,8 @@ WITH apps AS (
     GROUP BY app_name
 ), levels AS (
     SELECT app_place, min(app_name) AS app, log_level AS level, count(*) AS n,
-           least(row_number() OVER (PARTITION BY app_place ORDER BY count(*) DESC, log_level), 4)::INTEGER AS level_place
+           least(row_number() OVER (PARTITION BY app_place ORDER BY count(*) DESC, log_level), 4)::INTEGER
+               AS level_place
     FROM app_logs JOIN apps USING (app_name)
     WHERE log_level IS NOT NULL
     GROUP BY app_place, log_level

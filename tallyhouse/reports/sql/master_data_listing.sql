@@ -1,5 +1,6 @@
 -- uses: statuses
-SELECT 'users' AS list_name, user_id::VARCHAR AS entry_id, first_name AS entry_name, last_name AS detail, date_of_birth, sex
+SELECT 'users' AS list_name, user_id::VARCHAR AS entry_id, first_name AS entry_name, last_name AS detail, date_of_birth,
+       sex
 FROM app_users
 UNION ALL BY NAME
 SELECT 'currencies' AS list_name, currency_id::VARCHAR AS entry_id, currency_code AS entry_name, currency_name AS detail
@@ -14,4 +15,5 @@ SELECT 'source_systems' AS list_name, source_system_id::VARCHAR AS entry_id, sou
        make_timestamp(epoch_us(created_at)) AS created_at
 FROM source_systems
 UNION ALL BY NAME
-SELECT 'statuses' AS list_name, transaction_status_id::VARCHAR AS entry_id, transaction_status AS entry_name FROM statuses
+SELECT 'statuses' AS list_name, transaction_status_id::VARCHAR AS entry_id, transaction_status AS entry_name
+FROM statuses

@@ -9,7 +9,8 @@ WITH in_window AS (
     FROM in_window
 )
 SELECT metric, instance_name, topic, make_timestamp(minute_no * 60000000) AS eval_time,
-       sum(CASE WHEN reading < previous THEN reading ELSE reading - previous END) / ((max(micros) - min(micros)) / 1e6) AS rate
+       sum(CASE WHEN reading < previous THEN reading ELSE reading - previous END)
+           / ((max(micros) - min(micros)) / 1e6) AS rate
 FROM paired
 GROUP BY metric, instance_name, topic, gc, minute_no
 HAVING count(*) >= 2

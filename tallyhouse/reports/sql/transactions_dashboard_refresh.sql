@@ -8,4 +8,5 @@ UNION ALL SELECT 'weekday', day_name, count(*) FROM kept GROUP BY 2
 UNION ALL SELECT 'currency', currency_code, count(*) FROM kept GROUP BY 2
 UNION ALL SELECT 'status', transaction_status, count(*) FROM kept GROUP BY 2
 UNION ALL SELECT 'day_status', day_label || ' ' || transaction_status, count(*) FROM kept GROUP BY 2
-UNION ALL SELECT 'top_days', day_label, count(*) FROM kept GROUP BY 2 QUALIFY dense_rank() OVER (ORDER BY count(*) DESC) <= 5
+UNION ALL SELECT 'top_days', day_label, count(*)
+FROM kept GROUP BY 2 QUALIFY dense_rank() OVER (ORDER BY count(*) DESC) <= 5

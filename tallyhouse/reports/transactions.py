@@ -85,14 +85,16 @@ def over_time(mart: Layer, grains: Sequence[str] = ("day",)) -> DataFrame:
 
 def status_over_time(mart: Layer) -> DataFrame:
     """Daily counts with one column per status."""
-    counts = with_status(count_by(mart, "date_key", "transaction_status_key"), mart).withColumnRenamed("date_key", "tx_date")
+    per_key = count_by(mart, "date_key", "transaction_status_key")
+    counts = with_status(per_key, mart).withColumnRenamed("date_key", "tx_date")
     return pivot_series(counts, ["tx_date"], "transaction_status", "tx_count", list(STATUS_IDS), "unknown_status")
 
 
 def top_days(mart: Layer, k: int = TOP_DAYS) -> DataFrame:
-    """The days with the ``k`` highest counts, ties included. There are never more days to rank than the calendar has."""
+    """The days with the ``k`` highest counts, ties included. The calendar bounds the number of days to rank."""
     rank = "dense_rank() OVER (ORDER BY tx_count DESC) AS count_rank"
-    return count_by(mart, "date_key").selectExpr("date_key AS tx_date", "tx_count", rank).where(F.col("count_rank") <= k)
+    ranked = count_by(mart, "date_key").selectExpr("date_key AS tx_date", "tx_count", rank)
+    return ranked.where(F.col("count_rank") <= k)
 
 
 def count_panels(mart: Layer, as_of: datetime) -> DataFrame:
@@ -135,7 +137,8 @@ def daily_totals_by_origin(mart: Layer, added: DataFrame) -> DataFrame:
     keys = ["date_key", "currency_key"]
     totals = mart[FACT].groupBy(*keys).agg(F.expr("count(*) AS tx_count"), total("amount").alias("total_amount"))
     added_facts = with_code_keys(warehouse_transactions(added, "file_name", "topic"), mart, "file_name", "topic")
-    origins = added_facts.groupBy(*keys).agg(F.expr("count(file_name) AS from_files"), F.expr("count(topic) AS from_stream"))
+    per_origin = F.expr("count(file_name) AS from_files"), F.expr("count(topic) AS from_stream")
+    origins = added_facts.groupBy(*keys).agg(*per_origin)
     return with_currency(totals.join(origins, keys, "left").fillna(0, ["from_files", "from_stream"]), mart).selectExpr(
         "date_key AS tx_date",
         "currency_code",

@@ -107,7 +107,8 @@ def top_violators(warehouse: Layer, violations: DataFrame, k: int = 50_000) -> D
 
 def violations_per_day(warehouse: Layer, violations: DataFrame) -> DataFrame:
     """Logged violations per sender and date of the transaction."""
-    return _violations_by_sender(warehouse, violations, "transaction_date").select("transaction_date", "sender", "violations")
+    counts = _violations_by_sender(warehouse, violations, "transaction_date")
+    return counts.select("transaction_date", "sender", "violations")
 
 
 def drilldown(warehouse: Layer, violations: DataFrame, sender: str | None = None) -> DataFrame:
@@ -118,7 +119,8 @@ def drilldown(warehouse: Layer, violations: DataFrame, sender: str | None = None
     busiest = F.expr("min_by(sender, struct(-`sum(count)`, sender))")
     choices = per_name.agg(F.create_map(F.lit(label), name, F.lit("busiest"), busiest).alias("choices"))
     two_names = F.broadcast(choices.selectExpr("explode(choices) AS (selection, sender)"))
-    accounts = warehouse["users"].select(F.expr("user_id AS sender_id"), full_name().alias("sender")).join(two_names, "sender")
+    names = warehouse["users"].select(F.expr("user_id AS sender_id"), full_name().alias("sender"))
+    accounts = names.join(two_names, "sender")
     flags = violations.groupBy("transaction_id").count()
     return (
         rows.join(Workspace(rows.sparkSession).save(accounts), "sender_id")
@@ -138,4 +140,5 @@ def _by_currency(rows: DataFrame, index: list[str], measure: str) -> DataFrame:
 
 def _violations_by_sender(warehouse: Layer, violations: DataFrame, detail: str) -> DataFrame:
     per_account = flagged_transactions(warehouse, violations).groupBy("sender_id", detail).count()
-    return with_user_name(per_account, warehouse, "sender").groupBy("sender", detail).agg(F.expr("sum(count) AS violations"))
+    named = with_user_name(per_account, warehouse, "sender")
+    return named.groupBy("sender", detail).agg(F.expr("sum(count) AS violations"))

@@ -14,12 +14,12 @@ from tallyhouse.operators.rules import Rule, amount_above, apply_rules
 from tallyhouse.sources.workspace import Workspace
 
 # The violation log does not name the rule, but each rule type's reasons begin with their own word.
-_REASON_PREFIXES = {"amount_threshold": "Amount ", "sender_blacklist": "Sender "}
+_PREFIXES = {"amount_threshold": "Amount ", "sender_blacklist": "Sender "}
 
 
 def rescreen(transactions: DataFrame, rules: Sequence[Rule], logged: DataFrame) -> DataFrame:
     """Compare today's violations with those logged at load time: each is ``new``, ``confirmed`` or ``cleared``."""
-    rule_type = " ".join(f"WHEN startswith(violation_reason, '{word}') THEN '{kind}'" for kind, word in _REASON_PREFIXES.items())
+    rule_type = " ".join(f"WHEN violation_reason LIKE '{word}%' THEN '{kind}'" for kind, word in _PREFIXES.items())
     earlier = (
         logged.selectExpr("transaction_id", f"CASE {rule_type} END AS rule_type", "1 AS flags", "NULL AS rule_no")
         .where("rule_type IS NOT NULL")
@@ -34,7 +34,7 @@ def rescreen(transactions: DataFrame, rules: Sequence[Rule], logged: DataFrame)
         .select(
             "transaction_id",
             "rule_type",
-            F.expr("CASE WHEN rule_no IS NULL THEN 'cleared' WHEN earlier_flags = 0 THEN 'new' ELSE 'confirmed' END AS finding"),
+            F.expr("if(rule_no IS NULL, 'cleared', if(earlier_flags = 0, 'new', 'confirmed')) AS finding"),
             "earlier_flags",
             F.get(severities, "rule_no").alias("violation_severity"),
         )
@@ -56,12 +56,12 @@ def velocity_flags(transactions: DataFrame, window: timedelta = timedelta(hours=
     steps = (
         transactions.selectExpr("sender_id", "currency", f"inline(array({enters}, {leaves}))")
         .groupBy(*moment)
-        .agg(F.expr("sum(change) AS change"), total("amount").alias("amount"), F.expr("max(change) > 0 AS has_transfer"))
+        .agg(F.sum("change").alias("change"), total("amount").alias("amount"), F.expr("any(change > 0) AS has_entry"))
     )
     recent = SortedTable(steps, ["sender_id", "tx_time"], work).running_totals(
         recent_count="change", recent_amount=("amount", "currency")
     )
-    bursts = recent.where(f"has_transfer AND recent_count >= {min_count}")
+    bursts = recent.where(f"has_entry AND recent_count >= {min_count}")
     return transactions.join(bursts, moment).select("transaction_id", *moment, "recent_count", "recent_amount")
 
 

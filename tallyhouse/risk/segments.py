@@ -45,7 +45,9 @@ def segment_users(transactions: DataFrame, users: DataFrame, segments: int = 5,
 
 def _assign(rows: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the squared ``distances`` to the centres, and as ``segment`` the number of the nearest."""
-    distances = (" + ".join(f"pow(log1p({habit}) - {at!r}D, 2)" for habit, at in zip(HABITS, centre)) for centre in centres)
+    distances = (
+        " + ".join(f"pow(log1p({habit}) - {at!r}D, 2)" for habit, at in zip(HABITS, centre)) for centre in centres
+    )
     measured = rows.selectExpr("*", f"cast(array({', '.join(distances)}) AS array<double>) AS distances")
     return measured.selectExpr("*", "int(array_position(distances, array_min(distances))) AS segment")
 

@@ -8,4 +8,5 @@ SELECT transaction_id, rule_type, violation_severity,
 FROM transfers JOIN rule_settings ON rule_type = 'round_amount' AND active AND multiple > 0 AND amount % multiple = 0
 UNION ALL
 SELECT transaction_id, rule_type, violation_severity, 'Receiver ' || receiver_id || ' is blacklisted'
-FROM transfers JOIN rule_settings ON rule_type = 'receiver_blacklist' AND active AND list_contains(blacklist, receiver_id)
+FROM transfers JOIN rule_settings
+  ON rule_type = 'receiver_blacklist' AND active AND list_contains(blacklist, receiver_id)

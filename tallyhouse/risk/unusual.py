@@ -54,7 +54,8 @@ def unusual_payment_scores(transactions: DataFrame, users: DataFrame) -> DataFra
             *("transaction_id", "sender_id", "receiver_id", "amount", "currency", "tx_time"),
             *(f"{surprises[aspect]} AS {name}" for aspect, name in zip(ASPECTS, names)),
         )
-        .selectExpr("*", f"{' + '.join(names)} AS unusual_score", f"CASE greatest({', '.join(names)}) {largest} END AS main_reason")
+        .withColumn("unusual_score", F.expr(" + ".join(names)))
+        .withColumn("main_reason", F.expr(f"CASE greatest({', '.join(names)}) {largest} END"))
     )
 
 

@@ -27,7 +27,9 @@ def parse_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
     layouts = (
         filled.groupBy(*block)
         .agg(F.expr("count(*) AS lines"), F.expr("min_by(line_text, line_no) AS first_line"))
-        .selectExpr(*block, f"sum(lines) {in_file} - lines AS lines_before", f"first(first_line) {in_file} AS line_text")
+        .selectExpr(
+            *block, f"sum(lines) {in_file} - lines AS lines_before", f"first(first_line) {in_file} AS line_text"
+        )
         .select(*block, "lines_before", _header_names())
         .selectExpr(
             "* EXCEPT (names)",

@@ -73,7 +73,8 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
     in_file = Window.partitionBy("file_name").orderBy("split")
     lines = _accumulate_effects(lines, in_split)
-    splits = lines.groupBy(*_SPLIT).agg(*(F.max_by(end, "line_no").alias(end) for end in ("from_outside", "from_inside")))
+    effects = (F.max_by(effect, "line_no").alias(effect) for effect in ("from_outside", "from_inside"))
+    splits = lines.groupBy(*_SPLIT).agg(*effects)
     entered = F.lag("from_outside", default=False).over(in_file).alias("entered_inside")
     return (
         lines.join(_accumulate_effects(splits, in_file).select(*_SPLIT, entered), _SPLIT)

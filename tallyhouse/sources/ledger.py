@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import LoadMode, LoadStatus, SourceSystem
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.manifest import Manifest
+from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.tables import SCHEMAS, TableSource, literal_table
 
@@ -32,14 +32,13 @@ VIOLATIONS = "suspicious_transactions"
 LOADS = "loading_processes"
 
 _ID_COLUMNS = {TRANSACTIONS: "tx_id", ERRORS: "error_id", VIOLATIONS: "flag_id", LOADS: "load_id"}
-_MESSAGE_ORIGIN = "topic string, partition_id bigint, msg_offset bigint"
+_ORIGIN = "file_name string, topic string, partition_id bigint, msg_offset bigint"
 
 # New rows also say where they came from, and have 64-bit line numbers and counters.
 LEDGER_SCHEMAS = {
-    TRANSACTIONS: f"{SCHEMAS[TRANSACTIONS]}, file_name string, line_number bigint, {_MESSAGE_ORIGIN}",
-    ERRORS: SCHEMAS[ERRORS].replace(" int,", " bigint,")
-    + f", outcome string, file_name string, {_MESSAGE_ORIGIN}, payload string",
-    VIOLATIONS: SCHEMAS[VIOLATIONS],
+    TRANSACTIONS: f"{SCHEMAS[TRANSACTIONS]}, line_number bigint, {_ORIGIN}",
+    ERRORS: SCHEMAS[ERRORS].replace(" int,", " bigint,") + f", outcome string, {_ORIGIN}, payload string",
+    VIOLATIONS: f"{SCHEMAS[VIOLATIONS]}, rule_type string, line_number bigint, {_ORIGIN}",
     LOADS: SCHEMAS[LOADS].replace(" int,", " bigint,"),
 }
 PLAN_SCHEMA = "load_no bigint, file_name string, total_rows bigint, rows_before bigint"
@@ -80,13 +79,17 @@ class Draft:
 
 @dataclass
 class _State:
-    """The ledger's manifest. A piece is a folder name that exists under each of the four tables."""
+    """The ledger's manifest.
+
+    ``pieces`` are the visible folders, the same under each of the four tables, with an upper bound of their rows.
+    ``latest_closed`` has each loader's last batch key with its piece.
+    """
 
     last_load_id: int | None = None
     last_row_id: int | None = None
     pieces: dict[str, int] = field(default_factory=dict)
     open: dict[str, dict] = field(default_factory=dict)
-    latest_closed: dict[str, list[str]] = field(default_factory=dict)
+    latest_closed: dict[str, dict[str, str]] = field(default_factory=dict)
     right_of_way: dict | None = None
 
 
@@ -121,8 +124,7 @@ class Ledger:
 
     def closed_piece(self, loader: str, key: str) -> str | None:
         """The piece of the loader's latest closed batch, if that batch has this key."""
-        closed_key, piece = self._state()[1].latest_closed.get(loader, (None, None))
-        return piece if closed_key == key else None
+        return self._state()[1].latest_closed.get(loader, {}).get(key)
 
     def open(
         self,
@@ -141,6 +143,8 @@ class Ledger:
         _, highest_ids = in_parallel(self.spark, write_plan, self._highest_ids)
         while True:
             version, state = self._state()
+            if key in state.latest_closed.get(loader, {}):
+                raise ConcurrentWriteError(f"Batch {key} has just been loaded by another job")
             load_id, row_id = (state.last_load_id, state.last_row_id) if version else highest_ids
             batch = Batch(loader, key, mode, source_system, started_at, plan_folder, load_id, row_id, row_id_count)
             if key in state.open:
@@ -197,7 +201,7 @@ class Ledger:
             else:
                 del state.open[batch.key]
                 state.pieces[draft.piece] = batch.row_id_count
-                state.latest_closed[batch.loader] = [batch.key, draft.piece]
+                state.latest_closed[batch.loader] = {batch.key: draft.piece}
                 state.right_of_way = None
                 if self._manifest.write(asdict(state), replacing=version):
                     return True
@@ -229,7 +233,8 @@ class Ledger:
         if version:
             return state.last_load_id, state.last_row_id
         ids = [self.read(table).selectExpr("load_id", f"{column} AS id") for table, column in _ID_COLUMNS.items()]
-        return tuple(reduce(DataFrame.union, ids).selectExpr("greatest(max(load_id), 0)", "greatest(max(id), 0)").first())
+        highest = reduce(DataFrame.union, ids).selectExpr("greatest(max(load_id), 0)", "greatest(max(id), 0)")
+        return tuple(highest.first())
 
     def _share_an_id(self, piece: str, others: Iterable[str]) -> bool:
         ours, theirs = self.read_pieces(TRANSACTIONS, [piece]), self.read_pieces(TRANSACTIONS, others)

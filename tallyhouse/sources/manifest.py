@@ -11,6 +11,10 @@ from bisect import bisect_left
 from tallyhouse.sources.paths import SharedPath
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job got there first. Nothing was published; run the job again."""
+
+
 class Manifest:
     """A small JSON document with numbered versions, each of which only one writer can create.
 

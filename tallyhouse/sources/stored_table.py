@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.manifest import Manifest
+from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.tables import literal_table
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table since this one opened it. Nothing was published; run the job again."""
-
-
 class StoredTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 

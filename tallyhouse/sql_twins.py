@@ -35,6 +35,8 @@ def _used_by(statement: str) -> dict[str, str]:
     for name, source in re.findall(r"(\w+)(?:\((\w+)\))?", listed):
         body = sql_files()[name]
         if source:
-            name, body = f"{name}_{source}", f"-- uses: {source}\n{body.replace('$input', source)}"
+            name, body = f"{name}_{source}", body.replace("$input", source)
+        if source in sql_files():
+            body = f"-- uses: {source}\n{body}"
         used |= {**_used_by(body), name: body}
     return used

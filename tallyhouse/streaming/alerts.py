@@ -21,7 +21,13 @@ ERROR_LEVELS = ("ERROR", "CRITICAL")
 def suspicious_alerts(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One alert per valid message and broken rule. It keeps no state and does not wait for anything to be stored."""
     return apply_rules(decode_messages(messages).where("is_valid"), rules).select(
-        *MESSAGE_POSITION, "rule_type", "transaction_id", "sender_id", "amount", "violation_reason", "violation_severity"
+        *MESSAGE_POSITION,
+        "rule_type",
+        "transaction_id",
+        "sender_id",
+        "amount",
+        "violation_reason",
+        "violation_severity",
     )
 
 

@@ -51,7 +51,8 @@ class LiveTotals:
         return self._combine(self.contributions(literal_table(self.store.spark, [], SCHEMAS[self.fed_from])))
 
     def _combine(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*self.keys).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in self.measures.items()))
+        combined = (F.expr(f"{how}({name}) AS {name}") for name, how in self.measures.items())
+        return parts.groupBy(*self.keys).agg(*combined)
 
 
 def hourly_volume(store: Store) -> LiveTotals:
@@ -75,7 +76,7 @@ def net_flow(store: Store) -> LiveTotals:
 
     def contributions(accepted: DataFrame) -> DataFrame:
         sides = legs(accepted, "currency", "tx_time AS last_tx_time")
-        amounts = {"sent": "coalesce(sent, 0)", "received": "coalesce(received, 0)", "net_flow": "coalesce(received, -sent)"}
+        amounts = {"sent": "nvl(sent, 0)", "received": "nvl(received, 0)", "net_flow": "nvl(received, -sent)"}
         return sides.withColumns({name: F.expr(f"cast({amount} AS {TOTAL_TYPE})") for name, amount in amounts.items()})
 
     measures = {"sent": "sum", "received": "sum", "net_flow": "sum", "last_tx_time": "max"}

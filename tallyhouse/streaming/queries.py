@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import ARRIVAL_ORDER, DEFAULT_AS_OF, MESSAGE_POSITION, TRANSACTION_COLUMNS, ErrorType, Outcome
-from tallyhouse.operators.rules import load_rules, violation_count
-from tallyhouse.operators.validation import validate
+from tallyhouse.operators.rules import load_rules
 from tallyhouse.plans.file_load import load_files
 from tallyhouse.plans.mart import open_mart
 from tallyhouse.plans.refresh import StepState, Strategy, refresh
 from tallyhouse.reports.transactions import daily_totals_by_origin
 from tallyhouse.session import configure, in_parallel
-from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS
+from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS
 from tallyhouse.sources.messages import DEAD_LETTER_SCHEMA, decode_messages
 from tallyhouse.sources.store import Store, source_tables
 from tallyhouse.sources.workspace import Workspace
@@ -44,17 +43,12 @@ def stream_suspicious_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the messages; returns what became of each, as the stored tables show it."""
-    store = _loaded_store(spark, data_dir)
-    violations = violation_count(load_rules(store["validation_rules"]))
-    accepted = store.ledger.added(TRANSACTIONS).withColumn("outcome", F.lit(Outcome.ACCEPTED.value))
-    rejected = validate(store.ledger.added(ERRORS).withColumn("outcome", F.col("error_type")))
-    is_valid = F.col("outcome") != ErrorType.SCHEMA.value
-    return accepted.unionByName(rejected, allowMissingColumns=True).select(
-        *MESSAGE_POSITION,
-        F.when(is_valid, F.col("transaction_id")).alias("transaction_id"),
-        "outcome",
-        F.when(is_valid, violations).otherwise(0).alias("violations"),
-    )
+    ledger = _loaded_store(spark, data_dir).ledger
+    accepted = ledger.added(TRANSACTIONS).selectExpr(*MESSAGE_POSITION, "transaction_id", "'accepted' AS outcome")
+    valid_id = f"if(error_type = '{ErrorType.SCHEMA}', NULL, raw_transaction_id)"
+    rejected = ledger.added(ERRORS).selectExpr(*MESSAGE_POSITION, valid_id, "error_type")
+    flags = ledger.added(VIOLATIONS).groupBy(*MESSAGE_POSITION).agg(F.expr("int(count(*)) AS violations"))
+    return accepted.union(rejected).join(flags, list(MESSAGE_POSITION), "left").fillna({"violations": 0})
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +73,7 @@ def stream_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: fail after a flush is stored but before its position is saved, restart, return what is stored."""
+    """A recovery drill: fail between storing a flush and saving its position, restart, and return what is stored."""
 
     def fail_second_flush(accepted: DataFrame, flush: Flush) -> None:
         if flush.number == 1:
@@ -128,11 +122,13 @@ def concurrent_file_and_stream_load(spark: SparkSession, data_dir: str) -> DataF
     finally:
         stream.stop()
     lost_the_id = F.col("outcome").isin(Outcome.ALREADY_STORED.value, Outcome.DUPLICATE.value)
-    refused = store.ledger.added(ERRORS).where(lost_the_id).groupBy(F.expr("raw_transaction_id AS transaction_id")).count()
+    rivals = store.ledger.added(ERRORS).where(lost_the_id)
+    refused = rivals.groupBy(F.expr("raw_transaction_id AS transaction_id")).count()
     return (
         store.ledger.added(TRANSACTIONS)
         .join(refused, "transaction_id", "left")
-        .selectExpr("transaction_id", "if(topic IS NULL, 'file', 'stream') AS channel", "amount", "coalesce(count, 0) AS refused")
+        .withColumn("channel", F.expr("if(topic IS NULL, 'file', 'stream')"))
+        .selectExpr("transaction_id", "channel", "amount", "coalesce(count, 0) AS refused")
     )
 
 
@@ -155,7 +151,8 @@ def _drain(stream: DataFrame) -> DataFrame:
     """Append a stream to a table until it runs dry, and return that table."""
     work = Workspace(stream.sparkSession)
     output = str(work / "output")
-    flushes.start(stream.writeStream.format("parquet").option("path", output), work / "checkpoint", None).awaitTermination()
+    writer = stream.writeStream.format("parquet").option("path", output)
+    flushes.start(writer, work / "checkpoint", interval=None).awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(output)
 
 

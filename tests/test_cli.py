@@ -22,7 +22,8 @@ def test_from_an_empty_store_to_a_report(spark, tmp_path, capsys):
 
     assert "currencies: 5 rows stored" in run("init")
     assert "app_users: 10 rows stored" in run("load-master-data", tmp_path / "master")
-    assert "completed_errors_detected" in run("load-files", write_files(tmp_path / "in", {"a.csv": [record(1), record(2, 0)]}))
+    files = write_files(tmp_path / "in", {"a.csv": [record(1), record(2, sender=0)]})
+    assert "completed_errors_detected" in run("load-files", files)
     run("load-stream", "--inbox", tmp_path / "inbox", "--live-totals")
     assert "test_mart: done" in run("refresh", "--as-of", "2025-03-16")
 
@@ -31,7 +32,8 @@ def test_from_an_empty_store_to_a_report(spark, tmp_path, capsys):
     assert "|4.00 " in run("sql", "SELECT net_flow FROM live_net_flow WHERE user_id = 1")
     run("export-csv", tmp_path / "csv")
     run("publish", "--outbox", tmp_path / "outbox")
-    assert spark.read.csv(str(tmp_path / "csv"), header=True).count() == spark.read.text(str(tmp_path / "outbox")).count() == 2
+    assert spark.read.csv(str(tmp_path / "csv"), header=True).count() == 2
+    assert spark.read.text(str(tmp_path / "outbox")).count() == 2
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

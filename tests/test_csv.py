@@ -29,7 +29,8 @@ def test_fields_are_bound_by_each_files_own_header(spark):
         ("only a header", 1, HEADER),
     ]
     records = parse_records(literal_table(spark, lines, SCHEMAS["csv_lines"]), lines_per_block=2)
-    assert rows(records, "file_name", "line_number", "raw_transaction_id", "raw_amount", "raw_status", "has_surplus") == [
+    columns = "file_name", "line_number", "raw_transaction_id", "raw_amount", "raw_status", "has_surplus"
+    assert rows(records, *columns) == [
         ("a", 2, "tx1", " 2 ", None, False),
         ("a", 3, "two\nlines", None, None, False),
         ("a", 4, None, None, None, False),
@@ -46,7 +47,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 def test_files_cut_into_many_splits_read_like_the_csv_module(spark, tmp_path, as_if_large):
     draw = random.Random(7)
-    cells = ["", "plain", '5" disk', '"a,b"', '"x\ny"', '"\n\n"', '"say ""hi""\r\n"', '""', '"é,\n""\n,"', '"' + "z\n" * 300 + '"']
+    cells = ["", "plain", '5" disk', '"a,b"', '"x\ny"', '"\n\n"', '"say ""hi""\r\n"', '""', '"é,\n""\n,"']
+    cells.append('"' + "z\n" * 300 + '"')
     expected = []
     for name, ending in (("unix +1%.csv", "\n"), ("windows.csv", "\r\n")):
         lines = [",".join(draw.choices(cells, [9] * 9 + [1], k=7)) if draw.random() < 0.9 else "" for _ in range(120)]

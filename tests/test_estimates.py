@@ -26,7 +26,8 @@ def exact(data_dir, statement):
 
 
 def tables(spark, transfers):
-    return literal_table(spark, transfers, SCHEMAS["staged_transactions"]), literal_table(spark, USERS, SCHEMAS["app_users"])
+    transactions = literal_table(spark, transfers, SCHEMAS["staged_transactions"])
+    return transactions, literal_table(spark, USERS, SCHEMAS["app_users"])
 
 
 def test_active_users_are_within_five_percent(spark, data_root):
@@ -72,9 +73,10 @@ def test_failure_model_ranks_and_calibrates_on_the_held_out_period(spark, data_d
 def test_later_outcomes_do_not_reach_the_model(spark, data_root):
     store = Store(spark, data_root / "sf0.001")
     transactions, users = store["staged_transactions"], store["app_users"]
-    altered = transactions.selectExpr("* EXCEPT (tx_status)", "if(tx_time >= '2025-02-15', 'failed', tx_status) AS tx_status")
+    all_fail_later = "if(tx_time >= '2025-02-15', 'failed', tx_status) AS tx_status"
+    altered = transactions.selectExpr("* EXCEPT (tx_status)", all_fail_later)
     original, after = (
-        dict(rows(FailureModel.fit(table, users, risk.TRAINING_CUTOFF).score(table, users), "transaction_id", "failure_risk"))
+        dict(rows(FailureModel.fit(table, users, risk.TRAINING_CUTOFF).score(table, users).drop("did_fail")))
         for table in (transactions, altered)
     )
     assert after == pytest.approx(original)
@@ -82,13 +84,15 @@ def test_later_outcomes_do_not_reach_the_model(spark, data_root):
 
 def test_a_past_without_failures_gives_everyone_a_low_risk(spark):
     transactions, users = tables(spark, [transfer(number, sender=99) for number in range(9)])
-    assert values(FailureModel.fit(transactions, users, NOW).score(transactions, users), "failure_risk") == pytest.approx([0.05] * 9)
+    scores = FailureModel.fit(transactions, users, NOW).score(transactions, users)
+    assert values(scores, "failure_risk") == pytest.approx([0.05] * 9)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_beats_the_mean_training_day(spark, data_root, scale):
     in_training = "transaction_date BETWEEN '2024-11-15' AND '2025-02-28'"
-    mean_day = dict(exact(data_root / scale, f"SELECT currency, count(*) / 106 FROM transfers WHERE {in_training} GROUP BY 1"))
+    means = f"SELECT currency, count(*) / 106 FROM transfers WHERE {in_training} GROUP BY currency"
+    mean_day = dict(exact(data_root / scale, means))
     forecasts = rows(risk.daily_volume_forecast(spark, data_root / scale))
     assert len(forecasts) == 70
     error = sum(abs(forecast - actual) for _, _, actual, forecast in forecasts)
@@ -118,7 +122,7 @@ def test_few_distinct_habits_get_a_segment_each(spark):
 def test_planted_oddities_outscore_every_habitual_payment(spark):
     draw = random.Random(4)
     habitual = [
-        transfer(number, sender, sender + draw.choice([1, 2]), scale * draw.randint(8, 12), code, NOW.replace(hour=hour))
+        transfer(number, sender, sender + draw.randint(1, 2), scale * draw.randint(8, 12), code, NOW.replace(hour=hour))
         for number, (sender, scale, code, hour) in enumerate([(1, 1, "USD", 9), (4, 1000, "PHP", 22)] * 60, start=10)
     ]
     morning = NOW.replace(hour=9)

@@ -85,7 +85,8 @@ def test_all_or_nothing_outcomes(spark, tmp_path):
         "8 empty": [],
     }
     rejected, clean = "rejected_errors_detected", "completed_no_errors"
-    assert [row[1:] for row in rows(load_files(store, write_files(tmp_path / "in", files), "all_or_nothing"), *COUNTERS)] == [
+    audit = load_files(store, write_files(tmp_path / "in", files), "all_or_nothing")
+    assert [row[1:] for row in rows(audit, *COUNTERS)] == [
         (7, 0, 2, -1, rejected),
         (3, 0, 3, -1, rejected),
         (2, 0, 2, -1, rejected),

@@ -125,7 +125,8 @@ def test_payment_rings(spark, data_dir, payments):
 
 
 def test_blacklist_exposure(spark, data_dir, payments):
-    statement = "-- uses: rule_settings\nSELECT unnest(blacklist) FROM rule_settings WHERE rule_type = 'sender_blacklist'"
+    statement = """-- uses: rule_settings
+        SELECT unnest(blacklist) FROM rule_settings WHERE rule_type = 'sender_blacklist'"""
     listed = {int(entry) for (entry,) in duck(data_dir, with_dependencies(statement)).fetchall()}
     edges = [edge[:2] for edge in payments]
     expected = nearest(edges, listed & {user for edge in edges for user in edge})

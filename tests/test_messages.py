@@ -30,7 +30,7 @@ def test_anything_but_one_strict_object_is_a_payload_fault(spark):
     broken = [None, "", " ", "ping", "null", "12", '"text"', SOUND[:-5], f"[{SOUND}]", SOUND.replace('"', "'")]
     broken += [SOUND + tail for tail in ("x", SOUND, f",{SOUND}", "]", "]{}", ",{}]")]
     broken += [SOUND.replace("5.00", number) for number in ("NaN", "05", "5.", "+5", ".5", "5 5")]
-    broken += [SOUND.replace("}", ",}"), SOUND.replace("{", "{1: 2, "), SOUND.replace("USD", "U\tD"), "a\tb\tc\td\te\tf\tg"]
+    broken += [SOUND.replace("}", ",}"), SOUND.replace("{", "{1: 2, "), SOUND.replace("USD", "U\tD"), "a\t" * 6]
     assert decoded(spark, broken, "faults") == dict.fromkeys(broken, "payload")
 
 
@@ -46,7 +46,8 @@ def test_layout_and_extra_keys_do_not_matter(spark):
 
 
 def test_numbers_are_judged_as_written(spark):
-    amounts = {"1234567890123456.12": "1234567890123456.12", "1.23456789012345612e15": "1234567890123456.12", "1e2": "100"}
+    large = "1234567890123456.12"
+    amounts = {large: large, "1.23456789012345612e15": large, "1e2": "100"}
     expected = {SOUND.replace("5.00", written): Decimal(value) for written, value in amounts.items()}
     assert decoded(spark, expected, "amount") == expected
     faults = {
@@ -91,7 +92,7 @@ def test_kafka_records_become_messages(spark):
 
 
 def test_log_documents_read_back_exactly(spark, tmp_path):
-    events = [(datetime(2025, 3, 1, 1, 2, 3, 4), None, "", None, None, None, None, None), (NOW, "INFO", "a\nb", *"wxyz", 7)]
+    events = [(datetime(2025, 3, 1, 1, 2, 3, 4), None, "", *[None] * 5), (NOW, "INFO", "a\nb", *"wxyz", 7)]
     write_json_logs(literal_table(spark, events, SCHEMAS["app_logs"]), tmp_path / "logs")
     (tmp_path / "logs" / "noise.json").write_text("not a log event\n")
     assert rows(read_json_logs(spark, tmp_path / "logs")) == events

@@ -63,7 +63,8 @@ def test_generated_parser_code_is_small_enough_to_be_compiled(spark, data_dir):
 
 def test_a_hot_sender_is_split_when_users_are_too_many_to_broadcast(spark, data_dir, as_if_large):
     warehouse = derive_warehouse(Store(spark, data_dir))
-    skewed = warehouse["transactions"].selectExpr("* EXCEPT (sender_id)", "if(tx_id % 3 = 0, 7, sender_id) AS sender_id")
+    hot_sender = "if(tx_id % 3 = 0, 7, sender_id) AS sender_id"
+    skewed = warehouse["transactions"].selectExpr("* EXCEPT (sender_id)", hot_sender)
     with settings(spark, TINY_SKEW_LIMITS):
         facts = derive_mart(warehouse.replacing(transactions=skewed.repartition(8)), NOW)[FACT]
         facts.collect()
@@ -78,5 +79,6 @@ def test_a_flood_of_copies_of_one_id_is_split(spark, as_if_large):
     screened = integrity.Screened(work.save(records), 30_000)
     with settings(spark, TINY_SKEW_LIMITS):
         judged = integrity.with_outcome(screened, integrity.contested_ids(screened, records.limit(0), work))
-        assert [row.position for row in judged.collect() if row.transaction_id == "tx0" and row.outcome == "accepted"] == [3]
+        copies = [row for row in judged.collect() if row.transaction_id == "tx0"]
+        assert [row.position for row in copies if row.outcome == "accepted"] == [3]
         assert "Join(skew=true) [transaction_id" in plan(judged)

@@ -85,7 +85,7 @@ def test_drilling_down_to_a_chosen_sender(spark, store):
 
 def test_rates_allow_for_resets_copies_and_unusable_readings(spark):
     readings = [(0, 5.0), (10, 10.0), (30, 40.0), (30, 40.0), (40, float("nan")), (45, None), (60, 20.0), (90, 50.0)]
-    samples = [(NOW + timedelta(seconds=second), "m", "job", "one", None, None, reading) for second, reading in readings]
+    samples = [(NOW + timedelta(seconds=second), "m", "job", "one", None, None, value) for second, value in readings]
     rates = counter_rates(literal_table(spark, samples, SCHEMAS["counter_samples"]), timedelta(minutes=2))
     assert rows(rates, "minute(eval_time)", "rate") == [(1, 55 / 60), (2, 80 / 80)]
 

@@ -85,8 +85,8 @@ def test_rescreening_tells_new_confirmed_and_cleared_apart(spark):
 
 
 def test_split_payments_must_exceed_the_threshold_on_one_day(spark):
-    amounts = [(1, 100, 1), (1, "0.01", 1), (1, 101, 1), (3, 50, 1), (3, 50, 1), (4, 60, 1), (4, 60, 2)]
-    transfers = [transfer(n, sender, amount=amount, at=f"2025-03-0{day}") for n, (sender, amount, day) in enumerate(amounts)]
+    paid = [(1, 100, 1), (1, "0.01", 1), (1, 101, 1), (3, 50, 1), (3, 50, 1), (4, 60, 1), (4, 60, 2)]
+    transfers = [transfer(n, sender, 2, amount, at=f"2025-03-0{day}") for n, (sender, amount, day) in enumerate(paid)]
     found = split_payments(stored(spark, transfers), Decimal(100))
     assert rows(found, "sender_id", "tx_count", "total_amount") == [(1, 2, Decimal("100.01"))]
 
@@ -94,7 +94,7 @@ def test_split_payments_must_exceed_the_threshold_on_one_day(spark):
 def test_velocity_equals_brute_force_when_one_sender_spans_many_slices(spark, as_if_large):
     draw, hour = random.Random(3), timedelta(hours=1)
     drawn = [
-        (draw.choice([1, 1, 1, 1, 2, 3]), draw.randint(1, 99), draw.choice(["USD", "usd"]), draw.randint(-30, 30) * hour / 4)
+        (max(draw.randint(-2, 3), 1), draw.randint(1, 99), draw.choice("Aa"), draw.randint(-30, 30) * hour / 4)
         for _ in range(300)
     ]
     epoch = NOW.replace(1970, 1, 1, 0)

@@ -30,7 +30,8 @@ def published(spark, data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["net_flow_30d", "view_client", "transactions_dashboard_refresh", "previous_day_transactions", "top_violators"]
+    "name",
+    ["net_flow_30d", "view_client", "transactions_dashboard_refresh", "previous_day_transactions", "top_violators"],
 )
 def test_a_published_mart_gives_the_same_reports(spark, data_dir, published, name):
     assert_matches_sql(QUERIES[name](spark, published), data_dir, sql_twin(name))

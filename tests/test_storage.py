@@ -9,9 +9,9 @@ import pytest
 
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.plans.warehouse import warehouse_transactions
-from tallyhouse.sources.manifest import Manifest
+from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
-from tallyhouse.sources.stored_table import ConcurrentWriteError, StoredTable
+from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tallyhouse.sources.workspace import Workspace, checkpoint_folder
 from tests.support import rows, transfer, values

@@ -57,7 +57,7 @@ def test_a_failed_flush_is_finished_by_the_restart(spark, tmp_path, monkeypatch,
         StreamLoader(store, listeners=[totals.add]).start(Inbox(str(tmp_path / "in")), flush_size=1).awaitTermination()
 
     store = new_store(spark, tmp_path)
-    first = [message(2, 0, 5, payload(1, amount=99)), message(1, 1, 9, payload(1)), message(0, 0, 4, payload(2, sender=99))]
+    first = [message(2, 0, 5, payload(1, amount=99)), message(1, 1, 9, payload(1)), message(0, 0, 4, payload(2, 99))]
     write_table(tmp_path / "in" / "first.parquet", first, SCHEMAS["topic_messages"])
     run()
     second = [message(3, 0, 6, payload(1)), message(4, 0, 7, payload(2, 3, at="1999-01-01")), message(4, 1, 10, None)]

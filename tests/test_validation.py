@@ -88,10 +88,12 @@ def test_amounts_agree_with_exact_arithmetic(spark):
     def digits(most):
         return "".join(draw.choices("000019", k=draw.randint(1, most)))
 
-    texts = {f"{digits(18)}.{digits(draw.choice([3, 25]))}{draw.choice(['', 'e3', 'E-4', 'e+15'])}" for _ in range(3000)}
+    exponents = ["", "e3", "E-4", "e+15"]
+    texts = {f"{digits(18)}.{digits(draw.choice([3, 25]))}{draw.choice(exponents)}" for _ in range(3000)}
     is_valid = {text: 0 < Fraction(text) < 10**16 and (Fraction(text) * 100).denominator == 1 for text in texts}
     assert 300 < sum(is_valid.values()) < 2700
-    assert parsed(spark, fields.parse_amount, texts) == {text: Decimal(text) if is_valid[text] else None for text in texts}
+    expected = {text: Decimal(text) if is_valid[text] else None for text in texts}
+    assert parsed(spark, fields.parse_amount, texts) == expected
 
 
 def test_sound_record_is_typed(spark):

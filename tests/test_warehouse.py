@@ -38,10 +38,13 @@ def test_master_rows_that_break_a_constraint_are_set_aside(spark, tmp_path):
 
 def test_only_year_number_follows_the_iso_week(spark):
     days = calendar(spark, date(2024, 12, 29), date(2024, 12, 30))
-    assert rows(days, "year_number", "year_quarter_month", "is_weekend") == [(2024, "2024-Q4-Dec", 1), (2025, "2024-Q4-Dec", 0)]
+    expected = [(2024, "2024-Q4-Dec", 1), (2025, "2024-Q4-Dec", 0)]
+    assert rows(days, "year_number", "year_quarter_month", "is_weekend") == expected
 
 
-@pytest.mark.parametrize(("today", "age"), [("2023-02-28", 22), ("2023-03-01", 23), ("1999-03-01", 0), ("1998-01-01", -2)])
+@pytest.mark.parametrize(
+    ("today", "age"), [("2023-02-28", 22), ("2023-03-01", 23), ("1999-03-01", 0), ("1998-01-01", -2)]
+)
 def test_age_of_someone_born_on_29_february(spark, today, age):
     born = literal_table(spark, [(date(2000, 2, 29),)], "born date")
     assert born.select(age_in_years("born", datetime.fromisoformat(today))).first()[0] == age
@@ -76,7 +79,8 @@ def test_rows_at_or_before_the_mark_wait_for_a_catch_up(spark, tmp_path):
     assert extend(table, source(spark, [])) == Increment(None, 0, 0)
     transfers = [transfer(1, at="2025-03-02")]
     assert extend(table, source(spark, transfers)) == Increment(EMPTY_TABLE_MARK, 1, 0)
-    transfers += [transfer(2, at="2025-03-01"), transfer(3, at="2025-03-02"), transfer(4, at="2025-03-02 00:00:00.000001")]
+    just_after = "2025-03-02 00:00:00.000001"
+    transfers += [transfer(2, at="2025-03-01"), transfer(3, at="2025-03-02"), transfer(4, at=just_after)]
     assert extend(table, source(spark, transfers)) == Increment(datetime(2025, 3, 2, tzinfo=UTC), 1, 2)
     assert values(table.read(), "tx_id") == [1, 4]
     assert [catch_up(table, source(spark, transfers)).taken_rows for _ in range(2)] == [2, 0]
