@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import MAX_ID_LENGTH, ErrorType, Outcome
+from tallyhouse.operators.parties import KnownUsers
 from tallyhouse.operators.prefilter import possibly_among
 from tallyhouse.operators.validation import describe_faults
 from tallyhouse.sources.workspace import Workspace
@@ -23,7 +24,9 @@ class Screened:
     """Saved records with ``refusal``: the outcome that a record earns on its own, null for contenders."""
 
     records: DataFrame
-    contender_count: int
+    valid_count: int
+    lowest_id: str | None
+    highest_id: str | None
 
     @property
     def contenders(self) -> DataFrame:
@@ -31,18 +34,24 @@ class Screened:
 
 
 def screen(validated: DataFrame, users: DataFrame, work: Workspace) -> Screened:
-    """Apply the checks that do not depend on other transactions."""
-    records = validated
-    for role in ("sender", "receiver"):
-        records = records.join(users.selectExpr(f"user_id AS {role}_id", f"true AS {role}_known"), f"{role}_id", "left")
+    """Apply the checks that do not depend on other transactions. ``validated`` is computed only once."""
+    known = KnownUsers(users.select("user_id"))
+    measures = {
+        "valid_count": F.expr("count_if(is_valid)"),
+        "lowest_id": F.expr("min(transaction_id)"),
+        "highest_id": F.expr("max(transaction_id)"),
+    }
+    if known.are_few:
+        marked, measured = work.save_measured(known.mark_strangers(validated), **measures)
+    else:
+        saved, measured = work.save_measured(validated, **measures)
+        marked = known.mark_strangers(saved, work)
     refusal = f"""
         CASE WHEN NOT is_valid THEN '{Outcome.SCHEMA_ERROR}'
              WHEN length(transaction_id) > {MAX_ID_LENGTH} THEN '{Outcome.ID_TOO_LONG}'
-             WHEN sender_known IS NULL THEN '{Outcome.UNKNOWN_SENDER}'
-             WHEN receiver_known IS NULL THEN '{Outcome.UNKNOWN_RECEIVER}' END AS refusal"""
-    judged = records.selectExpr("* EXCEPT (sender_known, receiver_known)", refusal)
-    saved, measured = work.save_measured(judged, contenders=F.expr("count_if(refusal IS NULL)"))
-    return Screened(saved, measured["contenders"])
+             WHEN sender_unknown THEN '{Outcome.UNKNOWN_SENDER}'
+             WHEN receiver_unknown THEN '{Outcome.UNKNOWN_RECEIVER}' END AS refusal"""
+    return Screened(marked.selectExpr("* EXCEPT (sender_unknown, receiver_unknown)", refusal), **measured)
 
 
 def contested_ids(screened: Screened, stored: DataFrame, work: Workspace) -> DataFrame:
@@ -52,8 +61,12 @@ def contested_ids(screened: Screened, stored: DataFrame, work: Workspace) -> Dat
     table never enters it. The result is usually small, which spares the records a shuffle as well.
     """
     claims = screened.contenders.select("transaction_id", "position")
-    held = possibly_among(stored.select("transaction_id"), claims, "transaction_id", screened.contender_count)
-    all_claims = claims.unionByName(held.selectExpr("transaction_id", f"{STORED}L AS position"))
+    # Where ids rise with time, this lets the scan skip the older files altogether.
+    in_range = stored.select("transaction_id").where(
+        F.col("transaction_id").between(screened.lowest_id, screened.highest_id)
+    )
+    held = possibly_among(in_range, claims, "transaction_id", screened.valid_count)
+    all_claims = claims.union(held.selectExpr("transaction_id", f"{STORED}L"))
     per_id = all_claims.groupBy("transaction_id").agg(F.expr("min(position) AS owner"), F.expr("count(*) AS claims"))
     return work.save(per_id.where("claims > 1").drop("claims"))
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField
 
-from tallyhouse.domain import STATUS_IDS, UNKNOWN_DATE, UNKNOWN_KEY, UNKNOWN_TEXT
+from tallyhouse.domain import ROLES, STATUS_IDS, UNKNOWN_DATE, UNKNOWN_KEY, UNKNOWN_TEXT
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.people import AGE_BANDS, age_bucket, age_in_years
+from tallyhouse.operators.parties import KnownUsers
 from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.warehouse import derive_warehouse
 from tallyhouse.sources.store import MART, Store
@@ -54,13 +55,9 @@ def dim_transaction_status(statuses: DataFrame) -> DataFrame:
 
 def fact_transaction(transactions: DataFrame, dimensions: Mapping[str, DataFrame], *carried: str) -> DataFrame:
     """Warehouse transactions with their five dimension keys, and any ``carried`` columns. No row is lost or doubled."""
-    facts = with_code_keys(transactions, dimensions, *carried)
-    columns = facts.columns
-    for role in ("sender", "receiver"):
-        known = dimensions["dim_user"].selectExpr(f"user_key AS {role}_key", "true AS is_known")
-        resolved = F.expr(f"if(is_known, {role}_key, {UNKNOWN_KEY})")
-        facts = facts.join(known, f"{role}_key", "left").withColumn(f"{role}_key", resolved).drop("is_known")
-    return facts.selectExpr(*columns)
+    marked = KnownUsers(dimensions["dim_user"].select("user_key")).mark_strangers(transactions)
+    resolved = {f"{role}_id": F.expr(f"if({role}_unknown, {UNKNOWN_KEY}, {role}_id)") for role in ROLES}
+    return with_code_keys(marked.withColumns(resolved), dimensions, *carried)
 
 
 def derive_mart(warehouse: Mapping[str, DataFrame], as_of: datetime, *, resolve_parties: bool = True) -> Layer:
@@ -92,7 +89,7 @@ def open_mart(store: Store, as_of: datetime) -> Layer:
 
 
 def with_code_keys(transactions: DataFrame, dimensions: Mapping[str, DataFrame], *carried: str) -> DataFrame:
-    """Facts with their date, currency and status keys. The party keys are still plain user ids."""
+    """Facts with their date, currency and status keys. The party ids are taken as keys, unchecked."""
     # One key per code, so that a code listed twice cannot double facts and Spark can drop the join if nobody uses it.
     currency_keys = (
         dimensions["dim_currency"]

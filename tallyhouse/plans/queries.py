@@ -22,6 +22,7 @@ from tallyhouse.functions.csv_text import split_fields, unquote
 from tallyhouse.operators import incremental, integrity
 from tallyhouse.operators.quality import count_failures
 from tallyhouse.operators.rules import apply_rules, load_rules
+from tallyhouse.operators.validation import validate
 from tallyhouse.plans import backfill, file_load
 from tallyhouse.plans.backfill import DEFAULT_RUN_TIMES
 from tallyhouse.plans.checks import MART_CHECKS, WAREHOUSE_CHECKS, incoming_failures
@@ -151,6 +152,15 @@ def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(unquote(split_fields(F.col("line_text"))[0]).alias("transaction_id"), "line_text")
 
 
+def export_restore_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A restore drill: load the CSV export into an empty ledger; returns the transactions that would be lost."""
+    live, work = Store(spark, data_dir), Workspace(spark)
+    write_csv(live[TRANSACTIONS], work / "export")
+    restored = Store(spark, work / "restored", history={name: live[name] for name in ("app_users", "validation_rules")})
+    file_load.load_files(restored, work / "export")
+    return validate(restored[ERRORS]).selectExpr("raw_transaction_id AS transaction_id", "outcome", "faults")
+
+
 def publish_transactions_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored transactions as JSON messages; returns each message as it is read back, decoded."""
     transactions, outbox = Store(spark, data_dir)[TRANSACTIONS], Outbox(Workspace(spark))

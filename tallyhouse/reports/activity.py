@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import ROLES
 from tallyhouse.functions.money import TOTAL_TYPE, total
 from tallyhouse.operators.legs import legs
 
@@ -85,6 +86,6 @@ def heavy_parties(transactions: DataFrame, one_in: int = 500) -> DataFrame:
         transactions.groupBy(f"{role}_id")
         .count()
         .selectExpr(f"'{role}' AS party_role", f"{role}_id AS user_id", "count AS estimated_count")
-        for role in ("sender", "receiver")
+        for role in ROLES
     )
     return senders.union(receivers).where(F.col("estimated_count") * one_in >= transactions.agg(F.count("*")).scalar())

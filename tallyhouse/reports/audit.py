@@ -9,6 +9,7 @@ from tallyhouse.domain import RAW_COLUMNS, TRANSACTION_COLUMNS, UNKNOWN_TEXT, Lo
 from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.prefilter import possibly_among
 from tallyhouse.operators.ranking import numbered, top_with_ties, with_page_numbers
+from tallyhouse.operators.validation import validate
 from tallyhouse.reports.datasets import loads_view
 from tallyhouse.sources.tables import TableSource, transaction_statuses
 from tallyhouse.sources.workspace import Workspace
@@ -118,20 +119,18 @@ def channel_reconciliation(
     file_records: DataFrame, messages: DataFrame, stored: DataFrame, work: Workspace
 ) -> DataFrame:
     """The transaction ids that occur more than once, as a harmless resend or as a conflict of different contents."""
-    origins = {"file_records": file_records, "messages": messages}
-    incoming, version_count = work.save_counted(count_by_origin(origins, *TRANSACTION_COLUMNS))
-    # Stored ids are unique, so only those that arrive again can occur twice.
-    resent = possibly_among(stored, incoming, "transaction_id", version_count)
-    versions = (
-        incoming.selectExpr("*", "0L AS stored_rows")
-        .union(resent.selectExpr(*TRANSACTION_COLUMNS, "0L", "0L", "1L"))
-        .groupBy(*TRANSACTION_COLUMNS)
-    )
-    sums = [F.sum(origin).alias(origin) for origin in (*origins, "stored_rows")]
+    from_files = file_records.selectExpr(*TRANSACTION_COLUMNS, "false AS is_message")
+    incoming, incoming_count = work.save_counted(from_files.union(messages.selectExpr(*TRANSACTION_COLUMNS, "true")))
+    origins = {
+        "file_records": incoming.where("NOT is_message"),
+        "messages": incoming.where("is_message"),
+        # Stored ids are unique, so only those that arrive again can occur twice.
+        "stored_rows": possibly_among(stored, incoming, "transaction_id", incoming_count),
+    }
     return (
-        versions.agg(*sums)
+        count_by_origin(origins, *TRANSACTION_COLUMNS)
         .groupBy("transaction_id")
-        .agg(*sums, F.expr("count(*) AS versions"))
+        .agg(*(F.sum(origin).alias(origin) for origin in origins), F.expr("count(*) AS versions"))
         .where("file_records + messages + stored_rows > 1")
         .selectExpr("*", "if(versions = 1, 'resent', 'conflict') AS verdict")
     )
@@ -185,6 +184,22 @@ def load_health(loads: DataFrame, source_systems: DataFrame, transactions: DataF
     )
 
 
+def rejection_causes(errors: DataFrame, loads: DataFrame, source_systems: DataFrame) -> DataFrame:
+    """How many rejected records, in how many loads, each source system owes to each cause.
+
+    The log's free text cannot be grouped, so the raw fields are validated again. A record counts once for each of its
+    faults. If it has none, its cause is the logged kind of error.
+    """
+    causes = f"explode(if(is_valid, array(coalesce(error_type, '{UNKNOWN_TEXT}')), split(faults, ','))) AS cause"
+    per_load = validate(errors).selectExpr("load_id", causes).groupBy("load_id", "cause").count()
+    return (
+        per_load.join(loads_view(loads, source_systems), "load_id", "left")
+        .fillna({"source_system_name": UNKNOWN_TEXT})
+        .groupBy("source_system_name", "cause")
+        .agg(F.expr("sum(count) AS records"), F.expr("count(load_id) AS loads"))
+    )
+
+
 def _as_text(rows: DataFrame, *columns: str) -> DataFrame:
     """Ids are shown as text, so that a dashboard does not format them like quantities."""
     return rows.withColumns({column: F.expr(f"string({column})") for column in columns})

@@ -1,10 +1,11 @@
-"""The message broker dashboard: CPU, garbage collection and throughput, from sampled counters."""
+"""The message broker dashboard: CPU, garbage collection, throughput and the state of each partition."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import micros
 from tallyhouse.operators.counters import counter_rates, latest_readings
 
 # The job and the metric names under which the brokers export their counters.
@@ -50,6 +51,23 @@ def latest_message_total(samples: DataFrame) -> DataFrame:
     return latest.groupBy("topic").agg(*map(F.expr, measures))
 
 
+def partition_health(decoded: DataFrame, max_delay: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Per topic partition: its messages, the offsets missing between them, and the messages that need attention.
+
+    A message is late if it reached the broker over ``max_delay`` after its transaction, and early if before it. Both
+    matter to incremental refreshes: a late one falls under the high-water mark, and an early one raises it.
+    """
+    figures = (
+        "count(*) AS messages",
+        "max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets",
+        "count_if(NOT is_valid) AS invalid_messages",
+        f"count_if(unix_micros(broker_time) - unix_micros(tx_time) > {micros(max_delay)}) AS late_messages",
+        "count_if(tx_time > broker_time) AS early_messages",
+        "max(broker_time) AS last_arrival",
+    )
+    return decoded.groupBy("topic", "partition_id").agg(*map(F.expr, figures))
+
+
 def _of_brokers(samples: DataFrame, *metrics: str) -> DataFrame:
     return samples.where((F.col("job_name") == BROKER_JOB) & F.col("metric").isin(*metrics))
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import ROLES
 from tallyhouse.operators.ranking import numbered, page, with_page_numbers
 from tallyhouse.plans.layers import Layer
-from tallyhouse.reports.datasets import ROLES, transactions_view, with_user_name
+from tallyhouse.reports.datasets import transactions_view, with_user_name
 
 PAGE_SIZE = 50
 

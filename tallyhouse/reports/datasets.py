@@ -7,11 +7,11 @@ the fact table itself is never joined to the users.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import ROLES
 from tallyhouse.functions.people import AGE_BANDS, UNKNOWN_NAME, full_name
 from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.mart import FACT
 
-ROLES = ("sender", "receiver")
 AGE_COLUMNS = tuple(f"age_bucket_{scheme}" for scheme in (*AGE_BANDS, "stage"))
 BROWSER_COLUMNS = (
     "transaction_id",

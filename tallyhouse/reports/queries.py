@@ -270,6 +270,12 @@ def load_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.load_health(store[LOADS], store["source_systems"], store[TRANSACTIONS])
 
 
+def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each source system's records were rejected: the number of records and loads for each fault."""
+    store = Store(spark, data_dir)
+    return audit.rejection_causes(store[ERRORS], store[LOADS], store["source_systems"])
+
+
 def log_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 100 log events."""
     return logs.latest_events(Store(spark, data_dir)["app_logs"])
@@ -313,3 +319,8 @@ def messages_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_message_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's current message counter, summed over brokers."""
     return brokers.latest_message_total(Store(spark, data_dir)["counter_samples"])
+
+
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's volume, missing offsets, and invalid, late and early messages."""
+    return brokers.partition_health(decode_messages(Store(spark, data_dir)["topic_messages"]))

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import UTC, date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,19 @@ def sender_velocity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_payment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large payments that escape the amount rule by being split into smaller ones on one day."""
     store = Store(spark, data_dir)
-    threshold = rule_params(store["validation_rules"], "amount_threshold").number("threshold", DEFAULT_THRESHOLD)
-    return screening.split_payments(store[TRANSACTIONS], threshold)
+    return screening.split_payments(store[TRANSACTIONS], _amount_threshold(store))
+
+
+def payback_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users between whom nearly the same sum went in both directions on one day."""
+    return screening.paybacks(Store(spark, data_dir)[TRANSACTIONS])
+
+
+def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transfers and senders the amount rule would flag, from a quarter to four times today's threshold."""
+    store = Store(spark, data_dir)
+    threshold = _amount_threshold(store)
+    return screening.backtest_thresholds(store[TRANSACTIONS], [threshold * 2**step / 4 for step in range(5)])
 
 
 def payment_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +111,7 @@ def unusual_payment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each payment departs from its sender's habits in amount, hour, currency and receiver."""
     store = Store(spark, data_dir)
     return unusual.unusual_payment_scores(store[TRANSACTIONS], store["app_users"])
+
+
+def _amount_threshold(store: Store) -> Decimal:
+    return rule_params(store["validation_rules"], "amount_threshold").number("threshold", DEFAULT_THRESHOLD)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import floor_div, micros
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import TOTAL_TYPE, total
 from tallyhouse.operators.ranking import SortedTable
 from tallyhouse.operators.rules import Rule, amount_above, apply_rules
 from tallyhouse.sources.workspace import Workspace
@@ -80,6 +80,40 @@ def split_payments(transactions: DataFrame, threshold: Decimal) -> DataFrame:
     )
 
 
+def paybacks(transactions: DataFrame, min_returned: Decimal = Decimal("0.9")) -> DataFrame:
+    """Pairs of users between whom money went and came back on one day, a common way to fake turnover.
+
+    The smaller of the two directions has to be at least the share ``min_returned`` of the larger.
+    """
+    amount, is_upward = F.col("amount"), F.expr("sender_id < receiver_id")
+    pair = F.expr("least(sender_id, receiver_id) AS user_id"), F.expr("greatest(sender_id, receiver_id) AS partner_id")
+    return (
+        transactions.where("tx_status = 'completed'")
+        .groupBy(*pair, "currency", F.expr("date(tx_time) AS transaction_date"))
+        .agg(
+            F.expr("count(*) AS tx_count"),
+            total(F.when(is_upward, amount)).alias("sent"),
+            total(F.when(~is_upward, amount)).alias("received"),
+        )
+        .where(f"sent >= received * {min_returned} AND received >= sent * {min_returned}")
+    )
+
+
+def backtest_thresholds(transactions: DataFrame, thresholds: Sequence[Decimal]) -> DataFrame:
+    """For each currency and candidate threshold, the transfers and the senders that the amount rule would flag."""
+    candidates = ", ".join(f"cast('{threshold}' AS {TOTAL_TYPE})" for threshold in sorted(set(thresholds)))
+    flagged = (
+        transactions.where(amount_above(min(thresholds)))
+        .selectExpr("currency", "sender_id", "amount", f"explode(array({candidates})) AS threshold")
+        .where("amount > threshold")
+        .groupBy("currency", "threshold")
+        .agg(F.expr("count(*) AS flagged"), F.expr("count(DISTINCT sender_id) AS senders"))
+    )
+    everything = transactions.groupBy("currency").count().selectExpr("*", f"explode(array({candidates})) AS threshold")
+    counted = everything.join(flagged, ["currency", "threshold"], "left").fillna(0, ["flagged", "senders"])
+    return counted.selectExpr("currency", "threshold", "flagged", "senders", "flagged / count AS flagged_share")
+
+
 def _near_busy_periods(transactions: DataFrame, window: timedelta, min_count: int, work: Workspace) -> DataFrame:
     """The transfers that can be part of a burst, which for most senders is none.
 

@@ -1,11 +1,7 @@
--- uses: transfers, rule_settings
-WITH rule AS (
-    SELECT coalesce(min(threshold), '5000')::DECIMAL(30, 2) AS threshold
-    FROM rule_settings WHERE rule_type = 'amount_threshold'
-)
+-- uses: transfers, amount_rule
 SELECT sender_id, receiver_id, currency, transaction_date, count(*) AS tx_count, sum(amount) AS total_amount,
        min(tx_time) AS first_time, max(tx_time) AS last_time
 FROM transfers
-WHERE amount <= (SELECT threshold FROM rule)
+WHERE amount <= (SELECT threshold FROM amount_rule)
 GROUP BY sender_id, receiver_id, currency, transaction_date
-HAVING sum(amount) > (SELECT threshold FROM rule)
+HAVING sum(amount) > (SELECT threshold FROM amount_rule)

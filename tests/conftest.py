@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators import parties, prefilter
 from tallyhouse.session import build_session
 from tests.support import settings
 
@@ -31,8 +32,10 @@ def data_dir(data_root: Path) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Makes small data take the paths of large data: several partitions, and no join broadcast for its size."""
+    monkeypatch.setattr(parties, "MAX_BROADCAST_USERS", 0)
+    monkeypatch.setattr(prefilter, "MAX_HASHES", 0)
     large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, large):
         yield

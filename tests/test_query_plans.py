@@ -7,15 +7,17 @@ from contextlib import redirect_stdout
 import pytest
 
 from tallyhouse.catalog import named_queries
-from tallyhouse.operators import integrity
+from tallyhouse.operators import integrity, parties
 from tallyhouse.plans.file_load import validated_records
 from tallyhouse.plans.mart import FACT, derive_mart
 from tallyhouse.plans.warehouse import derive_warehouse
 from tallyhouse.reports import queries as reports
+from tallyhouse.reports.datasets import transactions_view
 from tallyhouse.sources.messages import decode_messages
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.workspace import Workspace
-from tests.support import NOW, settings
+from tallyhouse.sql_twins import sql_twin
+from tests.support import NOW, assert_matches_sql, settings
 
 REPORTS = sorted(name for name, query in named_queries().items() if query.__module__ == reports.__name__)
 
@@ -61,14 +63,21 @@ def test_generated_parser_code_is_small_enough_to_be_compiled(spark, data_dir):
             assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(records, "codegen")))) < JIT_LIMIT
 
 
-def test_a_hot_sender_is_split_when_users_are_too_many_to_broadcast(spark, data_dir, as_if_large):
+def test_facts_are_not_shuffled_although_users_are_too_many_to_broadcast(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(parties, "MAX_BROADCAST_USERS", 0)
+    facts = derive_mart(derive_warehouse(Store(spark, data_dir)), NOW)[FACT]
+    assert re.findall(r"Exchange hashpartitioning\(([a-z_]+)", plan(facts)) == ["currency_code"]
+    assert_matches_sql(facts, data_dir, sql_twin("fact_transaction_full"))
+
+
+def test_a_hot_sender_is_split_when_names_have_to_be_joined_by_a_shuffle(spark, data_dir, as_if_large):
     warehouse = derive_warehouse(Store(spark, data_dir))
     hot_sender = "if(tx_id % 3 = 0, 7, sender_id) AS sender_id"
     skewed = warehouse["transactions"].selectExpr("* EXCEPT (sender_id)", hot_sender)
     with settings(spark, TINY_SKEW_LIMITS):
-        facts = derive_mart(warehouse.replacing(transactions=skewed.repartition(8)), NOW)[FACT]
-        facts.collect()
-        assert re.search(r"Join\(skew=true\) \[sender_key", plan(facts))
+        named = transactions_view(warehouse.replacing(transactions=skewed.repartition(8)))
+        named.collect()
+        assert "Join(skew=true) [sender_id" in plan(named)
 
 
 def test_a_flood_of_copies_of_one_id_is_split(spark, as_if_large):
@@ -76,7 +85,7 @@ def test_a_flood_of_copies_of_one_id_is_split(spark, as_if_large):
         "'tx' || if(id % 3 = 0, 0, id) AS transaction_id", "id AS position", "uuid() AS text", "string(NULL) AS refusal"
     )
     work = Workspace(spark)
-    screened = integrity.Screened(work.save(records), 30_000)
+    screened = integrity.Screened(work.save(records), 30_000, "tx0", "tx9999")
     with settings(spark, TINY_SKEW_LIMITS):
         judged = integrity.with_outcome(screened, integrity.contested_ids(screened, records.limit(0), work))
         copies = [row for row in judged.collect() if row.transaction_id == "tx0"]
