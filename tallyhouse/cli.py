@@ -17,7 +17,7 @@ from tallyhouse.plans.error_replay import replay_errors
 from tallyhouse.plans.file_load import FILE_MODES, load_files
 from tallyhouse.plans.master_data import load_master_data, starter_data
 from tallyhouse.plans.refresh import Strategy, refresh
-from tallyhouse.reports.filters import Selection
+from tallyhouse.reports.filters import EVERYTHING, Selection
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.ledger import TRANSACTIONS
@@ -108,9 +108,11 @@ def run_query(spark: SparkSession, options: Options) -> None:
     settings = {name: given[name] for name in ("as_of", "page_no", "page_size", "sender") if name in given}
     if filters := {field.name: given[field.name] for field in fields(Selection) if field.name in given}:
         settings["selection"] = Selection(**filters)
-    if unsupported := settings.keys() - inspect.signature(query).parameters.keys():
+    accepted = inspect.signature(query).parameters.keys()
+    if unsupported := settings.keys() - accepted:
         raise SystemExit(f"{options.name} does not take: {', '.join(sorted(unsupported))}")
-    _deliver(query(spark, options.store, **settings), options)
+    settings = {"as_of": datetime.now(UTC), "selection": EVERYTHING, "page_no": 1, **settings}
+    _deliver(query(spark, options.store, **{name: settings[name] for name in settings.keys() & accepted}), options)
 
 
 def run_sql(spark: SparkSession, options: Options) -> None:
@@ -158,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     def add_as_of(to: argparse.ArgumentParser) -> None:
-        to.add_argument("--as-of", type=datetime.fromisoformat, help="the time to report as of, in ISO 8601")
+        to.add_argument("--as-of", type=datetime.fromisoformat, help="the time to report as of; by default now")
 
     def add_topic(to: argparse.ArgumentParser, folder_option: str) -> None:
         place = to.add_mutually_exclusive_group(required=True)

@@ -10,8 +10,8 @@ from tallyhouse.domain import RAW_COLUMNS, LoadMode
 from tallyhouse.operators.ranking import SortedTable
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules, violation_count
 from tallyhouse.operators.validation import validate
-from tallyhouse.plans.intake import Intake, row_ids_needed
-from tallyhouse.sources.ledger import ERRORS, single_load
+from tallyhouse.plans.intake import Intake
+from tallyhouse.sources.ledger import ERRORS, BatchRequest, single_load
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.workspace import Workspace
 
@@ -27,16 +27,16 @@ def replay_errors(store: Store, rule_types: Mapping[str, RuleType] = BUILT_IN_TY
     rules = load_rules(store["validation_rules"], rule_types)
     errors = SortedTable(store[ERRORS].select("error_id", *RAW_COLUMNS), ["error_id"], work)
     record_count = errors.measured["row_count"]
-    batch = store.ledger.open(
-        single_load(store.spark, ERRORS, record_count),
+    request = BatchRequest(
         loader="replay",
         key=f"replay-{uuid.uuid4().hex}",
         mode=LoadMode.REPLAY,
         source_system=None,
+        loads=single_load(store.spark, ERRORS, record_count),
         load_count=1,
-        row_id_count=row_ids_needed(record_count, rules),
+        record_count=record_count,
     )
-    intake = Intake(store, batch, validate(errors.numbered("position").selectExpr("*", "1L AS load_no")), rules, work)
+    intake = Intake(store, request, validate(errors.numbered("position").selectExpr("*", "1L AS load_no")), rules, work)
     intake.commit()
     is_valid = F.col("is_valid")
     return intake.outcomes.select(

@@ -11,10 +11,10 @@ from tallyhouse.domain import LoadMode, SourceSystem
 from tallyhouse.operators.ranking import SortedTable, top_k
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules
 from tallyhouse.operators.validation import validate
-from tallyhouse.plans.intake import Intake, row_ids_needed
+from tallyhouse.plans.intake import Intake
 from tallyhouse.sources.csv_files import parse_records
 from tallyhouse.sources.csv_lines import read_lines
-from tallyhouse.sources.ledger import LOADS
+from tallyhouse.sources.ledger import LOADS, BatchRequest
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.workspace import Workspace
 
@@ -66,17 +66,17 @@ def open_batches(
             plan = plan_loads(top_k(waiting, ["file_name"], files_per_batch) if files_per_batch else waiting, work)
             if not plan.file_count:
                 return
-            batch = store.ledger.open(
-                plan.loads,
+            request = BatchRequest(
                 loader="files",
                 key=f"{mode}-{uuid.uuid4().hex if reload else plan.fingerprint}",
                 mode=LoadMode(mode),
                 source_system=SourceSystem.FILES,
+                loads=plan.loads,
                 load_count=plan.file_count,
-                row_id_count=row_ids_needed(plan.record_count, rules),
+                record_count=plan.record_count,
             )
             batch_lines = lines.where(F.col("file_name").between(plan.first_file, plan.last_file))
-            yield Intake(store, batch, records_in_order(batch_lines, store.ledger.opened_loads(batch)), rules, work)
+            yield Intake(store, request, records_in_order(batch_lines, plan.loads), rules, work)
         if plan.file_count != files_per_batch:
             return
         waiting = waiting.where(F.col("file_name") > plan.last_file)
@@ -115,7 +115,7 @@ def plan_loads(files: DataFrame, work: Workspace) -> LoadPlan:
     )
     found = in_order.measured
     fingerprint = f"{found['row_count']}-{found['records']}-{found['digest']}"
-    return LoadPlan(loads, found["row_count"], found["records"], found["first"], found["last"], fingerprint)
+    return LoadPlan(work.save(loads), found["row_count"], found["records"], found["first"], found["last"], fingerprint)
 
 
 def validated_records(lines: DataFrame) -> DataFrame:

@@ -19,33 +19,34 @@ from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.rules import Rule, apply_rules
 from tallyhouse.operators.whole_loads import failing_loads
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS, Batch, Draft
+from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS, BatchRequest, Draft
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 
-def row_ids_needed(record_count: int, rules: Sequence[Rule]) -> int:
-    """A record takes one id as a transaction or an error, and one for each rule that it might break."""
-    return record_count * max(len(rules), 1)
-
-
 class Intake:
-    """Sorts an open batch's records into transactions, errors and violations, and audits its loads.
+    """Opens a batch, sorts its records into transactions, errors and violations, and audits its loads.
 
     ``validated`` holds the records with their ``load_no`` and ``position`` in the batch, both from 1. They are parsed
     and screened once; each later step reads only the columns it needs. Ids follow from positions, so writing the same
     batch again gives the same rows.
     """
 
-    def __init__(self, store: Store, batch: Batch, validated: DataFrame, rules: Sequence[Rule], work: Workspace):
+    def __init__(
+        self, store: Store, request: BatchRequest, validated: DataFrame, rules: Sequence[Rule], work: Workspace
+    ):
         self._ledger = store.ledger
-        self._batch = batch
         self._rules = rules
         self._work = work
         self._origin = [column for column in (*FILE_POSITION, *MESSAGE_POSITION) if column in validated.columns]
-        self._screened = integrity.screen(validated, store["app_users"], work)
+        self._batch, self._screened = in_parallel(
+            store.spark,
+            # A record takes one id as a transaction or an error, and one for each rule that it might break.
+            lambda: store.ledger.open(request, ids_per_record=max(len(rules), 1)),
+            lambda: integrity.screen(validated, store["app_users"], work),
+        )
         # Each record with the outcome that it earns on its own merits, as of the latest write.
         self.outcomes: DataFrame | None = None
 

@@ -117,7 +117,7 @@ def update_table(
     table: StoredTable, source: DataFrame, strategy: Strategy, transform: Transform = incremental.unchanged
 ) -> Increment:
     if strategy == Strategy.FULL:
-        return Increment(None, table.replace(transform(source)), 0)
+        return incremental.rebuild(table, source, transform)
     if strategy == Strategy.CATCH_UP:
         return incremental.catch_up(table, source, transform)
     increment = incremental.extend(table, source, transform)

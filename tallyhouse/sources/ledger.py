@@ -47,8 +47,24 @@ _SMALL_PIECE_ROWS = 5_000_000
 _POLL_SECONDS = 0.2
 
 
+@dataclass(frozen=True)
+class BatchRequest:
+    """What a loader asks to open. ``key`` is the same whenever it asks for the same batch again.
+
+    ``loads`` has a row for each load, in the form of ``PLAN_SCHEMA``.
+    """
+
+    loader: str
+    key: str
+    mode: LoadMode
+    source_system: SourceSystem | None
+    loads: DataFrame
+    load_count: int
+    record_count: int
+
+
 def single_load(spark: SparkSession, name: str, record_count: int) -> DataFrame:
-    """The plan of a batch that is one load."""
+    """The ``loads`` of a batch that is one load."""
     return literal_table(spark, [(1, name, record_count, 0)], PLAN_SCHEMA)
 
 
@@ -126,34 +142,27 @@ class Ledger:
         """The piece of the loader's latest closed batch, if that batch has this key."""
         return self._state()[1].latest_closed.get(loader, {}).get(key)
 
-    def open(
-        self,
-        plan: DataFrame,
-        *,
-        loader: str,
-        key: str,
-        mode: LoadMode,
-        source_system: SourceSystem | None,
-        load_count: int,
-        row_id_count: int,
-    ) -> Batch:
-        """Open the batch named ``key``. ``plan`` has a row for each of its loads, in the form of ``PLAN_SCHEMA``."""
+    def open(self, request: BatchRequest, ids_per_record: int) -> Batch:
+        """Open a batch, or find it open already."""
         started_at, plan_folder = datetime.now(UTC).isoformat(), uuid.uuid4().hex
-        write_plan = partial(plan.write.parquet, str(self._folder / "plans" / plan_folder))
+        write_plan = partial(request.loads.write.parquet, str(self._folder / "plans" / plan_folder))
         _, highest_ids = in_parallel(self.spark, write_plan, self._highest_ids)
+        key, row_id_count = request.key, request.record_count * ids_per_record
+        new_batch = partial(Batch, request.loader, key, request.mode, request.source_system, started_at, plan_folder)
         while True:
             version, state = self._state()
-            if key in state.latest_closed.get(loader, {}):
+            if key in state.latest_closed.get(request.loader, {}):
                 raise ConcurrentWriteError(f"Batch {key} has just been loaded by another job")
             load_id, row_id = (state.last_load_id, state.last_row_id) if version else highest_ids
-            batch = Batch(loader, key, mode, source_system, started_at, plan_folder, load_id, row_id, row_id_count)
+            batch = new_batch(load_id, row_id, row_id_count)
             if key in state.open:
                 earlier = Batch(**state.open[key])
                 if earlier.row_id_count >= row_id_count:
                     return earlier
+                # Rules were added since the first attempt: the loads keep their ids, but the rows need more.
                 batch = replace(earlier, row_id_base=row_id, row_id_count=row_id_count)
             state.open[key] = asdict(batch)
-            state.last_load_id = max(load_id, batch.load_id_base + load_count)
+            state.last_load_id = max(load_id, batch.load_id_base + request.load_count)
             state.last_row_id = row_id + row_id_count
             if self._manifest.write(asdict(state), replacing=version):
                 return batch

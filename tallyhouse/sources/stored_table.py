@@ -1,8 +1,11 @@
 """Parquet tables that change atomically: the master data, the warehouse, the mart and the live totals."""
 
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,11 +16,16 @@ from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.tables import literal_table
 
 
+# A write of fewer rows than this is not split into a folder per day, which would only make many tiny files.
+MIN_ROWS_TO_PARTITION = 1_000_000
+
+
 class StoredTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
     Every write goes to a new folder, called a piece. The manifest lists the current pieces and, if the table is
-    partitioned by a date column, which days of each piece are still current.
+    partitioned by a date column, which days of each piece are still current. Writers who know roughly how many rows
+    they bring can say so with ``size_hint``.
     """
 
     def __init__(self, folder: SharedPath, partition_by: str | None = None):
@@ -48,18 +56,34 @@ class StoredTable:
         """The table, or only some of its partitions without listing the others."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self._folder}")
-        spark, schema = self._folder.spark, StructType.fromJson(self._state["schema"])
+        schema = StructType.fromJson(self._state["schema"])
         wanted = None if days is None else {day.isoformat() for day in days}
-        paths = [path for piece in self._pieces for path in self._paths(piece, wanted)]
-        if not paths:
-            return literal_table(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", str(self._folder)).parquet(*paths).selectExpr(*schema.names)
-
-    def replace(self, rows: DataFrame, token: str | None = None) -> int:
+        # Pieces with the same layout and the same filter on their days are read in one scan.
+        scans = defaultdict(list)
+        for piece in self._pieces:
+            folder = self._folder / piece["folder"]
+            current = tuple(day for day in piece["days"] if wanted is None or day in wanted)
+            if piece["whole"] and len(current) == len(piece["days"]):
+                scans[piece["in_folders"], ()].append(folder)
+            elif current and piece["in_folders"]:
+                scans[True, ()].extend(folder / f"{self.partition_by}={day}" for day in current)
+            elif current:
+                scans[False, current].append(folder)
+        parts = [self._scan(paths, schema, only_days) for (_, only_days), paths in scans.items()]
+        return reduce(DataFrame.union, parts) if parts else literal_table(self._folder.spark, [], schema)
+
+    def replace(self, rows: DataFrame, *, size_hint: float = math.inf, token: str | None = None) -> int:
         """Make ``rows`` the whole table. Returns the number of rows written."""
-        return self._publish(rows, [], token)
-
-    def append(self, rows: DataFrame, replacing: Collection[date] = (), token: str | None = None) -> int:
+        return self._publish(rows, [], size_hint, token)
+
+    def append(
+        self,
+        rows: DataFrame,
+        *,
+        replacing: Collection[date] = (),
+        size_hint: float = math.inf,
+        token: str | None = None,
+    ) -> int:
         """Add ``rows`` and, in the same step, retire what the table held for the days in ``replacing``."""
         retired = {day.isoformat() for day in replacing}
         kept = []
@@ -68,35 +92,36 @@ class StoredTable:
                 kept.append(piece)
             elif remaining := sorted(set(piece["days"]) - retired):
                 kept.append({**piece, "days": remaining, "whole": False})
-        return self._publish(rows, kept, token)
+        return self._publish(rows, kept, size_hint, token)
 
     @property
     def _pieces(self) -> list[dict]:
         return self._state.get("pieces", [])
 
-    def _paths(self, piece: dict, wanted: set[str] | None) -> list[str]:
-        folder = self._folder / piece["folder"]
-        if piece["whole"] and wanted is None:
-            return [str(folder)]
-        return [str(folder / f"{self.partition_by}={day}") for day in piece["days"] if wanted is None or day in wanted]
+    def _scan(self, paths: list[SharedPath], schema: StructType, only_days: Collection[str]) -> DataFrame:
+        reader = self._folder.spark.read.schema(schema).option("basePath", str(self._folder))
+        rows = reader.parquet(*map(str, paths)).selectExpr(*schema.names)
+        if only_days:
+            rows = rows.where(f"{self.partition_by} IN ({', '.join(f'DATE {day!r}' for day in only_days)})")
+        return rows
 
-    def _publish(self, rows: DataFrame, kept: list[dict], token: str | None) -> int:
-        piece, row_count = self._write(rows)
+    def _publish(self, rows: DataFrame, kept: list[dict], size_hint: float, token: str | None) -> int:
+        piece, row_count = self._write(rows, in_folders=bool(self.partition_by) and size_hint >= MIN_ROWS_TO_PARTITION)
         state = {"schema": rows.schema.jsonValue(), "pieces": [*kept, piece] if row_count else kept, "token": token}
         if not self._manifest.write(state, replacing=self._version):
             raise ConcurrentWriteError(str(self._folder))
         self._version, self._state = self._version + 1, state
         return row_count
 
-    def _write(self, rows: DataFrame) -> tuple[dict, int]:
-        folder = f"piece={uuid.uuid4()}"
-        columns = [self.partition_by] if self.partition_by else []
-        measures = [F.expr("count(*) AS rows"), *(F.expr(f"collect_set({day}) AS days") for day in columns)]
+    def _write(self, rows: DataFrame, in_folders: bool) -> tuple[dict, int]:
+        folder, observation = f"piece={uuid.uuid4()}", Observation()
+        measures = [F.expr("count(*) AS rows")]
         if self.partition_by:
+            measures.append(F.expr(f"collect_set({self.partition_by}) AS days"))
             # Gathers each day into few files, yet splits a busy day over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        observation = Observation()
-        rows.observe(observation, *measures).write.partitionBy(*columns).parquet(str(self._folder / folder))
+        writer = rows.observe(observation, *measures).write
+        writer.parquet(str(self._folder / folder), partitionBy=self.partition_by if in_folders else None)
         written = observation.get
         days = sorted(day.isoformat() for day in written.get("days", []))
-        return {"folder": folder, "days": days, "whole": True}, written["rows"]
+        return {"folder": folder, "in_folders": in_folders, "days": days, "whole": True}, written["rows"]

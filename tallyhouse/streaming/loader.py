@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.domain import ARRIVAL_ORDER, MESSAGE_POSITION, LoadMode, SourceSystem
 from tallyhouse.operators.ranking import SortedTable
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules
-from tallyhouse.plans.intake import Intake, row_ids_needed
+from tallyhouse.plans.intake import Intake
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS, single_load
+from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS, BatchRequest, single_load
 from tallyhouse.sources.messages import decode_messages, encode_dead_letters
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.topics import MessageSink, MessageSource, Outbox
@@ -81,14 +81,14 @@ class StreamLoader:
             message_count, last = arrivals.measured["row_count"], arrivals.measured["last"]
             if not message_count:
                 return None
-            batch = store.ledger.open(
-                single_load(store.spark, "-".join(str(last[part]) for part in MESSAGE_POSITION), message_count),
+            request = BatchRequest(
                 loader=flush.stream_id,
                 key=flush.token,
                 mode=LoadMode.STREAM,
                 source_system=SourceSystem.STREAM,
+                loads=single_load(store.spark, "-".join(str(last[part]) for part in MESSAGE_POSITION), message_count),
                 load_count=1,
-                row_id_count=row_ids_needed(message_count, self._rules),
+                record_count=message_count,
             )
             records = decode_messages(arrivals.numbered("position").selectExpr("*", "1L AS load_no"))
-            return Intake(store, batch, records, self._rules, work).commit()
+            return Intake(store, request, records, self._rules, work).commit()

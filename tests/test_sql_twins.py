@@ -9,6 +9,7 @@ from tallyhouse.catalog import named_queries
 from tallyhouse.domain import DEFAULT_AS_OF
 from tallyhouse.plans.refresh import build_mart, build_warehouse
 from tallyhouse.plans.warehouse import stored_warehouse
+from tallyhouse.sources import stored_table
 from tallyhouse.sources.store import Store
 from tallyhouse.sql_twins import sql_files, sql_twin, with_dependencies
 from tests.support import assert_matches_sql, duck, rows, values
@@ -24,8 +25,10 @@ def test_query_equals_its_twin(spark, data_dir, name):
 @pytest.fixture(scope="module")
 def published(spark, data_dir, tmp_path_factory):
     store = Store.create(spark, tmp_path_factory.mktemp("published"), data_dir)
-    build_warehouse(store)
-    build_mart(store, stored_warehouse(store), DEFAULT_AS_OF)
+    with pytest.MonkeyPatch.context() as as_if_large:
+        as_if_large.setattr(stored_table, "MIN_ROWS_TO_PARTITION", 0)
+        build_warehouse(store)
+        build_mart(store, stored_warehouse(store), DEFAULT_AS_OF)
     return str(store.root)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.plans.warehouse import warehouse_transactions
+from tallyhouse.sources import stored_table
 from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.stored_table import StoredTable
@@ -36,7 +37,8 @@ def test_a_writer_that_was_overtaken_publishes_nothing(spark, tmp_path):
     assert values(StoredTable(SharedPath(spark, tmp_path)).read(), "id") == [0]
 
 
-def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("min_rows", [0, 5, 100], ids=["folder per day", "mixed", "no folders"])
+def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_path, monkeypatch, min_rows):
     def on_days(**days):
         transfers = [transfer(int(name[2:]), at=f"2025-03-0{day}") for name, day in days.items()]
         return warehouse_transactions(literal_table(spark, transfers, SCHEMAS["staged_transactions"]))
@@ -44,9 +46,10 @@ def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_
     def contents():
         return dict(rows(StoredTable(folder, "transaction_date").read(), "transaction_id", "day(transaction_date)"))
 
+    monkeypatch.setattr(stored_table, "MIN_ROWS_TO_PARTITION", min_rows)
     folder = SharedPath(spark, tmp_path)
     table = StoredTable(folder, "transaction_date")
-    table.replace(on_days(tx1=1, tx2=2, tx3=2, tx4=3))
+    table.replace(on_days(tx1=1, tx2=2, tx3=2, tx4=3), size_hint=4)
     untouched, changes = table.read([date(2025, 3, 3)]).inputFiles(), on_days(tx1=4, tx2=2, tx5=3)
 
     with monkeypatch.context() as interrupted, pytest.raises(ConcurrentWriteError):
