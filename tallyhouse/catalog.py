@@ -14,6 +14,7 @@ from tallyhouse.sources.ledger import LOADS, VIOLATIONS
 from tallyhouse.sources.store import MART, Store
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming import live_totals
+from tallyhouse.streaming.alerts import ErrorBurstWatch
 
 _QUERY_PACKAGES = ("plans", "streaming", "reports", "risk")
 
@@ -45,6 +46,7 @@ def register_views(store: Store, as_of: datetime) -> list[str]:
         "view_net_flow": users.net_flow(mart, as_of),
         "live_hourly_volume": live_totals.hourly_volume(store).read(),
         "live_net_flow": live_totals.net_flow(store).read(),
+        "live_error_bursts": ErrorBurstWatch(store).bursts(),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

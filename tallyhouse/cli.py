@@ -1,18 +1,20 @@
 """Loads, warehouses and reports on money transfers."""
 
-import argparse
 import inspect
 import logging
 import uuid
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import named_queries, register_views
 from tallyhouse.domain import LoadMode
+from tallyhouse.operators.rules import load_rules
 from tallyhouse.plans.error_replay import replay_errors
 from tallyhouse.plans.file_load import FILE_MODES, load_files
 from tallyhouse.plans.master_data import load_master_data, starter_data
@@ -21,16 +23,17 @@ from tallyhouse.reports.filters import EVERYTHING, Selection
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.ledger import TRANSACTIONS
+from tallyhouse.sources.logs import read_json_logs
 from tallyhouse.sources.messages import DEFAULT_TOPIC, encode_transactions
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.store import MART, WAREHOUSE, Store
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.tables import Tables, TableSource
 from tallyhouse.sources.topics import Inbox, Kafka, Outbox
 from tallyhouse.streaming import live_totals
+from tallyhouse.streaming.alerts import ErrorBurstWatch, suspicious_alerts
+from tallyhouse.streaming.flushes import append_to_table
 from tallyhouse.streaming.loader import StreamLoader
 
-Options = argparse.Namespace
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a data test failed."""
@@ -42,19 +45,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.run(build_session(options.master), options) or 0
 
 
-def init(spark: SparkSession, options: Options) -> None:
+def init(spark: SparkSession, options: Namespace) -> None:
     """Create a store, with starter master data wherever its source tables have none."""
     store = Store.create(spark, options.store, options.tables) if options.tables else Store(spark, options.store)
     missing = {name: rows for name, rows in starter_data(spark, datetime.now(UTC)).items() if name not in store}
     _print_master_loads(store, missing)
 
 
-def load_master(spark: SparkSession, options: Options) -> None:
+def load_master(spark: SparkSession, options: Namespace) -> None:
     """Replace master tables by those in a folder, holding back rows that break a constraint."""
     _print_master_loads(Store(spark, options.store), Tables(spark, options.path))
 
 
-def load_csv(spark: SparkSession, options: Options) -> None:
+def load_csv(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files of transactions."""
     store = Store(spark, options.store)
     audit = load_files(
@@ -63,22 +66,37 @@ def load_csv(spark: SparkSession, options: Options) -> None:
     _deliver(audit.orderBy("load_id"), options)
 
 
-def load_stream(spark: SparkSession, options: Options) -> None:
+def load_stream(spark: SparkSession, options: Namespace) -> None:
     """Load JSON messages from Kafka or from an inbox folder."""
     store = Store(spark, options.store)
     kafka = Kafka(options.kafka, options.topic) if options.kafka else None
     totals = [live_totals.hourly_volume(store), live_totals.net_flow(store)] if options.live_totals else []
     loader = StreamLoader(store, dead_letters=kafka, listeners=[table.add for table in totals])
-    interval = None if options.flush_interval is None else timedelta(seconds=options.flush_interval)
-    loader.start(kafka or Inbox(options.inbox), options.flush_size, interval, options.name).awaitTermination()
+    source = kafka or Inbox(options.inbox)
+    loader.start(source, options.flush_size, options.flush_interval, options.name).awaitTermination()
+
+
+def alert(spark: SparkSession, options: Namespace) -> None:
+    """Append an alert to a Parquet table for each rule that an arriving message breaks."""
+    rules = load_rules(Store(spark, options.store)["validation_rules"])
+    source = Kafka(options.kafka, options.topic) if options.kafka else Inbox(options.inbox)
+    alerts = suspicious_alerts(source.read_stream(spark, options.flush_size), rules)
+    append_to_table(alerts, SharedPath(spark, options.path), options.flush_interval).awaitTermination()
+
 
+def watch_logs(spark: SparkSession, options: Namespace) -> None:
+    """Watch a folder of JSON logs for bursts of errors."""
+    watch = ErrorBurstWatch(Store(spark, options.store))
+    watch.start(read_json_logs(spark, options.path, streaming=True), options.flush_interval).awaitTermination()
+    _deliver(watch.bursts(), options)
 
-def replay(spark: SparkSession, options: Options) -> None:
+
+def replay(spark: SparkSession, options: Namespace) -> None:
     """Retry the rejected records against today's users and transactions."""
     _deliver(replay_errors(Store(spark, options.store)).groupBy("outcome").count().orderBy("outcome"), options)
 
 
-def refresh_layers(spark: SparkSession, options: Options) -> int:
+def refresh_layers(spark: SparkSession, options: Namespace) -> int:
     """Build and test the warehouse and the mart."""
     as_of = options.as_of or datetime.now(UTC)
     report = refresh(Store(spark, options.store), as_of, options.layers, Strategy(options.strategy))
@@ -89,19 +107,19 @@ def refresh_layers(spark: SparkSession, options: Options) -> int:
     return 1 if report.failed_checks else 0
 
 
-def export_csv(spark: SparkSession, options: Options) -> None:
+def export_csv(spark: SparkSession, options: Namespace) -> None:
     """Write the stored transactions as CSV files into a new folder."""
     write_csv(Store(spark, options.store)[TRANSACTIONS], options.path)
 
 
-def publish(spark: SparkSession, options: Options) -> None:
+def publish(spark: SparkSession, options: Namespace) -> None:
     """Send the stored transactions as JSON messages."""
     messages = encode_transactions(Store(spark, options.store)[TRANSACTIONS], options.topic)
     sink = Kafka(options.kafka) if options.kafka else Outbox(SharedPath(spark, options.outbox))
     sink.publish(messages, token=str(uuid.uuid4()))
 
 
-def run_query(spark: SparkSession, options: Options) -> None:
+def run_query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query. Jobs are only tried out: the store is not changed."""
     query = named_queries()[options.name]
     given = {name: value for name, value in vars(options).items() if value is not None}
@@ -115,12 +133,18 @@ def run_query(spark: SparkSession, options: Options) -> None:
     _deliver(query(spark, options.store, **{name: settings[name] for name in settings.keys() & accepted}), options)
 
 
-def run_sql(spark: SparkSession, options: Options) -> None:
+def run_sql(spark: SparkSession, options: Namespace) -> None:
     """Run Spark SQL over the store's tables and datasets. SHOW VIEWS lists them."""
     register_views(Store(spark, options.store), options.as_of or datetime.now(UTC))
     _deliver(spark.sql(options.statement), options)
 
 
+def list_unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of superseded data. Run it while no job is writing."""
+    for folder in Store(spark, options.store).unused_folders():
+        print(folder)
+
+
 def list_queries() -> int:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -128,12 +152,12 @@ def list_queries() -> int:
     return 0
 
 
-def _print_master_loads(store: Store, offered: Tables | dict) -> None:
+def _print_master_loads(store: Store, offered: TableSource) -> None:
     for load in load_master_data(store, offered):
         print(f"{load.table_name}: {load.stored_rows} rows stored, {load.rejected_rows} rejected")
 
 
-def _deliver(result: DataFrame, options: Options) -> None:
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -144,69 +168,85 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help=_summary(list_queries)).set_defaults(run=list_queries)
 
-    def command(name: str, run: Callable, *, has_result: bool = False) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
         added = commands.add_parser(name, help=_summary(run), description=_summary(run), allow_abbrev=False)
         added.set_defaults(run=run)
         added.add_argument("--store", required=True, help="the store's folder")
         added.add_argument("--master", help="the Spark master, unless spark-submit has set it")
-        if has_result:
-            added.add_argument("--output", help="write the result as Parquet into this new folder")
-            added.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
+        for add_options in option_groups:
+            add_options(added)
         return added
 
-    def add_as_of(to: argparse.ArgumentParser) -> None:
-        to.add_argument("--as-of", type=datetime.fromisoformat, help="the time to report as of; by default now")
-
-    def add_topic(to: argparse.ArgumentParser, folder_option: str) -> None:
-        place = to.add_mutually_exclusive_group(required=True)
-        place.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
-        place.add_argument(folder_option, metavar="FOLDER", help="a folder that stands in for Kafka")
-        to.add_argument("--topic", default=DEFAULT_TOPIC)
-
     command("init", init).add_argument("--tables", help="a folder of existing source tables to build on")
     command("load-master-data", load_master).add_argument("path", help="a folder of <table>.parquet")
 
-    files = command("load-files", load_csv, has_result=True)
+    files = command("load-files", load_csv, _result_options)
     files.add_argument("path", help="a file, a folder or a pattern")
     files.add_argument("--mode", choices=[mode.value for mode in FILE_MODES], default=LoadMode.LOAD_VALID)
     files.add_argument("--files-per-batch", type=int, help="commit after so many files")
     files.add_argument("--reload", action="store_true", help="load files even if they have been loaded before")
 
-    stream = command("load-stream", load_stream)
-    add_topic(stream, "--inbox")
-    stream.add_argument("--flush-size", type=int, default=1_000_000, help="the most messages in one flush")
-    stream.add_argument("--flush-interval", type=float, help="seconds between flushes; without it, drain and stop")
+    stream = command("load-stream", load_stream, _source_options, _interval_option)
     stream.add_argument("--name", default="loader", help="the name under which the position is saved")
     stream.add_argument("--live-totals", action="store_true", help="keep hourly volume and net flow up to date")
 
-    command("replay-errors", replay, has_result=True)
+    command("replay-errors", replay, _result_options)
+    command("alert", alert, _source_options, _interval_option).add_argument("path", help="the table of alerts")
+    command("watch-logs", watch_logs, _interval_option, _result_options).add_argument("path", help="the log folder")
 
-    layers = command("refresh", refresh_layers)
+    layers = command("refresh", refresh_layers, _as_of_option)
     layers.add_argument("--layers", nargs="+", choices=[WAREHOUSE, MART], default=[WAREHOUSE, MART])
     layers.add_argument("--strategy", choices=[strategy.value for strategy in Strategy], default=Strategy.INCREMENTAL)
-    add_as_of(layers)
 
-    command("export-csv", export_csv).add_argument("path")
-    add_topic(command("publish", publish), "--outbox")
+    command("export-csv", export_csv).add_argument("path", help="a new folder")
+    command("publish", publish, partial(_topic_options, folder_option="--outbox"))
 
-    query = command("query", run_query, has_result=True)
+    query = command("query", run_query, _as_of_option, _filter_options, _result_options)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    add_as_of(query)
-    query.add_argument("--dates", nargs="+", type=date.fromisoformat)
+    command("sql", run_sql, _as_of_option, _result_options).add_argument("statement")
+    command("unused", list_unused)
+    commands.add_parser("list", help=_summary(list_queries)).set_defaults(run=list_queries)
+    return parser
+
+
+def _result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the result as Parquet into this new folder")
+    parser.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
+
+
+def _as_of_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time to report as of; by default now")
+
+
+def _topic_options(parser: ArgumentParser, folder_option: str) -> None:
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
+    place.add_argument(folder_option, metavar="FOLDER", help="a folder that stands in for Kafka")
+    parser.add_argument("--topic", default=DEFAULT_TOPIC)
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    _topic_options(parser, "--inbox")
+    parser.add_argument("--flush-size", type=int, default=1_000_000, help="the most messages in one flush")
+
+
+def _interval_option(parser: ArgumentParser) -> None:
+    def seconds(text: str) -> timedelta:
+        return timedelta(seconds=float(text))
+
+    parser.add_argument("--flush-interval", type=seconds, help="seconds between flushes; without it, drain and stop")
+
+
+def _filter_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--dates", nargs="+", type=date.fromisoformat)
     for option in ("--senders", "--receivers", "--statuses", "--currencies"):
-        query.add_argument(option, nargs="+")
+        parser.add_argument(option, nargs="+")
     for option in ("--min-amount", "--max-amount"):
-        query.add_argument(option, type=Decimal)
+        parser.add_argument(option, type=Decimal)
     for option in ("--page-no", "--page-size"):
-        query.add_argument(option, type=int)
-    query.add_argument("--sender", help="the name to drill down to")
-
-    sql = command("sql", run_sql, has_result=True)
-    sql.add_argument("statement")
-    add_as_of(sql)
-    return parser
+        parser.add_argument(option, type=int)
+    parser.add_argument("--sender", help="the name to drill down to")

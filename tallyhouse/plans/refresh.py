@@ -22,6 +22,8 @@ from tallyhouse.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
+_TITLES = {WAREHOUSE: "warehouse", MART: "mart"}
+
 
 class Strategy(StrEnum):
     """How the two large tables are brought up to date. All other tables are always replaced."""
@@ -49,6 +51,18 @@ class RefreshReport:
     def failed_checks(self) -> list[Row]:
         return [result for results in self.check_results.values() for result in results if result.failures]
 
+    def built(self, layer: str, increment: Increment) -> None:
+        self.increments[layer] = increment
+        self.steps[f"build_{_TITLES[layer]}"] = StepState.DONE
+
+    def tested(self, layer: str, results: list[Row]) -> None:
+        self.check_results[layer] = results
+        has_failed = any(result.failures for result in results)
+        self.steps[f"test_{_TITLES[layer]}"] = StepState.FAILED if has_failed else StepState.DONE
+
+    def skipped(self, layer: str) -> None:
+        self.steps |= {f"{step}_{_TITLES[layer]}": StepState.SKIPPED for step in ("build", "test")}
+
 
 def refresh(
     store: Store,
@@ -58,28 +72,21 @@ def refresh(
 ) -> RefreshReport:
     """Build and test the given layers. Users' ages are taken at ``as_of``.
 
-    A failed warehouse check keeps the data out of the mart, which stays as it was, and undoes nothing. Each table
-    changes in one step, so a refresh that is interrupted can be run again.
+    The warehouse is tested even if only the mart is asked for. A failed check keeps its data out of the mart, which
+    stays as it was, and undoes nothing. Each table changes in one step, so an interrupted refresh can be run again.
     """
     if unknown := set(layers) - {WAREHOUSE, MART}:
         raise ValueError(f"Unknown layers: {', '.join(sorted(unknown))}")
-    # A stored layer opens its tables on first use, which is after they have been built.
-    warehouse, mart = stored_warehouse(store), stored_mart(store)
-    stages = {
-        WAREHOUSE: ("warehouse", partial(build_warehouse, store, strategy), warehouse, WAREHOUSE_CHECKS),
-        MART: ("mart", partial(build_mart, store, warehouse, as_of, strategy), mart, MART_CHECKS),
-    }
     report = RefreshReport()
-    for layer, (title, build, tables, checks) in stages.items():
-        if layer not in layers:
-            continue
-        if report.failed_checks:
-            report.steps |= {f"build_{title}": StepState.SKIPPED, f"test_{title}": StepState.SKIPPED}
-            continue
-        report.increments[layer] = build()
-        report.check_results[layer] = run_checks(store.spark, tables, checks)
-        verdict = StepState.FAILED if report.failed_checks else StepState.DONE
-        report.steps |= {f"build_{title}": StepState.DONE, f"test_{title}": verdict}
+    if WAREHOUSE in layers:
+        report.built(WAREHOUSE, build_warehouse(store, strategy))
+    warehouse = stored_warehouse(store)
+    report.tested(WAREHOUSE, run_checks(store.spark, warehouse, WAREHOUSE_CHECKS))
+    if MART in layers and report.failed_checks:
+        report.skipped(MART)
+    elif MART in layers:
+        report.built(MART, build_mart(store, warehouse, as_of, strategy))
+        report.tested(MART, run_checks(store.spark, stored_mart(store), MART_CHECKS))
     for failed in report.failed_checks:
         logger.warning("Check failed on %s.%s (%s): %d failures", *failed)
     return report

@@ -232,6 +232,13 @@ class Ledger:
             if self._manifest.write(asdict(state), replacing=version):
                 return True
 
+    def unused_folders(self) -> list[SharedPath]:
+        """The pieces that neither readers nor a restart need: merged, abandoned or still being written."""
+        state = self._state()[1]
+        in_use = {*state.pieces, *(piece for closed in state.latest_closed.values() for piece in closed.values())}
+        tables = (self._folder / table for table in LEDGER_SCHEMAS)
+        return [table / piece for table in tables for piece in table.names() if piece not in in_use]
+
     def _state(self) -> tuple[int, _State]:
         version, content = self._manifest.read()
         return version, _State(**content)

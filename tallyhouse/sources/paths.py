@@ -40,8 +40,9 @@ class SharedPath:
         return self._file_system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
-        """The sorted names of this folder's entries."""
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        """The sorted names of this folder's entries; none if it does not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)

@@ -55,6 +55,12 @@ class Store:
     def table(self, layer: str, name: str) -> StoredTable:
         return StoredTable(self.root / layer / name, _PARTITION_COLUMNS.get((layer, name)))
 
+    def unused_folders(self) -> list[SharedPath]:
+        """Data that no current table refers to. It is safe to remove if it was listed while no job was running."""
+        layers = (MASTER_DATA, WAREHOUSE, MART, LIVE)
+        tables = [self.table(layer, name) for layer in layers for name in (self.root / layer).names()]
+        return [folder for owner in (self.ledger, *tables) for folder in owner.unused_folders()]
+
     def __contains__(self, name: str) -> bool:
         return name in LEDGER_SCHEMAS or name in self.history or self.table(MASTER_DATA, name).exists
 

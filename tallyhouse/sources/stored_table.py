@@ -94,6 +94,11 @@ class StoredTable:
                 kept.append({**piece, "days": remaining, "whole": False})
         return self._publish(rows, kept, size_hint, token)
 
+    def unused_folders(self) -> list[SharedPath]:
+        """The pieces that this version of the table has no use for: superseded, abandoned or still being written."""
+        in_use = {piece["folder"] for piece in self._pieces}
+        return [self._folder / name for name in self._folder.names() if name not in {*in_use, "_manifest"}]
+
     @property
     def _pieces(self) -> list[dict]:
         return self._state.get("pieces", [])

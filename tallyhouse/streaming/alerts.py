@@ -36,7 +36,7 @@ def first_deliveries(events: DataFrame, kept: Sequence[str]) -> DataFrame:
 
     ``dropDuplicates`` would keep whole rows as state and send all copies of a row to one task. As an aggregation,
     copies are combined before the shuffle, and the state holds a digest. It is never evicted, since a copy may come
-    arbitrarily late, so a long-running stream should use the RocksDB state store.
+    arbitrarily late.
     """
     whole_row = F.to_json(F.struct(*events.columns), {"timestampFormat": "yyyyMMddHHmmssSSSSSS"})
     # In a stream the current timestamp is that of the flush, and stays the same if the flush is repeated.

@@ -7,6 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.paths import SharedPath
+
 
 @dataclass(frozen=True)
 class Flush:
@@ -20,13 +22,9 @@ class Flush:
         return f"{self.stream_id}-{self.number}"
 
 
-def start(writer: DataStreamWriter, checkpoint: object, interval: timedelta | None) -> StreamingQuery:
-    """Flush every ``interval`` until stopped. Without an interval, work off what has arrived and then stop."""
-    if interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
-    return writer.option("checkpointLocation", str(checkpoint)).start()
+def append_to_table(stream: DataFrame, folder: SharedPath, interval: timedelta | None = None) -> StreamingQuery:
+    """Append each row exactly once to a Parquet table, which also holds the stream's position."""
+    return _start(stream.writeStream.format("parquet").option("path", str(folder)), folder / "_checkpoint", interval)
 
 
 def for_each_flush(
@@ -41,4 +39,13 @@ def for_each_flush(
     def handle_batch(rows: DataFrame, number: int) -> None:
         handle(rows, Flush(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch), checkpoint, interval)
+    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch), checkpoint, interval)
+
+
+def _start(writer: DataStreamWriter, checkpoint: object, interval: timedelta | None) -> StreamingQuery:
+    """Flush every ``interval`` until stopped. Without an interval, work off what has arrived and then stop."""
+    if interval is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
+    return writer.option("checkpointLocation", str(checkpoint)).start()

@@ -21,9 +21,9 @@ from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS
 from tallyhouse.sources.messages import DEAD_LETTER_SCHEMA, decode_messages
 from tallyhouse.sources.store import Store, source_tables
 from tallyhouse.sources.workspace import Workspace
-from tallyhouse.streaming import flushes, live_totals
+from tallyhouse.streaming import live_totals
 from tallyhouse.streaming.alerts import ErrorBurstWatch, suspicious_alerts
-from tallyhouse.streaming.flushes import Flush
+from tallyhouse.streaming.flushes import Flush, append_to_table
 from tallyhouse.streaming.live_totals import LiveTotals
 from tallyhouse.streaming.loader import Listener, StreamLoader, dead_letter_outbox
 from tallyhouse.streaming.replay import Replay
@@ -149,11 +149,9 @@ def ingest_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drain(stream: DataFrame) -> DataFrame:
     """Append a stream to a table until it runs dry, and return that table."""
-    work = Workspace(stream.sparkSession)
-    output = str(work / "output")
-    writer = stream.writeStream.format("parquet").option("path", output)
-    flushes.start(writer, work / "checkpoint", interval=None).awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(output)
+    table = Workspace(stream.sparkSession)
+    append_to_table(stream, table).awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(str(table))
 
 
 def _load_delivered(store: Store, replay: Replay, *listeners: Listener) -> None:

@@ -1,10 +1,12 @@
 """The command line, from an empty folder to a report."""
 
+import json
+
 import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.sources.tables import SCHEMAS
-from tests.support import NOW, USERS, record, rows, write_files, write_table
+from tests.support import NOW, USERS, new_store, record, rows, transfer, write_files, write_table
 
 MESSAGE = (
     '{"transaction_id": "tx3", "sender_id": 2, "receiver_id": 1, "amount": 4, "currency": "USD", '
@@ -36,6 +38,27 @@ def test_from_an_empty_store_to_a_report(spark, tmp_path, capsys):
     assert spark.read.text(str(tmp_path / "outbox")).count() == 2
 
 
+def test_alerts_and_log_watch(spark, tmp_path, capsys):
+    store = str(new_store(spark, tmp_path / "store").root)
+    from_listed_sender = MESSAGE.replace('"sender_id": 2', '"sender_id": 3')
+    write_table(tmp_path / "inbox" / "a.parquet", [("pay", 0, 0, NOW, from_listed_sender)], SCHEMAS["topic_messages"])
+    for _ in range(2):
+        main(["alert", str(tmp_path / "alerts"), "--inbox", str(tmp_path / "inbox"), "--store", store])
+    assert rows(spark.read.parquet(str(tmp_path / "alerts")), "violation_reason") == [("Sender 3 is blacklisted",)]
+
+    # Log lines made up for the test.
+    events = ({"@timestamp": f"2025-03-15T12:00:0{n}+00:00", "level": "ERROR", "app_name": "till"} for n in range(5))
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "a.json").write_text("\n".join(map(json.dumps, events)))
+    main(["watch-logs", str(tmp_path / "logs"), "--store", store])
+    assert "|till    |2025-03-15 12:00:00|5 " in capsys.readouterr().out
+
+
+def test_a_failed_data_test_sets_the_exit_status(spark, tmp_path):
+    store = new_store(spark, tmp_path, staged_transactions=[transfer(1, amount=0)])
+    assert main(["refresh", "--store", str(store.root)]) == 1
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "top_days: The days with the five highest" in capsys.readouterr().out

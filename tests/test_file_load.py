@@ -145,6 +145,7 @@ def test_of_two_loaders_the_one_that_closes_later_gives_up_a_shared_id(spark, tm
     expected = [("tx1", Decimal(1), 1), ("tx2", Decimal(2), 2)]
     assert rows(store[TRANSACTIONS], "transaction_id", "amount", "load_id") == expected
     assert rows(store[ERRORS], "file_name", "outcome") == [("slow", "already_stored")]
+    assert {str(folder).rpartition("/")[2] for folder in store.unused_folders()} == {draft.piece}
 
     before = {table: rows(store[table]) for table in (TRANSACTIONS, ERRORS, LOADS)}
     assert store.ledger.compact(min_pieces=2)

@@ -12,6 +12,7 @@ from tallyhouse.plans.warehouse import warehouse_transactions
 from tallyhouse.sources import stored_table
 from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
+from tallyhouse.sources.store import MART, Store
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tallyhouse.sources.workspace import Workspace, checkpoint_folder
@@ -68,6 +69,16 @@ def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_
     assert rows(table.read()) == merged
 
 
+def test_only_superseded_data_is_listed_as_unused(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    table = store.table(MART, "numbers")
+    table.replace(spark.range(3, numPartitions=1))
+    assert store.unused_folders() == []
+    (old_file,) = table.read().inputFiles()
+    table.replace(spark.range(4))
+    assert [f"file://{folder}" for folder in store.unused_folders()] == [old_file.rpartition("/")[0]]
+
+
 def test_a_workspace_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     other = Workspace(spark)
     with Workspace(spark) as work:

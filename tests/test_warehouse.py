@@ -130,5 +130,6 @@ def test_a_failed_warehouse_check_leaves_the_published_mart_alone(spark, tmp_pat
     report = refresh(store, NOW, strategy=Strategy.FULL)
     assert list(report.steps.values()) == ["done", "failed", "skipped", "skipped"]
     assert report.failed_checks == [("transactions", "amount", "expression_is_true", 1)]
+    assert refresh(store, NOW, [MART], Strategy.FULL).steps["build_mart"] == "skipped"
     assert values(store.table(WAREHOUSE, "transactions").read(), "amount") == [-10, 10]
     assert rows(store.table(MART, FACT).read()) == published
