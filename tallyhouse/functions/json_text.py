@@ -1,8 +1,8 @@
 """Strict JSON parsing that keeps numbers exactly as they were written.
 
-``from_json`` needs help in two places. It passes numbers through a double, which corrupts large amounts, so they are
-put in quotes first. And it ignores whatever follows the first value, so a document is *sealed*: it is parsed as the
-first element of an array whose second element has to be the document's own hash.
+``from_json`` needs help with both. It passes numbers through a double, which corrupts large amounts, so they are put in
+quotes first. And it ignores whatever follows the first value, so a document is *sealed*: it is parsed as the first
+element of an array whose second element has to hold the document's own hash.
 """
 
 from collections.abc import Collection, Sequence
@@ -15,7 +15,7 @@ _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _UNESCAPED_TEXT = r'[^"\\\x00-\x1f]*+'
 # A number in front of a colon is left alone: quoting it would turn it into a legal key.
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def member_texts(document: str, keys: Sequence[str], usually_numbers: Collection[str] = ()) -> list[dict[str, Column]]:
@@ -24,27 +24,38 @@ def member_texts(document: str, keys: Sequence[str], usually_numbers: Collection
     It is null unless the column ``document`` is exactly one JSON object. A document in the usual layout, with just
     these keys in this order and nothing escaped, is taken apart by one pattern and never reaches the JSON parser.
     """
-    text, seal = F.col(document), _seal(document)
+    text = F.col(document)
     values = (f"({_NUMBER})" if key in usually_numbers else f'"({_UNESCAPED_TEXT})"' for key in keys)
     usual_layout = r"^\{" + ", ?".join(f'"{key}": ?{value}' for key, value in zip(keys, values)) + r"\}\z"
     tab_separated = F.regexp_replace(text, usual_layout, "\t".join(f"${group + 1}" for group in range(len(keys))))
+    is_usual = F.col("tab_separated") != text
 
     quoted_numbers = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    sealed = F.concat(F.lit("["), quoted_numbers, F.lit(f',{{"{keys[0]}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<struct<{', '.join(f'`{key}`: string' for key in keys)}>>", _STRICT)
+    seal = F.concat(F.lit(f'{{"{keys[0]}":"'), _hash(text), F.lit('"}'))
+    parsed = _parse_pair(quoted_numbers, seal, f"struct<{', '.join(f'`{key}`: string' for key in keys)}>")
+    body, found_seal = _sound_pair(F.col("parsed"))
+    is_object = body.isNotNull() & (found_seal[keys[0]] == _hash(text))
 
-    is_usual, first, second = F.col("tab_separated") != text, F.get("parsed", 0), F.get("parsed", 1)
-    members = F.when(is_usual, F.split("tab_separated", "\t")).when(
-        first.isNotNull() & (second[keys[0]] == seal), F.array(*(first[key] for key in keys))
-    )
+    members = F.when(is_usual, F.split("tab_separated", "\t")).when(is_object, F.array(*(body[key] for key in keys)))
     return [{"tab_separated": tab_separated}, {"parsed": F.when(~is_usual, parsed)}, {"members": members}]
 
 
-def is_json(document: str) -> Column:
-    """Whether a column is exactly one JSON value, of any type."""
-    sealed = F.concat(F.lit("["), document, F.lit(","), _seal(document), F.lit("]"))
-    return F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(_seal(document))
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, of any type."""
+    _, found_seal = _sound_pair(_parse_pair(text, _hash(text), "string"))
+    return found_seal.eqNullSafe(_hash(text))
 
 
-def _seal(document: str) -> Column:
-    return F.xxhash64(document).cast("string")
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _parse_pair(first: Column, second: Column, element_type: str) -> Column:
+    wrapped = F.concat(F.lit('{"pair":['), first, F.lit(","), second, F.lit("]}"))
+    return F.from_json(wrapped, f"pair array<{element_type}>, corrupt string", _STRICT)
+
+
+def _sound_pair(parsed: Column) -> tuple[Column, Column]:
+    """The two elements, or nulls if the parser only got through by skipping something."""
+    pair = F.when(parsed["corrupt"].isNull(), parsed["pair"])
+    return F.get(pair, 0), F.get(pair, 1)

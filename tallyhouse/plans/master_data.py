@@ -35,7 +35,7 @@ class Constraints:
         if column in self.choices:
             holds &= value.isin(*self.choices[column])
         if column in self.json_columns:
-            holds &= is_json(column)
+            holds &= is_json(value)
         return holds | value.isNull() if column in self.optional else holds
 
 
@@ -88,8 +88,8 @@ def starter_data(spark: SparkSession, now: datetime) -> dict[str, DataFrame]:
             (5, "GBP", "British Pound"),
         ],
         "source_systems": [
-            (SourceSystem.FILES.value, "transactions_batch_loading", now),
-            (SourceSystem.STREAM.value, "transactions_stream_loading", now),
+            (SourceSystem.FILES.value, "File loader", now),
+            (SourceSystem.STREAM.value, "Stream loader", now),
         ],
         "validation_rules": [
             (1, "amount_threshold", "Large amounts", '{"threshold": 10000}', "high", True, now, now),

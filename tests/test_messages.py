@@ -1,10 +1,12 @@
 """Message formats and the adapters around them. The corrupt payloads and host names are made up for the tests."""
 
 import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from tallyhouse.domain import TRANSACTION_COLUMNS
 from tallyhouse.sources.database import DatabaseTables, Relation
@@ -63,6 +65,28 @@ def test_numbers_are_judged_as_written(spark):
     assert decoded(spark, faults, "faults") == faults
 
 
+def test_randomly_damaged_payloads_are_read_like_a_strict_parser_reads_them(spark):
+    def amount_text(payload):
+        def refuse(constant):
+            raise ValueError(constant)
+
+        try:
+            members = json.loads(payload, parse_int=str, parse_float=str, parse_constant=refuse)
+        except ValueError:
+            return "unreadable"
+        return members.get("amount") if isinstance(members, dict) else "unreadable"
+
+    draw, payloads = random.Random(9), set()
+    for _ in range(5000):
+        characters = list(SOUND)
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randrange(len(characters) + 1)
+            characters[at : at + draw.randint(0, 1)] = draw.choice(["", *'"\\{}[],:-+.eE019 \n\t/ué\x00\ufeff'])
+        payloads.add("".join(characters))
+    expected = {payload: amount_text(payload) for payload in payloads}
+    assert decoded(spark, payloads, F.expr("if(faults = 'payload', 'unreadable', raw_amount)")) == expected
+
+
 def test_published_transactions_decode_to_the_same_values(spark, tmp_path):
     stored = [transfer(1, amount="9999999999999999.99", at="1970-01-01 00:00:00.000001"), transfer(2, currency='"\n ')]
     outbox = Outbox(SharedPath(spark, tmp_path))

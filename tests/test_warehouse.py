@@ -25,7 +25,7 @@ def source(spark, transfers):
 def test_master_rows_that_break_a_constraint_are_set_aside(spark, tmp_path):
     born = date(2000, 1, 1)
     users = [(1, "🍵" * 50, "", born, "M"), (2, "a" * 51, "b", born, "f"), (3, None, "b", born, "F")]
-    documents = ['{"a": 1, "a": 2}', "[]", "12", "{} x", "", "{'a': 1}", "1, 2", "NaN"]
+    documents = ['{"a": 1, "a": 2}', "[]", "12", "{} x", "", "{'a': 1}", "1, 2", "NaN", '"open\t']
     rules = [rule(number, f"type{number}", params) for number, params in enumerate(documents)]
     store = new_store(spark, tmp_path, app_users=users, validation_rules=[*rules, rule(9, "loud", "{}", "HIGH")])
     for _ in range(2):
