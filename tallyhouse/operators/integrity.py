@@ -4,14 +4,14 @@ Records are judged in that order, and a record that is refused for one reason do
 are left to compete for ids are called *contenders*. Their ``position``, from 1, says who came first.
 """
 
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import MAX_ID_LENGTH, ErrorType, Outcome
 from tallyhouse.operators.parties import KnownUsers
-from tallyhouse.operators.prefilter import possibly_among
+from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.operators.validation import describe_faults
 from tallyhouse.sources.workspace import Workspace
 
@@ -19,66 +19,48 @@ from tallyhouse.sources.workspace import Workspace
 STORED = 0
 
 
-@dataclass(frozen=True)
-class Screened:
-    """Saved records with ``refusal``: the outcome that a record earns on its own, null for contenders."""
-
-    records: DataFrame
-    valid_count: int
-    lowest_id: str | None
-    highest_id: str | None
-
-    @property
-    def contenders(self) -> DataFrame:
-        return self.records.where("refusal IS NULL")
-
-
-def screen(validated: DataFrame, users: DataFrame, work: Workspace) -> Screened:
-    """Apply the checks that do not depend on other transactions. ``validated`` is computed only once."""
+def screen(validated: DataFrame, users: DataFrame, work: Workspace) -> IdBatch:
+    """Save the records and add ``refusal``: the outcome that a record earns on its own, null for contenders."""
     known = KnownUsers(users.select("user_id"))
-    measures = {
-        "valid_count": F.expr("count_if(is_valid)"),
-        "lowest_id": F.expr("min(transaction_id)"),
-        "highest_id": F.expr("max(transaction_id)"),
-    }
     if known.are_few:
-        marked, measured = work.save_measured(known.mark_strangers(validated), **measures)
+        batch = IdBatch.saved(known.mark_strangers(validated), work)
+        marked = batch.rows
     else:
-        saved, measured = work.save_measured(validated, **measures)
-        marked = known.mark_strangers(saved, work)
+        # This way of marking reads the records twice, so they are saved first.
+        batch = IdBatch.saved(validated, work)
+        marked = known.mark_strangers(batch.rows, work)
     refusal = f"""
         CASE WHEN NOT is_valid THEN '{Outcome.SCHEMA_ERROR}'
              WHEN length(transaction_id) > {MAX_ID_LENGTH} THEN '{Outcome.ID_TOO_LONG}'
              WHEN sender_unknown THEN '{Outcome.UNKNOWN_SENDER}'
              WHEN receiver_unknown THEN '{Outcome.UNKNOWN_RECEIVER}' END AS refusal"""
-    return Screened(marked.selectExpr("* EXCEPT (sender_unknown, receiver_unknown)", refusal), **measured)
+    return replace(batch, rows=marked.selectExpr("* EXCEPT (sender_unknown, receiver_unknown)", refusal))
+
+
+def contenders(screened: IdBatch) -> DataFrame:
+    return screened.rows.where("refusal IS NULL")
 
 
-def contested_ids(screened: Screened, stored: DataFrame, work: Workspace) -> DataFrame:
+def contested_ids(screened: IdBatch, stored: DataFrame, work: Workspace) -> DataFrame:
     """The ids with more than one claim, and as ``owner`` the position of the first claim.
 
     Only ids and positions are shuffled, copies of one id are combined before the shuffle, and most of the stored
     table never enters it. The result is usually small, which spares the records a shuffle as well.
     """
-    claims = screened.contenders.select("transaction_id", "position")
-    # Where ids rise with time, this lets the scan skip the older files altogether.
-    in_range = stored.select("transaction_id").where(
-        F.col("transaction_id").between(screened.lowest_id, screened.highest_id)
-    )
-    held = possibly_among(in_range, claims, "transaction_id", screened.valid_count)
-    all_claims = claims.union(held.selectExpr("transaction_id", f"{STORED}L"))
+    held = screened.candidates_in(stored).selectExpr("transaction_id", f"{STORED}L")
+    all_claims = contenders(screened).select("transaction_id", "position").union(held)
     per_id = all_claims.groupBy("transaction_id").agg(F.expr("min(position) AS owner"), F.expr("count(*) AS claims"))
     return work.save(per_id.where("claims > 1").drop("claims"))
 
 
-def with_outcome(screened: Screened, contested: DataFrame) -> DataFrame:
+def with_outcome(screened: IdBatch, contested: DataFrame) -> DataFrame:
     """The records with their final ``outcome``: each id goes to its first claim."""
     outcome = f"""
         CASE WHEN refusal IS NOT NULL THEN refusal
              WHEN owner = {STORED} THEN '{Outcome.ALREADY_STORED}'
              WHEN owner < position THEN '{Outcome.DUPLICATE}'
              ELSE '{Outcome.ACCEPTED}' END AS outcome"""
-    return screened.records.join(contested, "transaction_id", "left").selectExpr("* EXCEPT (refusal, owner)", outcome)
+    return screened.rows.join(contested, "transaction_id", "left").selectExpr("* EXCEPT (refusal, owner)", outcome)
 
 
 def check_integrity(validated: DataFrame, users: DataFrame, stored: DataFrame, work: Workspace) -> DataFrame:

@@ -1,29 +1,62 @@
-"""Keeps a large stored table out of the shuffle when only a batch of its keys is of interest."""
+"""Keeps a large stored table out of the shuffle when only a batch of its transaction ids is of interest."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many keys, their 64-bit hashes are broadcast as they are.
+from tallyhouse.sources.workspace import Workspace
+
+# Up to this many ids, their 64-bit hashes are broadcast as they are.
 MAX_HASHES = 200_000
 # The Bloom filter never has more 64-bit words than this, which bounds the broadcast whatever the data.
 MAX_WORDS = 1 << 22
-_KEYS_PER_WORD = 4
-_SATURATED_KEYS_PER_WORD = 24
-
-
-def possibly_among(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
-    """The rows whose ``key`` occurs in ``keys``, and a few more. An exact join or grouping must follow.
-
-    ``rows`` are only scanned. Many keys are condensed into a blocked Bloom filter (Putze, Sanders and Singler, 2007)
-    held as a table: a key sets three bits of one word. If ``key_count`` keys would saturate it, all rows are returned.
-    """
-    if key_count <= MAX_HASHES:
-        hashes = keys.selectExpr(f"xxhash64({key}) AS _hash")
-        return rows.join(F.broadcast(hashes), F.expr(f"xxhash64({key}) = _hash"), "left_semi")
-    if key_count > MAX_WORDS * _SATURATED_KEYS_PER_WORD:
-        return rows
-    words = min(key_count // _KEYS_PER_WORD + 1, MAX_WORDS)
-    word = f"shiftrightunsigned(xxhash64({key}), 18) % {words}"
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12))
-    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+_IDS_PER_WORD = 4
+_SATURATED_IDS_PER_WORD = 24
+
+_HASH = "xxhash64(transaction_id)"
+
+
+@dataclass(frozen=True)
+class IdBatch:
+    """Rows with a ``transaction_id``, and bounds on how many ids they have and where those lie."""
+
+    rows: DataFrame
+    count: int
+    lowest: str | None
+    highest: str | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> IdBatch:
+        """Describe rows that are cheap to read again."""
+        return cls(rows, *rows.agg(*_measures().values()).first())
+
+    @classmethod
+    def saved(cls, rows: DataFrame, work: Workspace) -> IdBatch:
+        """Save rows that are costly to compute, and describe them in the same pass."""
+        saved, measured = work.save_measured(rows, **_measures())
+        return cls(saved, **measured)
+
+    def candidates_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of these ids, and a few more. An exact join or grouping must follow.
+
+        ``stored`` is only scanned, and where ids rise with time its older files are skipped altogether. Many ids are
+        condensed into a blocked Bloom filter (Putze, Sanders and Singler, 2007) held as a table: an id sets three bits
+        of one word. A batch that would saturate the filter does without it.
+        """
+        in_range = stored.where(F.col("transaction_id").between(self.lowest, self.highest))
+        if self.count <= MAX_HASHES:
+            hashes = self.rows.selectExpr(f"{_HASH} AS _hash")
+            return in_range.join(F.broadcast(hashes), F.expr(f"{_HASH} = _hash"), "left_semi")
+        if self.count > MAX_WORDS * _SATURATED_IDS_PER_WORD:
+            return in_range
+        word = f"shiftrightunsigned({_HASH}, 18) % {min(self.count // _IDS_PER_WORD + 1, MAX_WORDS)}"
+        bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({_HASH}, {shift}) & 63))" for shift in (0, 6, 12))
+        bloom = self.rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        return in_range.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
+def _measures() -> dict[str, Column]:
+    return {"count": F.count("transaction_id"), "lowest": F.min("transaction_id"), "highest": F.max("transaction_id")}

@@ -105,18 +105,33 @@ def page(rows: DataFrame, order: Order, page_no: int, page_size: int) -> DataFra
     return shown.withColumns({"place": F.col("place").cast("bigint"), "total_matches": total})
 
 
-def with_percentile_rank(groups: DataFrame, count: str, name: str = "percentile_rank") -> DataFrame:
-    """Add each group's average rank by ascending row count, as a fraction of the number of groups.
+def largest_groups(groups: DataFrame, count: str, tie_breakers: Order, k: int) -> DataFrame:
+    """The ``k`` groups with the most rows, with their ``place``.
 
-    Only the distinct counts are ranked. Groups of ``n`` rows in all have fewer than ``sqrt(2n)`` distinct counts,
-    which is under 1.5 million for a trillion rows, so that list can be sorted in one task and broadcast.
+    A plain top-k sends ``k`` rows from every partition to one task. Here only counts that can make the list are sent.
     """
-    histogram = groups.groupBy(count).agg(F.count("*").alias("equal"))
+    ahead = f"sum(equal) OVER (ORDER BY {count} DESC) - equal AS ahead"
+    leading_counts = _distinct_counts(groups, count).selectExpr(count, ahead).where(F.col("ahead") < k)
+    candidates = groups.join(F.broadcast(leading_counts), count, "left_semi").select(groups.columns)
+    return top_k(candidates, [F.desc(count), *tie_breakers], k)
+
+
+def with_percentile_rank(groups: DataFrame, count: str, name: str = "percentile_rank") -> DataFrame:
+    """Add each group's average rank by ascending row count, as a fraction of the number of groups."""
     rank = f"(sum(equal) OVER (ORDER BY {count}) - (equal - 1) / 2) / sum(equal) OVER ()"
-    ranks = histogram.selectExpr(count, f"{rank} AS {name}")
+    ranks = _distinct_counts(groups, count).selectExpr(count, f"{rank} AS {name}")
     return groups.join(F.broadcast(ranks), count).select(*groups.columns, name)
 
 
 def with_share(groups: DataFrame, measure: str, name: str) -> DataFrame:
     """Add each row's fraction of the total of ``measure``. Meant for the few rows of a chart."""
     return groups.selectExpr("*", f"try_divide({measure}, sum({measure}) OVER ()) AS {name}")
+
+
+def _distinct_counts(groups: DataFrame, count: str) -> DataFrame:
+    """Each row count, with the number of groups that have it as ``equal``.
+
+    Groups of ``n`` rows in all have fewer than ``sqrt(2n)`` distinct counts, which is under 1.5 million for a trillion
+    rows. So this list can be sorted in one task and broadcast.
+    """
+    return groups.groupBy(count).agg(F.count("*").alias("equal"))

@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.integrity import STORED, Screened
+from tallyhouse.operators.integrity import STORED, contenders
+from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.sources.workspace import Workspace
 
 # Verdicts in a chain cannot be found side by side. If a chain outlasts the first passes and has no more claims than
@@ -17,15 +18,16 @@ PARALLEL_PASSES = 3
 MAX_CLAIMS_PER_TASK = 1_000_000
 
 
-def failing_loads(screened: Screened, contested: DataFrame, work: Workspace) -> DataFrame:
+def failing_loads(screened: IdBatch, contested: DataFrame, work: Workspace) -> DataFrame:
     """The ``load_no`` of each load that has to be rejected."""
     shared = (
-        screened.contenders.select("transaction_id", "load_no")
+        contenders(screened)
+        .select("transaction_id", "load_no")
         .join(contested, "transaction_id")
         .groupBy("transaction_id", "load_no")
         .agg(F.expr(f"count(*) > 1 OR min(owner) = {STORED} AS is_flaw"))
     )
-    refused = screened.records.where("refusal IS NOT NULL").select("load_no")
+    refused = screened.rows.where("refusal IS NOT NULL").select("load_no")
     failed = work.save(refused.union(shared.where("is_flaw").select("load_no")).distinct())
     claims, claim_count = work.save_counted(shared.join(failed, "load_no", "left_anti").drop("is_flaw"))
 

@@ -76,12 +76,12 @@ class Intake:
         contested = integrity.contested_ids(screened, stored, self._work)
         self.outcomes = records = integrity.with_outcome(screened, contested)
         if self._batch.mode == LoadMode.ALL_OR_NOTHING:
-            accepted = screened.records.join(failing_loads(screened, contested, self._work), "load_no", "left_anti")
-            return accepted, screened.records.where("NOT is_valid").withColumnRenamed("refusal", "outcome"), accepted
+            accepted = screened.rows.join(failing_loads(screened, contested, self._work), "load_no", "left_anti")
+            return accepted, screened.rows.where("NOT is_valid").withColumnRenamed("refusal", "outcome"), accepted
         is_accepted = f"outcome = '{Outcome.ACCEPTED}'"
         # Replayed records are in the error log already.
         is_new_error = "false" if self._batch.mode == LoadMode.REPLAY else f"NOT {is_accepted}"
-        return records.where(is_accepted), records.where(is_new_error), screened.records.where("is_valid")
+        return records.where(is_accepted), records.where(is_new_error), screened.rows.where("is_valid")
 
     def _ids(self, name: str, number: str = "position") -> tuple[str, str]:
         return f"{self._batch.row_id_base}L + {number} AS {name}", f"{self._batch.load_id_base}L + load_no AS load_id"

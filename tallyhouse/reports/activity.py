@@ -13,8 +13,8 @@ from tallyhouse.operators.legs import legs
 _HLL_BITS = 14
 # A KLL sketch of this size places a quantile within 0.015% of the rows, 99 times in 100.
 _KLL_SIZE = 20_000
-# Sketches are merged in this many groups first, so that no task receives one from every input split.
-_MERGE_GROUPS = 256
+# Sketches are merged in groups first, so that no task receives one from every input split.
+_MERGE_GROUP = "spark_partition_id() div 1000 AS part"
 
 
 def daily_net_position(transactions: DataFrame) -> DataFrame:
@@ -39,9 +39,11 @@ def active_users(transactions: DataFrame, days: int = 30) -> DataFrame:
     One sketch per day is all that is shuffled; the longer periods are unions of those sketches.
     """
     daily = (
-        legs(transactions, "date(tx_time) AS day")
+        legs(transactions.selectExpr("*", _MERGE_GROUP), "date(tx_time) AS day", "part")
+        .groupBy("day", "part")
+        .agg(F.expr("count(*) AS legs"), F.hll_sketch_agg("user_id", _HLL_BITS).alias("users"))
         .groupBy("day")
-        .agg(F.expr("count(*) div 2 AS tx_count"), F.hll_sketch_agg("user_id", _HLL_BITS).alias("users"))
+        .agg(F.expr("sum(legs) div 2 AS tx_count"), F.hll_union_agg("users").alias("users"))
     )
     return (
         daily.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
@@ -65,9 +67,8 @@ def amount_quantiles(transactions: DataFrame, per_milles: Sequence[int] = (500,
     ranks = ", ".join(f"{per_mille / 1000}D" for per_mille in per_milles)
     labels = ", ".join(map(str, per_milles))
     quantiles = f"map_from_arrays(array({labels}), kll_sketch_get_quantile_bigint(cents, array({ranks})))"
-    merge_group = f"spark_partition_id() % {_MERGE_GROUPS} AS part"
     return (
-        transactions.selectExpr("currency", "bigint(amount * 100) AS cents", merge_group)
+        transactions.selectExpr("currency", "bigint(amount * 100) AS cents", _MERGE_GROUP)
         .groupBy("currency", "part")
         .agg(F.expr(f"kll_sketch_agg_bigint(cents, {_KLL_SIZE}) AS cents"))
         .groupBy("currency")

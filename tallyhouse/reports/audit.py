@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import RAW_COLUMNS, TRANSACTION_COLUMNS, UNKNOWN_TEXT, LoadStatus
 from tallyhouse.operators.origins import count_by_origin
-from tallyhouse.operators.prefilter import possibly_among
+from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.operators.ranking import numbered, top_with_ties, with_page_numbers
 from tallyhouse.operators.validation import validate
 from tallyhouse.reports.datasets import loads_view
@@ -120,12 +120,12 @@ def channel_reconciliation(
 ) -> DataFrame:
     """The transaction ids that occur more than once, as a harmless resend or as a conflict of different contents."""
     from_files = file_records.selectExpr(*TRANSACTION_COLUMNS, "false AS is_message")
-    incoming, incoming_count = work.save_counted(from_files.union(messages.selectExpr(*TRANSACTION_COLUMNS, "true")))
+    incoming = IdBatch.saved(from_files.union(messages.selectExpr(*TRANSACTION_COLUMNS, "true")), work)
     origins = {
-        "file_records": incoming.where("NOT is_message"),
-        "messages": incoming.where("is_message"),
+        "file_records": incoming.rows.where("NOT is_message"),
+        "messages": incoming.rows.where("is_message"),
         # Stored ids are unique, so only those that arrive again can occur twice.
-        "stored_rows": possibly_among(stored, incoming, "transaction_id", incoming_count),
+        "stored_rows": incoming.candidates_in(stored),
     }
     return (
         count_by_origin(origins, *TRANSACTION_COLUMNS)

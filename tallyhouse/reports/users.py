@@ -13,7 +13,7 @@ from tallyhouse.functions.dates import Period
 from tallyhouse.functions.money import TOTAL_TYPE, total
 from tallyhouse.functions.people import UNKNOWN_NAME, full_name
 from tallyhouse.operators.legs import legs
-from tallyhouse.operators.ranking import top_k, with_percentile_rank
+from tallyhouse.operators.ranking import largest_groups, with_percentile_rank
 from tallyhouse.operators.series import pivot_series
 from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.mart import FACT
@@ -56,7 +56,7 @@ def net_flow_by_currency(mart: Layer, as_of: datetime) -> DataFrame:
 def top_senders(mart: Layer, k: int = 10_000) -> DataFrame:
     """The ``k`` senders with the most transactions."""
     per_sender = recount(with_party(count_by(mart, "sender_key"), mart, "sender"), "sender")
-    return top_k(per_sender, [F.desc("tx_count"), "sender"], k)
+    return largest_groups(per_sender, "tx_count", ["sender"], k)
 
 
 def sender_over_time(mart: Layer) -> DataFrame:
@@ -102,7 +102,7 @@ def currency_by_age_group(mart: Layer) -> DataFrame:
 def top_violators(warehouse: Layer, violations: DataFrame, k: int = 50_000) -> DataFrame:
     """The ``k`` pairs of sender and severity with the most logged violations."""
     counts = _violations_by_sender(warehouse, violations, "violation_severity")
-    return top_k(counts, [F.desc("violations"), "sender", "violation_severity"], k)
+    return largest_groups(counts, "violations", ["sender", "violation_severity"], k)
 
 
 def violations_per_day(warehouse: Layer, violations: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,13 +115,14 @@ class Ledger:
     def __init__(self, folder: SharedPath, history: TableSource):
         self.spark = folder.spark
         self._folder = folder
-        self._history = history
+        # The history does not change, so its files are listed once and not at every flush.
+        self._history = cache(lambda table: [history[table]] if table in history else [])
         self._manifest = Manifest(folder / "_manifest")
 
     def read(self, table: str) -> DataFrame:
         """A whole table: history and closed batches. The audit table also shows the loads that are in progress."""
         state = self._state()[1]
-        parts = [self._history[table]] if table in self._history else []
+        parts = list(self._history(table))
         if state.pieces or not parts:
             parts.append(self.read_pieces(table, state.pieces))
         if table == LOADS:

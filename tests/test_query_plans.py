@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.catalog import named_queries
 from tallyhouse.operators import integrity, parties
+from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.plans.file_load import validated_records
 from tallyhouse.plans.mart import FACT, derive_mart
 from tallyhouse.plans.warehouse import derive_warehouse
@@ -85,7 +86,7 @@ def test_a_flood_of_copies_of_one_id_is_split(spark, as_if_large):
         "'tx' || if(id % 3 = 0, 0, id) AS transaction_id", "id AS position", "uuid() AS text", "string(NULL) AS refusal"
     )
     work = Workspace(spark)
-    screened = integrity.Screened(work.save(records), 30_000, "tx0", "tx9999")
+    screened = IdBatch.saved(records, work)
     with settings(spark, TINY_SKEW_LIMITS):
         judged = integrity.with_outcome(screened, integrity.contested_ids(screened, records.limit(0), work))
         copies = [row for row in judged.collect() if row.transaction_id == "tx0"]

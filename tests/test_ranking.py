@@ -43,6 +43,7 @@ def test_last_page_is_short_and_knows_the_total(spark, monkeypatch, max_top_rows
 def test_ties_share_a_rank(spark):
     counts = literal_table(spark, zip("abcde", [5, 5, 3, 1, 1]), "name string, n bigint")
     assert rows(ranking.top_with_ties(counts, "n", 2, "rank"), "name", "rank") == [("a", 1), ("b", 1), ("c", 2)]
+    assert rows(ranking.largest_groups(counts, "n", ["name"], 4)) == list(zip("abcd", [5, 5, 3, 1], range(1, 5)))
     assert values(ranking.with_percentile_rank(counts, "n"), "percentile_rank") == [0.3, 0.3, 0.6, 0.9, 0.9]
 
 
@@ -54,7 +55,7 @@ def test_ties_share_a_rank(spark):
 def test_prefilter_never_loses_a_match(spark, monkeypatch, max_hashes, max_words, most_kept):
     monkeypatch.setattr(prefilter, "MAX_HASHES", max_hashes)
     monkeypatch.setattr(prefilter, "MAX_WORDS", max_words)
-    table = spark.range(50_000).selectExpr("id", "'tx' || id AS key")
-    kept = values(prefilter.possibly_among(table, table.where("id % 50 = 0"), "key", 1000), "id")
+    table = spark.range(50_000).selectExpr("id", "'tx' || id AS transaction_id")
+    kept = values(prefilter.IdBatch.of(table.where("id % 50 = 0")).candidates_in(table), "id")
     assert set(range(0, 50_000, 50)) <= set(kept)
     assert len(kept) == len(set(kept)) <= most_kept
