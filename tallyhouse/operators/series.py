@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import floor_div, micros
+from tallyhouse.sources.workspace import Workspace
 
 _BUCKETS_PER_RUN = 10_000
 
@@ -26,7 +27,8 @@ def pivot_series(
 def histogram(rows: DataFrame, instant: str, width: timedelta, count_name: str) -> DataFrame:
     """Rows per period of ``width``, from the first period with a row to the last. Silent periods count 0."""
     step = micros(width)
-    counts = rows.groupBy(floor_div(F.unix_micros(instant), step).alias("bucket")).count()
+    bucket = floor_div(F.unix_micros(instant), step).alias("bucket")
+    counts = Workspace(rows.sparkSession).save(rows.groupBy(bucket).count())
     # Generated in two stages, so that a wrong clock far in the past cannot make one huge array.
     zeros = (
         counts.selectExpr("min(bucket) AS low", "max(bucket) AS high")

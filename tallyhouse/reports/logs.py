@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import top_k, with_share
 from tallyhouse.operators.series import histogram
+from tallyhouse.sources.workspace import Workspace
 
 OTHER = "Other"
 
@@ -28,7 +29,8 @@ def level_share(events: DataFrame, k: int = 5) -> DataFrame:
 
 def application_levels(events: DataFrame, applications: int = 5, levels: int = 3) -> DataFrame:
     """Events of the noisiest applications by each one's commonest levels, with the rest together at both tiers."""
-    counts = events.where("app_name IS NOT NULL").groupBy("app_name", "log_level").count()
+    named = events.where("app_name IS NOT NULL")
+    counts = Workspace(events.sparkSession).save(named.groupBy("app_name", "log_level").count())
     summed = F.expr("sum(count) AS count")
     top_apps = top_k(counts.groupBy("app_name").agg(summed), [F.desc("count"), "app_name"], applications, "app_place")
     per_level = (
