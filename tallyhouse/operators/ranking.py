@@ -1,6 +1,7 @@
 """Row numbers, running totals, pages and top-k lists that never sort a whole table in one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,14 @@ MAX_TOP_ROWS = 100_000
 _COUNTER_BITS = 33
 
 
+@dataclass(frozen=True)
+class SumOf:
+    """A column to sum, over the rows that equal the current one in the columns ``within``, which have no nulls."""
+
+    column: str
+    within: Sequence[str] = ()
+
+
 class SortedTable:
     """A table that has been cut into consecutive slices of a sort order and saved.
 
@@ -45,31 +54,26 @@ class SortedTable:
         place = f"from_json('{starts}', 'array<bigint>')[_slice] + _serial AS {name}"
         return self._rows.selectExpr(*self._columns, place)
 
-    def running_totals(self, **totals: str | tuple[str, ...]) -> DataFrame:
-        """The rows with sums over all rows up to their own place in the order, ties included.
-
-        Each keyword names a new column. Its value is the column to sum, or a tuple of that column and further columns
-        without nulls, in which the summed rows must equal the current one.
-        """
-        result = self._rows.repartitionById(self._last_slice + 1, "_slice")
-        carries = []
+    def running_totals(self, **totals: SumOf) -> DataFrame:
+        """The rows with, under each keyword's name, a sum over all rows up to their own place, ties included."""
+        # A task for each slice, where hashing their numbers would give some tasks several and others none.
+        result = self._rows.repartitionById(self._last_slice + 1, "_slice") if self._last_slice else self._rows
         for name, total in totals.items():
-            value, *within = (total,) if isinstance(total, str) else total
-            in_slice = Window.partitionBy("_slice", *within).orderBy(*self._order)
-            result = result.withColumn(name, F.sum(value).over(in_slice))
-            if self._last_slice:
-                carries.append((name, within, self._carry(value, within)))
-        for name, within, carry in carries:
-            result = result.join(carry, ["_slice", *within]).withColumn(name, F.expr(f"{name} + _carry")).drop("_carry")
+            in_slice = Window.partitionBy("_slice", *total.within).orderBy(*self._order)
+            result = result.withColumn(name, F.sum(total.column).over(in_slice))
+        if self._last_slice:
+            for name, total in totals.items():
+                carried = result.join(self._carry(total), ["_slice", *total.within])
+                result = carried.withColumn(name, F.expr(f"{name} + _carry")).drop("_carry")
         return result.selectExpr(*self._columns, *totals)
 
-    def _carry(self, value: str, within: Sequence[str]) -> DataFrame:
+    def _carry(self, total: SumOf) -> DataFrame:
         """The sum over all earlier slices, per slice and group."""
-        earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        sums = self._rows.groupBy("_slice", *within).agg(F.sum(value).alias("_carry"))
+        earlier = Window.partitionBy(*total.within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        sums = self._rows.groupBy("_slice", *total.within).agg(F.sum(total.column).alias("_carry"))
         carry = sums.withColumn("_carry", F.coalesce(F.sum("_carry").over(earlier), F.lit(0)))
         # Without groups there is one row per shuffle partition. With them, the saved table's size decides.
-        return self._work.save(carry) if within else F.broadcast(carry)
+        return self._work.save(carry) if total.within else F.broadcast(carry)
 
 
 def numbered(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import LoadMode, SourceSystem
-from tallyhouse.operators.ranking import SortedTable, top_k
+from tallyhouse.operators.ranking import SortedTable, SumOf, top_k
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans.intake import Intake
@@ -110,7 +110,7 @@ def plan_loads(files: DataFrame, work: Workspace) -> LoadPlan:
         last=F.max("file_name"),
         digest=F.expr("hex(bit_xor(xxhash64(file_name, total_rows)))"),
     )
-    loads = in_order.running_totals(load_no="one", rows_so_far="total_rows").selectExpr(
+    loads = in_order.running_totals(load_no=SumOf("one"), rows_so_far=SumOf("total_rows")).selectExpr(
         "load_no", "file_name", "total_rows", "rows_so_far - total_rows AS rows_before"
     )
     found = in_order.measured

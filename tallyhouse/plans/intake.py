@@ -60,12 +60,13 @@ class Intake:
         """Write the batch's rows. Readers see none of them until the draft is closed."""
         ledger = self._ledger
         draft = ledger.draft(self._batch)
-        accepted, rejected, to_screen = self._sort_records(ledger.read(TRANSACTIONS))
+        accepted, rejected, to_flag = self._sort_records(ledger.read(TRANSACTIONS))
         in_parallel(
             ledger.spark,
             lambda: ledger.write(draft, TRANSACTIONS, self._transactions(accepted)),
-            lambda: ledger.write(draft, ERRORS, self._errors(rejected)),
-            lambda: ledger.write(draft, VIOLATIONS, self._violations(to_screen)),
+            # These two are thin selections, which would otherwise leave a tiny file per task.
+            lambda: ledger.write(draft, ERRORS, self._errors(rejected).hint("rebalance")),
+            lambda: ledger.write(draft, VIOLATIONS, self._violations(to_flag).hint("rebalance")),
         )
         ledger.write(draft, LOADS, self._audit(draft))
         return draft

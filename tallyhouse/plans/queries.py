@@ -242,7 +242,7 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the incoming files into the warehouse as corrections, an id's last record winning; returns the table."""
     store = Store.trial(spark, data_dir)
     table = store.table(WAREHOUSE, "transactions")
-    table.replace(warehouse_transactions(store[TRANSACTIONS]).withColumn("merge_action", F.lit("kept")))
+    incremental.rebuild(table, warehouse_transactions(store[TRANSACTIONS]).withColumn("merge_action", F.lit("kept")))
     # Spark applies the limit of one row per id before the shuffle too, so a flood of copies stays spread out.
     latest_first = Window.partitionBy("transaction_id").orderBy(*map(F.desc, FILE_POSITION))
     corrections = (

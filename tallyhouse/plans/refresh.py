@@ -107,7 +107,10 @@ def build_mart(
     strategy: Strategy = Strategy.INCREMENTAL,
     carried: Sequence[str] = (),
 ) -> Increment:
-    """Replace the four dimensions, then extend the fact table. A fact's keys are looked up once, when it is added."""
+    """Replace the four dimensions, then extend the fact table. A fact's keys are looked up once, when it is added.
+
+    The stored warehouse is partitioned by day already, so facts are written without a shuffle.
+    """
     replace_tables(store, MART, derive_mart(warehouse, as_of), DIMENSIONS)
     dimensions = stored_mart(store)
     facts = store.table(MART, FACT)
@@ -117,11 +120,17 @@ def build_mart(
 
 
 def replace_tables(store: Store, layer: str, tables: Layer, names: Collection[str]) -> None:
-    in_parallel(store.spark, *(partial(store.table(layer, name).replace, tables[name]) for name in names))
+    """Write some of a layer's tables in full, side by side."""
+
+    def replace(name: str) -> None:
+        table = store.table(layer, name)
+        table.replace(table.gather_days(tables[name]))
+
+    in_parallel(store.spark, *(partial(replace, name) for name in names))
 
 
 def update_table(
-    table: StoredTable, source: DataFrame, strategy: Strategy, transform: Transform = incremental.unchanged
+    table: StoredTable, source: DataFrame, strategy: Strategy, transform: Transform | None = None
 ) -> Increment:
     if strategy == Strategy.FULL:
         return incremental.rebuild(table, source, transform)

@@ -134,17 +134,15 @@ def daily_totals_by_origin(mart: Layer, added: DataFrame) -> DataFrame:
     ``added`` holds the transactions that the loaders stored. They are counted under the same keys as the facts, which
     spares the fact table a join on the transaction id.
     """
-    keys = ["date_key", "currency_key"]
-    totals = mart[FACT].groupBy(*keys).agg(F.expr("count(*) AS tx_count"), total("amount").alias("total_amount"))
-    added_facts = with_code_keys(warehouse_transactions(added, "file_name", "topic"), mart, "file_name", "topic")
-    per_origin = F.expr("count(file_name) AS from_files"), F.expr("count(topic) AS from_stream")
-    origins = added_facts.groupBy(*keys).agg(*per_origin)
-    return with_currency(totals.join(origins, keys, "left").fillna(0, ["from_files", "from_stream"]), mart).selectExpr(
-        "date_key AS tx_date",
-        "currency_code",
-        "tx_count",
-        "total_amount",
-        "tx_count - from_files - from_stream AS from_history",
-        "from_files",
-        "from_stream",
+    def per_day_and_currency(facts: DataFrame, *measures: Column) -> DataFrame:
+        return with_currency(facts, mart).groupBy(F.expr("date_key AS tx_date"), "currency_code").agg(*measures)
+
+    totals = per_day_and_currency(mart[FACT], F.expr("count(*) AS tx_count"), total("amount").alias("total_amount"))
+    origins = per_day_and_currency(
+        with_code_keys(warehouse_transactions(added, "file_name", "topic"), mart, "file_name", "topic"),
+        F.expr("count(file_name) AS from_files"),
+        F.expr("count(topic) AS from_stream"),
     )
+    both = totals.join(origins, ["tx_date", "currency_code"], "left").fillna(0, ["from_files", "from_stream"])
+    from_history = "tx_count - from_files - from_stream AS from_history"
+    return both.selectExpr(*totals.columns, from_history, "from_files", "from_stream")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import floor_div, micros
 from tallyhouse.functions.money import TOTAL_TYPE, total
-from tallyhouse.operators.ranking import SortedTable
+from tallyhouse.operators.ranking import SortedTable, SumOf
 from tallyhouse.operators.rules import Rule, amount_above, apply_rules
 from tallyhouse.sources.workspace import Workspace
 
@@ -59,7 +59,7 @@ def velocity_flags(transactions: DataFrame, window: timedelta = timedelta(hours=
         .agg(F.sum("change").alias("change"), total("amount").alias("amount"), F.expr("any(change > 0) AS has_entry"))
     )
     recent = SortedTable(steps, ["sender_id", "tx_time"], work).running_totals(
-        recent_count="change", recent_amount=("amount", "currency")
+        recent_count=SumOf("change"), recent_amount=SumOf("amount", within=["currency"])
     )
     bursts = recent.where(f"has_entry AND recent_count >= {min_count}")
     return transactions.join(bursts, moment).select("transaction_id", *moment, "recent_count", "recent_amount")

@@ -98,7 +98,8 @@ class _State:
     """The ledger's manifest.
 
     ``pieces`` are the visible folders, the same under each of the four tables, with an upper bound of their rows.
-    ``latest_closed`` has each loader's last batch key with its piece.
+    ``latest_closed`` has each loader's last batch key with its piece, and ``right_of_way`` the batch that others
+    should let close first, with the time until which they should.
     """
 
     last_load_id: int | None = None
@@ -106,7 +107,16 @@ class _State:
     pieces: dict[str, int] = field(default_factory=dict)
     open: dict[str, dict] = field(default_factory=dict)
     latest_closed: dict[str, dict[str, str]] = field(default_factory=dict)
-    right_of_way: dict | None = None
+    right_of_way: dict[str, float] = field(default_factory=dict)
+
+    def must_wait(self, key: str) -> bool:
+        return any(holder != key and until > time.time() for holder, until in self.right_of_way.items())
+
+    def close(self, draft: Draft) -> None:
+        del self.open[draft.batch.key]
+        self.pieces[draft.piece] = draft.batch.row_id_count
+        self.latest_closed[draft.batch.loader] = {draft.batch.key: draft.piece}
+        self.right_of_way = {}
 
 
 class Ledger:
@@ -193,26 +203,24 @@ class Ledger:
         A loader that finds itself overtaken claims the right of way for a limited time. Without it, a large file load
         could lose every race against a stream's quick flushes. The claim only affects who waits, never what is stored.
         """
-        batch, checked = draft.batch, set(draft.seen)
+        key, checked = draft.batch.key, set(draft.seen)
         while True:
             version, state = self._state()
-            if batch.key not in state.open:
+            if key not in state.open:
+                # A second copy of the same job has closed it.
                 return True
-            claim = state.right_of_way if state.right_of_way and state.right_of_way["until"] > time.time() else None
-            rivals = state.pieces.keys() - checked
-            if claim and claim["key"] != batch.key:
+            if state.must_wait(key):
                 time.sleep(_POLL_SECONDS)
-            elif rivals:
-                state.right_of_way = {"key": batch.key, "until": time.time() + 3 * (time.time() - draft.began)}
-                if self._manifest.write(asdict(state), replacing=version):
-                    if self._share_an_id(draft.piece, rivals):
-                        return False
-                    checked |= rivals
+            elif rivals := state.pieces.keys() - checked:
+                # Long enough to check the rivals and, if need be, to write the batch again.
+                state.right_of_way = {key: time.time() + 3 * (time.time() - draft.began)}
+                if not self._manifest.write(asdict(state), replacing=version):
+                    continue
+                if self._share_an_id(draft.piece, rivals):
+                    return False
+                checked |= rivals
             else:
-                del state.open[batch.key]
-                state.pieces[draft.piece] = batch.row_id_count
-                state.latest_closed[batch.loader] = {batch.key: draft.piece}
-                state.right_of_way = None
+                state.close(draft)
                 if self._manifest.write(asdict(state), replacing=version):
                     return True
 

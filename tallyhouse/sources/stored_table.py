@@ -72,6 +72,13 @@ class StoredTable:
         parts = [self._scan(paths, schema, only_days) for (_, only_days), paths in scans.items()]
         return reduce(DataFrame.union, parts) if parts else literal_table(self._folder.spark, [], schema)
 
+    def gather_days(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each day is written as few files, yet a busy day by many tasks.
+
+        Rows that come straight from another table with daily partitions do not need this.
+        """
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def replace(self, rows: DataFrame, *, size_hint: float = math.inf, token: str | None = None) -> int:
         """Make ``rows`` the whole table. Returns the number of rows written."""
         return self._publish(rows, [], size_hint, token)
@@ -123,8 +130,6 @@ class StoredTable:
         measures = [F.expr("count(*) AS rows")]
         if self.partition_by:
             measures.append(F.expr(f"collect_set({self.partition_by}) AS days"))
-            # Gathers each day into few files, yet splits a busy day over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
         writer = rows.observe(observation, *measures).write
         writer.parquet(str(self._folder / folder), partitionBy=self.partition_by if in_folders else None)
         written = observation.get

@@ -31,7 +31,8 @@ def test_running_totals_include_ties_and_carry_across_slices(spark):
         (at, kind, n, sum(r[2] for r in table if r[0] <= at), sum(r[2] for r in table if r[0] <= at and r[1] == kind))
         for at, kind, n in table
     ]
-    assert rows(in_order.running_totals(overall="n", own=("n", "kind"))) == sorted(expected)
+    totals = in_order.running_totals(overall=ranking.SumOf("n"), own=ranking.SumOf("n", within=["kind"]))
+    assert rows(totals) == sorted(expected)
 
 
 @pytest.mark.parametrize("max_top_rows", [10, 1000], ids=["deep page", "shallow page"])
