@@ -5,26 +5,26 @@ of all senders, as if each had made a few more, perfectly average payments; some
 judged mostly by what is normal for everyone. Each surprise is a negative log-likelihood, and the score is their sum.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.workspace import Workspace
 
-ASPECTS = ("amount", "hour", "currency", "receiver")
-
 _PRIOR_PAYMENTS = 5
 _DAY_PARTS = 6
 # The least spread of log amounts that is assumed, lest one cent be a sensation for someone who always pays the same.
 _MIN_VARIANCE = 0.05
-# Amounts have heavy tails, so they are judged by Student's t with this many degrees of freedom.
+# Amounts have heavy tails, so they are measured by Student's t with this many degrees of freedom.
 _TAIL_DEGREES = 6
+# How often someone without a history is expected to pay a new receiver.
+_COMMON_NEW_PAYEE_RATE = 0.5
 # Added for a receiver who is not a user: the surprise of something that happens about once in twenty times.
 _UNKNOWN_RECEIVER_SURPRISE = 3
 
 
 def unusual_payment_scores(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """Every payment with a surprise for each of ``ASPECTS``, their sum ``unusual_score`` and the ``main_reason``."""
+    """Every payment with its four surprises, their sum ``unusual_score`` and the ``main_reason``."""
     spark, work = transactions.sparkSession, Workspace(transactions.sparkSession)
     payments = transactions.selectExpr(
         "*", "ln(greatest(amount, 0.01)) AS size", f"int(hour(tx_time) div {24 // _DAY_PARTS}) AS day_part"
@@ -33,32 +33,48 @@ def unusual_payment_scores(transactions: DataFrame, users: DataFrame) -> DataFra
         spark, lambda: work.save(_sums_per_currency(payments)), lambda: work.save(_pairs(payments, users))
     )
     habits = work.save(_habits(per_currency, pairs, work))
+    described = payments.join(habits, ["sender_id", "currency"]).join(pairs, ["sender_id", "receiver_id"])
 
-    k, others = _PRIOR_PAYMENTS, f"(payments - 1 + {_PRIOR_PAYMENTS})"
-    usual_size = f"(size_sum - size + {k} * common_size) / (uses - 1 + {k})"
-    usual_square = f"(square_sum - size * size + {k} * common_square) / (uses - 1 + {k})"
-    deviation = f"pow(size - {usual_size}, 2) / greatest({usual_square} - pow({usual_size}, 2), {_MIN_VARIANCE})"
-    new_payee_rate = f"(payees - 1 + {k} * 0.5D) / {others}"
-    surprises = {
-        "amount": f"{(_TAIL_DEGREES + 1) / 2}D * log1p({deviation} / {_TAIL_DEGREES})",
-        "hour": f"-ln((by_day_part[day_part] - 1 + {k} / {_DAY_PARTS}) / {others})",
-        "currency": f"-ln((uses - 1 + {k} * common_share) / {others})",
-        "receiver": f"if(pair_payments = 1, -ln({new_payee_rate}), 0) + if(is_user, 0, {_UNKNOWN_RECEIVER_SURPRISE})",
-    }
-    names = [f"{aspect}_surprise" for aspect in ASPECTS]
-    largest = " ".join(f"WHEN {name} THEN '{aspect}'" for aspect, name in zip(ASPECTS, names))
+    surprises = {f"{aspect}_surprise": surprise for aspect, surprise in _surprises().items()}
+    reasons = " ".join(f"WHEN {name} THEN '{name.removesuffix('_surprise')}'" for name in surprises)
     return (
-        payments.join(habits, ["sender_id", "currency"])
-        .join(pairs, ["sender_id", "receiver_id"])
-        .selectExpr(
-            *("transaction_id", "sender_id", "receiver_id", "amount", "currency", "tx_time"),
-            *(f"{surprises[aspect]} AS {name}" for aspect, name in zip(ASPECTS, names)),
-        )
-        .withColumn("unusual_score", F.expr(" + ".join(names)))
-        .withColumn("main_reason", F.expr(f"CASE greatest({', '.join(names)}) {largest} END"))
+        described.withColumns(surprises)
+        .select("transaction_id", "sender_id", "receiver_id", "amount", "currency", "tx_time", *surprises)
+        .withColumn("unusual_score", F.expr(" + ".join(surprises)))
+        .withColumn("main_reason", F.expr(f"CASE greatest({', '.join(surprises)}) {reasons} END"))
     )
 
 
+def mark_for_review(scores: DataFrame, share: float = 0.01) -> DataFrame:
+    """Add ``needs_review`` for the highest-scoring ``share`` of payments, which is what the review desk can handle.
+
+    What counts as a high score depends on how regular the users are, so there is no fixed cut-off.
+    """
+    saved = Workspace(scores.sparkSession).save(scores)
+    cut_off = saved.agg(F.percentile_approx("unusual_score", 1 - share)).scalar()
+    return saved.withColumn("needs_review", F.col("unusual_score") > cut_off)
+
+
+def _surprises() -> dict[str, Column]:
+    """The surprise in each aspect of a payment that has been joined to its sender's habits."""
+    size, uses, payments, day_part = map(F.col, ("size", "uses", "payments", "day_part"))
+
+    def usual(sum_over_others: Column, among: Column, common: Column | float) -> Column:
+        return (sum_over_others + _PRIOR_PAYMENTS * common) / (among - 1 + _PRIOR_PAYMENTS)
+
+    mean = usual(F.col("size_sum") - size, uses, F.col("common_size"))
+    mean_square = usual(F.col("square_sum") - size**2, uses, F.col("common_square"))
+    deviation = (size - mean) ** 2 / F.greatest(mean_square - mean**2, F.lit(_MIN_VARIANCE))
+    new_payee = -F.log(usual(F.col("payees") - 1, payments, _COMMON_NEW_PAYEE_RATE))
+    stranger = F.when(F.col("is_user"), 0).otherwise(_UNKNOWN_RECEIVER_SURPRISE)
+    return {
+        "amount": (_TAIL_DEGREES + 1) / 2 * F.log1p(deviation / _TAIL_DEGREES),
+        "hour": -F.log(usual(F.col("by_day_part")[day_part] - 1, payments, F.col("common_day_parts")[day_part])),
+        "currency": -F.log(usual(uses - 1, payments, F.col("common_share"))),
+        "receiver": F.when(F.col("pair_payments") == 1, new_payee).otherwise(0) + stranger,
+    }
+
+
 def _sums_per_currency(payments: DataFrame) -> DataFrame:
     sums = ["count(*) AS uses", "sum(size) AS size_sum", "sum(size * size) AS square_sum"]
     sums += [f"count_if(day_part = {part}) AS part_{part}" for part in range(_DAY_PARTS)]
@@ -72,19 +88,21 @@ def _pairs(payments: DataFrame, users: DataFrame) -> DataFrame:
 
 def _habits(per_currency: DataFrame, pairs: DataFrame, work: Workspace) -> DataFrame:
     """Per sender and currency: the sums in that currency, the sender's totals, and what is common for the currency."""
+
+    def per_day_part(suffix: str) -> str:
+        return f"array({', '.join(f'sum(part_{part}) {suffix}' for part in range(_DAY_PARTS))})"
+
     common = per_currency.groupBy("currency").agg(
         F.expr("sum(size_sum) / sum(uses) AS common_size"),
         F.expr("sum(square_sum) / sum(uses) AS common_square"),
         F.expr("sum(uses) / sum(sum(uses)) OVER () AS common_share"),
+        F.expr(f"{per_day_part('/ sum(uses)')} AS common_day_parts"),
     )
     of_sender = "OVER (PARTITION BY sender_id)"
-    by_day_part = ", ".join(f"sum(part_{part}) {of_sender}" for part in range(_DAY_PARTS))
-    return (
-        per_currency.selectExpr(
-            *("sender_id", "currency", "uses", "size_sum", "square_sum"),
-            f"sum(uses) {of_sender} AS payments",
-            f"array({by_day_part}) AS by_day_part",
-        )
-        .join(pairs.groupBy("sender_id").agg(F.expr("count(*) AS payees")), "sender_id")
-        .join(work.save(common), "currency")
+    own = per_currency.selectExpr(
+        *("sender_id", "currency", "uses", "size_sum", "square_sum"),
+        f"sum(uses) {of_sender} AS payments",
+        f"{per_day_part(of_sender)} AS by_day_part",
     )
+    payees = pairs.groupBy("sender_id").agg(F.expr("count(*) AS payees"))
+    return own.join(payees, "sender_id").join(work.save(common), "currency")

@@ -8,13 +8,14 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.reports import activity
 from tallyhouse.reports import queries as reports
 from tallyhouse.risk import queries as risk
 from tallyhouse.risk.failure_model import FailureModel, evaluate
 from tallyhouse.risk.segments import HABITS, segment_users
-from tallyhouse.risk.unusual import unusual_payment_scores
+from tallyhouse.risk.unusual import mark_for_review, unusual_payment_scores
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tallyhouse.sql_twins import with_dependencies
@@ -136,3 +137,22 @@ def test_planted_oddities_outscore_every_habitual_payment(spark):
     ranked = rows(scores, "-unusual_score", "main_reason", "transaction_id")
     assert len(ranked) == len(habitual) + len(planted)
     assert {reason: name for _, reason, name in ranked[:4]} == {reason: row[1] for reason, row in planted.items()}
+
+
+def test_account_takeovers_planted_in_the_sample_data_stand_out(spark, data_dir):
+    # One payment in 200 is turned into a made-up takeover: thirty times the amount, at night, to a new receiver.
+    store = Store(spark, data_dir)
+    is_planted = F.expr("tx_id % 200 = 0 AND amount < 1e6")
+    takeover = {
+        "amount": "amount * 30",
+        "tx_time": "date_trunc('day', tx_time) + INTERVAL 18 HOURS",
+        "receiver_id": "tx_id % 701 + 1",
+    }
+    changes = {name: F.when(is_planted, F.expr(value)).otherwise(F.col(name)) for name, value in takeover.items()}
+    planted = set(values(store["staged_transactions"].where(is_planted), "transaction_id"))
+    scores = unusual_payment_scores(store["staged_transactions"].withColumns(changes), store["app_users"])
+    scored = rows(mark_for_review(scores), "transaction_id", "unusual_score", "needs_review")
+    odd, ordinary = (np.array([row[1:] for row in scored if (row[0] in planted) == kind]) for kind in (True, False))
+    assert (odd[:, :1] > ordinary[:, 0]).mean() >= 0.95
+    assert odd[:, 1].mean() >= 0.5
+    assert ordinary[:, 1].mean() <= 0.02
