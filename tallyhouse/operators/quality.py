@@ -1,7 +1,7 @@
 """Data tests. A check passes if nothing fails it, and a null fails only ``not_null``."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
@@ -9,6 +9,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.membership import Value, is_in_sql
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.workspace import Workspace
 
@@ -23,8 +24,14 @@ class Check:
     failing: str | None = None
     parent: tuple[str, str] | None = None
 
+    @property
+    def counts_values(self) -> bool:
+        """Whether its failures are distinct values and not rows."""
+        return self.name in ("unique", "accepted_values")
+
     @property
     def label(self) -> str:
+        """The columns that identify the check in a result, as SQL."""
         return f"'{self.table}' AS table_name, '{self.column}' AS column_name, '{self.name}' AS check_name"
 
 
@@ -36,8 +43,8 @@ def unique(table: str, *columns: str) -> list[Check]:
     return [Check(table, column, "unique") for column in columns]
 
 
-def accepted_values(table: str, column: str, values: Iterable[str | int]) -> list[Check]:
-    return [Check(table, column, "accepted_values", f"{column} NOT IN ({', '.join(map(_sql_literal, values))})")]
+def accepted_values(table: str, column: str, values: Collection[Value]) -> list[Check]:
+    return [Check(table, column, "accepted_values", f"{column} IS NOT NULL AND NOT {is_in_sql(column, values)}")]
 
 
 def expression_is_true(table: str, column: str, expression: str) -> list[Check]:
@@ -92,29 +99,37 @@ def failing_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check], work:
 
 
 def _failure_counts(tables: Mapping[str, DataFrame], rows: DataFrame, checks: list[Check]) -> Iterator[DataFrame]:
-    """Partial counts for one table's checks. The first has a row for every check, so that none goes unreported."""
-    by_value = [check for check in checks if check.name in ("unique", "accepted_values")]
-    counts = (f"count_if({check.failing})" if check.failing and check not in by_value else "0L" for check in checks)
-    results = ", ".join(f"struct({check.label}, {count} AS failures)" for check, count in zip(checks, counts))
-    yield rows.groupBy().agg(F.expr(f"array({results}) AS results")).selectExpr("inline(results)")
-
-    if by_value:
-        candidates = ", ".join(f"if({check.failing or 'true'}, string({check.column}), NULL)" for check in by_value)
-        labels = ", ".join(f"struct({check.label})" for check in by_value)
-        yield (
-            rows.selectExpr(f"posexplode(array({candidates})) AS (check_no, value)")
-            .where("value IS NOT NULL")
-            .groupBy("check_no", "value")
-            .count()
-            .selectExpr(f"array({labels})[check_no] AS label", "count")
-            .where("count > 1 OR label.check_name != 'unique'")
-            .selectExpr("label.*", "1L AS failures")
-        )
+    """Partial counts for one table's checks, to be added up."""
+    yield _count_failing_rows(rows, checks)
+    if by_value := [check for check in checks if check.counts_values]:
+        yield _list_failing_values(rows, by_value)
     for check in checks:
         if check.parent:
             yield _orphans(tables, rows, check).selectExpr(f"inline(array(struct({check.label}, uses AS failures)))")
 
 
+def _count_failing_rows(rows: DataFrame, checks: list[Check]) -> DataFrame:
+    """A row for every check, so that none goes unreported. Those that are counted elsewhere get 0."""
+    counts = (f"count_if({check.failing})" if check.failing and not check.counts_values else "0L" for check in checks)
+    results = ", ".join(f"struct({check.label}, {count} AS failures)" for check, count in zip(checks, counts))
+    return rows.agg(F.expr(f"array({results}) AS results")).selectExpr("inline(results)")
+
+
+def _list_failing_values(rows: DataFrame, checks: list[Check]) -> DataFrame:
+    """One failure for each distinct value that is wrong or that recurs, for all these checks in one shuffle."""
+    suspects = ", ".join(f"if({check.failing or 'true'}, string({check.column}), NULL)" for check in checks)
+    labels = ", ".join(f"struct({check.label})" for check in checks)
+    return (
+        rows.selectExpr(f"posexplode(array({suspects})) AS (check_no, value)")
+        .where("value IS NOT NULL")
+        .groupBy("check_no", "value")
+        .count()
+        .selectExpr(f"array({labels})[check_no] AS label", "count")
+        .where("count > 1 OR label.check_name != 'unique'")
+        .selectExpr("label.*", "1L AS failures")
+    )
+
+
 def _value_counts(rows: DataFrame, check: Check) -> DataFrame:
     return rows.where(f"{check.column} IS NOT NULL").groupBy(check.column).agg(F.expr("count(*) AS uses"))
 
@@ -130,7 +145,3 @@ def _by_table(checks: Iterable[Check]) -> dict[str, list[Check]]:
     for check in checks:
         grouped[check.table].append(check)
     return grouped
-
-
-def _sql_literal(value: str | int) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if isinstance(value, str) else str(value)

@@ -14,6 +14,8 @@ from decimal import ROUND_FLOOR, Context, Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.membership import is_in_sql
+
 logger = logging.getLogger(__name__)
 
 _VIOLATIONS_TYPE = "array<struct<rule_type: string, violation_reason: string, violation_severity: string>>"
@@ -75,8 +77,8 @@ def amount_above(threshold: Decimal, amount: str = "amount") -> Column:
 
 
 def is_listed(party: str, user_ids: Collection[int]) -> Column:
-    """Whether a party column holds one of the ids. Spark probes a long list as a hash set."""
-    return F.expr(f"{party} IN ({', '.join(f'{user_id}L' for user_id in user_ids)})" if user_ids else "false")
+    """Whether a party column holds one of the ids."""
+    return F.expr(is_in_sql(party, user_ids))
 
 
 def amount_threshold(params: Params) -> tuple[Column, Column]:

@@ -19,15 +19,17 @@ _FIELD_CHECKS = {
     "timestamp": (fields.parse_timestamp, "Timestamp %s should be an ISO 8601 or epoch time."),
     "status": (fields.parse_status, "Invalid Transaction Status: %s"),
 }
+_READER_MARKS = ("has_surplus", "is_unreadable")
 
 
-def validate(records: DataFrame, *, has_surplus: str = "false", is_unreadable: str = "false") -> DataFrame:
+def validate(records: DataFrame) -> DataFrame:
     """Add the typed transaction columns, ``faults`` and ``is_valid`` to records with ``raw_`` columns.
 
-    A typed column is null if its field fails. ``faults`` lists the failing fields, then ``surplus`` where the
-    condition ``has_surplus`` holds. A record that is otherwise sound has the fault ``same_party`` if it is a payment
-    to oneself. Where ``is_unreadable`` holds there are no fields to speak of, and the only fault is ``payload``.
+    A typed column is null if its field fails. ``faults`` lists the failing fields, then ``surplus`` if the reader has
+    marked the record with ``has_surplus``. A record that is otherwise sound has the fault ``same_party`` if it is a
+    payment to oneself. One marked ``is_unreadable`` has no fields to speak of, and its only fault is ``payload``.
     """
+    has_surplus, is_unreadable = (mark if mark in records.columns else "false" for mark in _READER_MARKS)
     failures = [f"if({column} IS NULL, '{field}', NULL)" for field, column in zip(RECORD_FIELDS, TRANSACTION_COLUMNS)]
     listed = f"concat_ws(',', {', '.join(failures)}, if({has_surplus}, 'surplus', NULL))"
     faults = f"""

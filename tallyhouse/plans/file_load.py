@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import LoadMode, SourceSystem
-from tallyhouse.operators.ranking import SortedTable, SumOf, top_k
+from tallyhouse.operators.ranking import SortedTable, SumOf
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans.intake import Intake
@@ -36,17 +36,13 @@ def load_files(
     rejects the file. Files that the store has loaded before, going by their names, are skipped unless ``reload`` is
     set, so a job that stopped can simply be run again. ``files_per_batch`` limits how much work such a stop can undo.
     """
-    with Workspace(store.spark) as work:
-        lines = read_lines(store.spark, path, work)
-        batches = open_batches(
-            store, lines, mode, files_per_batch=files_per_batch, reload=reload, rule_types=rule_types
-        )
-        return store.ledger.read_pieces(LOADS, [intake.commit() for intake in batches])
+    batches = open_batches(store, path, mode, files_per_batch=files_per_batch, reload=reload, rule_types=rule_types)
+    return store.ledger.read_pieces(LOADS, [intake.commit() for intake in batches])
 
 
 def open_batches(
     store: Store,
-    lines: DataFrame,
+    path: object,
     mode: str = LoadMode.LOAD_VALID,
     *,
     files_per_batch: int | None = None,
@@ -57,15 +53,11 @@ def open_batches(
     if mode not in FILE_MODES:
         raise ValueError(f"The loading mode must be one of {', '.join(FILE_MODES)}, not {mode!r}")
     rules = load_rules(store["validation_rules"], rule_types)
-    waiting = count_records(lines)
-    if not reload:
-        loaded = store.ledger.added(LOADS).where(f"source_system_id = {SourceSystem.FILES}")
-        waiting = waiting.join(loaded, "file_name", "left_anti")
-    while True:
-        with Workspace(store.spark) as work:
-            plan = plan_loads(top_k(waiting, ["file_name"], files_per_batch) if files_per_batch else waiting, work)
-            if not plan.file_count:
-                return
+    loaded = store.ledger.added(LOADS).where("false" if reload else f"source_system_id = {SourceSystem.FILES}")
+    with Workspace(store.spark) as job_work:
+        lines = read_lines(store.spark, path, job_work, skip=loaded)
+        waiting = count_records(lines).join(loaded, "file_name", "left_anti")
+        for plan in _plan_batches(waiting, files_per_batch, job_work):
             request = BatchRequest(
                 loader="files",
                 key=f"{mode}-{uuid.uuid4().hex if reload else plan.fingerprint}",
@@ -76,10 +68,8 @@ def open_batches(
                 record_count=plan.record_count,
             )
             batch_lines = lines.where(F.col("file_name").between(plan.first_file, plan.last_file))
-            yield Intake(store, request, records_in_order(batch_lines, plan.loads), rules, work)
-        if plan.file_count != files_per_batch:
-            return
-        waiting = waiting.where(F.col("file_name") > plan.last_file)
+            with Workspace(store.spark) as batch_work:
+                yield Intake(store, request, records_in_order(batch_lines, plan.loads), rules, batch_work)
 
 
 @dataclass(frozen=True)
@@ -120,11 +110,22 @@ def plan_loads(files: DataFrame, work: Workspace) -> LoadPlan:
 
 def validated_records(lines: DataFrame) -> DataFrame:
     """Every record of the files, with its raw fields, its typed fields and its faults."""
-    return validate(parse_records(lines), has_surplus="has_surplus")
+    return validate(parse_records(lines))
 
 
 def records_in_order(lines: DataFrame, loads: DataFrame) -> DataFrame:
     """The validated records of the planned files, with their ``load_no`` and their ``position`` across all files."""
     records = parse_records(lines).join(loads.select("file_name", "load_no", "rows_before"), "file_name")
     positioned = records.selectExpr("* EXCEPT (rows_before)", "rows_before + line_number - 1 AS position")
-    return validate(positioned, has_surplus="has_surplus")
+    return validate(positioned)
+
+
+def _plan_batches(files: DataFrame, files_per_batch: int | None, work: Workspace) -> Iterator[LoadPlan]:
+    if not files_per_batch:
+        if (plan := plan_loads(files, work)).file_count:
+            yield plan
+        return
+    in_order = SortedTable(files, ["file_name"], work)
+    numbered = in_order.numbered("place")
+    for done in range(0, in_order.measured["row_count"], files_per_batch):
+        yield plan_loads(numbered.where(F.col("place").between(done + 1, done + files_per_batch)), work)

@@ -110,15 +110,14 @@ def load_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a file load with rows written but not closed, restart it, and return what is stored."""
-    store = Store.trial(spark, data_dir)
-    lines = store["csv_lines"]
-    half_of_the_files = (lines.select("file_name").distinct().count() + 1) // 2
-    for batch_no, intake in enumerate(file_load.open_batches(store, lines, files_per_batch=half_of_the_files)):
-        if batch_no > 0:
+    store, files = Store.trial(spark, data_dir), _incoming_files(spark, data_dir)
+    half_of_them = (store["csv_lines"].select("file_name").distinct().count() + 1) // 2
+    for batch_no, intake in enumerate(file_load.open_batches(store, files, files_per_batch=half_of_them)):
+        if batch_no == 0:
+            intake.commit()
+        else:
             intake.write()
-            break
-        intake.commit()
-    file_load.load_files(store, _incoming_files(spark, data_dir), files_per_batch=half_of_the_files)
+    file_load.load_files(store, files)
     return store.ledger.added(TRANSACTIONS).select(*TRANSACTION_COLUMNS, "tx_id", "load_id", *FILE_POSITION)
 
 

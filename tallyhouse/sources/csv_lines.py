@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import ends_inside_quotes
+from tallyhouse.functions.membership import is_in_sql
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tallyhouse.sources.workspace import Workspace
 
@@ -19,20 +20,29 @@ from tallyhouse.sources.workspace import Workspace
 # stay separate records instead of becoming one giant field.
 MAX_LINES_PER_RECORD = 10_000
 
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _SPLIT = ["file_name", "split"]
 
 
-def read_lines(spark: SparkSession, path: object, work: Workspace | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: object, work: Workspace | None = None, skip: DataFrame | None = None
+) -> DataFrame:
     """``file_name, line_no, line_text``: a row for each header, record and empty line of the files at ``path``.
 
     ``path`` is a file, a folder or a pattern. If it ends in ``.parquet`` it is an archive that has this form already.
-    ``line_no`` gives the order within a file and has gaps. Every file has a row, even if it is empty.
+    ``line_no`` gives the order within a file and has gaps. Every file has a row, even if it is empty. Files whose
+    ``file_name`` is in ``skip`` need not be returned, and are not even opened unless they are in an archive.
     """
     if str(path).rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["csv_lines"]).parquet(str(path))
     work = work or Workspace(spark)
     text = spark.read.text(str(path), lineSep="\n")
     empty_line_per_file = literal_table(spark, [(name, -1, "") for name in _file_names(text)], SCHEMAS["csv_lines"])
+    if skip is not None:
+        empty_line_per_file = empty_line_per_file.join(skip, "file_name", "left_anti")
+        # No longer than the listing that it was made from.
+        wanted = [row.file_name for row in empty_line_per_file.collect()]
+        text = text.where(is_in_sql(_FILE_NAME, wanted))
     lines, spans_lines = _physical_lines(text, work)
     if spans_lines:
         lines = _join_continued_lines(work.save(_with_quote_state(lines)), work)
@@ -50,7 +60,7 @@ def _file_names(text: DataFrame) -> list[str]:
 def _physical_lines(text: DataFrame, work: Workspace) -> tuple[DataFrame, bool]:
     """The lines in order, each with its effect on the quote state, and whether any line leaves a quote open."""
     lines = text.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        f"{_FILE_NAME} AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",
         "value AS line_text",

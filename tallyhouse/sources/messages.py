@@ -27,8 +27,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the raw fields of each ``payload`` and validate them. Works on streams, and no payload can make it fail."""
     raw_fields = (f"members[{number}] AS {raw}" for number, raw in enumerate(RAW_COLUMNS))
     unpacked = evaluate_once(messages, *_payload_members())
-    unpacked = unpacked.selectExpr("* EXCEPT (members)", *raw_fields, "members IS NULL AS unreadable")
-    return validate(unpacked, is_unreadable="unreadable").drop("unreadable")
+    unpacked = unpacked.selectExpr("* EXCEPT (members)", *raw_fields, "members IS NULL AS is_unreadable")
+    return validate(unpacked).drop("is_unreadable")
 
 
 def decode_trusted(messages: DataFrame) -> DataFrame:

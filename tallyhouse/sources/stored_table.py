@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.membership import is_in_sql
 from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.tables import literal_table
@@ -113,9 +114,7 @@ class StoredTable:
     def _scan(self, paths: list[SharedPath], schema: StructType, only_days: Collection[str]) -> DataFrame:
         reader = self._folder.spark.read.schema(schema).option("basePath", str(self._folder))
         rows = reader.parquet(*map(str, paths)).selectExpr(*schema.names)
-        if only_days:
-            rows = rows.where(f"{self.partition_by} IN ({', '.join(f'DATE {day!r}' for day in only_days)})")
-        return rows
+        return rows.where(is_in_sql(self.partition_by, [*map(date.fromisoformat, only_days)])) if only_days else rows
 
     def _publish(self, rows: DataFrame, kept: list[dict], size_hint: float, token: str | None) -> int:
         piece, row_count = self._write(rows, in_folders=bool(self.partition_by) and size_hint >= MIN_ROWS_TO_PARTITION)

@@ -42,7 +42,8 @@ SCHEMAS = {
         reading double""",
 }
 
-_BYTES_PER_CORE = 32 * 1024 * 1024
+_FLUSH_BYTES_PER_CORE = 1024**3
+_BYTES_TO_OCCUPY_A_CORE = 32 * 1024**2
 
 
 class TableSource(Protocol):
@@ -71,12 +72,12 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream: the files it has now and any that are added, in no particular order."""
-        path = self.path(name)
-        # A stream takes a folder or a pattern, never one file; this pattern matches the table in either form.
-        rows = self.spark.readStream.schema(SCHEMAS[name]).parquet(str(self._folder / f"{{{name}.parquet}}"))
         cores = self.spark.sparkContext.defaultParallelism
-        too_few_splits = path.size() < cores * _BYTES_PER_CORE
-        return rows.repartition(cores) if too_few_splits else rows
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", cores * _FLUSH_BYTES_PER_CORE)
+        # A stream takes a folder or a pattern, never one file; this pattern matches the table in either form.
+        rows = reader.parquet(str(self._folder / f"{{{name}.parquet}}"))
+        has_too_few_row_groups = self.path(name).size() < cores * _BYTES_TO_OCCUPY_A_CORE
+        return rows.repartition(cores) if has_too_few_row_groups else rows
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

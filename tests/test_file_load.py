@@ -1,5 +1,6 @@
 """File loads from end to end: outcomes, audit records, restarts and loaders that run side by side."""
 
+import gzip
 import random
 from decimal import Decimal
 
@@ -11,11 +12,10 @@ from tallyhouse.plans.error_replay import replay_errors
 from tallyhouse.plans.file_load import load_files, open_batches
 from tallyhouse.plans.master_data import load_master_data
 from tallyhouse.reports.audit import load_reconciliation
-from tallyhouse.sources.csv_lines import read_lines
 from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import SCHEMAS, literal_table
-from tests.support import USERS, new_store, record, rows, transfer, values, write_files
+from tests.support import HEADER, USERS, new_store, record, rows, transfer, values, write_files
 
 COUNTERS = ("file_name", "total_rows", "approved_rows", "rejected_rows", "suspicious_cases", "process_status")
 
@@ -72,6 +72,15 @@ def test_a_file_is_loaded_once_and_a_forced_reload_approves_nothing(spark, tmp_p
     assert rows(load_files(store, files / "a.csv", reload=True), "load_id", "approved_rows") == [(2, 0)]
 
 
+def test_a_file_that_was_loaded_is_not_opened_again(spark, tmp_path):
+    store, files = new_store(spark, tmp_path), write_files(tmp_path / "in", {})
+    (files / "it's 1+${n}.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{record(1)}".encode()))
+    load_files(store, files)
+    # Corrupted on purpose: reading it would fail.
+    (files / "it's 1+${n}.csv.gz").write_bytes(b"no longer gzip")
+    assert values(load_files(store, write_files(files, {"new.csv": [record(2)]})), "file_name") == ["new.csv"]
+
+
 def test_all_or_nothing_outcomes(spark, tmp_path):
     store = new_store(spark, tmp_path, staged_transactions=[transfer(70)])
     files = {
@@ -119,7 +128,7 @@ def test_all_or_nothing_equals_loading_overlapping_files_one_by_one(spark, tmp_p
 def test_a_stopped_load_is_invisible_and_its_restart_keeps_the_ids(spark, tmp_path):
     store = new_store(spark, tmp_path)
     files = write_files(tmp_path / "in", {"a": [record(1)], "b": [record(1), record(2, sender=3)]})
-    batches = open_batches(store, read_lines(spark, files), files_per_batch=1)
+    batches = open_batches(store, files, files_per_batch=1)
     next(batches).commit()
     next(batches).write()
     batches.close()
@@ -135,7 +144,7 @@ def test_a_stopped_load_is_invisible_and_its_restart_keeps_the_ids(spark, tmp_pa
 def test_of_two_loaders_the_one_that_closes_later_gives_up_a_shared_id(spark, tmp_path):
     store = new_store(spark, tmp_path)
     slow_files = write_files(tmp_path / "slow", {"slow": [record(1, amount=1), record(2, amount=1)]})
-    batches = open_batches(store, read_lines(spark, slow_files))
+    batches = open_batches(store, slow_files)
     slow = next(batches)
     draft = slow.write()
     load_files(Store(spark, tmp_path), write_files(tmp_path / "fast", {"fast": [record(2, amount=2)]}))

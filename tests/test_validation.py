@@ -24,7 +24,7 @@ def parsed(spark, parser, texts):
 def validated(spark, has_surplus=False, **changes):
     schema = ", ".join(f"{column} string" for column in RAW_COLUMNS)
     records = literal_table(spark, [list({**SOUND, **changes}.values())], schema)
-    return validate(records, has_surplus=str(has_surplus)).withColumn("text", describe_faults()).first()
+    return validate(records.withColumn("has_surplus", F.lit(has_surplus))).withColumn("text", describe_faults()).first()
 
 
 @pytest.mark.parametrize(
