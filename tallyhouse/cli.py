@@ -24,6 +24,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.ledger import TRANSACTIONS
 from tallyhouse.sources.logs import read_json_logs
+from tallyhouse.sources.manifest import ConcurrentWriteError
 from tallyhouse.sources.messages import DEFAULT_TOPIC, encode_transactions
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.store import MART, WAREHOUSE, Store
@@ -42,12 +43,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     if options.run is list_queries:
         return list_queries()
-    return options.run(build_session(options.master), options) or 0
+    try:
+        return options.run(build_session(options.master), options) or 0
+    except (FileNotFoundError, FileExistsError, ConcurrentWriteError) as error:
+        raise SystemExit(f"tallyhouse: {error}") from error
 
 
 def init(spark: SparkSession, options: Namespace) -> None:
     """Create a store, with starter master data wherever its source tables have none."""
-    store = Store.create(spark, options.store, options.tables) if options.tables else Store(spark, options.store)
+    store = Store.create(spark, options.store, options.tables)
     missing = {name: rows for name, rows in starter_data(spark, datetime.now(UTC)).items() if name not in store}
     _print_master_loads(store, missing)
 

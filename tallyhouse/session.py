@@ -25,6 +25,7 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# These can only be chosen when a session is built.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,6 +33,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream repeats the same plans at every flush; with room for all of them, each is compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key from the skew join.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
 }
 
 

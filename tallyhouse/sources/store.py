@@ -23,8 +23,8 @@ _PARTITION_COLUMNS = {(WAREHOUSE, "transactions"): "transaction_date", (MART, "f
 
 def source_tables(spark: SparkSession, root: object) -> Tables:
     """The source tables of the store at ``root``."""
-    link = SharedPath(spark, root) / _HISTORY_LINK
-    return Tables(spark, link.read_text() if link.exists() else root)
+    link = _existing(spark, root) / _HISTORY_LINK
+    return Tables(spark, _existing(spark, link.read_text()) if link.exists() else root)
 
 
 class Store:
@@ -42,9 +42,14 @@ class Store:
         self.ledger = Ledger(self.root / "ledger", self.history)
 
     @classmethod
-    def create(cls, spark: SparkSession, root: object, tables_dir: object) -> Store:
-        """A new store that remembers the folder of source tables on which it builds."""
-        (SharedPath(spark, root) / _HISTORY_LINK).write_text(SharedPath(spark, tables_dir).absolute())
+    def create(cls, spark: SparkSession, root: object, tables_dir: object | None = None) -> Store:
+        """A new store. It remembers ``tables_dir``, the folder of source tables on which it builds, for good."""
+        folder = SharedPath(spark, root)
+        if tables_dir is not None:
+            if folder.names():
+                raise FileExistsError(f"Only an empty store can be given source tables: {root}")
+            (folder / _HISTORY_LINK).write_text(_existing(spark, tables_dir).absolute())
+        folder.make_folder()
         return cls(spark, root)
 
     @classmethod
@@ -70,3 +75,10 @@ class Store:
         if name in _MASTER_TABLES and (loaded := self.table(MASTER_DATA, name)).exists:
             return loaded.read()
         return self.history[name]
+
+
+def _existing(spark: SparkSession, path: object) -> SharedPath:
+    """A missing table counts as empty, so a mistyped folder must not pass for a store without data."""
+    if not (folder := SharedPath(spark, path)).exists():
+        raise FileNotFoundError(f"No such folder: {path}")
+    return folder

@@ -120,7 +120,7 @@ class StoredTable:
         piece, row_count = self._write(rows, in_folders=bool(self.partition_by) and size_hint >= MIN_ROWS_TO_PARTITION)
         state = {"schema": rows.schema.jsonValue(), "pieces": [*kept, piece] if row_count else kept, "token": token}
         if not self._manifest.write(state, replacing=self._version):
-            raise ConcurrentWriteError(str(self._folder))
+            raise ConcurrentWriteError(f"Another job has changed {self._folder}")
         self._version, self._state = self._version + 1, state
         return row_count
 

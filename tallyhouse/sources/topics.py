@@ -74,7 +74,9 @@ class Inbox:
 
     def read_stream(self, spark: SparkSession, flush_size: int) -> DataFrame:
         files = max(flush_size // self.rows_per_file, 1)
-        return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files).parquet(self.folder)
+        # By default Spark would silently ignore a file that is a week older than the newest one.
+        reader = spark.readStream.schema(self.schema).options(maxFilesPerTrigger=files, maxFileAge="36500d")
+        return reader.parquet(self.folder)
 
 
 class Outbox:

@@ -8,12 +8,14 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from tallyhouse.reports import activity
 from tallyhouse.reports import queries as reports
 from tallyhouse.risk import queries as risk
 from tallyhouse.risk.failure_model import FailureModel, evaluate
+from tallyhouse.risk.forecast import forecast_volume
 from tallyhouse.risk.segments import HABITS, segment_users
 from tallyhouse.risk.unusual import mark_for_review, unusual_payment_scores
 from tallyhouse.sources.store import Store
@@ -100,6 +102,14 @@ def test_forecast_beats_the_mean_training_day(spark, data_root, scale):
     assert error <= 0.75 * sum(abs(mean_day[currency] - actual) for currency, _, actual, _ in forecasts)
 
 
+def test_forecast_copes_with_currencies_that_were_never_used(spark):
+    transactions, _ = tables(spark, [transfer(day, at=NOW - timedelta(days=day)) for day in range(130)])
+    forecasts = forecast_volume(transactions, risk.FORECAST_HISTORY, risk.FORECAST_HORIZON)
+    for currency, _, actual, forecast in rows(forecasts):
+        assert actual == (currency == "USD")
+        assert forecast == pytest.approx(actual, abs=0.01)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_segments_explain_most_of_the_spread(spark, data_root, scale):
     segmented = rows(risk.user_segments(spark, data_root / scale))
@@ -120,6 +130,12 @@ def test_few_distinct_habits_get_a_segment_each(spark):
     assert sorted(row[-1] for row in set(rows(segmented, *HABITS, "segment"))) == [1, 2, 3]
 
 
+def test_a_centre_that_k_means_leaves_empty_is_put_to_use(spark, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda model: [np.zeros(4), np.full(4, 99.0)])
+    transfers = [transfer(100 * sender + number, sender, 10) for sender in range(1, 9) for number in range(sender)]
+    assert set(values(segment_users(*tables(spark, transfers)), "segment")) == {1, 2, 3, 4, 5}
+
+
 def test_planted_oddities_outscore_every_habitual_payment(spark):
     draw = random.Random(4)
     habitual = [

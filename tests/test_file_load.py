@@ -141,6 +141,17 @@ def test_a_stopped_load_is_invisible_and_its_restart_keeps_the_ids(spark, tmp_pa
     assert [restarted[table].count() for table in (TRANSACTIONS, ERRORS, VIOLATIONS)] == [2, 1, 1]
 
 
+def test_a_restart_with_more_rules_keeps_its_load_id_and_has_room_for_their_flags(spark, tmp_path):
+    files = write_files(tmp_path / "in", {"a": [record(1, sender=3, amount=20000)]})
+    for stopped in open_batches(new_store(spark, tmp_path, validation_rules=[]), files):
+        stopped.write()
+    store = new_store(spark, tmp_path)
+    load_files(store, write_files(tmp_path / "other", {"b": [record(2, sender=3)]}))
+    load_files(store, files)
+    assert values(store[VIOLATIONS], "load_id") == [1, 1, 2]
+    assert len(set(values(store[VIOLATIONS], "flag_id"))) == 3
+
+
 def test_of_two_loaders_the_one_that_closes_later_gives_up_a_shared_id(spark, tmp_path):
     store = new_store(spark, tmp_path)
     slow_files = write_files(tmp_path / "slow", {"slow": [record(1, amount=1), record(2, amount=1)]})

@@ -69,6 +69,14 @@ def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_
     assert rows(table.read()) == merged
 
 
+def test_a_store_refuses_a_missing_folder_and_a_change_of_history(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Store(spark, tmp_path / "store")
+    Store.create(spark, tmp_path / "store", tables_dir=tmp_path)
+    with pytest.raises(FileExistsError):
+        Store.create(spark, tmp_path / "store", tables_dir=tmp_path)
+
+
 def test_only_superseded_data_is_listed_as_unused(spark, tmp_path):
     store = Store(spark, tmp_path)
     table = store.table(MART, "numbers")
