@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import kernels
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.workspace import Workspace
 
 # About as many edges as a task is ever asked to hold.
@@ -45,7 +46,8 @@ def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int
     labels = mergers.pop()
     for earlier in reversed(mergers):
         later = labels.selectExpr("node AS label", "label AS later")
-        labels = work.save(earlier.join(later, "label", "left").selectExpr("node", "coalesce(later, label) AS label"))
+        merged = salted_join(earlier, later, "label", spread_by="node", how="left")
+        labels = work.save(merged.selectExpr("node", "coalesce(later, label) AS label"))
     return labels
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.incremental import Increment, catch_up
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.refresh import Strategy, build_mart, update_table
 from tallyhouse.plans.warehouse import derive_warehouse, warehouse_transactions
 from tallyhouse.sources.store import WAREHOUSE, Store
@@ -25,8 +26,8 @@ def warehouse_runs(store: Store, run_times: Sequence[datetime]) -> Iterator[Incr
     for run_no, run_time in enumerate([*run_times, None], start=1):
         seen = everything
         if run_time is not None:
-            started = store["loading_processes"].where(F.col("start_time") < run_time)
-            seen = everything.join(started, "load_id", "left_semi").select(everything.columns)
+            started = store["loading_processes"].where(F.col("start_time") < run_time).select("load_id")
+            seen = salted_join(everything, started, "load_id", spread_by="tx_id").select(everything.columns)
         yield update_table(table, seen.withColumn("run_no", F.lit(run_no)), Strategy.INCREMENTAL)
 
 

@@ -10,6 +10,7 @@ from tallyhouse.operators.graph.cycles import strong_components
 from tallyhouse.operators.graph.rank import page_rank
 from tallyhouse.operators.graph.search import nearest_start
 from tallyhouse.operators.rules import is_listed
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.workspace import Workspace
 
 
@@ -24,7 +25,7 @@ class PaymentNetwork:
     def components(self) -> DataFrame:
         """Each user's group of users linked by payments in either direction, named after its lowest id."""
         labels = connected_components(self._edges, self._work)
-        return labels.join(self._work.save(describe_groups(labels)), "label").selectExpr(
+        return salted_join(labels, self._work.save(describe_groups(labels)), "label", spread_by="node").selectExpr(
             "node AS user_id", "first_node AS component_id", "size AS component_size"
         )
 
@@ -34,7 +35,7 @@ class PaymentNetwork:
         inside = label_ends(self._edges, labels).where("src_label = dst_label")
         payments = inside.groupBy(F.expr("src_label AS label")).agg(F.expr("sum(weight) AS ring_payments"))
         rings = self._work.save(describe_groups(labels).where("size > 1").join(payments, "label"))
-        return labels.join(rings, "label").selectExpr(
+        return salted_join(labels, rings, "label", spread_by="node").selectExpr(
             "node AS user_id", "first_node AS ring_id", "size AS ring_size", "ring_payments"
         )
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import parties, prefilter
+from tallyhouse.operators import parties, prefilter, skew
 from tallyhouse.session import build_session
 from tests.support import settings
 
@@ -36,6 +36,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Makes small data take the paths of large data: several partitions, and no join broadcast for its size."""
     monkeypatch.setattr(parties, "MAX_BROADCAST_USERS", 0)
     monkeypatch.setattr(prefilter, "MAX_HASHES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, large):
         yield

@@ -1,4 +1,4 @@
-"""Distributed numbering, running totals, pages and the key prefilter."""
+"""Distributed numbering, running totals, pages, the id prefilter and the salted join."""
 
 import random
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import prefilter, ranking
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.tables import literal_table
 from tests.support import rows, values
 
@@ -60,3 +61,12 @@ def test_prefilter_never_loses_a_match(spark, monkeypatch, max_hashes, max_words
     kept = values(prefilter.IdBatch.of(table.where("id % 50 = 0")).candidates_in(table), "id")
     assert set(range(0, 50_000, 50)) <= set(kept)
     assert len(kept) == len(set(kept)) <= most_kept
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
+    facts = spark.range(4000).selectExpr("id", "nullif(if(id % 4 = 0, id % 400, 7), 0) AS key")
+    table = spark.range(300).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(facts, table, "key", spread_by="id", how=how)
+    assert rows(joined) == rows(facts.join(table, "key", how))
+    assert len({task for key, task in rows(joined, "key", "spark_partition_id()") if key == 7}) >= 3
