@@ -111,8 +111,8 @@ def load_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a file load with rows written but not closed, restart it, and return what is stored."""
     store, files = Store.trial(spark, data_dir), _incoming_files(spark, data_dir)
-    half_of_them = (store["csv_lines"].select("file_name").distinct().count() + 1) // 2
-    for batch_no, intake in enumerate(file_load.open_batches(store, files, files_per_batch=half_of_them)):
+    all_but_the_last_tenth = store["csv_lines"].select("file_name").distinct().count() * 9 // 10
+    for batch_no, intake in enumerate(file_load.open_batches(store, files, files_per_batch=all_but_the_last_tenth)):
         if batch_no == 0:
             intake.commit()
         else:

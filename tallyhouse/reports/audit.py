@@ -77,26 +77,22 @@ def suspicious_details(violations: DataFrame, page_size: int = PAGE_SIZE) -> Dat
 
 def master_data_listing(tables: TableSource) -> DataFrame:
     """The entries of the five master lists in one table."""
-    users = tables["app_users"]
+
+    def entries(title: str, rows: DataFrame, key: str, name: str, detail: str, *own_columns: str) -> DataFrame:
+        shared = f"'{title}' AS list_name", f"string({key}) AS entry_id", f"{name} AS entry_name", f"{detail} AS detail"
+        return rows.selectExpr(*shared, *own_columns)
+
+    users, systems = tables["app_users"], tables["source_systems"]
+    statuses = transaction_statuses(users.sparkSession)
     rule_columns = "params", "violation_severity", "active", "created_at", "updated_at"
-    lists = {
-        "users": (users, "user_id", "first_name", "last_name", "date_of_birth", "sex"),
-        "currencies": (tables["currencies"], "currency_id", "currency_code", "currency_name"),
-        "rules": (tables["validation_rules"], "rule_id", "rule_type", "rule_description", *rule_columns),
-        "source_systems": (tables["source_systems"], "source_system_id", "source_system_name", "NULL", "created_at"),
-        "statuses": (transaction_statuses(users.sparkSession), "transaction_status_id", "transaction_status", "NULL"),
-    }
-    entries = [
-        rows.selectExpr(
-            f"'{title}' AS list_name",
-            f"string({key}) AS entry_id",
-            f"{name} AS entry_name",
-            f"{detail} AS detail",
-            *rest,
-        )
-        for title, (rows, key, name, detail, *rest) in lists.items()
+    lists = [
+        entries("users", users, "user_id", "first_name", "last_name", "date_of_birth", "sex"),
+        entries("currencies", tables["currencies"], "currency_id", "currency_code", "currency_name"),
+        entries("rules", tables["validation_rules"], "rule_id", "rule_type", "rule_description", *rule_columns),
+        entries("source_systems", systems, "source_system_id", "source_system_name", "NULL", "created_at"),
+        entries("statuses", statuses, "transaction_status_id", "transaction_status", "NULL"),
     ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lists)
 
 
 def load_reconciliation(
@@ -118,22 +114,18 @@ def load_reconciliation(
 def channel_reconciliation(
     file_records: DataFrame, messages: DataFrame, stored: DataFrame, work: Workspace
 ) -> DataFrame:
-    """The transaction ids that occur more than once, as a harmless resend or as a conflict of different contents."""
-    from_files = file_records.selectExpr(*TRANSACTION_COLUMNS, "false AS is_message")
-    incoming = IdBatch.saved(from_files.union(messages.selectExpr(*TRANSACTION_COLUMNS, "true")), work)
-    origins = {
-        "file_records": incoming.rows.where("NOT is_message"),
-        "messages": incoming.rows.where("is_message"),
-        # Stored ids are unique, so only those that arrive again can occur twice.
-        "stored_rows": incoming.candidates_in(stored),
-    }
-    return (
-        count_by_origin(origins, *TRANSACTION_COLUMNS)
-        .groupBy("transaction_id")
-        .agg(*(F.sum(origin).alias(origin) for origin in origins), F.expr("count(*) AS versions"))
-        .where("file_records + messages + stored_rows > 1")
-        .selectExpr("*", "if(versions = 1, 'resent', 'conflict') AS verdict")
-    )
+    """The transaction ids that occur more than once, as a harmless resend or as a conflict of different contents.
+
+    Occurrences are counted by id alone. Contents are compared only for the few ids that turn out to recur.
+    """
+    incoming = {"file_records": file_records, "messages": messages}
+    origins = {name: work.save(rows.select(*TRANSACTION_COLUMNS)) for name, rows in incoming.items()}
+    origins["stored_rows"] = stored.select(*TRANSACTION_COLUMNS)
+    recurring = IdBatch.saved(count_by_origin(origins, "transaction_id").where(f"{' + '.join(origins)} > 1"), work)
+    contents = recurring.candidates_in(reduce(DataFrame.union, origins.values())).distinct()
+    versions = contents.groupBy("transaction_id").agg(F.expr("count(*) AS versions"))
+    verdict = "if(versions = 1, 'resent', 'conflict') AS verdict"
+    return recurring.rows.join(versions, "transaction_id").selectExpr("*", verdict)
 
 
 def load_health(loads: DataFrame, source_systems: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import floor_div, micros
 from tallyhouse.functions.money import TOTAL_TYPE, total
+from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.operators.ranking import SortedTable, SumOf
 from tallyhouse.operators.rules import Rule, amount_above, apply_rules
 from tallyhouse.sources.workspace import Workspace
@@ -23,7 +24,7 @@ def rescreen(transactions: DataFrame, rules: Sequence[Rule], logged: DataFrame)
     earlier = (
         logged.selectExpr("transaction_id", f"CASE {rule_type} END AS rule_type", "1 AS flags", "NULL AS rule_no")
         .where("rule_type IS NOT NULL")
-        .join(transactions.select("transaction_id"), "transaction_id")
+        .join(IdBatch.of(logged).candidates_in(transactions), "transaction_id", "left_semi")
     )
     today = apply_rules(transactions, rules).selectExpr("transaction_id", "rule_type", "0 AS flags", "rule_no")
     severities = F.lit([rule.severity for rule in rules]).cast("array<string>")

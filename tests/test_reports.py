@@ -83,6 +83,11 @@ def test_drilling_down_to_a_chosen_sender(spark, store):
     assert rows(drilled) == [("selected", date(2025, 3, 1), "First3 Last3", 1, 0)]
 
 
+def test_an_id_that_is_stored_twice_is_reconciled_too(spark, tmp_path):
+    new_store(spark, tmp_path, staged_transactions=[transfer(1), (9, *transfer(1, amount=11)[1:]), transfer(2)])
+    assert rows(queries.channel_reconciliation(spark, tmp_path)) == [("tx1", 0, 0, 2, 2, "conflict")]
+
+
 def test_rates_allow_for_resets_copies_and_unusable_readings(spark):
     readings = [(0, 5.0), (10, 10.0), (30, 40.0), (30, 40.0), (40, float("nan")), (45, None), (60, 20.0), (90, 50.0)]
     samples = [(NOW + timedelta(seconds=second), "m", "job", "one", None, None, value) for second, value in readings]

@@ -65,7 +65,8 @@ def test_a_failed_flush_is_finished_by_the_restart(spark, tmp_path, monkeypatch,
     fail_once(monkeypatch, owner, method, after=after)
     with pytest.raises(StreamingQueryException, match="staged by the test"):
         run()
-    run()
+    for _ in ("restart", "restart with nothing new"):
+        run()
 
     assert rows(store[TRANSACTIONS], "transaction_id", "msg_offset", "load_id") == [("tx1", 9, 1), ("tx2", 7, 2)]
     assert rows(store[ERRORS], "msg_offset", "line_number", "outcome") == [
