@@ -127,7 +127,7 @@ def run_query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query. Jobs are only tried out: the store is not changed."""
     query = named_queries()[options.name]
     given = {name: value for name, value in vars(options).items() if value is not None}
-    settings = {name: given[name] for name in ("as_of", "page_no", "page_size", "sender") if name in given}
+    settings = {name: given[name] for name in ("as_of", "page_no", "page_size", "sender", "files") if name in given}
     if filters := {field.name: given[field.name] for field in fields(Selection) if field.name in given}:
         settings["selection"] = Selection(**filters)
     accepted = inspect.signature(query).parameters.keys()
@@ -211,6 +211,7 @@ def _parser() -> ArgumentParser:
 
     query = command("query", run_query, _as_of_option, _filter_options, _result_options)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("--files", help="the CSV files for a query on incoming files")
     command("sql", run_sql, _as_of_option, _result_options).add_argument("statement")
     command("unused", list_unused)
     commands.add_parser("list", help=_summary(list_queries)).set_defaults(run=list_queries)

@@ -1,6 +1,7 @@
 """The batch jobs as named queries: functions of a session and a data folder that return the job's result.
 
-A job that writes does so in a trial store, so the data folder is never changed.
+A job that writes does so in a trial store, so the data folder is never changed. The incoming files are the CSV files
+at ``files``, or by default those in the data folder's archive.
 """
 
 from collections.abc import Sequence
@@ -32,11 +33,11 @@ from tallyhouse.plans.mart import FACT, derive_mart, open_mart, stored_mart
 from tallyhouse.plans.master_data import load_master_data
 from tallyhouse.plans.refresh import refresh, replace_tables
 from tallyhouse.plans.warehouse import derive_warehouse, open_warehouse, warehouse_transactions
+from tallyhouse.session import configure
 from tallyhouse.sources.csv_files import parse_records, write_csv
 from tallyhouse.sources.csv_lines import read_lines
 from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS
 from tallyhouse.sources.messages import decode_trusted, encode_transactions
-from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.store import MART, MASTER_DATA, WAREHOUSE, Store, source_tables
 from tallyhouse.sources.topics import Outbox
 from tallyhouse.sources.workspace import Workspace
@@ -54,70 +55,71 @@ _AUDIT_COLUMNS = (
 )
 
 
-def csv_read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_read_records(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """The incoming files' records as untyped text, bound by each file's own header and numbered in file order."""
-    return parse_records(Store(spark, data_dir)["csv_lines"])
+    return parse_records(_incoming_lines(spark, data_dir, files))
 
 
-def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_records(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Every incoming file record with its typed fields and all of its faults."""
-    records = file_load.validated_records(Store(spark, data_dir)["csv_lines"])
+    records = file_load.validated_records(_incoming_lines(spark, data_dir, files))
     return records.select(*FILE_POSITION, *TRANSACTION_COLUMNS, "faults", "is_valid")
 
 
-def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_integrity(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """For each valid file record, whether it would be stored, or else the constraint that it breaks."""
     store, work = Store(spark, data_dir), Workspace(spark)
-    lines = store["csv_lines"]
+    lines = _incoming_lines(spark, data_dir, files)
     records = file_load.records_in_order(lines, file_load.plan_loads(file_load.count_records(lines), work).loads)
     valid = records.where("is_valid").drop(*RAW_COLUMNS, "amount", "currency", "tx_time", "tx_status")
     judged = integrity.check_integrity(valid, store["app_users"], store[TRANSACTIONS], work)
     return judged.select(*FILE_POSITION, "transaction_id", "outcome")
 
 
-def flag_suspicious(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_suspicious(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Every violation of a configured rule by a valid file record."""
     store = Store(spark, data_dir)
-    valid = file_load.validated_records(store["csv_lines"]).where("is_valid")
+    valid = file_load.validated_records(_incoming_lines(spark, data_dir, files)).where("is_valid")
     flags = apply_rules(valid, load_rules(store["validation_rules"]))
     return flags.select(*FILE_POSITION, "rule_type", "transaction_id", "violation_reason", "violation_severity")
 
 
-def incoming_quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def incoming_quality_failures(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """The incoming file records that fail a data test, before anything is loaded."""
     store = Store(spark, data_dir)
-    return incoming_failures(parse_records(store["csv_lines"]), store["app_users"])
+    return incoming_failures(parse_records(_incoming_lines(spark, data_dir, files)), store["app_users"])
 
 
-def csv_load_valid_report_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_valid_report_invalid(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Load the incoming files, storing good records and logging bad ones; returns each file's audit record."""
-    return file_load.load_files(Store.trial(spark, data_dir), _incoming_files(spark, data_dir)).select(*_AUDIT_COLUMNS)
+    audit = file_load.load_files(Store.trial(spark, data_dir), _incoming_files(spark, data_dir, files))
+    return audit.select(*_AUDIT_COLUMNS)
 
 
-def csv_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_all_or_nothing(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Load the incoming files so that one bad record rejects its whole file; returns each file's audit record."""
     store = Store.trial(spark, data_dir)
-    audit = file_load.load_files(store, _incoming_files(spark, data_dir), LoadMode.ALL_OR_NOTHING)
+    audit = file_load.load_files(store, _incoming_files(spark, data_dir, files), LoadMode.ALL_OR_NOTHING)
     return audit.select(*_AUDIT_COLUMNS)
 
 
-def load_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_error_log(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Load the incoming files and return the rejected records as the error log holds them."""
     store = Store.trial(spark, data_dir)
-    file_load.load_files(store, _incoming_files(spark, data_dir))
+    file_load.load_files(store, _incoming_files(spark, data_dir, files))
     return store.ledger.added(ERRORS).select(*FILE_POSITION, *RAW_COLUMNS, "error_type", "error_text")
 
 
-def csv_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_restart(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """A recovery drill: stop a file load with rows written but not closed, restart it, and return what is stored."""
-    store, files = Store.trial(spark, data_dir), _incoming_files(spark, data_dir)
-    all_but_the_last_tenth = store["csv_lines"].select("file_name").distinct().count() * 9 // 10
-    for batch_no, intake in enumerate(file_load.open_batches(store, files, files_per_batch=all_but_the_last_tenth)):
+    store, path = Store.trial(spark, data_dir), _incoming_files(spark, data_dir, files)
+    all_but_the_last_tenth = read_lines(spark, path).select("file_name").distinct().count() * 9 // 10
+    for batch_no, intake in enumerate(file_load.open_batches(store, path, files_per_batch=all_but_the_last_tenth)):
         if batch_no == 0:
             intake.commit()
         else:
             intake.write()
-    file_load.load_files(store, files)
+    file_load.load_files(store, path)
     return store.ledger.added(TRANSACTIONS).select(*TRANSACTION_COLUMNS, "tx_id", "load_id", *FILE_POSITION)
 
 
@@ -237,7 +239,7 @@ def warehouse_late_catch_up(
     return backfill.recover_late_rows(Store.trial(spark, data_dir), run_times)
 
 
-def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_upsert(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Merge the incoming files into the warehouse as corrections, an id's last record winning; returns the table."""
     store = Store.trial(spark, data_dir)
     table = store.table(WAREHOUSE, "transactions")
@@ -245,7 +247,7 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     # Spark applies the limit of one row per id before the shuffle too, so a flood of copies stays spread out.
     latest_first = Window.partitionBy("transaction_id").orderBy(*map(F.desc, FILE_POSITION))
     corrections = (
-        file_load.validated_records(store["csv_lines"])
+        file_load.validated_records(_incoming_lines(spark, data_dir, files))
         .where("is_valid")
         .withColumn("age", F.row_number().over(latest_first))
         .where("age = 1")
@@ -255,8 +257,12 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("tx_id", "load_id")
 
 
-def _incoming_files(spark: SparkSession, data_dir: str) -> SharedPath:
-    return source_tables(spark, data_dir).path("csv_lines")
+def _incoming_files(spark: SparkSession, data_dir: str, files: str | None) -> str:
+    return files or str(source_tables(spark, data_dir).path("csv_lines"))
+
+
+def _incoming_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    return read_lines(configure(spark), _incoming_files(spark, data_dir, files))
 
 
 def _build_mart_tables(store: Store, as_of: datetime, *names: str) -> Layer:

@@ -25,6 +25,7 @@ def test_from_an_empty_store_to_a_report(spark, tmp_path, capsys):
     assert "currencies: 5 rows stored" in run("init")
     assert "app_users: 10 rows stored" in run("load-master-data", tmp_path / "master")
     files = write_files(tmp_path / "in", {"a.csv": [record(1), record(2, sender=0)]})
+    assert "Sender 0 should be" in run("query", "load_error_log", "--files", files)
     assert "completed_errors_detected" in run("load-files", files)
     run("load-stream", "--inbox", tmp_path / "inbox", "--live-totals")
     assert "test_mart: done" in run("refresh", "--as-of", "2025-03-16")

@@ -40,6 +40,14 @@ def test_a_published_mart_gives_the_same_reports(spark, data_dir, published, nam
     assert_matches_sql(QUERIES[name](spark, published), data_dir, sql_twin(name))
 
 
+def test_real_files_read_like_their_archive(spark, data_dir, tmp_path):
+    contents = "SELECT file_name, string_agg(line_text, chr(13) || chr(10) ORDER BY line_no) FROM csv_lines GROUP BY 1"
+    for name, text in duck(data_dir, contents).fetchall():
+        (tmp_path / name).write_bytes(text.encode())
+    records = QUERIES["csv_read_records"](spark, data_dir, files=str(tmp_path))
+    assert_matches_sql(records, data_dir, sql_twin("csv_read_records"))
+
+
 def test_load_error_log(spark, data_dir):
     errors = QUERIES["load_error_log"](spark, data_dir)
     assert_matches_sql(errors.drop("error_text"), data_dir, sql_twin("rejected_file_records"))
