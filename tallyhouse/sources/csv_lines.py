@@ -45,7 +45,8 @@ def read_lines(
         text = text.where(is_in_sql(_FILE_NAME, wanted))
     lines, spans_lines = _physical_lines(text, work)
     if spans_lines:
-        lines = _join_continued_lines(work.save(_with_quote_state(lines)), work)
+        mended = _join_continued_lines(work.save(_with_quote_state(lines.where("needs_mending"))), work)
+        lines = lines.where("NOT needs_mending").select(mended.columns).union(mended)
     without_ending = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text) AS line_text"
     return lines.selectExpr("file_name", "line_no", without_ending).unionByName(empty_line_per_file)
 
@@ -58,7 +59,10 @@ def _file_names(text: DataFrame) -> list[str]:
 
 
 def _physical_lines(text: DataFrame, work: Workspace) -> tuple[DataFrame, bool]:
-    """The lines in order, each with its effect on the quote state, and whether any line leaves a quote open."""
+    """The lines in order, each with its effect on the quote state, and whether any line leaves a quote open.
+
+    ``needs_mending`` marks the lines of the files in which one does.
+    """
     lines = text.selectExpr(
         f"{_FILE_NAME} AS file_name",
         "_metadata.file_block_start AS split",
@@ -72,7 +76,8 @@ def _physical_lines(text: DataFrame, work: Workspace) -> tuple[DataFrame, bool]:
     )
     # Saved, because a second scan might cut the files differently and number the lines anew.
     lines, measured = work.save_measured(lines, spans_lines=F.bool_or("from_outside"))
-    starts = work.save(lines.groupBy(*_SPLIT).agg(F.min("serial").alias("first_serial")))
+    needs_mending = F.expr("bool_or(bool_or(from_outside)) OVER (PARTITION BY file_name) AS needs_mending")
+    starts = work.save(lines.groupBy(*_SPLIT).agg(F.min("serial").alias("first_serial"), needs_mending))
     # A split of n bytes yields at most n + 1 lines, so twice its start leaves room for all earlier splits.
     numbered = lines.join(starts, _SPLIT).withColumn("line_no", F.expr("2 * split + serial - first_serial"))
     return numbered.drop("serial", "first_serial"), bool(measured["spans_lines"])
