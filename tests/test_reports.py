@@ -7,12 +7,13 @@ import pytest
 
 from tallyhouse.functions.dates import Period
 from tallyhouse.operators.counters import counter_rates
+from tallyhouse.plans.file_load import load_files
 from tallyhouse.plans.mart import open_mart
 from tallyhouse.plans.warehouse import open_warehouse
 from tallyhouse.reports import datasets, logs, queries, users
 from tallyhouse.reports.filters import Selection
 from tallyhouse.sources.tables import SCHEMAS, literal_table
-from tests.support import NOW, new_store, rows, transfer, values
+from tests.support import NOW, new_store, record, rows, transfer, values, write_files
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,16 @@ def test_drilling_down_to_a_chosen_sender(spark, store):
     assert rows(drilled) == [("selected", date(2025, 3, 1), "First3 Last3", 1, 0)]
 
 
+def test_audit_reports_show_what_the_stores_own_loads_wrote(spark, tmp_path):
+    files = write_files(tmp_path / "in", {"a.csv": [record(1, sender=3), record(2, amount=0)]})
+    load_files(new_store(spark, tmp_path, source_systems=[(1, "Files", NOW)]), files)
+    assert rows(queries.load_details(spark, tmp_path), "source_system_name", "approved_rows") == [("Files", 1)]
+    assert rows(queries.error_details(spark, tmp_path), "line_number", "raw_amount") == [("3", "0")]
+    assert values(queries.suspicious_details(spark, tmp_path), "violation_severity") == ["critical"]
+    assert rows(queries.rejection_causes(spark, tmp_path)) == [("Files", "amount", 1, 1)]
+    assert values(queries.load_health_daily(spark, tmp_path), "rejection_rate") == [0.5]
+
+
 def test_an_id_that_is_stored_twice_is_reconciled_too(spark, tmp_path):
     new_store(spark, tmp_path, staged_transactions=[transfer(1), (9, *transfer(1, amount=11)[1:]), transfer(2)])
     assert rows(queries.channel_reconciliation(spark, tmp_path)) == [("tx1", 0, 0, 2, 2, "conflict")]
