@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int
     while edge_count or not mergers:
         tasks = task_count(edges.sparkSession, edge_count, edges_per_task)
         lots = (f"xxhash64({end}, {len(mergers)}) AS {end}_lot" for end in ("src", "dst"))
-        shares = edges.repartition(tasks, "src", "dst").selectExpr("src", "dst", *lots)
+        shares = edges.repartition(tasks, "src", "dst") if tasks > 1 else edges.repartition(1)
+        shares = shares.selectExpr("src", "dst", *lots)
         candidates = shares.mapInArrow(kernels.elect_leaders, "node bigint, leader bigint, lot bigint")
         mergers.append(work.save(candidates.groupBy("node").agg(F.expr("min_by(leader, lot) AS label"))))
         if tasks == 1:
@@ -53,8 +54,8 @@ def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int
 
 def label_ends(edges: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``src_label`` and ``dst_label``."""
-    for end in ("src", "dst"):
-        edges = edges.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end, how)
+    for end, other_end in (("src", "dst"), ("dst", "src")):
+        edges = salted_join(edges, labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end, other_end, how)
     return edges
 
 

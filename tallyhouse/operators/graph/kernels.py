@@ -22,16 +22,20 @@ def elect_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     nodes, first_use, ends = np.unique(ends, return_index=True, return_inverse=True)
     by_lot = np.argsort(lots[first_use], kind="stable")
     nodes, lots = nodes[by_lot], lots[first_use][by_lot]
-    left, right = np.argsort(by_lot)[ends].reshape(2, -1)
+    leader = lowest_connected(len(nodes), *np.argsort(by_lot)[ends].reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "leader": nodes[leader], "lot": lots[leader]})
+
 
-    leader = np.arange(len(nodes))
+def lowest_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number that the edges between ``left`` and ``right`` connect each to."""
+    leader = np.arange(node_count)
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
         while (leader[leader] != leader).any():
             leader = leader[leader]
         left, right = leader[left], leader[right]
-    yield pa.record_batch({"node": nodes, "leader": nodes[leader], "lot": lots[leader]})
+    return leader
 
 
 def finish_search(edges: pa.Table) -> pa.Table:

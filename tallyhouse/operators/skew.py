@@ -1,10 +1,12 @@
-"""A lookup join that spreads hot keys by itself.
+"""Joins that spread hot keys by themselves.
 
 Adaptive execution splits a partition that has too many *bytes*. Narrow rows that share a key compress so well that it
 can overlook them, so joins of such rows are salted here instead.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.workspace import Workspace
@@ -31,3 +33,31 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
 
     spread = salted(rows, f"pmod(xxhash64({spread_by}), _slices)")
     return spread.join(salted(table, "explode(sequence(0, _slices - 1))"), [key, "_salt"], how).drop("_salt")
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Like :func:`salted_join`, but as one lazy plan that counts and broadcasts nothing.
+
+    Every key is divided into slices by the hash of ``spread_by``, and the table's row is copied only to the slices that
+    have rows: one for a rare key, and one per shuffle partition for a hot one.
+    """
+    spread = _in_slices(rows, spread_by)
+    copies = spread.select(key, "_salt").distinct().join(table, key)
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: str) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without bringing a group's rows to one task.
+
+    Each total is SQL that calls ``min``, ``max`` or ``sum``. Rows with a null key get nulls. The rows are read twice.
+    """
+    spread = _in_slices(rows, spread_by)
+    of_slices = spread.groupBy(*keys, "_salt").agg(*(F.expr(total).alias(name) for name, total in totals.items()))
+    group = Window.partitionBy(*keys)
+    merged = {name: F.call_function(total.partition("(")[0], F.col(name)).over(group) for name, total in totals.items()}
+    return spread.join(of_slices.withColumns(merged), [*keys, "_salt"], "left").drop("_salt")
+
+
+def _in_slices(rows: DataFrame, spread_by: str) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {partitions}))"))
