@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import decode_ids, encode_texts
+from tallyhouse.llm.embedding_dedup import find_near_duplicates
 from tallyhouse.llm.jaccard import jaccard_join
+from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.mixing import plan_mixture, repeating_weights, word_count
 from tallyhouse.llm.pieces import tokenizer_file
 from tallyhouse.llm.quality import assess_quality
 from tallyhouse.llm.sharding import assign_shards, group_links, stored_size
 from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.llm.web_archives import read_index, read_records, resolve_revisits, write_archives
 from tallyhouse.sources.workspace import Workspace
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -34,6 +37,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each license notice with its coverage and span, and a row of nulls for each document that has none."""
+    scanned = scan_licenses(corpus_table(spark, data_dir, "documents"))
+    return scanned.selectExpr("doc_id", "inline_outer(matches) AS (license, coverage, span_start, span_end)")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of texts that share 90% of their three-word shingles, and its number of such links."""
     return jaccard_join(corpus_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
@@ -64,6 +73,22 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", "int(NULL) AS grown_shard")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives; returns each one's record type and its payload's size and digest as read back."""
+    work = Workspace(spark)
+    write_archives(corpus_table(spark, data_dir, "pages"), work / "archives", min_revisit_bytes=100)
+    facts = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
+    records = read_records(read_index(spark, work / "archives")).withColumns(facts)
+    records = work.save(records.select("page_id", "record_type", "record_id", "refers_to", *facts))
+    resolved = resolve_revisits(records, *facts)
+    return resolved.selectExpr("page_id", *facts, "record_type", "original_page_id AS refers_to")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.93 within its label, its class, and whether it is the one to keep."""
+    return find_near_duplicates(corpus_table(spark, data_dir, "embeddings"), threshold=0.93, within="label")
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it is too short or repetitive, and the verdict of all rules."""
     judged = assess_quality(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
