@@ -14,6 +14,8 @@ from tallyhouse.sources.workspace import Workspace
 EDGES_PER_TASK = 1_000_000
 # Splitting fewer edges than this over several tasks costs more than it gains.
 _EDGES_WORTH_A_TASK = 20_000
+# Each end of an edge, with the other end, by which a hub's edges are spread.
+_ENDS = (("src", "dst"), ("dst", "src"))
 
 
 def task_count(spark: SparkSession, edge_count: int, edges_per_task: int = EDGES_PER_TASK) -> int:
@@ -54,11 +56,21 @@ def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int
 
 def label_ends(edges: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``src_label`` and ``dst_label``."""
-    for end, other_end in (("src", "dst"), ("dst", "src")):
-        edges = salted_join(edges, labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end, other_end, how)
+    node_count = labels.count()
+    for end, other_end in _ENDS:
+        of_end = labels.selectExpr(f"node AS {end}", f"label AS {end}_label")
+        edges = salted_join(edges, of_end, end, other_end, how, node_count)
     return edges
 
 
+def with_both_ends_in(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``src, dst`` of the edges between the given nodes."""
+    node_count = nodes.count()
+    for end, other_end in _ENDS:
+        edges = salted_join(edges, nodes.selectExpr(f"node AS {end}"), end, other_end, "left_semi", node_count)
+    return edges.select("src", "dst")
+
+
 def describe_groups(labels: DataFrame) -> DataFrame:
     """``label, first_node, size`` of each group of nodes."""
     return labels.groupBy("label").agg(F.expr("min(node) AS first_node"), F.expr("count(*) AS size"))
@@ -79,11 +91,11 @@ class Pieces:
 def split_by_size(edges: DataFrame, work: Workspace, edges_per_task: int) -> Pieces:
     """Separate the components that single tasks can finish from those that still need the cluster."""
     edges, edge_count = work.save_counted(edges.select("src", "dst"))
-    if edge_count <= edges_per_task:
-        return Pieces(edges.selectExpr("*", "0 AS pack"), None)
-    labels = connected_components(edges, work, edges_per_task)
-    edges = work.save(edges.join(labels.selectExpr("node AS src", "label AS component"), "src"))
+    components = connected_components(edges, work, edges_per_task).selectExpr("node AS src", "label AS component")
+    edges = work.save(salted_join(edges, components, "src", spread_by="dst"))
     too_large, large_count = work.save_counted(edges.groupBy("component").count().where(f"count > {edges_per_task}"))
-    pack = f"pmod(hash(component), {math.ceil(4 * edge_count / edges_per_task)}) AS pack"
-    packed = edges.join(too_large, "component", "left_anti").selectExpr("src", "dst", pack)
-    return Pieces(packed, work.save(edges.join(too_large, "component", "left_semi")) if large_count else None)
+    pack = f"pmod(hash(component), {4 * task_count(edges.sparkSession, edge_count, edges_per_task)}) AS pack"
+    if not large_count:
+        return Pieces(edges.selectExpr("src", "dst", pack), None)
+    small, large = (salted_join(edges, too_large, "component", "src, dst", how) for how in ("left_anti", "left_semi"))
+    return Pieces(small.selectExpr("src", "dst", pack), work.save(large))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import kernels
-from tallyhouse.operators.graph.components import EDGES_PER_TASK, label_ends, split_by_size
+from tallyhouse.operators.graph.components import EDGES_PER_TASK, label_ends, split_by_size, with_both_ends_in
 from tallyhouse.operators.graph.search import nearest_start
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.workspace import Workspace
@@ -27,9 +27,7 @@ def strong_components(edges: DataFrame, work: Workspace, edges_per_task: int = E
     found = []
     for attempt in count():
         in_transit = work.save(_nodes_in_transit(large))
-        for end in ("src", "dst"):
-            large = large.join(in_transit.selectExpr(f"node AS {end}"), end, "left_semi")
-        large = work.save(large.select("src", "dst"))
+        large = work.save(with_both_ends_in(large, in_transit))
         best_connected = F.expr(f"max_by(node, (degree, xxhash64(node, {attempt}))) AS node")
         pivots = in_transit.groupBy("component").agg(best_connected)
 

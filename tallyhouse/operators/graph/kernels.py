@@ -85,5 +85,20 @@ def label_cycles(edges: pa.Table) -> pa.Table:
     return _table(node=labels, label=labels.values())
 
 
+def settle_contests(contests: pa.Table) -> pa.Table:
+    """The claimants who lose. Each list of ``rivals`` has at most one winner, and lower numbers come first."""
+    entered = defaultdict(list)
+    for contest, rivals in enumerate(contests["rivals"].to_pylist()):
+        for claimant in rivals:
+            entered[claimant].append(contest)
+    decided, losers = set(), []
+    for claimant in sorted(entered):
+        if decided.isdisjoint(entered[claimant]):
+            decided.update(entered[claimant])
+        else:
+            losers.append(claimant)
+    return _table(claimant=losers)
+
+
 def _table(**columns) -> pa.Table:
     return pa.table({name: pa.array(list(values), pa.int64()) for name, values in columns.items()})

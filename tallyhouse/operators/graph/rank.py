@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.components import task_count
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.workspace import Workspace
 
 # A node with more outgoing edges than this has them divided into slices, each of which gets a copy of its score.
@@ -33,7 +34,7 @@ def page_rank(
     if not node_count:
         return nodes.selectExpr("node", "0D AS score")
 
-    shares = edges.join(nodes.withColumnRenamed("node", "src"), "src").selectExpr(
+    shares = salted_join(edges, nodes.withColumnRenamed("node", "src"), "src", "dst", table_rows=node_count).selectExpr(
         "src AS node", "pmod(hash(dst), slices) AS slice", "dst", "weight / total AS share", "0 AS dst_slices"
     )
     # An empty edge from each node to itself keeps unpaid nodes in the result and hands on their number of slices.

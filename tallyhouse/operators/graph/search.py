@@ -1,10 +1,13 @@
-"""Breadth-first search from many starting nodes at once."""
+"""Shortest paths from many starting nodes at once."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import kernels
-from tallyhouse.operators.graph.components import EDGES_PER_TASK, split_by_size
+from tallyhouse.operators.graph.components import EDGES_PER_TASK, split_by_size, with_both_ends_in
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.workspace import Workspace
 
 # The search looks at what is left once its frontier has thinned to this share of its peak, or after so many steps.
@@ -18,26 +21,74 @@ def nearest_start(
     """``node, hops, origin`` for all that can be reached: the fewest edges from a start, and the lowest such start.
 
     Each step is a join of the frontier with the edges, and a payment network's dense core takes few of them. Chains
-    would take one per link. So when the frontier thins out, the unreached part of the graph is split into components,
-    and those that fit into a task are finished there, however long they are.
+    would take one per link. So when the frontier thins out, the unreached part of the graph is split into components.
+    Those that fit into a task are finished there. In the others, chains are crossed by jumps that double in length.
     """
-    frontier, size = work.save_counted(starts.selectExpr("node", "0L AS hops", "node AS origin").distinct())
-    found, patience = frontier, _STEPS_BEFORE_REVIEW
-    while size:
-        reached, peak = frontier, size
+    search, finished, patience = _Search(starts, work), [], _STEPS_BEFORE_REVIEW
+    while search.size:
+        peak = search.size
         for _ in range(patience):
-            offers = edges.join(frontier.withColumnRenamed("node", "src"), "src").groupBy(F.expr("dst AS node"))
-            nearest = offers.agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin"))
-            frontier, size = work.save_counted(nearest.join(reached, "node", "left_anti"))
-            found, reached, peak = found.union(frontier), reached.union(frontier), max(peak, size)
-            if size <= peak * _THIN_FRONTIER:
+            search.advance(edges)
+            if search.size <= (peak := max(peak, search.size)) * _THIN_FRONTIER:
                 break
-        if not size:
+        if not search.size:
             break
-        pieces = split_by_size(edges.join(reached.selectExpr("node AS dst"), "dst", "left_anti"), work, edges_per_task)
-        packs = pieces.packed.join(frontier.withColumnRenamed("node", "src"), "src", "left").groupBy("pack")
-        found = found.union(packs.applyInArrow(kernels.finish_search, frontier.schema))
+        pieces = split_by_size(salted_join(edges, search.settled("dst"), "dst", "src", "left_anti"), work, edges_per_task)
+        packs = search.join_frontier(pieces.packed, "left").groupBy("pack")
+        finished.append(packs.applyInArrow(kernels.finish_search, "node bigint, hops bigint, origin bigint"))
         if pieces.large is None:
             break
-        edges, found, patience = pieces.large, work.save(found), 2 * patience
-    return found
+        edges, patience = pieces.large.select("src", "dst"), 2 * patience
+        search.cross_chains(edges)
+    return _shortest(reduce(DataFrame.union, finished, search.found))
+
+
+class _Search:
+    """The ways ``found`` so far, and the frontier: the nodes whose best way has not yet been offered to their payees."""
+
+    def __init__(self, starts: DataFrame, work: Workspace):
+        self._work = work
+        self.found = self._set_frontier(starts.selectExpr("node", "0L AS hops", "node AS origin").distinct())
+
+    def settled(self, name: str) -> DataFrame:
+        """The nodes that no longer way can improve on, as a column of the given name."""
+        return self.found.where(F.col("hops") <= self._fewest_hops).select(F.col("node").alias(name))
+
+    def join_frontier(self, edges: DataFrame, how: str = "inner") -> DataFrame:
+        return salted_join(edges, self._frontier.withColumnRenamed("node", "src"), "src", "dst", how, self.size)
+
+    def advance(self, edges: DataFrame, length: int = 1) -> None:
+        """Follow edges of the given length. The nodes that get a better way are the new frontier."""
+        offers = self.join_frontier(edges).selectExpr("dst", f"hops + {length}", "origin", "1")
+        ways = self.found.selectExpr("*", "0 AS is_new").union(offers)
+        self.found = self.found.union(self._set_frontier(_shortest(ways).where("is_new = 1").drop("is_new")))
+
+    def cross_chains(self, edges: DataFrame) -> None:
+        """Advance through the nodes that have at most two neighbours, in steps of 1, 2, 4 and so on.
+
+        Such a node has at most two jumps of each length, one in each direction, so the jumps never outgrow the edges.
+        """
+        sides = edges.selectExpr("inline(array(struct(src AS node, dst AS other), struct(dst AS node, src AS other)))")
+        in_chains = self._work.save(sides.distinct().groupBy("node").count().where("count <= 2").select("node"))
+        jumps, length = with_both_ends_in(edges, in_chains), 1
+        while True:
+            jumps = self._work.save(jumps.where("src != dst").distinct())
+            passed = self._frontier
+            self.advance(jumps, length)
+            has_advanced = self.size > 0
+            self._set_frontier(_shortest(passed.union(self._frontier)))
+            if not has_advanced:
+                break
+            onward = jumps.selectExpr("src AS dst", "dst AS beyond")
+            jumps, length = jumps.join(onward, "dst").selectExpr("src", "beyond AS dst"), 2 * length
+        self.found = self._work.save(_shortest(self.found))
+
+    def _set_frontier(self, ways: DataFrame) -> DataFrame:
+        self._frontier, measured = self._work.save_measured(ways, size=F.count("*"), fewest_hops=F.min("hops"))
+        self.size, self._fewest_hops = measured["size"], measured["fewest_hops"]
+        return self._frontier
+
+
+def _shortest(ways: DataFrame) -> DataFrame:
+    """Each node's way that comes first in the order of the other columns."""
+    return ways.groupBy("node").agg(F.min(F.struct(*ways.columns[1:])).alias("way")).select("node", "way.*")

@@ -12,27 +12,47 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.workspace import Workspace
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_CODE_LIST_ROWS = 10_000
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
+    """A narrow table, marked for broadcast if its counted size allows."""
+    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
+
+
+def is_code_list(table: DataFrame) -> bool:
+    """Whether a table is as short as a list of codes should be. One task finds out, and stops reading at the limit."""
+    return len(table.select(F.lit(0)).coalesce(1).take(MAX_CODE_LIST_ROWS + 1)) <= MAX_CODE_LIST_ROWS
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    table_rows: int | None = None,
+) -> DataFrame:
     """Join ``rows`` to a narrow ``table`` that has one row per key. Both are read twice.
 
-    A small table is broadcast. Otherwise each key with more than one partition's share of the rows is divided into as
-    many slices as it needs, by the hash of the column ``spread_by``, and its row of the table is copied to each.
+    A small table is broadcast; ``table_rows`` spares counting it. Otherwise each key with more than one partition's
+    share of the rows is divided into as many slices as it needs, by the hash of the column ``spread_by``, and its row
+    of the table is copied to each.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key, how)
+    keys = [key] if isinstance(key, str) else list(key)
+    if (table.count() if table_rows is None else table_rows) <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), keys, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.count("*") / rows.agg(F.count("*")).scalar()
-    sizes = rows.groupBy(key).agg(F.ceil(share * partitions).alias("_slices"))
+    sizes = rows.groupBy(keys).agg(F.ceil(share * partitions).alias("_slices"))
     # There are fewer such keys than partitions.
     hot = F.broadcast(Workspace(rows.sparkSession).save(sizes.where("_slices > 1")))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot, key, "left").fillna({"_slices": 1}).selectExpr("* EXCEPT (_slices)", f"{salt} AS _salt")
+        return side.join(hot, keys, "left").fillna({"_slices": 1}).selectExpr("* EXCEPT (_slices)", f"{salt} AS _salt")
 
     spread = salted(rows, f"pmod(xxhash64({spread_by}), _slices)")
-    return spread.join(salted(table, "explode(sequence(0, _slices - 1))"), [key, "_salt"], how).drop("_salt")
+    return spread.join(salted(table, "explode(sequence(0, _slices - 1))"), [*keys, "_salt"], how).drop("_salt")
 
 
 def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -1,25 +1,19 @@
 """Decides which loads pass when each must be stored entirely or not at all.
 
-A load passes if it is flawless and shares no transaction id with an earlier load *that passed*. One verdict can
-therefore depend on a chain of others. Only the ids that several flawless loads share take part in that chain.
+A load passes if it is flawless and shares no transaction id with an earlier load *that passed*.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.first_come import losing_claimants
 from tallyhouse.operators.integrity import STORED, contenders
 from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.sources.workspace import Workspace
 
-# Verdicts in a chain cannot be found side by side. If a chain outlasts the first passes and has no more claims than
-# this, one task walks through the rest of it.
-PARALLEL_PASSES = 3
-MAX_CLAIMS_PER_TASK = 1_000_000
-
 
 def failing_loads(screened: IdBatch, contested: DataFrame, work: Workspace) -> DataFrame:
-    """The ``load_no`` of each load that has to be rejected."""
+    """The ``load_no`` of each load that has to be rejected. A batch has few enough loads to broadcast them."""
     shared = (
         contenders(screened)
         .select("transaction_id", "load_no")
@@ -28,39 +22,7 @@ def failing_loads(screened: IdBatch, contested: DataFrame, work: Workspace) -> D
         .agg(F.expr(f"count(*) > 1 OR min(owner) = {STORED} AS is_flaw"))
     )
     refused = screened.rows.where("refusal IS NOT NULL").select("load_no")
-    failed = work.save(refused.union(shared.where("is_flaw").select("load_no")).distinct())
-    claims, claim_count = work.save_counted(shared.join(failed, "load_no", "left_anti").drop("is_flaw"))
-
-    passes = 0
-    while claim_count:
-        if passes >= PARALLEL_PASSES and claim_count <= MAX_CLAIMS_PER_TASK:
-            return failed.union(work.save(_walk_chain(claims)))
-        verdicts = work.save(_settle_front(claims, work))
-        failed = failed.union(verdicts.where("NOT passed").select("load_no"))
-        claims, claim_count = work.save_counted(claims.join(verdicts, "load_no", "left_anti"))
-        passes += 1
-    return failed
-
-
-def _settle_front(claims: DataFrame, work: Workspace) -> DataFrame:
-    """Pass the loads that come first for all of their ids, and fail those that want one of the same ids."""
-    leaders = work.save(claims.groupBy("transaction_id").agg(F.min("load_no").alias("leader")))
-    follows = claims.join(leaders, "transaction_id").select("load_no", "leader").distinct()
-    passed = follows.groupBy("load_no").agg(F.min("leader").alias("leader")).where("leader = load_no")
-    decided = follows.join(passed.select("leader"), "leader", "left_semi")
-    return decided.selectExpr("load_no", "leader = load_no AS passed").distinct()
-
-
-def _walk_chain(claims: DataFrame) -> DataFrame:
-    """The failing loads of a bounded number of claims, found one after the other."""
-
-    def walk(rows: pd.DataFrame) -> pd.DataFrame:
-        taken, failed = set(), []
-        for load_no, ids in rows.groupby("load_no", sort=True)["transaction_id"]:
-            if taken.isdisjoint(ids):
-                taken.update(ids)
-            else:
-                failed.append(load_no)
-        return pd.DataFrame({"load_no": pd.Series(failed, dtype="int64")})
-
-    return claims.groupBy().applyInPandas(walk, "load_no bigint")
+    flawed = work.save(refused.union(shared.where("is_flaw").select("load_no")).distinct())
+    claims = shared.join(F.broadcast(flawed), "load_no", "left_anti")
+    outrun = losing_claimants(claims.selectExpr("load_no AS claimant", "transaction_id AS key"), work)
+    return F.broadcast(flawed.union(outrun))

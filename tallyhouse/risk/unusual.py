@@ -8,6 +8,7 @@ judged mostly by what is normal for everyone. Each surprise is a negative log-li
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.workspace import Workspace
 
@@ -33,7 +34,8 @@ def unusual_payment_scores(transactions: DataFrame, users: DataFrame) -> DataFra
         spark, lambda: work.save(_sums_per_currency(payments)), lambda: work.save(_pairs(payments, users))
     )
     habits = work.save(_habits(per_currency, pairs, work))
-    described = payments.join(habits, ["sender_id", "currency"]).join(pairs, ["sender_id", "receiver_id"])
+    described = salted_join(payments, pairs, ["sender_id", "receiver_id"], spread_by="transaction_id")
+    described = salted_join(described, habits, ["sender_id", "currency"], spread_by="transaction_id")
 
     surprises = {f"{aspect}_surprise": surprise for aspect, surprise in _surprises().items()}
     reasons = " ".join(f"WHEN {name} THEN '{name.removesuffix('_surprise')}'" for name in surprises)

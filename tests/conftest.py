@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators import parties, prefilter, skew
 from tallyhouse.session import build_session
+from tallyhouse.sources.workspace import Workspace
 from tests.support import settings
 
 
@@ -23,6 +24,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,3 +43,16 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, large):
         yield
+
+
+@pytest.fixture
+def saved_tables(monkeypatch: pytest.MonkeyPatch) -> list[list[str]]:
+    """The columns of each intermediate table that is saved during the test. Each one stands for a pass."""
+    saved, save = [], Workspace.save
+
+    def noting(work, rows):
+        saved.append(rows.columns)
+        return save(work, rows)
+
+    monkeypatch.setattr(Workspace, "save", noting)
+    return saved

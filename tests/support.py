@@ -49,6 +49,16 @@ def transfer(
     return number, f"tx{number}", sender, receiver, Decimal(amount), currency, time, status, load_id
 
 
+def load(load_id: int, status: str = "completed_no_errors", at: datetime = NOW) -> tuple:
+    """A row of the stored audit records, without counters."""
+    return load_id, 1, f"{load_id}.csv", "all_or_nothing", at, None, status, None, None, None, None, None
+
+
+def flag(flag_id: int, number: int, load_id: int = 1, severity: str = "high") -> tuple:
+    """A row of the stored violations, for the transaction of that number."""
+    return flag_id, load_id, f"tx{number}", "Amount too high", severity, NOW
+
+
 def record(number: int, sender: object = 1, amount: object = 10) -> str:
     """A line of a transaction file."""
     return f"tx{number},{sender},2,{amount},USD,2025-03-15T10:00:00Z,completed"
@@ -122,3 +132,16 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def fail_once(monkeypatch, owner, method, *, after):
+    """Makes the next call of a method fail, before or after it has done its work."""
+    real = getattr(owner, method)
+
+    def failing(*arguments, **options):
+        monkeypatch.setattr(owner, method, real)
+        if after:
+            real(*arguments, **options)
+        raise OSError("Failure staged by the test")
+
+    monkeypatch.setattr(owner, method, failing)

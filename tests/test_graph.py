@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from tallyhouse.operators.first_come import losing_claimants
 from tallyhouse.operators.graph.components import connected_components
 from tallyhouse.operators.graph.cycles import strong_components
 from tallyhouse.operators.graph.rank import page_rank
@@ -94,6 +95,32 @@ def test_search_follows_a_chain_of_thousands(spark):
     assert rows(found) == [(node, node, 0) for node in range(5000)]
 
 
+def test_a_two_way_chain_too_long_for_a_task_takes_a_logarithmic_number_of_passes(spark, saved_tables):
+    edges = [*pairwise(range(3000)), *pairwise(reversed(range(3000))), (20, 2000)]
+    found = nearest_start(table(spark, edges), spark.range(1).toDF("node"), Workspace(spark), edges_per_task=1500)
+    assert rows(found) == sorted((node, *way) for node, way in nearest(edges, [0]).items())
+    assert len(saved_tables) < 200
+
+
+def test_a_cycle_too_long_for_a_task_takes_a_logarithmic_number_of_passes(spark, saved_tables):
+    edges = table(spark, pairwise([*range(2000), 0]))
+    assert grouped(strong_components(edges, Workspace(spark), edges_per_task=1000)) == {frozenset(range(2000))}
+    assert len(saved_tables) < 200
+
+
+def test_search_with_shuffled_joins_and_a_sliced_hub(spark, as_if_large):
+    edges = [*((0, node) for node in range(1, 60)), *pairwise(range(59, 65))]
+    found = nearest_start(table(spark, edges), spark.range(1).toDF("node"), Workspace(spark))
+    assert rows(found) == sorted((node, *way) for node, way in nearest(edges, [0]).items())
+
+
+def test_a_long_chain_of_claims_is_settled_in_a_fixed_number_of_passes(spark, saved_tables):
+    # Each of 1,000 claimants shares 50 keys with the next.
+    claims = spark.range(1000).selectExpr("id AS claimant", "explode(sequence(50 * id, 50 * id + 99)) AS key")
+    assert rows(losing_claimants(claims, Workspace(spark))) == [(claimant,) for claimant in range(1, 1000, 2)]
+    assert len(saved_tables) == 3
+
+
 def test_cycles_when_the_pieces_are_too_large_for_a_task(spark):
     edges = odd_graph()
     found = grouped(strong_components(table(spark, edges), Workspace(spark), edges_per_task=12))
