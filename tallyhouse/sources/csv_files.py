@@ -9,20 +9,22 @@ from tallyhouse.domain import FILE_POSITION, RAW_COLUMNS, RECORD_FIELDS, TRANSAC
 from tallyhouse.functions.csv_text import split_fields, unquote
 from tallyhouse.functions.dates import ISO_FORMAT
 from tallyhouse.operators.projection import evaluate_once
+from tallyhouse.operators.skew import broadcast_if_few
+from tallyhouse.sources.csv_lines import LINES_PER_BLOCK, in_blocks
+from tallyhouse.sources.workspace import Workspace
 
-# Lines are numbered in blocks of at most this many, so that no task has to sort a whole file.
-LINES_PER_BLOCK = 16_384
 
-
-def parse_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def parse_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, work: Workspace | None = None) -> DataFrame:
     """Turn ``file_name, line_no, line_text`` into records of untyped text, one ``raw_`` column per field.
 
     Empty lines are skipped. The first other line of a file is its header, and ``line_number`` counts the records
     after it from 2. Columns are bound by exact name, in any order; of a repeated name the last counts. A field that
     is empty or missing is null. ``has_surplus`` marks a record with more fields than its header.
+
+    Lines that their reader has counted already stay where they are. Others are sorted in blocks, never by whole files.
     """
-    block = ["file_name", "block"]
-    filled = lines.where("line_text != ''").selectExpr("*", f"line_no div {lines_per_block} AS block")
+    block, are_counted = ["file_name", "block"], "line_in_block" in lines.columns
+    filled = lines if are_counted else in_blocks(lines, lines_per_block)
     in_file = "OVER (PARTITION BY file_name ORDER BY block)"
     layouts = (
         filled.groupBy(*block)
@@ -37,12 +39,10 @@ def parse_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
             *(f"int(size(names) - nullif(array_position(reverse(names), '{f}'), 0)) AS {f}_at" for f in RECORD_FIELDS),
         )
     )
-    records = (
-        filled.selectExpr("*", "row_number() OVER (PARTITION BY file_name, block ORDER BY line_no) AS line_in_block")
-        .join(layouts, block)
-        .selectExpr("*", "lines_before + line_in_block AS line_number")
-        .where("line_number > 1")
-    )
+    if are_counted:
+        layouts = broadcast_if_few(*(work or Workspace(lines.sparkSession)).save_counted(layouts))
+    numbered = filled.join(layouts, block).selectExpr("*", "lines_before + line_in_block AS line_number")
+    records = numbered.where("line_number > 1")
     return evaluate_once(records, *_bind_fields()).select(*FILE_POSITION, *RAW_COLUMNS, "has_surplus")
 
 

@@ -5,68 +5,92 @@ once fields may span lines. So files are read as text, in splits, and the few re
 afterwards.
 """
 
-from collections import Counter
+import os.path
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import ends_inside_quotes
-from tallyhouse.functions.membership import is_in_sql
-from tallyhouse.sources.tables import SCHEMAS, literal_table
+from tallyhouse.operators.skew import broadcast_if_few
+from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.workspace import Workspace
 
-# A quote that stays open for more lines than this, or to the end of the file, is taken for a mistake. Its lines then
-# stay separate records instead of becoming one giant field.
-MAX_LINES_PER_RECORD = 10_000
+# A record is one value in one task. A longer one fails the job; it is never cut, nor its content taken for records.
+MAX_RECORD_BYTES = 256 * 2**20
+# Lines that have to be sorted to be counted are cut into blocks of at most this many.
+LINES_PER_BLOCK = 16_384
 
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_PLAIN_PATH = "replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/')"
+_WITHOUT_ENDING = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text) AS line_text"
 _SPLIT = ["file_name", "split"]
 
 
-def read_lines(
-    spark: SparkSession, path: object, work: Workspace | None = None, skip: DataFrame | None = None
-) -> DataFrame:
-    """``file_name, line_no, line_text``: a row for each header, record and empty line of the files at ``path``.
+class RecordTooLargeError(ValueError):
+    pass
 
-    ``path`` is a file, a folder or a pattern. If it ends in ``.parquet`` it is an archive that has this form already.
-    ``line_no`` gives the order within a file and has gaps. Every file has a row, even if it is empty. Files whose
-    ``file_name`` is in ``skip`` need not be returned, and are not even opened unless they are in an archive.
+
+def is_archive(path: object) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")
+
+
+def plain_path(uri: str) -> str:
+    """One spelling, without escapes, of the addresses that Spark gives for files."""
+    return unquote(uri).replace(":///", ":/")
+
+
+def read_lines(spark: SparkSession, path: object, work: Workspace | None = None) -> DataFrame:
+    """``file_name, line_no, line_text``: a row for each header and record of the files at ``path``.
+
+    ``path`` is a file, a folder or a pattern. If it ends in ``.parquet`` it is an archive that has this form already,
+    and may hold empty lines too. ``line_no`` gives the order within a file and has gaps. Files in different folders are
+    named by their paths from the folder that they have in common.
     """
-    if str(path).rstrip("/").endswith(".parquet"):
+    if is_archive(path):
         return spark.read.schema(SCHEMAS["csv_lines"]).parquet(str(path))
-    work = work or Workspace(spark)
     text = spark.read.text(str(path), lineSep="\n")
-    empty_line_per_file = literal_table(spark, [(name, -1, "") for name in _file_names(text)], SCHEMAS["csv_lines"])
-    if skip is not None:
-        empty_line_per_file = empty_line_per_file.join(skip, "file_name", "left_anti")
-        # No longer than the listing that it was made from.
-        wanted = [row.file_name for row in empty_line_per_file.collect()]
-        text = text.where(is_in_sql(_FILE_NAME, wanted))
-    lines, spans_lines = _physical_lines(text, work)
-    if spans_lines:
-        mended = _join_continued_lines(work.save(_with_quote_state(lines.where("needs_mending"))), work)
-        lines = lines.where("NOT needs_mending").select(mended.columns).union(mended)
-    without_ending = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text) AS line_text"
-    return lines.selectExpr("file_name", "line_no", without_ending).unionByName(empty_line_per_file)
-
-
-def _file_names(text: DataFrame) -> list[str]:
-    names = Counter(unquote(uri.rpartition("/")[2]) for uri in text.inputFiles())
-    if repeated := sorted(name for name, count in names.items() if count > 1):
-        raise ValueError(f"Loads are audited under the file's name, but several files are called {repeated[0]!r}")
-    return list(names)
-
-
-def _physical_lines(text: DataFrame, work: Workspace) -> tuple[DataFrame, bool]:
+    common = os.path.commonprefix([plain_path(uri) for uri in text.inputFiles()])
+    return _logical_lines(text, common.rfind("/") + 1, work or Workspace(spark))
+
+
+def read_files(spark: SparkSession, patterns: Sequence[str], work: Workspace) -> DataFrame:
+    """Like :func:`read_lines` for a list of files, each named by its whole :func:`plain_path`."""
+    return _logical_lines(spark.read.text(list(patterns), lineSep="\n", recursiveFileLookup=True), 0, work)
+
+
+def in_blocks(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """The lines that are not empty, with their ``block`` of the file and their place ``line_in_block``, from 1."""
+    filled = lines.where("line_text != ''").selectExpr("*", f"line_no div {lines_per_block} AS block")
+    return filled.selectExpr("*", "row_number() OVER (PARTITION BY file_name, block ORDER BY line_no) AS line_in_block")
+
+
+def _logical_lines(text: DataFrame, folder_length: int, work: Workspace) -> DataFrame:
+    """Headers and records, as :func:`in_blocks` gives them.
+
+    A file's splits serve as its blocks, and their lines were counted as they were read. So text is shuffled only for
+    files in which a record spans lines.
+    """
+    lines, spans_lines = _physical_lines(text, folder_length, work)
+    whole = lines.where("NOT needs_mending AND line_in_block IS NOT NULL")
+    whole = whole.selectExpr("file_name", "line_no", _WITHOUT_ENDING, "split AS block", "line_in_block")
+    if not spans_lines:
+        return whole
+    mended = _join_continued_lines(work.save(_with_quote_state(lines.where("needs_mending"))), work)
+    return whole.union(in_blocks(mended.selectExpr("file_name", "line_no", _WITHOUT_ENDING)))
+
+
+def _physical_lines(text: DataFrame, folder_length: int, work: Workspace) -> tuple[DataFrame, bool]:
     """The lines in order, each with its effect on the quote state, and whether any line leaves a quote open.
 
     ``needs_mending`` marks the lines of the files in which one does.
     """
     lines = text.selectExpr(
-        f"{_FILE_NAME} AS file_name",
+        "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",
+        # This second counter is evaluated, and so advances, only on lines that are not empty.
+        r"CASE WHEN value NOT IN ('', '\r') THEN monotonically_increasing_id() END AS filled_serial",
         "value AS line_text",
     ).withColumns(
         {
@@ -76,11 +100,19 @@ def _physical_lines(text: DataFrame, work: Workspace) -> tuple[DataFrame, bool]:
     )
     # Saved, because a second scan might cut the files differently and number the lines anew.
     lines, measured = work.save_measured(lines, spans_lines=F.bool_or("from_outside"))
-    needs_mending = F.expr("bool_or(bool_or(from_outside)) OVER (PARTITION BY file_name) AS needs_mending")
-    starts = work.save(lines.groupBy(*_SPLIT).agg(F.min("serial").alias("first_serial"), needs_mending))
-    # A split of n bytes yields at most n + 1 lines, so twice its start leaves room for all earlier splits.
-    numbered = lines.join(starts, _SPLIT).withColumn("line_no", F.expr("2 * split + serial - first_serial"))
-    return numbered.drop("serial", "first_serial"), bool(measured["spans_lines"])
+    splits = lines.groupBy("uri", "split").agg(
+        F.expr(f"substr({_PLAIN_PATH}, {folder_length + 1}) AS file_name"),
+        F.expr("min(serial) AS first_serial"),
+        F.expr("min(filled_serial) AS first_filled"),
+        F.expr("bool_or(bool_or(from_outside)) OVER (PARTITION BY uri) AS needs_mending"),
+    )
+    numbered = lines.join(broadcast_if_few(*work.save_counted(splits)), ["uri", "split"]).selectExpr(
+        "* EXCEPT (uri, serial, first_serial, filled_serial, first_filled)",
+        # A split of n bytes yields at most n + 1 lines, so twice its start leaves room for all earlier splits.
+        "2 * split + serial - first_serial AS line_no",
+        "filled_serial - first_filled + 1 AS line_in_block",
+    )
+    return numbered, bool(measured["spans_lines"])
 
 
 def _with_quote_state(lines: DataFrame) -> DataFrame:
@@ -120,15 +152,23 @@ def _accumulate_effects(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _join_continued_lines(lines: DataFrame, work: Workspace) -> DataFrame:
-    """Merge the lines of each record that spans several."""
+    """Merge the lines of each record that spans several, however many they are.
+
+    A quote that is still open at the end of the file is taken for a mistake, and its lines stay separate records.
+    """
     parts = lines.where("begins_inside OR ends_inside")
     earlier_splits = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     carried = parts.groupBy(*_SPLIT).agg(F.max(F.max("first_line")).over(earlier_splits).alias("carried_line"))
     parts = parts.join(carried, _SPLIT).withColumn("first_line", F.coalesce("first_line", "carried_line"))
 
     record = ["file_name", "first_line"]
-    is_broken = F.expr(f"bool_and(ends_inside) OR count(*) > {MAX_LINES_PER_RECORD} AS is_broken")
-    broken = work.save(parts.groupBy(*record).agg(is_broken).where("is_broken"))
+    facts = F.expr("bool_and(ends_inside) AS is_broken"), F.expr("sum(octet_length(line_text) + 1L) - 1 AS size")
+    odd = parts.groupBy(*record).agg(*facts).where(f"is_broken OR size > {MAX_RECORD_BYTES}")
+    broken, measured = work.save_measured(odd, too_large=F.expr("count_if(NOT is_broken)"))
+    if measured["too_large"]:
+        name, first_line = broken.where("NOT is_broken").select(record).orderBy(record).first()
+        line = lines.where((F.col("file_name") == name) & (F.col("line_no") <= first_line)).count()
+        raise RecordTooLargeError(f"The record that starts on line {line} of {name} has over {MAX_RECORD_BYTES} bytes")
     merged = (
         parts.join(broken, record, "left")
         .groupBy("file_name", F.expr("if(is_broken, line_no, first_line) AS record_line"))

@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.domain import RAW_COLUMNS, TRANSACTION_COLUMNS
 from tallyhouse.plans.file_load import validated_records
+from tallyhouse.sources import csv_lines
 from tallyhouse.sources.csv_files import parse_records, write_csv
 from tallyhouse.sources.csv_lines import read_lines
 from tallyhouse.sources.tables import SCHEMAS, literal_table
@@ -67,12 +68,34 @@ def test_a_quote_that_never_closes_does_not_swallow_the_file(spark, tmp_path):
     assert rows(validated_records(read_lines(spark, tmp_path)), "line_number", "is_valid") == [(2, False), (3, True)]
 
 
-def test_files_with_the_same_name_are_refused(spark, tmp_path):
+@pytest.mark.parametrize("inner_lines", [9_990, 10_010])
+def test_lines_inside_a_quoted_field_are_never_records(spark, tmp_path, inner_lines):
+    memo = "\n".join(map(record, range(10, 10 + inner_lines)))
+    (tmp_path / "a.csv").write_text(f'{HEADER},memo\n{record(1)},"{memo}"\n{record(2)},\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        lines = read_lines(spark, tmp_path)
+    records = rows(validated_records(lines), "line_number", "transaction_id", "is_valid")
+    assert records == [(2, "tx1", True), (3, "tx2", True)]
+
+
+def test_a_record_too_large_to_assemble_fails_with_its_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n\n"short\n"\n"{record(1)}\n{record(2)}\n{record(3)}"\n')
+    with pytest.raises(csv_lines.RecordTooLargeError, match="line 5 of a.csv"):
+        read_lines(spark, tmp_path)
+
+
+def test_plain_files_are_numbered_across_splits_without_moving_their_text(spark, tmp_path):
+    lines = ["", "\r", HEADER, *(record(number) + "\n\r\n"[: number % 3] for number in range(2, 200))]
     for folder in ("north", "south"):
         (tmp_path / folder).mkdir()
-        (tmp_path / folder / "a.csv").write_text(HEADER)
-    with pytest.raises(ValueError, match="a.csv"):
-        read_lines(spark, tmp_path / "*")
+        (tmp_path / folder / "a.csv").write_bytes("\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = parse_records(read_lines(spark, tmp_path / "*"))
+        plan = records._jdf.queryExecution().executedPlan().toString()
+    expected = [(f"{folder}/a.csv", number, f"tx{number}") for folder in ("north", "south") for number in range(2, 200)]
+    assert rows(records, "file_name", "line_number", "raw_transaction_id") == expected
+    assert "SortMergeJoin" not in plan and "row_number" not in plan
 
 
 def test_export_quotes_only_what_needs_it_and_reads_back_exactly(spark, tmp_path):
