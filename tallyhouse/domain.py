@@ -20,6 +20,9 @@ STATUS_IDS = {"completed": 1, "pending": 2, "failed": 3}
 SEVERITIES = ("low", "medium", "high", "critical")
 MAX_ID_LENGTH = 50
 
+# The log levels that count as errors.
+ERROR_LEVELS = ("ERROR", "CRITICAL")
+
 # The days that the calendar covers.
 CALENDAR_START = date(2023, 1, 1)
 CALENDAR_END = date(2030, 12, 31)

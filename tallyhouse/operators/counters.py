@@ -23,7 +23,8 @@ def counter_rates(samples: DataFrame, window: timedelta, step: timedelta = timed
     if remainder or steps < 1:
         raise ValueError("The window must be a whole number of steps")
     points = _usable(samples).selectExpr(*SERIES, "unix_micros(sampled_at) AS first_at", "reading AS first_reading")
-    spans = points.distinct().selectExpr("*", "first_at AS last_at", "first_reading AS last_reading", "0D AS rise")
+    # A sample that came twice adds a rise of nothing, so copies need not be removed.
+    spans = points.selectExpr("*", "first_at AS last_at", "first_reading AS last_reading", "0D AS rise")
     spans = _join_spans(spans.withColumn("tick", -floor_div(-F.col("first_at"), micros(step))))
     if steps > 1:
         spans = _join_spans(spans.withColumn("tick", F.expr(f"explode(sequence(tick, tick + {steps - 1}))")))

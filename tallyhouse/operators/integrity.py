@@ -1,9 +1,10 @@
 """The constraints of the stored table: ids of limited length, known parties and one transfer per id.
 
 Records are judged in that order, and a record that is refused for one reason does not claim its id. The records that
-are left to compete for ids are called *contenders*. Their ``position``, from 1, says who came first.
+are left to compete for ids are called *contenders*. Each has its own ``position``, from 1.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -41,15 +42,20 @@ def contenders(screened: IdBatch) -> DataFrame:
     return screened.rows.where("refusal IS NULL")
 
 
-def contested_ids(screened: IdBatch, stored: DataFrame, work: Workspace) -> DataFrame:
+def contested_ids(screened: IdBatch, stored: DataFrame, work: Workspace, arrival: Sequence[str] = ()) -> DataFrame:
     """The ids with more than one claim, and as ``owner`` the position of the first claim.
 
+    The first is that with the lowest position, unless the columns ``arrival`` give the order.
+
     Only ids and positions are shuffled, copies of one id are combined before the shuffle, and most of the stored
     table never enters it. The result is usually small, which spares the records a shuffle as well.
     """
-    held = screened.candidates_in(stored).selectExpr("transaction_id", f"{STORED}L")
-    all_claims = contenders(screened).select("transaction_id", "position").union(held)
-    per_id = all_claims.groupBy("transaction_id").agg(F.expr("min(position) AS owner"), F.expr("count(*) AS claims"))
+    held = screened.candidates_in(stored).selectExpr("transaction_id", f"{STORED}L AS position")
+    claims = contenders(screened).select("transaction_id", "position", *arrival)
+    claims = claims.unionByName(held, allowMissingColumns=True)
+    # A stored transaction has no arrival, and nulls come first.
+    first = F.min(F.struct(*arrival, "position"))["position"] if arrival else F.min("position")
+    per_id = claims.groupBy("transaction_id").agg(first.alias("owner"), F.expr("count(*) AS claims"))
     return work.save(per_id.where("claims > 1").drop("claims"))
 
 
@@ -58,7 +64,7 @@ def with_outcome(screened: IdBatch, contested: DataFrame) -> DataFrame:
     outcome = f"""
         CASE WHEN refusal IS NOT NULL THEN refusal
              WHEN owner = {STORED} THEN '{Outcome.ALREADY_STORED}'
-             WHEN owner < position THEN '{Outcome.DUPLICATE}'
+             WHEN owner != position THEN '{Outcome.DUPLICATE}'
              ELSE '{Outcome.ACCEPTED}' END AS outcome"""
     return screened.rows.join(contested, "transaction_id", "left").selectExpr("* EXCEPT (refusal, owner)", outcome)
 

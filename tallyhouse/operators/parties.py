@@ -10,7 +10,7 @@ MAX_BROADCAST_USERS = 2_000_000
 
 
 class KnownUsers:
-    """A set of user ids, given as a table of one column without repeats."""
+    """A set of user ids, given as a table of one column. An id may be listed more than once."""
 
     def __init__(self, ids: DataFrame):
         self._ids = ids.toDF("id")
@@ -23,7 +23,7 @@ class KnownUsers:
         extra scan of the two columns lists the parties who are *not* users, and that list is usually short.
         """
         if self.are_few:
-            listed, unknown_if = F.broadcast(self._ids), "IS NULL"
+            listed, unknown_if = F.broadcast(self._ids.distinct()), "IS NULL"
         else:
             parties = transfers.selectExpr("explode(array(sender_id, receiver_id)) AS id").distinct()
             strangers = parties.join(self._ids, "id", "left_anti")

@@ -1,6 +1,6 @@
 """Row numbers, running totals, pages and top-k lists that never sort a whole table in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -37,9 +37,7 @@ class SortedTable:
     def __init__(self, rows: DataFrame, order: Order, work: Workspace | None = None, **measures: Column):
         self._work = work or Workspace(rows.sparkSession)
         in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        sliced = in_order.selectExpr(
-            "*", "spark_partition_id() AS _slice", f"monotonically_increasing_id() % {2**_COUNTER_BITS} AS _serial"
-        )
+        sliced = in_slices(in_order)
         self._order = order
         self._columns = rows.columns
         self._rows, self.measured = self._work.save_measured(
@@ -50,9 +48,7 @@ class SortedTable:
     def numbered(self, name: str) -> DataFrame:
         """The rows with their place in the order, from 1."""
         sizes = dict(self._rows.groupBy("_slice").count().collect()) if self._last_slice else {}
-        starts = list(accumulate((sizes.get(number, 0) for number in range(self._last_slice)), initial=1))
-        place = f"from_json('{starts}', 'array<bigint>')[_slice] + _serial AS {name}"
-        return self._rows.selectExpr(*self._columns, place)
+        return number_slices(self._rows, sizes, name)
 
     def running_totals(self, **totals: SumOf) -> DataFrame:
         """The rows with, under each keyword's name, a sum over all rows up to their own place, ties included."""
@@ -76,6 +72,19 @@ class SortedTable:
         return self._work.save(carry) if total.within else F.broadcast(carry)
 
 
+def in_slices(rows: DataFrame) -> DataFrame:
+    """Add each row's partition as ``_slice``, and its place there, from 0, as ``_serial``."""
+    serial = f"monotonically_increasing_id() % {2**_COUNTER_BITS} AS _serial"
+    return rows.selectExpr("*", "spark_partition_id() AS _slice", serial)
+
+
+def number_slices(sliced: DataFrame, sizes: Mapping[int, int], name: str) -> DataFrame:
+    """Number the rows of :func:`in_slices` from 1 without moving them, given the size of each slice."""
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
+    place = f"from_json('{starts}', 'array<bigint>')[_slice] + _serial AS {name}"
+    return sliced.selectExpr("* EXCEPT (_slice, _serial)", place)
+
+
 def numbered(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """All rows with their place in the order, from 1."""
     return SortedTable(rows, order).numbered(name)

@@ -43,7 +43,7 @@ def mart_runs(
 
 def recover_late_rows(store: Store, run_times: Sequence[datetime]) -> DataFrame:
     """Do the runs and then a catch-up. Returns what it added, with the run that first skipped each row and its mark."""
-    marks = [F.lit(increment.high_water_mark) for increment in warehouse_runs(store, run_times)]
+    marks = [F.lit(increment.high_water_mark).cast("bigint") for increment in warehouse_runs(store, run_times)]
     catch_up_run = len(marks) + 1
     table = store.table(WAREHOUSE, "transactions")
     catch_up(table, warehouse_transactions(store["staged_transactions"]).withColumn("run_no", F.lit(catch_up_run)))
@@ -54,6 +54,6 @@ def recover_late_rows(store: Store, run_times: Sequence[datetime]) -> DataFrame:
         .where(F.col("run_no") == catch_up_run)
         .join(store["loading_processes"].select("load_id", "start_time"), "load_id", "left")
         .withColumn("first_seen_run", F.coalesce(*runs_that_saw, F.lit(len(marks))))
-        .withColumn("high_water_mark", F.element_at(F.array(*marks).cast("array<timestamp>"), F.col("first_seen_run")))
+        .withColumn("high_water_mark", F.timestamp_micros(F.element_at(F.array(*marks), F.col("first_seen_run"))))
         .select("transaction_id", "transaction_datetime", "amount", "load_id", "first_seen_run", "high_water_mark")
     )

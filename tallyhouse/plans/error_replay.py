@@ -11,7 +11,7 @@ from tallyhouse.operators.ranking import SortedTable
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules, violation_count
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans.intake import Intake
-from tallyhouse.sources.ledger import ERRORS, BatchRequest, single_load
+from tallyhouse.sources.ledger import ERRORS, BatchRequest, PlannedLoad
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.workspace import Workspace
 
@@ -20,22 +20,18 @@ def replay_errors(store: Store, rule_types: Mapping[str, RuleType] = BUILT_IN_TY
     """Load the error log's records again, oldest first, as one new audited load.
 
     Records that now pass are stored and violations are logged. The error log stays as it is, so a second replay finds
-    the recovered ids stored and accepts nothing. Returns each ``error_id`` with its ``outcome``, its typed
+    the recovered ids stored, accepts nothing and logs no violation again. An earlier replay that never finished is
+    closed as rejected, since this one covers its records. Returns each ``error_id`` with its ``outcome``, its typed
     ``transaction_id`` and ``amount`` if it is valid, and its number of ``violations``.
     """
     work = Workspace(store.spark)
     rules = load_rules(store["validation_rules"], rule_types)
     errors = SortedTable(store[ERRORS].select("error_id", *RAW_COLUMNS), ["error_id"], work)
-    record_count = errors.measured["row_count"]
-    request = BatchRequest(
-        loader="replay",
-        key=f"replay-{uuid.uuid4().hex}",
-        mode=LoadMode.REPLAY,
-        source_system=None,
-        loads=single_load(store.spark, ERRORS, record_count),
-        load_count=1,
-        record_count=record_count,
-    )
+    for batch in store.ledger.open_batches():
+        if batch.mode == LoadMode.REPLAY:
+            store.ledger.give_up(batch)
+    load = PlannedLoad(ERRORS, errors.measured["row_count"])
+    request = BatchRequest("replay", f"replay-{uuid.uuid4().hex}", LoadMode.REPLAY, None, [load])
     intake = Intake(store, request, validate(errors.numbered("position").selectExpr("*", "1L AS load_no")), rules, work)
     intake.commit()
     is_valid = F.col("is_valid")

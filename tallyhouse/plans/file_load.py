@@ -1,8 +1,10 @@
 """Loads transaction files. Each file is one audited load, but a whole batch of files is one pass over the data."""
 
+import hashlib
+import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +15,18 @@ from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans.intake import Intake
 from tallyhouse.sources.csv_files import parse_records
-from tallyhouse.sources.csv_lines import read_lines
-from tallyhouse.sources.ledger import LOADS, BatchRequest
+from tallyhouse.sources.feeds import RECORD_COUNT, Feed, FeedFile, open_feed
+from tallyhouse.sources.ledger import LOADS, Batch, BatchRequest, Ledger, PlannedLoad, plan_table
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import literal_table
 from tallyhouse.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 FILE_MODES = (LoadMode.LOAD_VALID, LoadMode.ALL_OR_NOTHING)
+FILES_PER_BATCH = 10_000
+
+_FILE = "file_name string, file_path string, file_version string"
 
 
 def load_files(
@@ -26,18 +34,35 @@ def load_files(
     path: object,
     mode: str = LoadMode.LOAD_VALID,
     *,
-    files_per_batch: int | None = None,
+    source_system_id: int = SourceSystem.FILES,
+    files_per_batch: int = FILES_PER_BATCH,
     reload: bool = False,
     rule_types: Mapping[str, RuleType] = BUILT_IN_TYPES,
 ) -> DataFrame:
-    """Load the CSV files at ``path`` in the order of their names, and return the audit records of the new loads.
+    """Load the new and changed CSV files at ``path`` in the order of their names.
 
     The default mode stores a file's good records and logs its bad ones. In ``all_or_nothing`` mode one bad record
-    rejects the file. Files that the store has loaded before, going by their names, are skipped unless ``reload`` is
-    set, so a job that stopped can simply be run again. ``files_per_batch`` limits how much work such a stop can undo.
+    rejects the file. A file is known by its path, size and modification time. One that has been loaded or rejected in
+    that state is skipped unless ``reload`` is set, so a job that stopped can simply be run again. It then first
+    finishes the batch that it left open. ``files_per_batch`` limits how much work such a stop can undo.
+
+    Returns a row for each file: the ``file_action`` is ``loaded``, with the new audit record, or ``skipped``.
     """
-    batches = open_batches(store, path, mode, files_per_batch=files_per_batch, reload=reload, rule_types=rule_types)
-    return store.ledger.read_pieces(LOADS, [intake.commit() for intake in batches])
+    spark, skipped = store.spark, Workspace(store.spark) / "skipped"
+
+    def note(files: Sequence[FeedFile]) -> None:
+        logger.info("Skipping %d unchanged files, from %s on", len(files), files[0].path)
+        literal_table(spark, (file[:3] for file in files), _FILE).coalesce(1).write.parquet(str(skipped), mode="append")
+
+    options = {"source_system_id": source_system_id, "files_per_batch": files_per_batch, "rule_types": rule_types}
+    batches = open_batches(store, path, mode, reload=reload, on_skipped=note, **options)
+    loads = store.ledger.read_pieces(LOADS, [intake.commit() for intake in batches])
+    report = loads.selectExpr("'loaded' AS file_action", "*")
+    if skipped.exists():
+        unchanged = spark.read.schema(_FILE).parquet(str(skipped))
+        unchanged = unchanged.selectExpr("*", "'skipped' AS file_action", f"{source_system_id}L AS source_system_id")
+        report = report.unionByName(unchanged, allowMissingColumns=True)
+    return report
 
 
 def open_batches(
@@ -45,67 +70,45 @@ def open_batches(
     path: object,
     mode: str = LoadMode.LOAD_VALID,
     *,
-    files_per_batch: int | None = None,
+    source_system_id: int = SourceSystem.FILES,
+    files_per_batch: int = FILES_PER_BATCH,
     reload: bool = False,
     rule_types: Mapping[str, RuleType] = BUILT_IN_TYPES,
+    on_skipped: Callable[[Sequence[FeedFile]], None] | None = None,
 ) -> Iterator[Intake]:
-    """Open the waiting files batch by batch. Commit each batch before asking for the next."""
+    """Open unfinished batches again, and then the waiting files. Commit each batch before asking for the next."""
     if mode not in FILE_MODES:
         raise ValueError(f"The loading mode must be one of {', '.join(FILE_MODES)}, not {mode!r}")
-    rules = load_rules(store["validation_rules"], rule_types)
-    loaded = store.ledger.added(LOADS).where("false" if reload else f"source_system_id = {SourceSystem.FILES}")
-    with Workspace(store.spark) as job_work:
-        lines = read_lines(store.spark, path, job_work, skip=loaded)
-        waiting = count_records(lines).join(loaded, "file_name", "left_anti")
-        for plan in _plan_batches(waiting, files_per_batch, job_work):
-            request = BatchRequest(
-                loader="files",
-                key=f"{mode}-{uuid.uuid4().hex if reload else plan.fingerprint}",
-                mode=LoadMode(mode),
-                source_system=SourceSystem.FILES,
-                loads=plan.loads,
-                load_count=plan.file_count,
-                record_count=plan.record_count,
-            )
-            batch_lines = lines.where(F.col("file_name").between(plan.first_file, plan.last_file))
-            with Workspace(store.spark) as batch_work:
-                yield Intake(store, request, records_in_order(batch_lines, plan.loads), rules, batch_work)
-
-
-@dataclass(frozen=True)
-class LoadPlan:
-    """Files in loading order. The fingerprint lets a restarted job recognise the batch that it left open."""
-
-    loads: DataFrame
-    file_count: int
-    record_count: int
-    first_file: str | None
-    last_file: str | None
-    fingerprint: str
-
-
-def count_records(lines: DataFrame) -> DataFrame:
-    """``file_name, total_rows`` of every file, even one without records."""
-    return lines.groupBy("file_name").agg(F.expr("greatest(count_if(line_text != '') - 1, 0) AS total_rows"))
-
-
-def plan_loads(files: DataFrame, work: Workspace) -> LoadPlan:
-    """Number files by name, and count the records that come before each."""
-    in_order = SortedTable(
-        files.selectExpr("file_name", "total_rows", "1L AS one"),
-        ["file_name"],
-        work,
-        records=F.expr("coalesce(sum(total_rows), 0)"),
-        first=F.min("file_name"),
-        last=F.max("file_name"),
-        digest=F.expr("hex(bit_xor(xxhash64(file_name, total_rows)))"),
-    )
-    loads = in_order.running_totals(load_no=SumOf("one"), rows_so_far=SumOf("total_rows")).selectExpr(
-        "load_no", "file_name", "total_rows", "rows_so_far - total_rows AS rows_before"
-    )
-    found = in_order.measured
-    fingerprint = f"{found['row_count']}-{found['records']}-{found['digest']}"
-    return LoadPlan(work.save(loads), found["row_count"], found["records"], found["first"], found["last"], fingerprint)
+    feed, rules = open_feed(store.spark, path), load_rules(store["validation_rules"], rule_types)
+
+    def opened(files: Sequence[FeedFile], earlier: Batch | None = None) -> Iterator[Intake]:
+        with Workspace(store.spark) as work:
+            lines, counts = feed.read(files, work)
+            loads = [PlannedLoad(file.name, count, file.path, file.version) for file, count in zip(files, counts)]
+            if earlier:
+                terms = earlier.key, LoadMode(earlier.mode), earlier.source_system_id
+            else:
+                # Two jobs that find the same files open the same batch, and only one of them can close it.
+                fingerprint = hashlib.sha256(f"{mode} {source_system_id} {loads}".encode()).hexdigest()
+                terms = uuid.uuid4().hex if reload else fingerprint, LoadMode(mode), int(source_system_id)
+            records = records_in_order(lines, F.broadcast(plan_table(store.spark, loads)), work)
+            yield Intake(store, BatchRequest("files", *terms, loads, feed.address), records, rules, work)
+
+    resumed = set()
+    for batch, files in _unfinished(store.ledger, feed):
+        yield from opened(files, batch)
+        resumed.update(files)
+    pages = ([file for file in page if file not in resumed] for page in feed.pages())
+    waiting = chain.from_iterable(pages) if reload else _not_loaded(store.ledger, pages, on_skipped)
+    for files in batched(waiting, files_per_batch):
+        yield from opened(files)
+
+
+def plan_loads(lines: DataFrame, work: Workspace) -> DataFrame:
+    """For a dry run over any number of files: their ``load_no`` by name, and the number of ``rows_before`` each."""
+    files = lines.groupBy("file_name").agg(F.expr(RECORD_COUNT)).selectExpr("*", "1L AS one")
+    in_order = SortedTable(files, ["file_name"], work).running_totals(load_no=SumOf("one"), so_far=SumOf("total_rows"))
+    return work.save(in_order.selectExpr("*", "file_name AS file_path", "so_far - total_rows AS rows_before"))
 
 
 def validated_records(lines: DataFrame) -> DataFrame:
@@ -113,19 +116,37 @@ def validated_records(lines: DataFrame) -> DataFrame:
     return validate(parse_records(lines))
 
 
-def records_in_order(lines: DataFrame, loads: DataFrame) -> DataFrame:
-    """The validated records of the planned files, with their ``load_no`` and their ``position`` across all files."""
-    records = parse_records(lines).join(loads.select("file_name", "load_no", "rows_before"), "file_name")
-    positioned = records.selectExpr("* EXCEPT (rows_before)", "rows_before + line_number - 1 AS position")
+def records_in_order(lines: DataFrame, loads: DataFrame, work: Workspace) -> DataFrame:
+    """The validated records of the planned files, with their ``load_no`` and their ``position`` across all files.
+
+    The lines are named by the ``file_path`` of their load, and the records by its ``file_name``.
+    """
+    records = parse_records(lines, work=work).withColumnRenamed("file_name", "file_path")
+    records = records.join(loads.select("file_path", "file_name", "load_no", "rows_before"), "file_path")
+    positioned = records.selectExpr("* EXCEPT (file_path, rows_before)", "rows_before + line_number - 1 AS position")
     return validate(positioned)
 
 
-def _plan_batches(files: DataFrame, files_per_batch: int | None, work: Workspace) -> Iterator[LoadPlan]:
-    if not files_per_batch:
-        if (plan := plan_loads(files, work)).file_count:
-            yield plan
-        return
-    in_order = SortedTable(files, ["file_name"], work)
-    numbered = in_order.numbered("place")
-    for done in range(0, in_order.measured["row_count"], files_per_batch):
-        yield plan_loads(numbered.where(F.col("place").between(done + 1, done + files_per_batch)), work)
+def _unfinished(ledger: Ledger, feed: Feed) -> Iterator[tuple[Batch, list[FeedFile]]]:
+    """The feed's open batches with their files. A batch whose files have changed or gone is given up instead."""
+    for batch in (batch for batch in ledger.open_batches() if batch.feed == feed.address):
+        planned = {(load.file_path, load.file_version) for load in ledger.planned_loads(batch)}
+        files = [file for page in feed.pages() for file in page if (file.path, file.version) in planned]
+        if len(files) == len(planned):
+            yield batch, files
+        else:
+            logger.warning("Giving up the batch begun at %s, since its files have changed", batch.started_at)
+            ledger.give_up(batch)
+
+
+def _not_loaded(
+    ledger: Ledger, pages: Iterable[list[FeedFile]], on_skipped: Callable[[Sequence[FeedFile]], None] | None
+) -> Iterator[FeedFile]:
+    identity = ["file_path", "file_version"]
+    loaded = ledger.added(LOADS).select(identity)
+    for page in pages:
+        listed = F.broadcast(literal_table(ledger.spark, (file[:3] for file in page), _FILE))
+        known = set(map(tuple, loaded.join(listed, identity, "left_semi").distinct().collect()))
+        if known and on_skipped:
+            on_skipped([file for file in page if (file.path, file.version) in known])
+        yield from (file for file in page if (file.path, file.version) not in known)

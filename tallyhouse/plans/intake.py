@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.domain import (
+    ARRIVAL_ORDER,
     FILE_POSITION,
     MESSAGE_POSITION,
     RAW_COLUMNS,
@@ -60,7 +61,7 @@ class Intake:
         """Write the batch's rows. Readers see none of them until the draft is closed."""
         ledger = self._ledger
         draft = ledger.draft(self._batch)
-        accepted, rejected, to_flag = self._sort_records(ledger.read(TRANSACTIONS))
+        accepted, rejected, to_flag = self._sort_records(ledger.stored_ids(self._screened.rows, self._screened.count))
         in_parallel(
             ledger.spark,
             lambda: ledger.write(draft, TRANSACTIONS, self._transactions(accepted)),
@@ -68,13 +69,13 @@ class Intake:
             lambda: ledger.write(draft, ERRORS, self._errors(rejected).hint("rebalance")),
             lambda: ledger.write(draft, VIOLATIONS, self._violations(to_flag).hint("rebalance")),
         )
-        ledger.write(draft, LOADS, self._audit(draft))
+        ledger.write(draft, LOADS, self._audit(draft).coalesce(1))
         return draft
 
     def _sort_records(self, stored: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The records to store, to log as errors, and to check against the rules."""
-        screened = self._screened
-        contested = integrity.contested_ids(screened, stored, self._work)
+        screened, arrival = self._screened, ARRIVAL_ORDER if self._batch.mode == LoadMode.STREAM else ()
+        contested = integrity.contested_ids(screened, stored, self._work, arrival)
         self.outcomes = records = integrity.with_outcome(screened, contested)
         if self._batch.mode == LoadMode.ALL_OR_NOTHING:
             accepted = screened.rows.join(failing_loads(screened, contested, self._work), "load_no", "left_anti")
@@ -105,14 +106,19 @@ class Intake:
         )
 
     def _violations(self, records: DataFrame) -> DataFrame:
-        return apply_rules(records, self._rules).selectExpr(
+        flags, origin = apply_rules(records, self._rules), self._origin
+        if self._batch.mode == LoadMode.REPLAY:
+            # A rejected record comes up in every replay, but each of its violations is logged by one only.
+            logged = self._ledger.added(VIOLATIONS).where("error_id IS NOT NULL")
+            flags, origin = flags.join(logged, ["error_id", "rule_type"], "left_anti"), ["error_id"]
+        return flags.selectExpr(
             *self._ids("flag_id", f"(position - 1) * {len(self._rules)} + rule_no + 1"),
             "transaction_id",
             "violation_reason",
             "violation_severity",
             "current_timestamp() AS created_at",
             "rule_type",
-            *self._origin,
+            *origin,
         )
 
     def _audit(self, draft: Draft) -> DataFrame:
@@ -137,4 +143,6 @@ class Intake:
             f"if({is_rejected} AND errors > 0, errors, total_rows - approved) AS rejected_rows",
             f"if({is_rejected}, -1, flags) AS suspicious_cases",
             "cast(current_timestamp() - start_time AS decimal(10,2)) AS duration_seconds",
+            "file_path",
+            "file_version",
         )

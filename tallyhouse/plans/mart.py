@@ -15,6 +15,7 @@ from tallyhouse.domain import ROLES, STATUS_IDS, UNKNOWN_DATE, UNKNOWN_KEY, UNKN
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.people import AGE_BANDS, age_bucket, age_in_years
 from tallyhouse.operators.parties import KnownUsers
+from tallyhouse.operators.skew import is_code_list
 from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.warehouse import derive_warehouse
 from tallyhouse.sources.store import MART, Store
@@ -97,6 +98,8 @@ def with_code_keys(transactions: DataFrame, dimensions: Mapping[str, DataFrame],
         .groupBy(F.expr("currency_code AS currency"))
         .agg(F.expr("min(currency_key) AS currency_key"))
     )
+    if is_code_list(dimensions["dim_currency"]):
+        currency_keys = F.broadcast(currency_keys)
     status_keys = " ".join(f"WHEN '{status}' THEN {key}L" for status, key in STATUS_IDS.items())
     return (
         transactions.join(currency_keys, "currency", "left")

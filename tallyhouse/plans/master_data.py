@@ -1,4 +1,4 @@
-"""Sets up the master tables, holding back the rows that break a column constraint."""
+"""Sets up and extends the master tables, holding back the rows that break a constraint."""
 
 import logging
 from collections.abc import Collection, Mapping
@@ -6,22 +6,31 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.domain import SEVERITIES, SourceSystem
 from tallyhouse.functions.json_text import is_json
+from tallyhouse.operators.first_come import losing_claimants
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.store import MASTER_DATA, Store
 from tallyhouse.sources.tables import SCHEMAS, TableSource, literal_table, transaction_statuses
+from tallyhouse.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Constraints:
-    """What a table's rows must satisfy. Every column is required unless it is ``optional``."""
+    """What a table's rows must satisfy. Every column is required unless it is ``optional``.
 
+    ``key`` is the primary key, and ``code`` a second column whose values should not repeat.
+    """
+
+    key: str
+    code: str | None
     max_lengths: Mapping[str, int]
     choices: Mapping[str, Collection[str]] = field(default_factory=dict)
     json_columns: Collection[str] = ()
@@ -40,16 +49,18 @@ class Constraints:
 
 
 MASTER_CONSTRAINTS = {
-    "app_users": Constraints({"first_name": 50, "last_name": 50}, {"sex": ("M", "F")}),
-    "currencies": Constraints({"currency_code": 3, "currency_name": 50}),
-    "source_systems": Constraints({"source_system_name": 50}),
+    "app_users": Constraints("user_id", None, {"first_name": 50, "last_name": 50}, {"sex": ("M", "F")}),
+    "currencies": Constraints("currency_id", "currency_code", {"currency_code": 3, "currency_name": 50}),
+    "source_systems": Constraints("source_system_id", "source_system_name", {"source_system_name": 50}),
     "validation_rules": Constraints(
+        "rule_id",
+        "rule_type",
         {"rule_type": 50, "rule_description": 300},
         {"violation_severity": SEVERITIES},
         json_columns=("params",),
         optional=("rule_description",),
     ),
-    "transaction_statuses": Constraints({"transaction_status": 50}),
+    "transaction_statuses": Constraints("transaction_status_id", "transaction_status", {"transaction_status": 50}),
 }
 
 
@@ -69,13 +80,46 @@ def check_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
 def load_master_data(store: Store, offered: TableSource) -> list[MasterLoad]:
     """Replace each master table that ``offered`` has, and the fixed list of statuses.
 
-    Rows that break a constraint are neither stored nor repaired. They go to the table ``<name>_rejected``.
+    Rows that break a constraint are neither stored nor repaired. They go to the table ``<name>_rejected``. Of sound
+    rows with the same primary key, the first in the order of their values is stored. Repeated codes are only logged.
     """
     tables = {name: offered[name] for name in MASTER_CONSTRAINTS if name in SCHEMAS and name in offered}
     tables["transaction_statuses"] = transaction_statuses(store.spark)
     return in_parallel(store.spark, *(partial(_load_table, store, name, rows) for name, rows in tables.items()))
 
 
+def append_master_rows(store: Store, name: str, deliveries: DataFrame) -> DataFrame:
+    """Offer new rows to a master table in the order of their ``delivery_id``, and store those that it accepts.
+
+    Returns the deliveries with their ``outcome``, the first that applies of ``invalid``, ``duplicate_id``,
+    ``duplicate_code`` and ``accepted``. A refused row claims neither its id nor its code, and stored rows never change.
+    """
+    constraints, work = MASTER_CONSTRAINTS[name], Workspace(store.spark)
+    table = store.table(MASTER_DATA, name)
+    if not table.exists:
+        table.replace(store[name] if name in SCHEMAS else transaction_statuses(store.spark))
+    stored = table.read()
+    unique = {constraints.key: "duplicate_id"} | ({constraints.code: "duplicate_code"} if constraints.code else {})
+
+    offered = deliveries.to(StructType([StructField("delivery_id", LongType()), *stored.schema]))
+    checked = work.save(check_constraints(offered, constraints))
+    free = checked.where("broken_columns = ''")
+    for column in unique:
+        free = spread_join(free, stored.select(column), column, "delivery_id", "left_anti")
+    accepted = work.save(_first_deliveries(free, list(unique), work))
+
+    judged, outcome = checked, F.when(F.col("broken_columns") != "", "invalid")
+    holders = stored.unionByName(accepted, allowMissingColumns=True)
+    for column, refusal in unique.items():
+        since = holders.groupBy(column).agg(F.struct(F.min("delivery_id").alias("since")).alias(refusal))
+        judged = spread_join(judged, since, column, "delivery_id", "left")
+        held_before = f"{refusal} IS NOT NULL AND coalesce({refusal}.since < delivery_id, true)"
+        outcome = outcome.when(F.expr(held_before), refusal)
+    judged = work.save(judged.select(*checked.columns, outcome.otherwise("accepted").alias("outcome")))
+    table.append(accepted.select(stored.columns))
+    return judged
+
+
 def starter_data(spark: SparkSession, now: datetime) -> dict[str, DataFrame]:
     """The master data of a new installation, which has no users yet."""
     rows = {
@@ -99,10 +143,32 @@ def starter_data(spark: SparkSession, now: datetime) -> dict[str, DataFrame]:
     return {name: literal_table(spark, entries, SCHEMAS[name]) for name, entries in rows.items()}
 
 
+def _first_deliveries(rows: DataFrame, unique: list[str], work: Workspace) -> DataFrame:
+    """The rows that find all their ``unique`` values still free when their turn comes."""
+    rows = _first_of_each(rows, unique, ["delivery_id"])
+    if len(unique) == 1:
+        return rows
+    rows = work.save(rows)
+    values = ", ".join(f"'{column} ' || {column}" for column in unique)
+    losers = losing_claimants(rows.selectExpr("delivery_id AS claimant", f"explode(array({values})) AS key"), work)
+    return rows.join(losers.toDF("delivery_id"), "delivery_id", "left_anti")
+
+
+def _first_of_each(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Spark applies this limit before the shuffle too, so a flood of rows with one key stays spread out."""
+    turn = F.row_number().over(Window.partitionBy(keys).orderBy(order))
+    return rows.withColumn("turn", turn).where("turn = 1").drop("turn")
+
+
 def _load_table(store: Store, name: str, rows: DataFrame) -> MasterLoad:
-    checked = check_constraints(rows, MASTER_CONSTRAINTS[name])
-    rejected = store.table(MASTER_DATA, f"{name}_rejected").replace(checked.where("broken_columns != ''"))
-    stored = store.table(MASTER_DATA, name).replace(checked.where("broken_columns = ''").drop("broken_columns"))
+    constraints, table = MASTER_CONSTRAINTS[name], store.table(MASTER_DATA, name)
+    checked = check_constraints(rows, constraints)
+    sound = checked.where("broken_columns = ''").drop("broken_columns")
+    stored = table.replace(_first_of_each(sound, [constraints.key], sound.columns))
+    repeats = sound.exceptAll(table.read()).withColumn("broken_columns", F.lit(constraints.key))
+    rejected = store.table(MASTER_DATA, f"{name}_rejected").replace(checked.where("broken_columns != ''").union(repeats))
     if rejected:
         logger.warning("%d rows of %s break a constraint; see %s_rejected", rejected, name, name)
+    if constraints.code and (repeated := stored - table.read().select(constraints.code).distinct().count()):
+        logger.warning("%d rows of %s repeat the %s of another", repeated, name, constraints.code)
     return MasterLoad(name, stored, rejected)

@@ -6,7 +6,7 @@ at ``files``, or by default those in the data folder's archive.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,22 +21,24 @@ from tallyhouse.domain import (
 )
 from tallyhouse.functions.csv_text import split_fields, unquote
 from tallyhouse.operators import incremental, integrity
+from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.quality import count_failures
 from tallyhouse.operators.rules import apply_rules, load_rules
-from tallyhouse.operators.validation import validate
-from tallyhouse.plans import backfill, file_load
+from tallyhouse.operators.skew import spread_join
+from tallyhouse.plans import backfill, file_load, maintenance
 from tallyhouse.plans.backfill import DEFAULT_RUN_TIMES
 from tallyhouse.plans.checks import MART_CHECKS, WAREHOUSE_CHECKS, incoming_failures
 from tallyhouse.plans.error_replay import replay_errors
 from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.mart import FACT, derive_mart, open_mart, stored_mart
-from tallyhouse.plans.master_data import load_master_data
-from tallyhouse.plans.refresh import refresh, replace_tables
-from tallyhouse.plans.warehouse import derive_warehouse, open_warehouse, warehouse_transactions
-from tallyhouse.session import configure
+from tallyhouse.plans.master_data import MASTER_CONSTRAINTS, append_master_rows, load_master_data
+from tallyhouse.plans.refresh import build_mart, build_warehouse, refresh, replace_tables
+from tallyhouse.plans.warehouse import derive_warehouse, open_warehouse, stored_warehouse, warehouse_transactions
+from tallyhouse.reports.audit import lost_in_restore
+from tallyhouse.session import configure, in_parallel
 from tallyhouse.sources.csv_files import parse_records, write_csv
 from tallyhouse.sources.csv_lines import read_lines
-from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS
+from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS
 from tallyhouse.sources.messages import decode_trusted, encode_transactions
 from tallyhouse.sources.store import MART, MASTER_DATA, WAREHOUSE, Store, source_tables
 from tallyhouse.sources.topics import Outbox
@@ -53,6 +55,8 @@ _AUDIT_COLUMNS = (
     "rejected_rows",
     "suspicious_cases",
 )
+# Each table of late deliveries, with the master table that it extends and the column that names a member there.
+_LATE_TABLES = {"late_users": ("app_users", "last_name"), "late_currencies": ("currencies", "currency_name")}
 
 
 def csv_read_records(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
@@ -70,7 +74,7 @@ def check_integrity(spark: SparkSession, data_dir: str, files: str | None = None
     """For each valid file record, whether it would be stored, or else the constraint that it breaks."""
     store, work = Store(spark, data_dir), Workspace(spark)
     lines = _incoming_lines(spark, data_dir, files)
-    records = file_load.records_in_order(lines, file_load.plan_loads(file_load.count_records(lines), work).loads)
+    records = file_load.records_in_order(lines, file_load.plan_loads(lines, work), work)
     valid = records.where("is_valid").drop(*RAW_COLUMNS, "amount", "currency", "tx_time", "tx_status")
     judged = integrity.check_integrity(valid, store["app_users"], store[TRANSACTIONS], work)
     return judged.select(*FILE_POSITION, "transaction_id", "outcome")
@@ -110,19 +114,6 @@ def load_error_log(spark: SparkSession, data_dir: str, files: str | None = None)
     return store.ledger.added(ERRORS).select(*FILE_POSITION, *RAW_COLUMNS, "error_type", "error_text")
 
 
-def csv_load_restart(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
-    """A recovery drill: stop a file load with rows written but not closed, restart it, and return what is stored."""
-    store, path = Store.trial(spark, data_dir), _incoming_files(spark, data_dir, files)
-    all_but_the_last_tenth = read_lines(spark, path).select("file_name").distinct().count() * 9 // 10
-    for batch_no, intake in enumerate(file_load.open_batches(store, path, files_per_batch=all_but_the_last_tenth)):
-        if batch_no == 0:
-            intake.commit()
-        else:
-            intake.write()
-    file_load.load_files(store, path)
-    return store.ledger.added(TRANSACTIONS).select(*TRANSACTION_COLUMNS, "tx_id", "load_id", *FILE_POSITION)
-
-
 def replay_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry the logged rejects against today's users and transactions; returns the outcome of each."""
     return replay_errors(Store.trial(spark, data_dir))
@@ -145,6 +136,19 @@ def master_data_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def master_data_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the late users and currencies to the master tables; returns each one's outcome and the name now stored."""
+    store = Store.trial(spark, data_dir)
+    reports = []
+    for (late, (name, label)), judged in zip(_LATE_TABLES.items(), _append_late_members(store)):
+        key = MASTER_CONSTRAINTS[name].key
+        names = store[name].selectExpr(key, f"{label} AS stored_name")
+        named = spread_join(judged, names, key, "delivery_id", "left")
+        member = f"'{late}' AS table_name", "delivery_id", f"{key} AS member_id"
+        reports.append(named.selectExpr(*member, "outcome", "stored_name"))
+    return reduce(DataFrame.union, reports)
+
+
 def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored transactions as CSV files; returns each record as it is read back from them."""
     transactions, work = Store(spark, data_dir)[TRANSACTIONS], Workspace(spark)
@@ -154,12 +158,16 @@ def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_restore_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restore drill: load the CSV export into an empty ledger; returns the transactions that would be lost."""
+    """A restore drill: load the CSV export into an empty ledger; returns the transactions that would be lost.
+
+    Their ``outcome`` is the reason for which they were rejected, or ``changed`` or ``vanished`` if they came back with
+    other values or not at all.
+    """
     live, work = Store(spark, data_dir), Workspace(spark)
     write_csv(live[TRANSACTIONS], work / "export")
     restored = Store(spark, work / "restored", history={name: live[name] for name in ("app_users", "validation_rules")})
     file_load.load_files(restored, work / "export")
-    return validate(restored[ERRORS]).selectExpr("raw_transaction_id AS transaction_id", "outcome", "faults")
+    return lost_in_restore(live[TRANSACTIONS], restored[TRANSACTIONS], restored[ERRORS])
 
 
 def publish_transactions_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,10 +261,52 @@ def warehouse_upsert(spark: SparkSession, data_dir: str, files: str | None = Non
         .where("age = 1")
         .selectExpr(*TRANSACTION_COLUMNS, "bigint(NULL) AS tx_id", "bigint(NULL) AS load_id")
     )
-    incremental.upsert(table, Workspace(spark).save(warehouse_transactions(corrections)), action_column="merge_action")
+    incremental.upsert(table, warehouse_transactions(corrections), action_column="merge_action")
     return table.read().drop("tx_id", "load_id")
 
 
+def fact_rekey_unknown_members(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Build the mart, take in the late users and currencies and resolve unknown keys again; returns all facts."""
+    store = _store_with_mart(spark, data_dir, as_of)
+    _append_late_members(store)
+    replace_tables(store, WAREHOUSE, derive_warehouse(store), ["users", "currencies"])
+    changes = maintenance.rekey_unknown_members(store, stored_warehouse(store), as_of).changes
+    return stored_mart(store)[FACT].join(changes, "transaction_id", "left").fillna({"rekeyed": ""})
+
+
+def crashed_load_rollback(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Back crashed loads out of all layers; returns each load with what was removed of it and what is left."""
+    store = _store_with_mart(spark, data_dir, as_of)
+    load_of = store[TRANSACTIONS].select("transaction_id", "load_id")
+    removed = maintenance.roll_back_crashed_loads(store, as_of)
+    left = {
+        "stored_rows": store[TRANSACTIONS],
+        "warehouse_rows": stored_warehouse(store)["transactions"],
+        "fact_rows": stored_mart(store)[FACT].join(load_of, "transaction_id"),
+        "flag_rows": store[VIOLATIONS],
+    }
+    loads = store[LOADS].join(removed, "load_id", "left").join(count_by_origin(left, "load_id"), "load_id", "left")
+    return loads.selectExpr(
+        "load_id",
+        "process_status",
+        *(f"int({counter}) AS {counter}" for counter in ("approved_rows", "suspicious_cases")),
+        "removed_rows IS NOT NULL AS rolled_back",
+        *(f"coalesce({count}, 0) AS {count}" for count in ("removed_rows", "removed_flags", *left)),
+    )
+
+
+def _store_with_mart(spark: SparkSession, data_dir: str, as_of: datetime) -> Store:
+    store = Store.trial(spark, data_dir)
+    build_warehouse(store)
+    build_mart(store, stored_warehouse(store), as_of)
+    return store
+
+
+def _append_late_members(store: Store) -> list[DataFrame]:
+    offers = (partial(append_master_rows, store, name, store[late]) for late, (name, _) in _LATE_TABLES.items())
+    return in_parallel(store.spark, *offers)
+
+
 def _incoming_files(spark: SparkSession, data_dir: str, files: str | None) -> str:
     return files or str(source_tables(spark, data_dir).path("csv_lines"))
 

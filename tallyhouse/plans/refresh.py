@@ -7,6 +7,7 @@ from datetime import datetime
 from enum import StrEnum
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from tallyhouse.operators import incremental
@@ -26,9 +27,14 @@ _TITLES = {WAREHOUSE: "warehouse", MART: "mart"}
 
 
 class Strategy(StrEnum):
-    """How the two large tables are brought up to date. All other tables are always replaced."""
+    """How the two large tables are brought up to date. All other tables are always replaced.
+
+    ``APPEND`` is ``INCREMENTAL`` without the search for rows to replace, so its cost does not grow with the tables. It
+    is right as long as stored transactions never change, which holds for all that the loaders store.
+    """
 
     INCREMENTAL = "incremental"
+    APPEND = "append"
     CATCH_UP = "catch_up"
     FULL = "full"
 
@@ -109,7 +115,7 @@ def build_mart(
 ) -> Increment:
     """Replace the four dimensions, then extend the fact table. A fact's keys are looked up once, when it is added.
 
-    The stored warehouse is partitioned by day already, so facts are written without a shuffle.
+    The stored warehouse is gathered by day already, so facts are written without a shuffle.
     """
     replace_tables(store, MART, derive_mart(warehouse, as_of), DIMENSIONS)
     dimensions = stored_mart(store)
@@ -136,7 +142,8 @@ def update_table(
         return incremental.rebuild(table, source, transform)
     if strategy == Strategy.CATCH_UP:
         return incremental.catch_up(table, source, transform)
-    increment = incremental.extend(table, source, transform)
+    increment = incremental.extend(table, source, transform, ids_are_new=strategy == Strategy.APPEND)
     if increment.skipped_late_rows:
-        logger.warning("Skipped %d late rows, up to %s", increment.skipped_late_rows, increment.high_water_mark)
+        mark = np.datetime64(increment.high_water_mark, "us")
+        logger.warning("Skipped %d late rows, up to %s UTC", increment.skipped_late_rows, mark)
     return increment

@@ -9,6 +9,7 @@ from tallyhouse.domain import RAW_COLUMNS, TRANSACTION_COLUMNS, UNKNOWN_TEXT, Lo
 from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.operators.ranking import numbered, top_with_ties, with_page_numbers
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.operators.validation import validate
 from tallyhouse.reports.datasets import loads_view
 from tallyhouse.sources.tables import TableSource, transaction_statuses
@@ -128,6 +129,22 @@ def channel_reconciliation(
     return recurring.rows.join(versions, "transaction_id").selectExpr("*", verdict)
 
 
+def lost_in_restore(original: DataFrame, restored: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``transaction_id, outcome, faults`` of the original transactions that the restored table lacks in any detail.
+
+    The outcome is that in the restore's error log, or else ``changed`` or ``vanished``.
+    """
+    back = restored.select("transaction_id", F.struct(*TRANSACTION_COLUMNS).alias("restored"))
+    compared = original.select(*TRANSACTION_COLUMNS).join(back, "transaction_id", "left")
+    lost = compared.where(~F.struct(*TRANSACTION_COLUMNS).eqNullSafe(F.col("restored")))
+    reasons = validate(rejected).selectExpr("coalesce(raw_transaction_id, '') AS transaction_id", "outcome", "faults")
+    return lost.join(reasons, "transaction_id", "left").selectExpr(
+        "transaction_id",
+        "coalesce(outcome, if(restored IS NULL, 'vanished', 'changed')) AS outcome",
+        "coalesce(faults, '') AS faults",
+    )
+
+
 def load_health(loads: DataFrame, source_systems: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per day and source system: unfinished and rejected loads, the rejection rate, slow loads and late rows.
 
@@ -135,7 +152,7 @@ def load_health(loads: DataFrame, source_systems: DataFrame, transactions: DataF
     the distinct durations, of which a day has a limited number however many loads it has.
     """
     late = (
-        transactions.join(loads.select("load_id", "start_time"), "load_id")
+        salted_join(transactions, loads.select("load_id", "start_time"), "load_id", spread_by="tx_id")
         .where("tx_time < start_time - INTERVAL 24 HOURS")
         .groupBy("load_id")
         .agg(F.expr("count(*) AS late"))

@@ -1,5 +1,7 @@
 """Source tables that live in a relational database."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -38,6 +40,12 @@ class DatabaseTables:
         self._properties = {"fetchsize": "10000", **(properties or {})}
         self._connections = connections
 
+    @classmethod
+    def described(cls, spark: SparkSession, description: Mapping) -> DatabaseTables:
+        """From the constructor's arguments as JSON: ``{"url": ..., "relations": {"app_users": {"name": ...}}}``."""
+        relations = {table: Relation(**relation) for table, relation in description["relations"].items()}
+        return cls(spark, **{**description, "relations": relations})
+
     def __contains__(self, name: str) -> bool:
         return name in self._relations
 

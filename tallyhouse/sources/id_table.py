@@ -1,0 +1,52 @@
+"""A narrow copy of the stored transaction ids, in hash buckets, in which the loaders look for duplicates."""
+
+from __future__ import annotations
+
+import math
+import uuid
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.membership import is_in_sql
+from tallyhouse.sources.paths import SharedPath
+
+IDS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 16_384
+# With this many ids per bucket, a batch is all but sure to touch every bucket.
+_IDS_TO_TOUCH_A_BUCKET = 4
+
+
+@dataclass(frozen=True)
+class IdTable:
+    """The Parquet table ``name``, partitioned by ``bucket``.
+
+    It only ever gains ids that are stored, and an id may be in it twice. So adding to it needs no commit.
+    """
+
+    name: str
+    buckets: int
+    additions: int = 0
+
+    @classmethod
+    def build(cls, folder: SharedPath, stored: DataFrame) -> IdTable:
+        buckets = min(math.ceil((stored.count() + 1) / IDS_PER_BUCKET), MAX_BUCKETS)
+        return cls(uuid.uuid4().hex, buckets).adding(folder, stored)
+
+    def adding(self, folder: SharedPath, stored: DataFrame) -> IdTable:
+        ids = stored.select("transaction_id", self._bucket()).hint("rebalance", "bucket")
+        ids.write.parquet(str(folder / self.name), mode="append", partitionBy="bucket")
+        return replace(self, additions=self.additions + 1)
+
+    def read(self, folder: SharedPath) -> DataFrame:
+        return folder.spark.read.schema("transaction_id string, bucket int").parquet(str(folder / self.name))
+
+    def touched_by(self, batch: DataFrame, id_count: int) -> str:
+        """The condition for the buckets in which a batch's ids would be."""
+        if id_count >= _IDS_TO_TOUCH_A_BUCKET * self.buckets:
+            return "true"
+        return is_in_sql("bucket", [bucket for (bucket,) in batch.select(self._bucket()).distinct().collect()])
+
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64(transaction_id), {self.buckets})) AS bucket")

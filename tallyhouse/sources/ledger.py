@@ -10,20 +10,26 @@ that they did not store any of its transaction ids, and otherwise asks for the b
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
-from functools import cache, partial, reduce
+from functools import cache, lru_cache, partial, reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.domain import LoadMode, LoadStatus, SourceSystem
+from tallyhouse.domain import LoadMode, LoadStatus
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.id_table import IdTable
 from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
+from tallyhouse.sources.pieces import Pieces
 from tallyhouse.sources.tables import SCHEMAS, TableSource, literal_table
 
 TRANSACTIONS = "staged_transactions"
@@ -31,41 +37,52 @@ ERRORS = "transaction_errors"
 VIOLATIONS = "suspicious_transactions"
 LOADS = "loading_processes"
 
-_ID_COLUMNS = {TRANSACTIONS: "tx_id", ERRORS: "error_id", VIOLATIONS: "flag_id", LOADS: "load_id"}
+ID_COLUMNS = {TRANSACTIONS: "tx_id", ERRORS: "error_id", VIOLATIONS: "flag_id", LOADS: "load_id"}
 _ORIGIN = "file_name string, topic string, partition_id bigint, msg_offset bigint"
 
 # New rows also say where they came from, and have 64-bit line numbers and counters.
 LEDGER_SCHEMAS = {
     TRANSACTIONS: f"{SCHEMAS[TRANSACTIONS]}, line_number bigint, {_ORIGIN}",
     ERRORS: SCHEMAS[ERRORS].replace(" int,", " bigint,") + f", outcome string, {_ORIGIN}, payload string",
-    VIOLATIONS: f"{SCHEMAS[VIOLATIONS]}, rule_type string, line_number bigint, {_ORIGIN}",
-    LOADS: SCHEMAS[LOADS].replace(" int,", " bigint,"),
+    VIOLATIONS: f"{SCHEMAS[VIOLATIONS]}, rule_type string, line_number bigint, {_ORIGIN}, error_id bigint",
+    LOADS: SCHEMAS[LOADS].replace(" int,", " bigint,") + ", file_path string, file_version string",
 }
-PLAN_SCHEMA = "load_no bigint, file_name string, total_rows bigint, rows_before bigint"
 
-_SMALL_PIECE_ROWS = 5_000_000
 _POLL_SECONDS = 0.2
+# The id table is built anew after so many additions, which merges its files and fits its buckets to its size.
+_MAX_ID_TABLE_ADDITIONS = 32
+
+
+class PlannedLoad(NamedTuple):
+    """One load of a batch. Only the load of a file has a path and a version."""
+
+    file_name: str
+    total_rows: int
+    file_path: str | None = None
+    file_version: str | None = None
+
+
+def plan_table(spark: SparkSession, loads: Sequence[PlannedLoad]) -> DataFrame:
+    """A batch's loads, each with its ``load_no`` from 1 and the number of ``rows_before`` it."""
+    rows_before = accumulate((load.total_rows for load in loads), initial=0)
+    rows = [(number, before, *load) for number, (before, load) in enumerate(zip(rows_before, loads), start=1)]
+    columns = "file_name string, total_rows bigint, file_path string, file_version string"
+    return literal_table(spark, rows, f"load_no bigint, rows_before bigint, {columns}")
 
 
 @dataclass(frozen=True)
 class BatchRequest:
     """What a loader asks to open. ``key`` is the same whenever it asks for the same batch again.
 
-    ``loads`` has a row for each load, in the form of ``PLAN_SCHEMA``.
+    ``feed`` says where the loader reads, so that it can find its open batches after a restart.
     """
 
     loader: str
     key: str
     mode: LoadMode
-    source_system: SourceSystem | None
-    loads: DataFrame
-    load_count: int
-    record_count: int
-
-
-def single_load(spark: SparkSession, name: str, record_count: int) -> DataFrame:
-    """The ``loads`` of a batch that is one load."""
-    return literal_table(spark, [(1, name, record_count, 0)], PLAN_SCHEMA)
+    source_system_id: int | None
+    loads: Sequence[PlannedLoad]
+    feed: str | None = None
 
 
 @dataclass(frozen=True)
@@ -76,8 +93,9 @@ class Batch:
     key: str
     mode: str
     source_system_id: int | None
+    feed: str | None
     started_at: str
-    plan_folder: str
+    plan_file: str
     load_id_base: int
     row_id_base: int
     row_id_count: int
@@ -85,7 +103,7 @@ class Batch:
 
 @dataclass(frozen=True)
 class Draft:
-    """One attempt to write a batch, and the pieces that were visible when it began."""
+    """One attempt to write a batch, and the pieces of transactions that were visible when it began."""
 
     batch: Batch
     seen: frozenset[str]
@@ -93,18 +111,29 @@ class Draft:
     began: float = field(default_factory=time.time)
 
 
+class Rewrite(NamedTuple):
+    """Rows to put in the place of what some files of a table hold."""
+
+    files: Collection[str]
+    rows: DataFrame
+
+
 @dataclass
 class _State:
     """The ledger's manifest.
 
-    ``pieces`` are the visible folders, the same under each of the four tables, with an upper bound of their rows.
-    ``latest_closed`` has each loader's last batch key with its piece, and ``right_of_way`` the batch that others
-    should let close first, with the time until which they should.
+    ``tables`` lists each table's pieces and retired files. The ``id_table`` has all transaction ids but those of the
+    ``recent`` pieces. ``latest_closed`` has each loader's last batch key with its piece, and ``right_of_way`` the batch
+    that others should let close first, with the time until which they should.
     """
 
     last_load_id: int | None = None
     last_row_id: int | None = None
-    pieces: dict[str, int] = field(default_factory=dict)
+    owns_history: bool = False
+    tables: dict[str, dict] = field(default_factory=lambda: {table: {"names": []} for table in LEDGER_SCHEMAS})
+    id_table: dict | None = None
+    recent: list[str] = field(default_factory=list)
+    removals: int = 0
     open: dict[str, dict] = field(default_factory=dict)
     latest_closed: dict[str, dict[str, str]] = field(default_factory=dict)
     right_of_way: dict[str, float] = field(default_factory=dict)
@@ -112,9 +141,14 @@ class _State:
     def must_wait(self, key: str) -> bool:
         return any(holder != key and until > time.time() for holder, until in self.right_of_way.items())
 
+    def has_closed(self, loader: str, key: str) -> bool:
+        return key in self.latest_closed.get(loader, {})
+
     def close(self, draft: Draft) -> None:
         del self.open[draft.batch.key]
-        self.pieces[draft.piece] = draft.batch.row_id_count
+        for table in self.tables.values():
+            table["names"].append(draft.piece)
+        self.recent.append(draft.piece)
         self.latest_closed[draft.batch.loader] = {draft.batch.key: draft.piece}
         self.right_of_way = {}
 
@@ -125,46 +159,79 @@ class Ledger:
     def __init__(self, folder: SharedPath, history: TableSource):
         self.spark = folder.spark
         self._folder = folder
-        # The history does not change, so its files are listed once and not at every flush.
+        # These do not change, so their files are listed once and not at every flush.
         self._history = cache(lambda table: [history[table]] if table in history else [])
+        self._read_id_table = lru_cache(maxsize=1)(lambda id_table: id_table.read(folder / "ids"))
         self._manifest = Manifest(folder / "_manifest")
 
     def read(self, table: str) -> DataFrame:
         """A whole table: history and closed batches. The audit table also shows the loads that are in progress."""
-        state = self._state()[1]
-        parts = list(self._history(table))
-        if state.pieces or not parts:
-            parts.append(self.read_pieces(table, state.pieces))
-        if table == LOADS:
-            in_progress = (self.opened_loads(Batch(**batch)) for batch in state.open.values())
-            parts.extend(loads.drop("load_no", "total_rows", "rows_before") for loads in in_progress)
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return self._read(table, self._state()[1])
+
+    def pieces(self, table: str) -> Pieces:
+        """The ledger's own part of a table, without the history that it reads in place."""
+        return self._pieces(table, self._state()[1])
 
     def added(self, table: str) -> DataFrame:
-        """The rows of closed batches alone."""
-        return self.read_pieces(table, self._state()[1].pieces)
+        return self.pieces(table).read()
 
     def read_pieces(self, table: str, pieces: Iterable[str]) -> DataFrame:
-        paths = [str(self._folder / table / piece) for piece in pieces]
-        schema = LEDGER_SCHEMAS[table]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
+        """The rows of some batches as they were written, whatever has become of them since."""
+        return Pieces(self._folder / table, LEDGER_SCHEMAS[table]).read_only(pieces)
+
+    def stored_ids(self, batch: DataFrame, id_count: int) -> DataFrame:
+        """Stored ids, among them all that ``batch`` has. With an id table, only the buckets that it touches are read."""
+        state = self._state()[1]
+        if not state.id_table:
+            return self._read(TRANSACTIONS, state).select("transaction_id")
+        id_table = IdTable(**state.id_table)
+        earlier = self._read_id_table(id_table).where(id_table.touched_by(batch, id_count)).select("transaction_id")
+        return earlier.union(self.read_pieces(TRANSACTIONS, state.recent).select("transaction_id"))
+
+    def recent_batch_count(self) -> int:
+        """The batches closed since the id table was last brought up to date."""
+        return len(self._state()[1].recent)
+
+    def has_id_table(self) -> bool:
+        return bool(self._state()[1].id_table)
 
     def closed_piece(self, loader: str, key: str) -> str | None:
         """The piece of the loader's latest closed batch, if that batch has this key."""
         return self._state()[1].latest_closed.get(loader, {}).get(key)
 
+    def open_batches(self) -> list[Batch]:
+        """The batches that are being written or were left unfinished, oldest first."""
+        return [Batch(**batch) for batch in self._state()[1].open.values()]
+
+    def planned_loads(self, batch: Batch) -> list[PlannedLoad]:
+        return [PlannedLoad(*load) for load in json.loads((self._folder / "plans" / batch.plan_file).read_text())]
+
+    def opened_loads(self, batch: Batch) -> DataFrame:
+        """The batch's plan, with the columns of an audit record that is in progress."""
+        source_system = "NULL" if batch.source_system_id is None else batch.source_system_id
+        return plan_table(self.spark, self.planned_loads(batch)).selectExpr(
+            "* EXCEPT (load_no, rows_before)",
+            f"load_no + {batch.load_id_base}L AS load_id",
+            f"bigint({source_system}) AS source_system_id",
+            f"'{batch.mode}' AS load_mode",
+            f"TIMESTAMP '{batch.started_at}' AS start_time",
+            f"'{LoadStatus.IN_PROGRESS}' AS process_status",
+        )
+
     def open(self, request: BatchRequest, ids_per_record: int) -> Batch:
         """Open a batch, or find it open already."""
-        started_at, plan_folder = datetime.now(UTC).isoformat(), uuid.uuid4().hex
-        write_plan = partial(request.loads.write.parquet, str(self._folder / "plans" / plan_folder))
-        _, highest_ids = in_parallel(self.spark, write_plan, self._highest_ids)
-        key, row_id_count = request.key, request.record_count * ids_per_record
-        new_batch = partial(Batch, request.loader, key, request.mode, request.source_system, started_at, plan_folder)
+        plan_file, key = f"{uuid.uuid4().hex}.json", request.key
+        identity = request.loader, key, request.mode, request.source_system_id, request.feed
+        new_batch = partial(Batch, *identity, datetime.now(UTC).isoformat(), plan_file)
+        (self._folder / "plans" / plan_file).write_text(json.dumps(request.loads))
+        row_id_count = sum(load.total_rows for load in request.loads) * ids_per_record
+        highest_stored_ids = cache(self._highest_stored_ids)
         while True:
             version, state = self._state()
-            if key in state.latest_closed.get(request.loader, {}):
+            if state.has_closed(request.loader, key):
                 raise ConcurrentWriteError(f"Batch {key} has just been loaded by another job")
-            load_id, row_id = (state.last_load_id, state.last_row_id) if version else highest_ids
+            is_first = state.last_load_id is None
+            load_id, row_id = highest_stored_ids() if is_first else (state.last_load_id, state.last_row_id)
             batch = new_batch(load_id, row_id, row_id_count)
             if key in state.open:
                 earlier = Batch(**state.open[key])
@@ -173,26 +240,14 @@ class Ledger:
                 # Rules were added since the first attempt: the loads keep their ids, but the rows need more.
                 batch = replace(earlier, row_id_base=row_id, row_id_count=row_id_count)
             state.open[key] = asdict(batch)
-            state.last_load_id = max(load_id, batch.load_id_base + request.load_count)
+            state.last_load_id = max(load_id, batch.load_id_base + len(request.loads))
             state.last_row_id = row_id + row_id_count
             if self._manifest.write(asdict(state), replacing=version):
                 return batch
 
-    def opened_loads(self, batch: Batch) -> DataFrame:
-        """The batch's plan, with the columns of an audit record that is in progress."""
-        plan = self.spark.read.schema(PLAN_SCHEMA).parquet(str(self._folder / "plans" / batch.plan_folder))
-        return plan.selectExpr(
-            "*",
-            f"load_no + {batch.load_id_base}L AS load_id",
-            f"bigint({batch.source_system_id or 'NULL'}) AS source_system_id",
-            f"'{batch.mode}' AS load_mode",
-            f"TIMESTAMP '{batch.started_at}' AS start_time",
-            f"'{LoadStatus.IN_PROGRESS}' AS process_status",
-        )
-
     def draft(self, batch: Batch) -> Draft:
         """Begin to write a batch. Call this before reading the stored transactions."""
-        return Draft(batch, frozenset(self._state()[1].pieces))
+        return Draft(batch, frozenset(self.pieces(TRANSACTIONS).names))
 
     def write(self, draft: Draft, table: str, rows: DataFrame) -> None:
         rows.write.parquet(str(self._folder / table / draft.piece))
@@ -206,12 +261,14 @@ class Ledger:
         key, checked = draft.batch.key, set(draft.seen)
         while True:
             version, state = self._state()
-            if key not in state.open:
+            if state.has_closed(draft.batch.loader, key):
                 # A second copy of the same job has closed it.
                 return True
+            if state.open.get(key, {}).get("plan_file") != draft.batch.plan_file:
+                raise ConcurrentWriteError(f"Batch {key} is no longer open")
             if state.must_wait(key):
                 time.sleep(_POLL_SECONDS)
-            elif rivals := state.pieces.keys() - checked:
+            elif rivals := set(state.tables[TRANSACTIONS]["names"]) - checked:
                 # Long enough to check the rivals and, if need be, to write the batch again.
                 state.right_of_way = {key: time.time() + 3 * (time.time() - draft.began)}
                 if not self._manifest.write(asdict(state), replacing=version):
@@ -224,43 +281,121 @@ class Ledger:
                 if self._manifest.write(asdict(state), replacing=version):
                     return True
 
-    def compact(self, min_pieces: int = 64) -> bool:
-        """Merge the small pieces that a stream leaves, once there are ``min_pieces``. Readers see the same rows."""
-        small = {piece: rows for piece, rows in self._state()[1].pieces.items() if rows < _SMALL_PIECE_ROWS}
-        if len(small) < min_pieces:
-            return False
-        merged = uuid.uuid4().hex
-        for table in LEDGER_SCHEMAS:
-            self.read_pieces(table, small).hint("rebalance").write.parquet(str(self._folder / table / merged))
-        while True:
-            version, state = self._state()
-            if not small.keys() <= state.pieces.keys():
-                return False
-            others = {piece: rows for piece, rows in state.pieces.items() if piece not in small}
-            state.pieces = {merged: sum(small.values()), **others}
-            if self._manifest.write(asdict(state), replacing=version):
-                return True
+    def give_up(self, batch: Batch) -> None:
+        """Close a batch that will not be finished. Its loads are audited as rejected, and its files count as new."""
+        closing = {
+            "process_status": F.lit(LoadStatus.REJECTED.value),
+            "end_time": F.current_timestamp(),
+            "approved_rows": F.lit(0),
+            "rejected_rows": F.col("total_rows"),
+            "suspicious_cases": F.lit(-1),
+        }
+        loads = self.opened_loads(batch).drop("file_version").withColumns(closing)
+        piece = self.pieces(LOADS).write(_conformed(loads, LOADS).coalesce(1))
+
+        def close(state: _State) -> None:
+            if state.open.get(batch.key, {}).get("plan_file") == batch.plan_file:
+                del state.open[batch.key]
+                state.tables[LOADS]["names"].append(piece)
+
+        self._update(close)
+
+    def rewrite(self, changes: Mapping[str, Rewrite], *, removes_transactions: bool = False) -> None:
+        """Replace files of several tables in one step. Batches that close in the meantime are kept."""
+        written = self._write_pieces({table: change.rows for table, change in changes.items()})
+
+        def swap(state: _State) -> None:
+            for table, piece in written.items():
+                if not (pieces := self._pieces(table, state)).has_files(changes[table].files):
+                    raise ConcurrentWriteError(f"Another job has rewritten files of {table}")
+                pieces = pieces.adding([piece], replacing=changes[table].files)
+                state.tables[table] = {"names": pieces.names, "retired": pieces.retired}
+            if removes_transactions:
+                state.id_table, state.removals = None, state.removals + 1
+
+        self._update(swap)
+
+    def adopt_history(self) -> None:
+        """Copy the history into the ledger, once, so that its rows can be rewritten. The original is left as it is."""
+        if self._state()[1].owns_history:
+            return
+        copies = {table: _conformed(rows, table) for table in LEDGER_SCHEMAS for rows in self._history(table)}
+        written = self._write_pieces(copies)
+
+        def adopt(state: _State) -> None:
+            for table, piece in () if state.owns_history else written.items():
+                state.tables[table]["names"].append(piece)
+            state.owns_history = True
+
+        self._update(adopt)
+
+    def update_id_table(self) -> None:
+        """Add the recent batches to the id table, building it first if there is none."""
+        seen, folder = self._state()[1], self._folder / "ids"
+        if not seen.id_table or seen.id_table["additions"] >= _MAX_ID_TABLE_ADDITIONS:
+            id_table = IdTable.build(folder, self._read(TRANSACTIONS, seen))
+        elif seen.recent:
+            id_table = IdTable(**seen.id_table).adding(folder, self.read_pieces(TRANSACTIONS, seen.recent))
+        else:
+            return
+
+        def publish(state: _State) -> None:
+            if (state.id_table, state.removals) == (seen.id_table, seen.removals):
+                state.id_table, state.recent = asdict(id_table), state.recent[len(seen.recent) :]
+
+        self._update(publish)
 
     def unused_folders(self) -> list[SharedPath]:
         """The pieces that neither readers nor a restart need: merged, abandoned or still being written."""
         state = self._state()[1]
-        in_use = {*state.pieces, *(piece for closed in state.latest_closed.values() for piece in closed.values())}
-        tables = (self._folder / table for table in LEDGER_SCHEMAS)
-        return [table / piece for table in tables for piece in table.names() if piece not in in_use]
+        needed = {*state.recent, *(piece for closed in state.latest_closed.values() for piece in closed.values())}
+        in_use = {table: {*listed["names"], *needed} for table, listed in state.tables.items()}
+        in_use["ids"] = {state.id_table["name"]} if state.id_table else set()
+        return [
+            self._folder / table / piece
+            for table, pieces in in_use.items()
+            for piece in (self._folder / table).names()
+            if piece not in pieces
+        ]
 
     def _state(self) -> tuple[int, _State]:
         version, content = self._manifest.read()
         return version, _State(**content)
 
-    def _highest_ids(self) -> tuple[int, int]:
-        """The highest load id and row id in use. Only the very first batch has to look at the history for them."""
-        version, state = self._state()
-        if version:
-            return state.last_load_id, state.last_row_id
-        ids = [self.read(table).selectExpr("load_id", f"{column} AS id") for table, column in _ID_COLUMNS.items()]
+    def _update(self, change: Callable[[_State], None]) -> None:
+        """Publish a change of the state, applying it again whenever another job has published first."""
+        while True:
+            version, state = self._state()
+            change(state)
+            if self._manifest.write(asdict(state), replacing=version):
+                return
+
+    def _pieces(self, table: str, state: _State) -> Pieces:
+        return Pieces(self._folder / table, LEDGER_SCHEMAS[table], **state.tables[table])
+
+    def _read(self, table: str, state: _State) -> DataFrame:
+        parts = [] if state.owns_history else list(self._history(table))
+        if state.tables[table]["names"] or not parts:
+            parts.append(self._pieces(table, state).read())
+        if table == LOADS:
+            parts.extend(self.opened_loads(Batch(**batch)).drop("total_rows") for batch in state.open.values())
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    def _write_pieces(self, contents: Mapping[str, DataFrame]) -> dict[str, str]:
+        writes = (partial(self.pieces(table).write, rows) for table, rows in contents.items())
+        return dict(zip(contents, in_parallel(self.spark, *writes)))
+
+    def _highest_stored_ids(self) -> tuple[int, int]:
+        """The highest load id and row id. Only the very first batch has to look at the history for them."""
+        ids = [self.read(table).selectExpr("load_id", f"{column} AS id") for table, column in ID_COLUMNS.items()]
         highest = reduce(DataFrame.union, ids).selectExpr("greatest(max(load_id), 0)", "greatest(max(id), 0)")
         return tuple(highest.first())
 
     def _share_an_id(self, piece: str, others: Iterable[str]) -> bool:
         ours, theirs = self.read_pieces(TRANSACTIONS, [piece]), self.read_pieces(TRANSACTIONS, others)
         return not ours.join(theirs, "transaction_id").select(F.lit(1)).isEmpty()
+
+
+def _conformed(rows: DataFrame, table: str) -> DataFrame:
+    """The rows with exactly the columns and types of one of the ledger's tables."""
+    return rows.to(StructType.fromDDL(LEDGER_SCHEMAS[table]))

@@ -1,6 +1,7 @@
 """The services' log format: one JSON document per event."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ISO_FORMAT
 
@@ -18,10 +19,14 @@ LOG_FIELDS = (
 
 
 def read_json_logs(spark: SparkSession, path: object, *, streaming: bool = False) -> DataFrame:
-    """Log documents as rows of the ``app_logs`` table. Lines that are no log event, having no time, are left out."""
-    schema = ", ".join(f"`{key}` {kind}" for key, _, kind in LOG_FIELDS)
-    documents = (spark.readStream if streaming else spark.read).schema(schema).json(str(path))
-    return documents.toDF(*(column for _, column, _ in LOG_FIELDS)).where("logged_at IS NOT NULL")
+    """Log documents as rows of the ``app_logs`` table.
+
+    No line is dropped. One that is no log event has no time, and if it is not even JSON, it is its own message.
+    """
+    schema = ", ".join([*(f"`{key}` {kind}" for key, _, kind in LOG_FIELDS), "line string"])
+    documents = (spark.readStream if streaming else spark.read).json(str(path), schema, columnNameOfCorruptRecord="line")
+    events = documents.toDF(*(column for _, column, _ in LOG_FIELDS), "line")
+    return events.withColumn("message", F.coalesce("message", "line")).drop("line")
 
 
 def write_json_logs(events: DataFrame, path: object) -> None:

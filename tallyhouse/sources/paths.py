@@ -44,6 +44,11 @@ class SharedPath:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each of this folder's files whose name matches a pattern."""
+        entries = self._file_system.globStatus((self / pattern)._path) or []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

@@ -18,7 +18,7 @@ LIVE = "live"
 
 _HISTORY_LINK = "history.txt"
 _MASTER_TABLES = ("app_users", "currencies", "source_systems", "validation_rules")
-_PARTITION_COLUMNS = {(WAREHOUSE, "transactions"): "transaction_date", (MART, "fact_transaction"): "date_key"}
+_DAY_COLUMNS = {(WAREHOUSE, "transactions"): "transaction_date", (MART, "fact_transaction"): "date_key"}
 
 
 def source_tables(spark: SparkSession, root: object) -> Tables:
@@ -31,8 +31,8 @@ class Store:
     """The tables under ``root``. ``store[name]`` is the current state of a source table.
 
     Whatever the jobs have not written yet comes from ``history``: by default the ``<name>.parquet`` tables in the
-    folder that the store was created with, or else in ``root`` itself. History is never copied or changed, and reading
-    a store writes nothing.
+    folder that the store was created with, or else in ``root`` itself. History is never changed, and reading a store
+    writes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: object, history: TableSource | None = None):
@@ -58,7 +58,7 @@ class Store:
         return cls(spark, Workspace(spark), history=cls(spark, data_dir))
 
     def table(self, layer: str, name: str) -> StoredTable:
-        return StoredTable(self.root / layer / name, _PARTITION_COLUMNS.get((layer, name)))
+        return StoredTable(self.root / layer / name, _DAY_COLUMNS.get((layer, name)))
 
     def unused_folders(self) -> list[SharedPath]:
         """Data that no current table refers to. It is safe to remove if it was listed while no job was running."""

@@ -1,36 +1,25 @@
 """Parquet tables that change atomically: the master data, the warehouse, the mart and the live totals."""
 
-import math
-import uuid
-from collections import defaultdict
 from collections.abc import Collection
-from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.membership import is_in_sql
 from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
-from tallyhouse.sources.tables import literal_table
-
-
-# A write of fewer rows than this is not split into a folder per day, which would only make many tiny files.
-MIN_ROWS_TO_PARTITION = 1_000_000
+from tallyhouse.sources.pieces import Pieces
 
 
 class StoredTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
-    Every write goes to a new folder, called a piece. The manifest lists the current pieces and, if the table is
-    partitioned by a date column, which days of each piece are still current. Writers who know roughly how many rows
-    they bring can say so with ``size_hint``.
+    A table of transactions names its ``day_column``. Its rows are written in order of days, so that Spark skips what a
+    date filter excludes by Parquet's statistics, and each commit notes its latest ``transaction_datetime``.
     """
 
-    def __init__(self, folder: SharedPath, partition_by: str | None = None):
-        self.partition_by = partition_by
+    def __init__(self, folder: SharedPath, day_column: str | None = None):
+        self._day_column = day_column
         self._folder = folder
         self._manifest = Manifest(folder / "_manifest")
         self._version, self._state = self._manifest.read()
@@ -39,6 +28,15 @@ class StoredTable:
     def exists(self) -> bool:
         return self._version > 0
 
+    @property
+    def row_count(self) -> int:
+        return self._state.get("rows", 0)
+
+    @property
+    def latest_micros(self) -> int | None:
+        """The latest transaction time, as a number because a valid time can lie outside the years that Python has."""
+        return self._state.get("latest")
+
     @property
     def last_token(self) -> str | None:
         """The token of the latest write. A stream uses it to recognise a flush that it has applied already."""
@@ -46,91 +44,65 @@ class StoredTable:
 
     @property
     def piece_count(self) -> int:
-        return len(self._pieces)
+        return len(self._state.get("pieces", ()))
 
     @property
-    def days(self) -> list[date]:
-        """The partitions that hold rows, in order."""
-        return sorted({date.fromisoformat(day) for piece in self._pieces for day in piece["days"]})
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The table, or only some of its partitions without listing the others."""
+    def pieces(self) -> Pieces:
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self._folder}")
-        schema = StructType.fromJson(self._state["schema"])
-        wanted = None if days is None else {day.isoformat() for day in days}
-        # Pieces with the same layout and the same filter on their days are read in one scan.
-        scans = defaultdict(list)
-        for piece in self._pieces:
-            folder = self._folder / piece["folder"]
-            current = tuple(day for day in piece["days"] if wanted is None or day in wanted)
-            if piece["whole"] and len(current) == len(piece["days"]):
-                scans[piece["in_folders"], ()].append(folder)
-            elif current and piece["in_folders"]:
-                scans[True, ()].extend(folder / f"{self.partition_by}={day}" for day in current)
-            elif current:
-                scans[False, current].append(folder)
-        parts = [self._scan(paths, schema, only_days) for (_, only_days), paths in scans.items()]
-        return reduce(DataFrame.union, parts) if parts else literal_table(self._folder.spark, [], schema)
+        state = self._state
+        return Pieces(self._folder, StructType.fromJson(state["schema"]), state["pieces"], state["retired"])
+
+    def read(self) -> DataFrame:
+        return self.pieces.read()
 
     def gather_days(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each day is written as few files, yet a busy day by many tasks.
+        """Shuffle rows so that each day is written to few files, yet a busy day by many tasks.
 
-        Rows that come straight from another table with daily partitions do not need this.
+        Rows that come straight from another table of transactions do not need this.
         """
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
-    def replace(self, rows: DataFrame, *, size_hint: float = math.inf, token: str | None = None) -> int:
-        """Make ``rows`` the whole table. Returns the number of rows written."""
-        return self._publish(rows, [], size_hint, token)
-
-    def append(
-        self,
-        rows: DataFrame,
-        *,
-        replacing: Collection[date] = (),
-        size_hint: float = math.inf,
-        token: str | None = None,
-    ) -> int:
-        """Add ``rows`` and, in the same step, retire what the table held for the days in ``replacing``."""
-        retired = {day.isoformat() for day in replacing}
-        kept = []
-        for piece in self._pieces:
-            if retired.isdisjoint(piece["days"]):
-                kept.append(piece)
-            elif remaining := sorted(set(piece["days"]) - retired):
-                kept.append({**piece, "days": remaining, "whole": False})
-        return self._publish(rows, kept, size_hint, token)
+        day = self._day_column
+        return rows.hint("rebalance", day).sortWithinPartitions(day) if day else rows
 
-    def unused_folders(self) -> list[SharedPath]:
-        """The pieces that this version of the table has no use for: superseded, abandoned or still being written."""
-        in_use = {piece["folder"] for piece in self._pieces}
-        return [self._folder / name for name in self._folder.names() if name not in {*in_use, "_manifest"}]
+    def replace(self, rows: DataFrame, *, token: str | None = None) -> int:
+        """Make ``rows`` the whole table. Returns their number."""
+        written, count, latest = self._write(rows)
+        self._publish(Pieces(self._folder, rows.schema, written), count, latest, token)
+        return count
 
-    @property
-    def _pieces(self) -> list[dict]:
-        return self._state.get("pieces", [])
+    def append(self, rows: DataFrame, *, token: str | None = None) -> int:
+        """Add ``rows``. Returns their number."""
+        if not self.exists:
+            return self.replace(rows, token=token)
+        written, count, latest = self._write(rows)
+        latest = max((time for time in (latest, self.latest_micros) if time is not None), default=None)
+        self._publish(self.pieces.adding(written), self.row_count + count, latest, token)
+        return count
 
-    def _scan(self, paths: list[SharedPath], schema: StructType, only_days: Collection[str]) -> DataFrame:
-        reader = self._folder.spark.read.schema(schema).option("basePath", str(self._folder))
-        rows = reader.parquet(*map(str, paths)).selectExpr(*schema.names)
-        return rows.where(is_in_sql(self.partition_by, [*map(date.fromisoformat, only_days)])) if only_days else rows
+    def swap(self, files: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of what some of the table's files hold, in one step."""
+        pieces = self.pieces.adding(self._write(rows)[0], replacing=files)
+        self._publish(pieces, *pieces.read().selectExpr(*self._measures()).first(), token=None)
 
-    def _publish(self, rows: DataFrame, kept: list[dict], size_hint: float, token: str | None) -> int:
-        piece, row_count = self._write(rows, in_folders=bool(self.partition_by) and size_hint >= MIN_ROWS_TO_PARTITION)
-        state = {"schema": rows.schema.jsonValue(), "pieces": [*kept, piece] if row_count else kept, "token": token}
+    def unused_folders(self) -> list[SharedPath]:
+        """The pieces that this version of the table has no use for: superseded, abandoned or still being written."""
+        in_use = {*self._state.get("pieces", ()), "_manifest"}
+        return [self._folder / name for name in self._folder.names() if name not in in_use]
+
+    def _measures(self) -> tuple[str, str]:
+        latest = "unix_micros(max(transaction_datetime))" if self._day_column else "bigint(NULL)"
+        return "count(*) AS rows", f"{latest} AS latest"
+
+    def _write(self, rows: DataFrame) -> tuple[list[str], int, int | None]:
+        """The new piece unless it is empty, its number of rows, and their latest time."""
+        observation = Observation()
+        name = Pieces(self._folder, rows.schema).write(rows.observe(observation, *map(F.expr, self._measures())))
+        measured = observation.get
+        return [name] if measured["rows"] else [], measured["rows"], measured["latest"]
+
+    def _publish(self, pieces: Pieces, count: int, latest: int | None, token: str | None) -> None:
+        listed = {"schema": pieces.schema.jsonValue(), "pieces": pieces.names, "retired": pieces.retired}
+        state = {**listed, "rows": count, "latest": latest, "token": token}
         if not self._manifest.write(state, replacing=self._version):
             raise ConcurrentWriteError(f"Another job has changed {self._folder}")
         self._version, self._state = self._version + 1, state
-        return row_count
-
-    def _write(self, rows: DataFrame, in_folders: bool) -> tuple[dict, int]:
-        folder, observation = f"piece={uuid.uuid4()}", Observation()
-        measures = [F.expr("count(*) AS rows")]
-        if self.partition_by:
-            measures.append(F.expr(f"collect_set({self.partition_by}) AS days"))
-        writer = rows.observe(observation, *measures).write
-        writer.parquet(str(self._folder / folder), partitionBy=self.partition_by if in_folders else None)
-        written = observation.get
-        days = sorted(day.isoformat() for day in written.get("days", []))
-        return {"folder": folder, "in_folders": in_folders, "days": days, "whole": True}, written["rows"]

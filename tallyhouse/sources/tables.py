@@ -30,6 +30,9 @@ SCHEMAS = {
         created_at timestamp""",
     "app_users": "user_id bigint, first_name string, last_name string, date_of_birth date, sex string",
     "currencies": "currency_id bigint, currency_code string, currency_name string",
+    "late_users": """
+        delivery_id bigint, user_id bigint, first_name string, last_name string, date_of_birth date, sex string""",
+    "late_currencies": "delivery_id bigint, currency_id bigint, currency_code string, currency_name string",
     "source_systems": "source_system_id bigint, source_system_name string, created_at timestamp",
     "validation_rules": """
         rule_id bigint, rule_type string, rule_description string, params string, violation_severity string,

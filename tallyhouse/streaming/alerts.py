@@ -1,5 +1,6 @@
 """Alerts raised as data arrives: suspicious transfers, and bursts of errors in the services' logs."""
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -7,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.domain import MESSAGE_POSITION, UNKNOWN_TEXT
+from tallyhouse.domain import ERROR_LEVELS, MESSAGE_POSITION, UNKNOWN_TEXT
 from tallyhouse.functions.dates import bucket_start
 from tallyhouse.operators.rules import Rule, apply_rules
 from tallyhouse.sources.messages import decode_messages
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming.flushes import Flush, for_each_flush
 from tallyhouse.streaming.live_totals import LiveTotals
 
-ERROR_LEVELS = ("ERROR", "CRITICAL")
+logger = logging.getLogger(__name__)
 
 
 def suspicious_alerts(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -31,22 +33,12 @@ def suspicious_alerts(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def first_deliveries(events: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """The ``kept`` columns of each distinct row of a stream, in the flush that first brings it. Use update mode.
+class ErrorBurstWatch:
+    """Counts each application's log events and errors per period, however late they come, and copies only once.
 
-    ``dropDuplicates`` would keep whole rows as state and send all copies of a row to one task. As an aggregation,
-    copies are combined before the shuffle, and the state holds a digest. It is never evicted, since a copy may come
-    arbitrarily late.
+    The stream keeps no state. Copies of an event have the same time, so the digests of the events seen are stored in a
+    Parquet folder per day, and a flush reads only its own days. Remove a day's folder once no more copies can come.
     """
-    whole_row = F.to_json(F.struct(*events.columns), {"timestampFormat": "yyyyMMddHHmmssSSSSSS"})
-    # In a stream the current timestamp is that of the flush, and stays the same if the flush is repeated.
-    stamped = events.select(*kept, F.unhex(F.sha2(whole_row, 256)).alias("digest"), F.current_timestamp().alias("seen"))
-    is_new = F.expr("min(seen) = max(seen) AS is_new")
-    return stamped.groupBy("digest", *kept).agg(is_new).where("is_new").select(*kept)
-
-
-class ErrorBurstWatch:
-    """Counts each application's log events and errors per period, however late they come, and copies only once."""
 
     def __init__(self, store: Store, period: timedelta = timedelta(minutes=5)):
         self._store = store
@@ -57,18 +49,32 @@ class ErrorBurstWatch:
 
     def start(self, events: DataFrame, flush_interval: timedelta | None = None) -> StreamingQuery:
         """Start watching a stream of log events, or resume."""
-        new_events = first_deliveries(events, ["logged_at", "app_name", "log_level"])
-        checkpoint = self._store.root / "checkpoints" / "log_errors"
-        return for_each_flush(new_events, self._count, checkpoint, flush_interval, output_mode="update")
+        return for_each_flush(events, self._count, self._store.root / "checkpoints" / "log_errors", flush_interval)
 
     def bursts(self, min_errors: int = 5) -> DataFrame:
         """The periods in which an application has logged at least ``min_errors`` errors so far."""
         return self._totals.read().where(F.col("error_count") >= min_errors)
 
     def _count(self, events: DataFrame, flush: Flush) -> None:
-        if not self._totals.add(events, flush):
-            # A repeated flush is not counted again, but the stream saves its state only when its rows are read.
-            events.write.format("noop").mode("append").save()
+        """A repeated flush ignores the digests that it stored itself, and the totals know not to add it twice."""
+        spark, folder = self._store.spark, self._store.root / "seen_events"
+        whole_row = F.to_json(F.struct(*events.columns), {"timestampFormat": "yyyyMMddHHmmssSSSSSS"})
+        digest, day = F.unhex(F.sha2(whole_row, 256)).alias("digest"), F.expr("string(date(logged_at)) AS day")
+        with Workspace(spark) as work:
+            events, found = work.save_measured(
+                events.select("logged_at", "app_name", "log_level", digest, day).distinct(),
+                days=F.collect_set("day"),
+                unreadable=F.expr("count_if(logged_at IS NULL)"),
+            )
+            if found["unreadable"]:
+                logger.warning("%d distinct log lines of flush %s are no events", found["unreadable"], flush.token)
+            events = events.where("logged_at IS NOT NULL")
+            if known_days := [str(path) for day in found["days"] if (path := folder / f"day={day}").exists()]:
+                seen = spark.read.schema("digest binary, flush string").parquet(*known_days)
+                events = work.save(events.join(seen.where(F.col("flush") != flush.token), "digest", "left_anti"))
+            self._totals.add(events, flush)
+            digests = events.select("digest", F.lit(flush.token).alias("flush"), "day").hint("rebalance", "day")
+            digests.write.parquet(str(folder), mode="append", partitionBy="day")
 
     def _contributions(self, events: DataFrame) -> DataFrame:
         error_time = F.when(F.col("log_level").isin(*ERROR_LEVELS), F.col("logged_at"))

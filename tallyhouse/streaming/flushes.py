@@ -28,18 +28,14 @@ def append_to_table(stream: DataFrame, folder: SharedPath, interval: timedelta |
 
 
 def for_each_flush(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, Flush], None],
-    checkpoint: object,
-    interval: timedelta | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, Flush], None], checkpoint: object, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Hand each flush to ``handle``. The position is saved once it returns, so the last flush may come again."""
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         handle(rows, Flush(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch), checkpoint, interval)
+    return _start(stream.writeStream.foreachBatch(handle_batch), checkpoint, interval)
 
 
 def _start(writer: DataStreamWriter, checkpoint: object, interval: timedelta | None) -> StreamingQuery:

@@ -1,10 +1,11 @@
 """The stream loader: each flush of messages is one audited load, judged exactly like a file.
 
-Duplicates are found against the stored table, not in stream state. An id is therefore refused however long ago it was
+Duplicates are found in the ledger's id table, not in stream state. An id is therefore refused however long ago it was
 accepted, by whichever loader, and the refused message is logged instead of silently dropped.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from datetime import timedelta
 from functools import partial
 
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.domain import ARRIVAL_ORDER, MESSAGE_POSITION, LoadMode, SourceSystem
-from tallyhouse.operators.ranking import SortedTable
+from tallyhouse.domain import MESSAGE_POSITION, LoadMode, SourceSystem
+from tallyhouse.operators.ranking import in_slices, number_slices
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules
 from tallyhouse.plans.intake import Intake
+from tallyhouse.plans.maintenance import merge_small_files
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS, BatchRequest, single_load
+from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS, BatchRequest, PlannedLoad
+from tallyhouse.sources.manifest import ConcurrentWriteError
 from tallyhouse.sources.messages import decode_messages, encode_dead_letters
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.topics import MessageSink, MessageSource, Outbox
@@ -36,6 +39,7 @@ class StreamLoader:
     """Loads messages into a store. The rules are read once, here; users are read anew for every flush.
 
     ``listeners`` are given each flush's accepted transactions. They may be given the last flush again after a restart.
+    Every ``flushes_per_upkeep`` flushes, the loader merges the ledger's small files and updates its id table.
     """
 
     def __init__(
@@ -44,10 +48,14 @@ class StreamLoader:
         dead_letters: MessageSink | None = None,
         listeners: Sequence[Listener] = (),
         rule_types: Mapping[str, RuleType] = BUILT_IN_TYPES,
+        source_system_id: int = SourceSystem.STREAM,
+        flushes_per_upkeep: int = 64,
     ):
         self._store = store
         self._dead_letters = dead_letters or dead_letter_outbox(store)
         self._listeners = listeners
+        self._source_system_id = int(source_system_id)
+        self._flushes_per_upkeep = flushes_per_upkeep
         self._rules = load_rules(store["validation_rules"], rule_types)
 
     def start(
@@ -57,6 +65,8 @@ class StreamLoader:
 
         Without ``flush_interval`` the loader stops once it has worked off the waiting messages.
         """
+        if not self._store.ledger.has_id_table():
+            self._store.ledger.update_id_table()
         messages = source.read_stream(self._store.spark, flush_size)
         return for_each_flush(messages, self.load_flush, self._store.root / "checkpoints" / name, flush_interval)
 
@@ -72,23 +82,21 @@ class StreamLoader:
             partial(self._dead_letters.publish, encode_dead_letters(rejected), flush.token),
             *(partial(listener, accepted, flush) for listener in self._listeners),
         )
-        ledger.compact()
+        if ledger.recent_batch_count() >= self._flushes_per_upkeep:
+            ledger.update_id_table()
+            with suppress(ConcurrentWriteError):
+                merge_small_files(ledger)
 
     def _commit(self, messages: DataFrame, flush: Flush) -> str | None:
-        store = self._store
-        with Workspace(store.spark) as work:
-            arrivals = SortedTable(messages, ARRIVAL_ORDER, work, last=F.max(F.struct(*ARRIVAL_ORDER)))
-            message_count, last = arrivals.measured["row_count"], arrivals.measured["last"]
-            if not message_count:
-                return None
-            request = BatchRequest(
-                loader=flush.stream_id,
-                key=flush.token,
-                mode=LoadMode.STREAM,
-                source_system=SourceSystem.STREAM,
-                loads=single_load(store.spark, "-".join(str(last[part]) for part in MESSAGE_POSITION), message_count),
-                load_count=1,
-                record_count=message_count,
-            )
-            records = decode_messages(arrivals.numbered("position").selectExpr("*", "1L AS load_no"))
-            return Intake(store, request, records, self._rules, work).commit()
+        """Messages are numbered where they are, from a count per partition, and then decoded and saved once."""
+        arrival = F.struct(F.unix_micros("broker_time"), *MESSAGE_POSITION)
+        partitions = in_slices(messages).groupBy("_slice").agg(F.count("*"), F.max(arrival)).collect()
+        if not partitions:
+            return None
+        sizes = {number: size for number, size, _ in partitions}
+        _, *last_position = max(last for _, _, last in partitions)
+        load = PlannedLoad("-".join(map(str, last_position)), sum(sizes.values()))
+        request = BatchRequest(flush.stream_id, flush.token, LoadMode.STREAM, self._source_system_id, [load])
+        records = decode_messages(number_slices(in_slices(messages), sizes, "position").selectExpr("*", "1L AS load_no"))
+        with Workspace(self._store.spark) as work:
+            return Intake(self._store, request, records, self._rules, work).commit()

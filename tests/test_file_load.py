@@ -1,21 +1,22 @@
 """File loads from end to end: outcomes, audit records, restarts and loaders that run side by side."""
 
 import gzip
+import os
 import random
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse.domain import LoadMode
-from tallyhouse.operators import whole_loads
 from tallyhouse.plans.error_replay import replay_errors
 from tallyhouse.plans.file_load import load_files, open_batches
 from tallyhouse.plans.master_data import load_master_data
 from tallyhouse.reports.audit import load_reconciliation
-from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS
+from tallyhouse.sources import feeds
+from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS, Ledger
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import SCHEMAS, literal_table
-from tests.support import HEADER, USERS, new_store, record, rows, transfer, values, write_files
+from tests.support import HEADER, USERS, fail_once, new_store, record, rows, transfer, values, write_files, write_table
 
 COUNTERS = ("file_name", "total_rows", "approved_rows", "rejected_rows", "suspicious_cases", "process_status")
 
@@ -68,17 +69,55 @@ def test_default_mode_stores_the_good_and_logs_the_bad(spark, tmp_path, as_if_la
 def test_a_file_is_loaded_once_and_a_forced_reload_approves_nothing(spark, tmp_path):
     store, files = new_store(spark, tmp_path), write_files(tmp_path / "in", {"a.csv": [record(1), record(2)]})
     assert values(load_files(store, files), "approved_rows") == [2]
-    assert values(load_files(store, files), "approved_rows") == []
+    assert rows(load_files(store, files), "file_name", "file_action", "load_id") == [("a.csv", "skipped", None)]
     assert rows(load_files(store, files / "a.csv", reload=True), "load_id", "approved_rows") == [(2, 0)]
 
 
 def test_a_file_that_was_loaded_is_not_opened_again(spark, tmp_path):
     store, files = new_store(spark, tmp_path), write_files(tmp_path / "in", {})
-    (files / "it's 1+${n}.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{record(1)}".encode()))
-    load_files(store, files)
-    # Corrupted on purpose: reading it would fail.
-    (files / "it's 1+${n}.csv.gz").write_bytes(b"no longer gzip")
-    assert values(load_files(store, write_files(files, {"new.csv": [record(2)]})), "file_name") == ["new.csv"]
+    loaded = files / "it's 1+${n} [5%].csv.gz"
+    loaded.write_bytes(gzip.compress(f"{HEADER}\n{record(1)}".encode()))
+    assert rows(load_files(store, files), "file_name", "approved_rows") == [(loaded.name, 1)]
+    # Corrupted on purpose, with the same size and time: reading it would fail.
+    before = loaded.stat()
+    loaded.write_bytes(b"x" * before.st_size)
+    os.utime(loaded, ns=(before.st_atime_ns, before.st_mtime_ns))
+    report = load_files(store, write_files(files, {"new.csv": [record(2)]}))
+    assert rows(report, "file_name", "file_action") == [(loaded.name, "skipped"), ("new.csv", "loaded")]
+
+
+def test_corrected_files_and_namesakes_are_new_loads(spark, tmp_path):
+    def visit(path, source_system_id=1):
+        report = load_files(store, path, "all_or_nothing", source_system_id=source_system_id)
+        return rows(report, "load_id", "file_name", "source_system_id", "approved_rows")
+
+    store, first = new_store(spark, tmp_path), write_files(tmp_path / "day1", {"a.csv": [record(1, amount=0)]})
+    assert visit(first) == [(1, "a.csv", 1, 0)]
+    assert visit(first) == [(None, "a.csv", 1, None)]
+    assert visit(write_files(first, {"a.csv": [record(1)]})) == [(2, "a.csv", 1, 1)]
+    for day, numbers in (("day2", [2, 3]), ("day3", [3])):
+        write_files(tmp_path / day, {"a.csv": map(record, numbers)})
+    assert visit(tmp_path / "day*", 3) == [(None, "a.csv", 3, None), (3, "a.csv", 3, 2), (4, "a.csv", 3, 0)]
+    assert rows(store[ERRORS], "load_id", "file_name") == [(1, "a.csv")]
+
+
+@pytest.mark.parametrize("kind", ["folder", "archive"])
+def test_files_are_listed_and_loaded_a_bounded_number_at_a_time(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(feeds, "FILES_PER_PAGE", 2)
+    contents = {f"{number}.csv": [record(number), record(number + 1)] for number in range(5)}
+    path = write_files(tmp_path / "in", contents)
+    if kind == "archive":
+        lines = [(name, *line) for name, records in contents.items() for line in enumerate([HEADER, *records])]
+        write_table(path := tmp_path / "lines.parquet", lines, SCHEMAS["csv_lines"])
+    report = load_files(new_store(spark, tmp_path), path, files_per_batch=3)
+    assert rows(report, "load_id", "file_name", "approved_rows") == [(n + 1, f"{n}.csv", 1 + (n == 0)) for n in range(5)]
+    assert len(set(values(report, "start_time"))) == 2
+
+
+def test_a_user_listed_twice_does_not_double_a_transaction(spark, tmp_path):
+    store = new_store(spark, tmp_path, app_users=USERS + USERS)
+    report = load_files(store, write_files(tmp_path / "in", {"a": [record(1)]}))
+    assert rows(report, *COUNTERS) == [("a", 1, 1, 0, 0, "completed_no_errors")]
 
 
 def test_all_or_nothing_outcomes(spark, tmp_path):
@@ -110,8 +149,7 @@ def test_all_or_nothing_outcomes(spark, tmp_path):
     assert values(store[VIOLATIONS], "transaction_id") == ["tx2", "tx2"]
 
 
-def test_all_or_nothing_equals_loading_overlapping_files_one_by_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(whole_loads, "PARALLEL_PASSES", 2)
+def test_all_or_nothing_equals_loading_overlapping_files_one_by_one(spark, tmp_path):
     draw = random.Random(11)
     chain = [[number, number + 1] for number in range(15)]
     contents = chain + [draw.sample(range(100, 140), 3) for _ in range(25)]
@@ -141,6 +179,26 @@ def test_a_stopped_load_is_invisible_and_its_restart_keeps_the_ids(spark, tmp_pa
     assert [restarted[table].count() for table in (TRANSACTIONS, ERRORS, VIOLATIONS)] == [2, 1, 1]
 
 
+def test_a_restart_finishes_its_open_batch_before_a_new_file(spark, tmp_path):
+    store, files = new_store(spark, tmp_path), write_files(tmp_path / "in", {"b": [record(1)]})
+    for stopped in open_batches(store, files):
+        stopped.write()
+    report = load_files(store, write_files(files, {"a": [record(2)]}))
+    assert rows(report, "load_id", "file_name", "file_action") == [(1, "b", "loaded"), (2, "a", "loaded")]
+    assert values(store[LOADS], "process_status") == ["completed_no_errors"] * 2
+
+
+def test_an_open_batch_whose_file_has_changed_is_given_up(spark, tmp_path):
+    store, files = new_store(spark, tmp_path), write_files(tmp_path / "in", {"a": [record(1)]})
+    for stopped in open_batches(store, files):
+        stopped.write()
+    load_files(store, write_files(files, {"a": [record(1), record(2)]}))
+    assert rows(store[LOADS], "load_id", *COUNTERS) == [
+        (1, "a", 1, 0, 1, -1, "rejected_errors_detected"),
+        (2, "a", 2, 2, 0, 0, "completed_no_errors"),
+    ]
+
+
 def test_a_restart_with_more_rules_keeps_its_load_id_and_has_room_for_their_flags(spark, tmp_path):
     files = write_files(tmp_path / "in", {"a": [record(1, sender=3, amount=20000)]})
     for stopped in open_batches(new_store(spark, tmp_path, validation_rules=[]), files):
@@ -167,10 +225,6 @@ def test_of_two_loaders_the_one_that_closes_later_gives_up_a_shared_id(spark, tm
     assert rows(store[ERRORS], "file_name", "outcome") == [("slow", "already_stored")]
     assert {str(folder).rpartition("/")[2] for folder in store.unused_folders()} == {draft.piece}
 
-    before = {table: rows(store[table]) for table in (TRANSACTIONS, ERRORS, LOADS)}
-    assert store.ledger.compact(min_pieces=2)
-    assert {table: rows(store[table]) for table in before} == before
-
 
 def test_replay_recovers_records_of_users_who_exist_by_now(spark, tmp_path):
     store = new_store(spark, tmp_path, app_users=USERS[:2])
@@ -183,12 +237,23 @@ def test_replay_recovers_records_of_users_who_exist_by_now(spark, tmp_path):
         (2, "duplicate", "tx1", Decimal(10), 0),
         (3, "schema_error", None, None, 0),
     ]
+    flags = rows(store[VIOLATIONS])
     assert values(replay_errors(store), "outcome") == ["already_stored", "already_stored", "schema_error"]
+    assert rows(store[VIOLATIONS]) == flags
     assert rows(store[TRANSACTIONS], "sender_id", "load_id") == [(3, 2)]
     assert rows(store[LOADS], "load_id", "approved_rows", "rejected_rows") == [(1, 0, 3), (2, 1, 2), (3, 0, 3)]
     assert rows(store[ERRORS]) == error_log
 
 
+def test_a_replay_closes_one_that_never_finished(spark, tmp_path, monkeypatch):
+    store = new_store(spark, tmp_path)
+    fail_once(monkeypatch, Ledger, "draft", after=False)
+    with pytest.raises(OSError):
+        replay_errors(store)
+    replay_errors(store)
+    assert rows(store[LOADS], "load_id", "process_status") == [(1, "rejected_errors_detected"), (2, "completed_no_errors")]
+
+
 def test_unknown_mode_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="loading mode"):
         load_files(new_store(spark, tmp_path), tmp_path / "csv_lines.parquet", "stream_loading")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import TRANSACTION_COLUMNS
+from tallyhouse.reports.logs import latest_events
 from tallyhouse.sources.database import DatabaseTables, Relation
 from tallyhouse.sources.logs import read_json_logs, write_json_logs
 from tallyhouse.sources.messages import decode_messages, decode_trusted, encode_dead_letters, encode_transactions
@@ -119,7 +120,9 @@ def test_log_documents_read_back_exactly(spark, tmp_path):
     events = [(datetime(2025, 3, 1, 1, 2, 3, 4), None, "", *[None] * 5), (NOW, "INFO", "a\nb", *"wxyz", 7)]
     write_json_logs(literal_table(spark, events, SCHEMAS["app_logs"]), tmp_path / "logs")
     (tmp_path / "logs" / "noise.json").write_text("not a log event\n")
-    assert rows(read_json_logs(spark, tmp_path / "logs")) == events
+    found = read_json_logs(spark, tmp_path / "logs")
+    assert rows(found) == [(None, None, "not a log event", *[None] * 5), *events]
+    assert rows(latest_events(found, k=2), "place", "message") == [(1, "a\nb"), (2, "")]
 
 
 def test_database_tables_are_read_in_key_ranges_under_our_names(spark, monkeypatch):

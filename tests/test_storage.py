@@ -1,7 +1,6 @@
 """Atomic publishing, upserts and scratch space."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +8,6 @@ import pytest
 
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.plans.warehouse import warehouse_transactions
-from tallyhouse.sources import stored_table
 from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.store import MART, Store
@@ -38,8 +36,7 @@ def test_a_writer_that_was_overtaken_publishes_nothing(spark, tmp_path):
     assert values(StoredTable(SharedPath(spark, tmp_path)).read(), "id") == [0]
 
 
-@pytest.mark.parametrize("min_rows", [0, 5, 100], ids=["folder per day", "mixed", "no folders"])
-def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_path, monkeypatch, min_rows):
+def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_path, monkeypatch):
     def on_days(**days):
         transfers = [transfer(int(name[2:]), at=f"2025-03-0{day}") for name, day in days.items()]
         return warehouse_transactions(literal_table(spark, transfers, SCHEMAS["staged_transactions"]))
@@ -47,11 +44,11 @@ def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_
     def contents():
         return dict(rows(StoredTable(folder, "transaction_date").read(), "transaction_id", "day(transaction_date)"))
 
-    monkeypatch.setattr(stored_table, "MIN_ROWS_TO_PARTITION", min_rows)
     folder = SharedPath(spark, tmp_path)
     table = StoredTable(folder, "transaction_date")
-    table.replace(on_days(tx1=1, tx2=2, tx3=2, tx4=3), size_hint=4)
-    untouched, changes = table.read([date(2025, 3, 3)]).inputFiles(), on_days(tx1=4, tx2=2, tx5=3)
+    table.replace(on_days(tx1=1, tx2=2, tx3=2, tx4=3).repartitionByRange(3, "transaction_date"))
+    untouched = rows(table.pieces.located().where("transaction_id = 'tx4'"))
+    changes = on_days(tx1=4, tx2=2, tx5=3)
 
     with monkeypatch.context() as interrupted, pytest.raises(ConcurrentWriteError):
         interrupted.setattr(Manifest, "write", lambda *arguments, **options: False)
@@ -60,14 +57,17 @@ def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_
 
     assert upsert(table, changes) == 3
     assert contents() == {"tx1": 4, "tx2": 2, "tx3": 2, "tx4": 3, "tx5": 3}
-    assert date(2025, 3, 1) not in table.days
-    assert set(untouched) <= set(table.read().inputFiles())
+    assert rows(table.pieces.located().where("transaction_id = 'tx4'")) == untouched
+    assert (table.row_count, table.latest_micros) == (5, 1_741_046_400_000_000)
 
     merged = rows(table.read())
     upsert(table, changes)
     assert len(merged) == 5
     assert rows(table.read()) == merged
 
+    upsert(table, on_days(tx1=1))
+    assert table.latest_micros == 1_740_960_000_000_000
+
 
 def test_a_store_refuses_a_missing_folder_and_a_change_of_history(spark, tmp_path):
     with pytest.raises(FileNotFoundError):

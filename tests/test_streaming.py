@@ -1,6 +1,7 @@
 """The stream loader, its restarts and the live totals. The corrupt payloads are made up for the tests."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -8,18 +9,17 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.domain import ARRIVAL_ORDER
+from tallyhouse.sources import id_table
 from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS, Ledger
 from tallyhouse.sources.store import LIVE, Store
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tallyhouse.sources.topics import Inbox
 from tallyhouse.streaming import live_totals
 from tallyhouse.streaming.alerts import ErrorBurstWatch
-from tallyhouse.streaming.flushes import Flush, for_each_flush
+from tallyhouse.streaming.flushes import Flush
 from tallyhouse.streaming.live_totals import LiveTotals
 from tallyhouse.streaming.loader import StreamLoader, dead_letter_outbox
-from tallyhouse.streaming.replay import Replay
-from tests.support import NOW, new_store, rows, transfer, values, write_table
+from tests.support import NOW, fail_once, new_store, rows, transfer, values, write_table
 
 
 def payload(number, sender=1, amount=10, at="2025-03-15T10:30:00Z"):
@@ -32,19 +32,6 @@ def message(second, partition, offset, text):
     return "pay", partition, offset, NOW + timedelta(seconds=second), text
 
 
-def fail_once(monkeypatch, owner, method, *, after):
-    """Makes the next call of a method fail, before or after it has done its work."""
-    real = getattr(owner, method)
-
-    def failing(*arguments):
-        monkeypatch.setattr(owner, method, real)
-        if after:
-            real(*arguments)
-        raise OSError("Failure staged by the test")
-
-    monkeypatch.setattr(owner, method, failing)
-
-
 @pytest.mark.parametrize(
     ("owner", "method", "after"),
     [(Ledger, "close", False), (Ledger, "close", True), (LiveTotals, "add", True)],
@@ -100,14 +87,29 @@ def test_a_running_loader_flushes_on_its_interval_and_audits_no_empty_flush(spar
     assert rows(store[LOADS], "process_status", "suspicious_cases") == [("completed_no_errors", 0)]
 
 
-def test_replay_delivers_every_row_once_in_arrival_order(spark, tmp_path):
-    archive = [message((offset * 37) % 90, 0, offset, None) for offset in range(90)]
-    replay, seen = Replay(literal_table(spark, archive, SCHEMAS["topic_messages"]), ARRIVAL_ORDER), []
-    replay.deliver()
-    stream = for_each_flush(replay.stream(), lambda flush, _: seen.append(values(flush, "broker_time")), tmp_path)
-    stream.awaitTermination()
-    assert len(seen) == 3
-    assert [time for flush in seen for time in flush] == sorted(row[3] for row in archive)
+@pytest.mark.parametrize(("flush_size", "flushes"), [(3, 4), (6, 2)])
+def test_the_flush_size_sets_the_number_of_loads_and_nothing_else(spark, tmp_path, saved_tables, flush_size, flushes):
+    store = new_store(spark, tmp_path, staged_transactions=[transfer(4)])
+    for file in range(4):
+        offsets = range(3 * file, 3 * file + 3)
+        path = tmp_path / "in" / f"{file}.parquet"
+        write_table(path, [message(n, 0, n, payload(n % 5)) for n in reversed(offsets)], SCHEMAS["topic_messages"])
+        os.utime(path, (1_700_000_000 + file,) * 2)
+    StreamLoader(store, flushes_per_upkeep=2).start(Inbox(str(tmp_path / "in"), 3), flush_size).awaitTermination()
+
+    assert values(store[LOADS], "total_rows") == [flush_size] * flushes
+    assert sum("payload" in columns for columns in saved_tables) == flushes
+    assert values(store.ledger.added(TRANSACTIONS), "msg_offset") == [0, 1, 2, 3]
+    assert values(store[ERRORS], "msg_offset") == list(range(4, 12))
+    assert (store.ledger.recent_batch_count(), len(store[ERRORS].inputFiles())) == (0, 2)
+
+
+def test_a_small_batch_reads_only_its_buckets_of_the_stored_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_table, "IDS_PER_BUCKET", 20)
+    ledger = new_store(spark, tmp_path, staged_transactions=map(transfer, range(400))).ledger
+    ledger.update_id_table()
+    found = values(ledger.stored_ids(literal_table(spark, [("tx7",), ("new",)], "transaction_id string"), 2), "*")
+    assert "tx7" in found and len(found) < 80
 
 
 def test_live_totals_fold_their_parts_without_changing(spark, tmp_path):
@@ -137,5 +139,6 @@ def test_log_watch_counts_late_events_and_ignores_copies_across_a_failure(spark,
     fail_once(monkeypatch, LiveTotals, "add", after=True)
     with pytest.raises(StreamingQueryException):
         run("first", [event(2), event(2), event(3), event(4, "error"), event(10**12)])
-    run("second", [event(3), event(1, "CRITICAL"), event(-1)])
+    run("second", [event(3), event(1, "CRITICAL"), event(-1), (None,) * 8])
+    assert not (tmp_path / "checkpoints" / "log_errors" / "state").exists()
     assert rows(watch.bursts(min_errors=2)) == [("N/A", NOW, 4, 3, NOW + timedelta(microseconds=1))]

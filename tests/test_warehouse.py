@@ -1,21 +1,26 @@
 """Master data, dimensions, incremental builds, data tests and the refresh."""
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 import pytest
 
 from tallyhouse.functions.people import AGE_BANDS, age_bucket, age_in_years
 from tallyhouse.operators import quality
-from tallyhouse.operators.incremental import EMPTY_TABLE_MARK, Increment, catch_up, extend
+from tallyhouse.operators.incremental import EMPTY_TABLE_MARK, Increment, catch_up, extend, upsert
+from tallyhouse.plans.backfill import mart_runs
 from tallyhouse.plans.checks import MART_CHECKS, WAREHOUSE_CHECKS
+from tallyhouse.plans.file_load import load_files
 from tallyhouse.plans.mart import FACT, derive_mart
-from tallyhouse.plans.master_data import MasterLoad, load_master_data
+from tallyhouse.plans.master_data import MasterLoad, append_master_rows, load_master_data
 from tallyhouse.plans.refresh import Strategy, build_mart, refresh
 from tallyhouse.plans.warehouse import calendar, derive_warehouse, warehouse_transactions
+from tallyhouse.sources.pieces import Pieces
 from tallyhouse.sources.store import MART, MASTER_DATA, WAREHOUSE, Store
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tallyhouse.sources.workspace import Workspace
-from tests.support import CURRENCIES, NOW, USERS, new_store, rows, rule, transfer, values
+from tests.support import CURRENCIES, NOW, USERS, load, new_store, record, rows, rule, transfer, values, write_files
+
+LATER = datetime(2025, 3, 16)
 
 
 def source(spark, transfers):
@@ -36,6 +41,44 @@ def test_master_rows_that_break_a_constraint_are_set_aside(spark, tmp_path):
     assert rows(rejected, "user_id", "broken_columns") == [(2, "first_name,sex"), (3, "first_name")]
 
 
+def test_repeated_primary_keys_are_rejected_and_repeated_codes_logged(spark, tmp_path, caplog):
+    users, currencies = [USERS[0], USERS[0], (1, "Zoe", *USERS[0][2:]), USERS[1]], [*CURRENCIES, (9, "USD", "Again")]
+    store = new_store(spark, tmp_path, app_users=users, currencies=currencies)
+    assert load_master_data(store, store.history)[:2] == [MasterLoad("app_users", 2, 2), MasterLoad("currencies", 5, 0)]
+    assert rows(store["app_users"]) == USERS[:2]
+    rejected = store.table(MASTER_DATA, "app_users_rejected").read()
+    assert rows(rejected, "first_name", "broken_columns") == [("First1", "user_id"), ("Zoe", "user_id")]
+    assert "1 rows of currencies repeat the currency_code" in caplog.text
+
+
+def test_a_refused_delivery_claims_neither_its_id_nor_its_code(spark, tmp_path):
+    offers = {
+        (7, "JPYY", "Too long"): "invalid",
+        (3, "JPY", "Stored id"): "duplicate_id",
+        (7, "USD", "Stored code"): "duplicate_code",
+        (7, "JPY", "Yen"): "accepted",
+        (8, "JPY", "Code just taken"): "duplicate_code",
+        (7, "CHF", "Id just taken"): "duplicate_id",
+        (8, "CHF", "Franc"): "accepted",
+        (8, "JPY", "Both taken by now"): "duplicate_id",
+        (9, "jpy", "Yen"): "accepted",
+        (10, None, "No code"): "invalid",
+    }
+    store = new_store(spark, tmp_path)
+    deliveries = literal_table(spark, [(n, *offer) for n, offer in enumerate(offers)], SCHEMAS["late_currencies"])
+    judged = append_master_rows(store, "currencies", deliveries)
+    assert rows(judged, "delivery_id", "outcome") == list(enumerate(offers.values()))
+    assert "accepted" not in values(append_master_rows(store, "currencies", deliveries), "outcome")
+    assert rows(store["currencies"]) == [*CURRENCIES, *(offer for offer in offers if offers[offer] == "accepted")]
+
+
+def test_statuses_are_guarded_too(spark, tmp_path):
+    schema = "delivery_id int, transaction_status_id int, transaction_status string"
+    deliveries = literal_table(spark, [(1, 4, "failed"), (2, 4, "refunded")], schema)
+    judged = append_master_rows(new_store(spark, tmp_path), "transaction_statuses", deliveries)
+    assert rows(judged, "delivery_id", "outcome") == [(1, "duplicate_code"), (2, "accepted")]
+
+
 def test_only_year_number_follows_the_iso_week(spark):
     days = calendar(spark, date(2024, 12, 29), date(2024, 12, 30))
     expected = [(2024, "2024-Q4-Dec", 1), (2025, "2024-Q4-Dec", 0)]
@@ -67,7 +110,8 @@ def test_age_bands_at_their_edges(spark):
 
 def test_unresolved_keys_point_to_unknown_members(spark, tmp_path):
     transfers = [transfer(1), transfer(2, 98, 99, currency="usd", at="2031-01-01", status="lost")]
-    store = new_store(spark, tmp_path, staged_transactions=transfers, currencies=[*CURRENCIES, (9, "USD", "Again")])
+    repeats = {"currencies": [*CURRENCIES, (9, "USD", "Again")], "app_users": USERS + USERS}
+    store = new_store(spark, tmp_path, staged_transactions=transfers, **repeats)
     assert rows(derive_mart(derive_warehouse(store), NOW)[FACT].drop("amount", "transaction_datetime")) == [
         ("tx1", date(2025, 3, 1), 1, 2, 3, 1),
         ("tx2", date(1900, 1, 1), -1, -1, -1, -1),
@@ -81,7 +125,7 @@ def test_rows_at_or_before_the_mark_wait_for_a_catch_up(spark, tmp_path):
     assert extend(table, source(spark, transfers)) == Increment(EMPTY_TABLE_MARK, 1, 0)
     just_after = "2025-03-02 00:00:00.000001"
     transfers += [transfer(2, at="2025-03-01"), transfer(3, at="2025-03-02"), transfer(4, at=just_after)]
-    assert extend(table, source(spark, transfers)) == Increment(datetime(2025, 3, 2, tzinfo=UTC), 1, 2)
+    assert extend(table, source(spark, transfers)) == Increment(1_740_873_600_000_000, 1, 2)
     assert values(table.read(), "tx_id") == [1, 4]
     assert [catch_up(table, source(spark, transfers)).taken_rows for _ in range(2)] == [2, 0]
     assert rows(table.read()) == rows(source(spark, transfers))
@@ -97,6 +141,42 @@ def test_facts_keep_their_keys_and_a_future_date_raises_their_mark(spark, tmp_pa
     assert rows(store.table(MART, FACT).read(), "transaction_id", "sender_key") == [("tx1", -1), ("tx2", 1), ("tx3", 3)]
 
 
+def test_an_increment_saves_its_rows_once_and_an_append_reads_nothing(spark, tmp_path, saved_tables, monkeypatch):
+    table = Store(spark, tmp_path).table(WAREHOUSE, "transactions")
+    transfers = [transfer(day, at=f"2025-03-0{day}") for day in (2, 3, 4, 1)]
+    extend(table, source(spark, transfers[:1]))
+    extend(table, source(spark, transfers[:2]))
+    assert sum("amount" in columns for columns in saved_tables) == 1
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(Pieces, "read_only")
+        appended = extend(table, source(spark, transfers), ids_are_new=True)
+    assert (appended.taken_rows, appended.skipped_late_rows, values(table.read(), "tx_id")) == (1, 1, [2, 3, 4])
+
+
+def test_each_run_resolves_keys_with_the_currencies_of_its_day(spark, tmp_path):
+    transfers = [transfer(1, load_id=1), transfer(2, at="2025-03-02", load_id=2), transfer(3, load_id=None)]
+    store = new_store(spark, tmp_path, staged_transactions=transfers, loading_processes=[load(1), load(2, at=LATER)])
+    list(mart_runs(store, [LATER], NOW, [store["currencies"].limit(0), store["currencies"]]))
+    facts = store.table(MART, FACT).read()
+    assert rows(facts, "transaction_id", "currency_key", "run_no") == [("tx1", -1, 1), ("tx2", 3, 2)]
+
+
+def test_valid_times_beyond_the_years_1_and_9999_pass_through_every_layer(spark, tmp_path):
+    times = "0001-01-01T00:00:00+08:00", "2025-03-15T10:00:00Z", "9999-12-31T23:59:59-05:00"
+    store, marks = new_store(spark, tmp_path), []
+    for number, time in enumerate(times):
+        load_files(store, write_files(tmp_path / "in", {f"{number}.csv": [record(number).replace(times[1], time)]}))
+        marks.append(refresh(store, NOW).increments[MART].high_water_mark)
+    report = refresh(store, NOW)
+    assert set(report.steps.values()) == {"done"}
+    assert (marks[1], report.increments[MART]) == (-62_135_625_600_000_000, Increment(253_402_318_799_000_000, 0, 0))
+    assert values(store.table(MART, FACT).read(), "date_key") == [date(1900, 1, 1), date(1900, 1, 1), NOW.date()]
+
+    table = store.table(WAREHOUSE, "transactions")
+    assert upsert(table, table.read().replace("completed", "failed")) == 3
+    assert rows(table.read(), "year(transaction_date)", "status") == [(0, "failed"), (2025, "failed"), (10_000, "failed")]
+
+
 def test_each_kind_of_check_finds_planted_faults_and_ignores_nulls(spark):
     planted = [(1, "it's", 1), (1, "x", 7), (1, "x", 7), (2, "y", -1), (None, None, None), (None, None, None)]
     tables = {
