@@ -1,6 +1,7 @@
 """Loads, warehouses and reports on money transfers."""
 
 import inspect
+import json
 import logging
 import uuid
 from argparse import ArgumentParser, Namespace
@@ -9,19 +10,25 @@ from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import named_queries, register_views
-from tallyhouse.domain import LoadMode
+from tallyhouse.domain import LoadMode, SourceSystem
 from tallyhouse.operators.rules import load_rules
+from tallyhouse.plans import maintenance
 from tallyhouse.plans.error_replay import replay_errors
-from tallyhouse.plans.file_load import FILE_MODES, load_files
-from tallyhouse.plans.master_data import load_master_data, starter_data
+from tallyhouse.plans.file_load import FILE_MODES, FILES_PER_BATCH, load_files
+from tallyhouse.plans.master_data import MASTER_CONSTRAINTS, append_master_rows, load_master_data, starter_data
 from tallyhouse.plans.refresh import Strategy, refresh
+from tallyhouse.plans.warehouse import stored_warehouse
+from tallyhouse.reports.chart_tables import CHART_COLUMNS, CHART_MEASURES
 from tallyhouse.reports.filters import EVERYTHING, Selection
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.csv_lines import RecordTooLargeError
+from tallyhouse.sources.database import DatabaseTables
 from tallyhouse.sources.ledger import TRANSACTIONS
 from tallyhouse.sources.logs import read_json_logs
 from tallyhouse.sources.manifest import ConcurrentWriteError
@@ -35,6 +42,8 @@ from tallyhouse.streaming.alerts import ErrorBurstWatch, suspicious_alerts
 from tallyhouse.streaming.flushes import append_to_table
 from tallyhouse.streaming.loader import StreamLoader
 
+_QUERY_SETTINGS = ("as_of", "page_no", "page_size", "sender", "files", "chart", "sort_by", "descending")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a data test failed."""
@@ -45,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return list_queries()
     try:
         return options.run(build_session(options.master), options) or 0
-    except (FileNotFoundError, FileExistsError, ConcurrentWriteError) as error:
+    except (FileNotFoundError, FileExistsError, ConcurrentWriteError, RecordTooLargeError) as error:
         raise SystemExit(f"tallyhouse: {error}") from error
 
 
@@ -61,13 +70,17 @@ def load_master(spark: SparkSession, options: Namespace) -> None:
     _print_master_loads(Store(spark, options.store), Tables(spark, options.path))
 
 
+def append_master(spark: SparkSession, options: Namespace) -> None:
+    """Add delivered rows to a master table, refusing those that break a key, a code or a constraint."""
+    judged = append_master_rows(Store(spark, options.store), options.table, spark.read.parquet(options.path))
+    _deliver(judged.orderBy("delivery_id"), options)
+
+
 def load_csv(spark: SparkSession, options: Namespace) -> None:
-    """Load CSV files of transactions."""
-    store = Store(spark, options.store)
-    audit = load_files(
-        store, options.path, options.mode, files_per_batch=options.files_per_batch, reload=options.reload
-    )
-    _deliver(audit.orderBy("load_id"), options)
+    """Load the new and changed CSV files of a feed, and report the unchanged ones as skipped."""
+    settings = {name: getattr(options, name) for name in ("source_system_id", "files_per_batch", "reload")}
+    report = load_files(Store(spark, options.store), options.path, options.mode, **settings)
+    _deliver(report.orderBy("file_action", "load_id", "file_path"), options)
 
 
 def load_stream(spark: SparkSession, options: Namespace) -> None:
@@ -75,7 +88,7 @@ def load_stream(spark: SparkSession, options: Namespace) -> None:
     store = Store(spark, options.store)
     kafka = Kafka(options.kafka, options.topic) if options.kafka else None
     totals = [live_totals.hourly_volume(store), live_totals.net_flow(store)] if options.live_totals else []
-    loader = StreamLoader(store, dead_letters=kafka, listeners=[table.add for table in totals])
+    loader = StreamLoader(store, kafka, [table.add for table in totals], source_system_id=options.source_system_id)
     source = kafka or Inbox(options.inbox)
     loader.start(source, options.flush_size, options.flush_interval, options.name).awaitTermination()
 
@@ -103,7 +116,8 @@ def replay(spark: SparkSession, options: Namespace) -> None:
 def refresh_layers(spark: SparkSession, options: Namespace) -> int:
     """Build and test the warehouse and the mart."""
     as_of = options.as_of or datetime.now(UTC)
-    report = refresh(Store(spark, options.store), as_of, options.layers, Strategy(options.strategy))
+    database = DatabaseTables.described(spark, json.loads(options.database.read_text())) if options.database else None
+    report = refresh(Store(spark, options.store, database), as_of, options.layers, Strategy(options.strategy))
     for step, state in report.steps.items():
         print(f"{step}: {state}")
     for layer, increment in report.increments.items():
@@ -111,6 +125,28 @@ def refresh_layers(spark: SparkSession, options: Namespace) -> int:
     return 1 if report.failed_checks else 0
 
 
+def rekey(spark: SparkSession, options: Namespace) -> None:
+    """Resolve the facts that point to an unknown member again, from the stored warehouse."""
+    store = Store(spark, options.store)
+    result = maintenance.rekey_unknown_members(store, stored_warehouse(store), options.as_of or datetime.now(UTC))
+    print(f"{result.resolved_keys} keys resolved, {result.unknown_keys} still unknown")
+
+
+def roll_back(spark: SparkSession, options: Namespace) -> None:
+    """Back crashed loads out of the ledger, the warehouse and the mart."""
+    as_of, max_age = options.as_of or datetime.now(UTC), timedelta(hours=options.max_age_hours)
+    _deliver(maintenance.roll_back_crashed_loads(Store(spark, options.store), as_of, max_age), options)
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the ledger's small files, and bring its table of ids up to date."""
+    ledger = Store(spark, options.store).ledger
+    ledger.update_id_table()
+    for table in maintenance.compact_ledger(ledger, options.target_mb * 2**20):
+        before, after = f"{table.rows_before} rows in {table.files_before}", f"{table.rows_after} in {table.files_after}"
+        print(f"{table.table_name}: {before} files, now {after}")
+
+
 def export_csv(spark: SparkSession, options: Namespace) -> None:
     """Write the stored transactions as CSV files into a new folder."""
     write_csv(Store(spark, options.store)[TRANSACTIONS], options.path)
@@ -127,7 +163,7 @@ def run_query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query. Jobs are only tried out: the store is not changed."""
     query = named_queries()[options.name]
     given = {name: value for name, value in vars(options).items() if value is not None}
-    settings = {name: given[name] for name in ("as_of", "page_no", "page_size", "sender", "files") if name in given}
+    settings = {name: given[name] for name in _QUERY_SETTINGS if name in given}
     if filters := {field.name: given[field.name] for field in fields(Selection) if field.name in given}:
         settings["selection"] = Selection(**filters)
     accepted = inspect.signature(query).parameters.keys()
@@ -187,15 +223,20 @@ def _parser() -> ArgumentParser:
 
     command("init", init).add_argument("--tables", help="a folder of existing source tables to build on")
     command("load-master-data", load_master).add_argument("path", help="a folder of <table>.parquet")
+    append = command("append-master-data", append_master, _result_options)
+    append.add_argument("table", choices=MASTER_CONSTRAINTS)
+    append.add_argument("path", help="Parquet with the table's columns and a delivery_id")
 
     files = command("load-files", load_csv, _result_options)
     files.add_argument("path", help="a file, a folder or a pattern")
     files.add_argument("--mode", choices=[mode.value for mode in FILE_MODES], default=LoadMode.LOAD_VALID)
-    files.add_argument("--files-per-batch", type=int, help="commit after so many files")
+    files.add_argument("--source-system-id", type=int, default=SourceSystem.FILES, help="the feed, for the audit")
+    files.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="commit after so many files")
     files.add_argument("--reload", action="store_true", help="load files even if they have been loaded before")
 
     stream = command("load-stream", load_stream, _source_options, _interval_option)
     stream.add_argument("--name", default="loader", help="the name under which the position is saved")
+    stream.add_argument("--source-system-id", type=int, default=SourceSystem.STREAM, help="the feed, for the audit")
     stream.add_argument("--live-totals", action="store_true", help="keep hourly volume and net flow up to date")
 
     command("replay-errors", replay, _result_options)
@@ -205,6 +246,13 @@ def _parser() -> ArgumentParser:
     layers = command("refresh", refresh_layers, _as_of_option)
     layers.add_argument("--layers", nargs="+", choices=[WAREHOUSE, MART], default=[WAREHOUSE, MART])
     layers.add_argument("--strategy", choices=[strategy.value for strategy in Strategy], default=Strategy.INCREMENTAL)
+    layers.add_argument("--database", type=Path, help="a JSON file that says where to read source tables over JDBC")
+
+    command("rekey", rekey, _as_of_option)
+    command("roll-back", roll_back, _as_of_option, _result_options).add_argument(
+        "--max-age-hours", type=float, default=1, help="how long a load may be in progress"
+    )
+    command("compact", compact).add_argument("--target-mb", type=int, default=128, help="the size of merged files")
 
     command("export-csv", export_csv).add_argument("path", help="a new folder")
     command("publish", publish, partial(_topic_options, folder_option="--outbox"))
@@ -212,6 +260,9 @@ def _parser() -> ArgumentParser:
     query = command("query", run_query, _as_of_option, _filter_options, _result_options)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--files", help="the CSV files for a query on incoming files")
+    query.add_argument("--chart", choices=CHART_MEASURES)
+    query.add_argument("--sort-by", choices=CHART_COLUMNS)
+    query.add_argument("--ascending", dest="descending", action="store_false", default=None)
     command("sql", run_sql, _as_of_option, _result_options).add_argument("statement")
     command("unused", list_unused)
     commands.add_parser("list", help=_summary(list_queries)).set_defaults(run=list_queries)

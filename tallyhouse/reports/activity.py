@@ -1,11 +1,13 @@
-"""Activity figures over all history: positions, active users, typical amounts and outsized accounts."""
+"""Activity figures over all history: positions, active users, retention, typical amounts and outsized accounts."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.domain import ROLES
+from tallyhouse.domain import CALENDAR_START, ROLES
+from tallyhouse.functions.dates import in_utc
 from tallyhouse.functions.money import TOTAL_TYPE, total
 from tallyhouse.operators.legs import legs
 
@@ -58,6 +60,37 @@ def active_users(transactions: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def retention_cohorts(transactions: DataFrame, as_of: datetime) -> DataFrame:
+    """Senders by the week of their first completed payment, and how many of them paid in each week up to ``as_of``.
+
+    Weeks begin on Monday, and silent weeks count 0. Payments before the calendar's start have wrong clocks and are left
+    out. They are counted per sender and week first, so even the busiest sender has only a row per week after that.
+    """
+    as_of = in_utc(as_of)
+    in_range = F.col("tx_time").between(F.expr(f"TIMESTAMP '{CALENDAR_START}'"), as_of)
+    active = (
+        transactions.where(in_range & (F.col("tx_status") == "completed"))
+        .groupBy("sender_id", F.expr("date(date_trunc('week', tx_time)) AS week"))
+        .count()
+        .selectExpr("*", "min(week) OVER (PARTITION BY sender_id) AS cohort_week")
+        .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS week_no"))
+        .agg(F.expr("struct(count(*) AS senders, sum(count) AS payments) AS counts"))
+    )
+    return (
+        active.groupBy("cohort_week")
+        .agg(F.expr("map_from_entries(collect_list(struct(week_no, counts))) AS weeks"))
+        .selectExpr("*", f"explode(sequence(0, int(datediff(DATE '{as_of.date()}', cohort_week) div 7))) AS week_no")
+        .selectExpr(
+            "cohort_week",
+            "week_no",
+            "weeks[0].senders AS cohort_size",
+            "coalesce(weeks[week_no].senders, 0) AS active_senders",
+            "coalesce(weeks[week_no].payments, 0) AS tx_count",
+        )
+        .selectExpr("*", "active_senders / cohort_size AS retention")
+    )
+
+
 def amount_quantiles(transactions: DataFrame, per_milles: Sequence[int] = (500, 900, 980, 999)) -> DataFrame:
     """Estimated quantiles of the amount per currency, as a guide for the amount threshold.
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import ROLES
 from tallyhouse.functions.people import AGE_BANDS, UNKNOWN_NAME, full_name
+from tallyhouse.operators.prefilter import IdBatch
+from tallyhouse.operators.skew import is_code_list
 from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.mart import FACT
 
@@ -27,10 +29,17 @@ BROWSER_COLUMNS = (
 
 
 def with_currency(rows: DataFrame, mart: Layer) -> DataFrame:
-    """Add ``currency_code`` and ``currency_name``."""
+    """Add ``currency_code`` and ``currency_name`` to aggregated rows."""
     return rows.join(mart["dim_currency"], "currency_key")
 
 
+def labelled_facts(mart: Layer) -> DataFrame:
+    """All facts with their currency and status labels. So few keys must not be shuffled on."""
+    currencies = mart["dim_currency"]
+    currencies = F.broadcast(currencies) if is_code_list(currencies) else currencies
+    return with_status(mart[FACT].join(currencies, "currency_key"), mart)
+
+
 def with_status(rows: DataFrame, mart: Layer) -> DataFrame:
     """Add ``transaction_status`` from its dimension of four rows."""
     return rows.join(F.broadcast(mart["dim_transaction_status"]), "transaction_status_key")
@@ -57,7 +66,7 @@ def with_user_name(rows: DataFrame, warehouse: Layer, role: str, how: str = "inn
 
 def currency_status_view(mart: Layer) -> DataFrame:
     """Each fact with its date, weekday, currency and status."""
-    return with_day_name(with_status(with_currency(mart[FACT], mart), mart), mart).selectExpr(
+    return with_day_name(labelled_facts(mart), mart).selectExpr(
         "transaction_id",
         "date_key AS tx_date",
         "day_name",
@@ -74,7 +83,7 @@ def client_view(mart: Layer, *, fix_receiver_stage: bool = False) -> DataFrame:
     ``receiver_age_bucket_stage`` repeats the sender's value, which is what existing consumers of this dataset get.
     ``fix_receiver_stage`` gives the receiver's own instead.
     """
-    rows = with_status(with_currency(mart[FACT], mart), mart)
+    rows = labelled_facts(mart)
     for role in ROLES:
         rows = with_party(rows, mart, role)
     if not fix_receiver_stage:
@@ -94,7 +103,8 @@ def transactions_view(warehouse: Layer, *carried: str) -> DataFrame:
 
 def flagged_transactions(warehouse: Layer, violations: DataFrame) -> DataFrame:
     """Each logged violation with the stored transaction of the same id, whichever load logged or stored them."""
-    return violations.select("transaction_id", "violation_severity").join(warehouse["transactions"], "transaction_id")
+    flags = violations.select("transaction_id", "violation_severity")
+    return flags.join(IdBatch.of(flags).candidates_in(warehouse["transactions"]), "transaction_id")
 
 
 def violations_view(warehouse: Layer, violations: DataFrame) -> DataFrame:

@@ -5,12 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import ERROR_LEVELS, UNKNOWN_KEY
+from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.operators.ranking import top_k, with_share
 from tallyhouse.operators.series import histogram
 from tallyhouse.sources.workspace import Workspace
 
 OTHER = "Other"
 
+_LOAD_TAG = r"\A\[load_id=([0-9]{1,18})\]"
+_TRANSACTION_WORD = "(?<![A-Za-z0-9])tx[0-9]+(?![A-Za-z0-9])"
+
 
 def latest_events(events: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` newest events."""
@@ -54,6 +59,40 @@ def events_over_time(events: DataFrame, width: timedelta = timedelta(hours=1)) -
     return histogram(events, "logged_at", width, "event_count")
 
 
+def load_trace(events: DataFrame, transactions: DataFrame, loads: DataFrame) -> DataFrame:
+    """What was logged about each load: its events and errors, their span of time, and its last error.
+
+    An event belongs to the load in its leading ``[load_id=N]`` tag, or else to the load that stored the first
+    transaction that it names, or else to load -1. Copies of an event count once. Events are summed up by what they name
+    before any join, and only the transactions that are named are shuffled.
+    """
+    tag = F.regexp_extract("message", _LOAD_TAG, 1).try_cast("bigint")
+    named = F.when(tag.isNull(), F.regexp_substr("message", F.lit(_TRANSACTION_WORD)))
+    is_error = F.col("log_level").isin(*ERROR_LEVELS)
+    measures = {
+        "event_count": (F.sum, F.lit(1)),
+        "error_count": (F.sum, F.when(is_error, 1).otherwise(0)),
+        "first_event_at": (F.min, F.col("logged_at")),
+        "last_event_at": (F.max, F.col("logged_at")),
+        "last_error": (F.max, F.when(is_error, F.struct("logged_at", "message"))),
+    }
+    subjects = events.distinct().groupBy(tag.alias("load_id"), named.alias("transaction_id"))
+    summed = subjects.agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
+    summed = IdBatch.saved(summed, Workspace(events.sparkSession))
+
+    stored = summed.candidates_in(transactions.select("transaction_id", "load_id"))
+    traced = summed.rows.where("transaction_id IS NOT NULL").drop("load_id").join(stored, "transaction_id", "left")
+    return (
+        traced.unionByName(summed.rows.where("transaction_id IS NULL"))
+        .fillna({"load_id": UNKNOWN_KEY})
+        .groupBy("load_id")
+        .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+        .withColumn("last_error", F.col("last_error.message"))
+        .join(loads, "load_id", "left")
+        .select("load_id", "process_status", *measures)
+    )
+
+
 def _fold_others(counts: DataFrame, leaders: DataFrame, label: str, place: str, k: int) -> DataFrame:
     """Give the top-k ``leaders`` their place, and all other rows the label ``Other`` and the place after them."""
     keys = [column for column in leaders.columns if column != place]

@@ -6,6 +6,7 @@ part of the query. Reports on transactions take the dashboard's filters as ``sel
 
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,9 @@ from tallyhouse.plans.file_load import validated_records
 from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.mart import open_mart
 from tallyhouse.plans.warehouse import open_warehouse
-from tallyhouse.reports import activity, audit, brokers, browser, datasets, logs, transactions, users
+from tallyhouse.reports import activity, audit, brokers, browser, chart_tables, datasets, logs, transactions, users
 from tallyhouse.reports.filters import EVERYTHING, Selection
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS
 from tallyhouse.sources.messages import decode_messages
 from tallyhouse.sources.store import Store
@@ -194,6 +196,33 @@ def violations_per_day(spark: SparkSession, data_dir: str, selection: Selection
     return users.violations_per_day(_warehouse(spark, data_dir, selection), Store(spark, data_dir)[VIOLATIONS])
 
 
+def chart_table_pages(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    chart: str | None = None,
+    sort_by: str | None = None,
+    descending: bool = True,
+    page_no: int | None = None,
+    page_size: int = chart_tables.PAGE_SIZE,
+) -> DataFrame:
+    """The large chart tables, or one of them, sorted by their measure and divided into pages."""
+    store = Store(spark, data_dir)
+
+    def pages_of(name: str) -> DataFrame:
+        rows = chart_tables.chart_rows(store, name, selection, DEFAULT_AS_OF)
+        pages = chart_tables.paged(rows, sort_by or chart_tables.CHART_MEASURES[name], descending, page_size, page_no)
+        return pages.selectExpr(f"'{name}' AS chart", "*")
+
+    charts = [chart] if chart else chart_tables.CHART_MEASURES
+    return reduce(DataFrame.union, in_parallel(spark, *(partial(pages_of, name) for name in charts)))
+
+
+def sender_retention_cohorts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Senders by the week of their first completed payment, and how many still pay in each later week."""
+    return activity.retention_cohorts(Store(spark, data_dir)[TRANSACTIONS], as_of)
+
+
 def daily_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's daily money in and out per currency, with the running net position."""
     return activity.daily_net_position(Store(spark, data_dir)[TRANSACTIONS])
@@ -296,6 +325,12 @@ def log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.events_over_time(Store(spark, data_dir)["app_logs"])
 
 
+def load_log_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the services logged about each load, and its last error."""
+    store = Store(spark, data_dir)
+    return logs.load_trace(store["app_logs"], store[TRANSACTIONS], store[LOADS])
+
+
 def cpu_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker's CPU seconds per second, minute by minute."""
     return brokers.cpu_rate(Store(spark, data_dir)["counter_samples"])

@@ -134,8 +134,11 @@ def daily_totals_by_origin(mart: Layer, added: DataFrame) -> DataFrame:
     ``added`` holds the transactions that the loaders stored. They are counted under the same keys as the facts, which
     spares the fact table a join on the transaction id.
     """
+
     def per_day_and_currency(facts: DataFrame, *measures: Column) -> DataFrame:
-        return with_currency(facts, mart).groupBy(F.expr("date_key AS tx_date"), "currency_code").agg(*measures)
+        per_key = facts.groupBy(F.expr("date_key AS tx_date"), "currency_key").agg(*measures)
+        sums = (F.sum(measure).alias(measure) for measure in per_key.columns[2:])
+        return with_currency(per_key, mart).groupBy("tx_date", "currency_code").agg(*sums)
 
     totals = per_day_and_currency(mart[FACT], F.expr("count(*) AS tx_count"), total("amount").alias("total_amount"))
     origins = per_day_and_currency(

@@ -3,10 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tallyhouse.cli import main
 from tallyhouse.sources.tables import SCHEMAS
-from tests.support import NOW, USERS, new_store, record, rows, transfer, write_files, write_table
+from tests.support import NOW, USERS, load, new_store, record, rows, transfer, write_files, write_table
 
 MESSAGE = (
     '{"transaction_id": "tx3", "sender_id": 2, "receiver_id": 1, "amount": 4, "currency": "USD", '
@@ -55,6 +56,52 @@ def test_alerts_and_log_watch(spark, tmp_path, capsys):
     assert "|till    |2025-03-15 12:00:00|5 " in capsys.readouterr().out
 
 
+def test_feeds_are_audited_under_their_source_system(spark, tmp_path, capsys):
+    store, files = new_store(spark, tmp_path), write_files(tmp_path / "in", {"a.csv": [record(1)]})
+    write_table(tmp_path / "inbox" / "a.parquet", [("pay", 0, 0, NOW, MESSAGE)], SCHEMAS["topic_messages"])
+    for _ in range(2):
+        main(["load-files", str(files), "--store", str(tmp_path), "--source-system-id", "3"])
+    main(["load-stream", "--inbox", str(tmp_path / "inbox"), "--store", str(tmp_path), "--source-system-id", "4"])
+    main(["compact", "--store", str(tmp_path)])
+    printed = capsys.readouterr().out
+    assert "|skipped " in printed and "loading_processes: 2 rows in 2 files, now 2 in 1" in printed
+    assert rows(store["loading_processes"], "source_system_id", "file_name") == [(3, "a.csv"), (4, "pay-0-0")]
+
+
+def test_a_chart_is_sorted_and_paged(spark, tmp_path):
+    new_store(spark, tmp_path, staged_transactions=[transfer(n, sender=n, amount=10 - n) for n in range(1, 6)])
+    options = ["--chart", "sender_daily_totals", "--ascending", "--page-size", "2", "--page-no", "2"]
+    main(["query", "chart_table_pages", *options, "--store", str(tmp_path), "--output", str(tmp_path / "page")])
+    shown = rows(spark.read.parquet(str(tmp_path / "page")), "place", "total_amount", "total_rows")
+    assert shown == [(3, 7, 5), (4, 8, 5)]
+
+
+def test_late_users_are_taken_in_and_crashed_loads_backed_out(spark, tmp_path, capsys):
+    def run(*arguments):
+        main([*map(str, arguments), "--store", str(tmp_path)])
+        return capsys.readouterr().out
+
+    tables = {"staged_transactions": [transfer(1, sender=3)], "loading_processes": [load(1, "in_progress")]}
+    new_store(spark, tmp_path, app_users=USERS[:2], late_users=[(1, *USERS[2])], **tables)
+    run("refresh")
+    assert "accepted" in run("append-master-data", "app_users", tmp_path / "late_users.parquet")
+    run("refresh", "--layers", "dwh", "--strategy", "append")
+    assert "1 keys resolved, 0 still unknown" in run("rekey")
+    assert "|1      |1           |0 " in run("roll-back")
+
+
+def test_a_refresh_can_read_a_database(spark, tmp_path, monkeypatch, capsys):
+    def pretend_database(reader, url, table, properties, **partitioning):
+        return source[table] if partitioning else spark.sql("SELECT 1, 9")
+
+    source = new_store(spark, tmp_path / "source", staged_transactions=[transfer(1)])
+    monkeypatch.setattr(DataFrameReader, "jdbc", pretend_database)
+    relations = {table: {"name": table} for table in ("staged_transactions", "app_users", "currencies")}
+    (tmp_path / "database.json").write_text(json.dumps({"url": "jdbc:none", "relations": relations}))
+    assert main(["refresh", "--store", str(tmp_path), "--database", str(tmp_path / "database.json")]) == 0
+    assert "dm: 1 rows taken" in capsys.readouterr().out
+
+
 def test_a_failed_data_test_sets_the_exit_status(spark, tmp_path):
     store = new_store(spark, tmp_path, staged_transactions=[transfer(1, amount=0)])
     assert main(["refresh", "--store", str(store.root)]) == 1

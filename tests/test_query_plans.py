@@ -7,13 +7,13 @@ from contextlib import redirect_stdout
 import pytest
 
 from tallyhouse.catalog import named_queries
-from tallyhouse.operators import integrity, parties
+from tallyhouse.operators import integrity, parties, prefilter
 from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.plans.file_load import validated_records
 from tallyhouse.plans.mart import FACT, derive_mart
 from tallyhouse.plans.warehouse import derive_warehouse
 from tallyhouse.reports import queries as reports
-from tallyhouse.reports.datasets import transactions_view
+from tallyhouse.reports.datasets import client_view, flagged_transactions, transactions_view
 from tallyhouse.sources.messages import decode_messages
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.workspace import Workspace
@@ -81,6 +81,35 @@ def test_a_hot_sender_is_split_when_names_have_to_be_joined_by_a_shuffle(spark,
         assert "Join(skew=true) [sender_id" in plan(named)
 
 
+def test_facts_are_never_shuffled_by_currency_and_a_hot_sender_is_split(spark, data_dir, as_if_large):
+    warehouse = derive_warehouse(Store(spark, data_dir))
+    skewed = warehouse["transactions"].selectExpr("* EXCEPT (sender_id)", "if(tx_id % 3 = 0, 7, sender_id) AS sender_id")
+    with settings(spark, TINY_SKEW_LIMITS):
+        view = client_view(derive_mart(warehouse.replacing(transactions=skewed.repartition(8)), NOW, resolve_parties=False))
+        view.collect()
+        assert not re.search(r"hashpartitioning\(currency(_key)?#", plan(view))
+        assert "Join(skew=true) [sender_key" in plan(view)
+
+
+def test_only_flagged_transactions_are_shuffled(spark, data_dir, as_if_large):
+    store = Store(spark, data_dir)
+    text = plan(flagged_transactions(derive_warehouse(store), store["suspicious_transactions"]))
+    assert re.search(r"Exchange hashpartitioning\(transaction_id.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", text)
+
+
+@pytest.mark.parametrize("max_hashes", [0, 1000], ids=["Bloom filter", "hashes"])
+def test_a_batch_finds_its_stored_ids_without_shuffling_the_history(spark, data_dir, monkeypatch, max_hashes):
+    monkeypatch.setattr(prefilter, "MAX_HASHES", max_hashes)
+    ledger = Store.trial(spark, data_dir).ledger
+    ledger.update_id_table()
+    batch = IdBatch.saved(ledger.read("staged_transactions").limit(100), Workspace(spark))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        candidates = batch.candidates_in(ledger.stored_ids(batch.rows, batch.count))
+        assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan(candidates))) <= {"_word"}
+        assert "staged_transactions" not in plan(candidates, "formatted")
+    assert 100 <= candidates.count() < 400
+
+
 def test_a_flood_of_copies_of_one_id_is_split(spark, as_if_large):
     records = spark.range(1, 30_000, numPartitions=8).selectExpr(
         "'tx' || if(id % 3 = 0, 0, id) AS transaction_id", "id AS position", "uuid() AS text", "string(NULL) AS refusal"
