@@ -8,35 +8,36 @@ import re
 from functools import cache
 from importlib.resources import files
 
-_PACKAGES = ("plans", "reports", "risk", "streaming")
+_PACKAGES = ("tallyhouse.plans", "tallyhouse.reports", "tallyhouse.risk", "tallyhouse.streaming")
 
 
-def sql_twin(name: str) -> str:
+def sql_twin(name: str, *more_packages: str) -> str:
     """The complete statement for a query, over views named like the source tables."""
-    return with_dependencies(sql_files()[name])
+    return with_dependencies(sql_files(*more_packages)[name], *more_packages)
 
 
-def with_dependencies(statement: str) -> str:
+def with_dependencies(statement: str, *more_packages: str) -> str:
     """Put everything that a statement uses in front of it."""
-    definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in _used_by(statement).items())
+    used = _used_by(statement, sql_files(*more_packages))
+    definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in used.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
 
 
 @cache
-def sql_files() -> dict[str, str]:
-    """The text of every SQL file, by name."""
-    paths = (path for package in _PACKAGES for path in (files("tallyhouse") / package / "sql").iterdir())
+def sql_files(*more_packages: str) -> dict[str, str]:
+    """The text of every SQL file of the library and of any other packages, by name."""
+    paths = (path for package in (*_PACKAGES, *more_packages) for path in (files(package) / "sql").iterdir())
     return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths}
 
 
-def _used_by(statement: str) -> dict[str, str]:
+def _used_by(statement: str, known: dict[str, str]) -> dict[str, str]:
     used = {}
     listed = ", ".join(re.findall(r"^-- uses: (.+)$", statement, re.MULTILINE))
     for name, source in re.findall(r"(\w+)(?:\((\w+)\))?", listed):
-        body = sql_files()[name]
+        body = known[name]
         if source:
             name, body = f"{name}_{source}", body.replace("$input", source)
-        if source in sql_files():
+        if source in known:
             body = f"-- uses: {source}\n{body}"
-        used |= {**_used_by(body), name: body}
+        used |= {**_used_by(body, known), name: body}
     return used

@@ -1,32 +1,15 @@
-"""The streaming jobs as named queries: functions of a session and a data folder that return the job's result.
+"""The stateless streams as named queries. Each reads the data folder's archived messages as a stream, to their end."""
 
-Each plays the folder's archived messages or logs back as a stream into a trial store, and stops at their end.
-"""
-
-from collections.abc import Callable
-from contextlib import suppress
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.domain import ARRIVAL_ORDER, DEFAULT_AS_OF, MESSAGE_POSITION, TRANSACTION_COLUMNS, ErrorType, Outcome
+from tallyhouse.domain import MESSAGE_POSITION, TRANSACTION_COLUMNS
 from tallyhouse.operators.rules import load_rules
-from tallyhouse.plans.file_load import load_files
-from tallyhouse.plans.mart import open_mart
-from tallyhouse.plans.refresh import StepState, Strategy, refresh
-from tallyhouse.reports.transactions import daily_totals_by_origin
-from tallyhouse.session import configure, in_parallel
-from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS
-from tallyhouse.sources.messages import DEAD_LETTER_SCHEMA, decode_messages
+from tallyhouse.session import configure
+from tallyhouse.sources.messages import decode_messages
 from tallyhouse.sources.store import Store, source_tables
 from tallyhouse.sources.workspace import Workspace
-from tallyhouse.streaming import live_totals
-from tallyhouse.streaming.alerts import ErrorBurstWatch, suspicious_alerts
-from tallyhouse.streaming.flushes import Flush, append_to_table
-from tallyhouse.streaming.live_totals import LiveTotals
-from tallyhouse.streaming.loader import Listener, StreamLoader, dead_letter_outbox
-from tallyhouse.streaming.replay import Replay
+from tallyhouse.streaming.alerts import suspicious_alerts
+from tallyhouse.streaming.flushes import append_to_table
 
 
 def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,136 +24,8 @@ def stream_suspicious_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(suspicious_alerts(source_tables(spark, data_dir).stream("topic_messages"), rules))
 
 
-def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the messages; returns what became of each, as the stored tables show it."""
-    ledger = _loaded_store(spark, data_dir).ledger
-    accepted = ledger.added(TRANSACTIONS).selectExpr(*MESSAGE_POSITION, "transaction_id", "'accepted' AS outcome")
-    valid_id = f"if(error_type = '{ErrorType.SCHEMA}', NULL, raw_transaction_id)"
-    rejected = ledger.added(ERRORS).selectExpr(*MESSAGE_POSITION, valid_id, "error_type")
-    flags = ledger.added(VIOLATIONS).groupBy(*MESSAGE_POSITION).agg(F.expr("int(count(*)) AS violations"))
-    return accepted.union(rejected).join(flags, list(MESSAGE_POSITION), "left").fillna({"violations": 0})
-
-
-def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the messages; returns the dead letter of each rejected one, as it is read back."""
-    letters = dead_letter_outbox(_loaded_store(spark, data_dir)).read()
-    return letters.withColumn("letter", F.from_json("payload", DEAD_LETTER_SCHEMA)).selectExpr(
-        "letter.original_topic",
-        "letter.original_partition",
-        "letter.original_offset",
-        "topic AS dead_letter_topic",
-        "letter.message",
-        "letter.error AS error_text",
-        "letter.timestamp AS sent_at",
-    )
-
-
-def stream_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the messages; returns the sums of the flushes' audit records."""
-    counters = ("total_rows", "approved_rows", "rejected_rows", "suspicious_cases")
-    loads = _loaded_store(spark, data_dir).ledger.added(LOADS).groupBy("source_system_id", "load_mode")
-    return loads.agg(F.expr("count(*) AS loads"), *(F.sum(counter).alias(counter) for counter in counters))
-
-
-def stream_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: fail between storing a flush and saving its position, restart, and return what is stored."""
-
-    def fail_second_flush(accepted: DataFrame, flush: Flush) -> None:
-        if flush.number == 1:
-            raise InterruptedError("Stopped on purpose by the recovery drill")
-
-    store = Store.trial(spark, data_dir)
-    replay = Replay(store["topic_messages"], ARRIVAL_ORDER)
-    replay.deliver(flushes=2)
-    # A failure that is not the drill's own comes up again after the restart.
-    with suppress(StreamingQueryException):
-        _load_delivered(store, replay, fail_second_flush)
-    replay.deliver()
-    _load_delivered(store, replay)
-    return store.ledger.added(TRANSACTIONS).select(*TRANSACTION_COLUMNS, *MESSAGE_POSITION, "load_id")
-
-
-def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly volume and completion per currency, kept up to date from the accepted messages."""
-    return _kept_across_restart(spark, data_dir, live_totals.hourly_volume)
-
-
-def stream_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's net flow per currency, kept up to date from the accepted messages."""
-    return _kept_across_restart(spark, data_dir, live_totals.net_flow)
-
-
-def stream_log_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute periods in which an application logged five errors or more."""
-    store = Store.trial(spark, data_dir)
-    replay, watch = Replay(store["app_logs"]), ErrorBurstWatch(store)
-    for arriving in (2, None):
-        replay.deliver(arriving)
-        watch.start(replay.stream()).awaitTermination()
-    return watch.bursts()
-
-
-def concurrent_file_and_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files while the stream loader runs; returns each stored id with its channel and its refused rivals."""
-    store = Store.trial(spark, data_dir)
-    replay = Replay(store["topic_messages"], ARRIVAL_ORDER)
-    replay.deliver()
-    stream = StreamLoader(store).start(replay.inbox, replay.flush_size)
-    try:
-        load_files(store, source_tables(spark, data_dir).path("csv_lines"))
-        stream.awaitTermination()
-    finally:
-        stream.stop()
-    lost_the_id = F.col("outcome").isin(Outcome.ALREADY_STORED.value, Outcome.DUPLICATE.value)
-    rivals = store.ledger.added(ERRORS).where(lost_the_id)
-    refused = rivals.groupBy(F.expr("raw_transaction_id AS transaction_id")).count()
-    return (
-        store.ledger.added(TRANSACTIONS)
-        .join(refused, "transaction_id", "left")
-        .withColumn("channel", F.expr("if(topic IS NULL, 'file', 'stream')"))
-        .selectExpr("transaction_id", "channel", "amount", "coalesce(count, 0) AS refused")
-    )
-
-
-def ingest_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole flow: load files, then messages, refresh the mart, and report daily totals by origin."""
-    store = Store.trial(spark, data_dir)
-    _, replay = in_parallel(
-        spark,
-        lambda: load_files(store, source_tables(spark, data_dir).path("csv_lines")),
-        lambda: Replay(store["topic_messages"], ARRIVAL_ORDER),
-    )
-    replay.deliver()
-    _load_delivered(store, replay)
-    report = refresh(store, DEFAULT_AS_OF, strategy=Strategy.FULL)
-    totals = daily_totals_by_origin(open_mart(store, DEFAULT_AS_OF), store.ledger.added(TRANSACTIONS))
-    return totals.where(F.lit(report.steps["build_mart"] == StepState.DONE))
-
-
 def _drain(stream: DataFrame) -> DataFrame:
     """Append a stream to a table until it runs dry, and return that table."""
     table = Workspace(stream.sparkSession)
     append_to_table(stream, table).awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(str(table))
-
-
-def _load_delivered(store: Store, replay: Replay, *listeners: Listener) -> None:
-    StreamLoader(store, listeners=listeners).start(replay.inbox, replay.flush_size).awaitTermination()
-
-
-def _loaded_store(spark: SparkSession, data_dir: str) -> Store:
-    store = Store.trial(spark, data_dir)
-    replay = Replay(store["topic_messages"], ARRIVAL_ORDER)
-    replay.deliver()
-    _load_delivered(store, replay)
-    return store
-
-
-def _kept_across_restart(spark: SparkSession, data_dir: str, totals_of: Callable[[Store], LiveTotals]) -> DataFrame:
-    """Load the messages in two sittings, keeping the totals up to date."""
-    store = Store.trial(spark, data_dir)
-    replay, totals = Replay(store["topic_messages"], ARRIVAL_ORDER), totals_of(store)
-    for arriving in (2, None):
-        replay.deliver(arriving)
-        _load_delivered(store, replay, totals.add)
-    return totals.read()

@@ -1,18 +1,14 @@
 """Every named query whose result is fixed, against its plain SQL statement."""
 
-from collections import Counter
-from datetime import datetime
-
 import pytest
 
 from tallyhouse.catalog import named_queries
 from tallyhouse.domain import DEFAULT_AS_OF
 from tallyhouse.plans.refresh import build_mart, build_warehouse
 from tallyhouse.plans.warehouse import stored_warehouse
-from tallyhouse.sources import stored_table
 from tallyhouse.sources.store import Store
-from tallyhouse.sql_twins import sql_files, sql_twin, with_dependencies
-from tests.support import assert_matches_sql, duck, rows, values
+from tallyhouse.sql_twins import sql_files, sql_twin
+from tests.support import assert_matches_sql, duck, values
 
 QUERIES = named_queries()
 
@@ -25,10 +21,8 @@ def test_query_equals_its_twin(spark, data_dir, name):
 @pytest.fixture(scope="module")
 def published(spark, data_dir, tmp_path_factory):
     store = Store.create(spark, tmp_path_factory.mktemp("published"), data_dir)
-    with pytest.MonkeyPatch.context() as as_if_large:
-        as_if_large.setattr(stored_table, "MIN_ROWS_TO_PARTITION", 0)
-        build_warehouse(store)
-        build_mart(store, stored_warehouse(store), DEFAULT_AS_OF)
+    build_warehouse(store)
+    build_mart(store, stored_warehouse(store), DEFAULT_AS_OF)
     return str(store.root)
 
 
@@ -52,42 +46,3 @@ def test_load_error_log(spark, data_dir):
     errors = QUERIES["load_error_log"](spark, data_dir)
     assert_matches_sql(errors.drop("error_text"), data_dir, sql_twin("rejected_file_records"))
     assert all(values(errors, "error_text"))
-
-
-def test_csv_load_restart(spark, data_dir):
-    stored = QUERIES["csv_load_restart"](spark, data_dir)
-    assert_matches_sql(stored.drop("tx_id"), data_dir, sql_twin("accepted_file_records"))
-    ids = [tx_id for *_, tx_id in rows(stored, "file_name", "line_number", "tx_id")]
-    assert ids == sorted(set(ids))
-    assert duck(data_dir, f"SELECT max(tx_id) < {ids[0]} FROM staged_transactions").fetchall() == [(True,)]
-
-
-def test_stream_load_restart(spark, data_dir):
-    stored = QUERIES["stream_load_restart"](spark, data_dir)
-    assert_matches_sql(stored.drop("load_id"), data_dir, sql_twin("accepted_messages"))
-    assert len(set(values(stored, "load_id"))) == 3
-
-
-def test_stream_dead_letters(spark, data_dir):
-    letters = QUERIES["stream_dead_letters"](spark, data_dir)
-    assert_matches_sql(letters.drop("error_text", "sent_at"), data_dir, sql_twin("rejected_messages"))
-    assert all(text and datetime.fromisoformat(time) for text, time in rows(letters, "error_text", "sent_at"))
-
-
-def test_stream_load_audit(spark, data_dir):
-    sums = """-- uses: stream_load
-        SELECT 2 AS source_system_id, 'stream_loading' AS load_mode, 3 AS loads, count(*) AS total_rows,
-               count(*) FILTER (outcome = 'accepted') AS approved_rows, total_rows - approved_rows AS rejected_rows,
-               sum(violations) AS suspicious_cases
-        FROM stream_load"""
-    assert_matches_sql(QUERIES["stream_load_audit"](spark, data_dir), data_dir, with_dependencies(sums))
-
-
-def test_concurrent_file_and_stream_load(spark, data_dir):
-    statement = """-- uses: judged(file_records), judged(message_records)
-        SELECT transaction_id, 'file', amount, outcome FROM judged_file_records WHERE refusal IS NULL
-        UNION ALL SELECT transaction_id, 'stream', amount, outcome FROM judged_message_records WHERE refusal IS NULL"""
-    contenders = duck(data_dir, with_dependencies(statement)).fetchall()
-    stored = rows(QUERIES["concurrent_file_and_stream_load"](spark, data_dir))
-    assert [(row[0], row[3] + 1) for row in stored] == sorted(Counter(row[0] for row in contenders).items())
-    assert {row[:3] for row in stored} <= {row[:3] for row in contenders if row[3] == "accepted"}
