@@ -75,7 +75,7 @@ def test_filtering_is_one_native_pass_that_keeps_other_columns(spark, data_dir):
 
     kept = keep_good_documents(corpus_table(spark, data_dir, "documents"))
     assert not runs_python(kept) and "Exchange" not in plan_of(kept)
-    assert plan_of(kept).count("regexp_extract_all") == 1
+    assert plan_of(kept).count("sort_array") == 1
 
 
 def test_no_rows(spark):
