@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.pieces import PieceEncoder, broadcast_tokenizer, stops_at_word_ends
+from tallyhouse.llm.pieces import PieceEncoder, broadcast_tokenizer
 from tallyhouse.llm.ragged import Ragged, offsets_of, run_starts
 from tallyhouse.llm.tasks import BATCH_BYTES, Batches, bounded, id_and_text, map_batches
 
@@ -205,7 +205,7 @@ def _byte_level_bytes(token: str) -> bytes:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> PieceEncoder:
     config = json.loads(tokenizer)
-    return PieceEncoder(_Model(config), stops_at_word_ends(config))
+    return PieceEncoder(_Model(config), config)
 
 
 @lru_cache(maxsize=1)

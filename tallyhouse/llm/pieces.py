@@ -1,20 +1,23 @@
 """Tokenising a batch of texts by tokenising each of its distinct pieces once."""
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.words import is_space
 from tallyhouse.sources.paths import SharedPath
 
-_CACHE_BYTES = 80 * 2**20
-_BYTES_PER_CACHE_ENTRY = 140
+# A worker remembers at most this many pieces, in 64 bytes each.
+_MEMO_ENTRIES = 2**21
 _PIECES_AT_ONCE = 20_000
 
 # The split pattern of the word-level vocabularies. Like the byte-level one, it never matches across the end of a word.
@@ -22,6 +25,7 @@ _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # The last two UTF-8 bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
+_IS_ASCII_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,37 +69,69 @@ def stops_at_word_ends(config: dict) -> bool:
 class PieceEncoder:
     """Encodes texts with a function that encodes a list of pieces, remembering a bounded amount of its answers.
 
-    With ``cut``, a piece is a word with the white space before it. Otherwise it is a whole text.
+    If the tokenizer's ``config`` allows, a piece is a word with the white space before it, and punctuation after a
+    letter starts a new one. Otherwise a piece is a whole text.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Ragged], cut: bool):
-        self._encode_pieces, self._cut = encode_pieces, cut
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+    def __init__(self, encode_pieces: Callable[[list[str]], Ragged], config: dict, memo_entries: int = _MEMO_ENTRIES):
+        self._encode_pieces, self._may_cut = encode_pieces, stops_at_word_ends(config)
+        marks = set(string.punctuation).difference(*(token["content"] for token in config["added_tokens"]))
+        self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
+        self._memo = _Memo(memo_entries)
 
     def __call__(self, column: pa.Array) -> Ragged:
         texts = Ragged.of_texts(column)
-        cuts = _word_ends(texts) if self._cut else np.unique(texts.offsets)
+        cuts = _word_ends(texts, self._is_mark) if self._may_cut else np.unique(texts.offsets)
         pieces = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return ids.take(pieces.indices.to_numpy()).joined(np.searchsorted(cuts, texts.offsets))
-
-    def _look_up(self, pieces: list[bytes]) -> Ragged:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        unknown = [piece for piece in pieces if piece not in known]
-        for start in range(0, len(unknown), _PIECES_AT_ONCE):
-            some = unknown[start : start + _PIECES_AT_ONCE]
-            ids = self._encode_pieces([piece.decode(errors="replace") for piece in some])
-            known.update(zip(some, ids.to_binary().to_numpy(zero_copy_only=False), strict=True))
-            self._known_bytes += _BYTES_PER_CACHE_ENTRY * len(some) + sum(map(len, some)) + ids.values.nbytes
-        found = Ragged.of_texts(pa.array([known[piece] for piece in pieces], pa.large_binary()))
-        return Ragged(found.values.view(np.int32), found.offsets // 4)
-
-
-def _word_ends(texts: Ragged) -> np.ndarray:
-    """The bounds of the texts, and each place where ASCII white space follows a character that is not white space."""
+        ids = Ragged.of_texts(self._memo.look_up(pieces.dictionary, self._encode).take(pieces.indices))
+        return Ragged(ids.values.view(np.int32), ids.offsets[np.searchsorted(cuts, texts.offsets)] // 4)
+
+    def _encode(self, pieces: pa.Array) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        groups = (texts[start : start + _PIECES_AT_ONCE] for start in range(0, len(texts), _PIECES_AT_ONCE))
+        return pa.concat_arrays([self._encode_pieces(group).to_binary() for group in groups])
+
+
+class _Memo:
+    """Remembers the values of binary keys, in a fraction of the memory and the time per key that a dict would take.
+
+    Keys and values lie by turns in one buffer, and a key's hash picks the slot that points to them. A key that loses
+    its slot is computed again, and a full buffer starts afresh.
+    """
+
+    def __init__(self, entries: int):
+        self._slots = np.zeros(4 * entries, np.int32)
+        self._offsets = np.zeros(2 * entries + 1, np.int64)
+        self._content = np.empty(32 * entries, np.uint8)
+        # Unused slots point to a first pair that is empty, as no key is.
+        self._used = 2
+
+    def look_up(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        hashes = np.fromiter(map(xxh3_64_intdigest, keys.to_numpy(zero_copy_only=False)), np.uint64, len(keys))
+        slots = hashes % np.uint64(len(self._slots))
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._content)]
+        stored, places = pa.Array.from_buffers(pa.large_binary(), self._used, buffers), self._slots[slots]
+        values, is_missing = stored.take(places + 1), pc.not_equal(stored.take(places), keys)
+        if not len(missing := keys.filter(is_missing)):
+            return values
+        computed = compute(missing)
+        self._store(slots[is_missing.to_numpy(zero_copy_only=False)], missing, computed)
+        return pc.replace_with_mask(values, is_missing, computed)
+
+    def _store(self, slots: np.ndarray, keys: pa.Array, values: pa.Array) -> None:
+        by_turns = np.arange(2 * len(keys)).reshape(2, -1).T.reshape(-1)
+        added = Ragged.of_texts(pa.concat_arrays([keys, values]).take(by_turns))
+        start, end = self._offsets[self._used], self._used + len(added)
+        if end >= len(self._offsets) or start + len(added.values) > len(self._content):
+            self._slots[:], self._used = 0, 2
+            return
+        self._content[start : start + len(added.values)] = added.values
+        self._offsets[self._used : end + 1] = start + added.offsets
+        self._slots[slots], self._used = np.arange(self._used, end, 2), end
+
+
+def _word_ends(texts: Ragged, is_mark: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and where ASCII white space follows any other character or a mark an ASCII letter."""
     content = texts.values
     spaces = is_space(content)
     is_cut = np.zeros(len(content) + 1, bool)
@@ -103,5 +139,7 @@ def _word_ends(texts: Ragged) -> np.ndarray:
     after_wide = np.flatnonzero(is_cut[1:] & (content >= 0x80)) + 1
     endings = content[after_wide - 2].astype(np.int32) << 8 | content[after_wide - 1]
     is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
+    marks = np.flatnonzero(is_mark[content[1:]]) + 1
+    is_cut[marks[_IS_ASCII_LETTER[content[marks - 1]]]] = True
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)

@@ -4,8 +4,8 @@ A folder holds ``part-*.dac`` files in the order of the documents, each a series
 
     document count (u32); per document its id (i64), length (u32) and whether it has an id (u8); the codes of ``dac``
 
-The Parquet table ``blocks.parquet`` in the folder says where each block is and how many tokens come before it. It is written
-last, so a folder without it is unfinished.
+The Parquet table ``blocks.parquet`` in the folder says where each block is and how many tokens come before it. It is
+written last, so a folder without it is unfinished.
 """
 
 import json
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import dac
-from tallyhouse.llm.pieces import PieceEncoder, broadcast_tokenizer, stops_at_word_ends
+from tallyhouse.llm.pieces import PieceEncoder, broadcast_tokenizer
 from tallyhouse.llm.prefix_sums import with_prefix_sum
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.tasks import (
@@ -166,4 +166,4 @@ def _encoder(config: str) -> PieceEncoder:
         lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
         return Ragged(np.array(encoded.ids, np.int32), offsets_of(lengths))
 
-    return PieceEncoder(encode_pieces, stops_at_word_ends(json.loads(config)))
+    return PieceEncoder(encode_pieces, json.loads(config))

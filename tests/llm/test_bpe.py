@@ -4,13 +4,14 @@ from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyhouse.llm.bpe import MergeTable, decode_ids, encode_texts
-from tallyhouse.llm.pieces import stops_at_word_ends, tokenizer_file
+from tallyhouse.llm.pieces import PieceEncoder, stops_at_word_ends, tokenizer_file
 from tallyhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.sources.tables import literal_table
@@ -56,6 +57,19 @@ def test_odd_and_long_texts_agree_with_the_library(spark, name):
     assert "Exchange" not in plan_of(found)
 
 
+def test_a_small_memo_that_collides_and_overflows_changes_nothing():
+    def code_points(pieces):
+        asked.extend(pieces)
+        lengths = np.array(list(map(len, pieces)))
+        return Ragged(np.array(list(map(ord, "".join(pieces))), np.int32), offsets_of(lengths))
+
+    config, asked = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8")), []
+    encoder = PieceEncoder(code_points, config, memo_entries=16)
+    for text in ["a b, b. b", "a b,", *scrambled_texts(500), "x" * 1000, ""]:
+        assert encoder(pa.array([text]))[0].tolist() == list(map(ord, text))
+        assert text != "a b," or asked == ["a", " b", ",", "."]
+
+
 def test_sample_corpus(spark, data_dir, sample_texts):
     expected = by_the_library(tokenizer_file(WORD_TOKENIZER), sample_texts.values())
     assert rows(bpe_round_trip(spark, data_dir)) == sorted(
