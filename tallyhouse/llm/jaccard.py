@@ -241,7 +241,7 @@ class _Join:
         entries = np.flatnonzero(is_candidate[matrix.rows])
         entries = entries[np.lexsort((levels[entries], matrix.rows[entries]))]
         sets = Ragged(matrix.keys[matrix.columns[entries]].view(np.int64), offsets_of(sizes * is_candidate))
-        prefixes = Ragged(sets.values[ranges(sets.offsets[:-1], shared_prefix)], offsets_of(shared_prefix))
+        prefixes = Ragged(sets.values[ranges(sets.offsets[:-1] + unique, shared_prefix)], offsets_of(shared_prefix))
         digests = pa.array([xxh3_128_digest(hashes) if len(hashes) else None for hashes in sets], pa.binary())
         texts = band["text"].take(pa.array(np.arange(len(band)), mask=~is_candidate))
         columns = [band["doc_id"], sizes, prefixes.to_lists(), digests, texts]
