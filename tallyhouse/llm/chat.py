@@ -194,8 +194,8 @@ def _assemble(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
     origin, start, end = places - np.searchsorted(continuations, places)
     spans = pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"])
 
-    parts = turns.select(["conv_id", "part", "n_parts"]).take(first_turns)
-    parts = parts.append_column("formatted", Ragged(output, part_bounds).to_binary().cast(pa.binary()).view(pa.string()))
+    formatted = Ragged(output, part_bounds).to_binary().cast(pa.binary()).view(pa.string())
+    parts = turns.select(["conv_id", "part", "n_parts"]).take(first_turns).append_column("formatted", formatted)
     span_bounds = pa.array(np.searchsorted(trained, turn_bounds), pa.int32())
     return parts.append_column("loss_spans", pa.ListArray.from_arrays(span_bounds, spans))
 

@@ -128,7 +128,7 @@ def _code_batch(batch: pa.RecordBatch, quantizer: Quantizer) -> pa.RecordBatch:
 
 
 def _tiles(coded: DataFrame, distinct: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut a list's members and its queries into slices, and pair every slice of the one with every slice of the other."""
+    """Cut a list's members and its queries into slices, and pair each slice of the one with each of the other."""
     members = coded.selectExpr("digest", "scope", "home", "home AS list", "true AS is_member", "codes", "error")
     queries = coded.selectExpr("digest", "scope", "home", "explode(probes) AS list", "false AS is_member")
     rows = members.unionByName(queries, allowMissingColumns=True)

@@ -29,7 +29,7 @@ class Quantizer:
 
     @classmethod
     def fit(cls, sample: np.ndarray, list_count: int, threshold: float, recall: float, seed: int = 0) -> Quantizer:
-        """Learn from unit vectors, with the reach that finds a share ``recall`` of pairs at a cosine of ``threshold``."""
+        """Learn from unit vectors, with the reach that finds a share ``recall`` of the pairs at ``threshold``."""
         random = np.random.default_rng(seed)
         subspaces = math.ceil(sample.shape[1] / _DIMENSIONS_PER_CODE)
         sample = _resized(sample, subspaces * _DIMENSIONS_PER_CODE)

@@ -74,7 +74,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to web archives; returns each one's record type and its payload's size and digest as read back."""
+    """Write all pages to web archives; returns each one's record type, payload size and digest as read back."""
     work = Workspace(spark)
     write_archives(corpus_table(spark, data_dir, "pages"), work / "archives", min_revisit_bytes=100)
     facts = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}

@@ -100,7 +100,7 @@ def test_sample_corpus(spark, data_dir, sample_texts):
     result = license_notices(spark, data_dir)
     found = result.collect()
     spans = {(r.doc_id, sample_texts[r.doc_id][r.span_start : r.span_end], r.license) for r in found if r.license}
-    assert spans == {(n, *notice) for n, text in sample_texts.items() for notice in NOTICES.items() if notice[0] in text}
+    assert spans == {(n, line, NOTICES[line]) for n, text in sample_texts.items() for line in NOTICES if line in text}
     assert spans and {row.doc_id for row in found} == set(sample_texts)
     assert "Exchange" not in plan_of(result)
 

@@ -34,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, sample_tex
 
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     ids = {n: " ".join(map(str, tokenizer.encode(sample_texts[n], add_special_tokens=False).ids)) for n in copies}
-    assert rows(encoded, "doc_id", "ids_sha256") == [(n, sha256(ids[n].encode()).hexdigest()) for n in copies.elements()]
+    digests = [(doc_id, sha256(ids[doc_id].encode()).hexdigest()) for doc_id in copies.elements()]
+    assert rows(encoded, "doc_id", "ids_sha256") == digests
 
 
 def test_odd_rows(spark, data_dir):

@@ -78,7 +78,8 @@ def test_packages_of_other_tools(spark, tmp_path):
 
 
 def test_revisits_begin_at_100_bytes(spark, tmp_path, as_if_large):
-    htmls = {9: "é" * 50, 4: "é" * 50, 5: "x" * 99, 6: "x" * 99, 7: None, 8: "", **dict.fromkeys(range(20, 320), "y" * 999)}
+    htmls = {9: "é" * 50, 4: "é" * 50, 5: "x" * 99, 6: "x" * 99, 7: None, 8: ""}
+    htmls |= dict.fromkeys(range(20, 320), "y" * 999)
     write_table(tmp_path / "pages.parquet", [(n, f"http://example.com/{n}", html) for n, html in htmls.items()], PAGES)
     originals = {9: 4, **dict.fromkeys(range(21, 320), 20)}
     payloads = {page_id: (html or "").encode() for page_id, html in sorted(htmls.items())}
