@@ -20,6 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -33,6 +34,7 @@ from tallyhouse.operators.skew import with_group_totals
 from tallyhouse.sources.workspace import Workspace
 
 _PROFILE = "doc_id bigint, n_shingles bigint, prefix array<bigint>, digest binary, text string"
+_LOT = "xxhash64(digest, block)"
 
 # A column that would touch more than this share of a tile's cells is multiplied as part of a dense matrix.
 _DENSE_SHARE = 1 / 256
@@ -50,14 +52,22 @@ class Blocking:
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, blocking: Blocking = Blocking()
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    blocking: Blocking = Blocking(),
+    *,
+    count_links: bool = True,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for each row of ``docs`` (``doc_id, text``).
 
     A text's set is its distinct runs of ``shingle_words`` words, with A-Z in lower case; a shorter text is one shingle.
     Two documents are linked if their intersection is at least ``threshold`` times their union. ``component_id`` is the
-    lowest id that links lead to. No link is missed. Equal sets are compared once however many there are; a group of
-    different but similar texts takes time by the square of its size, spread over tiles.
+    lowest id that links lead to. No link is missed. Equal sets are compared once however many there are.
+
+    Counting the links in a group of different but similar texts takes time by the square of its size, spread over
+    tiles. Without ``count_links`` there is no ``n_links``, and texts that are known to be connected are not compared
+    again. The components are the same, and a tight group of any size takes linear time.
 
     Odd input: a null or empty text has no shingles and no links. Texts of any length are read whole. A row with a null
     id has no links and a null component. Repeated rows count as one document and each gets its result; different texts
@@ -77,12 +87,13 @@ def jaccard_join(
     members = work.save(group_copies(candidates))
     distinct = candidates.join(members.where("id = first"), ["id", "digest"])
     contents = distinct.select("digest", "first", "copies", "text").dropDuplicates(["digest"])
-    tiles = _tiles(work.save(_blocks(distinct)), contents, blocking)
-    summaries = tiles.groupBy("block", "low", "high").applyInArrow(lambda tile: join.multiply(tile), TILE_SUMMARY)
+    rows = _block_rows(work.save(_blocks(distinct)), blocking)
+    summaries = _multiply_all(rows, contents, join) if count_links else _multiply_needed(rows, contents, join, work)
 
     classes = link_classes(members, summaries, work).withColumnRenamed("id", "doc_id")
     results = "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
-    return profiles.join(classes, ["doc_id", "digest"], "left").selectExpr("doc_id", "n_shingles", *results)
+    joined = profiles.join(classes, ["doc_id", "digest"], "left").selectExpr("doc_id", "n_shingles", *results)
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -95,7 +106,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     named = rows.where("doc_id IS NOT NULL")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     named = named.withColumn("place", place).where("place = 1")
-    leaders = jaccard_join(docs, shingle_words, threshold).where("doc_id = component_id")
+    leaders = jaccard_join(docs, shingle_words, threshold, count_links=False).where("doc_id = component_id")
     return unpacked(named.join(leaders, "doc_id", "left_semi")).union(unpacked(rows.where("doc_id IS NULL")))
 
 
@@ -123,17 +134,55 @@ def _blocks(distinct: DataFrame) -> DataFrame:
     return led.groupBy("digest", "n_shingles").agg(F.collect_set("block").alias("blocks"))
 
 
-def _tiles(blocks: DataFrame, contents: DataFrame, blocking: Blocking) -> DataFrame:
-    """Cut each block into slices of rows, and send every row to the tiles ``low, high`` that its slice is part of."""
+def _block_rows(blocks: DataFrame, blocking: Blocking) -> DataFrame:
+    """A row for each set in each of its blocks, with the ``share`` of a slice that it fills."""
+    share = f"greatest(n_shingles / {blocking.tile_shingles}, 1 / {blocking.tile_rows})"
+    # Sums of multiples of a power of two are exact, so a repeated stage cuts the same slices.
+    share = f"ceil({share} * {2**20}) / {2**20} AS share"
     rows = blocks.selectExpr("*", "explode(blocks) AS block")
-    rows = rows.selectExpr("digest", "n_shingles", "block", "filter(blocks, other -> other < block) AS earlier")
-    share = f"sum(greatest(n_shingles, {math.ceil(blocking.tile_shingles / blocking.tile_rows)}))"
-    rows = with_group_totals(rows, ["block"], "digest", weight=share)
-    rows = rows.withColumn("slices", F.ceil(F.col("weight") / blocking.tile_shingles))
-    rows = rows.withColumn("slice", F.expr("pmod(xxhash64(digest, block), slices)")).join(contents, "digest")
-    rows = rows.selectExpr("*", "explode(sequence(0, slices - 1)) AS other")
+    return rows.selectExpr("digest", "block", share, "filter(blocks, other -> other < block) AS earlier")
+
+
+def _multiply_all(rows: DataFrame, contents: DataFrame, join: _Join, is_connected: str = "false") -> DataFrame:
+    """Cut each block into slices and multiply every two of them.
+
+    Rows that are known to be connected get the last slices to themselves, and those are not paired with each other.
+    """
+    sizes = {"loose": f"sum(if({is_connected}, 0, share))", "connected": f"sum(if({is_connected}, share, 0))"}
+    rows = with_group_totals(rows, ["block"], "digest", **sizes).withColumns({name: F.ceil(name) for name in sizes})
+    rows = rows.where("loose > 0").join(contents, "digest").selectExpr(
+        "*",
+        f"if({is_connected}, loose + pmod({_LOT}, connected), pmod({_LOT}, loose)) AS slice",
+        f"explode(sequence(0, loose + if({is_connected}, 0, connected) - 1)) AS other",
+    )
+    return _multiply(rows, join)
+
+
+def _multiply_needed(rows: DataFrame, contents: DataFrame, join: _Join, work: Workspace) -> DataFrame:
+    """Find enough links for the components.
+
+    Each slice is first multiplied only with itself, with the block's first row added to all of them. Rows that this
+    connects to that row need not be compared with each other.
+    """
+    rows = with_group_totals(rows, ["block"], "digest", size="sum(share)", anchor="min(digest)")
+    rows = rows.withColumn("earlier", F.array().cast("array<bigint>"))
+    rows, measured = work.save_measured(rows, has_large=F.expr("bool_or(size > 1)"))
+    slices = f"explode(if(digest = anchor, sequence(0, ceil(size) - 1), array(pmod({_LOT}, ceil(size))))) AS slice"
+    diagonal = _multiply(rows.join(contents, "digest").selectExpr("*", slices).selectExpr("*", "slice AS other"), join)
+    if not measured["has_large"]:
+        return diagonal
+    diagonal = work.save(diagonal)
+    anchored = diagonal.where("reaches_first_row").select("block", "digest", "reaches_first_row").distinct()
+    large = rows.where("size > 1").join(anchored, ["block", "digest"], "left")
+    return diagonal.union(_multiply_all(large, contents, join, is_connected="reaches_first_row IS NOT NULL"))
+
+
+def _multiply(rows: DataFrame, join: _Join) -> DataFrame:
+    """Bring each row to the tile of its ``slice`` and the ``other`` one, and summarise the links there."""
     corners = "least(slice, other) AS low", "greatest(slice, other) AS high"
-    return rows.selectExpr("block", *corners, "slice", "earlier", *contents.columns)
+    tiles = rows.selectExpr("block", *corners, "slice", "earlier", "digest", "first", "copies", "text")
+    schema = f"{TILE_SUMMARY}, block bigint, reaches_first_row boolean"
+    return tiles.groupBy("block", "low", "high").applyInArrow(lambda tile: join.multiply(tile), schema)
 
 
 @dataclass(frozen=True)
@@ -248,6 +297,7 @@ class _Join:
         return pa.table(columns, ["doc_id", "n_shingles", "prefix", "digest", "text"])
 
     def multiply(self, tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("digest")
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         in_low, in_high = tile["slice"].to_numpy() == low, tile["slice"].to_numpy() == high
 
@@ -261,4 +311,6 @@ class _Join:
         if len((earlier := Ragged.of_lists(tile["earlier"])).values):
             linked &= overlaps(Incidence.of(earlier)) == 0
         left, right = np.nonzero(np.triu(linked, 1) if low == high else linked)
-        return summarise_tile(tile, np.flatnonzero(in_low)[left], np.flatnonzero(in_high)[right])
+        summary = summarise_tile(tile, np.flatnonzero(in_low)[left], np.flatnonzero(in_high)[right])
+        summary = summary.append_column("block", tile["block"][: len(summary)])
+        return summary.append_column("reaches_first_row", pc.equal(summary["root"], tile["first"][0]))

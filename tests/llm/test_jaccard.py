@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallyhouse.llm import jaccard
 from tallyhouse.llm.jaccard import Blocking, Incidence, drop_near_duplicates, jaccard_join
 from tallyhouse.llm.queries import similar_documents
 from tallyhouse.llm.ragged import Ragged, offsets_of
@@ -58,6 +59,26 @@ def test_small_bands_and_tiles_miss_and_repeat_no_link(spark, as_if_large, width
     assert rows(found) == by_brute_force(texts, width, threshold)
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (2, 0.6)])
+def test_components_are_the_same_without_counting_links(spark, width, threshold):
+    texts = drifting_copies(10 + width)
+    found = jaccard_join(documents(spark, texts.items()), width, threshold, Blocking(tile_rows=5), count_links=False)
+    assert rows(found) == [row[:3] for row in by_brute_force(texts, width, threshold)]
+
+
+def test_a_tight_group_is_connected_with_each_text_in_few_tiles(spark, monkeypatch):
+    def counting(members, summaries, work):
+        appearances.append(summaries.count())
+        return link_classes(members, summaries, work)
+
+    appearances, link_classes, text = [], jaccard.link_classes, " ".join(prose(0, 100))
+    monkeypatch.setattr(jaccard, "link_classes", counting)
+    docs = documents(spark, [(number, f"{text} {number}") for number in range(3000)])
+    found = jaccard_join(docs, blocking=Blocking(tile_rows=50), count_links=False)
+    assert rows(found.groupBy("component_id").count()) == [(0, 3000)]
+    assert appearances[0] < 3100
+
+
 def test_sample_corpus(spark, data_dir, sample_texts):
     assert rows(similar_documents(spark, data_dir)) == by_brute_force(sample_texts, 3, 0.9)
 
