@@ -143,8 +143,8 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     ledger = Store(spark, options.store).ledger
     ledger.update_id_table()
     for table in maintenance.compact_ledger(ledger, options.target_mb * 2**20):
-        before, after = f"{table.rows_before} rows in {table.files_before}", f"{table.rows_after} in {table.files_after}"
-        print(f"{table.table_name}: {before} files, now {after}")
+        before = f"{table.rows_before} rows in {table.files_before} files"
+        print(f"{table.table_name}: {before}, now {table.rows_after} in {table.files_after}")
 
 
 def export_csv(spark: SparkSession, options: Namespace) -> None:

@@ -33,7 +33,8 @@ def nearest_start(
                 break
         if not search.size:
             break
-        pieces = split_by_size(salted_join(edges, search.settled("dst"), "dst", "src", "left_anti"), work, edges_per_task)
+        still_open = salted_join(edges, search.settled("dst"), "dst", "src", "left_anti")
+        pieces = split_by_size(still_open, work, edges_per_task)
         packs = search.join_frontier(pieces.packed, "left").groupBy("pack")
         finished.append(packs.applyInArrow(kernels.finish_search, "node bigint, hops bigint, origin bigint"))
         if pieces.large is None:
@@ -44,7 +45,7 @@ def nearest_start(
 
 
 class _Search:
-    """The ways ``found`` so far, and the frontier: the nodes whose best way has not yet been offered to their payees."""
+    """The ways ``found`` so far, and the frontier: the nodes whose best way has yet to be offered to their payees."""
 
     def __init__(self, starts: DataFrame, work: Workspace):
         self._work = work

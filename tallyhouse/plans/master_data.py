@@ -166,7 +166,8 @@ def _load_table(store: Store, name: str, rows: DataFrame) -> MasterLoad:
     sound = checked.where("broken_columns = ''").drop("broken_columns")
     stored = table.replace(_first_of_each(sound, [constraints.key], sound.columns))
     repeats = sound.exceptAll(table.read()).withColumn("broken_columns", F.lit(constraints.key))
-    rejected = store.table(MASTER_DATA, f"{name}_rejected").replace(checked.where("broken_columns != ''").union(repeats))
+    refused = checked.where("broken_columns != ''").union(repeats)
+    rejected = store.table(MASTER_DATA, f"{name}_rejected").replace(refused)
     if rejected:
         logger.warning("%d rows of %s break a constraint; see %s_rejected", rejected, name, name)
     if constraints.code and (repeated := stored - table.read().select(constraints.code).distinct().count()):

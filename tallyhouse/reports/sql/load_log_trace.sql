@@ -1,7 +1,8 @@
 WITH events AS (
     SELECT *, log_level IN ('ERROR', 'CRITICAL') AS is_error,
            try_cast(regexp_extract(message, '^\[load_id=([0-9]{1,18})\]', 1) AS BIGINT) AS tagged,
-           list_filter(regexp_extract_all(message, '[A-Za-z0-9]+'), w -> regexp_full_match(w, 'tx[0-9]+'))[1] AS named
+           list_filter(regexp_extract_all(message, '[A-Za-z0-9]+'),
+                       lambda w: regexp_full_match(w, 'tx[0-9]+'))[1] AS named
     FROM (SELECT DISTINCT * FROM app_logs)
 ), traced AS (
     SELECT e.*, coalesce(tagged, t.load_id, -1) AS load_id

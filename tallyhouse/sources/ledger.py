@@ -180,7 +180,7 @@ class Ledger:
         return Pieces(self._folder / table, LEDGER_SCHEMAS[table]).read_only(pieces)
 
     def stored_ids(self, batch: DataFrame, id_count: int) -> DataFrame:
-        """Stored ids, among them all that ``batch`` has. With an id table, only the buckets that it touches are read."""
+        """Stored ids, among them all that ``batch`` has. Of an id table, only the buckets it touches are read."""
         state = self._state()[1]
         if not state.id_table:
             return self._read(TRANSACTIONS, state).select("transaction_id")

@@ -24,7 +24,8 @@ def read_json_logs(spark: SparkSession, path: object, *, streaming: bool = False
     No line is dropped. One that is no log event has no time, and if it is not even JSON, it is its own message.
     """
     schema = ", ".join([*(f"`{key}` {kind}" for key, _, kind in LOG_FIELDS), "line string"])
-    documents = (spark.readStream if streaming else spark.read).json(str(path), schema, columnNameOfCorruptRecord="line")
+    reader = spark.readStream if streaming else spark.read
+    documents = reader.json(str(path), schema, columnNameOfCorruptRecord="line")
     events = documents.toDF(*(column for _, column, _ in LOG_FIELDS), "line")
     return events.withColumn("message", F.coalesce("message", "line")).drop("line")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.paths import SharedPath
 
+# The session setting that names the folder of the innermost scratch scope.
+_SCOPE_SETTING = "spark.tallyhouse.scratchScope"
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -31,11 +36,12 @@ class Workspace(SharedPath):
     A saved table is therefore broadcast only when it really is small. Otherwise it is a plain side of a shuffled
     join, which is the shape in which adaptive execution can split a hot key.
 
-    The folder is removed at the end of a ``with`` block, or else when the application ends.
+    The folder is removed at the end of a ``with`` block or a :func:`scratch_scope`, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, SharedPath(spark, checkpoint_folder(spark)) / f"tallyhouse-{uuid.uuid4().hex}")
+        parent = spark.conf.get(_SCOPE_SETTING, "") or checkpoint_folder(spark)
+        super().__init__(spark, SharedPath(spark, parent) / f"tallyhouse-{uuid.uuid4().hex}")
         self.make_folder()
         self._file_system.deleteOnExit(self._path)
 
@@ -62,3 +68,18 @@ class Workspace(SharedPath):
         """Save ``rows`` and count them in the same pass."""
         saved, measured = self.save_measured(rows, count=F.expr("count(*)"))
         return saved, measured["count"]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, all intermediate tables that the session makes within it.
+
+    Results read those tables, so write or collect them inside the block. This keeps a long session from piling up data.
+    """
+    outer = spark.conf.get(_SCOPE_SETTING, "")
+    with Workspace(spark) as work:
+        spark.conf.set(_SCOPE_SETTING, str(work))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE_SETTING, outer)

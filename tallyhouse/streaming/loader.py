@@ -97,6 +97,7 @@ class StreamLoader:
         _, *last_position = max(last for _, _, last in partitions)
         load = PlannedLoad("-".join(map(str, last_position)), sum(sizes.values()))
         request = BatchRequest(flush.stream_id, flush.token, LoadMode.STREAM, self._source_system_id, [load])
-        records = decode_messages(number_slices(in_slices(messages), sizes, "position").selectExpr("*", "1L AS load_no"))
+        numbered = number_slices(in_slices(messages), sizes, "position")
+        records = decode_messages(numbered.selectExpr("*", "1L AS load_no"))
         with Workspace(self._store.spark) as work:
             return Intake(self._store, request, records, self._rules, work).commit()

@@ -110,7 +110,7 @@ def test_files_are_listed_and_loaded_a_bounded_number_at_a_time(spark, tmp_path,
         lines = [(name, *line) for name, records in contents.items() for line in enumerate([HEADER, *records])]
         write_table(path := tmp_path / "lines.parquet", lines, SCHEMAS["csv_lines"])
     report = load_files(new_store(spark, tmp_path), path, files_per_batch=3)
-    assert rows(report, "load_id", "file_name", "approved_rows") == [(n + 1, f"{n}.csv", 1 + (n == 0)) for n in range(5)]
+    assert rows(report, "load_id", "file_name", "approved_rows") == list(zip(range(1, 6), contents, [2, 1, 1, 1, 1]))
     assert len(set(values(report, "start_time"))) == 2
 
 
@@ -251,7 +251,8 @@ def test_a_replay_closes_one_that_never_finished(spark, tmp_path, monkeypatch):
     with pytest.raises(OSError):
         replay_errors(store)
     replay_errors(store)
-    assert rows(store[LOADS], "load_id", "process_status") == [(1, "rejected_errors_detected"), (2, "completed_no_errors")]
+    statuses = rows(store[LOADS], "load_id", "process_status")
+    assert statuses == [(1, "rejected_errors_detected"), (2, "completed_no_errors")]
 
 
 def test_unknown_mode_is_refused(spark, tmp_path):

@@ -85,9 +85,9 @@ def test_a_crashed_load_leaves_every_layer_before_it_is_closed(spark, tmp_path,
         return [values(layer, "transaction_id") for layer in layers]
 
     an_hour_ago = NOW - timedelta(hours=1)
-    earlier = an_hour_ago - timedelta(microseconds=1)
+    older = an_hour_ago - timedelta(microseconds=1)
     tables = {
-        "loading_processes": [load(1, "in_progress", earlier), load(2, "in_progress", an_hour_ago), load(3, at=earlier)],
+        "loading_processes": [load(1, "in_progress", older), load(2, "in_progress", an_hour_ago), load(3, at=older)],
         "staged_transactions": [transfer(number, load_id=load_id) for number, load_id in enumerate([None, 1, 2, 3, 9])],
         "suspicious_transactions": [flag(1, 1, load_id=1), flag(2, 2, load_id=1), flag(3, 1, load_id=3)],
     }
@@ -106,7 +106,8 @@ def test_a_crashed_load_leaves_every_layer_before_it_is_closed(spark, tmp_path,
         (2, "in_progress", None, None),
         (3, "completed_no_errors", None, None),
     ]
-    assert values(load_files(store, write_files(tmp_path / "in", {"a": [record(1), record(2)]})), "approved_rows") == [1]
+    again = load_files(store, write_files(tmp_path / "in", {"a": [record(1), record(2)]}))
+    assert values(again, "approved_rows") == [1]
 
 
 def test_a_batch_that_was_rolled_back_cannot_be_closed_after_all(spark, tmp_path):

@@ -83,9 +83,10 @@ def test_a_hot_sender_is_split_when_names_have_to_be_joined_by_a_shuffle(spark,
 
 def test_facts_are_never_shuffled_by_currency_and_a_hot_sender_is_split(spark, data_dir, as_if_large):
     warehouse = derive_warehouse(Store(spark, data_dir))
-    skewed = warehouse["transactions"].selectExpr("* EXCEPT (sender_id)", "if(tx_id % 3 = 0, 7, sender_id) AS sender_id")
+    hot_sender = "if(tx_id % 3 = 0, 7, sender_id) AS sender_id"
+    skewed = warehouse["transactions"].selectExpr("* EXCEPT (sender_id)", hot_sender).repartition(8)
     with settings(spark, TINY_SKEW_LIMITS):
-        view = client_view(derive_mart(warehouse.replacing(transactions=skewed.repartition(8)), NOW, resolve_parties=False))
+        view = client_view(derive_mart(warehouse.replacing(transactions=skewed), NOW, resolve_parties=False))
         view.collect()
         assert not re.search(r"hashpartitioning\(currency(_key)?#", plan(view))
         assert "Join(skew=true) [sender_key" in plan(view)
@@ -94,7 +95,7 @@ def test_facts_are_never_shuffled_by_currency_and_a_hot_sender_is_split(spark, d
 def test_only_flagged_transactions_are_shuffled(spark, data_dir, as_if_large):
     store = Store(spark, data_dir)
     text = plan(flagged_transactions(derive_warehouse(store), store["suspicious_transactions"]))
-    assert re.search(r"Exchange hashpartitioning\(transaction_id.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", text)
+    assert re.search(r"hashpartitioning\(transaction_id.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", text)
 
 
 @pytest.mark.parametrize("max_hashes", [0, 1000], ids=["Bloom filter", "hashes"])

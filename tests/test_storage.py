@@ -13,7 +13,7 @@ from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.store import MART, Store
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, literal_table
-from tallyhouse.sources.workspace import Workspace, checkpoint_folder
+from tallyhouse.sources.workspace import Workspace, checkpoint_folder, scratch_scope
 from tests.support import rows, transfer, values
 
 
@@ -96,6 +96,14 @@ def test_a_workspace_lies_in_the_checkpoint_folder_and_removes_only_itself(spark
     assert other.exists()
 
 
+def test_a_scope_removes_the_workspaces_made_within_it(spark):
+    before = Workspace(spark)
+    with scratch_scope(spark):
+        within = Workspace(spark)
+    assert (before.exists(), within.exists()) == (True, False)
+    assert Path(str(Workspace(spark))).parent == Path(checkpoint_folder(spark))
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

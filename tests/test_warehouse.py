@@ -174,7 +174,7 @@ def test_valid_times_beyond_the_years_1_and_9999_pass_through_every_layer(spark,
 
     table = store.table(WAREHOUSE, "transactions")
     assert upsert(table, table.read().replace("completed", "failed")) == 3
-    assert rows(table.read(), "year(transaction_date)", "status") == [(0, "failed"), (2025, "failed"), (10_000, "failed")]
+    assert rows(table.read(), "year(transaction_date)", "status") == [(year, "failed") for year in (0, 2025, 10_000)]
 
 
 def test_each_kind_of_check_finds_planted_faults_and_ignores_nulls(spark):

@@ -198,7 +198,7 @@ def test_the_message_total_takes_each_brokers_last_usable_reading(run):
     def sample(second, broker, reading, topic="pay", job="kafka"):
         return NOW + timedelta(seconds=second), TOPIC_METRICS["messages_in"], job, broker, topic, None, reading
 
-    samples = [sample(0, "a", 90.0), sample(1, "a", 4.0), sample(2, "a", None), sample(0, "b", 3.0), sample(0, "b", 3.0)]
+    samples = [sample(0, "a", 90.0), sample(1, "a", 4.0), sample(2, "a", None), *[sample(0, "b", 3.0)] * 2]
     samples += [sample(5, "a", 1.0, ""), sample(5, "a", 1.0, None), sample(5, "c", 1.0, job="sandbox")]
     assert run("latest_message_total", counter_samples=samples) == [("pay", 7, 2, NOW + timedelta(seconds=1))]
 
@@ -233,7 +233,8 @@ def test_events_are_traced_by_their_tag_or_their_first_transaction(run):
 
 
 def test_a_cohort_shows_its_silent_weeks_and_those_who_return(run):
-    paid = [(1, "2025-02-23 23:59:59"), (2, "2025-02-17"), (1, "2025-03-03"), (1, "2025-03-04"), (3, "2025-03-15 12:00")]
+    paid = [(1, "2025-02-23 23:59:59"), (2, "2025-02-17"), (1, "2025-03-03"), (1, "2025-03-04")]
+    paid.append((3, "2025-03-15 12:00"))
     ignored = [(3, "2022-12-31 23:59:59"), (4, "2025-03-15 12:00:01")]
     transfers = [transfer(number, sender, at=time) for number, (sender, time) in enumerate(paid + ignored)]
     assert run("sender_retention_cohorts", [*transfers, transfer(9, 3, status="pending")]) == [
