@@ -9,7 +9,7 @@ WITH events AS (
     FROM events e LEFT JOIN staged_transactions t ON t.transaction_id = e.named
 )
 SELECT load_id, process_status, count(*) AS event_count, count(*) FILTER (is_error) AS error_count,
-       min(logged_at) AS first_event_at, max(logged_at) AS last_event_at,
+       min(logged_at) AT TIME ZONE 'UTC' AS first_event_at, max(logged_at) AT TIME ZONE 'UTC' AS last_event_at,
        last(message ORDER BY logged_at, message) FILTER (is_error) AS last_error
 FROM traced LEFT JOIN loading_processes USING (load_id)
 GROUP BY ALL

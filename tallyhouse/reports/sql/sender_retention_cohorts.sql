@@ -1,6 +1,7 @@
+-- uses: transfers
 WITH payments AS (
     SELECT sender_id, date_trunc('week', tx_time)::DATE AS week, min(week) OVER (PARTITION BY sender_id) AS cohort_week
-    FROM staged_transactions
+    FROM transfers
     WHERE tx_status = 'completed' AND tx_time BETWEEN TIMESTAMP '2023-01-01' AND TIMESTAMP '2025-03-15 12:00:00'
 ), grid AS (
     SELECT cohort_week, count(DISTINCT sender_id) AS cohort_size,

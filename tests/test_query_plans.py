@@ -106,7 +106,8 @@ def test_a_batch_finds_its_stored_ids_without_shuffling_the_history(spark, data_
     batch = IdBatch.saved(ledger.read("staged_transactions").limit(100), Workspace(spark))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         candidates = batch.candidates_in(ledger.stored_ids(batch.rows, batch.count))
-        assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan(candidates))) <= {"_word"}
+        stored_side, _ = plan(candidates).split("BroadcastExchange")
+        assert "FileScan" in stored_side and "Exchange" not in stored_side
         assert "staged_transactions" not in plan(candidates, "formatted")
     assert 100 <= candidates.count() < 400
 
