@@ -136,7 +136,8 @@ def _blocks(distinct: DataFrame) -> DataFrame:
 
 def _block_rows(blocks: DataFrame, blocking: Blocking) -> DataFrame:
     """A row for each set in each of its blocks, with the ``share`` of a slice that it fills."""
-    share = f"greatest(n_shingles / {blocking.tile_shingles}, 1 / {blocking.tile_rows})"
+    # A row cannot be divided, so more slices would not help a very long one.
+    share = f"least(greatest(n_shingles / {blocking.tile_shingles}, 1 / {blocking.tile_rows}), 0.5)"
     # Sums of multiples of a power of two are exact, so a repeated stage cuts the same slices.
     share = f"ceil({share} * {2**20}) / {2**20} AS share"
     rows = blocks.selectExpr("*", "explode(blocks) AS block")
