@@ -87,7 +87,9 @@ def _starting_shards(rows: DataFrame, arcs: DataFrame, shard_count: int, row_cou
     around = F.expr("xxhash64(least(node, min(neighbour))) AS lot"), F.expr("collect_set(slice) AS slices")
     sizes = rows.groupBy("node").agg(F.sum("size").alias("size"))
     nodes, measured = work.save_measured(sizes.join(arcs.groupBy("node").agg(*around), "node"), total=F.sum("size"))
-    lined_up = with_prefix_sum(nodes, F.col("size"), F.lit(0), [hashed_cell(F.col("lot"), row_count)], ["lot", "node"])
+    # All nodes around a hub have the same lot, so they are divided among cells of a second level.
+    cells = [hashed_cell(F.col("lot"), row_count), F.struct("lot", hashed_cell(F.xxhash64("node"), row_count))]
+    lined_up = with_prefix_sum(nodes, F.col("size"), F.lit(0), cells, ["node"])
     shares = [(measured["total"] or 0) / shard_count] * shard_count
     return lined_up.select("node", "size", "slices", _shard_at(shares).alias("shard"))
 
@@ -97,34 +99,31 @@ def _propagate(
 ) -> DataFrame | None:
     """The nodes after one step, or None if none can gain by moving to a shard that has room for it."""
     quota = F.from_json(F.lit(str(list(room))), "array<bigint>")[F.col("target")]
-    told = nodes.selectExpr("node", "explode(slices) AS slice", "shard").join(arcs, ["node", "slice"])
-    votes = told.groupBy(F.col("neighbour").alias("node"), F.col("shard").alias("target")).count()
+    votes = _to_neighbours(nodes, arcs, "shard AS target").groupBy("node", "target").count()
     open_vote = F.when((F.col("target") != F.col("shard")) & (F.col("size") <= quota), F.struct("count", "target"))
     tallies = F.max(open_vote).alias("best"), F.expr("sum(if(target = shard, count, 0)) AS at_home")
-    wishes = votes.join(nodes, "node").groupBy("node", "size", "shard").agg(*tallies)
-    wishes = wishes.selectExpr("node", "size", "shard", "best.target", "best.count - at_home AS gain").where("gain > 0")
-    wishes, wish_count = work.save_counted(wishes)
+    wishes = votes.join(nodes, "node").groupBy(nodes.columns).agg(*tallies)
+    wishes = wishes.selectExpr("node", "size", "slices", "best.target", "best.count - at_home AS gain")
+    wishes, wish_count = work.save_counted(wishes.where("gain > 0"))
     if not wish_count:
         return None
 
-    # In one step a shard either gives or takes. Otherwise two neighbours would swap places for ever.
-    takers = _takers(wishes, len(room))
-    allowed = wishes.where(F.col("target").isin(takers) & ~F.col("shard").isin(takers))
+    # Of two neighbours that wish for different shards, only the one with more to gain moves, or they might just swap.
+    claim = "struct(gain, xxhash64(node) AS lot)"
+    heard = _to_neighbours(wishes, arcs, "target AS rival_target", f"{claim} AS claim")
+    rivals = heard.groupBy(F.col("node").alias("contested"), "rival_target").agg(F.max("claim").alias("rival_claim"))
+    is_outdone = F.expr(f"node = contested AND target != rival_target AND {claim} < rival_claim")
+    allowed = work.save(wishes.join(rivals, is_outdone, "left_anti"))
     by_gain = [-F.floor(F.log2("gain")), hashed_cell(F.xxhash64("node"), row_count)]
     queued = with_prefix_sum(allowed, F.col("size"), F.col("target"), by_gain, ["node"])
     admitted = queued.where(F.col("before") + F.col("size") <= quota).select("node", "target")
     return nodes.join(admitted, "node", "left").selectExpr("node", "size", "slices", "coalesce(target, shard) AS shard")
 
 
-def _takers(wishes: DataFrame, shard_count: int) -> list[int]:
-    """Choose the shards that take, greedily, so that each one's most gainful giver is free to give."""
-    routes = wishes.groupBy("shard", "target").agg(F.sum("gain").alias("gain"))
-    best_routes = routes.groupBy("target").agg(F.max(F.struct("gain", "shard")).alias("best"))
-    takes: list[bool | None] = [None] * shard_count
-    for _, giver, taker in sorted(best_routes.select("best.*", "target").collect(), reverse=True):
-        if takes[taker] is None and not takes[giver]:
-            takes[taker], takes[giver] = True, False
-    return [shard for shard, role in enumerate(takes) if role]
+def _to_neighbours(nodes: DataFrame, arcs: DataFrame, *message: str) -> DataFrame:
+    """Send each node's message along its arcs. In the result, ``node`` is the receiver."""
+    sent = nodes.selectExpr("node", "explode(slices) AS slice", *message).join(arcs, ["node", "slice"])
+    return sent.drop("node", "slice").withColumnRenamed("neighbour", "node")
 
 
 def _loads(nodes: DataFrame, shard_count: int) -> list[int]:
