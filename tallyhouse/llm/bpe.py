@@ -19,16 +19,20 @@ from tallyhouse.llm.pieces import PieceEncoder, broadcast_tokenizer
 from tallyhouse.llm.ragged import Ragged, offsets_of, run_starts
 from tallyhouse.llm.tasks import BATCH_BYTES, Batches, bounded, id_and_text, map_batches
 
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded string"
 _NO_MERGE = np.iinfo(np.int32).max
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, *, and_decode: bool = False) -> DataFrame:
     """``doc_id, ids``: each ``text`` as the library encodes it, with no special tokens added, truncation or padding.
 
-    Nothing is shuffled. Odd input: a null or empty text has no ids, and texts of any length are encoded whole. Each row
-    is encoded alone, so ids may be null or repeated. Other columns are ignored. No rows give no rows.
+    ``and_decode`` adds the column of :func:`decode_ids` in the same Python worker. Nothing is shuffled.
+
+    Odd input: a null or empty text has no ids, and texts of any length are encoded whole. Each row is encoded alone, so
+    ids may be null or repeated. Other columns are ignored. No rows give no rows.
     """
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
     _require_supported(json.loads(tokenizer.value))
@@ -36,9 +40,11 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         encoder = _encoder(tokenizer.value)
         for batch in bounded(batches, "text"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder(batch["text"]).to_lists()})
+            ids = encoder(batch["text"])
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_lists()})
+            yield encoded.append_column("decoded", _decoder(tokenizer.value)(ids)) if and_decode else encoded
 
-    return map_batches(id_and_text(docs), encode, "doc_id bigint, ids array<int>")
+    return map_batches(id_and_text(docs), encode, _DECODED if and_decode else _ENCODED)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -56,7 +62,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
             yield batch.append_column("decoded", decoder(Ragged.of_lists(batch["ids"], missing=-1)))
 
     lists = encoded.selectExpr("bigint(doc_id) AS doc_id", "cast(ids AS array<int>) AS ids")
-    return map_batches(lists, decode, "doc_id bigint, ids array<int>, decoded string")
+    return map_batches(lists, decode, _DECODED)
 
 
 class MergeTable:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bpe import decode_ids, encode_texts
+from tallyhouse.llm.bpe import encode_texts
 from tallyhouse.llm.embedding_dedup import find_near_duplicates
 from tallyhouse.llm.jaccard import jaccard_join
 from tallyhouse.llm.licenses import scan_licenses
@@ -105,8 +105,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encode and decode each row's text: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
-    decoded = decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path)
-    return decoded.selectExpr(
+    return encode_texts(docs, tokenizer_path, and_decode=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
