@@ -21,7 +21,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -34,6 +34,7 @@ from tallyhouse.operators.skew import with_group_totals
 from tallyhouse.sources.workspace import Workspace
 
 _PROFILE = "doc_id bigint, n_shingles bigint, prefix array<bigint>, digest binary, text string"
+_PLACE = "origin int, stripe int"
 _LOT = "xxhash64(digest, block)"
 
 # A column that would touch more than this share of a tile's cells is multiplied as part of a dense matrix.
@@ -112,12 +113,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 def _profiles(texts: DataFrame, join: _Join) -> DataFrame:
     """Each document's size and, if its prefix has shingles that are not unique, those with its digest and text."""
-    bands = texts.withColumn("band", F.pmod(F.xxhash64("doc_id", "text"), F.lit(join.bands))).repartition("band")
-    counts = bands.groupBy("band").applyInArrow(
-        lambda band: join.count_band(band), "origin bigint, stripe bigint, keys binary, counts binary"
-    )
-    rarities = counts.groupBy("stripe").applyInArrow(_add_up_stripe, "origin bigint, stripe bigint, levels binary")
-    both = bands.groupBy("band").cogroup(rarities.groupBy("origin"))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt_by(rows: DataFrame, number: str) -> GroupedData:
+        """Bands and stripes are few per task, so they are dealt out in turn, where hashing would be uneven."""
+        return rows.repartitionById(partitions, number).groupBy(number)
+
+    bands = dealt_by(texts.selectExpr("*", f"int(pmod(xxhash64(doc_id, text), {join.bands})) AS band"), "band")
+    counts = bands.applyInArrow(lambda band: join.count_band(band), f"{_PLACE}, keys binary, counts binary")
+    rarities = dealt_by(counts, "stripe").applyInArrow(_add_up_stripe, f"{_PLACE}, levels binary")
+    both = bands.cogroup(dealt_by(rarities, "origin"))
     return both.applyInArrow(lambda band, replies: join.profile_band(band, replies), _PROFILE)
 
 
@@ -272,10 +277,10 @@ class _Join:
         saturate only blur the order of rarity. It stays the same for all documents, which is all that step 2 needs.
         """
         matrix = self._matrix(band)
-        stripes = ((matrix.keys >> np.uint64(32)) * np.uint64(self.bands) >> np.uint64(32)).astype(np.int64)
+        stripes = ((matrix.keys >> np.uint64(32)) * np.uint64(self.bands) >> np.uint64(32)).astype(np.int32)
         offsets = np.append(np.flatnonzero(run_starts(stripes)), len(stripes))
         parts = {"keys": matrix.keys.astype(np.uint32), "counts": matrix.column_sums().clip(max=255).astype(np.uint8)}
-        origin = np.full(len(offsets) - 1, band["band"][0].as_py())
+        origin = np.full(len(offsets) - 1, band["band"][0].as_py(), np.int32)
         content = {name: Ragged(values, offsets).to_binary().cast(pa.binary()) for name, values in parts.items()}
         return pa.table({"origin": origin, "stripe": stripes[offsets[:-1]], **content})
 
