@@ -66,15 +66,13 @@ DEFAULT_RULES = (
 def assess_quality(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Iterable[str] = STOP_WORDS
 ) -> DataFrame:
-    """Add the counts of :func:`text_counts` for ``text``, the ``failed_rules`` by measure, and the verdict ``kept``.
+    """Add the counts of ``text`` that ``MEASURES`` names, the ``failed_rules`` by measure, and the verdict ``kept``.
 
     Nothing is shuffled and no Python runs. Odd input: a null text has no words, like an empty one, and all its counts
     are 0. Texts of any length are read whole. Each row is judged alone, so ids may be null or repeated. Other columns
     are kept, unless a result has their name. No rows give no rows.
     """
-    counts = text_counts(F.col("row.text").cast("string"), stop_words)
-    # Unpacked by a generator, so that a later filter cannot copy the expression and evaluate it once per count.
-    counted = packed(docs).select("row", F.inline(F.array(counts)))
+    counted = _with_counts(packed(docs), stop_words)
     broken = (F.when(~F.expr(MEASURES[rule.measure]).between(rule.low, rule.high), rule.measure) for rule in rules)
     judged = counted.withColumn("failed_rules", F.array_compact(F.array(*broken).cast("array<string>")))
     judged = judged.withColumn("kept", F.size("failed_rules") == 0)
@@ -88,30 +86,33 @@ def keep_good_documents(
     return unpacked(assess_quality(packed(docs, text=F.col("text")), rules, stop_words).where("kept"))
 
 
-def text_counts(text: Column, stop_words: Iterable[str] = STOP_WORDS) -> Column:
-    """A struct of everything that the rules count. Characters are code points, and lines count if they have a word."""
-    text = F.coalesce(text, F.lit(""))
+def _with_counts(rows: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+    """``row`` and everything that the rules count. Characters are code points, and lines count if they have a word."""
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     spellings = sorted({form for word in stop_words for form in (word, word.capitalize(), word.upper())})
-
-    def counts(words: Column, lines: Column) -> Column:
-        fields = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL_PATTERN)),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[\p{Digit}\p{Punct}]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
-            "n_repeat_words": _repeated_words(words),
-            "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•]\s"))),
-            "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
-        }
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in fields.items()))
-
-    all_words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: counts(words, lines)))
+    parts = {
+        "words": F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)),
+        # Three kinds of character are counted, and most of a text is none of them.
+        "marks": F.regexp_replace(text, "[a-z ]+", ""),
+    }
+    words, lines, marks = map(F.col, parts)
+    fields = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(marks, F.lit(SYMBOL_PATTERN)),
+        "n_non_letters": F.regexp_count(marks, F.lit(r"[\p{Digit}\p{Punct}]")),
+        "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_repeat_words": _repeated_words(words),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•]\s"))),
+        "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
+    }
+    counts = F.struct(*(value.cast("bigint").alias(name) for name, value in fields.items()))
+    # Unpacked by a generator, so that a later filter cannot copy the expression and evaluate it once per count.
+    return rows.withColumns(parts).select("row", counts.alias("counts")).select("row", F.inline(F.array("counts")))
 
 
 def _ends_in_ellipsis(line: Column) -> Column:
@@ -120,21 +121,35 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more. Sorting makes equal windows neighbours."""
+    """How many words lie in a three-word window that occurs twice or more.
 
-    def window(third: Column, start: Column) -> Column:
-        return F.struct(F.xxhash64(words[start], words[start + 1], third).alias("hash"), start.alias("start"))
+    Sorting makes equal windows neighbours. All are sorted as plain numbers, with a hash in the upper half and their
+    start in the lower. Only those that share a hash are then compared by their words.
+    """
 
-    def repeated(windows: Column) -> Column:
-        def among(hashes: Column) -> Column:
-            return F.filter(windows, lambda w, i: (w.hash == F.get(hashes, i - 1)) | (w.hash == F.get(hashes, i + 1)))
+    def as_number(third: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[start], words[start + 1], third), 32) + start
 
-        return _let(windows.hash, among)
+    def as_words(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    starts = _let(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window)), repeated).start
+    numbers = F.transform(F.slice(words, 3, F.size(words)), as_number)
+    suspects = F.transform(_recurring(numbers, lambda number: F.shiftright(number, 32)), as_words)
+    starts = _recurring(suspects, lambda window: window.words).start
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
 
 
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another has too. Items must sort by their keys."""
+
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return _let(F.sort_array(items), among)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]

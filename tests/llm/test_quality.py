@@ -29,6 +29,12 @@ def test_counts_of_odd_and_long_texts(spark):
     assert found == [(number, *counted_by_hand(text)) for number, text in enumerate(texts)]
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    # Among this many different windows, about ten pairs agree in 32 bits of their hashes.
+    text = " ".join(f"w{number}" for number in range(300_000))
+    assert rows(assess_quality(documents(spark, [(1, text)])), "n_words", "n_repeat_words") == [(300_000, 0)]
+
+
 def test_sample_corpus(spark, data_dir, sample_texts):
     report = quality_report(spark, data_dir)
     assert rows(report, "doc_id", *COUNTS) == [(n, *counted_by_hand(text)) for n, text in sorted(sample_texts.items())]
@@ -75,7 +81,8 @@ def test_filtering_is_one_native_pass_that_keeps_other_columns(spark, data_dir):
 
     kept = keep_good_documents(corpus_table(spark, data_dir, "documents"))
     assert not runs_python(kept) and "Exchange" not in plan_of(kept)
-    assert plan_of(kept).count("sort_array") == 1
+    # The windows are hashed once, and sorted once by hash and once by words.
+    assert (plan_of(kept).count("xxhash64"), plan_of(kept).count("sort_array")) == (1, 2)
 
 
 def test_no_rows(spark):
