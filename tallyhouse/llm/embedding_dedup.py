@@ -1,12 +1,15 @@
 """Near duplicates among embeddings, found through inverted lists of product codes and confirmed exactly.
 
-Spark brings each list together with the queries that probe it, in tiles of bounded size. There the codes give a lower
-bound for every distance, and the pairs that it does not rule out get their exact cosine. So a link is never wrong, and
-one is missed only if its two lists are not probed together.
+Spark brings each list together with the queries that probe it, in tiles of bounded size. Short lists share a tile, so a
+vector travels once for all of them. There the codes give a lower bound for every distance, and the pairs that it does
+not rule out get their exact cosine. So a link is never wrong, and one is missed only if its two lists are not probed
+together.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.linking import TILE_SUMMARY, group_copies, link_classes, summarise_tile
+from tallyhouse.llm.linking import TILE_SUMMARY, Links, group_copies, link_classes, summarise_tile
 from tallyhouse.llm.quantizer import Quantizer, unit_vectors
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.tasks import Batches, map_batches
-from tallyhouse.operators.skew import with_group_totals
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.workspace import Workspace
 
 _CELLS_AT_ONCE = 2**21
+_FEWEST_TILE_ROWS = 2**7
+_MOST_TILE_ROWS = 2**16
 # Covers the rounding of single-precision distances.
 _BOUND_SLACK = 1e-3
 
@@ -33,13 +38,17 @@ class IndexSettings:
 
     ``lists`` defaults to the square root of the number of distinct vectors, and is at most an eighth of the sample.
     ``recall`` is the share of pairs exactly at the threshold that the probes should find; closer pairs are found more
-    often, and 1 makes the search exact. A tile has about ``tile_rows`` members and as many queries.
+    often, and 1 makes the search exact.
+
+    A tile has about ``tile_rows`` members and as many queries, or fewer if either would have more than ``tile_values``
+    numbers. The default is one shuffle partition's share of the vectors, up to 65,536. Neither changes the result.
     """
 
     sample_values: int = 2**23
     lists: int | None = None
     recall: float = 0.995
-    tile_rows: int = 1500
+    tile_rows: int | None = None
+    tile_values: int = 2**22
 
 
 def find_near_duplicates(
@@ -61,12 +70,11 @@ def find_near_duplicates(
     rows = _with_digests(vectors, within)
     usable = rows.where("digest IS NOT NULL")
     members = work.save(group_copies(usable))
-    distinct = work.save(usable.join(members.where("id = first"), ["id", "digest"]).dropDuplicates(["digest"]))
 
-    index = vectors.sparkSession.sparkContext.broadcast(_fit(distinct, threshold, settings))
-    tiles = _tiles(work.save(_coded(distinct, index)), distinct, settings.tile_rows)
-    by_tile = tiles.groupBy("scope", "list", "member_slice", "query_slice")
-    summaries = by_tile.applyInArrow(lambda tile: _search(tile, index.value, threshold), TILE_SUMMARY)
+    index = vectors.sparkSession.sparkContext.broadcast(_fit(usable, threshold, settings))
+    distinct = usable.drop("id").dropDuplicates(["digest"]).join(members.where("id = first").drop("id"), "digest")
+    tiles = _tiles(_coded(distinct, index), settings, work).groupBy("scope", "bundle", "member_slice", "query_slice")
+    summaries = tiles.applyInArrow(lambda tile: _search(tile, index.value, threshold), TILE_SUMMARY)
 
     linked = rows.select("id", "digest").join(link_classes(members, summaries, work), ["id", "digest"], "left")
     results = "id AS vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, id) AS component_id"
@@ -75,9 +83,10 @@ def find_near_duplicates(
 
 def _with_digests(vectors: DataFrame, within: str | None) -> DataFrame:
     """``id, vector, scope, digest``. Vectors are compared within a scope, and those without a digest not at all."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
     rows = vectors.select(
         F.col("vec_id").cast("bigint").alias("id"),
-        F.col("embedding").cast("array<double>").alias("vector"),
+        F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector"),
         (F.col(within) if within else F.lit("")).cast("string").alias("scope"),
     ).withColumn("scope", F.expr("concat(size(vector), ' ', scope)"))
     is_finite = "forall(vector, x -> coalesce(abs(x) < double('Infinity'), false))"
@@ -86,21 +95,23 @@ def _with_digests(vectors: DataFrame, within: str | None) -> DataFrame:
     return rows.withColumn("digest", F.expr(f"if({is_usable}, unhex(concat({halves})), NULL)"))
 
 
-def _fit(distinct: DataFrame, threshold: float, settings: IndexSettings) -> Quantizer | None:
+def _fit(usable: DataFrame, threshold: float, settings: IndexSettings) -> Quantizer | None:
     """Fit on vectors of the commonest length, chosen by their digests. Those of other lengths use the same index."""
-    commonest = distinct.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    lengths = usable.groupBy(F.size("vector").alias("length")).agg(F.count_distinct("digest").alias("count"))
+    commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return None
     length, count = commonest
     wanted = max(settings.sample_values // length, 1)
-    drawn = distinct.where(f"size(vector) = {length} AND pmod(xxhash64(digest), {count}) < {wanted + 100}")
-    sample = unit_vectors(_matrix(drawn.orderBy("digest").limit(wanted).select("vector").toArrow()["vector"]))
+    drawn = usable.where(f"size(vector) = {length} AND pmod(xxhash64(digest), {count}) < {wanted + 100}")
+    drawn = drawn.dropDuplicates(["digest"]).orderBy("digest").limit(wanted)
+    sample = unit_vectors(_matrix(drawn.select("vector").toArrow()["vector"]))
     lists = min(settings.lists or math.isqrt(count), math.ceil(len(sample) / 8))
     return Quantizer.fit(sample, lists, threshold, settings.recall)
 
 
 def _coded(distinct: DataFrame, index: Broadcast) -> DataFrame:
-    """Each vector's own list and codes, and the lists that it probes. A pair is sought from its lower list only."""
+    """Add each vector's own list and codes, and the lists that it probes. A pair is sought from its lower list only."""
 
     def code(batches: Batches) -> Batches:
         for batch in batches:
@@ -109,8 +120,8 @@ def _coded(distinct: DataFrame, index: Broadcast) -> DataFrame:
             for alike in (batch.filter(pc.equal(lengths, length)) for length in lengths.unique()):
                 yield from (_code_batch(alike.slice(start, step), quantizer) for start in range(0, len(alike), step))
 
-    schema = "digest binary, scope string, home bigint, codes binary, error float, probes array<bigint>"
-    return map_batches(distinct.select("digest", "scope", "vector"), code, schema)
+    added = "home bigint, codes binary, error float, probes array<bigint>"
+    return map_batches(distinct, code, ", ".join([*map(" ".join, distinct.dtypes), added]))
 
 
 def _code_batch(batch: pa.RecordBatch, quantizer: Quantizer) -> pa.RecordBatch:
@@ -124,44 +135,81 @@ def _code_batch(batch: pa.RecordBatch, quantizer: Quantizer) -> pa.RecordBatch:
         "error": errors,
         "probes": Ragged(np.nonzero(probed)[1], offsets_of(probed.sum(axis=1))).to_lists(),
     }
-    return pa.record_batch({"digest": batch["digest"], "scope": batch["scope"], **results})
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | results)
+
 
+def _tiles(coded: DataFrame, settings: IndexSettings, work: Workspace) -> DataFrame:
+    """A row for each vector in each of its tiles, with whether it ``is_member`` there and which lists it ``probes``.
 
-def _tiles(coded: DataFrame, distinct: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut a list's members and its queries into slices, and pair each slice of the one with each of the other."""
-    members = coded.selectExpr("digest", "scope", "home", "home AS list", "true AS is_member", "codes", "error")
-    queries = coded.selectExpr("digest", "scope", "home", "explode(probes) AS list", "false AS is_member")
-    rows = members.unionByName(queries, allowMissingColumns=True)
-    sizes = {"members": "sum(int(is_member))", "queries": "sum(int(NOT is_member))"}
-    rows = with_group_totals(rows, ["scope", "list"], "digest", **sizes).where("members > 0 AND queries > 1")
-    rows = rows.join(distinct.select("digest", "first", "copies", "vector"), "digest").selectExpr(
+    The lists of a scope are gathered in bundles that about fill a tile. A bundle's members and its queries are cut into
+    slices, and each slice of the one is paired with each of the other.
+    """
+    coded, measured = work.save_measured(coded, count=F.count("*"), last_list=F.max(F.array_max("probes")))
+    share = measured["count"] // int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile_rows = settings.tile_rows or min(max(share, _FEWEST_TILE_ROWS), _MOST_TILE_ROWS)
+    room = f"greatest(least({tile_rows}, {settings.tile_values} div max(size(vector))), 1)"
+
+    def with_slice_counts(rows: DataFrame, keys: list[str], **counts: str) -> DataFrame:
+        slices = (F.expr(f"ceil({count} / {room}) AS {name}") for name, count in counts.items())
+        table, size = work.save_counted(rows.groupBy(keys).agg(*slices))
+        return salted_join(rows, table, keys, "digest", table_rows=size)
+
+    def bundle_of(number: str) -> str:
+        return f"{number} * bundles div {(measured['last_list'] or 0) + 1}"
+
+    rows = with_slice_counts(coded, ["scope"], bundles="count(*)")
+    rows = rows.selectExpr("*", f"explode(array_distinct(transform(probes, list -> {bundle_of('list')}))) AS bundle")
+    rows = rows.selectExpr("*", f"bundle = {bundle_of('home')} AS is_home")
+    rows = with_slice_counts(rows, ["scope", "bundle"], member_slices="count_if(is_home)", query_slices="count(*)")
+    rows = rows.where("member_slices > 0").selectExpr(
         "*",
-        f"pmod(xxhash64(digest, list), ceil(if(is_member, members, queries) / {tile_rows})) AS own",
-        f"explode(sequence(0, ceil(if(is_member, queries, members) / {tile_rows}) - 1)) AS other",
+        "if(is_home, pmod(xxhash64(digest), member_slices), -1) AS as_member",
+        "pmod(xxhash64(digest), query_slices) AS as_query",
+    )
+    asks_in = "transform(sequence(0, member_slices - 1), slice -> (slice AS member_slice, as_query AS query_slice))"
+    answers_in = "transform(sequence(0, query_slices - 1), slice -> (as_member AS member_slice, slice AS query_slice))"
+    corners = f"inline(concat({asks_in}, filter({answers_in}, tile -> is_home AND tile.query_slice != as_query)))"
+    return rows.selectExpr("*", corners).selectExpr(
+        "* EXCEPT (probes, bundles, is_home, member_slices, query_slices, as_member, as_query)",
+        "member_slice = as_member AS is_member",
+        f"filter(probes, list -> query_slice = as_query AND bundle = {bundle_of('list')}) AS probes",
     )
-    corners = "if(is_member, own, other) AS member_slice", "if(is_member, other, own) AS query_slice"
-    return rows.selectExpr("* EXCEPT (members, queries, own, other)", *corners)
 
 
 def _search(tile: pa.Table, quantizer: Quantizer, threshold: float) -> pa.Table:
-    tile = tile.sort_by([("home", "ascending"), ("digest", "ascending"), ("is_member", "descending")])
-    is_member = tile["is_member"].to_numpy()
-    members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    tile = tile.sort_by([("home", "ascending"), ("digest", "ascending")])
     vectors = unit_vectors(_matrix(tile["vector"]))
-
-    codes = Ragged.of_texts(tile["codes"]).values.reshape(len(members), len(quantizer.codebooks))
-    distances = quantizer.squared_distances(quantizer.fitted(vectors[queries]), tile["list"][0].as_py(), codes)
+    codes = Ragged.of_texts(tile["codes"]).values.reshape(len(tile), -1)
     # By the triangle inequality, a linked query is within the radius plus the coding error of the member's code.
-    bounds = (math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[members]) ** 2 + _BOUND_SLACK
-    # In this order of rows, each pair has its query before its member in exactly one tile.
-    possible = (distances <= bounds[:, None]) & (queries < members[:, None])
-
-    rows, columns = possible.any(axis=1), possible.any(axis=0)
-    members, queries, possible = members[rows], queries[columns], possible[rows][:, columns]
-    left, right = np.nonzero(possible & (vectors[members] @ vectors[queries].T >= threshold))
-    return summarise_tile(tile, members[left], queries[right])
+    bounds = (math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()) ** 2 + _BOUND_SLACK
+
+    def links() -> Iterator[Links]:
+        for number, members, queries in _blocks(tile):
+            distances = quantizer.squared_distances(quantizer.fitted(vectors[queries]), number, codes[members])
+            # In this order of rows, each pair has its query before its member in exactly one tile.
+            possible = (distances <= bounds[members, None]) & (queries < members[:, None])
+            rows, columns = possible.any(axis=1), possible.any(axis=0)
+            members, queries, possible = members[rows], queries[columns], possible[rows][:, columns]
+            left, right = np.nonzero(possible & (vectors[members] @ vectors[queries].T >= threshold))
+            if len(left):
+                yield members[left], queries[right]
+
+    return summarise_tile(tile, links())
+
+
+def _blocks(tile: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The number of each list in a tile, with rows of its members and of its queries, a bounded block at a time."""
+    home, members = tile["home"].to_numpy(), np.flatnonzero(tile["is_member"].to_numpy())
+    probes = Ragged.of_lists(tile["probes"])
+    by_list = np.argsort(probes.values, kind="stable")
+    sides = (members, home[members]), (probes.owners()[by_list], probes.values[by_list])
+    step = math.isqrt(_CELLS_AT_ONCE)
+    for number in np.intersect1d(home[members], probes.values).tolist():
+        of_list = (rows[slice(*np.searchsorted(lists, [number, number + 1]))] for rows, lists in sides)
+        for block in product(*(np.split(rows, range(step, len(rows), step)) for rows in of_list)):
+            yield number, *block
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as rows."""
-    return Ragged.of_lists(column).values.reshape(len(column), -1)
+    """Vectors of one length as rows, in double precision."""
+    return Ragged.of_lists(column).values.reshape(len(column), -1).astype(np.float64, copy=False)

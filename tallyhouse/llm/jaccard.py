@@ -317,6 +317,6 @@ class _Join:
         if len((earlier := Ragged.of_lists(tile["earlier"])).values):
             linked &= overlaps(Incidence.of(earlier)) == 0
         left, right = np.nonzero(np.triu(linked, 1) if low == high else linked)
-        summary = summarise_tile(tile, np.flatnonzero(in_low)[left], np.flatnonzero(in_high)[right])
+        summary = summarise_tile(tile, [(np.flatnonzero(in_low)[left], np.flatnonzero(in_high)[right])])
         summary = summary.append_column("block", tile["block"][: len(summary)])
         return summary.append_column("reaches_first_row", pc.equal(summary["root"], tile["first"][0]))

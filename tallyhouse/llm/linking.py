@@ -4,6 +4,8 @@ Rows with the same ``digest`` are copies, and only one of them is compared. A ti
 each of its rows has there and which row it is connected to, so its output is never longer than its input.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,19 +18,24 @@ from tallyhouse.sources.workspace import Workspace
 
 TILE_SUMMARY = "digest binary, first bigint, root bigint, n_links bigint"
 
+# The numbers of the rows at the two ends of some links.
+Links = tuple[np.ndarray, np.ndarray]
+
 
 def group_copies(rows: DataFrame) -> DataFrame:
     """Each distinct ``id, digest``, with the ``first`` id of its digest and the number of its ``copies``."""
     return with_group_totals(rows.select("id", "digest").distinct(), ["digest"], "id", first="min(id)", copies="sum(1)")
 
 
-def summarise_tile(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Reduce the links between the rows ``left`` and ``right`` of a tile with ``digest, first, copies``."""
+def summarise_tile(tile: pa.Table, links: Iterable[Links]) -> pa.Table:
+    """Reduce the links between the rows of a tile with ``digest, first, copies``, holding one lot of them at a time."""
     copies, first = tile["copies"].to_numpy(), tile["first"].to_numpy()
-    n_links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    n_links, roots = np.zeros(len(tile)), np.arange(len(tile))
+    for left, right in links:
+        n_links += np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+        roots = lowest_connected(len(tile), roots[left], roots[right])[roots]
     linked = np.flatnonzero(n_links)
-    roots = first[lowest_connected(len(tile), left, right)[linked]]
-    columns = [tile["digest"].take(linked), first[linked], roots, n_links[linked].astype(np.int64)]
+    columns = [tile["digest"].take(linked), first[linked], first[roots[linked]], n_links[linked].astype(np.int64)]
     return pa.table(columns, ["digest", "first", "root", "n_links"])
 
 

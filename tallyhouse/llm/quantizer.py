@@ -70,8 +70,9 @@ class Quantizer:
         distances = np.zeros((len(codes), len(queries)), np.float32)
         parts = np.split(queries - self.centroids[list_number], len(self.codebooks), axis=1)
         for part, codebook, code in zip(parts, self.codebooks, codes.T):
-            table = _squares(codebook)[:, None] - 2 * codebook @ part.T + _squares(part)
-            distances += table[code]
+            used, entries = np.unique(code, return_inverse=True)
+            table = _squares(codebook[used])[:, None] - 2 * codebook[used] @ part.T + _squares(part)
+            distances += table[entries]
         return distances
 
 

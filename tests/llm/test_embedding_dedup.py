@@ -65,6 +65,21 @@ def test_full_recall_in_small_tiles_equals_brute_force(spark, as_if_large):
     assert rows(found) == by_brute_force(vectors, labels)
 
 
+@pytest.mark.parametrize("tiles", [{"tile_rows": 5000}, {"tile_rows": 700}, {"tile_rows": 5000, "tile_values": 8000}])
+def test_a_list_larger_than_a_block_gives_the_same_links_in_any_tiles(spark, tiles):
+    generator = np.random.default_rng(3)
+    centres = unit_vectors(generator.standard_normal((200, 16)))[np.r_[np.zeros(1600, int), np.arange(400) % 200]]
+    vectors = turned(centres, generator.uniform(0.97, 1, 2000), generator)
+    given = table(spark, vectors, np.zeros(2000, int))
+    found = rows(find_near_duplicates(given, settings=IndexSettings(lists=2, recall=1, **tiles)))
+
+    linked = vectors @ vectors.T >= 0.93
+    lowest = np.arange(2000)
+    while ((lower := np.where(linked, lowest, 2000).min(axis=1)) < lowest).any():
+        lowest = lower
+    assert [row[:3] for row in found] == list(zip(range(2000), linked.sum(axis=1) - 1, lowest))
+
+
 def test_sample_corpus(spark, data_dir):
     given = corpus_table(spark, data_dir, "embeddings").orderBy("vec_id").collect()
     expected = by_brute_force(np.array([row.embedding for row in given]), np.array([row.label for row in given]))
