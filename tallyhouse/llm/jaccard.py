@@ -41,15 +41,27 @@ _LOT = "xxhash64(digest, block)"
 _DENSE_SHARE = 1 / 256
 _DENSE_CELLS_AT_ONCE = 2**21
 _PRODUCTS_AT_ONCE = 2**20
+_KEYS_AT_ONCE = 2**20
+# Stripes are widened only once every task has this many, so that the tasks stay even.
+_STRIPES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class Blocking:
-    """About how much of the matrix a task holds at once. No choice changes the result."""
+    """About how much of the matrix a task holds at once. No choice changes the result.
+
+    Every band sends a row to every stripe. A stripe needs far less memory for a shingle than a band does, so it holds
+    the shingles of up to ``bands_per_stripe`` bands, which keeps those rows few and long.
+    """
 
     band_bytes: int = 2**22
     tile_rows: int = 1500
     tile_shingles: int = 2**19
+    bands_per_stripe: int = 16
+
+    def bands_and_stripes(self, text_bytes: int, partitions: int) -> tuple[int, int]:
+        bands = math.ceil(text_bytes / self.band_bytes)
+        return bands, max(math.ceil(bands / self.bands_per_stripe), min(bands, _STRIPES_PER_TASK * partitions))
 
 
 def jaccard_join(
@@ -81,9 +93,11 @@ def jaccard_join(
     texts = id_and_text(docs)
     # Even an empty text takes some memory.
     size = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 16L)").first()[0] or 1
-    join = _Join(shingle_words, Fraction(threshold).limit_denominator(10**6), math.ceil(size / blocking.band_bytes))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands, stripes = blocking.bands_and_stripes(size, partitions)
+    join = _Join(shingle_words, Fraction(threshold).limit_denominator(10**6), bands, stripes)
 
-    profiles = work.save(_profiles(texts, join))
+    profiles = work.save(_profiles(texts, join, partitions))
     candidates = profiles.where("digest IS NOT NULL AND doc_id IS NOT NULL").withColumnRenamed("doc_id", "id")
     members = work.save(group_copies(candidates))
     distinct = candidates.join(members.where("id = first"), ["id", "digest"])
@@ -111,9 +125,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return unpacked(named.join(leaders, "doc_id", "left_semi")).union(unpacked(rows.where("doc_id IS NULL")))
 
 
-def _profiles(texts: DataFrame, join: _Join) -> DataFrame:
+def _profiles(texts: DataFrame, join: _Join, partitions: int) -> DataFrame:
     """Each document's size and, if its prefix has shingles that are not unique, those with its digest and text."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def dealt_by(rows: DataFrame, number: str) -> GroupedData:
         """Bands and stripes are few per task, so they are dealt out in turn, where hashing would be uneven."""
@@ -252,19 +265,24 @@ def _dense(columns: Ragged, row_count: int) -> np.ndarray:
 def _add_up_stripe(stripe: pa.Table) -> pa.Table:
     """Answer each band's keys with their levels: the logarithm of their total count, which is 0 for a unique one."""
     keys, counts = Ragged.of_texts(stripe["keys"]).values.view(np.uint32), Ragged.of_texts(stripe["counts"])
-    _, columns = np.unique(keys, return_inverse=True)
-    levels = np.ceil(4 * np.log2(np.bincount(columns, counts.values))).astype(np.uint8)
-    replies = Ragged(levels[columns], counts.offsets).to_binary().cast(stripe["keys"].type)
+    passes = math.ceil(len(keys) / _KEYS_AT_ONCE)
+    turns, levels = (keys % passes).astype(np.min_scalar_type(passes)), np.empty(len(keys), np.uint8)
+    for turn in range(passes):
+        chosen = np.flatnonzero(turns == turn)
+        _, columns = np.unique(keys[chosen], return_inverse=True)
+        levels[chosen] = np.ceil(4 * np.log2(np.bincount(columns, counts.values[chosen])))[columns]
+    replies = Ragged(levels, counts.offsets).to_binary().cast(stripe["keys"].type)
     return pa.table({"origin": stripe["origin"], "stripe": stripe["stripe"], "levels": replies})
 
 
 @dataclass(frozen=True)
 class _Join:
-    """What tasks do with one band or tile. There are as many stripes as bands."""
+    """What tasks do with one band or tile."""
 
     shingle_words: int
     threshold: Fraction
     bands: int
+    stripes: int
 
     def _matrix(self, rows: pa.Table) -> Incidence:
         texts = Ragged.of_texts(rows["text"])
@@ -277,7 +295,7 @@ class _Join:
         saturate only blur the order of rarity. It stays the same for all documents, which is all that step 2 needs.
         """
         matrix = self._matrix(band)
-        stripes = ((matrix.keys >> np.uint64(32)) * np.uint64(self.bands) >> np.uint64(32)).astype(np.int32)
+        stripes = ((matrix.keys >> np.uint64(32)) * np.uint64(self.stripes) >> np.uint64(32)).astype(np.int32)
         offsets = np.append(np.flatnonzero(run_starts(stripes)), len(stripes))
         parts = {"keys": matrix.keys.astype(np.uint32), "counts": matrix.column_sums().clip(max=255).astype(np.uint8)}
         origin = np.full(len(offsets) - 1, band["band"][0].as_py(), np.int32)

@@ -3,6 +3,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import jaccard
@@ -10,7 +11,7 @@ from tallyhouse.llm.jaccard import Blocking, Incidence, drop_near_duplicates, ja
 from tallyhouse.llm.queries import similar_documents
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tests.llm.support import ODD_TEXTS, classes_of, documents, prose, with_clashing_columns, words_of
-from tests.support import rows
+from tests.support import rows, settings
 
 
 def by_brute_force(texts, width, threshold):
@@ -59,6 +60,26 @@ def test_small_bands_and_tiles_miss_and_repeat_no_link(spark, as_if_large, width
     assert rows(found) == by_brute_force(texts, width, threshold)
 
 
+def test_stripes_widen_only_once_every_task_has_several():
+    shapes = [Blocking(band_bytes=100).bands_and_stripes(size, partitions=10) for size in (1, 5000, 50_000, 1_600_000)]
+    assert shapes == [(1, 1), (50, 50), (500, 80), (16_000, 1000)]
+
+
+def test_fewer_stripes_than_bands_give_the_same_links(spark):
+    texts = drifting_copies(7)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        found = jaccard_join(documents(spark, texts.items()), 3, 0.9, Blocking(band_bytes=50))
+        assert rows(found) == by_brute_force(texts, 3, 0.9)
+
+
+@pytest.mark.parametrize("keys_at_once", [1, 2, 100])
+def test_a_stripe_adds_up_the_same_in_any_number_of_passes(monkeypatch, keys_at_once):
+    monkeypatch.setattr(jaccard, "_KEYS_AT_ONCE", keys_at_once)
+    keys = [np.array(of_band, np.uint32).tobytes() for of_band in ([7, 8, 2**32 - 1], [9, 7])]
+    stripe = pa.table({"origin": [0, 1], "stripe": [5, 5], "keys": keys, "counts": [bytes([1, 1, 2]), bytes([1, 3])]})
+    assert jaccard._add_up_stripe(stripe)["levels"].to_pylist() == [bytes([8, 0, 4]), bytes([0, 8])]
+
+
 @pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (2, 0.6)])
 def test_components_are_the_same_without_counting_links(spark, width, threshold):
     texts = drifting_copies(10 + width)
