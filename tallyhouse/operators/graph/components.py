@@ -32,7 +32,11 @@ def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int
     logarithmic number of steps. Edges are spread by both ends, which divides a hub among all tasks, and each task
     follows its edges as far as they lead.
     """
-    edge_count, mergers = edges.count(), []
+    return _contract(edges, edges.count(), work, edges_per_task)
+
+
+def _contract(edges: DataFrame, edge_count: int, work: Workspace, edges_per_task: int) -> DataFrame:
+    mergers = []
     while edge_count or not mergers:
         tasks = task_count(edges.sparkSession, edge_count, edges_per_task)
         lots = (f"xxhash64({end}, {len(mergers)}) AS {end}_lot" for end in ("src", "dst"))
@@ -91,10 +95,15 @@ class Pieces:
 def split_by_size(edges: DataFrame, work: Workspace, edges_per_task: int) -> Pieces:
     """Separate the components that single tasks can finish from those that still need the cluster."""
     edges, edge_count = work.save_counted(edges.select("src", "dst"))
-    components = connected_components(edges, work, edges_per_task).selectExpr("node AS src", "label AS component")
-    edges = work.save(salted_join(edges, components, "src", spread_by="dst"))
-    too_large, large_count = work.save_counted(edges.groupBy("component").count().where(f"count > {edges_per_task}"))
+    components = _contract(edges, edge_count, work, edges_per_task).selectExpr("node AS src", "label AS component")
+    edges = salted_join(edges, components, "src", spread_by="dst")
     pack = f"pmod(hash(component), {4 * task_count(edges.sparkSession, edge_count, edges_per_task)}) AS pack"
+    # No component is larger than the whole graph.
+    if edge_count <= edges_per_task:
+        return Pieces(edges.selectExpr("src", "dst", pack), None)
+
+    edges = work.save(edges)
+    too_large, large_count = work.save_counted(edges.groupBy("component").count().where(f"count > {edges_per_task}"))
     if not large_count:
         return Pieces(edges.selectExpr("src", "dst", pack), None)
     small, large = (salted_join(edges, too_large, "component", "src, dst", how) for how in ("left_anti", "left_semi"))
