@@ -83,23 +83,29 @@ class MergeTable:
             np.minimum.at(first_use, side, ranks)
         # These merges can make a pair of a lower rank, which then goes before their own further occurrences.
         self._one_at_a_time = first_use[self._results] < ranks
+        # Without them, a pair can lose a symbol only to merges that start within a token's length of it.
+        self._reach = _NO_MERGE if self._one_at_a_time.any() else max([1, *map(len, vocabulary)])
 
     def apply(self, words: Ragged) -> Ragged:
-        """Merge the symbols of all words. Each pass merges every word's lowest-ranked pair, wherever it occurs."""
+        """Merge the symbols of all words. Each pass merges every word's lowest-ranked pair, wherever it occurs.
+
+        In a long word it also merges the pairs that have no lower one nearby, so that passes do not grow with length.
+        """
         symbols, owners = words.values.astype(np.int32), words.owners()
         ranks = self._rank_pairs(symbols, owners, np.arange(len(symbols)))
         finished = [(symbols[:0], owners[:0])]
         while len(symbols):
-            starts = np.flatnonzero(run_starts(owners))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ranks)))
-            stays = lowest != _NO_MERGE
+            opens_word, can_merge = run_starts(owners), ranks != _NO_MERGE
+            starts = np.flatnonzero(opens_word)
+            stays = np.repeat(np.logical_or.reduceat(can_merge, starts), np.diff(starts, append=len(ranks)))
             finished.append((symbols[~stays], owners[~stays]))
 
-            sites = np.flatnonzero(stays & (ranks == lowest))
-            # Occurrences overlap in a run of one symbol; every other one is merged, from the left.
+            sites = np.flatnonzero(can_merge & (ranks == self._lowest_nearby(ranks, opens_word)))
+            # Occurrences overlap in a run of one symbol; every other one is merged, from the left, once that is due.
             run_start = np.maximum.accumulate(np.where(np.diff(sites, prepend=-2) > 1, sites, 0))
-            may_wait = self._one_at_a_time[ranks[sites]] & ~run_starts(owners[sites])
-            sites = sites[((sites - run_start) % 2 == 0) & ~may_wait]
+            waits = ranks[run_start - 1] == ranks[sites]
+            waits |= self._one_at_a_time[ranks[sites]] & ~run_starts(owners[sites])
+            sites = sites[((sites - run_start) % 2 == 0) & ~waits]
             symbols[sites] = self._results[ranks[sites]]
             stays[sites + 1] = False
 
@@ -112,6 +118,18 @@ class MergeTable:
         symbols, owners = map(np.concatenate, zip(*finished))
         return Ragged(symbols[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners, minlength=len(words))))
 
+    def _lowest_nearby(self, ranks: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
+        """For each place, the lowest rank in its stretch of its word and in the stretches on either side."""
+        opens_stretch = opens_word.copy()
+        opens_stretch[:: self._reach] = True
+        starts = np.flatnonzero(opens_stretch)
+        lowest = np.minimum.reduceat(ranks, starts)
+        continued = np.flatnonzero(~opens_word[starts])
+        across = np.minimum(lowest[continued - 1], lowest[continued])
+        for side in (continued - 1, continued):
+            lowest[side] = np.minimum(lowest[side], across)
+        return np.repeat(lowest, np.diff(starts, append=len(ranks)))
+
     def _rank_pairs(self, symbols: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each place, found by binary search."""
         following = np.minimum(places + 1, len(symbols) - 1)

@@ -2,6 +2,7 @@ import json
 import random
 from hashlib import sha256
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,32 @@ def test_merges_in_any_order_agree_with_the_library(generator, words):
     assert [ids.tolist() for ids in merged] == [[token.id for token in model.tokenize(word)] for word in words]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.randoms(use_true_random=True))
+def test_distant_merges_of_long_words_agree_with_the_library(generator):
+    vocabulary, merges = {"a": 0, "b": 1, "c": 2}, []
+    for _ in range(12):
+        pair = tuple(generator.choices(list(vocabulary), k=2))
+        if len(token := "".join(pair)) <= 5 and token not in vocabulary:
+            vocabulary[token] = len(vocabulary)
+            merges.append(pair)
+    runs = [token * times for token in vocabulary for times in (1, 1, 2, 3, 17)]
+    words = ["".join(generator.choices(runs, k=count)) for count in (1, 30, 0, 2, 60)]
+    symbols = np.array([vocabulary[letter] for letter in "".join(words)])
+    merged = MergeTable(vocabulary, merges).apply(Ragged(symbols, offsets_of(np.array(list(map(len, words))))))
+    model = models.BPE(vocabulary, merges)
+    assert [ids.tolist() for ids in merged] == [[token.id for token in model.tokenize(word)] for word in words]
+
+
+def test_a_very_long_word_takes_far_fewer_passes_than_it_has_kinds_of_token():
+    model = json.loads(Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8"))["model"]
+    symbols = np.array([model["vocab"][letter] for letter in "".join(prose(3, 40_000))])
+    table = MergeTable(model["vocab"], model["merges"])
+    with patch.object(table, "_rank_pairs", wraps=table._rank_pairs) as passes:
+        merged = table.apply(Ragged(symbols, np.array([0, len(symbols)])))
+    assert passes.call_count < 200 and len(np.unique(merged.values)) > 1000
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_odd_and_long_texts_agree_with_the_library(spark, name):
     path = tokenizer_file(name)
