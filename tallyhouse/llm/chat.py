@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.llm.prefix_sums import with_prefix_sum
 from tallyhouse.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from tallyhouse.llm.tasks import Batches, bounded, map_batches
 from tallyhouse.operators.ranking import SortedTable
@@ -94,25 +95,28 @@ def unescape(text: str) -> str:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 10_000
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 10_000, turn_bytes: int = 2**10
 ) -> DataFrame:
     """``conv_id, part, n_parts, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
 
     ``loss_spans`` has ``start, end`` in code points for the escaped text of each turn by one of the template's loss
     roles. A conversation is one row, part 0 of 1. Only one of more than ``turns_per_part`` turns is divided into parts,
-    which different tasks format and which make the whole when joined in order.
+    which different tasks format and which make the whole when joined in order. A turn counts once for every
+    ``turn_bytes`` that it starts, so besides its last turn a part has at most the product of the two in bytes.
 
     Odd input: a null role or text is empty, and texts of any length stay whole. Null turn numbers come last, ties go by
     role and then text, and repeated rows are repeated turns. Rows without a conversation id form one conversation.
     Other columns are ignored. No rows give no rows.
     """
+    if turns_per_part < 1 or turn_bytes < 1:
+        raise ValueError("turns_per_part and turn_bytes must be positive")
     rows = turns.selectExpr("bigint(conv_id) AS conv_id", "turn", "string(role) AS role", "string(text) AS text")
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
 
     def assemble(batches: Batches) -> Batches:
         return (_assemble(batch, template) for batch in _whole_parts(bounded(batches, "text")))
 
-    parts = _with_parts(rows, order, turns_per_part)
+    parts = _with_parts(rows, order, turns_per_part, turn_bytes)
     in_order = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
     return map_batches(in_order.drop("turn"), assemble, _FORMATTED)
 
@@ -135,11 +139,14 @@ def summarise_formatted(formatted: DataFrame, template: ChatTemplate = ChatTempl
     return map_batches(formatted.where("n_parts = 1").union(divided), summarise, from_arrow_schema(_SUMMARY))
 
 
-def _with_parts(rows: DataFrame, order: Sequence, turns_per_part: int) -> DataFrame:
+def _with_parts(rows: DataFrame, order: Sequence, turns_per_part: int, turn_bytes: int) -> DataFrame:
     """Add ``part`` and ``n_parts``. The turns of long conversations are numbered by a distributed sort."""
     work = Workspace(rows.sparkSession)
-    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ids, long_count = work.save_counted(sizes.where(F.col("count") > turns_per_part).select("long_id"))
+    # No turn counts for more than a whole part, so the parts' numbers have no gaps.
+    started = f"ceil(octet_length(concat_ws('', role, text)) / {turn_bytes})"
+    weight = F.expr(f"least(greatest({started}, 1), {turns_per_part})")
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(weight).alias("size"))
+    long_ids, long_count = work.save_counted(sizes.where(F.col("size") > turns_per_part).select("long_id"))
     single = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
     if not long_count:
         return rows.withColumns(single)
@@ -147,9 +154,10 @@ def _with_parts(rows: DataFrame, order: Sequence, turns_per_part: int) -> DataFr
     long_ids = F.broadcast(long_ids) if long_count <= _MAX_BROADCAST_IDS else long_ids
     short, long = (rows.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
     long = SortedTable(long, ["conv_id", *order], work).numbered("place").withColumn("key", F.struct("conv_id"))
-    long = with_group_totals(long, ["key"], "place", first="min(place)", last="max(place)")
-    parts = f"(place - first) div {turns_per_part} AS part", f"(last - first) div {turns_per_part} + 1 AS n_parts"
-    return short.withColumns(single).union(long.selectExpr(*rows.columns, *parts))
+    long = with_prefix_sum(long, weight, F.col("conv_id"), [F.expr(f"place div {turns_per_part}")], ["place"])
+    long = long.withColumn("part", F.expr(f"before div {turns_per_part}"))
+    long = with_group_totals(long, ["key"], "place", last="max(part)")
+    return short.withColumns(single).union(long.selectExpr(*rows.columns, "part", "last + 1 AS n_parts"))
 
 
 def _part_starts(turns: pa.RecordBatch) -> np.ndarray:

@@ -66,6 +66,21 @@ def test_long_conversations_are_divided_and_read_back_whole(spark, as_if_large,
     assert [row[:-1] for row in found] == digests_by_hand(given)
 
 
+def test_few_but_long_turns_are_divided_too(spark, as_if_large):
+    # These count as 1, 3, 3, 4, 1 and 1 turns, and so start at 0, 1, 4, 7, 11 and 12.
+    sizes = [10, 290, 290, 5000, 10, 10]
+    given = [(1, turn, "assistant", str(turn) * size) for turn, size in enumerate(sizes)]
+    given += [(2, 0, "user", "x" * 5000), *[(3, 0, "user", "y" * 150)] * 5]
+    formatted = format_conversations(literal_table(spark, given, TURNS), turns_per_part=4, turn_bytes=100)
+    turn_counts = formatted.selectExpr("conv_id", "part", "n_parts", "regexp_count(formatted, '</turn>')")
+    assert rows(turn_counts) == [
+        *[(1, 0, 4, 2), (1, 1, 4, 2), (1, 2, 4, 1), (1, 3, 4, 1)],
+        (2, 0, 1, 1),
+        *[(3, 0, 3, 2), (3, 1, 3, 2), (3, 2, 3, 1)],
+    ]
+    assert rows(summarise_formatted(formatted).drop("formatted_chars")) == digests_by_hand(given)
+
+
 def test_sample_corpus(spark, data_dir):
     turns = corpus_table(spark, data_dir, "conversations")
     found = summarise_formatted(format_conversations(turns)).drop("formatted_chars")
