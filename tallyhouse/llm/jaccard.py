@@ -33,7 +33,7 @@ from tallyhouse.llm.words import is_space, shingles, split_words
 from tallyhouse.operators.skew import with_group_totals
 from tallyhouse.sources.workspace import Workspace
 
-_PROFILE = "doc_id bigint, n_shingles bigint, prefix array<bigint>, digest binary, text string"
+_PROFILE = "doc_id bigint, times bigint, n_shingles bigint, prefix array<bigint>, digest binary, text string"
 _PLACE = "origin int, stripe int"
 _LOT = "xxhash64(digest, block)"
 
@@ -42,6 +42,7 @@ _DENSE_SHARE = 1 / 256
 _DENSE_CELLS_AT_ONCE = 2**21
 _PRODUCTS_AT_ONCE = 2**20
 _KEYS_AT_ONCE = 2**20
+_REPEATS_AT_ONCE = 2**16
 # Stripes are widened only once every task has this many, so that the tasks stay even.
 _STRIPES_PER_TASK = 8
 
@@ -83,16 +84,21 @@ def jaccard_join(
     again. The components are the same, and a tight group of any size takes linear time.
 
     Odd input: a null or empty text has no shingles and no links. Texts of any length are read whole. A row with a null
-    id has no links and a null component. Repeated rows count as one document and each gets its result; different texts
-    under one id are each compared under that id. Other columns are ignored. No rows give no rows.
+    id has no links and a null component. Repeated rows, however many, count as one document and each gets its result;
+    different texts under one id are each compared under that id. Other columns are ignored. No rows give no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     ship_package(docs.sparkSession)
     work = Workspace(docs.sparkSession)
     texts = id_and_text(docs)
-    # Even an empty text takes some memory.
-    size = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 16L)").first()[0] or 1
+    size, repeated_size = _sizes(texts)
+    # Equal rows go to the same band. If they could overfill it, one stands for them all.
+    is_folded = repeated_size > blocking.band_bytes
+    if is_folded:
+        texts = work.save(texts.groupBy("doc_id", "text").agg(F.count("*").alias("times")))
+    else:
+        texts = texts.selectExpr("*", "1L AS times")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bands, stripes = blocking.bands_and_stripes(size, partitions)
     join = _Join(shingle_words, Fraction(threshold).limit_denominator(10**6), bands, stripes)
@@ -107,7 +113,8 @@ def jaccard_join(
 
     classes = link_classes(members, summaries, work).withColumnRenamed("id", "doc_id")
     results = "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
-    joined = profiles.join(classes, ["doc_id", "digest"], "left").selectExpr("doc_id", "n_shingles", *results)
+    joined = profiles.join(classes, ["doc_id", "digest"], "left")
+    joined = (_unfolded(joined, partitions) if is_folded else joined).selectExpr("doc_id", "n_shingles", *results)
     return joined if count_links else joined.drop("n_links")
 
 
@@ -122,7 +129,23 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     named = named.withColumn("place", place).where("place = 1")
     leaders = jaccard_join(docs, shingle_words, threshold, count_links=False).where("doc_id = component_id")
-    return unpacked(named.join(leaders, "doc_id", "left_semi")).union(unpacked(rows.where("doc_id IS NULL")))
+    kept = named.join(leaders.select("doc_id").distinct(), "doc_id", "left_semi")
+    return unpacked(kept).union(unpacked(rows.where("doc_id IS NULL")))
+
+
+def _sizes(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the rows of one id have besides their longest."""
+    # Even an empty text takes some memory.
+    size = F.expr("coalesce(octet_length(text), 0) + 16L")
+    by_id = texts.groupBy("doc_id").agg(F.sum(size).alias("size"), F.max(size).alias("longest"))
+    return tuple(by_id.selectExpr("coalesce(sum(size), 1)", "coalesce(max(size - longest), 0)").first())
+
+
+def _unfolded(rows: DataFrame, partitions: int) -> DataFrame:
+    """Each row as many ``times`` as it says. Many tasks share the repeats of a frequent one."""
+    lots = rows.selectExpr("*", f"explode(sequence(0, times - 1, {_REPEATS_AT_ONCE})) AS done")
+    repeats = f"explode(sequence(1, least(times - done, {_REPEATS_AT_ONCE})))"
+    return lots.repartition(partitions, "doc_id", "done").selectExpr("*", repeats)
 
 
 def _profiles(texts: DataFrame, join: _Join, partitions: int) -> DataFrame:
@@ -317,8 +340,8 @@ class _Join:
         prefixes = Ragged(sets.values[ranges(sets.offsets[:-1] + unique, shared_prefix)], offsets_of(shared_prefix))
         digests = pa.array([xxh3_128_digest(hashes) if len(hashes) else None for hashes in sets], pa.binary())
         texts = band["text"].take(pa.array(np.arange(len(band)), mask=~is_candidate))
-        columns = [band["doc_id"], sizes, prefixes.to_lists(), digests, texts]
-        return pa.table(columns, ["doc_id", "n_shingles", "prefix", "digest", "text"])
+        columns = [band["doc_id"], band["times"], sizes, prefixes.to_lists(), digests, texts]
+        return pa.table(columns, ["doc_id", "times", "n_shingles", "prefix", "digest", "text"])
 
     def multiply(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("digest")

@@ -134,6 +134,25 @@ def test_odd_rows(spark):
     assert rows(kept, "doc_id", "component_id") == [(number, "mine") for number in (None, 2, 4, 5, 6, 7, 10)]
 
 
+def test_a_much_repeated_row_enters_its_band_once(spark, monkeypatch):
+    def counting(texts, join, partitions):
+        banded.append(texts.count())
+        return profiles(texts, join, partitions)
+
+    banded, profiles, text = [], jaccard._profiles, " ".join(prose(0, 100))
+    monkeypatch.setattr(jaccard, "_profiles", counting)
+    monkeypatch.setattr(jaccard, "_REPEATS_AT_ONCE", 100)
+    docs = documents(spark, [*[(2, text)] * 301, *[(None, text)] * 200, (1, f"{text} more"), *[(3, None)] * 2])
+    found = jaccard_join(docs, blocking=Blocking(band_bytes=20_000))
+    assert rows(found.groupBy(found.columns).count()) == [
+        (None, 96, None, 0, 200),
+        (1, 97, 1, 1, 1),
+        (2, 96, 1, 1, 301),
+        (3, 0, 3, 0, 2),
+    ]
+    assert banded == [4]
+
+
 @pytest.mark.parametrize("given", [[], [(1, None)]])
 def test_no_rows_or_no_words(spark, given):
     assert rows(jaccard_join(documents(spark, given))) == [(1, 0, 1, 0)] * len(given)
