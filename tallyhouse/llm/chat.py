@@ -32,9 +32,15 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _MAX_BROADCAST_IDS = 1_000_000
 _SUMMARIES_PER_BATCH = 5_000
 
-_FORMATTED = """
-    conv_id bigint, part bigint, n_parts bigint, formatted string, loss_spans array<struct<start: bigint, end: bigint>>
-"""
+_FORMATTED = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "part": pa.int64(),
+        "n_parts": pa.int64(),
+        "formatted": pa.string(),
+        "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+    }
+)
 _SUMMARY = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -45,6 +51,7 @@ _SUMMARY = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_SUMMARY_OR_PART = pa.unify_schemas([_SUMMARY, _FORMATTED])
 
 
 @dataclass(frozen=True)
@@ -118,7 +125,7 @@ def format_conversations(
 
     parts = _with_parts(rows, order, turns_per_part, turn_bytes)
     in_order = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
-    return map_batches(in_order.drop("turn"), assemble, _FORMATTED)
+    return map_batches(in_order.drop("turn"), assemble, from_arrow_schema(_FORMATTED))
 
 
 def summarise_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -126,17 +133,26 @@ def summarise_formatted(formatted: DataFrame, template: ChatTemplate = ChatTempl
 
     Gives ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``. The first digest covers each
     turn's role and text, each followed by a line feed, and the second all unescaped text under the loss mask. A digest
-    is sequential, so the parts of a long conversation stream through one task, one at a time.
+    is sequential, so the parts of a long conversation stream through one task, one at a time. The input is read once.
     """
 
-    def summarise(batches: Batches) -> Batches:
+    def summarise_whole(batches: Batches) -> Batches:
+        for batch in bounded(batches, "formatted"):
+            parts = batch.to_pylist()
+            found = [_summary(part["conv_id"], [part], template) if part["n_parts"] == 1 else part for part in parts]
+            yield pa.RecordBatch.from_pylist(found, _SUMMARY_OR_PART)
+
+    def summarise_divided(batches: Batches) -> Batches:
         parts = chain.from_iterable(batch.to_pylist() for batch in bounded(batches, "formatted"))
         summaries = (_summary(conv_id, own, template) for conv_id, own in groupby(parts, itemgetter("conv_id")))
         for some in batched(summaries, _SUMMARIES_PER_BATCH):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=_SUMMARY)
+            yield pa.RecordBatch.from_pylist(list(some), _SUMMARY)
 
-    divided = formatted.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(formatted.where("n_parts = 1").union(divided), summarise, from_arrow_schema(_SUMMARY))
+    either = map_batches(formatted.select(_FORMATTED.names), summarise_whole, from_arrow_schema(_SUMMARY_OR_PART))
+    either = Workspace(formatted.sparkSession).save(either)
+    divided = either.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    of_divided = map_batches(divided, summarise_divided, from_arrow_schema(_SUMMARY))
+    return either.where("n_turns IS NOT NULL").select(_SUMMARY.names).union(of_divided)
 
 
 def _with_parts(rows: DataFrame, order: Sequence, turns_per_part: int, turn_bytes: int) -> DataFrame:
@@ -222,7 +238,7 @@ def _escaped(texts: Ragged, controls: Iterable[str]) -> Ragged:
     return Ragged(np.insert(content, places, ord(_ESCAPE)), texts.offsets + np.searchsorted(places, texts.offsets))
 
 
-def _summary(conv_id: int | None, parts: Iterable[dict], template: ChatTemplate) -> tuple:
+def _summary(conv_id: int | None, parts: Iterable[dict], template: ChatTemplate) -> dict:
     all_turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
@@ -235,4 +251,5 @@ def _summary(conv_id: int | None, parts: Iterable[dict], template: ChatTemplate)
             text = unescape(formatted[span["start"] : span["end"]])
             loss.update(text.encode())
             loss_chars += len(text)
-    return conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    summary = conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    return dict(zip(_SUMMARY.names, summary))
