@@ -37,11 +37,12 @@ class Workspace(SharedPath):
     join, which is the shape in which adaptive execution can split a hot key.
 
     The folder is removed at the end of a ``with`` block or a :func:`scratch_scope`, or else when the application ends.
+    A ``lasting`` one lies outside all scopes.
     """
 
-    def __init__(self, spark: SparkSession):
-        parent = spark.conf.get(_SCOPE_SETTING, "") or checkpoint_folder(spark)
-        super().__init__(spark, SharedPath(spark, parent) / f"tallyhouse-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, *, lasting: bool = False):
+        scope = "" if lasting else spark.conf.get(_SCOPE_SETTING, "")
+        super().__init__(spark, SharedPath(spark, scope or checkpoint_folder(spark)) / f"tallyhouse-{uuid.uuid4().hex}")
         self.make_folder()
         self._file_system.deleteOnExit(self._path)
 

@@ -99,8 +99,8 @@ def test_a_workspace_lies_in_the_checkpoint_folder_and_removes_only_itself(spark
 def test_a_scope_removes_the_workspaces_made_within_it(spark):
     before = Workspace(spark)
     with scratch_scope(spark):
-        within = Workspace(spark)
-    assert (before.exists(), within.exists()) == (True, False)
+        within, lasting = Workspace(spark), Workspace(spark, lasting=True)
+    assert (before.exists(), within.exists(), lasting.exists()) == (True, False, True)
     assert Path(str(Workspace(spark))).parent == Path(checkpoint_folder(spark))
 
 
