@@ -38,7 +38,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, source in _sources(files("tallyhouse"), "tallyhouse"):
             archive.writestr(name, source)
-    path = Workspace(spark) / f"tallyhouse-{uuid.uuid4().hex}.zip"
+    # Spark fetches the file for every new executor until the application ends, so no scratch scope may remove it.
+    path = Workspace(spark, lasting=True) / f"tallyhouse-{uuid.uuid4().hex}.zip"
     path.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(path.absolute())
 
