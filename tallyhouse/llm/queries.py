@@ -7,9 +7,11 @@ from tallyhouse.llm.bpe import encode_texts
 from tallyhouse.llm.embedding_dedup import find_near_duplicates
 from tallyhouse.llm.jaccard import jaccard_join
 from tallyhouse.llm.licenses import scan_licenses
+from tallyhouse.llm.merkle import TreeShape, verify_documents, write_manifest
 from tallyhouse.llm.mixing import plan_mixture, repeating_weights, word_count
 from tallyhouse.llm.pieces import tokenizer_file
 from tallyhouse.llm.quality import assess_quality
+from tallyhouse.llm.secret_scan import PATTERNS, scan_secrets
 from tallyhouse.llm.sharding import assign_shards, group_links, stored_size
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.web_archives import read_index, read_records, resolve_revisits, write_archives
@@ -111,3 +113,28 @@ def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: the number that each pattern matches, a digest of those, and a list of all spans."""
+    return secret_digests(scan_secrets(corpus_table(spark, data_dir, "documents")))
+
+
+def secret_digests(scanned: DataFrame) -> DataFrame:
+    """``doc_id, n_assign, n_access, n_hex, base_sha256, spans``, with each span written as ``kind:start:end``."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    counts = (f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS)
+    matched = listed(f"filter(spans, span -> span.kind IN {tuple(PATTERNS)})")
+    return scanned.selectExpr("doc_id", *counts, f"sha2({matched}, 256) AS base_sha256", f"{listed('spans')} AS spans")
+
+
+def manifest_check(docs: DataFrame, presented: DataFrame, shape: TreeShape = TreeShape()) -> DataFrame:
+    """Write the manifest of ``docs`` and verify the ``presented`` rows against it, showing each proof by its digest."""
+    folder = Workspace(docs.sparkSession) / "manifest"
+    write_manifest(docs, folder, shape)
+    siblings = "array_join(transform(proof, step -> step.left || step.right), '')"
+    digests = "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256", "folded_root"
+    return verify_documents(presented, folder).selectExpr("doc_id", *digests, "verified")
