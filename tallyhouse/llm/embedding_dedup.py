@@ -1,44 +1,52 @@
 """Near duplicates among embeddings, found through inverted lists of product codes and confirmed exactly.
 
 Spark brings each list together with the queries that probe it, in tiles of bounded size. Short lists share a tile, so a
-vector travels once for all of them. There the codes give a lower bound for every distance, and the pairs that it does
-not rule out get their exact cosine. So a link is never wrong, and one is missed only if its two lists are not probed
-together.
+query travels once for all of them, in half precision, and the members travel as their codes. The codes give a lower
+bound for every distance. Only the vectors of pairs that it does not rule out are then sent in full, and those pairs get
+their exact cosine. So a link is never wrong, and one is missed only if its two lists are not probed together.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.linking import TILE_SUMMARY, Links, group_copies, link_classes, summarise_tile
-from tallyhouse.llm.quantizer import Quantizer, unit_vectors
+from tallyhouse.llm.quantizer import VECTORS_PER_LIST, Quantizer, list_totals, unit_vectors
 from tallyhouse.llm.ragged import Ragged, offsets_of
-from tallyhouse.llm.tasks import Batches, map_batches
+from tallyhouse.llm.tasks import Batches, bounded, map_batches
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.workspace import Workspace
 
 _CELLS_AT_ONCE = 2**21
 _FEWEST_TILE_ROWS = 2**7
 _MOST_TILE_ROWS = 2**16
-# Covers the rounding of single-precision distances.
-_BOUND_SLACK = 1e-3
+_MOST_DEFAULT_LISTS = 2**12
+_MOST_HELD_OUT = 2**12
+# So many of the commonest lengths get an index, which bounds the broadcast. The others are searched exhaustively.
+_INDEXED_LENGTHS = 8
+# Covers the rounding of half-precision queries and single-precision distances.
+_BOUND_SLACK = 4e-3
+# Stands for "as a member" among the lists in which a vector has candidates as a query.
+_AS_MEMBER = -1
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The index is fitted on at most ``sample_values`` numbers, that is, that many over the vectors' length.
+    """Each length of vectors has its own index, for which at most ``sample_values`` numbers are collected.
 
-    ``lists`` defaults to the square root of the number of distinct vectors, and is at most an eighth of the sample.
-    ``recall`` is the share of pairs exactly at the threshold that the probes should find; closer pairs are found more
-    often, and 1 makes the search exact.
+    Up to a quarter of that sample is held out to calibrate the probes. ``recall`` is the share of pairs exactly at the
+    threshold that they should find; closer pairs are found more often, and 1 makes the search exact. ``lists`` defaults
+    to the square root of the number of distinct vectors, up to 4,096. Every list is trained on 40 vectors, by Spark
+    if that takes more than were collected.
 
     A tile has about ``tile_rows`` members and as many queries, or fewer if either would have more than ``tile_values``
     numbers. The default is one shuffle partition's share of the vectors, up to 65,536. Neither changes the result.
@@ -50,6 +58,18 @@ class IndexSettings:
     tile_rows: int | None = None
     tile_values: int = 2**22
 
+    def sizes(self, length: int, count: int) -> tuple[int, int, int]:
+        """For so many vectors of a length: how many to collect, how many of those to hold out, and how many lists."""
+        collected = min(max(self.sample_values // length, 1), count)
+        held_out = min(collected // 4, _MOST_HELD_OUT)
+        wanted = self.lists or min(math.isqrt(count), _MOST_DEFAULT_LISTS)
+        return collected, held_out, max(min(wanted, collected // 4, (count - held_out) // VECTORS_PER_LIST), 1)
+
+
+class _Indexes(dict[int, Quantizer]):
+    def __missing__(self, length: int) -> Quantizer:
+        return Quantizer.untrained(length)
+
 
 def find_near_duplicates(
     vectors: DataFrame, threshold: float = 0.93, within: str | None = None, settings: IndexSettings = IndexSettings()
@@ -71,10 +91,12 @@ def find_near_duplicates(
     usable = rows.where("digest IS NOT NULL")
     members = work.save(group_copies(usable))
 
-    index = vectors.sparkSession.sparkContext.broadcast(_fit(usable, threshold, settings))
+    indexes = vectors.sparkSession.sparkContext.broadcast(_fit_indexes(usable, threshold, settings, work))
     distinct = usable.drop("id").dropDuplicates(["digest"]).join(members.where("id = first").drop("id"), "digest")
-    tiles = _tiles(_coded(distinct, index), settings, work).groupBy("scope", "bundle", "member_slice", "query_slice")
-    summaries = tiles.applyInArrow(lambda tile: _search(tile, index.value, threshold), TILE_SUMMARY)
+    coded, tiles = _tiles(_coded(distinct, indexes), "codes", settings, work)
+    hits = tiles.applyInArrow(lambda tile: _screen(tile, indexes.value, threshold), "digest binary, list bigint")
+    _, tiles = _tiles(_shortlisted(coded, hits), "vector", settings, work)
+    summaries = tiles.applyInArrow(lambda tile: _rerank(tile, indexes.value, threshold), TILE_SUMMARY)
 
     linked = rows.select("id", "digest").join(link_classes(members, summaries, work), ["id", "digest"], "left")
     results = "id AS vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, id) AS component_id"
@@ -95,73 +117,129 @@ def _with_digests(vectors: DataFrame, within: str | None) -> DataFrame:
     return rows.withColumn("digest", F.expr(f"if({is_usable}, unhex(concat({halves})), NULL)"))
 
 
-def _fit(usable: DataFrame, threshold: float, settings: IndexSettings) -> Quantizer | None:
-    """Fit on vectors of the commonest length, chosen by their digests. Those of other lengths use the same index."""
+def _fit_indexes(usable: DataFrame, threshold: float, settings: IndexSettings, work: Workspace) -> _Indexes:
     lengths = usable.groupBy(F.size("vector").alias("length")).agg(F.count_distinct("digest").alias("count"))
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return None
-    length, count = commonest
-    wanted = max(settings.sample_values // length, 1)
-    drawn = usable.where(f"size(vector) = {length} AND pmod(xxhash64(digest), {count}) < {wanted + 100}")
-    drawn = drawn.dropDuplicates(["digest"]).orderBy("digest").limit(wanted)
-    sample = unit_vectors(_matrix(drawn.select("vector").toArrow()["vector"]))
-    lists = min(settings.lists or math.isqrt(count), math.ceil(len(sample) / 8))
-    return Quantizer.fit(sample, lists, threshold, settings.recall)
-
-
-def _coded(distinct: DataFrame, index: Broadcast) -> DataFrame:
+    populous = lengths.where(F.col("count") > 2 * VECTORS_PER_LIST).orderBy(F.desc("count"), "length")
+    return _Indexes(
+        (length, _fit(usable.where(f"size(vector) = {length}"), length, count, threshold, settings, work))
+        for length, count in populous.take(_INDEXED_LENGTHS)
+    )
+
+
+def _fit(
+    rows: DataFrame, length: int, count: int, threshold: float, settings: IndexSettings, work: Workspace
+) -> Quantizer:
+    """Digests are evenly spread, so the vectors with the lowest ones are a random sample."""
+
+    def lowest(wanted: int) -> DataFrame:
+        border = min((wanted + 100) * 2**64 // count, 2**64 - 1).to_bytes(8)
+        return rows.where(F.col("digest") < F.lit(border)).select("digest", "vector").dropDuplicates(["digest"])
+
+    collected, held_out, lists = settings.sizes(length, count)
+    drawn = lowest(collected).orderBy("digest").limit(collected).toArrow()
+    sample, totals = unit_vectors(_matrix(drawn["vector"])), None
+    if (needed := held_out + VECTORS_PER_LIST * lists) > collected and lists > 1:
+        training = work.save(lowest(needed).where(F.col("digest") >= F.lit(drawn["digest"][held_out].as_py())))
+        totals = partial(_list_totals, training)
+    return Quantizer.fit(sample[held_out:], lists, totals).calibrated(sample[:held_out], threshold, settings.recall)
+
+
+def _list_totals(training: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    """A step of k-means. Each task adds up its own vectors, and one row per list is collected."""
+    shared = training.sparkSession.sparkContext.broadcast(centroids)
+
+    def rows_of(lists: np.ndarray, totals: np.ndarray) -> pa.Table:
+        return pa.table({"list": lists, "totals": _as_rows(totals).to_lists()})
+
+    def add_vectors(batches: Batches) -> Batches:
+        totals = np.zeros(np.add(shared.value.shape, [0, 1]))
+        for batch in bounded(batches, "vector", _CELLS_AT_ONCE):
+            totals += list_totals(unit_vectors(_matrix(batch["vector"])), shared.value)
+        used = np.flatnonzero(totals[:, -1])
+        yield from rows_of(used, totals[used]).to_batches()
+
+    def add_tasks(of_list: pa.Table) -> pa.Table:
+        return rows_of(of_list["list"][:1], _matrix(of_list["totals"]).sum(axis=0, keepdims=True))
+
+    schema = "list bigint, totals array<double>"
+    summed = map_batches(training.select("vector"), add_vectors, schema).groupBy("list").applyInArrow(add_tasks, schema)
+    summed, result = summed.toArrow(), np.zeros(np.add(centroids.shape, [0, 1]))
+    result[summed["list"].to_numpy()] = _matrix(summed["totals"])
+    shared.unpersist()
+    return result
+
+
+def _coded(distinct: DataFrame, indexes: Broadcast) -> DataFrame:
     """Add each vector's own list and codes, and the lists that it probes. A pair is sought from its lower list only."""
 
     def code(batches: Batches) -> Batches:
         for batch in batches:
-            quantizer, lengths = index.value, batch["vector"].value_lengths()
-            step = max(_CELLS_AT_ONCE // max(quantizer.centroids.shape), 1)
-            for alike in (batch.filter(pc.equal(lengths, length)) for length in lengths.unique()):
+            lengths = batch["vector"].value_lengths()
+            for length in lengths.unique().to_pylist():
+                alike, quantizer = batch.filter(pc.equal(lengths, length)), indexes.value[length]
+                step = max(_CELLS_AT_ONCE // max(quantizer.centroids.shape), 1)
                 yield from (_code_batch(alike.slice(start, step), quantizer) for start in range(0, len(alike), step))
 
-    added = "home bigint, codes binary, error float, probes array<bigint>"
-    return map_batches(distinct, code, ", ".join([*map(" ".join, distinct.dtypes), added]))
+    added = "home bigint, codes binary, error float, rough binary, probes array<bigint>"
+    coded = map_batches(distinct, code, ", ".join([*map(" ".join, distinct.dtypes), added]))
+    return coded.selectExpr("*", "size(vector) AS length", "true AS is_listed")
 
 
 def _code_batch(batch: pa.RecordBatch, quantizer: Quantizer) -> pa.RecordBatch:
-    vectors = quantizer.fitted(unit_vectors(_matrix(batch["vector"])))
+    vectors = unit_vectors(_matrix(batch["vector"]))
     home, probed = quantizer.assign(vectors)
     probed &= np.arange(probed.shape[1]) >= home[:, None]
     codes, errors = quantizer.encode(vectors, home)
     results = {
         "home": home,
-        "codes": Ragged(codes.reshape(-1), np.arange(len(codes) + 1) * codes.shape[1]).to_binary().cast(pa.binary()),
+        "codes": _as_rows(codes).to_binary().cast(pa.binary()),
         "error": errors,
+        "rough": _as_rows(vectors.astype(np.float16)).to_binary().cast(pa.binary()),
         "probes": Ragged(np.nonzero(probed)[1], offsets_of(probed.sum(axis=1))).to_lists(),
     }
     return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | results)
 
 
-def _tiles(coded: DataFrame, settings: IndexSettings, work: Workspace) -> DataFrame:
-    """A row for each vector in each of its tiles, with whether it ``is_member`` there and which lists it ``probes``.
+def _shortlisted(coded: DataFrame, hits: DataFrame) -> DataFrame:
+    """The vectors with a candidate. Each is now a member or a query only where it has one."""
+    lists = hits.groupBy("digest").agg(F.collect_set("list").alias("lists"))
+    found = coded.drop("rough", "probes", "is_listed").join(lists, "digest")
+    roles = f"array_remove(lists, {_AS_MEMBER}) AS probes", f"array_contains(lists, {_AS_MEMBER}) AS is_listed"
+    return found.selectExpr("* EXCEPT (lists)", *roles)
+
+
+def _tiles(
+    coded: DataFrame, members_as: str, settings: IndexSettings, work: Workspace
+) -> tuple[DataFrame, GroupedData]:
+    """Save the vectors, and deal them to tiles, with whether each ``is_member`` there and which lists it ``probes``.
 
     The lists of a scope are gathered in bundles that about fill a tile. A bundle's members and its queries are cut into
-    slices, and each slice of the one is paired with each of the other.
+    slices, and each slice of the one is paired with each of the other. Members travel as ``codes`` or as ``vector``.
     """
-    coded, measured = work.save_measured(coded, count=F.count("*"), last_list=F.max(F.array_max("probes")))
+    last_list = F.max(F.greatest("home", F.array_max("probes")))
+    coded, measured = work.save_measured(coded, count=F.count("*"), last_list=last_list)
     share = measured["count"] // int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile_rows = settings.tile_rows or min(max(share, _FEWEST_TILE_ROWS), _MOST_TILE_ROWS)
-    room = f"greatest(least({tile_rows}, {settings.tile_values} div max(size(vector))), 1)"
 
-    def with_slice_counts(rows: DataFrame, keys: list[str], **counts: str) -> DataFrame:
-        slices = (F.expr(f"ceil({count} / {room}) AS {name}") for name, count in counts.items())
-        table, size = work.save_counted(rows.groupBy(keys).agg(*slices))
+    def slices(count: str, values: str) -> str:
+        return f"ceil({count} / greatest(least({tile_rows}, {settings.tile_values} div max({values})), 1))"
+
+    def with_counts(rows: DataFrame, keys: list[str], **counts: str) -> DataFrame:
+        named = (F.expr(count).alias(name) for name, count in counts.items())
+        table, size = work.save_counted(rows.groupBy(keys).agg(*named))
         return salted_join(rows, table, keys, "digest", table_rows=size)
 
     def bundle_of(number: str) -> str:
         return f"{number} * bundles div {(measured['last_list'] or 0) + 1}"
 
-    rows = with_slice_counts(coded, ["scope"], bundles="count(*)")
-    rows = rows.selectExpr("*", f"explode(array_distinct(transform(probes, list -> {bundle_of('list')}))) AS bundle")
-    rows = rows.selectExpr("*", f"bundle = {bundle_of('home')} AS is_home")
-    rows = with_slice_counts(rows, ["scope", "bundle"], member_slices="count_if(is_home)", query_slices="count(*)")
-    rows = rows.where("member_slices > 0").selectExpr(
+    member_values = "length(codes)" if members_as == "codes" else "length"
+    visited = f"transform(if(is_listed, probes || array(home), probes), list -> {bundle_of('list')})"
+    rows = with_counts(coded, ["scope"], bundles=slices("count(*)", member_values))
+    rows = rows.selectExpr("*", f"explode(array_distinct({visited})) AS bundle")
+    rows = rows.selectExpr("*", f"is_listed AND bundle = {bundle_of('home')} AS is_home")
+    counts = {"member_slices": slices("count_if(is_home)", member_values), "query_slices": slices("count(*)", "length")}
+    rows = with_counts(rows, ["scope", "bundle"], **counts).where("member_slices > 0")
+    rows = rows.selectExpr(
         "*",
         "if(is_home, pmod(xxhash64(digest), member_slices), -1) AS as_member",
         "pmod(xxhash64(digest), query_slices) AS as_query",
@@ -169,34 +247,67 @@ def _tiles(coded: DataFrame, settings: IndexSettings, work: Workspace) -> DataFr
     asks_in = "transform(sequence(0, member_slices - 1), slice -> (slice AS member_slice, as_query AS query_slice))"
     answers_in = "transform(sequence(0, query_slices - 1), slice -> (as_member AS member_slice, slice AS query_slice))"
     corners = f"inline(concat({asks_in}, filter({answers_in}, tile -> is_home AND tile.query_slice != as_query)))"
-    return rows.selectExpr("*", corners).selectExpr(
-        "* EXCEPT (probes, bundles, is_home, member_slices, query_slices, as_member, as_query)",
-        "member_slice = as_member AS is_member",
-        f"filter(probes, list -> query_slice = as_query AND bundle = {bundle_of('list')}) AS probes",
-    )
+    probes_here = F.expr(f"filter(probes, list -> query_slice = as_query AND bundle = {bundle_of('list')})")
+    rows = rows.selectExpr("*", corners).withColumn("probes", probes_here)
+
+    keys = "scope", "bundle", "member_slice", "query_slice"
+    facts = "digest", "length", "home", "codes", "error", "probes", "member_slice = as_member AS is_member"
+    load = ["if(size(probes) > 0, rough, NULL) AS rough"] if members_as == "codes" else ["vector", "first", "copies"]
+    return coded, rows.selectExpr(*keys, *facts, *load).groupBy(*keys)
+
+
+def _screen(tile: pa.Table, indexes: _Indexes, threshold: float) -> pa.Table:
+    """``digest, list`` wherever a row has a candidate. No pair leaves the tile."""
+    tile = _in_list_order(tile)
+    rough = Ragged.of_texts(tile["rough"]).values.view(np.float16).reshape(-1, tile["length"][0].as_py())
+    hits = [np.empty((0, 2), np.int64)]
+    for number, members, queries, _ in _candidates(tile, rough, indexes, threshold):
+        hits += [np.column_stack(np.broadcast_arrays(*hit)) for hit in ((members, _AS_MEMBER), (queries, number))]
+    rows, lists = np.unique(np.concatenate(hits), axis=0).T
+    return pa.table({"digest": tile["digest"].take(rows), "list": lists})
 
 
-def _search(tile: pa.Table, quantizer: Quantizer, threshold: float) -> pa.Table:
-    tile = tile.sort_by([("home", "ascending"), ("digest", "ascending")])
+def _rerank(tile: pa.Table, indexes: _Indexes, threshold: float) -> pa.Table:
+    tile = _in_list_order(tile)
     vectors = unit_vectors(_matrix(tile["vector"]))
-    codes = Ragged.of_texts(tile["codes"]).values.reshape(len(tile), -1)
-    # By the triangle inequality, a linked query is within the radius plus the coding error of the member's code.
-    bounds = (math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()) ** 2 + _BOUND_SLACK
+    asking = vectors[Ragged.of_lists(tile["probes"]).lengths > 0]
 
     def links() -> Iterator[Links]:
-        for number, members, queries in _blocks(tile):
-            distances = quantizer.squared_distances(quantizer.fitted(vectors[queries]), number, codes[members])
-            # In this order of rows, each pair has its query before its member in exactly one tile.
-            possible = (distances <= bounds[members, None]) & (queries < members[:, None])
-            rows, columns = possible.any(axis=1), possible.any(axis=0)
-            members, queries, possible = members[rows], queries[columns], possible[rows][:, columns]
-            left, right = np.nonzero(possible & (vectors[members] @ vectors[queries].T >= threshold))
-            if len(left):
-                yield members[left], queries[right]
+        for _, members, queries, possible in _candidates(tile, asking, indexes, threshold):
+            left, right = np.nonzero(possible)
+            # In a crowd of near copies, one matrix product is far cheaper than gathering the two vectors of each pair.
+            if len(left) > 2 * (len(members) + len(queries)):
+                cosines = (vectors[members] @ vectors[queries].T)[possible]
+            else:
+                cosines = np.vecdot(vectors[members[left]], vectors[queries[right]])
+            if (is_link := cosines >= threshold).any():
+                yield members[left[is_link]], queries[right[is_link]]
 
     return summarise_tile(tile, links())
 
 
+def _in_list_order(tile: pa.Table) -> pa.Table:
+    """In this order of rows, each pair has its query before its member in exactly one tile."""
+    return tile.sort_by([("home", "ascending"), ("digest", "ascending")])
+
+
+def _candidates(
+    tile: pa.Table, asking: np.ndarray, indexes: _Indexes, threshold: float
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """A list's number, members and queries with candidates, and a mask of those. ``asking`` are the tile's queries."""
+    quantizer, codes = indexes[asking.shape[1]], Ragged.of_texts(tile["codes"]).values.reshape(len(tile), -1)
+    query_numbers = np.cumsum(Ragged.of_lists(tile["probes"]).lengths > 0) - 1
+    # By the triangle inequality, a linked query is within the radius plus the coding error of the member's code.
+    bounds = (math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy() + _BOUND_SLACK) ** 2
+    for number, members, queries in _blocks(tile):
+        if queries[0] < members[-1]:
+            distances = quantizer.squared_distances(asking[query_numbers[queries]], number, codes[members])
+            possible = (distances <= bounds[members, None]) & (queries < members[:, None])
+            rows, columns = possible.any(axis=1), possible.any(axis=0)
+            if rows.any():
+                yield number, members[rows], queries[columns], possible[rows][:, columns]
+
+
 def _blocks(tile: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The number of each list in a tile, with rows of its members and of its queries, a bounded block at a time."""
     home, members = tile["home"].to_numpy(), np.flatnonzero(tile["is_member"].to_numpy())
@@ -213,3 +324,7 @@ def _blocks(tile: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows, in double precision."""
     return Ragged.of_lists(column).values.reshape(len(column), -1).astype(np.float64, copy=False)
+
+
+def _as_rows(matrix: np.ndarray) -> Ragged:
+    return Ragged(matrix.reshape(-1), np.arange(len(matrix) + 1) * matrix.shape[1])

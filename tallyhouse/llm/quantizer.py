@@ -1,23 +1,32 @@
-"""Coarse lists and product codes for unit vectors (Jégou, Douze and Schmid, 2011)."""
+"""Coarse lists and product codes for unit vectors of one length (Jégou, Douze and Schmid, 2011)."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import product
 
 import numpy as np
 
+# With fewer training vectors, a list fits those few and not the vectors that it will get.
+VECTORS_PER_LIST = 40
+
 _DIMENSIONS_PER_CODE = 8
 _CODEBOOK_SIZE = 256
 _CODEBOOK_SAMPLE = 32 * _CODEBOOK_SIZE
 _CALIBRATION_PAIRS = 4096
-_KMEANS_STEPS = 8
-_ROWS_AT_ONCE = 2048
+_KMEANS_STEPS = 6
+_CELLS_AT_ONCE = 2**21
+
+# For given centroids, the sum of the training vectors in each list, with their number as one more column.
+ListTotals = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Quantizer:
-    """A vector belongs to the list of its nearest centroid, and the rest of it is coded with a byte per subspace.
+    """A vector belongs to the list whose centroid points most its way, and the rest is coded with a byte per subspace.
 
     A query probes each list whose border with the query's own list is within ``reach``. So a query deep inside a list
     probes few others, and one in a dense cluster that many centroids share probes them all.
@@ -25,97 +34,132 @@ class Quantizer:
 
     centroids: np.ndarray
     codebooks: np.ndarray
-    reach: float
+    reach: float = 0.0
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, list_count: int, totals: ListTotals | None = None) -> Quantizer:
+        """Learn from unit vectors in random order. The centroids learn from ``totals`` instead, if that is given."""
+        sample = sample.astype(np.float32)
+        centroids = _kmeans(sample[:list_count], totals or (lambda centres: list_totals(sample, centres)))
+        some = sample[-_CODEBOOK_SAMPLE:]
+        parts = _subspaces(some - centroids[_best(some, _directions(centroids))])
+        return cls(centroids, np.stack([_codebook(part) for part in parts]))
 
     @classmethod
-    def fit(cls, sample: np.ndarray, list_count: int, threshold: float, recall: float, seed: int = 0) -> Quantizer:
-        """Learn from unit vectors, with the reach that finds a share ``recall`` of the pairs at ``threshold``."""
-        random = np.random.default_rng(seed)
-        subspaces = math.ceil(sample.shape[1] / _DIMENSIONS_PER_CODE)
-        sample = _resized(sample, subspaces * _DIMENSIONS_PER_CODE)
-        centroids = _kmeans(sample, list_count, random)
-        some = random.permutation(sample)[:_CODEBOOK_SAMPLE]
-        parts = np.split(some - centroids[_nearest(some, centroids)], subspaces, axis=1)
-        codebooks = np.stack([_kmeans(part, _CODEBOOK_SIZE, random) for part in parts])
-
-        left, right = _pairs_at(sample, threshold, random)
-        own, other = centroids[_nearest(left, centroids)], centroids[_nearest(right, centroids)]
-        gaps = _squares(left - other) - _squares(left - own)
-        needed = gaps / np.maximum(2 * np.sqrt(_squares(other - own)), 1e-12)
-        radius = math.sqrt(2 - 2 * threshold)
-        return cls(centroids, codebooks, radius if recall >= 1 else float(np.quantile(needed, recall)))
-
-    def fitted(self, vectors: np.ndarray) -> np.ndarray:
-        """Vectors of any length in the index's length. Cutting one short never makes a distance larger."""
-        return _resized(vectors, self.centroids.shape[1])
+    def untrained(cls, length: int) -> Quantizer:
+        """One list, so that nothing can be missed, with the signs of the numbers as their codes."""
+        signs = np.array(list(product((-1, 1), repeat=_DIMENSIONS_PER_CODE)), np.float32) / math.sqrt(length)
+        subspaces = math.ceil(length / _DIMENSIONS_PER_CODE)
+        return cls(np.zeros((1, length), np.float32), np.broadcast_to(signs, (subspaces, *signs.shape)))
+
+    def calibrated(self, held_out: np.ndarray, threshold: float, recall: float) -> Quantizer:
+        """With the reach at which a share ``recall`` of the pairs at ``threshold`` is found, whichever way they differ.
+
+        ``held_out`` must have had no part in the fit. Training vectors lie deep inside the lists that they shaped.
+        """
+        if recall >= 1 or len(self.centroids) == 1:
+            return replace(self, reach=math.sqrt(2 - 2 * threshold))
+        reach = 0.0
+        for ends in _pairs_at(held_out, threshold):
+            left, right = (self._directions[_best(vectors, self._directions)] for vectors in ends)
+            border = _directions(left - right)
+            needed = np.concatenate([abs(np.vecdot(vectors, border)) for vectors in ends])
+            reach = max(reach, float(np.quantile(needed, recall, method="higher")))
+        return replace(self, reach=reach)
 
     def assign(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own list, and a mask of the lists that it probes."""
-        centroids = self.centroids.astype(np.float64)
-        distances = _squares(centroids) - 2 * vectors @ centroids.T
-        home = distances.argmin(axis=1)
-        gaps = distances - distances.min(axis=1, keepdims=True)
-        apart = _squares(centroids[home])[:, None] + _squares(centroids) - 2 * centroids[home] @ centroids.T
-        return home, gaps <= 2 * self.reach * np.sqrt(apart.clip(min=0)) + 1e-6
+        cosines = vectors.astype(np.float32) @ self._directions.T
+        home = cosines.argmax(axis=1)
+        apart = np.sqrt((2.00001 - 2 * self._directions[home] @ self._directions.T).clip(min=0))
+        return home, cosines.max(axis=1, keepdims=True) - cosines <= self.reach * apart + 1e-5
 
     def encode(self, vectors: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of the residuals, and how far each vector is from what its codes stand for."""
-        parts = np.split(vectors - self.centroids[home], len(self.codebooks), axis=1)
+        parts = _subspaces(vectors - self.centroids[home])
         codes = [_nearest(part, codebook) for part, codebook in zip(parts, self.codebooks)]
         errors = sum(_squares(part - codebook[code]) for part, codebook, code in zip(parts, self.codebooks, codes))
         return np.stack(codes, axis=1).astype(np.uint8), np.sqrt(errors)
 
     def squared_distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
         """From each coded member of a list to each query, by looking the codes up in a table per subspace."""
-        distances = np.zeros((len(codes), len(queries)), np.float32)
-        parts = np.split(queries - self.centroids[list_number], len(self.codebooks), axis=1)
-        for part, codebook, code in zip(parts, self.codebooks, codes.T):
+        residuals = queries.astype(np.float32) - self.centroids[list_number]
+        distances = np.tile(_squares(residuals), (len(codes), 1))
+        for part, codebook, code in zip(_subspaces(residuals), self.codebooks, codes.T):
             used, entries = np.unique(code, return_inverse=True)
-            table = _squares(codebook[used])[:, None] - 2 * codebook[used] @ part.T + _squares(part)
+            table = (-2 * codebook[used]) @ part.T
+            table += _squares(codebook[used])[:, None]
             distances += table[entries]
         return distances
 
+    @cached_property
+    def _directions(self) -> np.ndarray:
+        return _directions(self.centroids)
+
+
+def list_totals(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The sum of the vectors in each list, with their number as one more column."""
+    return _totals(vectors, _best(vectors, _directions(centroids)), len(centroids))
+
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    """Rows scaled to length 1. None may be zero."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.sqrt(_squares(scaled))[:, None]
+    """Rows scaled to length 1, however large or small they are. None may be zero."""
+    return _directions(vectors / np.abs(vectors).max(axis=1, keepdims=True))
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt(_squares(vectors)).clip(min=1e-20)[:, None]
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _resized(vectors: np.ndarray, length: int) -> np.ndarray:
-    resized = np.zeros((len(vectors), length), np.float32)
-    resized[:, : vectors.shape[1]] = vectors[:, :length]
-    return resized
+def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
+    """The last subspace is filled up with zeros."""
+    padded = np.pad(vectors.astype(np.float32, copy=False), [(0, 0), (0, -vectors.shape[1] % _DIMENSIONS_PER_CODE)])
+    return np.split(padded, padded.shape[1] // _DIMENSIONS_PER_CODE, axis=1)
+
+
+def _best(vectors: np.ndarray, centres: np.ndarray, handicaps: np.ndarray | int = 0) -> np.ndarray:
+    """For each vector, the centre with the highest inner product less its handicap."""
+    step = max(_CELLS_AT_ONCE // len(centres), 1)
+    blocks = np.split(vectors.astype(np.float32, copy=False), range(step, len(vectors), step))
+    return np.concatenate([(block @ centres.T - handicaps).argmax(axis=1) for block in blocks])
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_squares = _squares(centres) / 2
-    blocks = np.split(vectors, range(_ROWS_AT_ONCE, len(vectors), _ROWS_AT_ONCE))
-    return np.concatenate([(block @ centres.T - half_squares).argmax(axis=1) for block in blocks])
+    return _best(vectors, centres, _squares(centres) / 2)
+
+
+def _totals(vectors: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    totals = np.zeros((count, vectors.shape[1] + 1))
+    used, sizes = np.unique(owners, return_counts=True)
+    totals[used, :-1] = np.add.reduceat(vectors[np.argsort(owners, kind="stable")], np.cumsum(sizes) - sizes)
+    totals[used, -1] = sizes
+    return totals
 
 
-def _kmeans(vectors: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    centres = vectors[random.permutation(len(vectors))[:count]]
+def _kmeans(start: np.ndarray, totals_of: ListTotals) -> np.ndarray:
+    centres = start.copy()
     for _ in range(_KMEANS_STEPS):
-        nearest = _nearest(vectors, centres)
-        used, sizes = np.unique(nearest, return_counts=True)
-        sums = np.add.reduceat(vectors[np.argsort(nearest, kind="stable")], np.cumsum(sizes) - sizes)
-        centres[used] = sums / sizes[:, None]
+        totals = totals_of(centres)
+        used = totals[:, -1] > 0
+        centres[used] = totals[used, :-1] / totals[used, -1:]
     return centres
 
 
-def _pairs_at(sample: np.ndarray, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs with the given cosine that lie among the sample and differ in the directions in which it varies."""
+def _codebook(part: np.ndarray) -> np.ndarray:
+    return _kmeans(part[:_CODEBOOK_SIZE], lambda words: _totals(part, _nearest(part, words), len(words)))
 
-    def turned(vectors: np.ndarray) -> np.ndarray:
-        towards = random.choice(sample, len(vectors)) + 1e-3 * random.standard_normal(vectors.shape)
-        sideways = unit_vectors(towards - np.einsum("ij,ij->i", towards, vectors)[:, None] * vectors)
-        return cosine * vectors + math.sqrt(1 - cosine**2) * sideways
 
-    # The sample's own vectors sit closer to the centroids than others do, so both ends are moved off them.
-    left = turned(random.choice(sample, _CALIBRATION_PAIRS))
-    return left, turned(left)
+def _pairs_at(vectors: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Vectors with partners at the given cosine: turned anywhere, towards any other, and towards a similar other."""
+    random = np.random.default_rng(0)
+    own, others = np.array_split(vectors.astype(np.float32), 2)
+    left = random.choice(own, min(_CALIBRATION_PAIRS, 8 * len(own)))
+    noise = random.standard_normal(left.shape, np.float32)
+    for aim in (noise, random.choice(others, len(left)), others[_best(left, others)]):
+        aim = aim + 1e-4 * noise
+        sideways = _directions(aim - np.vecdot(aim, left)[:, None] * left)
+        yield left, cosine * left + math.sqrt(1 - cosine**2) * sideways

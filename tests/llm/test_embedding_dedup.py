@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.llm import embedding_dedup
 from tallyhouse.llm.embedding_dedup import IndexSettings, find_near_duplicates
-from tallyhouse.llm.quantizer import Quantizer, unit_vectors
+from tallyhouse.llm.quantizer import VECTORS_PER_LIST, Quantizer, unit_vectors
 from tallyhouse.llm.queries import corpus_table, embedding_duplicates
 from tallyhouse.sources.tables import literal_table
 from tests.llm.support import classes_of, with_clashing_columns
@@ -34,8 +36,7 @@ def by_brute_force(vectors, labels):
 def test_table_distances_are_within_the_coding_error_and_rule_most_pairs_out():
     generator = np.random.default_rng(0)
     vectors = unit_vectors(generator.standard_normal((3000, 60)))
-    quantizer = Quantizer.fit(vectors[:2000], 10, 0.93, 0.99)
-    unseen = quantizer.fitted(vectors[2000:])
+    quantizer, unseen = Quantizer.fit(vectors[:2000], 10), vectors[2000:]
     home, _ = quantizer.assign(unseen)
     codes, errors = quantizer.encode(unseen[home == 3], home[home == 3])
     estimated = np.sqrt(quantizer.squared_distances(unseen, 3, codes))
@@ -44,6 +45,65 @@ def test_table_distances_are_within_the_coding_error_and_rule_most_pairs_out():
     assert (estimated - errors[:, None] > math.sqrt(2 - 2 * 0.93)).mean() > 0.98
 
 
+def default_index_figures(length, count, topics):
+    """The lists of the default index for so many vectors, the mean number probed, and the recall at 0.9301."""
+
+    def drawn(size):
+        noise = unit_vectors(generator.standard_normal((size, length), np.float32))
+        return unit_vectors(generator.choice(centres, size) + noise) if topics else noise
+
+    generator, settings = np.random.default_rng(4), IndexSettings()
+    centres = unit_vectors(generator.standard_normal((max(topics, 1), length), np.float32))
+    collected, held_out, lists = settings.sizes(length, count)
+    index = Quantizer.fit(drawn(max(collected - held_out, VECTORS_PER_LIST * lists)), lists)
+    index = index.calibrated(drawn(held_out), 0.93, settings.recall)
+    left = drawn(3000)
+    (own, probed), (other, probed_back) = map(index.assign, (left, turned(left, np.full(3000, 0.9301), generator)))
+    found = np.where(own <= other, probed[range(3000), other], probed_back[range(3000), own])
+    return lists, probed.sum(axis=1).mean(), found.mean()
+
+
+@pytest.mark.parametrize(
+    ("length", "count", "topics"), [(64, 10**5, 0), (384, 10**6, 0), (768, 10**6, 50), (768, 1_900_000, 0)]
+)
+def test_the_default_index_of_a_large_corpus_finds_unseen_pairs_in_few_lists(length, count, topics):
+    lists, probed, recall = default_index_figures(length, count, topics)
+    assert lists == math.isqrt(count) and probed < lists / 5 and recall >= 0.98
+
+
+def test_each_length_has_its_own_index_or_an_exhaustive_search(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_INDEXED_LENGTHS", 2)
+    generator, vectors = np.random.default_rng(5), []
+    for length, pairs in ((40, 400), (130, 300), (90, 200)):
+        originals = generator.standard_normal((pairs, length))
+        # All that tells the longer vectors apart lies beyond the commonest length.
+        originals[:, : length - 40] = 0
+        originals = unit_vectors(originals)
+        partners = turned(originals, np.full(pairs, 0.94), generator)
+        vectors += np.hstack([originals, partners]).reshape(-1, length).tolist()
+    given = literal_table(spark, enumerate(vectors), "vec_id bigint, embedding array<float>")
+    linked = dict(rows(find_near_duplicates(given).where("NOT kept"), "vec_id", "component_id"))
+    assert all(lowest == vec_id - 1 for vec_id, lowest in linked.items())
+    found = [sum(start <= vec_id < end for vec_id in linked) for start, end in ((0, 800), (800, 1400), (1400, 1800))]
+    assert found[0] >= 392 and found[1] >= 294 and found[2] == 200
+
+
+def test_only_vectors_with_a_candidate_travel_in_full(spark, monkeypatch):
+    def noting(*arguments):
+        coded, tiles = deal(*arguments)
+        dealt.append((coded.count(), tiles.agg(F.first(F.struct("*")).alias("row")).select("row.*").columns))
+        return coded, tiles
+
+    dealt, deal, generator = [], embedding_dedup._tiles, np.random.default_rng(6)
+    monkeypatch.setattr(embedding_dedup, "_tiles", noting)
+    vectors = unit_vectors(generator.standard_normal((2000, 96)))
+    vectors[:30] = turned(vectors[30:60], np.full(30, 0.99), generator)
+    assert find_near_duplicates(table(spark, vectors, np.zeros(2000, int))).where("NOT kept").count() == 30
+    (screened, light), (reranked, full) = dealt
+    # The codes only bound a distance, so a few candidates are no links.
+    assert screened == 2000 and 60 <= reranked < 80 and "vector" not in light and "vector" in full
+
+
 def test_recall_of_pairs_just_above_the_threshold_with_a_small_sample(spark):
     generator = np.random.default_rng(1)
     originals = unit_vectors(generator.standard_normal((3000, 64)))
