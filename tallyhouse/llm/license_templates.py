@@ -1,6 +1,8 @@
-"""The notices that the license scan looks for."""
+"""The notices and license texts that the scan looks for. ``license_texts`` has the latter as they were published."""
 
 from dataclasses import dataclass
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
 @dataclass(frozen=True)
@@ -11,6 +13,18 @@ class Template:
     text: str
 
 
+# Not a license, but the tag after which an expression names licenses by their identifiers.
+SPDX_TAG = Template("SPDX-License-Identifier", "{{SPDX-License-Identifier}}")
+
+# The six Creative Commons licenses, and their elements in words.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 # The names by which notices refer to each license.
 _NAMES = {
     "MIT": ["{{MIT}} License"],
@@ -21,16 +35,14 @@ _NAMES = {
     "MPL-2.0": ["{{Mozilla}} Public License, Version {{2}}.0"],
     "GPL-2.0": ["{{GNU General}} Public License, version {{2}}"],
     "GPL-3.0": ["{{GNU General}} Public License, version {{3}}"],
+    "LGPL-2.0": ["{{GNU Library General}} Public License, version {{2}}"],
     "LGPL-2.1": ["{{GNU Lesser General}} Public License, version {{2.1}}"],
     "LGPL-3.0": ["{{GNU Lesser General}} Public License, version {{3}}"],
     "AGPL-3.0": ["{{GNU Affero General}} Public License, version {{3}}"],
     "CC0-1.0": ["{{CC0}} 1.0"],
-    "CC-BY-4.0": ["{{CC BY 4}}.0", "Creative {{Commons Attribution 4}}.0 International License"],
-    "CC-BY-SA-4.0": ["{{CC BY-SA 4}}.0", "Creative Commons {{Attribution-ShareAlike 4}}.0 International License"],
-    "CC-BY-ND-4.0": ["{{CC BY-ND 4}}.0", "Creative Commons {{Attribution-NoDerivatives 4}}.0 International License"],
-    "CC-BY-NC-4.0": ["{{CC BY-NC 4}}.0", "Creative Commons {{Attribution-NonCommercial 4}}.0 International License"],
-    "CC-BY-NC-SA-4.0": ["{{CC BY-NC-SA 4}}.0"],
-    "CC-BY-NC-ND-4.0": ["{{CC BY-NC-ND 4}}.0"],
+} | {
+    f"CC-{code}-4.0": ["{{CC %s 4}}.0" % code, "Creative {{Commons %s 4}}.0 International License" % elements]
+    for code, elements in _COMMONS.items()
 }
 
 # The grants and file headers as their publishers word them.
@@ -77,33 +89,59 @@ This is free and {{unencumbered software}} released into the public domain. Anyo
 use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
 commercial or non-commercial, and by any means.
 """
+_COMMONS_GRANT = """
+By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this
+Creative {{Commons %s 4.0}} International Public License ("Public License"). To the extent this Public License may be
+interpreted as a contract, You are granted the Licensed Rights in consideration of Your acceptance of these terms and
+conditions
+"""
+_RESERVATION = "{{All rights reserved}}"
+# What follows these words is advice on how to apply a license, which many copies leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_GPL_3_NAMING = "refers to version 3 of the GNU General"
+
+
+def read_license_texts(folder: Traversable) -> list[Template]:
+    """A template for the terms in each file ``<identifier>.txt`` of a folder."""
+    paths = sorted((path for path in folder.iterdir() if path.name.endswith(".txt")), key=lambda path: path.name)
+    return [Template(path.name[:-4], path.read_text(encoding="utf-8").partition(_END_OF_TERMS)[0]) for path in paths]
+
+
+def _whole_licenses() -> list[Template]:
+    """The Affero license has the terms of the GPL but for one section, so the two must name themselves."""
+    texts = {whole.license: whole.text for whole in read_license_texts(files(__package__) / "license_texts")}
+    texts["GPL-3.0"] = general = texts["GPL-3.0"].replace(_GPL_3_NAMING, "{{%s}}" % _GPL_3_NAMING)
+    texts["AGPL-3.0"] = general[general.index("TERMS AND CONDITIONS") :].replace("General}}", "Affero General}}")
+    return [Template(*named) for named in texts.items()]
 
 
 def _short_notices() -> list[Template]:
-    """The ways to say in one line that a work is under a license."""
-    notices = []
-    for license, names in _NAMES.items():
-        notices.append(Template(license, "SPDX-License-{{Identifier: %s}}" % license))
-        for name in names:
-            article = "" if name.startswith("{{CC") else "the "
-            verbs = "Licensed", "Released", "Distributed", "Available"
-            notices += [Template(license, f"{verb} under {article}{name}") for verb in verbs]
-    return notices
+    """The ways to say in one line that a work is under a license. Without that word, it is only a mention."""
+    return [
+        Template(license, verb + " {{under}} " + ("" if name.startswith("{{CC") else "the ") + name)
+        for license, names in _NAMES.items()
+        for name in names
+        for verb in ("Licensed", "Released", "Distributed", "Available")
+    ]
 
 
 DEFAULT_TEMPLATES = (
     *_short_notices(),
-    Template("LicenseRef-All-Rights-Reserved", "{{All rights reserved}}"),
+    Template("LicenseRef-All-Rights-Reserved", _RESERVATION),
     Template("MIT", _MIT_GRANT),
     Template("ISC", _ISC_GRANT),
-    Template("BSD-2-Clause", _BSD_GRANT),
-    Template("BSD-3-Clause", _BSD_GRANT + _BSD_THIRD_CLAUSE),
+    # By custom the BSD licenses open with a reservation, which then is no notice of its own.
+    *(Template("BSD-2-Clause", opening + _BSD_GRANT) for opening in ("", _RESERVATION)),
+    *(Template("BSD-3-Clause", opening + _BSD_GRANT + _BSD_THIRD_CLAUSE) for opening in ("", _RESERVATION)),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("MPL-2.0", _MOZILLA_HEADER),
     Template("GPL-2.0", _GNU_HEADER % ("General", "2")),
     Template("GPL-3.0", _GNU_HEADER % ("General", "3")),
+    Template("LGPL-2.0", _GNU_HEADER % ("Library General", "2")),
     Template("LGPL-2.1", _GNU_HEADER % ("Lesser General", "2.1")),
     Template("LGPL-3.0", _GNU_HEADER % ("Lesser General", "3")),
     Template("AGPL-3.0", _GNU_HEADER % ("Affero General", "3")),
     Template("Unlicense", _UNLICENSE_GRANT),
+    *(Template(f"CC-{code}-4.0", _COMMONS_GRANT % elements) for code, elements in _COMMONS.items()),
+    *_whole_licenses(),
 )

@@ -2,13 +2,14 @@
 
 Each template is winnowed (Schleimer, Wilkerson and Aiken, 2003) to a few fingerprints of three words, which go into an
 inverted index. A hit in a text names a template and the place where it would start. Only around such places is the text
-aligned with the template, in a band of the Smith-Waterman table.
+aligned with the template, in a band of the Smith-Waterman table. A whole license shares phrases with any legal text, so
+for such a long template many hits have to agree on the place.
 """
 
 import re
 from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.license_templates import DEFAULT_TEMPLATES, Template
+from tallyhouse.llm.license_templates import DEFAULT_TEMPLATES, SPDX_TAG, Template
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.tasks import Batches, bounded, id_and_text, map_batches
 from tallyhouse.llm.words import Words, shingles, split_words
@@ -32,6 +33,14 @@ _WINNOW_WINDOW = 4
 _BAND = 12
 _MATCH, _MISMATCH, _GAP = 2, 1, 1
 _SIEVE_SIZE = 2**20
+# A template of more words is long. It needs this share of its fingerprints, within so many words of one place.
+_LONG_TEMPLATE = 256
+_QUORUM = 0.05
+_LONG_DRIFT = 200
+
+_OPERAND = rb"[( \t]*+(?P<license>[A-Za-z0-9][\w.:+-]*(?<![.:-])(?:[ \t]+WITH[ \t]+[\w.-]*\w)?)"
+_FIRST_OPERAND = re.compile(rb"[ \t]*:" + _OPERAND, re.IGNORECASE)
+_NEXT_OPERAND = re.compile(rb"[) \t]++(?:AND|OR)\b" + _OPERAND, re.IGNORECASE)
 
 _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _MATCH_TYPE = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
@@ -44,13 +53,15 @@ def scan_licenses(
     """``doc_id, matches``: the notices in each ``text``, in order, as ``license, coverage, start, end``.
 
     ``coverage`` is the share of the template's words that were matched, and ``text[start:end]`` in code points is the
-    notice. Case of A-Z, punctuation and white space do not matter. Of matches that overlap, the best is reported.
-    Nothing is shuffled.
+    notice. Case of A-Z, punctuation and white space do not matter. Of matches that overlap, the best is reported:
+    by score, then coverage, then the order of the templates, then place. An SPDX tag gives a match for each license in
+    its expression, as it is spelled there, and each spans the whole tag. Nothing is shuffled. Templates of more than
+    ``MAX_TEMPLATE_CHARACTERS`` in all are refused.
 
     Odd input: a null or empty text has no matches, and texts of any length are scanned whole. Each row is scanned
     alone, so ids may be null or repeated. Other columns are ignored. No rows give no rows.
     """
-    templates = tuple(templates)
+    templates = (*templates, SPDX_TAG)
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
     _index(templates)
@@ -115,10 +126,15 @@ class _TemplateIndex:
             raise ValueError(f"A template needs at least {_FINGERPRINT_WORDS} words")
         self._phrases = [_required_phrases(template.text) for template in templates]
 
-        self._postings = defaultdict(list)
+        self._postings, self._quorums = defaultdict(list), {}
         for number, hashes in enumerate(shingles(self._words, _FINGERPRINT_WORDS)):
             # A short notice keeps all its fingerprints, since one changed word spoils most of them.
-            for place in winnow(hashes, _WINNOW_WINDOW if len(hashes) > 4 * _WINNOW_WINDOW else 1).tolist():
+            places = winnow(hashes, _WINNOW_WINDOW if len(hashes) > 4 * _WINNOW_WINDOW else 1)
+            if len(hashes) > _LONG_TEMPLATE:
+                # A phrase that recurs in the template would vote for many places.
+                places = places[np.unique(hashes[places], return_index=True)[1]]
+                self._quorums[number] = _QUORUM * len(places)
+            for place in places.tolist():
                 self._postings[int(hashes[place])].append((number, place))
         self._sieve = np.zeros(_SIEVE_SIZE, bool)
         self._sieve[[fingerprint % _SIEVE_SIZE for fingerprint in self._postings]] = True
@@ -127,37 +143,51 @@ class _TemplateIndex:
         words = _split(texts)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for row, hits in self._hits(shingles(words.hashes, _FINGERPRINT_WORDS)).items():
-            aligned = (self._match(number, words.hashes[row], start, min_coverage) for number, start in sorted(hits))
+            bands = ((number, band) for number in sorted(hits) for band in sorted(self._bands(number, hits[number])))
+            aligned = (self._match(number, words.hashes[row], *band, min_coverage) for number, band in bands)
             if not (matches := _best_apart(match for match in aligned if match)):
                 continue
-            character_starts = np.flatnonzero(texts[row] & 0xC0 != 0x80) + texts.offsets[row]
+            content, character_starts = texts[row].tobytes(), np.flatnonzero(texts[row] & 0xC0 != 0x80)
             starts, ends = (edges[words.hashes.offsets[row] :] for edges in (words.starts, words.ends))
             for match in matches:
-                span = np.searchsorted(character_starts, [starts[match.first_word], ends[match.last_word]])
-                found[row].append((match.license, match.coverage, *span.tolist()))
+                start, end = (int(at - texts.offsets[row]) for at in (starts[match.first_word], ends[match.last_word]))
+                named, end = _expression(content, end) if match.license == SPDX_TAG.license else ([match.license], end)
+                span = np.searchsorted(character_starts, [start, end]).tolist()
+                found[row] += [(license, match.coverage, *span) for license in named]
         return found
 
-    def _hits(self, fingerprints: Ragged) -> dict[int, set[tuple[int, int]]]:
-        """By text, the templates that it shares a fingerprint with, and the word at which each would start."""
+    def _hits(self, fingerprints: Ragged) -> dict[int, dict[int, list[int]]]:
+        """By text and template, the word at which each shared fingerprint says that the template would start."""
         places = np.flatnonzero(self._sieve[fingerprints.values & np.uint64(_SIEVE_SIZE - 1)])
         rows = np.searchsorted(fingerprints.offsets, places, side="right") - 1
         within = places - fingerprints.offsets[rows]
-        hits = defaultdict(set)
+        hits = defaultdict(lambda: defaultdict(list))
         for row, place, fingerprint in zip(rows.tolist(), within.tolist(), fingerprints.values[places].tolist()):
             for number, place_in_template in self._postings.get(fingerprint, ()):
-                hits[row].add((number, place - place_in_template))
+                hits[row][number].append(place - place_in_template)
         return hits
 
-    def _match(self, number: int, text: np.ndarray, start: int, min_coverage: float) -> _Match | None:
+    def _bands(self, number: int, starts: list[int]) -> Iterator[tuple[int, int]]:
+        """The ranges of starting places to align in. A band is too narrow to hold two copies of its template."""
+        half = (len(self._words[number]) - 1) // 2
+        if number not in self._quorums:
+            yield from ((start - min(_BAND, half), start + min(_BAND, half)) for start in set(starts))
+        elif len(starts) >= self._quorums[number]:
+            votes, drift = Counter(starts), min(_LONG_DRIFT, half - _BAND)
+            for favourite, _ in votes.most_common():
+                around = range(favourite - drift, favourite + drift + 1) if favourite in votes else ()
+                near = {start: votes.pop(start) for start in around if start in votes}
+                if sum(near.values()) >= self._quorums[number]:
+                    yield min(near) - _BAND, max(near) + _BAND
+
+    def _match(self, number: int, text: np.ndarray, low: int, high: int, min_coverage: float) -> _Match | None:
         template, phrases = self._words[number], self._phrases[number]
-        # The band is narrower than the template is long, so that it never holds two copies of a notice.
-        drift = min(_BAND, (len(template) - 1) // 2)
-        nearby = set(text[max(start - drift, 0) : start + drift + len(template)].tolist())
+        nearby = set(text[max(low, 0) : high + len(template)].tolist())
         present = [word in nearby for word in template.tolist()]
         if sum(present) < min_coverage * len(template) or not all(present[word] for words in phrases for word in words):
             return None
 
-        score, pairs = align(template, text, start - drift, start + drift)
+        score, pairs = align(template, text, low, high)
         shifts = {word: place - word for word, place in pairs}
         intact = (words[0] in shifts and len({shifts.get(word) for word in words}) == 1 for words in phrases)
         if len(pairs) < min_coverage * len(template) or not all(intact):
@@ -170,6 +200,15 @@ def _index(templates: tuple[Template, ...]) -> _TemplateIndex:
     return _TemplateIndex(templates)
 
 
+def _expression(content: bytes, end: int) -> tuple[list[str], int]:
+    """The licenses in the expression after a tag that ends at a byte, and the byte at which the expression ends."""
+    licenses = []
+    while operand := (_NEXT_OPERAND if licenses else _FIRST_OPERAND).match(content, end):
+        licenses.append(" ".join(operand["license"].decode().split()))
+        end = operand.end()
+    return licenses, end
+
+
 def _best_apart(matches: Iterable[_Match]) -> list[_Match]:
     """The matches in text order, without those that overlap a better one."""
     kept: list[_Match] = []

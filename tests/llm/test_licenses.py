@@ -1,5 +1,7 @@
 import random
+import re
 import textwrap
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -96,6 +98,72 @@ def test_own_templates_survive_random_edits(spark):
         scanned(spark, [], [Template("X", "too short")])
 
 
+def test_each_whole_license_gives_its_own_id_and_no_other(spark):
+    published = {path.name[:-4]: path.read_text() for path in (files("tallyhouse.llm") / "license_texts").iterdir()}
+    # Not the published Affero text, but the GPL altered as that is: in its name and by a longer section.
+    renamed = re.sub(r"GNU\s+General", "GNU Affero General", published["GPL-3.0"], flags=re.IGNORECASE)
+    published["AGPL-3.0"] = renamed.replace("13. Use with", f"13. {' '.join(prose(3, 110))} Use with")
+    versions = [
+        (license, version)
+        for license, text in published.items()
+        for version in (text, text.partition("END OF TERMS")[0], textwrap.indent(text.upper(), " * ") * 2)
+    ]
+    found = scanned(spark, [text for _, text in versions])
+    assert [{match[0] for match in matches} for matches in found] == [{license} for license, _ in versions]
+    wholes = [sum(coverage > 0.99 and len(span) > 5000 for _, coverage, span in matches) for matches in found]
+    assert wholes == [1, 1, 2] * len(published)
+
+
+def test_commons_notices_tags_and_mere_mentions(spark):
+    commons = "This work is licensed under a Creative Commons Attribution%s 4.0 International License."
+    tag = "// SPDX-License-Identifier: "
+    expected = {
+        commons % "": ["CC-BY-4.0"],
+        commons % "-NonCommercial-ShareAlike": ["CC-BY-NC-SA-4.0"],
+        commons % "-NonCommercial-NoDerivatives": ["CC-BY-NC-ND-4.0"],
+        tag + "MIT-0": ["MIT-0"],
+        tag + "(GPL-2.0+ WITH Linux-syscall-note) OR 0BSD-->": ["GPL-2.0+ WITH Linux-syscall-note", "0BSD"],
+        "Add an SPDX-License-Identifier tag.": [],
+        "Compare the GNU General Public License, Version 2.0, with the Apache License, Version 2.0.": [],
+        "é " + tag + "MIT AND GPL-3.0-only\nand more": ["MIT", "GPL-3.0-only"],
+    }
+    found = scanned(spark, list(expected))
+    assert [[match[0] for match in matches] for matches in found] == list(expected.values())
+    assert {match[2] for match in found[-1]} == {"SPDX-License-Identifier: MIT AND GPL-3.0-only"}
+
+
+def test_the_scan_equals_one_without_index_or_band(spark):
+    def words(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    def alignments(template, text):
+        """Aligns with the whole text, again and again, each time without the words that were matched before."""
+        pieces = [words(piece) for piece in re.split("{{|}}", template.text)]
+        bounds, wanted = np.cumsum(list(map(len, pieces))), np.array(sum(pieces, []))
+        while (aligned := align(wanted, text, -len(wanted), len(text)))[0] >= 0.75 * len(wanted):
+            score, places = aligned[0], dict(aligned[1])
+            phrases = ([places.get(word, -9) for word in range(*phrase)] for phrase in bounds[:-1].reshape(-1, 2))
+            if len(places) >= 0.75 * len(wanted) and all(min(at) >= 0 and max(at) - at[0] < len(at) for at in phrases):
+                yield score, len(places) / len(wanted), template.license, min(places.values()), max(places.values())
+            text[list(places.values())] = ""
+
+    def by_brute_force(text):
+        kept, text = [], words(text)
+        found = [match for template in templates for match in alignments(template, np.array(text))]
+        for _, coverage, license, first, last in sorted(found, key=lambda match: (-match[0], -match[1])):
+            kept += [(first, last, license, coverage)] * all(last < a or b < first for a, b, *_ in kept)
+        return [(license, coverage, " ".join(text[a : b + 1])) for a, b, license, coverage in sorted(kept)]
+
+    generator, templates, texts = random.Random(1), [t for t in DEFAULT_TEMPLATES if len(t.text) < 1000], []
+    for number in range(60):
+        chosen = generator.sample(templates, number % 2) + generator.sample(templates[-22:], number % 3 // 2)
+        # Corrupted on purpose: one word in twenty is dropped or changed.
+        notices = ([generator.choice([word] * 38 + ["", "x"]) for word in words(t.text)] for t in chosen)
+        texts.append(" ".join(words(" ".join(prose(number, 9) + [w for n in notices for w in n + prose(99, 30)]))))
+    found = scanned(spark, texts, templates)
+    assert found == list(map(by_brute_force, texts)) and sum(map(len, found)) > 30
+
+
 def test_sample_corpus(spark, data_dir, sample_texts):
     result = license_notices(spark, data_dir)
     found = result.collect()
