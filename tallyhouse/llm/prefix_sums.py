@@ -6,13 +6,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROWS_PER_CELL = 100_000
+from tallyhouse.sources.workspace import Workspace
+
+ROWS_PER_CELL = 100_000
 _FEWEST_CELLS = 128
+_LOT_CLASSES = 4096
+
+
+def with_lots(rows: DataFrame, lot: Column, work: Workspace) -> DataFrame:
+    """Add the hash ``lot``, and see to it that no flood of rows shares one, as rows without an id would.
+
+    Lots are counted in a few thousand classes, which are about equally full unless there is a flood. If there is, the
+    rows of its class get lots from their places in the input, and are saved so that those lots hold.
+    """
+    rows, lot_class = rows.withColumn("lot", lot), F.pmod("lot", F.lit(_LOT_CLASSES))
+    sizes = dict(rows.groupBy(lot_class).count().collect())
+    usual = 2 * sum(sizes.values()) / _LOT_CLASSES
+    if not (flooded := [number for number, size in sizes.items() if size > usual + ROWS_PER_CELL]):
+        return rows
+    by_place = F.xxhash64("lot", F.monotonically_increasing_id())
+    return work.save(rows.withColumn("lot", F.when(lot_class.isin(flooded), by_place).otherwise(F.col("lot"))))
 
 
 def hashed_cell(lot: Column, row_count: int) -> Column:
     """Deals rows by the hash ``lot`` into enough cells that each is small even if all rows are in one group."""
-    return F.pmod(lot, F.lit(max(_FEWEST_CELLS, math.ceil(row_count / _ROWS_PER_CELL))))
+    return F.pmod(lot, F.lit(max(_FEWEST_CELLS, math.ceil(row_count / ROWS_PER_CELL))))
 
 
 def with_prefix_sum(

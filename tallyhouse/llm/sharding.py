@@ -1,19 +1,42 @@
 """Shards of even size that keep linked documents together, in built-in Spark operations only.
 
-The method is balanced label propagation (Ugander and Backstrom, 2013). Only one number per shard is ever collected.
+The method is balanced label propagation (Ugander and Backstrom, 2013). No more is ever collected than a few numbers
+for each pair of shards.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+import logging
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, count, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.prefix_sums import hashed_cell, with_prefix_sum
+from tallyhouse.llm.prefix_sums import hashed_cell, with_lots, with_prefix_sum
 from tallyhouse.llm.rows import packed, unpacked
-from tallyhouse.operators.skew import with_group_totals
+from tallyhouse.operators.skew import spread_join, with_group_totals
+from tallyhouse.sources.tables import literal_table
 from tallyhouse.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
+# Sizes by the shard that they leave and the shard that they enter.
+Flows = Mapping[tuple[int, int], int]
+
+# In the network of shards, the node that stands for all that a shard may lose or gain on balance.
+_SLACK = -1
+# After so many tries to set the quotas of a step, each further try halves them.
+_FULL_TRIES = 4
+
+
+class _Limits(NamedTuple):
+    """The loads that a shard may have. Quotas leave a ``margin`` for documents that do not fill them exactly."""
+
+    lowest: int
+    highest: int
+    margin: int
+
 
 def stored_size(text: Column) -> Column:
     """The UTF-8 bytes of a text, and one for its separator."""
@@ -33,39 +56,53 @@ def assign_shards(
     *,
     size: Column | None = None,
     slack: float = 0.01,
-    max_steps: int = 8,
+    seeding_steps: int = 8,
+    tolerance: float = 0.001,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot``, the row's place in its shard from 0, cutting few ``links`` (``src, dst``).
 
-    Linked documents start out evenly spread, each near its lowest neighbour. In each step, those that have more
-    neighbours in another shard than in their own ask to move there, and the shard admits the greatest gains for as long
-    as it stays within ``1 + slack`` times the mean size. Every step lowers the number of cut links. Documents without
-    links then fill the shards to an even level. No shard exceeds that capacity by more than one document, so a group
-    that is too large is split. ``size`` defaults to :func:`stored_size` of ``text``.
+    For up to ``seeding_steps`` steps, labels spread without quotas. The linked documents are then lined up by label and
+    cut into even shards. In each further step, those that have more neighbours in another shard than in their own ask
+    to move there. Each pair of shards gets a quota, in which moves the other way or round a cycle make room, and admits
+    the greatest gains. Every step cuts fewer links, until one saves at most a share ``tolerance`` of them. Stopping at
+    ``max_steps`` before that is logged as a warning. Documents without links then fill the shards to an even level.
+
+    Every shard is within ``slack`` of the mean size, give or take one document, so a group that is too large is split.
+    ``size`` defaults to :func:`stored_size` of ``text``.
 
     Odd input: a null text has size 1. Rows with a null id have no links; rows that repeat a linked id move as one; each
-    row gets its own slot. Links that are repeated, lead to no document or to their own start change nothing. Other
-    columns are kept, unless a result has their name. No rows give no rows.
+    row gets its own slot. With equal votes a document stays, or else asks for the highest shard. Links that are
+    repeated, lead to no document or to their own start change nothing. Other columns are kept, unless a result has
+    their name. No rows give no rows.
     """
     if shard_count < 1 or slack < 0:
         raise ValueError("shard_count must be positive and slack must not be negative")
     work = Workspace(docs.sparkSession)
     size = stored_size(F.col("text")) if size is None else F.greatest(size.cast("bigint"), F.lit(1))
-    rows = packed(docs, node=F.col("doc_id").cast("bigint"), size=size).withColumn("lot", F.xxhash64("node", "size"))
+    rows = packed(docs, node=F.col("doc_id").cast("bigint"), size=size)
+    rows = with_lots(rows, F.xxhash64("node", "size"), work)
     row_count, total = rows.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    capacity = int((1 + slack) * total / shard_count)
 
     arcs = work.save(_arcs(links))
-    nodes = work.save(_starting_shards(rows, arcs, shard_count, row_count, work))
+    nodes = work.save(_starting_shards(rows, arcs, shard_count, seeding_steps, row_count, work))
     loads = _loads(nodes, shard_count)
-    for _ in range(max_steps):
-        moved = _propagate(nodes, arcs, [capacity - load for load in loads], row_count, work)
-        if moved is None:
+    # Documents without links can make up for what a shard loses.
+    leeway = slack * total / shard_count
+    limits = _Limits(int(sum(loads) / shard_count - leeway), int(total / shard_count + leeway), int(leeway / 4))
+    for step in count(1) if max_steps is None else range(1, max_steps + 1):
+        queue, cut = _queue(nodes, arcs, row_count, work)
+        moves, loads, saved = _admit(queue, loads, limits) if queue else (None, loads, 0)
+        if saved:
+            moved = nodes.join(moves.select("node", "target"), "node", "left")
+            nodes = work.save(moved.selectExpr("node", "size", "slices", "coalesce(target, shard) AS shard"))
+        if saved <= tolerance * cut:
+            logger.info("The shards settled in step %d, with at most %d links cut", step, cut - saved)
             break
-        nodes = work.save(moved)
-        loads = _loads(nodes, shard_count)
+    else:
+        logger.warning("The shards had not settled after %d steps", max_steps)
 
-    placed = work.save(rows.join(nodes.select("node", "shard"), "node", "left"))
+    placed = work.save(spread_join(rows, nodes.select("node", "shard"), "node", "lot", "left"))
     cells = [hashed_cell(F.col("lot"), row_count)]
     unlinked = with_prefix_sum(placed.where("shard IS NULL"), F.col("size"), F.lit(0), cells, ["lot"])
     poured = unlinked.withColumn("shard", _shard_at(_level_off(loads, total))).drop("before")
@@ -74,6 +111,40 @@ def assign_shards(
     return unpacked(slotted, "size", "shard", "slot")
 
 
+def pair_quotas(wished: Flows, loads: Sequence[int], lowest: int, highest: int) -> Flows:
+    """As much of each wish as keeps all loads within the limits, or no further outside them than they are.
+
+    What goes round a cycle changes no load. So cycles are granted, shortest first, until none is left. Those through
+    the slack come last.
+    """
+    open_edges, granted = defaultdict(dict), Counter()
+    may_lose = {(_SLACK, shard): load - lowest for shard, load in enumerate(loads) if load > lowest}
+    may_gain = {(shard, _SLACK): highest - load for shard, load in enumerate(loads) if load < highest}
+    for edges in (wished, may_lose | may_gain):
+        for (source, target), size in sorted(edges.items()):
+            open_edges[source][target] = size
+        for source, target in sorted(wished):
+            while target in open_edges[source] and (way_back := _shortest_path(open_edges, target, source)):
+                cycle = list(pairwise([source, *way_back]))
+                size = min(open_edges[start][end] for start, end in cycle)
+                for start, end in cycle:
+                    granted[start, end] += size
+                    open_edges[start][end] -= size
+                    if not open_edges[start][end]:
+                        del open_edges[start][end]
+    return {pair: granted[pair] for pair in wished if granted[pair]}
+
+
+def _shortest_path(edges: Mapping[int, Mapping[int, int]], start: int, goal: int) -> list[int] | None:
+    paths, reached = [[start]], {start}
+    for path in paths:
+        if goal in edges[path[-1]]:
+            return [*path, goal]
+        paths += [[*path, node] for node in edges[path[-1]] if node not in reached]
+        reached.update(edges[path[-1]])
+    return None
+
+
 def _arcs(links: DataFrame) -> DataFrame:
     """Each link in both directions. A node's arcs are divided into slices, so that a hub's are in many tasks."""
     slices = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -82,42 +153,78 @@ def _arcs(links: DataFrame) -> DataFrame:
     return ends.selectExpr(both_ways).distinct().selectExpr("*", f"int(pmod(xxhash64(neighbour), {slices})) AS slice")
 
 
-def _starting_shards(rows: DataFrame, arcs: DataFrame, shard_count: int, row_count: int, work: Workspace) -> DataFrame:
-    """``node, size, slices, shard`` of the linked documents, lined up by lowest neighbour and cut into equal parts."""
-    around = F.expr("xxhash64(least(node, min(neighbour))) AS lot"), F.expr("collect_set(slice) AS slices")
-    sizes = rows.groupBy("node").agg(F.sum("size").alias("size"))
-    nodes, measured = work.save_measured(sizes.join(arcs.groupBy("node").agg(*around), "node"), total=F.sum("size"))
-    # All nodes around a hub have the same lot, so they are divided among cells of a second level.
-    cells = [hashed_cell(F.col("lot"), row_count), F.struct("lot", hashed_cell(F.xxhash64("node"), row_count))]
+def _starting_shards(
+    rows: DataFrame, arcs: DataFrame, shard_count: int, seeding_steps: int, row_count: int, work: Workspace
+) -> DataFrame:
+    """``node, size, slices, shard`` of the linked documents, lined up by label and cut into equal parts.
+
+    A node's label starts as its lowest neighbour. A step gives it the commonest label around it, the lowest of a tie.
+    """
+    around = F.expr("least(node, min(neighbour)) AS label"), F.expr("collect_set(slice) AS slices")
+    nodes = rows.groupBy("node").agg(F.sum("size").alias("size")).join(arcs.groupBy("node").agg(*around), "node")
+    nodes, measured = work.save_measured(nodes, total=F.sum("size"))
+    for _ in range(seeding_steps):
+        heard = _to_neighbours(nodes, arcs, "label").unionByName(nodes.select("node", "label"))
+        votes = heard.groupBy("node", "label").count()
+        commonest = votes.groupBy("node").agg(F.expr("min(struct(-count, label)).label AS label"))
+        relabelled = nodes.withColumnRenamed("label", "earlier").join(commonest, "node")
+        nodes, changes = work.save_measured(relabelled, count=F.expr("count_if(label != earlier)"))
+        nodes = nodes.drop("earlier")
+        if not changes["count"]:
+            break
+    # A label may have most of the nodes, so they are divided among cells of a second level.
+    cells = [hashed_cell(F.xxhash64("label"), row_count), F.struct("label", hashed_cell(F.xxhash64("node"), row_count))]
     lined_up = with_prefix_sum(nodes, F.col("size"), F.lit(0), cells, ["node"])
     shares = [(measured["total"] or 0) / shard_count] * shard_count
     return lined_up.select("node", "size", "slices", _shard_at(shares).alias("shard"))
 
 
-def _propagate(
-    nodes: DataFrame, arcs: DataFrame, room: Sequence[int], row_count: int, work: Workspace
-) -> DataFrame | None:
-    """The nodes after one step, or None if none can gain by moving to a shard that has room for it."""
-    quota = F.from_json(F.lit(str(list(room))), "array<bigint>")[F.col("target")]
+def _queue(nodes: DataFrame, arcs: DataFrame, row_count: int, work: Workspace) -> tuple[DataFrame | None, int]:
+    """The wishes to move, if any, each with the size ``before`` it on the same way; and the number of cut links."""
     votes = _to_neighbours(nodes, arcs, "shard AS target").groupBy("node", "target").count()
-    open_vote = F.when((F.col("target") != F.col("shard")) & (F.col("size") <= quota), F.struct("count", "target"))
-    tallies = F.max(open_vote).alias("best"), F.expr("sum(if(target = shard, count, 0)) AS at_home")
-    wishes = votes.join(nodes, "node").groupBy(nodes.columns).agg(*tallies)
-    wishes = wishes.selectExpr("node", "size", "slices", "best.target", "best.count - at_home AS gain")
-    wishes, wish_count = work.save_counted(wishes.where("gain > 0"))
-    if not wish_count:
-        return None
+    tallies = (
+        "max(if(target != shard, struct(count, target), NULL)) AS best",
+        "sum(if(target = shard, count, 0)) AS at_home",
+        "sum(if(target != shard, count, 0)) AS abroad",
+    )
+    wishes = votes.join(nodes, "node").groupBy(nodes.columns).agg(*map(F.expr, tallies)).where("abroad > 0")
+    wishes = wishes.selectExpr(*nodes.columns, "abroad", "best.target", "best.count - at_home AS gain")
+    wishes, measured = work.save_measured(wishes, best_gain=F.max("gain"), cut_ends=F.sum("abroad"))
+    wishes, cut = wishes.where("gain > 0"), (measured["cut_ends"] or 0) // 2
+    if (measured["best_gain"] or 0) <= 0:
+        return None, cut
 
     # Of two neighbours that wish for different shards, only the one with more to gain moves, or they might just swap.
     claim = "struct(gain, xxhash64(node) AS lot)"
     heard = _to_neighbours(wishes, arcs, "target AS rival_target", f"{claim} AS claim")
     rivals = heard.groupBy(F.col("node").alias("contested"), "rival_target").agg(F.max("claim").alias("rival_claim"))
     is_outdone = F.expr(f"node = contested AND target != rival_target AND {claim} < rival_claim")
-    allowed = work.save(wishes.join(rivals, is_outdone, "left_anti"))
+    allowed = work.save(wishes.join(rivals, is_outdone, "left_anti").select("node", "size", "shard", "target", "gain"))
     by_gain = [-F.floor(F.log2("gain")), hashed_cell(F.xxhash64("node"), row_count)]
-    queued = with_prefix_sum(allowed, F.col("size"), F.col("target"), by_gain, ["node"])
-    admitted = queued.where(F.col("before") + F.col("size") <= quota).select("node", "target")
-    return nodes.join(admitted, "node", "left").selectExpr("node", "size", "slices", "coalesce(target, shard) AS shard")
+    return work.save(with_prefix_sum(allowed, F.col("size"), F.struct("shard", "target"), by_gain, ["node"])), cut
+
+
+def _admit(queue: DataFrame, loads: Sequence[int], limits: _Limits) -> tuple[DataFrame | None, Sequence[int], int]:
+    """The moves that the quotas allow, the loads after them, and how many cut links they save at least.
+
+    Whole documents seldom fill a quota. If a shard then gets more than it sends, or less, the quotas are set anew from
+    what was admitted.
+    """
+    moves, (lowest, highest, margin) = queue, limits
+    for attempt in count():
+        totals = moves.groupBy("shard", "target").sum("size", "gain").collect()
+        flows, after = {(shard, target): size for shard, target, size, _ in totals}, list(loads)
+        for (shard, target), size in flows.items():
+            after[shard] -= size
+            after[target] += size
+        if all(min(lowest, old) <= new <= max(highest, old) for old, new in zip(loads, after)):
+            return moves, after, sum(gain for *_, gain in totals)
+        wished = flows if attempt < _FULL_TRIES else {pair: size // 2 for pair, size in flows.items() if size > 1}
+        if not (granted := pair_quotas(wished, loads, lowest + margin, highest - margin)):
+            return None, loads, 0
+        quotas = [(*pair, size) for pair, size in granted.items()]
+        quotas = F.broadcast(literal_table(queue.sparkSession, quotas, "shard int, target int, quota bigint"))
+        moves = queue.join(quotas, ["shard", "target"]).where("before + size <= quota")
 
 
 def _to_neighbours(nodes: DataFrame, arcs: DataFrame, *message: str) -> DataFrame:

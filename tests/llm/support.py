@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyhouse.sources.tables import literal_table
 
@@ -56,6 +57,15 @@ def classes_of(nodes: Iterable[int], links: list[tuple[int, int]]) -> dict[int,
     return {node: (lowest[node], sum(node in link for link in links)) for node in lowest}
 
 
+def spark_hash(*values: int | bytes) -> int:
+    """Spark's ``xxhash64`` of 64-bit numbers and of other values given as their bytes."""
+    hashed = 42
+    for value in values:
+        content = value if isinstance(value, bytes) else value.to_bytes(8, "little", signed=True)
+        hashed = xxh64_intdigest(content, hashed)
+    return hashed - 2**64 * (hashed >= 2**63)
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -1,13 +1,15 @@
 import random
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import prefix_sums, sharding
 from tallyhouse.llm.queries import balanced_shards
-from tallyhouse.llm.sharding import assign_shards, group_links
+from tallyhouse.llm.sharding import assign_shards, group_links, pair_quotas
 from tallyhouse.sources.tables import literal_table
-from tests.llm.support import documents, runs_python, with_clashing_columns
+from tests.llm.support import documents, runs_python, spark_hash, with_clashing_columns
 from tests.support import rows
 
 LINKS = "src bigint, dst bigint"
@@ -19,15 +21,21 @@ def assert_even_and_gapless(placed, shard_count, slack):
         loads[row.shard] += row.size
         slots[row.shard].append(row.slot)
     assert set(loads) <= set(range(shard_count))
-    assert max(loads.values()) <= (1 + slack) * loads.total() / shard_count + max(row.size for row in placed)
+    mean, largest = loads.total() / shard_count, max(row.size for row in placed)
+    assert max(loads.values()) <= (1 + slack) * mean + largest
+    assert min(map(loads.__getitem__, range(shard_count))) >= (1 - slack) * mean - largest
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
 def test_sample_corpus(spark, data_dir, sample_texts):
     result = balanced_shards(spark, data_dir)
     placed, shards_of = result.collect(), defaultdict(set)
-    assert sorted((row.doc_id, row.size) for row in placed) == [
-        (doc_id, len(text.encode()) + 1) for doc_id, text in sorted(sample_texts.items())
+    assert result.schema.simpleString() == (
+        "struct<doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int>"
+    )
+    assert sorted((*row[:4], row.grown_shard) for row in placed) == [
+        (doc_id, len(text.encode()) + 1, crc32(text.encode()), "bytes", None)
+        for doc_id, text in sorted(sample_texts.items())
     ]
     for row in placed:
         shards_of[sample_texts[row.doc_id]].add(row.shard)
@@ -44,13 +52,86 @@ def test_propagation_cuts_fewer_links_within_its_quotas(spark):
     docs, links = documents(spark, [(number, "text") for number in range(240)]), literal_table(spark, pairs, LINKS)
     cuts = []
     for steps in (0, 1, 6):
-        placed = assign_shards(docs, links, 4, slack=0.15, max_steps=steps).collect()
+        placed = assign_shards(docs, links, 4, slack=0.15, seeding_steps=0, max_steps=steps).collect()
         assert_even_and_gapless(placed, 4, slack=0.15)
         shard = {row.doc_id: row.shard for row in placed}
         cuts.append(sum(shard[a] != shard[b] for a, b in pairs))
     assert cuts[0] > cuts[1] > cuts[2] and cuts[2] < cuts[0] / 2
 
 
+def communities(count, size, seed):
+    """Links within communities of equal size, whose members have scattered ids."""
+    generator = random.Random(seed)
+    ids = generator.sample(range(count * size), count * size)
+    pairs = ((place, place - place % size + generator.randrange(size)) for place in range(len(ids)) for _ in range(6))
+    return sorted({tuple(sorted((ids[a], ids[b]))) for a, b in pairs if a != b})
+
+
+def step_by_hand(shard_of, pairs, lowest, highest):
+    """One step of the propagation among four shards, for documents of size 1."""
+    neighbours, wishes, queues = defaultdict(list), {}, defaultdict(list)
+    for a, b in pairs + [pair[::-1] for pair in pairs]:
+        neighbours[a].append(b)
+    for node, around in neighbours.items():
+        votes = Counter(map(shard_of.get, around))
+        at_home = votes.pop(shard_of[node], 0)
+        best, target = max((pair[::-1] for pair in votes.items()), default=(0, None))
+        if best > at_home:
+            wishes[node] = best - at_home, spark_hash(node), target
+    for node in sorted(wishes, key=lambda node: (-wishes[node][0].bit_length(), spark_hash(node) % 128, node)):
+        rivals = [wishes[other] for other in neighbours[node] if other in wishes]
+        if not any(rival > wishes[node] and rival[2] != wishes[node][2] for rival in rivals):
+            queues[shard_of[node], wishes[node][2]].append(node)
+
+    def loads_of(shards):
+        return [list(shards.values()).count(shard) for shard in range(4)]
+
+    while True:
+        moved = shard_of | {node: target for (_, target), queue in queues.items() for node in queue}
+        if all(lowest <= load <= highest for load in loads_of(moved)):
+            return moved
+        wished = {pair: len(queue) for pair, queue in queues.items()}
+        quotas = pair_quotas(wished, loads_of(shard_of), lowest, highest)
+        queues = {pair: queues[pair][:quota] for pair, quota in quotas.items()}
+
+
+def test_each_step_equals_a_plain_propagation(spark, monkeypatch, caplog):
+    def noting(nodes, *arguments):
+        states.append(dict(rows(nodes, "node", "shard")))
+        return queue(nodes, *arguments)
+
+    states, queue, pairs = [], sharding._queue, communities(8, 50, seed=1)
+    monkeypatch.setattr(sharding, "_queue", noting)
+    docs, links = documents(spark, [(number, "") for number in range(400)]), literal_table(spark, pairs, LINKS)
+    states.append(dict(rows(assign_shards(docs, links, 4, seeding_steps=0, max_steps=3), "doc_id", "shard")))
+    assert states[1:] == [step_by_hand(state, pairs, 99, 101) for state in states[:-1]]
+    # The slack alone would let each shard take in one document.
+    assert sum(states[0][node] != states[1][node] for node in range(400)) > 12
+    assert "had not settled after 3 steps" in caplog.text
+
+
+def test_separate_communities_are_hardly_cut_at_the_default_slack(spark, caplog):
+    pairs, docs = communities(48, 100, seed=2), documents(spark, [(n, "x" * (n % 7)) for n in range(4800)])
+    placed = assign_shards(docs, literal_table(spark, pairs, LINKS), 16).collect()
+    shard = {row.doc_id: row.shard for row in placed}
+    assert sum(shard[a] != shard[b] for a, b in pairs) < len(pairs) / 10 and "not settled" not in caplog.text
+    assert_even_and_gapless(placed, 16, slack=0.01)
+
+
+def test_quotas_grant_swaps_and_cycles_without_any_slack():
+    wished = {(0, 1): 9, (1, 0): 4, (1, 2): 3, (2, 0): 7, (3, 0): 5}
+    assert pair_quotas(wished, [50] * 4, 50, 50) == {(0, 1): 7, (1, 0): 4, (1, 2): 3, (2, 0): 3}
+    assert pair_quotas({(3, 0): 5}, [50, 50, 49, 51], 48, 52) == {(3, 0): 2}
+
+
+def test_a_flood_of_null_ids_is_spread_and_still_gets_even_shards(spark, monkeypatch, most_rows_with_one_lot):
+    monkeypatch.setattr(prefix_sums, "ROWS_PER_CELL", 100)
+    docs = documents(spark, [(None, "same")] * 1000 + [(number, "text") for number in range(600)])
+    placed = assign_shards(docs, literal_table(spark, [], LINKS), 8).collect()
+    assert_even_and_gapless(placed, 8, slack=0)
+    assert len(placed) == 1600 and most_rows_with_one_lot() == 1
+
+
 def test_a_group_too_large_for_a_shard_is_split(spark, as_if_large):
     docs = documents(spark, [(number, "copy" if number % 3 == 0 else f"{number:04}") for number in range(600)])
     placed = assign_shards(docs, group_links(docs, F.col("text")), 8).collect()
