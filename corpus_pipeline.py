@@ -16,26 +16,37 @@ from tallyhouse.sources.workspace import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do. Each row is judged alone."""
+    """Drop the documents that break a quality rule, as null and empty texts do.
+
+    Each row is judged alone, repeats too, and by its whole text however long that is.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of texts that share 80% of their five-word shingles, and repeated rows once.
 
-    Rows without an id or without words belong to no group, and stay.
+    Rows without an id or without words belong to no group, and stay. Very long texts are compared whole. Of rows with
+    one id, the greatest text stays, and if the texts tie too, the row whose other columns come first.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row not at all, once or twice, to bring the sources to their weights. Null is a source of its own."""
+    """Take each row not at all, once or twice, to bring the sources to their weights.
+
+    Null is a source of its own, a null or empty text has no size, and repeated rows are documents like any other. A
+    very long text is taken whole or not at all.
+    """
     weights = repeating_weights(docs, queries.SOURCE_WEIGHTS)
     return mix_sources(docs, weights, queries.MIX_BUDGET_SHARE, queries.MIX_MAX_REPEATS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode every row, repeats included, and report its token count and digests. A null text is empty."""
+    """Encode and decode every row, repeats included, and report its token count and digests.
+
+    A null text is empty, and a very long one is encoded whole.
+    """
     return queries.token_digests(docs, tokenizer_file(queries.WORD_TOKENIZER))
 
 

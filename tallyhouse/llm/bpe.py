@@ -50,8 +50,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, *, and_decode: bool = Fal
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, ids, decoded``: each list of ``ids`` as the library decodes it, special tokens included.
 
-    Odd input: a null or empty list gives an empty text. Ids that are null or not in the vocabulary are skipped. Other
-    columns are ignored.
+    Odd input: a null or empty list gives an empty text. Ids that are null or not in the vocabulary are skipped, and
+    lists of any length are decoded whole. Each row is decoded alone, so rows may repeat and ``doc_id`` may be null.
+    Other columns are ignored. No rows give no rows.
     """
     tokenizer = broadcast_tokenizer(encoded.sparkSession, tokenizer_path)
     _require_supported(json.loads(tokenizer.value))

@@ -121,12 +121,13 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, unchanged, the row with the lowest id of each component of :func:`jaccard_join`.
 
-    Of rows that repeat an id, the one with the greatest text stands for all. Rows without an id or without words are
-    linked to nothing, and stay.
+    Of rows that repeat an id, the one with the greatest text stands for all. If the texts tie too, it is the one whose
+    other columns come first as JSON. Rows without an id or without words are linked to nothing, and stay.
     """
     rows = packed(docs, doc_id=F.col("doc_id").cast("bigint"))
     named = rows.where("doc_id IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
+    others = F.to_json(F.col("row").dropFields("text"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text"), others))
     named = named.withColumn("place", place).where("place = 1")
     leaders = jaccard_join(docs, shingle_words, threshold, count_links=False).where("doc_id = component_id")
     kept = named.join(leaders.select("doc_id").distinct(), "doc_id", "left_semi")

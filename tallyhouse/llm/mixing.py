@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.prefix_sums import hashed_cell, with_prefix_sum
+from tallyhouse.llm.prefix_sums import hashed_cell, with_lots, with_prefix_sum
 from tallyhouse.llm.rows import packed, unpacked
 from tallyhouse.llm.words import WORD_PATTERN
 from tallyhouse.operators.ranking import SortedTable, SumOf, numbered
@@ -46,14 +46,16 @@ def plan_mixture(
     by size, so what is taken misses the target by about one document at most. The same rows and seed give the same mix.
 
     Odd input: a null source is a source of its own, and a null text or size counts as 0. A source without size or
-    positive weight is not taken. Rows with null or repeated ids are documents like any other. Other columns are kept,
-    unless a result has their name. No rows give no rows.
+    positive weight is not taken. Rows with null or repeated ids are documents like any other, and a flood of them is
+    spread over tasks. Rows that tie in source, size and id get a fixed number of copies between them, but which of them
+    gets one more than the others is open. Other columns are kept, unless a result has their name. No rows give no rows.
     """
     if budget_share < 0 or max_repeats <= 0:
         raise ValueError("budget_share must not be negative and max_repeats must be positive")
     size = word_count(F.col("text")) if size is None else F.coalesce(size.cast("bigint"), F.lit(0))
-    rows = packed(docs, source=F.col("source").cast("string"), size=size, lot=F.xxhash64(F.lit(seed), "doc_id"))
     work = Workspace(docs.sparkSession)
+    rows = packed(docs, source=F.col("source").cast("string"), size=size)
+    rows = with_lots(rows, F.xxhash64(F.lit(seed), "row.doc_id"), work)
     targets, row_count = _targets(rows, weights, budget_share, max_repeats, work)
 
     size_class = F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING)

@@ -68,9 +68,12 @@ def assess_quality(
 ) -> DataFrame:
     """Add the counts of ``text`` that ``MEASURES`` names, the ``failed_rules`` by measure, and the verdict ``kept``.
 
-    Nothing is shuffled and no Python runs. Odd input: a null text has no words, like an empty one, and all its counts
-    are 0. Texts of any length are read whole. Each row is judged alone, so ids may be null or repeated. Other columns
-    are kept, unless a result has their name. No rows give no rows.
+    The default ``stop_words`` are English, French, German and Spanish, so the rule on their share rejects most text in
+    any other language. Pass that language's words, or leave the rule out. Nothing is shuffled and no Python runs.
+
+    Odd input: a null text has no words, like an empty one, and all its counts are 0. Texts of any length are read
+    whole. Each row is judged alone, so ids may be null or repeated. Other columns are kept, unless a result has their
+    name. No rows give no rows.
     """
     counted = _with_counts(packed(docs), stop_words)
     broken = (F.when(~F.expr(MEASURES[rule.measure]).between(rule.low, rule.high), rule.measure) for rule in rules)

@@ -44,6 +44,8 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("has_id", "?")])
 _BLOCK = "part bigint, offset bigint, codes_at bigint, n_tokens bigint"
 # Positions find their blocks by an equi-join on stretches of this many tokens.
 _TOKENS_PER_STRETCH = 2**18
+# Spark collects a sample of the range keys, so they have to be short. The order within a range is by whole texts.
+_RANGE_KEY_CHARACTERS = 64
 
 
 def write_token_files(
@@ -78,8 +80,9 @@ def write_token_files(
                 file.write(dac.encode(tokens))
         yield pa.RecordBatch.from_pylist(blocks)
 
-    by_id = F.asc_nulls_last("doc_id")
-    in_order = id_and_text(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    # Ranges can also be cut between the texts of one id, so that a flood of null or repeated ids is shared out.
+    by_id, by_opening = F.asc_nulls_last("doc_id"), F.left("text", F.lit(_RANGE_KEY_CHARACTERS))
+    in_order = id_and_text(docs).repartitionByRange(by_id, by_opening).sortWithinPartitions(by_id, "text")
     with Workspace(spark) as work:
         written = work.save(map_batches(in_order, write, _BLOCK))
         placed = with_prefix_sum(written, F.col("n_tokens"), F.lit(0), [F.col("part")], ["offset"])

@@ -46,7 +46,7 @@ class EditCosts:
 
     @cached_property
     def _options(self) -> dict[tuple[int, int, int], tuple[int, str]]:
-        """By terminal, entry and exit: the least cost and label. A label is some insertions and then the turn's edit."""
+        """By terminal, entry and exit: the least cost and label. A label is any insertions, then the turn's edit."""
         options = dict.fromkeys(np.ndindex(END + 1, len(_NEXT_STATE), len(_NEXT_STATE)), (IMPOSSIBLE, ""))
         for terminal, entry in np.ndindex(END + 1, len(_NEXT_STATE)):
             state = entry

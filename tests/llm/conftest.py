@@ -1,9 +1,10 @@
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.llm import mixing, prefix_sums, sharding
 from tests.support import settings
 
 
@@ -18,3 +19,17 @@ def tiny_batches(spark: SparkSession) -> Iterator[None]:
     """Hands rows to Python three at a time, so that groups of rows straddle batches."""
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         yield
+
+
+@pytest.fixture
+def most_rows_with_one_lot(monkeypatch: pytest.MonkeyPatch) -> Callable[[], int]:
+    """Tells how many rows the latest mixing or sharding could not part, and so had to give to one task."""
+
+    def noting(*arguments):
+        dealt.append(prefix_sums.with_lots(*arguments))
+        return dealt[-1]
+
+    dealt = []
+    for operator in (mixing, sharding):
+        monkeypatch.setattr(operator, "with_lots", noting)
+    return lambda: dealt[-1].groupBy("lot").count().groupBy().max("count").first()[0]

@@ -100,3 +100,10 @@ def test_odd_rows(spark):
 def test_templates_that_cannot_be_escaped_are_refused(separator):
     with pytest.raises(ValueError):
         ChatTemplate(separator=separator)
+
+
+def test_a_text_with_the_escape_and_both_control_strings_is_read_back(spark):
+    text = "\\### Assistant: </turn> ok"
+    given = [(-7, 0, "user", text), (-7, 1, "assistant", text)]
+    summary = summarise_formatted(format_conversations(literal_table(spark, given, TURNS)))
+    assert rows(summary.drop("formatted_chars")) == digests_by_hand(given)

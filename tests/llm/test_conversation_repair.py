@@ -153,7 +153,8 @@ def test_odd_rows(spark):
     given += [(3, 0, "user", "é" * 1_000_000 + end) for end in (".", ".", "!")]
     turns = with_clashing_columns(literal_table(spark, given, TURNS), "key", "part", "weight", "turns")
     expected = literal_table(spark, [(None,), (1,), (9,), (9,)], "conv_id int")
-    assert rows(summarise_repairs(repair_conversations(turns), expected)) == in_order(summaries(given, expected_ids=[9]))
+    found = summarise_repairs(repair_conversations(turns), expected)
+    assert rows(found) == in_order(summaries(given, expected_ids=[9]))
     assert rows(summarise_repairs(repair_conversations(turns.limit(0)))) == []
     with pytest.raises(ValueError):
         EditCosts(insert=0)

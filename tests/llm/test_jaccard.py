@@ -156,3 +156,8 @@ def test_a_much_repeated_row_enters_its_band_once(spark, monkeypatch):
 @pytest.mark.parametrize("given", [[], [(1, None)]])
 def test_no_rows_or_no_words(spark, given):
     assert rows(jaccard_join(documents(spark, given))) == [(1, 0, 1, 0)] * len(given)
+
+
+def test_rows_that_tie_in_id_and_text_are_told_apart_by_their_other_columns(spark):
+    docs = documents(spark, [(1, "the same", source) for source in ("news", "books", "web")], "source string")
+    assert rows(drop_near_duplicates(docs.repartition(3))) == [(1, "the same", "books")]

@@ -1,13 +1,16 @@
+import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import prefix_sums
 from tallyhouse.llm.mixing import mix_sources, plan_mixture, repeating_weights
 from tallyhouse.llm.prefix_sums import with_prefix_sum
 from tallyhouse.llm.queries import source_mixture
 from tallyhouse.sources.tables import literal_table
-from tests.llm.support import documents, runs_python, with_clashing_columns, words_of
+from tests.llm.support import documents, runs_python, spark_hash, with_clashing_columns, words_of
 from tests.support import rows
 
 
@@ -54,6 +57,27 @@ def test_capped_sources_pass_their_excess_on(spark):
     assert not runs_python(plan)
 
 
+def test_copies_equal_a_walk_along_each_source(spark, as_if_large):
+    sizes = {"a": [n * n % 83 for n in range(150)], "b": [n % 11 + 40 for n in range(90)], "c": [7] * 20}
+    docs, by_source, seed = corpus(spark, sizes), {"a": 3, "b": 1, "c": 2}, (5).to_bytes(4, "little")
+    totals, expected = {source: sum(of_source) for source, of_source in sizes.items()}, {}
+    for source, target in reshared(totals, by_source, Fraction(3, 2) * sum(totals.values())).items():
+        members = [(n, len(text) // 2, spark_hash(seed, n)) for n, text, of in rows(docs) if of == source]
+        members.sort(key=lambda member: (int(math.log2(member[1] + 1) * 32), member[2] % 128, *member[1:]))
+        reached = Fraction(spark_hash(seed, source.encode()) % 10**9, 10**9)
+        for doc_id, _, _ in members:
+            expected[doc_id] = math.floor(reached + Fraction(target, totals[source])) - math.floor(reached)
+            reached += Fraction(target, totals[source])
+    plan = plan_mixture(docs, weights(spark, **by_source), budget_share=1.5, seed=5)
+    assert dict(rows(plan, "doc_id", "copies")) == expected and set(expected.values()) == {0, 1, 2}
+
+
+def test_a_flood_of_null_ids_is_spread_and_still_meets_its_target(spark, monkeypatch, most_rows_with_one_lot):
+    monkeypatch.setattr(prefix_sums, "ROWS_PER_CELL", 100)
+    plan = plan_mixture(documents(spark, [(None, "a b", "web")] * 1000, "source string"), weights(spark, web=1), 1.5)
+    assert rows(plan.groupBy("copies").count()) == [(1, 500), (2, 500)] and most_rows_with_one_lot() == 1
+
+
 def test_sample_corpus_meets_its_targets(spark, data_dir, sample_texts):
     by_source = defaultdict(list)
     for row in source_mixture(spark, data_dir).collect():

@@ -79,6 +79,13 @@ def test_odd_rows_over_many_files_and_blocks(spark, tmp_path, as_if_large):
     assert rows(tokens_at(positions, folder)) == [(place, tokens[place]) for place in wanted]
 
 
+def test_a_flood_of_null_ids_is_written_by_several_tasks_in_the_order_of_its_texts(spark, tmp_path, as_if_large):
+    texts = [" ".join(prose(number, 20)) for number in range(300)]
+    write_token_files(documents(spark, [(None, text) for text in texts]), tmp_path, tokenizer_file(BYTE_TOKENIZER), 2)
+    found = [np.frombuffer(ids, "<u4").tolist() for _, ids in rows(read_token_files(spark, tmp_path), "start", "ids")]
+    assert found == by_the_library(sorted(texts))[0] and len(list(tmp_path.glob("*.dac"))) == 8
+
+
 def test_no_rows_and_no_overwriting(spark, tmp_path):
     write_token_files(documents(spark, []), tmp_path, tokenizer_file(BYTE_TOKENIZER), end_id=2)
     assert rows(read_token_files(spark, tmp_path)) == []
