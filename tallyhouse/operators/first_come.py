@@ -1,25 +1,58 @@
 """Settles claims in order of arrival, where a claimant gets all of its keys or none."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import kernels
-from tallyhouse.operators.graph.components import connected_components
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.ranking import MAX_TOP_ROWS
+from tallyhouse.operators.skew import spread_join, with_group_totals
 from tallyhouse.sources.workspace import Workspace
 
+CLAIMS_PER_TASK = MAX_TOP_ROWS
+
 
 def losing_claimants(claims: DataFrame, work: Workspace) -> DataFrame:
     """Each ``claimant``, a number, that wants a ``key`` which a lower claimant has *won*.
 
-    One verdict can depend on a chain of others, but not on how many keys two claimants share. So the claims are first
-    reduced to the distinct sets of rivals. Each connected group of those is then settled by itself, in one pass however
-    long its chains are.
+    This is greedy matching in parallel rounds (Blelloch, Fineman and Shun, 2012): whoever is first on all its keys
+    wins, and its rivals lose and withdraw. A round settles any number of rivals for one key, but only one link of a
+    chain. So where a round leaves most claims open, or few, one task goes through the earliest of them in order.
+    """
+    losers, count_before_round = [claims.select("claimant").limit(0)], None
+    claims = work.save(claims.select("claimant", "key").distinct())
+    while True:
+        claims, count = work.save_counted(_contested(claims))
+        if not count:
+            break
+        is_for_a_task = count_before_round and (count <= CLAIMS_PER_TASK or 2 * count > count_before_round)
+        losers.append(work.save(_losers_among_earliest(claims) if is_for_a_task else _rivals_of_winners(claims)))
+        if is_for_a_task and count <= CLAIMS_PER_TASK:
+            break
+        claims = work.save(spread_join(claims.drop("first"), losers[-1], "claimant", "key", "left_anti"))
+        count_before_round = None if is_for_a_task else count
+    return reduce(DataFrame.union, losers)
+
+
+def _contested(claims: DataFrame) -> DataFrame:
+    """The claims on keys that others want too, with the ``first`` claimant of each.
+
+    Keys with the same rivals decide the same, so they become one key, named by a 128-bit digest of those rivals.
     """
-    per_key = claims.groupBy("key").agg(F.sort_array(F.collect_set("claimant")).alias("rivals"))
-    contests, contest_count = work.save_counted(per_key.select("rivals").where("size(rivals) > 1").distinct())
-    if not contest_count:
-        return claims.select("claimant").limit(0)
-    groups = connected_components(contests.selectExpr("rivals[0] AS src", "explode(rivals) AS dst"), work)
-    grouped = salted_join(contests.selectExpr("rivals", "rivals[0] AS node"), groups, "node", spread_by="rivals")
-    return work.save(grouped.groupBy("label").applyInArrow(kernels.settle_contests, "claimant bigint"))
+    halves = {f"half{seed}": f"sum(cast(xxhash64({seed}, claimant) AS decimal(28)))" for seed in range(2)}
+    marked = with_group_totals(claims, ["key"], "claimant", first="min(claimant)", rivals="sum(1)", **halves)
+    return marked.where("rivals > 1").selectExpr("claimant", "half0 || ' ' || half1 AS key", "first").distinct()
+
+
+def _rivals_of_winners(claims: DataFrame) -> DataFrame:
+    standings = claims.groupBy("claimant").agg(F.expr("every(claimant = first) AS wins"))
+    winners = standings.where("wins").selectExpr("claimant AS first")
+    beaten = spread_join(claims.where("claimant != first"), winners, "first", "claimant", "left_semi")
+    return beaten.select("claimant").distinct()
+
+
+def _losers_among_earliest(claims: DataFrame) -> DataFrame:
+    """No verdict depends on a later claim, so these are final."""
+    earliest = claims.orderBy("claimant").limit(CLAIMS_PER_TASK).repartition(1).sortWithinPartitions("claimant")
+    return earliest.mapInArrow(kernels.settle_claims, "claimant bigint")

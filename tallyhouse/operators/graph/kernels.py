@@ -4,6 +4,8 @@ import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -85,19 +87,16 @@ def label_cycles(edges: pa.Table) -> pa.Table:
     return _table(node=labels, label=labels.values())
 
 
-def settle_contests(contests: pa.Table) -> pa.Table:
-    """The claimants who lose. Each list of ``rivals`` has at most one winner, and lower numbers come first."""
-    entered = defaultdict(list)
-    for contest, rivals in enumerate(contests["rivals"].to_pylist()):
-        for claimant in rivals:
-            entered[claimant].append(contest)
-    decided, losers = set(), []
-    for claimant in sorted(entered):
-        if decided.isdisjoint(entered[claimant]):
-            decided.update(entered[claimant])
+def settle_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The claimants who find one of their keys taken, from rows of ``claimant, key`` in the order of claimants."""
+    claims = (claim for batch in batches for claim in zip(batch["claimant"].to_pylist(), batch["key"].to_pylist()))
+    taken, losers = set(), []
+    for claimant, own in groupby(claims, itemgetter(0)):
+        if taken.isdisjoint(keys := [key for _, key in own]):
+            taken.update(keys)
         else:
             losers.append(claimant)
-    return _table(claimant=losers)
+    yield from _table(claimant=losers).to_batches()
 
 
 def _table(**columns) -> pa.Table:
