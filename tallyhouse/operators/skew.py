@@ -5,14 +5,17 @@ can overlook them, so joins of such rows are salted here instead.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.workspace import Workspace
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CODE_LIST_ROWS = 10_000
+MAX_CODE_LIST_BYTES = 2**13
 
 
 def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
@@ -21,7 +24,13 @@ def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
 
 
 def is_code_list(table: DataFrame) -> bool:
-    """Whether a table is as short as a list of codes should be. One task finds out, and stops reading at the limit."""
+    """Whether a table is as short as a list of codes should be.
+
+    Usually the size of its one file tells. Otherwise one task finds out, and stops reading at the limit.
+    """
+    files = table.inputFiles()
+    if len(files) == 1 and SharedPath(table.sparkSession, unquote(files[0])).size() <= MAX_CODE_LIST_BYTES:
+        return True
     return len(table.select(F.lit(0)).coalesce(1).take(MAX_CODE_LIST_ROWS + 1)) <= MAX_CODE_LIST_ROWS
 
 
