@@ -6,14 +6,20 @@ are left to compete for ids are called *contenders*. Each has its own ``position
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import MAX_ID_LENGTH, ErrorType, Outcome
+from tallyhouse.functions.membership import is_in_sql
 from tallyhouse.operators.parties import KnownUsers
 from tallyhouse.operators.prefilter import IdBatch
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.validation import describe_faults
+from tallyhouse.session import in_parallel
+from tallyhouse.sources.ledger import Ledger
+from tallyhouse.sources.stored_ids import ID_STEM, session_for_bucket_joins
 from tallyhouse.sources.workspace import Workspace
 
 # The position of a stored transaction: ahead of every record.
@@ -42,20 +48,54 @@ def contenders(screened: IdBatch) -> DataFrame:
     return screened.rows.where("refusal IS NULL")
 
 
-def contested_ids(screened: IdBatch, stored: DataFrame, work: Workspace, arrival: Sequence[str] = ()) -> DataFrame:
-    """The ids with more than one claim, and as ``owner`` the position of the first claim.
+def ids_to_check(screened: IdBatch, ledger: Ledger, work: Workspace) -> DataFrame:
+    """As few of the ledger's ids as can be told without reading them, among them all that the batch claims.
+
+    A batch that is too large for a Bloom filter is joined to the bucketed table of ids instead, unless it is larger
+    than that table. Either way, no more stored ids are shuffled than the batch has.
+    """
+    if screened.saturates_filter:
+        ledger.update_id_table()
+    others, bucketed, bucketed_count, _ = ledger.stored_ids()
+    if bucketed is None:
+        return others
+    if screened.saturates_filter and screened.count <= bucketed_count:
+        bucketed = work.save(claimed_ids(screened, ledger))
+    elif screened.stems is not None:
+        bucketed = bucketed.where(is_in_sql("id_stem", screened.stems))
+    return others.union(bucketed.select("transaction_id"))
+
+
+def claimed_ids(screened: IdBatch, ledger: Ledger) -> DataFrame:
+    """The ids in the bucketed table that the batch claims. Only the batch's ids are shuffled, each of them once."""
+    stored = ledger.stored_ids(session_for_bucket_joins(ledger.spark))
+    claims = screened.rows.select("transaction_id").distinct().withColumn("id_stem", F.expr(ID_STEM))
+    claims = claims.repartition(stored.buckets, "id_stem").hint("merge")
+    return stored.bucketed.where(screened.in_ranges()).join(claims, ["id_stem", "transaction_id"], "left_semi")
+
+
+def overlap_with_stored(records: DataFrame, by: Sequence[str], ledger: Ledger, work: Workspace) -> DataFrame:
+    """For each group of records, their number and how many of them have an id that is stored already.
+
+    Meant for backfills of any size: it brings the table of ids up to date and joins it bucket by bucket.
+    """
+    copies = records.groupBy(*by, "transaction_id").count()
+    batch, _ = in_parallel(ledger.spark, partial(IdBatch.saved, copies, work), ledger.update_id_table)
+    taken = work.save(claimed_ids(batch, ledger).selectExpr("transaction_id", "true AS is_stored").distinct())
+    marked = spread_join(batch.rows, taken, "transaction_id", ", ".join(by), "left")
+    totals = "sum(count) AS records", "sum(if(is_stored, count, 0)) AS already_stored"
+    return marked.groupBy(*by).agg(*map(F.expr, totals))
+
 
-    The first is that with the lowest position, unless the columns ``arrival`` give the order.
+def contested_ids(screened: IdBatch, stored: DataFrame, work: Workspace) -> DataFrame:
+    """The ids with more than one claim, and as ``owner`` the position of the first claim.
 
     Only ids and positions are shuffled, copies of one id are combined before the shuffle, and most of the stored
     table never enters it. The result is usually small, which spares the records a shuffle as well.
     """
     held = screened.candidates_in(stored).selectExpr("transaction_id", f"{STORED}L AS position")
-    claims = contenders(screened).select("transaction_id", "position", *arrival)
-    claims = claims.unionByName(held, allowMissingColumns=True)
-    # A stored transaction has no arrival, and nulls come first.
-    first = F.min(F.struct(*arrival, "position"))["position"] if arrival else F.min("position")
-    per_id = claims.groupBy("transaction_id").agg(first.alias("owner"), F.expr("count(*) AS claims"))
+    claims = contenders(screened).select("transaction_id", "position").union(held)
+    per_id = claims.groupBy("transaction_id").agg(F.expr("min(position) AS owner"), F.expr("count(*) AS claims"))
     return work.save(per_id.where("claims > 1").drop("claims"))
 
 

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import MAX_ID_LENGTH
+from tallyhouse.sources.stored_ids import ID_STEM
 from tallyhouse.sources.workspace import Workspace
 
+# A batch with more stems is too scattered to be worth describing to a scan.
+MAX_STEMS = 2048
+# A longer condition would make the scan's generated code too large to be compiled.
+MAX_RANGES = 24
 # Up to this many ids, their 64-bit hashes are broadcast as they are.
 MAX_HASHES = 200_000
 # The Bloom filter never has more 64-bit words than this, which bounds the broadcast whatever the data.
@@ -27,6 +38,7 @@ class IdBatch:
     count: int
     lowest: str | None
     highest: str | None
+    estimated_stems: float = math.inf
 
     @classmethod
     def of(cls, rows: DataFrame) -> IdBatch:
@@ -36,21 +48,44 @@ class IdBatch:
     @classmethod
     def saved(cls, rows: DataFrame, work: Workspace) -> IdBatch:
         """Save rows that are costly to compute, and describe them in the same pass."""
-        saved, measured = work.save_measured(rows, **_measures())
+        stems = F.approx_count_distinct(F.expr(ID_STEM), rsd=0.15)
+        saved, measured = work.save_measured(rows, **_measures(), estimated_stems=stems)
         return cls(saved, **measured)
 
+    @cached_property
+    def stems(self) -> dict[str, tuple[str, str]] | None:
+        """The lowest and highest id of each stem, if the stems are few, as those of rising ids are."""
+        if self.estimated_stems > MAX_STEMS:
+            return None
+        by_stem = self.rows.where("transaction_id IS NOT NULL").groupBy(F.expr(ID_STEM))
+        found = by_stem.agg(F.min("transaction_id"), F.max("transaction_id")).take(2 * MAX_STEMS)
+        return {stem: (low, high) for stem, low, high in found} if len(found) < 2 * MAX_STEMS else None
+
+    @property
+    def saturates_filter(self) -> bool:
+        return self.count > max(MAX_HASHES, MAX_WORDS * _SATURATED_IDS_PER_WORD)
+
+    def in_ranges(self) -> Column:
+        """A condition that all these ids meet, by which Parquet can skip row groups and pages.
+
+        A few old ids among rising ones get ranges of their own. A lone id is also looked up in the Bloom filters.
+        """
+        ranges = _merged(self.stems.values()) if self.stems else [(self.lowest, self.highest)]
+        column = F.col("transaction_id")
+        return reduce(or_, (column == low if low == high else column.between(low, high) for low, high in ranges))
+
     def candidates_in(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of these ids, and a few more. An exact join or grouping must follow.
 
-        ``stored`` is only scanned, and where ids rise with time its older files are skipped altogether. Many ids are
-        condensed into a blocked Bloom filter (Putze, Sanders and Singler, 2007) held as a table: an id sets three bits
-        of one word. A batch that would saturate the filter does without it.
+        ``stored`` is only scanned, and only within :meth:`in_ranges`. Many ids are condensed into a blocked Bloom
+        filter (Putze, Sanders and Singler, 2007) held as a table: an id sets three bits of one word. A batch that would
+        saturate the filter does without it.
         """
-        in_range = stored.where(F.col("transaction_id").between(self.lowest, self.highest))
+        in_range = stored.where(self.in_ranges())
         if self.count <= MAX_HASHES:
             hashes = self.rows.selectExpr(f"{_HASH} AS _hash")
             return in_range.join(F.broadcast(hashes), F.expr(f"{_HASH} = _hash"), "left_semi")
-        if self.count > MAX_WORDS * _SATURATED_IDS_PER_WORD:
+        if self.saturates_filter:
             return in_range
         word = f"shiftrightunsigned({_HASH}, 18) % {min(self.count // _IDS_PER_WORD + 1, MAX_WORDS)}"
         bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({_HASH}, {shift}) & 63))" for shift in (0, 6, 12))
@@ -58,5 +93,18 @@ class IdBatch:
         return in_range.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
+def _merged(ranges: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    """At most ``MAX_RANGES`` ranges that cover the given ones, parted at the widest gaps between the ids' numbers."""
+
+    def gap(before: str, after: str) -> float:
+        are_alike = len(before) == len(after) <= MAX_ID_LENGTH and (before[2:] + after[2:]).isdecimal()
+        return int(after[2:]) - int(before[2:]) if are_alike else math.inf
+
+    ranges = sorted(ranges, key=lambda bounds: (len(bounds[0]), bounds))
+    widest_first = sorted(range(1, len(ranges)), key=lambda place: -gap(ranges[place - 1][1], ranges[place][0]))
+    groups = (ranges[start:end] for start, end in pairwise([0, *sorted(widest_first[: MAX_RANGES - 1]), len(ranges)]))
+    return [(min(low for low, _ in group), max(high for _, high in group)) for group in groups]
+
+
 def _measures() -> dict[str, Column]:
     return {"count": F.count("transaction_id"), "lowest": F.min("transaction_id"), "highest": F.max("transaction_id")}

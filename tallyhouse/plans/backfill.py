@@ -10,11 +10,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.incremental import Increment, catch_up
+from tallyhouse.operators.incremental import Increment, SourceFacts, catch_up
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.refresh import Strategy, build_mart, update_table
-from tallyhouse.plans.warehouse import derive_warehouse, warehouse_transactions
+from tallyhouse.plans.warehouse import derive_warehouse, stored_warehouse, warehouse_transactions
 from tallyhouse.sources.store import WAREHOUSE, Store
+from tallyhouse.sources.workspace import Workspace
 
 DEFAULT_RUN_TIMES = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
 
@@ -22,13 +23,18 @@ DEFAULT_RUN_TIMES = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 3, 1, tzin
 def warehouse_runs(store: Store, run_times: Sequence[datetime]) -> Iterator[Increment]:
     """Extend the warehouse's transactions run by run, tagging each row with the ``run_no`` that took it."""
     table = store.table(WAREHOUSE, "transactions")
-    everything = warehouse_transactions(store["staged_transactions"])
-    for run_no, run_time in enumerate([*run_times, None], start=1):
+    everything, last_run = warehouse_transactions(store["staged_transactions"]), len(run_times) + 1
+    unseen = (f"min(if(first_seen_run > {run_no}, load_id, NULL))" for run_no in range(1, last_run + 1))
+    first_open = F.array(*(F.expr(f"coalesce({lowest}, max(load_id) + 1)") for lowest in unseen))
+    loads = Workspace(store.spark).save(_loads_by_run(store, everything, run_times))
+    load_count, first_open_loads = loads.agg(F.count("*"), first_open).first()
+    for run_no, first_open_load in enumerate(first_open_loads, start=1):
         seen = everything
-        if run_time is not None:
-            started = store["loading_processes"].where(F.col("start_time") < run_time).select("load_id")
-            seen = salted_join(everything, started, "load_id", spread_by="tx_id").select(everything.columns)
-        yield update_table(table, seen.withColumn("run_no", F.lit(run_no)), Strategy.INCREMENTAL)
+        if run_no < last_run:
+            started = loads.where(F.col("first_seen_run") <= run_no)
+            seen = salted_join(everything, started, "load_id", "tx_id", table_rows=load_count).select(seen.columns)
+        known = SourceFacts(first_open_load=first_open_load)
+        yield update_table(table, seen.withColumn("run_no", F.lit(run_no)), Strategy.INCREMENTAL, known=known)
 
 
 def mart_runs(
@@ -36,8 +42,9 @@ def mart_runs(
 ) -> Iterator[Increment]:
     """Follow each warehouse run by a mart build, with the list of currencies as it stood at that run."""
     for _, currencies in zip(warehouse_runs(store, run_times), currencies_by_run, strict=True):
-        transactions = store.table(WAREHOUSE, "transactions").read()
-        warehouse = derive_warehouse(store).replacing(transactions=transactions, currencies=currencies)
+        derived = derive_warehouse(store).replacing(currencies=currencies)
+        master_data = {name: derived[name] for name in derived.keys() - {"transactions"}}
+        warehouse = stored_warehouse(store).replacing(**master_data)
         yield build_mart(store, warehouse, as_of, carried=["run_no"])
 
 
@@ -48,12 +55,19 @@ def recover_late_rows(store: Store, run_times: Sequence[datetime]) -> DataFrame:
     table = store.table(WAREHOUSE, "transactions")
     catch_up(table, warehouse_transactions(store["staged_transactions"]).withColumn("run_no", F.lit(catch_up_run)))
 
-    runs_that_saw = (F.when(F.col("start_time") < time, run_no) for run_no, time in enumerate(run_times, start=1))
+    recovered = table.read().where(F.col("run_no") == catch_up_run)
+    loads, load_count = Workspace(store.spark).save_counted(_loads_by_run(store, recovered, run_times))
+    # As a struct, the null of the rows that were entered by hand is a key like any other, and is salted too.
+    recovered, loads = (rows.withColumn("load", F.struct("load_id")) for rows in (recovered, loads))
     return (
-        table.read()
-        .where(F.col("run_no") == catch_up_run)
-        .join(store["loading_processes"].select("load_id", "start_time"), "load_id", "left")
-        .withColumn("first_seen_run", F.coalesce(*runs_that_saw, F.lit(len(marks))))
+        salted_join(recovered, loads.drop("load_id"), "load", "tx_id", table_rows=load_count)
         .withColumn("high_water_mark", F.timestamp_micros(F.element_at(F.array(*marks), F.col("first_seen_run"))))
         .select("transaction_id", "transaction_datetime", "amount", "load_id", "first_seen_run", "high_water_mark")
     )
+
+
+def _loads_by_run(store: Store, transactions: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
+    """``load_id, first_seen_run`` for each load id of the transactions, listed or not."""
+    loads = transactions.select("load_id").distinct().join(store["loading_processes"], "load_id", "left")
+    runs_that_saw = (F.when(F.col("start_time") < time, run_no) for run_no, time in enumerate(run_times, start=1))
+    return loads.select("load_id", F.coalesce(*runs_that_saw, F.lit(len(run_times) + 1)).alias("first_seen_run"))

@@ -11,7 +11,8 @@ from tallyhouse.operators.ranking import SortedTable
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules, violation_count
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans.intake import Intake
-from tallyhouse.sources.ledger import ERRORS, BatchRequest, PlannedLoad
+from tallyhouse.sources.batches import BatchRequest, PlannedLoad
+from tallyhouse.sources.ledger import ERRORS
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.workspace import Workspace
 

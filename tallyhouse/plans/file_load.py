@@ -14,9 +14,10 @@ from tallyhouse.operators.ranking import SortedTable, SumOf
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans.intake import Intake
+from tallyhouse.sources.batches import Batch, BatchRequest, PlannedLoad, plan_table
 from tallyhouse.sources.csv_files import parse_records
 from tallyhouse.sources.feeds import RECORD_COUNT, Feed, FeedFile, open_feed
-from tallyhouse.sources.ledger import LOADS, Batch, BatchRequest, Ledger, PlannedLoad, plan_table
+from tallyhouse.sources.ledger import LOADS, Ledger
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.sources.workspace import Workspace
@@ -25,6 +26,9 @@ logger = logging.getLogger(__name__)
 
 FILE_MODES = (LoadMode.LOAD_VALID, LoadMode.ALL_OR_NOTHING)
 FILES_PER_BATCH = 10_000
+# Earlier batches are scanned for duplicates, up to so many or so many records. Then they go into the table of ids.
+MAX_RECENT_BATCHES = 16
+MAX_RECENT_RECORDS = 10_000_000
 
 _FILE = "file_name string, file_path string, file_version string"
 
@@ -82,6 +86,9 @@ def open_batches(
     feed, rules = open_feed(store.spark, path), load_rules(store["validation_rules"], rule_types)
 
     def opened(files: Sequence[FeedFile], earlier: Batch | None = None) -> Iterator[Intake]:
+        recent = store.ledger.recent_batch_sizes()
+        if len(recent) >= MAX_RECENT_BATCHES or sum(recent) >= MAX_RECENT_RECORDS:
+            store.ledger.update_id_table()
         with Workspace(store.spark) as work:
             lines, counts = feed.read(files, work)
             loads = [PlannedLoad(file.name, count, file.path, file.version) for file, count in zip(files, counts)]

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.domain import (
-    ARRIVAL_ORDER,
     FILE_POSITION,
     MESSAGE_POSITION,
     RAW_COLUMNS,
@@ -20,7 +19,8 @@ from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.rules import Rule, apply_rules
 from tallyhouse.operators.whole_loads import failing_loads
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS, BatchRequest, Draft
+from tallyhouse.sources.batches import BatchRequest, Draft
+from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.workspace import Workspace
 
@@ -61,7 +61,7 @@ class Intake:
         """Write the batch's rows. Readers see none of them until the draft is closed."""
         ledger = self._ledger
         draft = ledger.draft(self._batch)
-        accepted, rejected, to_flag = self._sort_records(ledger.stored_ids(self._screened.rows, self._screened.count))
+        accepted, rejected, to_flag = self._sort_records(integrity.ids_to_check(self._screened, ledger, self._work))
         in_parallel(
             ledger.spark,
             lambda: ledger.write(draft, TRANSACTIONS, self._transactions(accepted)),
@@ -74,8 +74,8 @@ class Intake:
 
     def _sort_records(self, stored: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The records to store, to log as errors, and to check against the rules."""
-        screened, arrival = self._screened, ARRIVAL_ORDER if self._batch.mode == LoadMode.STREAM else ()
-        contested = integrity.contested_ids(screened, stored, self._work, arrival)
+        screened = self._screened
+        contested = integrity.contested_ids(screened, stored, self._work)
         self.outcomes = records = integrity.with_outcome(screened, contested)
         if self._batch.mode == LoadMode.ALL_OR_NOTHING:
             accepted = screened.rows.join(failing_loads(screened, contested, self._work), "load_no", "left_anti")

@@ -8,6 +8,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.stored_table import StoredTable
 
 
 class Layer(Mapping[str, DataFrame]):
@@ -15,14 +16,24 @@ class Layer(Mapping[str, DataFrame]):
 
     def __init__(self, **builders: Callable[[], DataFrame]):
         self._builders = {name: cache(builder) for name, builder in builders.items()}
+        self._stored: dict[str, Callable[[], StoredTable]] = {}
 
     @classmethod
     def stored(cls, store: Store, layer: str, names: Iterable[str]) -> Layer:
-        return cls(**{name: partial(_read, store, layer, name) for name in names})
+        opened = {name: cache(partial(store.table, layer, name)) for name in names}
+        tables = cls(**{name: partial(_read, table) for name, table in opened.items()})
+        tables._stored = opened
+        return tables
+
+    def known_row_count(self, name: str) -> int | None:
+        """A table's size, if it is a stored one and so knows that without counting."""
+        return self._stored[name]().row_count if name in self._stored else None
 
     def replacing(self, **tables: DataFrame) -> Layer:
         """The same layer with other rows under some names."""
-        return Layer(**{**self._builders, **{name: partial(tables.get, name) for name in tables}})
+        layer = Layer(**{**self._builders, **{name: partial(tables.get, name) for name in tables}})
+        layer._stored = {name: table for name, table in self._stored.items() if name not in tables}
+        return layer
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._builders[name]()
@@ -34,5 +45,5 @@ class Layer(Mapping[str, DataFrame]):
         return len(self._builders)
 
 
-def _read(store: Store, layer: str, name: str) -> DataFrame:
-    return store.table(layer, name).read()
+def _read(table: Callable[[], StoredTable]) -> DataFrame:
+    return table().read()

@@ -100,7 +100,6 @@ def with_code_keys(transactions: DataFrame, dimensions: Mapping[str, DataFrame],
     )
     if is_code_list(dimensions["dim_currency"]):
         currency_keys = F.broadcast(currency_keys)
-    status_keys = " ".join(f"WHEN '{status}' THEN {key}L" for status, key in STATUS_IDS.items())
     return (
         transactions.join(currency_keys, "currency", "left")
         .withColumn("date_key", date_key("transaction_date"))
@@ -110,7 +109,7 @@ def with_code_keys(transactions: DataFrame, dimensions: Mapping[str, DataFrame],
             "sender_id AS sender_key",
             "receiver_id AS receiver_key",
             f"coalesce(currency_key, {UNKNOWN_KEY}) AS currency_key",
-            f"CASE status {status_keys} ELSE {UNKNOWN_KEY} END AS transaction_status_key",
+            f"{status_key('status')} AS transaction_status_key",
             "amount",
             "transaction_datetime",
             *carried,
@@ -118,6 +117,12 @@ def with_code_keys(transactions: DataFrame, dimensions: Mapping[str, DataFrame],
     )
 
 
+def status_key(column: str) -> str:
+    """The SQL for the dimension key of the status in a column."""
+    known = " ".join(f"WHEN '{status}' THEN {key}L" for status, key in STATUS_IDS.items())
+    return f"CASE {column} {known} ELSE {UNKNOWN_KEY} END"
+
+
 def _sentinel(column: StructField) -> object:
     if isinstance(column.dataType, DateType):
         return UNKNOWN_DATE

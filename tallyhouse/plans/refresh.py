@@ -3,21 +3,24 @@
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from enum import StrEnum
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
+from tallyhouse.domain import LoadStatus
 from tallyhouse.operators import incremental
-from tallyhouse.operators.incremental import Increment, Transform
+from tallyhouse.operators.incremental import Increment, SourceFacts, Transform
 from tallyhouse.operators.quality import run_checks
 from tallyhouse.plans.checks import MART_CHECKS, WAREHOUSE_CHECKS
 from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.mart import DIMENSIONS, FACT, derive_mart, fact_transaction, stored_mart
 from tallyhouse.plans.warehouse import derive_warehouse, stored_warehouse
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.janitor import DEFAULT_GRACE
+from tallyhouse.sources.ledger import LOADS
 from tallyhouse.sources.store import MART, WAREHOUSE, Store
 from tallyhouse.sources.stored_table import StoredTable
 
@@ -47,11 +50,12 @@ class StepState(StrEnum):
 
 @dataclass
 class RefreshReport:
-    """The state of each step, and per layer what was added and how each check came out."""
+    """The state of each step, per layer what was added and how each check came out, and the bytes freed by path."""
 
     steps: dict[str, StepState] = field(default_factory=dict)
     increments: dict[str, Increment] = field(default_factory=dict)
     check_results: dict[str, list[Row]] = field(default_factory=dict)
+    freed: dict[str, int] = field(default_factory=dict)
 
     @property
     def failed_checks(self) -> list[Row]:
@@ -75,11 +79,18 @@ def refresh(
     as_of: datetime,
     layers: Collection[str] = (WAREHOUSE, MART),
     strategy: Strategy = Strategy.INCREMENTAL,
+    *,
+    grace: timedelta = DEFAULT_GRACE,
+    despite_failures: bool = False,
 ) -> RefreshReport:
     """Build and test the given layers. Users' ages are taken at ``as_of``.
 
     The warehouse is tested even if only the mart is asked for. A failed check keeps its data out of the mart, which
-    stays as it was, and undoes nothing. Each table changes in one step, so an interrupted refresh can be run again.
+    stays as it was, unless it is built ``despite_failures``; it undoes nothing. Each table changes in one step, so an
+    interrupted refresh can be run again.
+
+    A reader of a replaced table has the ``grace`` period to finish. Each refresh ends by removing the copies that this
+    run wrote and replaced at least that long ago. ``Store.unused_paths`` lists those of earlier runs.
     """
     if unknown := set(layers) - {WAREHOUSE, MART}:
         raise ValueError(f"Unknown layers: {', '.join(sorted(unknown))}")
@@ -88,24 +99,36 @@ def refresh(
         report.built(WAREHOUSE, build_warehouse(store, strategy))
     warehouse = stored_warehouse(store)
     report.tested(WAREHOUSE, run_checks(store.spark, warehouse, WAREHOUSE_CHECKS))
-    if MART in layers and report.failed_checks:
+    if MART in layers and report.failed_checks and not despite_failures:
         report.skipped(MART)
     elif MART in layers:
         report.built(MART, build_mart(store, warehouse, as_of, strategy))
         report.tested(MART, run_checks(store.spark, stored_mart(store), MART_CHECKS))
     for failed in report.failed_checks:
         logger.warning("Check failed on %s.%s (%s): %d failures", *failed)
+    report.freed = store.janitor.sweep(grace)
     return report
 
 
 def build_warehouse(store: Store, strategy: Strategy = Strategy.INCREMENTAL) -> Increment:
     """Write the five warehouse tables from the stored transactions and the master data."""
     warehouse = derive_warehouse(store)
-    transactions = partial(update_table, store.table(WAREHOUSE, "transactions"), warehouse["transactions"], strategy)
+
+    def transactions() -> Increment:
+        # The audit is read first. A load that it shows as closed then has all its rows in the source.
+        known = SourceFacts(first_open_load=first_open_load(store[LOADS]))
+        return update_table(store.table(WAREHOUSE, "transactions"), warehouse["transactions"], strategy, known=known)
+
     copies = partial(replace_tables, store, WAREHOUSE, warehouse, warehouse.keys() - {"transactions"})
     return in_parallel(store.spark, transactions, copies)[0]
 
 
+def first_open_load(loads: DataFrame) -> int | None:
+    """The lowest id of a load that is in progress, or else of one that is yet to start. None if nothing was loaded."""
+    in_progress = f"min(if(process_status = '{LoadStatus.IN_PROGRESS}', load_id, NULL))"
+    return loads.selectExpr(f"coalesce({in_progress}, max(load_id) + 1)").first()[0]
+
+
 def build_mart(
     store: Store,
     warehouse: Layer,
@@ -119,9 +142,9 @@ def build_mart(
     """
     replace_tables(store, MART, derive_mart(warehouse, as_of), DIMENSIONS)
     dimensions = stored_mart(store)
-    facts = store.table(MART, FACT)
+    facts, known = store.table(MART, FACT), SourceFacts(warehouse.known_row_count("transactions"))
     return update_table(
-        facts, warehouse["transactions"], strategy, lambda new: fact_transaction(new, dimensions, *carried)
+        facts, warehouse["transactions"], strategy, lambda new: fact_transaction(new, dimensions, *carried), known
     )
 
 
@@ -136,13 +159,17 @@ def replace_tables(store: Store, layer: str, tables: Layer, names: Collection[st
 
 
 def update_table(
-    table: StoredTable, source: DataFrame, strategy: Strategy, transform: Transform | None = None
+    table: StoredTable,
+    source: DataFrame,
+    strategy: Strategy,
+    transform: Transform | None = None,
+    known: SourceFacts = SourceFacts(),
 ) -> Increment:
     if strategy == Strategy.FULL:
-        return incremental.rebuild(table, source, transform)
+        return incremental.rebuild(table, source, transform, known)
     if strategy == Strategy.CATCH_UP:
         return incremental.catch_up(table, source, transform)
-    increment = incremental.extend(table, source, transform, ids_are_new=strategy == Strategy.APPEND)
+    increment = incremental.extend(table, source, transform, known, ids_are_new=strategy == Strategy.APPEND)
     if increment.skipped_late_rows:
         mark = np.datetime64(increment.high_water_mark, "us")
         logger.warning("Skipped %d late rows, up to %s UTC", increment.skipped_late_rows, mark)

@@ -13,29 +13,33 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import cache, lru_cache, partial, reduce
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.domain import LoadMode, LoadStatus
+from tallyhouse.domain import LoadStatus
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.id_table import IdTable
+from tallyhouse.sources import stored_ids
+from tallyhouse.sources.batches import Batch, BatchRequest, Draft, PlannedLoad, plan_table
+from tallyhouse.sources.janitor import Janitor
 from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
-from tallyhouse.sources.pieces import Pieces
+from tallyhouse.sources.pieces import DATA_FILE, Pieces, outside_files, piece_of, with_data_file
 from tallyhouse.sources.tables import SCHEMAS, TableSource, literal_table
 
 TRANSACTIONS = "staged_transactions"
 ERRORS = "transaction_errors"
 VIOLATIONS = "suspicious_transactions"
 LOADS = "loading_processes"
+# The transactions of closed months, partitioned by month; and the ids of all transactions, bucketed.
+ARCHIVE = "archive"
+IDS = "ids"
 
 ID_COLUMNS = {TRANSACTIONS: "tx_id", ERRORS: "error_id", VIOLATIONS: "flag_id", LOADS: "load_id"}
 _ORIGIN = "file_name string, topic string, partition_id bigint, msg_offset bigint"
@@ -48,67 +52,18 @@ LEDGER_SCHEMAS = {
     LOADS: SCHEMAS[LOADS].replace(" int,", " bigint,") + ", file_path string, file_version string",
 }
 
-_POLL_SECONDS = 0.2
-# The id table is built anew after so many additions, which merges its files and fits its buckets to its size.
-_MAX_ID_TABLE_ADDITIONS = 32
-
-
-class PlannedLoad(NamedTuple):
-    """One load of a batch. Only the load of a file has a path and a version."""
-
-    file_name: str
-    total_rows: int
-    file_path: str | None = None
-    file_version: str | None = None
-
-
-def plan_table(spark: SparkSession, loads: Sequence[PlannedLoad]) -> DataFrame:
-    """A batch's loads, each with its ``load_no`` from 1 and the number of ``rows_before`` it."""
-    rows_before = accumulate((load.total_rows for load in loads), initial=0)
-    rows = [(number, before, *load) for number, (before, load) in enumerate(zip(rows_before, loads), start=1)]
-    columns = "file_name string, total_rows bigint, file_path string, file_version string"
-    return literal_table(spark, rows, f"load_no bigint, rows_before bigint, {columns}")
-
-
-@dataclass(frozen=True)
-class BatchRequest:
-    """What a loader asks to open. ``key`` is the same whenever it asks for the same batch again.
-
-    ``feed`` says where the loader reads, so that it can find its open batches after a restart.
-    """
-
-    loader: str
-    key: str
-    mode: LoadMode
-    source_system_id: int | None
-    loads: Sequence[PlannedLoad]
-    feed: str | None = None
-
-
-@dataclass(frozen=True)
-class Batch:
-    """An open batch. Its load ids lie above ``load_id_base`` and the ids of its rows above ``row_id_base``."""
-
-    loader: str
-    key: str
-    mode: str
-    source_system_id: int | None
-    feed: str | None
-    started_at: str
-    plan_file: str
-    load_id_base: int
-    row_id_base: int
-    row_id_count: int
-
+_SCHEMAS = LEDGER_SCHEMAS | {
+    ARCHIVE: f"{LEDGER_SCHEMAS[TRANSACTIONS]}, archive_run int, piece string, month string",
+    IDS: stored_ids.ID_SCHEMA,
+}
+_WITH_TRANSACTIONS = (TRANSACTIONS, ARCHIVE)
 
-@dataclass(frozen=True)
-class Draft:
-    """One attempt to write a batch, and the pieces of transactions that were visible when it began."""
+# The piece that the files of the history count as.
+HISTORY = "history"
 
-    batch: Batch
-    seen: frozenset[str]
-    piece: str = field(default_factory=lambda: uuid.uuid4().hex)
-    began: float = field(default_factory=time.time)
+_POLL_SECONDS = 0.2
+# The table of ids is written anew once it has outgrown its buckets by this factor.
+_BUCKET_OVERLOAD = 4
 
 
 class Rewrite(NamedTuple):
@@ -118,86 +73,144 @@ class Rewrite(NamedTuple):
     rows: DataFrame
 
 
+class StoredIds(NamedTuple):
+    """All stored ids: those in the ``bucketed`` table, if there is one, and the ``others``."""
+
+    others: DataFrame
+    bucketed: DataFrame | None = None
+    bucketed_count: int = 0
+    buckets: int = 0
+
+
 @dataclass
 class _State:
     """The ledger's manifest.
 
-    ``tables`` lists each table's pieces and retired files. The ``id_table`` has all transaction ids but those of the
-    ``recent`` pieces. ``latest_closed`` has each loader's last batch key with its piece, and ``right_of_way`` the batch
-    that others should let close first, with the time until which they should.
+    The table of ids has all but those of the ``recent`` pieces, each listed with a bound on its rows. ``latest_closed``
+    has the key and first load id of each loader's last batch, and ``right_of_way`` the batch that others should let
+    close first, with the time until which they should.
     """
 
     last_load_id: int | None = None
     last_row_id: int | None = None
+    tables: dict[str, Pieces] = field(default_factory=dict)
     owns_history: bool = False
-    tables: dict[str, dict] = field(default_factory=lambda: {table: {"names": []} for table in LEDGER_SCHEMAS})
-    id_table: dict | None = None
-    recent: list[str] = field(default_factory=list)
-    removals: int = 0
+    replaced_history: dict[str, list[str]] = field(default_factory=dict)
+    archive_folder: str | None = None
+    archive_runs: int = 0
+    erasures: int = 0
+    id_buckets: int = 0
+    id_count: int = 0
+    id_version: int = 0
+    recent: dict[str, int] = field(default_factory=dict)
     open: dict[str, dict] = field(default_factory=dict)
-    latest_closed: dict[str, dict[str, str]] = field(default_factory=dict)
+    latest_closed: dict[str, dict[str, int]] = field(default_factory=dict)
     right_of_way: dict[str, float] = field(default_factory=dict)
 
+    def __post_init__(self):
+        self.tables = {table: Pieces(**self.tables.get(table, {})) for table in _SCHEMAS}
+
+    @property
+    def transaction_pieces(self) -> set[str]:
+        return {piece for table in _WITH_TRANSACTIONS for piece in self.tables[table].files}
+
     def must_wait(self, key: str) -> bool:
         return any(holder != key and until > time.time() for holder, until in self.right_of_way.items())
 
     def has_closed(self, loader: str, key: str) -> bool:
         return key in self.latest_closed.get(loader, {})
 
-    def close(self, draft: Draft) -> None:
+    def close(self, draft: Draft, file_counts: Mapping[str, int], row_count: int) -> None:
         del self.open[draft.batch.key]
-        for table in self.tables.values():
-            table["names"].append(draft.piece)
-        self.recent.append(draft.piece)
-        self.latest_closed[draft.batch.loader] = {draft.batch.key: draft.piece}
+        for table, count in file_counts.items():
+            self.tables[table] = self.tables[table].adding({draft.piece: count})
+        self.recent[draft.piece] = row_count
+        self.latest_closed[draft.batch.loader] = {draft.batch.key: draft.batch.load_id_base + 1}
         self.right_of_way = {}
 
+    def swap(self, written: Mapping[str, Mapping[str, int]], replaced: Mapping[str, Collection[str]]) -> None:
+        for table, files in replaced.items():
+            in_history = {file for file in files if piece_of(file) == HISTORY}
+            own, passed_over = set(files) - in_history, self.replaced_history.setdefault(table, [])
+            is_gone = in_history and self.owns_history or not in_history.isdisjoint(passed_over)
+            if is_gone or not self.tables[table].has_files(own):
+                raise ConcurrentWriteError(f"Another job has rewritten files of {table}")
+            passed_over += in_history
+            self.tables[table] = self.tables[table].adding(written[table], replacing=own)
+        # Rows that the table of ids lacks stay recent wherever they go.
+        if any(piece_of(file) in self.recent for table in _WITH_TRANSACTIONS for file in replaced.get(table, ())):
+            moved = sum(self.recent.pop(piece) for piece in self.recent.keys() - self.transaction_pieces)
+            self.recent |= {piece: moved for table in _WITH_TRANSACTIONS for piece in written.get(table, ())}
+
 
 class Ledger:
     """The loaders' tables under ``folder``, on top of the rows in ``history``, which are read in place."""
 
-    def __init__(self, folder: SharedPath, history: TableSource):
+    def __init__(self, folder: SharedPath, history: TableSource, janitor: Janitor):
         self.spark = folder.spark
+        self.janitor = janitor
         self._folder = folder
-        # These do not change, so their files are listed once and not at every flush.
-        self._history = cache(lambda table: [history[table]] if table in history else [])
-        self._read_id_table = lru_cache(maxsize=1)(lambda id_table: id_table.read(folder / "ids"))
-        self._manifest = Manifest(folder / "_manifest")
+        self._manifest = Manifest(folder / "_manifest", janitor)
+        # These seldom or never change, so their files are listed once and not at every flush.
+        self._history = cache(partial(_history_parts, history))
+        self._read_ids = lru_cache(maxsize=1)(stored_ids.read_ids)
 
-    def read(self, table: str) -> DataFrame:
-        """A whole table: history and closed batches. The audit table also shows the loads that are in progress."""
-        return self._read(table, self._state()[1])
+    def read(self, table: str, *, located: bool = False) -> DataFrame:
+        """A whole table: history, closed batches and archive. The audit table also shows the loads in progress."""
+        return self._read(table, self._state()[1], located)
 
-    def pieces(self, table: str) -> Pieces:
-        """The ledger's own part of a table, without the history that it reads in place."""
-        return self._pieces(table, self._state()[1])
+    def located(self, table: str) -> DataFrame:
+        """The rows that :meth:`rewrite` can change, each with its ``data_file``. Here the archive is a table apart."""
+        return _union(self._parts(table, self._state()[1], located=True))
 
     def added(self, table: str) -> DataFrame:
-        return self.pieces(table).read()
+        """The ledger's own part of a table, without the history that it reads in place."""
+        return self._own(table, self._state()[1])
 
     def read_pieces(self, table: str, pieces: Iterable[str]) -> DataFrame:
-        """The rows of some batches as they were written, whatever has become of them since."""
-        return Pieces(self._folder / table, LEDGER_SCHEMAS[table]).read_only(pieces)
+        """The rows of some batches as they were written, for as long as their files are there."""
+        paths, schema = [str(self._folder / table / piece) for piece in pieces], LEDGER_SCHEMAS[table]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
 
-    def stored_ids(self, batch: DataFrame, id_count: int) -> DataFrame:
-        """Stored ids, among them all that ``batch`` has. Of an id table, only the buckets it touches are read."""
+    def data_files(self, table: str) -> DataFrame:
+        """``data_file, bytes`` of the ledger's own current files of a table."""
         state = self._state()[1]
-        if not state.id_table:
-            return self._read(TRANSACTIONS, state).select("transaction_id")
-        id_table = IdTable(**state.id_table)
-        earlier = self._read_id_table(id_table).where(id_table.touched_by(batch, id_count)).select("transaction_id")
-        return earlier.union(self.read_pieces(TRANSACTIONS, state.recent).select("transaction_id"))
+        if not (paths := [str(self._home(table, state) / piece) for piece in state.tables[table].files]):
+            return literal_table(self.spark, [], f"{DATA_FILE} string, bytes bigint")
+        listed = with_data_file(self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True), _depth(table))
+        return outside_files(listed, state.tables[table].replaced).selectExpr(DATA_FILE, "length AS bytes")
 
-    def recent_batch_count(self) -> int:
-        """The batches closed since the id table was last brought up to date."""
-        return len(self._state()[1].recent)
+    def stored_ids(self, session: SparkSession | None = None) -> StoredIds:
+        """Every id that is taken. The bucketed table is read through ``session`` if one is given."""
+        state = self._state()[1]
+        if not state.id_buckets:
+            return StoredIds(self._read(TRANSACTIONS, state).select("transaction_id"))
+        others = self._transactions_in(state.recent, state).select("transaction_id")
+        return StoredIds(others, self._own(IDS, state, session=session), state.id_count, state.id_buckets)
+
+    @property
+    def id_version(self) -> int:
+        """Counts the changes to the table of ids: 0 if there is none."""
+        state = self._state()[1]
+        return state.id_version if state.id_buckets else 0
+
+    @property
+    def erasure_count(self) -> int:
+        return self._state()[1].erasures
 
-    def has_id_table(self) -> bool:
-        return bool(self._state()[1].id_table)
+    def recent_batch_sizes(self) -> list[int]:
+        """A bound on the rows of each batch that was closed since the table of ids was last brought up to date."""
+        return list(self._state()[1].recent.values())
 
-    def closed_piece(self, loader: str, key: str) -> str | None:
-        """The piece of the loader's latest closed batch, if that batch has this key."""
-        return self._state()[1].latest_closed.get(loader, {}).get(key)
+    def replaced_history(self, table: str) -> list[str]:
+        """The files of the history that are no longer read, by their paths below its table, or "" for all of it."""
+        state = self._state()[1]
+        files = [HISTORY] if state.owns_history and self._history(table, False) else state.replaced_history.get(table)
+        return [file.removeprefix(HISTORY) for file in files or ()]
+
+    def latest_closed(self, loader: str) -> Mapping[str, int]:
+        """The key of the loader's latest closed batch, if it has one, with that batch's first load id."""
+        return self._state()[1].latest_closed.get(loader, {})
 
     def open_batches(self) -> list[Batch]:
         """The batches that are being written or were left unfinished, oldest first."""
@@ -220,22 +233,21 @@ class Ledger:
 
     def open(self, request: BatchRequest, ids_per_record: int) -> Batch:
         """Open a batch, or find it open already."""
-        plan_file, key = f"{uuid.uuid4().hex}.json", request.key
+        plan, key = self.janitor.new_path(self._folder / "plans", "{}.json"), request.key
         identity = request.loader, key, request.mode, request.source_system_id, request.feed
-        new_batch = partial(Batch, *identity, datetime.now(UTC).isoformat(), plan_file)
-        (self._folder / "plans" / plan_file).write_text(json.dumps(request.loads))
+        new_batch = partial(Batch, *identity, datetime.now(UTC).isoformat(), plan.name)
+        plan.write_text(json.dumps(request.loads))
         row_id_count = sum(load.total_rows for load in request.loads) * ids_per_record
-        highest_stored_ids = cache(self._highest_stored_ids)
         while True:
             version, state = self._state()
             if state.has_closed(request.loader, key):
                 raise ConcurrentWriteError(f"Batch {key} has just been loaded by another job")
-            is_first = state.last_load_id is None
-            load_id, row_id = highest_stored_ids() if is_first else (state.last_load_id, state.last_row_id)
+            load_id, row_id = self._last_ids(state)
             batch = new_batch(load_id, row_id, row_id_count)
             if key in state.open:
                 earlier = Batch(**state.open[key])
                 if earlier.row_id_count >= row_id_count:
+                    self.janitor.release([plan])
                     return earlier
                 # Rules were added since the first attempt: the loads keep their ids, but the rows need more.
                 batch = replace(earlier, row_id_base=row_id, row_id_count=row_id_count)
@@ -247,10 +259,12 @@ class Ledger:
 
     def draft(self, batch: Batch) -> Draft:
         """Begin to write a batch. Call this before reading the stored transactions."""
-        return Draft(batch, frozenset(self.pieces(TRANSACTIONS).names))
+        state = self._state()[1]
+        settled = min(other["load_id_base"] for other in (asdict(batch), *state.open.values()))
+        return Draft(batch, uuid.uuid4().hex, frozenset(state.transaction_pieces), settled)
 
     def write(self, draft: Draft, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(str(self._folder / table / draft.piece))
+        rows.write.parquet(str(self.janitor.own(self._folder / table / draft.piece)))
 
     def close(self, draft: Draft) -> bool:
         """Publish a draft. False if another loader has stored one of its transaction ids in the meantime.
@@ -259,6 +273,7 @@ class Ledger:
         could lose every race against a stream's quick flushes. The claim only affects who waits, never what is stored.
         """
         key, checked = draft.batch.key, set(draft.seen)
+        written = {table: self._folder / table / draft.piece for table in LEDGER_SCHEMAS}
         while True:
             version, state = self._state()
             if state.has_closed(draft.batch.loader, key):
@@ -268,17 +283,20 @@ class Ledger:
                 raise ConcurrentWriteError(f"Batch {key} is no longer open")
             if state.must_wait(key):
                 time.sleep(_POLL_SECONDS)
-            elif rivals := set(state.tables[TRANSACTIONS]["names"]) - checked:
+            elif rivals := state.transaction_pieces - checked:
                 # Long enough to check the rivals and, if need be, to write the batch again.
                 state.right_of_way = {key: time.time() + 3 * (time.time() - draft.began)}
                 if not self._manifest.write(asdict(state), replacing=version):
                     continue
-                if self._share_an_id(draft.piece, rivals):
+                if self._share_an_id(draft, self._transactions_in(rivals, state)):
+                    self.janitor.release(written.values())
                     return False
                 checked |= rivals
             else:
-                state.close(draft)
+                row_count = sum(load.total_rows for load in self.planned_loads(draft.batch))
+                state.close(draft, {table: path.count("*.parquet") for table, path in written.items()}, row_count)
                 if self._manifest.write(asdict(state), replacing=version):
+                    self.janitor.release([self._folder / "plans" / draft.batch.plan_file])
                     return True
 
     def give_up(self, batch: Batch) -> None:
@@ -291,111 +309,209 @@ class Ledger:
             "suspicious_cases": F.lit(-1),
         }
         loads = self.opened_loads(batch).drop("file_version").withColumns(closing)
-        piece = self.pieces(LOADS).write(_conformed(loads, LOADS).coalesce(1))
+        piece = self._write_piece(LOADS, loads.coalesce(1), self._state()[1])
 
         def close(state: _State) -> None:
             if state.open.get(batch.key, {}).get("plan_file") == batch.plan_file:
                 del state.open[batch.key]
-                state.tables[LOADS]["names"].append(piece)
+                state.tables[LOADS] = state.tables[LOADS].adding(piece)
 
         self._update(close)
+        self.janitor.release([self._folder / "plans" / batch.plan_file])
 
-    def rewrite(self, changes: Mapping[str, Rewrite], *, removes_transactions: bool = False) -> None:
-        """Replace files of several tables in one step. Batches that close in the meantime are kept."""
+    def rewrite(self, changes: Mapping[str, Rewrite], *, id_version: int | None = None, erasure: int = 0) -> None:
+        """Replace files of several tables, or of their history, in one step. Batches that close meanwhile are kept.
+
+        A job that frees ids gives the ``id_version`` from before it looked for them in the table of ids. The
+        ``erasure`` of a user gives its number, which no other then gets.
+        """
         written = self._write_pieces({table: change.rows for table, change in changes.items()})
 
         def swap(state: _State) -> None:
-            for table, piece in written.items():
-                if not (pieces := self._pieces(table, state)).has_files(changes[table].files):
-                    raise ConcurrentWriteError(f"Another job has rewritten files of {table}")
-                pieces = pieces.adding([piece], replacing=changes[table].files)
-                state.tables[table] = {"names": pieces.names, "retired": pieces.retired}
-            if removes_transactions:
-                state.id_table, state.removals = None, state.removals + 1
+            if id_version is not None:
+                if state.id_buckets and state.id_version != id_version:
+                    raise ConcurrentWriteError("Another job has changed the table of ids")
+                state.id_version += 1
+            if erasure:
+                if erasure <= state.erasures:
+                    raise ConcurrentWriteError("Another user is being erased")
+                state.erasures = erasure
+            state.swap(written, {table: change.files for table, change in changes.items()})
 
         self._update(swap)
 
+    def begin_archiving(self, folder: object | None) -> int:
+        """The number of a new archiving. The first one decides for good whether the archive lies in another folder."""
+        address = folder and SharedPath(self.spark, folder).absolute()
+
+        def count(state: _State) -> None:
+            if state.archive_runs and address not in (None, state.archive_folder):
+                raise ValueError(f"The archive is in {self._home(ARCHIVE, state)}, not in {folder}")
+            state.archive_folder, state.archive_runs = state.archive_folder or address, state.archive_runs + 1
+
+        return self._update(count).archive_runs
+
     def adopt_history(self) -> None:
-        """Copy the history into the ledger, once, so that its rows can be rewritten. The original is left as it is."""
-        if self._state()[1].owns_history:
+        """Copy the history into the ledger, once, so that the original is no longer needed. It is left as it is."""
+        if (seen := self._state()[1]).owns_history:
             return
-        copies = {table: _conformed(rows, table) for table in LEDGER_SCHEMAS for rows in self._history(table)}
-        written = self._write_pieces(copies)
+        written = self._write_pieces({table: rows for table in LEDGER_SCHEMAS for rows in self._inherited(table, seen)})
 
         def adopt(state: _State) -> None:
-            for table, piece in () if state.owns_history else written.items():
-                state.tables[table]["names"].append(piece)
+            if (state.owns_history, state.replaced_history) != (False, seen.replaced_history):
+                raise ConcurrentWriteError("Another job has changed the history")
+            state.tables |= {table: state.tables[table].adding(piece) for table, piece in written.items()}
             state.owns_history = True
 
         self._update(adopt)
 
     def update_id_table(self) -> None:
-        """Add the recent batches to the id table, building it first if there is none."""
-        seen, folder = self._state()[1], self._folder / "ids"
-        if not seen.id_table or seen.id_table["additions"] >= _MAX_ID_TABLE_ADDITIONS:
-            id_table = IdTable.build(folder, self._read(TRANSACTIONS, seen))
+        """Add the recent batches to the table of ids. It is written whole at first, and when it needs more buckets."""
+        seen = self._state()[1]
+        count = seen.id_count + sum(seen.recent.values())
+        if is_whole := stored_ids.bucket_count(count) > _BUCKET_OVERLOAD * seen.id_buckets:
+            ids = self._read(TRANSACTIONS, seen)
+            seen.id_buckets = stored_ids.bucket_count(count := ids.count())
         elif seen.recent:
-            id_table = IdTable(**seen.id_table).adding(folder, self.read_pieces(TRANSACTIONS, seen.recent))
+            ids = self._transactions_in(seen.recent, seen)
         else:
             return
+        # This also spares the first batch its search of the history for the highest ids.
+        jobs = partial(self._write_piece, IDS, ids, seen), partial(self._last_ids, seen)
+        piece, highest = in_parallel(self.spark, *jobs)
 
         def publish(state: _State) -> None:
-            if (state.id_table, state.removals) == (seen.id_table, seen.removals):
-                state.id_table, state.recent = asdict(id_table), state.recent[len(seen.recent) :]
-
-        self._update(publish)
-
-    def unused_folders(self) -> list[SharedPath]:
-        """The pieces that neither readers nor a restart need: merged, abandoned or still being written."""
+            if state.last_load_id is None:
+                state.last_load_id, state.last_row_id = highest
+            if state.id_version == seen.id_version:
+                state.tables[IDS] = (Pieces() if is_whole else state.tables[IDS]).adding(piece)
+                state.id_buckets, state.id_count, state.id_version = seen.id_buckets, count, seen.id_version + 1
+                state.recent = {name: size for name, size in state.recent.items() if name not in seen.recent}
+
+        unlisted = piece.keys() - self._update(publish).tables[IDS].files.keys()
+        self.janitor.release(self._folder / IDS / name for name in unlisted)
+
+    def unused_paths(self) -> list[SharedPath]:
+        """What neither new readers nor a restart need: replaced, superseded, abandoned or still being written."""
         state = self._state()[1]
-        needed = {*state.recent, *(piece for closed in state.latest_closed.values() for piece in closed.values())}
-        in_use = {table: {*listed["names"], *needed} for table, listed in state.tables.items()}
-        in_use["ids"] = {state.id_table["name"]} if state.id_table else set()
-        return [
-            self._folder / table / piece
-            for table, pieces in in_use.items()
-            for piece in (self._folder / table).names()
-            if piece not in pieces
-        ]
+        plans = {batch["plan_file"] for batch in state.open.values()}
+        unused = [self._folder / "plans" / name for name in (self._folder / "plans").names() if name not in plans]
+        for table, pieces in state.tables.items():
+            home = self._home(table, state)
+            # The archive's folder may hold other things too.
+            found = [name for name in home.names() if table != ARCHIVE or name.startswith("piece=")]
+            unused += [home / name for name in (*found, *pieces.replaced) if name not in pieces.files]
+        return [*filter(SharedPath.exists, unused), *self._manifest.unused_paths()]
 
     def _state(self) -> tuple[int, _State]:
         version, content = self._manifest.read()
         return version, _State(**content)
 
-    def _update(self, change: Callable[[_State], None]) -> None:
+    def _update(self, change: Callable[[_State], None]) -> _State:
         """Publish a change of the state, applying it again whenever another job has published first."""
         while True:
             version, state = self._state()
+            earlier = dict(state.tables)
             change(state)
             if self._manifest.write(asdict(state), replacing=version):
-                return
-
-    def _pieces(self, table: str, state: _State) -> Pieces:
-        return Pieces(self._folder / table, LEDGER_SCHEMAS[table], **state.tables[table])
-
-    def _read(self, table: str, state: _State) -> DataFrame:
-        parts = [] if state.owns_history else list(self._history(table))
-        if state.tables[table]["names"] or not parts:
-            parts.append(self._pieces(table, state).read())
+                break
+        for table, pieces in state.tables.items():
+            self.janitor.release(self._home(table, state) / name for name in pieces.given_up_since(earlier[table]))
+        return state
+
+    def _home(self, table: str, state: _State) -> SharedPath:
+        is_elsewhere = table == ARCHIVE and state.archive_folder
+        return SharedPath(self.spark, state.archive_folder) if is_elsewhere else self._folder / table
+
+    def _read(self, table: str, state: _State, located: bool = False) -> DataFrame:
+        parts = self._parts(table, state, located)
+        if table == TRANSACTIONS and state.tables[ARCHIVE].files:
+            parts.append(self._own(ARCHIVE, state, located).drop("archive_run", "month"))
         if table == LOADS:
             parts.extend(self.opened_loads(Batch(**batch)).drop("total_rows") for batch in state.open.values())
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return _union(parts)
+
+    def _parts(self, table: str, state: _State, located: bool) -> list[DataFrame]:
+        parts = self._inherited(table, state, located)
+        return [*parts, self._own(table, state, located)] if state.tables[table].files or not parts else parts
+
+    def _inherited(self, table: str, state: _State, located: bool = False) -> list[DataFrame]:
+        if state.owns_history or table not in LEDGER_SCHEMAS:
+            return []
+        if not (replaced := state.replaced_history.get(table)):
+            return list(self._history(table, located))
+        current = [outside_files(rows, replaced) for rows in self._history(table, True)]
+        return current if located else [rows.drop(DATA_FILE) for rows in current]
+
+    def _own(
+        self,
+        table: str,
+        state: _State,
+        located: bool = False,
+        only: Collection[str] | None = None,
+        session: SparkSession | None = None,
+    ) -> DataFrame:
+        home, pieces = self._home(table, state), state.tables[table]
+        if not (names := tuple(name for name in pieces.files if only is None or name in only)):
+            rows = literal_table(self.spark, [], f"{_SCHEMAS[table]}, {DATA_FILE} string")
+        else:
+            if table == IDS:
+                rows = self._read_ids(session or self.spark, home.absolute(), names, state.id_buckets)
+            else:
+                options = {"basePath": str(home)} if table == ARCHIVE else {}
+                rows = self.spark.read.load([str(home / name) for name in names], "parquet", _SCHEMAS[table], **options)
+            if located or pieces.replaced:
+                rows = outside_files(with_data_file(rows, _depth(table)), pieces.replaced)
+        return rows.drop("piece") if located else rows.drop("piece", DATA_FILE)
+
+    def _transactions_in(self, pieces: Collection[str], state: _State) -> DataFrame:
+        tables = _WITH_TRANSACTIONS if state.tables[ARCHIVE].files else [TRANSACTIONS]
+        return _union(self._own(table, state, only=pieces).select("transaction_id", "load_id") for table in tables)
 
-    def _write_pieces(self, contents: Mapping[str, DataFrame]) -> dict[str, str]:
-        writes = (partial(self.pieces(table).write, rows) for table, rows in contents.items())
+    def _write_pieces(self, contents: Mapping[str, DataFrame]) -> dict[str, dict[str, int]]:
+        state = self._state()[1]
+        writes = (partial(self._write_piece, table, rows, state) for table, rows in contents.items())
         return dict(zip(contents, in_parallel(self.spark, *writes)))
 
-    def _highest_stored_ids(self) -> tuple[int, int]:
-        """The highest load id and row id. Only the very first batch has to look at the history for them."""
+    def _write_piece(self, table: str, rows: DataFrame, state: _State) -> dict[str, int]:
+        """Write a piece that is not yet part of the table, and return its name with its number of files."""
+        path = self.janitor.new_path(self._home(table, state), "piece={}" if table == ARCHIVE else "{}")
+        if table == IDS:
+            stored_ids.write_ids(rows, path, state.id_buckets)
+        else:
+            conformed = rows.to(StructType.fromDDL(_SCHEMAS[table])).drop("piece")
+            conformed.write.parquet(str(path), partitionBy="month" if table == ARCHIVE else None)
+        return {path.name: path.count("month=*/*.parquet" if table == ARCHIVE else "*.parquet")}
+
+    def _last_ids(self, state: _State) -> tuple[int, int]:
+        """The highest load id and row id. Only the very first job has to look at the history for them."""
+        if state.last_load_id is not None:
+            return state.last_load_id, state.last_row_id
         ids = [self.read(table).selectExpr("load_id", f"{column} AS id") for table, column in ID_COLUMNS.items()]
         highest = reduce(DataFrame.union, ids).selectExpr("greatest(max(load_id), 0)", "greatest(max(id), 0)")
         return tuple(highest.first())
 
-    def _share_an_id(self, piece: str, others: Iterable[str]) -> bool:
-        ours, theirs = self.read_pieces(TRANSACTIONS, [piece]), self.read_pieces(TRANSACTIONS, others)
-        return not ours.join(theirs, "transaction_id").select(F.lit(1)).isEmpty()
+    def _share_an_id(self, draft: Draft, rivals: DataFrame) -> bool:
+        """A merged piece is mostly old loads, which the draft has seen and the scan can skip."""
+        theirs = rivals.where(F.col("load_id") > draft.settled_load_id)
+        shared = self.read_pieces(TRANSACTIONS, [draft.piece]).join(theirs, "transaction_id")
+        return not shared.select(F.lit(1)).isEmpty()
+
+
+def _history_parts(history: TableSource, table: str, located: bool) -> list[DataFrame]:
+    """The history's table, if it has one. One that does not lie in files, such as a database's, counts as one file."""
+    if table not in history:
+        return []
+    if not located:
+        return [history[table]]
+    rows = history.located(table) if hasattr(history, "located") else history[table].withColumn(DATA_FILE, F.lit(""))
+    return [rows.withColumn(DATA_FILE, F.expr(f"concat_ws('/', '{HISTORY}', nullif({DATA_FILE}, ''))"))]
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def _conformed(rows: DataFrame, table: str) -> DataFrame:
-    """The rows with exactly the columns and types of one of the ledger's tables."""
-    return rows.to(StructType.fromDDL(LEDGER_SCHEMAS[table]))
+def _depth(table: str) -> int:
+    """The steps in the name of a file: its piece, its month if it is archived, and its own name."""
+    return 3 if table == ARCHIVE else 2

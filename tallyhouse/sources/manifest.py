@@ -6,8 +6,10 @@ fails leaves no trace for readers, and readers of an older version are not distu
 
 import json
 import uuid
-from bisect import bisect_left
 
+from py4j.protocol import Py4JJavaError
+
+from tallyhouse.sources.janitor import Janitor
 from tallyhouse.sources.paths import SharedPath
 
 
@@ -22,29 +24,44 @@ class Manifest:
     folder that has content, so this needs nothing but a file system whose renames are atomic.
     """
 
-    def __init__(self, folder: SharedPath):
+    def __init__(self, folder: SharedPath, janitor: Janitor | None = None):
         self._folder = folder
-        self._known_version = 0
+        self._janitor = janitor or Janitor()
 
     def read(self) -> tuple[int, dict]:
         """The latest version's number and content: ``(0, {})`` if there is none yet."""
-        known, step = self._known_version, 1
-        while self._file(known + step).exists():
-            known, step = known + step, step * 2
-        known += bisect_left(range(known + 1, known + step), True, key=lambda number: not self._file(number).exists())
-        self._known_version = known
-        return known, json.loads(self._file(known).read_text())["content"] if known else {}
+        while number := self._latest():
+            try:
+                return number, self._document(number)["content"]
+            except Py4JJavaError:
+                # It may have been superseded and removed in this instant.
+                if self._latest() == number:
+                    raise
+        return 0, {}
 
     def write(self, content: dict, replacing: int) -> bool:
         """Publish the version after ``replacing``; false if another writer has done so first."""
-        writer = uuid.uuid4().hex
-        draft = self._folder / f"_draft-{writer}"
+        writer, draft = uuid.uuid4().hex, self._janitor.new_path(self._folder, "_draft-{}")
         (draft / "manifest.json").write_text(json.dumps({"writer": writer, "content": content}))
-        draft.rename(self._version(replacing + 1))
-        return json.loads(self._file(replacing + 1).read_text())["writer"] == writer
+        # Superseded versions get removed, so the next number being free does not prove that it is the next.
+        has_moved = self._latest() == replacing and draft.rename(self._version(replacing + 1))
+        has_won = has_moved and self._document(replacing + 1)["writer"] == writer
+        if has_won:
+            self._janitor.own(self._version(replacing + 1))
+        self._janitor.release([draft, self._version(replacing)] if has_won else [draft])
+        return has_won
+
+    def unused_paths(self) -> list[SharedPath]:
+        """Superseded versions, and drafts."""
+        names = self._folder.names()
+        latest = max(filter(str.isdigit, names), default=None)
+        return [self._folder / name for name in names if name != latest]
+
+    def _latest(self) -> int:
+        return int(self._folder.last_name("[0-9]*") or 0)
 
     def _version(self, number: int) -> SharedPath:
         return self._folder / f"{number:012d}"
 
-    def _file(self, number: int) -> SharedPath:
-        return self._version(number) / "manifest.json"
+    def _document(self, number: int) -> dict:
+        return json.loads((self._version(number) / "manifest.json").read_text())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
@@ -44,10 +49,14 @@ class SharedPath:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def file_sizes(self, pattern: str) -> dict[str, int]:
-        """The bytes of each of this folder's files whose name matches a pattern."""
-        entries = self._file_system.globStatus((self / pattern)._path) or []
-        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+    def count(self, pattern: str) -> int:
+        """The number of paths below this folder that match a pattern."""
+        return len(self._matches(pattern))
+
+    def last_name(self, pattern: str) -> str | None:
+        """Of this folder's entries that match a pattern, the name that sorts last."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
@@ -75,3 +84,12 @@ class SharedPath:
 
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._path, epoch_millis, -1)
+
+    def remove(self) -> None:
+        """Delete this file or folder. Only a workspace or a janitor does so, with what it has made itself."""
+        self._file_system.delete(self._path, True)
+
+    def _matches(self, pattern: str):
+        """Hadoop's sorted array of the matches. It stays in the JVM, however long it is."""
+        literal = SharedPath(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text))
+        return self._file_system.globStatus((literal / pattern)._path) or []

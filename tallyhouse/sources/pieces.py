@@ -1,82 +1,59 @@
-"""A table as a list of Parquet folders, its pieces, which are written once and never changed.
+"""What a commit marker says of a table: the Parquet folders to read, its pieces, and the files in them to pass over.
 
-To change rows, a job writes a new piece and retires the files that it replaces. Nothing is deleted, so readers of the
-earlier list are not disturbed.
+Listing, partitions, statistics and the skipping of files are all left to Spark's Parquet source.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.sources.paths import SharedPath
-from tallyhouse.sources.tables import literal_table
+from tallyhouse.functions.membership import is_in_sql
 
 DATA_FILE = "data_file"
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """The subfolders ``names`` of ``folder``, less the ``retired`` files. A file is named ``<piece>/<file>``."""
-
-    folder: SharedPath
-    schema: StructType | str
-    names: Sequence[str] = ()
-    retired: Sequence[str] = ()
-
-    def read(self) -> DataFrame:
-        return self.read_only(self._current_paths())
-
-    def read_only(self, pieces_or_files: Iterable[str]) -> DataFrame:
-        spark, paths = self.folder.spark, [str(self.folder / name) for name in pieces_or_files]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else literal_table(spark, [], self.schema)
-
-    def located(self) -> DataFrame:
-        """The rows, each with the ``data_file`` that holds it."""
-        paths = self._current_paths()
-        name = "substring_index(_metadata.file_path, '/', -2)" if paths else "string(NULL)"
-        return self.read_only(paths).withColumn(DATA_FILE, F.expr(name))
-
-    def file_sizes(self, pieces: Iterable[str] | None = None) -> dict[str, int]:
-        """The bytes of each current file."""
-        retired = set(self.retired)
-        return {
-            f"{piece}/{file}": size
-            for piece in (self.names if pieces is None else pieces)
-            for file, size in (self.folder / piece).file_sizes("*.parquet").items()
-            if f"{piece}/{file}" not in retired
-        }
-
-    def write(self, rows: DataFrame) -> str:
-        """Write a piece that is not yet part of the table, and return its name."""
-        name = uuid.uuid4().hex
-        rows.write.parquet(str(self.folder / name))
-        return name
-
-    def adding(self, pieces: Sequence[str], replacing: Collection[str] = ()) -> Pieces:
-        """The table with more pieces and without some files. A piece that has no file left is forgotten."""
-        changed = replace(self, retired=[*self.retired, *replacing])
-        emptied = {piece for piece in _pieces_of(replacing) if not changed.file_sizes([piece])}
-        retired = [file for file in changed.retired if file.partition("/")[0] not in emptied]
-        return replace(self, names=[name for name in (*self.names, *pieces) if name not in emptied], retired=retired)
+    """The number of current ``files`` in each piece, and its ``replaced`` ones, each named ``<piece>/<file>``."""
+
+    files: Mapping[str, int] = field(default_factory=dict)
+    replaced: Sequence[str] = ()
+
+    def adding(self, pieces: Mapping[str, int], replacing: Collection[str] = ()) -> Pieces:
+        """With more pieces and without some files. A piece that has no file left is forgotten."""
+        files = Counter({**self.files, **pieces}) - Counter(map(piece_of, replacing))
+        return Pieces(dict(files), [file for file in (*self.replaced, *replacing) if piece_of(file) in files])
 
     def has_files(self, files: Collection[str]) -> bool:
-        return _pieces_of(files) <= set(self.names) and set(self.retired).isdisjoint(files)
+        return all(piece_of(file) in self.files for file in files) and set(self.replaced).isdisjoint(files)
+
+    def given_up_since(self, earlier: Pieces) -> set[str]:
+        """The pieces and files that an earlier version read and this one does not."""
+        return (earlier.files.keys() - self.files.keys()) | (set(self.replaced) - set(earlier.replaced))
+
+
+def piece_of(file: str) -> str:
+    return file.partition("/")[0]
+
+
+def with_data_file(scan: DataFrame, depth: int = 2) -> DataFrame:
+    """Add to a Parquet scan each row's ``data_file``: the last ``depth`` steps of its path."""
+    return scan.selectExpr("*", f"substring_index(_metadata.file_path, '/', {-depth}) AS {DATA_FILE}")
+
 
-    def _current_paths(self) -> list[str]:
-        broken = _pieces_of(self.retired)
-        return [*(name for name in self.names if name not in broken), *self.file_sizes(sorted(broken))]
+def in_files(located: DataFrame, files: Collection[str]) -> DataFrame:
+    """The rows of some files. Spark applies this to its list of files, so the others are never opened."""
+    return located.where(is_in_sql(DATA_FILE, files)).drop(DATA_FILE)
 
 
-def files_of(located: DataFrame) -> list[str]:
-    """The files that hold some rows. There are no more of them than Spark has listed in order to read the table."""
-    return [name for (name,) in located.select(DATA_FILE).distinct().collect()]
+def outside_files(located: DataFrame, files: Collection[str]) -> DataFrame:
+    return located.where(f"NOT {is_in_sql(DATA_FILE, files)}") if files else located
 
 
-def _pieces_of(files: Iterable[str]) -> set[str]:
-    return {file.partition("/")[0] for file in files}
+def rows_by_file(located: DataFrame) -> dict[str, int]:
+    """How many of some rows each file holds, for the files that hold any."""
+    return dict(located.groupBy(DATA_FILE).count().collect())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import configure
+from tallyhouse.sources.janitor import Janitor
 from tallyhouse.sources.ledger import LEDGER_SCHEMAS, Ledger
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.stored_table import StoredTable
@@ -15,6 +16,7 @@ MASTER_DATA = "mdm"
 WAREHOUSE = "dwh"
 MART = "dm"
 LIVE = "live"
+BACKLOGS = "backlogs"
 
 _HISTORY_LINK = "history.txt"
 _MASTER_TABLES = ("app_users", "currencies", "source_systems", "validation_rules")
@@ -32,14 +34,15 @@ class Store:
 
     Whatever the jobs have not written yet comes from ``history``: by default the ``<name>.parquet`` tables in the
     folder that the store was created with, or else in ``root`` itself. History is never changed, and reading a store
-    writes nothing.
+    writes nothing. One object stands for one run: its ``janitor`` can remove what was written and replaced through it.
     """
 
     def __init__(self, spark: SparkSession, root: object, history: TableSource | None = None):
         self.spark = configure(spark)
         self.root = SharedPath(spark, root)
         self.history = source_tables(spark, root) if history is None else history
-        self.ledger = Ledger(self.root / "ledger", self.history)
+        self.janitor = Janitor()
+        self.ledger = Ledger(self.root / "ledger", self.history, self.janitor)
 
     @classmethod
     def create(cls, spark: SparkSession, root: object, tables_dir: object | None = None) -> Store:
@@ -58,13 +61,17 @@ class Store:
         return cls(spark, Workspace(spark), history=cls(spark, data_dir))
 
     def table(self, layer: str, name: str) -> StoredTable:
-        return StoredTable(self.root / layer / name, _DAY_COLUMNS.get((layer, name)))
+        return StoredTable(self.root / layer / name, _DAY_COLUMNS.get((layer, name)), self.janitor)
 
-    def unused_folders(self) -> list[SharedPath]:
-        """Data that no current table refers to. It is safe to remove if it was listed while no job was running."""
-        layers = (MASTER_DATA, WAREHOUSE, MART, LIVE)
+    def located(self, name: str) -> DataFrame:
+        """One of the ledger's tables with each row's ``data_file``, for a store that has this one as its history."""
+        return self.ledger.read(name, located=True)
+
+    def unused_paths(self) -> list[SharedPath]:
+        """What no current table refers to. It is safe to remove if it was listed while no job was running."""
+        layers = (MASTER_DATA, WAREHOUSE, MART, LIVE, BACKLOGS)
         tables = [self.table(layer, name) for layer in layers for name in (self.root / layer).names()]
-        return [folder for owner in (self.ledger, *tables) for folder in owner.unused_folders()]
+        return [path for owner in (self.ledger, *tables) for path in owner.unused_paths()]
 
     def __contains__(self, name: str) -> bool:
         return name in LEDGER_SCHEMAS or name in self.history or self.table(MASTER_DATA, name).exists

@@ -1,27 +1,42 @@
 """Parquet tables that change atomically: the master data, the warehouse, the mart and the live totals."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.janitor import Janitor
 from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
-from tallyhouse.sources.pieces import Pieces
+from tallyhouse.sources.pieces import DATA_FILE, Pieces, outside_files, with_data_file
+from tallyhouse.sources.tables import literal_table
+
+# Parquet gives each row group a Bloom filter of its ids: the smallest of 12 sizes, up to 4 MiB, that is large enough.
+_ID_FILTER_OPTIONS = {
+    "parquet.bloom.filter.enabled#transaction_id": "true",
+    "parquet.bloom.filter.candidates.number#transaction_id": 12,
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": 2**22,
+}
+_LATEST = "unix_micros(max(transaction_datetime))"
 
 
 class StoredTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
-    A table of transactions names its ``day_column``. Its rows are written in order of days, so that Spark skips what a
-    date filter excludes by Parquet's statistics, and each commit notes its latest ``transaction_datetime``.
+    A table of transactions names its ``day_column``. Its rows are written in order of day and id, so that Spark skips
+    by Parquet's statistics and Bloom filters what a filter on either excludes. Its size and its latest
+    ``transaction_datetime`` are carried from commit to commit, from what each write observes.
     """
 
-    def __init__(self, folder: SharedPath, day_column: str | None = None):
+    def __init__(self, folder: SharedPath, day_column: str | None = None, janitor: Janitor | None = None):
+        self.folder = folder
         self._day_column = day_column
-        self._folder = folder
-        self._manifest = Manifest(folder / "_manifest")
+        self._janitor = janitor or Janitor()
+        self._manifest = Manifest(folder / "_manifest", self._janitor)
         self._version, self._state = self._manifest.read()
 
     @property
@@ -38,23 +53,22 @@ class StoredTable:
         return self._state.get("latest")
 
     @property
-    def last_token(self) -> str | None:
-        """The token of the latest write. A stream uses it to recognise a flush that it has applied already."""
-        return self._state.get("token")
+    def notes(self) -> Mapping[str, Any]:
+        """What the table's writer has committed along with the rows, such as the last flush that it applied."""
+        return self._state.get("notes", {})
 
     @property
     def piece_count(self) -> int:
-        return len(self._state.get("pieces", ()))
-
-    @property
-    def pieces(self) -> Pieces:
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been written to {self._folder}")
-        state = self._state
-        return Pieces(self._folder, StructType.fromJson(state["schema"]), state["pieces"], state["retired"])
+        return len(self._pieces.files)
 
     def read(self) -> DataFrame:
-        return self.pieces.read()
+        return self.located().drop(DATA_FILE) if self._pieces.replaced else self._scan()
+
+    def located(self) -> DataFrame:
+        """The rows, each with the ``data_file`` that holds it."""
+        if not self._pieces.files:
+            return self._scan().withColumn(DATA_FILE, F.lit(""))
+        return outside_files(with_data_file(self._scan()), self._pieces.replaced)
 
     def gather_days(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each day is written to few files, yet a busy day by many tasks.
@@ -62,47 +76,86 @@ class StoredTable:
         Rows that come straight from another table of transactions do not need this.
         """
         day = self._day_column
-        return rows.hint("rebalance", day).sortWithinPartitions(day) if day else rows
+        return rows.hint("rebalance", day).sortWithinPartitions(day, "transaction_id") if day else rows
 
-    def replace(self, rows: DataFrame, *, token: str | None = None) -> int:
-        """Make ``rows`` the whole table. Returns their number."""
+    def replace(self, rows: DataFrame, **notes: Any) -> int:
+        """Make ``rows`` the whole table, and these its only notes. Returns the number of rows."""
         written, count, latest = self._write(rows)
-        self._publish(Pieces(self._folder, rows.schema, written), count, latest, token)
+        self._publish(Pieces(written), schema=rows.schema.jsonValue(), rows=count, latest=latest, notes=notes)
         return count
 
-    def append(self, rows: DataFrame, *, token: str | None = None) -> int:
+    def append(self, rows: DataFrame, **notes: Any) -> int:
         """Add ``rows``. Returns their number."""
         if not self.exists:
-            return self.replace(rows, token=token)
+            return self.replace(rows, **notes)
         written, count, latest = self._write(rows)
-        latest = max((time for time in (latest, self.latest_micros) if time is not None), default=None)
-        self._publish(self.pieces.adding(written), self.row_count + count, latest, token)
+        totals = {"rows": self.row_count + count, "latest": _later(latest, self.latest_micros)}
+        self._publish(self._pieces.adding(written), notes={**self.notes, **notes}, **totals)
         return count
 
-    def swap(self, files: Collection[str], rows: DataFrame) -> None:
-        """Put ``rows`` in the place of what some of the table's files hold, in one step."""
-        pieces = self.pieces.adding(self._write(rows)[0], replacing=files)
-        self._publish(pieces, *pieces.read().selectExpr(*self._measures()).first(), token=None)
-
-    def unused_folders(self) -> list[SharedPath]:
-        """The pieces that this version of the table has no use for: superseded, abandoned or still being written."""
-        in_use = {*self._state.get("pieces", ()), "_manifest"}
-        return [self._folder / name for name in self._folder.names() if name not in in_use]
-
-    def _measures(self) -> tuple[str, str]:
-        latest = "unix_micros(max(transaction_datetime))" if self._day_column else "bigint(NULL)"
-        return "count(*) AS rows", f"{latest} AS latest"
-
-    def _write(self, rows: DataFrame) -> tuple[list[str], int, int | None]:
-        """The new piece unless it is empty, its number of rows, and their latest time."""
-        observation = Observation()
-        name = Pieces(self._folder, rows.schema).write(rows.observe(observation, *map(F.expr, self._measures())))
-        measured = observation.get
-        return [name] if measured["rows"] else [], measured["rows"], measured["latest"]
-
-    def _publish(self, pieces: Pieces, count: int, latest: int | None, token: str | None) -> None:
-        listed = {"schema": pieces.schema.jsonValue(), "pieces": pieces.names, "retired": pieces.retired}
-        state = {**listed, "rows": count, "latest": latest, "token": token}
+    def swap(self, files: Collection[str], rows: DataFrame, growth: int, latest_lost: int | None = None) -> None:
+        """Put ``rows`` in the place of what some files hold, in one step, which makes the table ``growth`` rows longer.
+
+        ``latest_lost`` is the latest time among the rows that go. Only if that was the table's latest is the table
+        searched for another, and then only beyond the rows just written.
+        """
+        written, _, latest = self._write(rows)
+        pieces = self._pieces.adding(written, replacing=files)
+        if latest_lost is None or latest_lost < self.latest_micros or _later(latest, latest_lost) == latest:
+            latest = _later(latest, self.latest_micros)
+        else:
+            beyond = "true" if latest is None else f"transaction_datetime > timestamp_micros({latest})"
+            latest = _later(latest, outside_files(self.located(), files).where(beyond).selectExpr(_LATEST).first()[0])
+        self._publish(pieces, rows=self.row_count + growth, latest=latest)
+
+    def note(self, **notes: Any) -> None:
+        """Commit some notes, leaving the rows and the other notes as they are."""
+        self._publish(self._pieces, notes={**self.notes, **notes})
+
+    def clear(self, **notes: Any) -> None:
+        """Drop all rows, and commit some notes in the same step."""
+        self._publish(Pieces(), rows=0, latest=None, notes={**self.notes, **notes})
+
+    def unused_paths(self) -> list[SharedPath]:
+        """What this version of the table has no use for: superseded, abandoned or still being written."""
+        in_use = {*self._pieces.files, "_manifest"}
+        unlisted = (self.folder / name for name in (*self.folder.names(), *self._pieces.replaced) if name not in in_use)
+        return [*filter(SharedPath.exists, unlisted), *self._manifest.unused_paths()]
+
+    @property
+    def _pieces(self) -> Pieces:
+        return Pieces(**self._state.get("pieces", {}))
+
+    def _scan(self) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been written to {self.folder}")
+        spark, schema = self.folder.spark, StructType.fromJson(self._state["schema"])
+        paths = [str(self.folder / piece) for piece in self._pieces.files]
+        return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)
+
+    def _write(self, rows: DataFrame) -> tuple[dict[str, int], int, int | None]:
+        """The new piece with its number of files unless it is empty, its number of rows, and their latest time."""
+        observation, path = Observation(), self._janitor.new_path(self.folder)
+        latest, options = (_LATEST, _ID_FILTER_OPTIONS) if self._day_column else ("bigint(NULL)", {})
+        observed = rows.observe(observation, F.expr("count(*) AS rows"), F.expr(f"{latest} AS latest"))
+        try:
+            observed.write.options(**options).parquet(str(path))
+        except Exception:
+            self._janitor.release([path])
+            raise
+        if not (measured := observation.get)["rows"]:
+            self._janitor.release([path])
+            return {}, 0, None
+        return {path.name: path.count("*.parquet")}, measured["rows"], measured["latest"]
+
+    def _publish(self, pieces: Pieces, **changes: Any) -> None:
+        state, earlier = {**self._state, "pieces": asdict(pieces), **changes}, self._pieces
         if not self._manifest.write(state, replacing=self._version):
-            raise ConcurrentWriteError(f"Another job has changed {self._folder}")
+            self._janitor.release(self.folder / name for name in pieces.files.keys() - earlier.files.keys())
+            raise ConcurrentWriteError(f"Another job has changed {self.folder}")
         self._version, self._state = self._version + 1, state
+        self._janitor.release(self.folder / name for name in pieces.given_up_since(earlier))
+
+
+def _later(*times: int | None) -> int | None:
+    return max((time for time in times if time is not None), default=None)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.domain import STATUS_IDS
 from tallyhouse.sources.paths import SharedPath
+from tallyhouse.sources.pieces import DATA_FILE
 
 SCHEMAS = {
     "csv_lines": "file_name string, line_no bigint, line_text string",
@@ -73,6 +74,11 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(str(self.path(name)))
 
+    def located(self, name: str) -> DataFrame:
+        """The rows, each with the path of its ``data_file`` below the table's; that is empty if the table is a file."""
+        below = f"substring(substring_index(_metadata.file_path, '/{name}.parquet', -1), 2)"
+        return self[name].selectExpr("*", f"{below} AS {DATA_FILE}")
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream: the files it has now and any that are added, in no particular order."""
         cores = self.spark.sparkContext.defaultParallelism

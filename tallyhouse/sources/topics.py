@@ -11,10 +11,12 @@ from tallyhouse.sources.messages import DEFAULT_TOPIC
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.tables import SCHEMAS
 
+DEFAULT_BATCH_BYTES = 2**30
+
 
 class MessageSource(Protocol):
     def read_stream(self, spark: SparkSession, flush_size: int) -> DataFrame:
-        """``topic, partition_id, msg_offset, broker_time, payload``, about ``flush_size`` rows at a time at most."""
+        """``topic, partition_id, msg_offset, broker_time, payload``, in micro-batches of a bounded size."""
 
 
 class MessageSink(Protocol):
@@ -66,16 +68,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder into which Parquet files of about ``rows_per_file`` rows are dropped. Older files are read first."""
+    """A folder into which Parquet files are dropped. Older files are read first.
+
+    A file may hold any number of rows, so a micro-batch is limited to ``max_bytes`` of files instead, or to one file.
+    """
 
     folder: str
-    rows_per_file: int = 10_000
+    max_bytes: int = DEFAULT_BATCH_BYTES
     schema: str = SCHEMAS["topic_messages"]
 
     def read_stream(self, spark: SparkSession, flush_size: int) -> DataFrame:
-        files = max(flush_size // self.rows_per_file, 1)
         # By default Spark would silently ignore a file that is a week older than the newest one.
-        reader = spark.readStream.schema(self.schema).options(maxFilesPerTrigger=files, maxFileAge="36500d")
+        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=self.max_bytes, maxFileAge="36500d")
         return reader.parquet(self.folder)
 
 

@@ -50,7 +50,7 @@ class Workspace(SharedPath):
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._file_system.delete(self._path, True)
+        self.remove()
         self._file_system.cancelDeleteOnExit(self._path)
 
     def save(self, rows: DataFrame) -> DataFrame:

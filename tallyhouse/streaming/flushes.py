@@ -12,7 +12,7 @@ from tallyhouse.sources.paths import SharedPath
 
 @dataclass(frozen=True)
 class Flush:
-    """A micro-batch. The stream's id is kept in its checkpoint, so both parts survive a restart."""
+    """A micro-batch, or one of the loads that it is cut into. Both parts survive a restart."""
 
     stream_id: str
     number: int

@@ -34,9 +34,9 @@ class LiveTotals:
     def add(self, rows: DataFrame, flush: Flush) -> bool:
         """Count a flush's rows. False if they have been counted already."""
         table = self.store.table(LIVE, self.name)
-        if table.last_token == flush.token:
+        if table.notes.get("token") == flush.token:
             return False
-        part = self._combine(self.contributions(rows))
+        part = self.of(rows)
         if table.piece_count < self.max_parts:
             table.append(part, token=flush.token)
         else:
@@ -48,7 +48,11 @@ class LiveTotals:
         table = self.store.table(LIVE, self.name)
         if table.exists:
             return self._combine(table.read())
-        return self._combine(self.contributions(literal_table(self.store.spark, [], SCHEMAS[self.fed_from])))
+        return self.of(literal_table(self.store.spark, [], SCHEMAS[self.fed_from]))
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The totals of some rows alone."""
+        return self._combine(self.contributions(rows))
 
     def _combine(self, parts: DataFrame) -> DataFrame:
         combined = (F.expr(f"{how}({name}) AS {name}") for name, how in self.measures.items())

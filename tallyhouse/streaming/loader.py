@@ -1,11 +1,12 @@
 """The stream loader: each flush of messages is one audited load, judged exactly like a file.
 
-Duplicates are found in the ledger's id table, not in stream state. An id is therefore refused however long ago it was
-accepted, by whichever loader, and the refused message is logged instead of silently dropped.
+Duplicates are found in the ledger's table of ids, not in stream state. An id is therefore refused however long ago it
+was accepted, by whichever loader, and the refused message is logged instead of silently dropped.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 
@@ -13,20 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.domain import MESSAGE_POSITION, LoadMode, SourceSystem
-from tallyhouse.operators.ranking import in_slices, number_slices
+from tallyhouse.domain import LoadMode, SourceSystem
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules
 from tallyhouse.plans.intake import Intake
 from tallyhouse.plans.maintenance import merge_small_files
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS, BatchRequest, PlannedLoad
-from tallyhouse.sources.manifest import ConcurrentWriteError
-from tallyhouse.sources.messages import decode_messages, encode_dead_letters
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.batches import BatchRequest
+from tallyhouse.sources.janitor import DEFAULT_GRACE
+from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS
+from tallyhouse.sources.messages import encode_dead_letters
+from tallyhouse.sources.store import BACKLOGS, Store
 from tallyhouse.sources.topics import MessageSink, MessageSource, Outbox
 from tallyhouse.sources.workspace import Workspace
+from tallyhouse.streaming.backlog import Backlog, Cut
 from tallyhouse.streaming.flushes import Flush, for_each_flush
 
+logger = logging.getLogger(__name__)
+
 Listener = Callable[[DataFrame, Flush], object]
 
 
@@ -38,8 +42,11 @@ def dead_letter_outbox(store: Store) -> Outbox:
 class StreamLoader:
     """Loads messages into a store. The rules are read once, here; users are read anew for every flush.
 
-    ``listeners`` are given each flush's accepted transactions. They may be given the last flush again after a restart.
-    Every ``flushes_per_upkeep`` flushes, the loader merges the ledger's small files and updates its id table.
+    A flush ends with the message that brings its valid ones to the flush size. ``listeners`` are given each flush's
+    accepted transactions, and may be given the last flush again after a restart.
+
+    After every ``flushes_per_upkeep`` flushes, a thread of its own updates the table of ids and merges small files, so
+    no flush waits for that. It removes the files that it replaced ``grace`` ago; a flush must not take as long.
     """
 
     def __init__(
@@ -49,55 +56,102 @@ class StreamLoader:
         listeners: Sequence[Listener] = (),
         rule_types: Mapping[str, RuleType] = BUILT_IN_TYPES,
         source_system_id: int = SourceSystem.STREAM,
-        flushes_per_upkeep: int = 64,
+        flushes_per_upkeep: int = 16,
+        grace: timedelta = DEFAULT_GRACE,
     ):
         self._store = store
         self._dead_letters = dead_letters or dead_letter_outbox(store)
         self._listeners = listeners
         self._source_system_id = int(source_system_id)
         self._flushes_per_upkeep = flushes_per_upkeep
+        self._grace = grace
         self._rules = load_rules(store["validation_rules"], rule_types)
+        self._upkeep_thread = ThreadPoolExecutor(1, "upkeep")
+        self._upkeep: Future | None = None
+
+    def run(
+        self, source: MessageSource, flush_size: int, flush_interval: timedelta | None = None, name: str = "loader"
+    ) -> None:
+        """Load, or resume where the loader of this ``name`` stopped.
+
+        With a ``flush_interval`` it runs until it is stopped, and stores what is short of a full flush each time that
+        passes. Without one it works off the waiting messages in full flushes, stores the rest, and returns.
+        """
+        backlog = Backlog(self._store.root / BACKLOGS / name)
+        self._start(backlog, source, flush_size, flush_interval, name, holds_rest=not flush_interval).awaitTermination()
+        backlog.cut_off_rest()
+        self._load_due(backlog)
+        if self._upkeep:
+            self._upkeep.result()
 
     def start(
         self, source: MessageSource, flush_size: int, flush_interval: timedelta | None = None, name: str = "loader"
     ) -> StreamingQuery:
-        """Start loading, or resume where the loader of this ``name`` stopped.
+        """Like :meth:`run`, but in the background. Every micro-batch is stored whole, and may end in a short flush."""
+        backlog = Backlog(self._store.root / BACKLOGS / name)
+        return self._start(backlog, source, flush_size, flush_interval, name, holds_rest=False)
 
-        Without ``flush_interval`` the loader stops once it has worked off the waiting messages.
-        """
-        if not self._store.ledger.has_id_table():
+    def _start(
+        self,
+        backlog: Backlog,
+        source: MessageSource,
+        flush_size: int,
+        flush_interval: timedelta | None,
+        name: str,
+        holds_rest: bool,
+    ) -> StreamingQuery:
+        def load_what_is_due() -> None:
+            if not holds_rest:
+                backlog.cut_off_rest()
+            self._load_due(backlog)
+
+        def take_in(messages: DataFrame, micro_batch: Flush) -> None:
+            backlog.take_in(messages, micro_batch, flush_size)
+            load_what_is_due()
+
+        if flush_size < 1:
+            raise ValueError("The flush size must be at least 1")
+        if not self._store.ledger.id_version:
             self._store.ledger.update_id_table()
+        load_what_is_due()
         messages = source.read_stream(self._store.spark, flush_size)
-        return for_each_flush(messages, self.load_flush, self._store.root / "checkpoints" / name, flush_interval)
-
-    def load_flush(self, messages: DataFrame, flush: Flush) -> None:
-        """Store a flush and pass on its results. Repeating it completes what is missing and doubles nothing."""
-        ledger = self._store.ledger
-        piece = ledger.closed_piece(flush.stream_id, flush.token) or self._commit(messages, flush)
-        if piece is None:
-            return
-        accepted, rejected = (ledger.read_pieces(table, [piece]) for table in (TRANSACTIONS, ERRORS))
+        return for_each_flush(messages, take_in, self._store.root / "checkpoints" / name, flush_interval)
+
+    def _load_due(self, backlog: Backlog) -> None:
+        """Store the due flushes and pass on their results. A repeat completes what is missing and doubles nothing."""
+        ledger, cuts = self._store.ledger, list(backlog.due())
+        closed = ledger.latest_closed(cuts[0].flush.stream_id) if cuts else {}
+        resume_at = next((place for place, cut in enumerate(cuts) if cut.flush.token in closed), 0)
+        for cut in cuts[resume_at:]:
+            if load_id := closed.get(cut.flush.token):
+                results = (ledger.read(table).where(F.col("load_id") == load_id) for table in (TRANSACTIONS, ERRORS))
+            else:
+                piece = self._commit(cut, backlog.records(cut))
+                results = (ledger.read_pieces(table, [piece]) for table in (TRANSACTIONS, ERRORS))
+            self._pass_on(*results, cut.flush)
+            is_queued = self._upkeep and not (self._upkeep.running() or self._upkeep.done())
+            if (cut.flush.number + 1) % self._flushes_per_upkeep == 0 and not is_queued:
+                self._upkeep = self._upkeep_thread.submit(self._keep_up)
+        backlog.mark_loaded()
+
+    def _commit(self, cut: Cut, records: DataFrame) -> str:
+        flush, load, _ = cut
+        request = BatchRequest(flush.stream_id, flush.token, LoadMode.STREAM, self._source_system_id, [load])
+        with Workspace(self._store.spark) as work:
+            return Intake(self._store, request, records.selectExpr("*", "1L AS load_no"), self._rules, work).commit()
+
+    def _pass_on(self, accepted: DataFrame, rejected: DataFrame, flush: Flush) -> None:
         in_parallel(
-            ledger.spark,
+            self._store.spark,
             partial(self._dead_letters.publish, encode_dead_letters(rejected), flush.token),
             *(partial(listener, accepted, flush) for listener in self._listeners),
         )
-        if ledger.recent_batch_count() >= self._flushes_per_upkeep:
-            ledger.update_id_table()
-            with suppress(ConcurrentWriteError):
-                merge_small_files(ledger)
-
-    def _commit(self, messages: DataFrame, flush: Flush) -> str | None:
-        """Messages are numbered where they are, from a count per partition, and then decoded and saved once."""
-        arrival = F.struct(F.unix_micros("broker_time"), *MESSAGE_POSITION)
-        partitions = in_slices(messages).groupBy("_slice").agg(F.count("*"), F.max(arrival)).collect()
-        if not partitions:
-            return None
-        sizes = {number: size for number, size, _ in partitions}
-        _, *last_position = max(last for _, _, last in partitions)
-        load = PlannedLoad("-".join(map(str, last_position)), sum(sizes.values()))
-        request = BatchRequest(flush.stream_id, flush.token, LoadMode.STREAM, self._source_system_id, [load])
-        numbered = number_slices(in_slices(messages), sizes, "position")
-        records = decode_messages(numbered.selectExpr("*", "1L AS load_no"))
-        with Workspace(self._store.spark) as work:
-            return Intake(self._store, request, records, self._rules, work).commit()
+
+    def _keep_up(self) -> None:
+        """Loading stays right without upkeep, so a failure is only logged, and the next upkeep makes up for it."""
+        try:
+            self._store.ledger.update_id_table()
+            merge_small_files(self._store.ledger)
+            self._store.janitor.sweep(self._grace)
+        except Exception:
+            logger.exception("The ledger's upkeep failed")

@@ -1,7 +1,7 @@
 """Builders and comparisons that the tests share. All people and payments in the tests are made up."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,9 +11,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.plans.refresh import build_mart, build_warehouse
+from tallyhouse.plans.warehouse import stored_warehouse
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import SCHEMAS
 
@@ -78,6 +81,26 @@ def new_store(spark: SparkSession, folder: Path, **tables: Iterable[tuple]) -> S
     return Store(spark, folder)
 
 
+def with_mart(store: Store) -> Store:
+    build_warehouse(store)
+    build_mart(store, stored_warehouse(store), NOW)
+    return store
+
+
+def many_transfers(spark: SparkSession, count: int, files: int, number: str = "id") -> DataFrame:
+    """Stored transactions with a load and a day for each of so many partitions. ``number`` gives an id its digits."""
+    part = f"id * {files} div {count}"
+    columns = f"'tx' || ({number})", "1L", "2L", "decimal(id % 997)", "'USD'", f"DATE '2025-01-01' + int({part})"
+    transfers = spark.range(count, numPartitions=files).selectExpr("id", *columns, "'completed'", f"{part} + 1")
+    schema = StructType.fromDDL(SCHEMAS["staged_transactions"])
+    return transfers.select(F.struct("*").cast(schema).alias("row")).select("row.*")
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The bytes of each Parquet file that is really there."""
+    return {path: path.stat().st_size for path in folder.rglob("part-*.parquet")}
+
+
 def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> Path:
     """CSV files with the usual header."""
     folder.mkdir(exist_ok=True)
@@ -134,6 +157,30 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How much a job reads from files. Hadoop does not count vectored reads, so those are switched off."""
+
+    def so_far() -> int:
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    before = so_far()
+    try:
+        job()
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+    return so_far() - before
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows a query takes from its files, after all skipping of files, row groups and pages."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(number).metrics().apply("numOutputRows").value() for number in range(leaves.size()))
+
+
 def fail_once(monkeypatch, owner, method, *, after):
     """Makes the next call of a method fail, before or after it has done its work."""
     real = getattr(owner, method)

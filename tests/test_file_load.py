@@ -223,7 +223,8 @@ def test_of_two_loaders_the_one_that_closes_later_gives_up_a_shared_id(spark, tm
     expected = [("tx1", Decimal(1), 1), ("tx2", Decimal(2), 2)]
     assert rows(store[TRANSACTIONS], "transaction_id", "amount", "load_id") == expected
     assert rows(store[ERRORS], "file_name", "outcome") == [("slow", "already_stored")]
-    assert {str(folder).rpartition("/")[2] for folder in store.unused_folders()} == {draft.piece}
+    unused = [str(path).split("/")[-2:] for path in store.unused_paths()]
+    assert {name for folder, name in unused if folder not in ("_manifest", "plans")} == {draft.piece}
 
 
 def test_replay_recovers_records_of_users_who_exist_by_now(spark, tmp_path):

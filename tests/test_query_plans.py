@@ -105,7 +105,7 @@ def test_a_batch_finds_its_stored_ids_without_shuffling_the_history(spark, data_
     ledger.update_id_table()
     batch = IdBatch.saved(ledger.read("staged_transactions").limit(100), Workspace(spark))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        candidates = batch.candidates_in(ledger.stored_ids(batch.rows, batch.count))
+        candidates = batch.candidates_in(integrity.ids_to_check(batch, ledger, Workspace(spark)))
         stored_side, _ = plan(candidates).split("BroadcastExchange")
         assert "FileScan" in stored_side and "Exchange" not in stored_side
         assert "staged_transactions" not in plan(candidates, "formatted")

@@ -1,20 +1,27 @@
-"""Atomic publishing, upserts and scratch space."""
+"""Atomic publishing, upserts, the removal of replaced data and scratch space."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyhouse.operators.incremental import upsert
+from tallyhouse.operators.prefilter import IdBatch
+from tallyhouse.plans.maintenance import disk_usage
 from tallyhouse.plans.warehouse import warehouse_transactions
+from tallyhouse.sources.janitor import Janitor
 from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.store import MART, Store
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tallyhouse.sources.workspace import Workspace, checkpoint_folder, scratch_scope
-from tests.support import rows, transfer, values
+from tests.support import bytes_read, data_files, fail_once, many_transfers, rows, rows_scanned, transfer, values
+
+AT_ONCE = timedelta(0)
 
 
 def test_exactly_one_of_many_writers_gets_a_version(spark, tmp_path):
@@ -47,7 +54,7 @@ def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_
     folder = SharedPath(spark, tmp_path)
     table = StoredTable(folder, "transaction_date")
     table.replace(on_days(tx1=1, tx2=2, tx3=2, tx4=3).repartitionByRange(3, "transaction_date"))
-    untouched = rows(table.pieces.located().where("transaction_id = 'tx4'"))
+    untouched = rows(table.located().where("transaction_id = 'tx4'"))
     changes = on_days(tx1=4, tx2=2, tx5=3)
 
     with monkeypatch.context() as interrupted, pytest.raises(ConcurrentWriteError):
@@ -57,7 +64,7 @@ def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_
 
     assert upsert(table, changes) == 3
     assert contents() == {"tx1": 4, "tx2": 2, "tx3": 2, "tx4": 3, "tx5": 3}
-    assert rows(table.pieces.located().where("transaction_id = 'tx4'")) == untouched
+    assert rows(table.located().where("transaction_id = 'tx4'")) == untouched
     assert (table.row_count, table.latest_micros) == (5, 1_741_046_400_000_000)
 
     merged = rows(table.read())
@@ -69,6 +76,21 @@ def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_
     assert table.latest_micros == 1_740_960_000_000_000
 
 
+def test_replacing_one_row_reads_little_more_than_its_file(spark, tmp_path):
+    table = StoredTable(SharedPath(spark, tmp_path), "transaction_date")
+    # These ids have nothing to do with time, so every file spans nearly all of them.
+    scattered = warehouse_transactions(many_transfers(spark, 400_000, files=20, number="abs(xxhash64(id))"))
+    table.replace(scattered.sortWithinPartitions("transaction_id"))
+    before = data_files(tmp_path)
+    change = IdBatch.saved(table.read().where("tx_id = 123456").replace("completed", "failed"), Workspace(spark))
+
+    assert rows_scanned(table.read().where(change.in_ranges())) <= 40_000
+    assert bytes_read(spark, lambda: upsert(table, change.rows)) < sum(before.values()) / 3
+    assert sum(data_files(tmp_path).values()) < 1.1 * sum(before.values())
+    measured = "count(*)", "unix_micros(max(transaction_datetime))", "count_if(status = 'failed')"
+    assert rows(table.read(), *measured) == [(table.row_count, table.latest_micros, 1)] and table.row_count == 400_000
+
+
 def test_a_store_refuses_a_missing_folder_and_a_change_of_history(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, tmp_path / "store")
@@ -77,14 +99,55 @@ def test_a_store_refuses_a_missing_folder_and_a_change_of_history(spark, tmp_pat
         Store.create(spark, tmp_path / "store", tables_dir=tmp_path)
 
 
-def test_only_superseded_data_is_listed_as_unused(spark, tmp_path):
+def test_only_superseded_data_and_markers_are_listed_as_unused(spark, tmp_path):
     store = Store(spark, tmp_path)
     table = store.table(MART, "numbers")
     table.replace(spark.range(3, numPartitions=1))
-    assert store.unused_folders() == []
-    (old_file,) = table.read().inputFiles()
+    assert store.unused_paths() == []
+    (old_file,) = data_files(tmp_path)
     table.replace(spark.range(4))
-    assert [f"file://{folder}" for folder in store.unused_folders()] == [old_file.rpartition("/")[0]]
+    assert list(map(str, store.unused_paths())) == [str(old_file.parent), f"{table.folder}/_manifest/000000000001"]
+
+
+def test_a_run_removes_its_own_replaced_copies_once_their_readers_have_had_their_time(spark, tmp_path, monkeypatch):
+    def on_disk():
+        return rows(disk_usage(store), "row_count", "rows_on_disk", "bytes_on_disk")
+
+    Store(spark, tmp_path).table(MART, "numbers").replace(spark.range(1))
+    of_earlier_run, store = data_files(tmp_path), Store(spark, tmp_path)
+    table = store.table(MART, "numbers")
+    table.replace(spark.range(10))
+    early_reader = table.read()
+    table.replace(spark.range(100))
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(1000).selectExpr("id + 1 div (999 - id) AS id"))
+    assert store.janitor.sweep(timedelta(minutes=5)) == {} and early_reader.count() == 10
+    assert on_disk() == [(100, 111, sum(data_files(tmp_path).values()))]
+
+    fail_once(monkeypatch, SharedPath, "remove", after=True)
+    with pytest.raises(OSError):
+        store.janitor.sweep(AT_ONCE)
+    store.janitor.sweep(AT_ONCE)
+    assert on_disk() == [(100, 101, sum(data_files(tmp_path).values()))]
+    left = {str(path) for path in store.unused_paths() if "_manifest" not in str(path)}
+    assert left == {str(file.parent) for file in of_earlier_run} and len(store.unused_paths()) == 2
+
+
+def test_a_janitor_removes_nothing_that_it_did_not_make(spark, tmp_path):
+    janitor, folder = Janitor(), SharedPath(spark, tmp_path)
+    (own := janitor.new_path(folder)).make_folder()
+    (folder / "other").write_text("kept")
+    janitor.release([folder, folder / "other", own / "../other", SharedPath(spark, f"{own}-longer")])
+    assert janitor.sweep(AT_ONCE) == {} and (folder / "other").exists()
+
+
+def test_a_stale_writer_cannot_take_the_number_of_a_removed_version(spark, tmp_path):
+    janitor = Janitor()
+    manifest = Manifest(SharedPath(spark, tmp_path / "odd [name]"), janitor)
+    assert all(manifest.write({"number": number + 1}, replacing=number) for number in range(3))
+    janitor.sweep(AT_ONCE)
+    assert manifest.unused_paths() == []
+    assert not manifest.write({}, replacing=1) and manifest.read() == (3, {"number": 3})
 
 
 def test_a_workspace_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):

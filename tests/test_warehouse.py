@@ -6,16 +6,16 @@ import pytest
 
 from tallyhouse.functions.people import AGE_BANDS, age_bucket, age_in_years
 from tallyhouse.operators import quality
-from tallyhouse.operators.incremental import EMPTY_TABLE_MARK, Increment, catch_up, extend, upsert
+from tallyhouse.operators.incremental import EMPTY_TABLE_MARK, Increment, SourceFacts, catch_up, extend, upsert
 from tallyhouse.plans.backfill import mart_runs
 from tallyhouse.plans.checks import MART_CHECKS, WAREHOUSE_CHECKS
-from tallyhouse.plans.file_load import load_files
+from tallyhouse.plans.file_load import load_files, open_batches
 from tallyhouse.plans.mart import FACT, derive_mart
 from tallyhouse.plans.master_data import MasterLoad, append_master_rows, load_master_data
-from tallyhouse.plans.refresh import Strategy, build_mart, refresh
+from tallyhouse.plans.refresh import Strategy, build_mart, build_warehouse, refresh
 from tallyhouse.plans.warehouse import calendar, derive_warehouse, warehouse_transactions
-from tallyhouse.sources.pieces import Pieces
 from tallyhouse.sources.store import MART, MASTER_DATA, WAREHOUSE, Store
+from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tallyhouse.sources.workspace import Workspace
 from tests.support import CURRENCIES, NOW, USERS, load, new_store, record, rows, rule, transfer, values, write_files
@@ -148,11 +148,35 @@ def test_an_increment_saves_its_rows_once_and_an_append_reads_nothing(spark, tmp
     extend(table, source(spark, transfers[:2]))
     assert sum("amount" in columns for columns in saved_tables) == 1
     with monkeypatch.context() as unreadable:
-        unreadable.delattr(Pieces, "read_only")
+        unreadable.delattr(StoredTable, "_scan")
         appended = extend(table, source(spark, transfers), ids_are_new=True)
     assert (appended.taken_rows, appended.skipped_late_rows, values(table.read(), "tx_id")) == (1, 1, [2, 3, 4])
 
 
+def test_late_rows_are_counted_without_the_loads_before_the_cursor(spark, tmp_path):
+    def run(transfers, first_open_load):
+        table = Store(spark, tmp_path).table(WAREHOUSE, "transactions")
+        increment = extend(table, source(spark, transfers), known=SourceFacts(first_open_load=first_open_load))
+        return increment.taken_rows, increment.skipped_late_rows
+
+    by_hand, slow = transfer(1, at="2025-03-05", load_id=None), [transfer(2, load_id=2), transfer(3, load_id=2)]
+    assert run([by_hand, transfer(4, load_id=1), slow[0]], 2) == (3, 0)
+    # From here on, the loads before the cursor are withheld. The counts would fall short if they were read.
+    assert run([by_hand, *slow, transfer(5, at="2025-03-06", load_id=3)], 4) == (1, 1)
+    assert run([by_hand, transfer(6, load_id=None), transfer(7, load_id=4)], 5) == (0, 3)
+    assert run([by_hand, transfer(6, load_id=None)], 5) == (0, 3)
+
+
+def test_the_cursor_waits_for_a_load_that_closes_after_a_later_one(spark, tmp_path):
+    store = new_store(spark, tmp_path)
+    for slow in open_batches(store, write_files(tmp_path / "slow", {"a": [record(1)]})):
+        load_files(store, write_files(tmp_path / "fast", {"b": [record(2)]}))
+        build_warehouse(store)
+        slow.commit()
+    assert build_warehouse(store).skipped_late_rows == 1
+    assert store.table(WAREHOUSE, "transactions").notes == {"load_cursor": [3, 2]}
+
+
 def test_each_run_resolves_keys_with_the_currencies_of_its_day(spark, tmp_path):
     transfers = [transfer(1, load_id=1), transfer(2, at="2025-03-02", load_id=2), transfer(3, load_id=None)]
     store = new_store(spark, tmp_path, staged_transactions=transfers, loading_processes=[load(1), load(2, at=LATER)])
