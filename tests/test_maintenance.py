@@ -1,46 +1,46 @@
-"""Compaction, the rollback of crashed loads and the rekeying of facts, each with an interruption."""
+"""Compaction, the rollback of crashed loads, corrected statuses and rekeyed facts, each with an interruption."""
 
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from tallyhouse.plans.archive import archive_months
+from tallyhouse.plans.corrections import correct_statuses
 from tallyhouse.plans.file_load import load_files, open_batches
 from tallyhouse.plans.maintenance import compact_ledger, rekey_unknown_members, roll_back_crashed_loads
 from tallyhouse.plans.mart import FACT, derive_mart, stored_mart
-from tallyhouse.plans.refresh import build_mart, build_warehouse
 from tallyhouse.plans.warehouse import derive_warehouse, stored_warehouse
-from tallyhouse.sources.ledger import ID_COLUMNS, LOADS, TRANSACTIONS, VIOLATIONS, Ledger
+from tallyhouse.sources.ledger import ARCHIVE, ID_COLUMNS, LOADS, TRANSACTIONS, VIOLATIONS, Ledger
 from tallyhouse.sources.manifest import ConcurrentWriteError, Manifest
+from tallyhouse.sources.store import Store
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tests.support import (
     CURRENCIES,
     NOW,
     USERS,
+    data_files,
     fail_once,
     flag,
     load,
+    many_transfers,
     new_store,
     record,
     rows,
     transfer,
     values,
+    with_mart,
     write_files,
+    write_table,
 )
 
 
-def with_mart(store):
-    build_warehouse(store)
-    build_mart(store, stored_warehouse(store), NOW)
-    return store
-
-
 def test_compaction_changes_nothing_for_readers_and_loaders(spark, tmp_path, monkeypatch):
     def contents():
         return {table: rows(store[table]) for table in ID_COLUMNS}
 
     def files():
-        return {table: ledger.pieces(table).file_sizes() for table in ID_COLUMNS}
+        return {table: dict(rows(ledger.data_files(table))) for table in ID_COLUMNS}
 
     store = new_store(spark, tmp_path)
     ledger, target = store.ledger, 50_000
@@ -66,6 +66,24 @@ def test_compaction_changes_nothing_for_readers_and_loaders(spark, tmp_path, mon
     assert rows(again, "file_action", "approved_rows") == [("loaded", 0), *[("skipped", None)] * 3]
 
 
+def test_compaction_removes_the_files_of_its_own_run_and_lists_the_others(spark, tmp_path):
+    load_files(new_store(spark, tmp_path), write_files(tmp_path / "in", {"a": [record(1)]}))
+    of_earlier_run, store = data_files(tmp_path).keys(), Store(spark, tmp_path)
+    store.ledger.update_id_table()
+    load_files(store, write_files(tmp_path / "in", {"b": [record(2)], "c": [record(3)]}), files_per_batch=1)
+    before = data_files(tmp_path).keys()
+    compact_ledger(store.ledger, grace=timedelta(0))
+
+    (id_file,) = data_files(tmp_path / "ledger" / "ids")
+    after, unused = data_files(tmp_path).keys(), set(map(str, store.unused_paths()))
+    assert (len(before), len(after)) == (13, 9) and before & after == {id_file, *of_earlier_run}
+    markers = {f"{tmp_path}/ledger/_manifest/00000000000{number}" for number in (1, 2)}
+    plans = set(map(str, (tmp_path / "ledger" / "plans").glob("*.json")))
+    assert unused == {str(file.parent) for file in of_earlier_run} | markers | plans and len(plans) == 1
+    again = load_files(store, write_files(tmp_path / "more", {"d": map(record, range(1, 5))}))
+    assert values(again, "approved_rows") == [1]
+
+
 def test_a_load_that_closes_during_a_compaction_is_kept(spark, tmp_path, monkeypatch):
     def overtaken(ledger, changes):
         monkeypatch.setattr(Ledger, "rewrite", rewrite)
@@ -110,6 +128,22 @@ def test_a_crashed_load_leaves_every_layer_before_it_is_closed(spark, tmp_path,
     assert values(again, "approved_rows") == [1]
 
 
+def test_backing_out_a_load_writes_only_the_rest_of_its_files(spark, tmp_path):
+    history = tmp_path / "tables" / f"{TRANSACTIONS}.parquet"
+    many_transfers(spark, 40_000, files=40).coalesce(20).write.parquet(str(history))
+    loads = [load(number, "in_progress" if number == 7 else "completed_no_errors") for number in range(1, 41)]
+    write_table(history.with_name(f"{LOADS}.parquet"), loads, SCHEMAS[LOADS])
+    store, before = Store.create(spark, tmp_path / "store", history.parent), data_files(history)
+
+    assert rows(roll_back_crashed_loads(store, NOW + timedelta(days=1))) == [(7, 1000, 0)]
+    written = data_files(tmp_path / "store" / "ledger" / TRANSACTIONS)
+    assert data_files(history) == before and sum(written.values()) < max(before.values())
+    for reader in (store, Store.trial(spark, store.root)):
+        assert rows(reader[TRANSACTIONS], "count(DISTINCT tx_id)", "count(*)", "count_if(load_id = 7)") == [
+            (39_000, 39_000, 0)
+        ]
+
+
 def test_a_batch_that_was_rolled_back_cannot_be_closed_after_all(spark, tmp_path):
     store = new_store(spark, tmp_path)
     for slow in open_batches(store, write_files(tmp_path / "in", {"a": [record(1)]})):
@@ -119,6 +153,25 @@ def test_a_batch_that_was_rolled_back_cannot_be_closed_after_all(spark, tmp_path
     assert values(store[LOADS], "process_status") == ["rejected_errors_detected"] and store[TRANSACTIONS].isEmpty()
 
 
+def test_a_corrected_status_reaches_every_layer_that_has_the_transaction(spark, tmp_path, monkeypatch):
+    days = "2025-02-01", "2025-03-01", "2025-03-20"
+    transfers = [transfer(number, at=day, status="pending") for number, day in enumerate(days, start=1)]
+    store = with_mart(new_store(spark, tmp_path, staged_transactions=transfers))
+    archive_months(store.ledger, NOW.date())
+    load_files(store, write_files(tmp_path / "in", {"a": [record(4)]}))
+    new_statuses = {"tx1": "completed", "tx3": "failed", "tx4": "failed", "tx9": "failed"}
+    corrections = literal_table(spark, new_statuses.items(), "transaction_id string, new_status string")
+    fail_once(monkeypatch, Ledger, "rewrite", after=False)
+    with pytest.raises(OSError):
+        correct_statuses(store, corrections)
+
+    assert correct_statuses(store, corrections) == {TRANSACTIONS: 2, ARCHIVE: 1, "transactions": 2, FACT: 2}
+    in_warehouse = rows(stored_warehouse(store)["transactions"], "tx_id", "status")
+    assert in_warehouse == [(1, "completed"), (2, "pending"), (3, "failed")]
+    assert rows(store[TRANSACTIONS], "tx_id", "tx_status") == [*in_warehouse, (4, "failed")]
+    assert rows(stored_mart(store)[FACT]) == rows(derive_mart(stored_warehouse(store), NOW)[FACT])
+
+
 def test_rekeying_equals_a_full_build_on_the_new_members(spark, tmp_path, monkeypatch):
     transfers = [transfer(1), transfer(2, 3, 99, currency="EUR"), transfer(3, 1, 4, currency="eur")]
     known = {"app_users": USERS[:2], "currencies": CURRENCIES[:3]}

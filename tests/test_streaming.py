@@ -1,7 +1,9 @@
 """The stream loader, its restarts and the live totals. The corrupt payloads are made up for the tests."""
 
 import json
+import math
 import os
+import threading
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -9,7 +11,6 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.sources import id_table
 from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS, Ledger
 from tallyhouse.sources.store import LIVE, Store
 from tallyhouse.sources.tables import SCHEMAS, literal_table
@@ -19,7 +20,8 @@ from tallyhouse.streaming.alerts import ErrorBurstWatch
 from tallyhouse.streaming.flushes import Flush
 from tallyhouse.streaming.live_totals import LiveTotals
 from tallyhouse.streaming.loader import StreamLoader, dead_letter_outbox
-from tests.support import NOW, fail_once, new_store, rows, transfer, values, write_table
+from tallyhouse.streaming.reconciliation import reconcile
+from tests.support import NOW, data_files, fail_once, new_store, rows, transfer, values, write_table
 
 
 def payload(number, sender=1, amount=10, at="2025-03-15T10:30:00Z"):
@@ -41,7 +43,7 @@ def test_a_failed_flush_is_finished_by_the_restart(spark, tmp_path, monkeypatch,
     def run():
         store = Store(spark, tmp_path)
         totals = live_totals.hourly_volume(store)
-        StreamLoader(store, listeners=[totals.add]).start(Inbox(str(tmp_path / "in")), flush_size=1).awaitTermination()
+        StreamLoader(store, listeners=[totals.add]).start(Inbox(str(tmp_path / "in")), flush_size=3).awaitTermination()
 
     store = new_store(spark, tmp_path)
     first = [message(2, 0, 5, payload(1, amount=99)), message(1, 1, 9, payload(1)), message(0, 0, 4, payload(2, 99))]
@@ -87,29 +89,74 @@ def test_a_running_loader_flushes_on_its_interval_and_audits_no_empty_flush(spar
     assert rows(store[LOADS], "process_status", "suspicious_cases") == [("completed_no_errors", 0)]
 
 
-@pytest.mark.parametrize(("flush_size", "flushes"), [(3, 4), (6, 2)])
-def test_the_flush_size_sets_the_number_of_loads_and_nothing_else(spark, tmp_path, saved_tables, flush_size, flushes):
+def fill_inbox(folder, messages, per_file):
+    for start in range(0, len(messages), per_file):
+        path = folder / f"{start}.parquet"
+        write_table(path, reversed(messages[start : start + per_file]), SCHEMAS["topic_messages"])
+        os.utime(path, (1_700_000_000 + start,) * 2)
+    return Inbox(str(folder), max_bytes=1)
+
+
+# Offsets 2, 7 and 11 are no valid messages. The ids of the others recur from offset 5 on.
+BACKLOG = [message(offset, 0, offset, "{" if offset in (2, 7, 11) else payload(offset % 5)) for offset in range(12)]
+FLUSHES_OF_THREE = [("pay-0-3", 4, 3), ("pay-0-6", 3, 0), ("pay-0-10", 4, 0), ("pay-0-11", 1, 0)]
+
+
+def audited_flushes(store):
+    return [row[1:] for row in rows(store[LOADS], "load_id", "file_name", "total_rows", "approved_rows")]
+
+
+@pytest.mark.parametrize("per_file", [12, 5])
+def test_a_flush_has_its_number_of_valid_messages_however_the_files_are_cut(spark, tmp_path, monkeypatch, per_file):
+    def noting(ledger):
+        threads.append(threading.current_thread().name)
+        update(ledger)
+
+    threads, update = [], Ledger.update_id_table
+    monkeypatch.setattr(Ledger, "update_id_table", noting)
     store = new_store(spark, tmp_path, staged_transactions=[transfer(4)])
-    for file in range(4):
-        offsets = range(3 * file, 3 * file + 3)
-        path = tmp_path / "in" / f"{file}.parquet"
-        write_table(path, [message(n, 0, n, payload(n % 5)) for n in reversed(offsets)], SCHEMAS["topic_messages"])
-        os.utime(path, (1_700_000_000 + file,) * 2)
-    StreamLoader(store, flushes_per_upkeep=2).start(Inbox(str(tmp_path / "in"), 3), flush_size).awaitTermination()
-
-    assert values(store[LOADS], "total_rows") == [flush_size] * flushes
-    assert sum("payload" in columns for columns in saved_tables) == flushes
-    assert values(store.ledger.added(TRANSACTIONS), "msg_offset") == [0, 1, 2, 3]
-    assert values(store[ERRORS], "msg_offset") == list(range(4, 12))
-    assert (store.ledger.recent_batch_count(), len(store[ERRORS].inputFiles())) == (0, 2)
-
-
-def test_a_small_batch_reads_only_its_buckets_of_the_stored_ids(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(id_table, "IDS_PER_BUCKET", 20)
-    ledger = new_store(spark, tmp_path, staged_transactions=map(transfer, range(400))).ledger
-    ledger.update_id_table()
-    found = values(ledger.stored_ids(literal_table(spark, [("tx7",), ("new",)], "transaction_id string"), 2), "*")
-    assert "tx7" in found and len(found) < 80
+    StreamLoader(store, flushes_per_upkeep=2).run(fill_inbox(tmp_path / "in", BACKLOG, per_file), flush_size=3)
+
+    assert audited_flushes(store) == FLUSHES_OF_THREE
+    assert values(store.ledger.added(TRANSACTIONS), "msg_offset") == [0, 1, 3]
+    assert values(store[ERRORS], "msg_offset") == [2, *range(4, 12)]
+    assert len(list((tmp_path / "checkpoints" / "loader" / "commits").glob("[0-9]"))) == math.ceil(12 / per_file)
+    assert (store.ledger.recent_batch_sizes(), len(store[ERRORS].inputFiles())) == ([], 2)
+    assert threads == ["MainThread", "upkeep_0", "upkeep_0"] and not data_files(tmp_path / "backlogs")
+
+
+@pytest.mark.parametrize("failing_flush", [1, 3], ids=["within a micro-batch", "at the end of the input"])
+def test_a_drain_that_stopped_resumes_with_the_same_flushes(spark, tmp_path, failing_flush):
+    def listener(accepted, flush):
+        given.append(flush.number)
+        if given == list(range(failing_flush + 1)):
+            raise OSError("Failure staged by the test")
+
+    store, given = new_store(spark, tmp_path, staged_transactions=[transfer(4)]), []
+    inbox = fill_inbox(tmp_path / "in", BACKLOG, per_file=9)
+    with pytest.raises((StreamingQueryException, OSError), match="staged by the test"):
+        StreamLoader(store, listeners=[listener]).run(inbox, flush_size=3)
+    StreamLoader(Store(spark, tmp_path), listeners=[listener]).run(inbox, flush_size=3)
+    assert audited_flushes(store) == FLUSHES_OF_THREE and given == sorted([0, 1, 2, 3, failing_flush])
+    assert dead_letter_outbox(store).read().count() == store[ERRORS].count() == 9
+
+
+def test_drift_of_the_live_totals_is_found_on_either_side(spark, tmp_path):
+    def table(*transfers):
+        return literal_table(spark, transfers, SCHEMAS[TRANSACTIONS])
+
+    totals = live_totals.hourly_volume(new_store(spark, tmp_path))
+    both, lost = transfer(1), transfer(2, at="2025-03-01 11:59", status="failed")
+    totals.add(table(both, lost), Flush("stream", 0))
+    assert not reconcile([totals], table(both, lost)).has_drift
+    found = reconcile([totals], table(both, transfer(3, amount=5, status="pending"), transfer(4, currency="EUR")))
+    assert found.verdict_counts == {"match": 1, "mismatch": 2, "live_only": 3, "stored_only": 3}
+    assert rows(found.rows.where("measure != 'tx_count' AND currency = 'USD'").drop("currency")) == [
+        ("completed_count", "2025-03-01T10", 1, 1, 0, "match"),
+        ("completed_count", "2025-03-01T11", 0, None, 0, "live_only"),
+        ("total_amount", "2025-03-01T10", 10, 15, -5, "mismatch"),
+        ("total_amount", "2025-03-01T11", 10, None, 10, "live_only"),
+    ]
 
 
 def test_live_totals_fold_their_parts_without_changing(spark, tmp_path):
