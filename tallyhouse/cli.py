@@ -3,6 +3,7 @@
 import inspect
 import json
 import logging
+import time
 import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -17,36 +18,44 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.catalog import named_queries, register_views
 from tallyhouse.domain import LoadMode, SourceSystem
 from tallyhouse.operators.rules import load_rules
+from tallyhouse.operators.validation import validate
 from tallyhouse.plans import maintenance
+from tallyhouse.plans.archive import archive_months
+from tallyhouse.plans.corrections import correct_statuses
+from tallyhouse.plans.erasure import erase_user
 from tallyhouse.plans.error_replay import replay_errors
 from tallyhouse.plans.file_load import FILE_MODES, FILES_PER_BATCH, load_files
 from tallyhouse.plans.master_data import MASTER_CONSTRAINTS, append_master_rows, load_master_data, starter_data
 from tallyhouse.plans.refresh import Strategy, refresh
 from tallyhouse.plans.warehouse import stored_warehouse
+from tallyhouse.reports.audit import agreed_statuses, pending_followup
 from tallyhouse.reports.chart_tables import CHART_COLUMNS, CHART_MEASURES
 from tallyhouse.reports.filters import EVERYTHING, Selection
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.csv_lines import RecordTooLargeError
 from tallyhouse.sources.database import DatabaseTables
-from tallyhouse.sources.ledger import TRANSACTIONS
+from tallyhouse.sources.janitor import DEFAULT_GRACE
+from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS
 from tallyhouse.sources.logs import read_json_logs
 from tallyhouse.sources.manifest import ConcurrentWriteError
 from tallyhouse.sources.messages import DEFAULT_TOPIC, encode_transactions
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.store import MART, WAREHOUSE, Store
 from tallyhouse.sources.tables import Tables, TableSource
-from tallyhouse.sources.topics import Inbox, Kafka, Outbox
+from tallyhouse.sources.topics import DEFAULT_BATCH_BYTES, Inbox, Kafka, Outbox
+from tallyhouse.sources.workspace import scratch_scope
 from tallyhouse.streaming import live_totals
 from tallyhouse.streaming.alerts import ErrorBurstWatch, suspicious_alerts
 from tallyhouse.streaming.flushes import append_to_table
 from tallyhouse.streaming.loader import StreamLoader
+from tallyhouse.streaming.reconciliation import reconcile_store
 
-_QUERY_SETTINGS = ("as_of", "page_no", "page_size", "sender", "files", "chart", "sort_by", "descending")
+_QUERY_SETTINGS = ("as_of", "page_no", "page_size", "sender", "files", "chart", "sort_by", "descending", "user_ids")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data test failed."""
+    """Run one command. The exit status is 1 if a data test failed or live totals have drifted."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -88,15 +97,15 @@ def load_stream(spark: SparkSession, options: Namespace) -> None:
     store = Store(spark, options.store)
     kafka = Kafka(options.kafka, options.topic) if options.kafka else None
     totals = [live_totals.hourly_volume(store), live_totals.net_flow(store)] if options.live_totals else []
-    loader = StreamLoader(store, kafka, [table.add for table in totals], source_system_id=options.source_system_id)
-    source = kafka or Inbox(options.inbox)
-    loader.start(source, options.flush_size, options.flush_interval, options.name).awaitTermination()
+    settings = {"source_system_id": options.source_system_id, "grace": options.grace}
+    loader = StreamLoader(store, kafka, [table.add for table in totals], **settings)
+    loader.run(kafka or _inbox(options), options.flush_size, options.flush_interval, options.name)
 
 
 def alert(spark: SparkSession, options: Namespace) -> None:
     """Append an alert to a Parquet table for each rule that an arriving message breaks."""
     rules = load_rules(Store(spark, options.store)["validation_rules"])
-    source = Kafka(options.kafka, options.topic) if options.kafka else Inbox(options.inbox)
+    source = Kafka(options.kafka, options.topic) if options.kafka else _inbox(options)
     alerts = suspicious_alerts(source.read_stream(spark, options.flush_size), rules)
     append_to_table(alerts, SharedPath(spark, options.path), options.flush_interval).awaitTermination()
 
@@ -114,15 +123,20 @@ def replay(spark: SparkSession, options: Namespace) -> None:
 
 
 def refresh_layers(spark: SparkSession, options: Namespace) -> int:
-    """Build and test the warehouse and the mart."""
-    as_of = options.as_of or datetime.now(UTC)
+    """Build and test the warehouse and the mart, once or at intervals."""
     database = DatabaseTables.described(spark, json.loads(options.database.read_text())) if options.database else None
-    report = refresh(Store(spark, options.store, database), as_of, options.layers, Strategy(options.strategy))
-    for step, state in report.steps.items():
-        print(f"{step}: {state}")
-    for layer, increment in report.increments.items():
-        print(f"{layer}: {increment.taken_rows} rows taken, {increment.skipped_late_rows} late rows skipped")
-    return 1 if report.failed_checks else 0
+    store, strategy = Store(spark, options.store, database), Strategy(options.strategy)
+    while True:
+        with scratch_scope(spark):
+            report = refresh(store, options.as_of or datetime.now(UTC), options.layers, strategy, grace=options.grace)
+        for step, state in report.steps.items():
+            print(f"{step}: {state}")
+        for layer, increment in report.increments.items():
+            print(f"{layer}: {increment.taken_rows} rows taken, {increment.skipped_late_rows} late rows skipped")
+        print(f"{sum(report.freed.values())} bytes freed")
+        if options.every is None:
+            return 1 if report.failed_checks else 0
+        time.sleep(options.every.total_seconds())
 
 
 def rekey(spark: SparkSession, options: Namespace) -> None:
@@ -132,6 +146,14 @@ def rekey(spark: SparkSession, options: Namespace) -> None:
     print(f"{result.resolved_keys} keys resolved, {result.unknown_keys} still unknown")
 
 
+def settle(spark: SparkSession, options: Namespace) -> None:
+    """Give pending payments the final status that refused resends in the error log agree on, in all layers."""
+    store = Store(spark, options.store)
+    findings = pending_followup(store[TRANSACTIONS], [validate(store[ERRORS])], datetime.now(UTC))
+    for table, count in correct_statuses(store, agreed_statuses(findings)).items():
+        print(f"{table}: {count} rows changed")
+
+
 def roll_back(spark: SparkSession, options: Namespace) -> None:
     """Back crashed loads out of the ledger, the warehouse and the mart."""
     as_of, max_age = options.as_of or datetime.now(UTC), timedelta(hours=options.max_age_hours)
@@ -147,6 +169,32 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         print(f"{table.table_name}: {before}, now {table.rows_after} in {table.files_after}")
 
 
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Move the transactions from before a month to the monthly archive."""
+    moved = archive_months(Store(spark, options.store).ledger, options.first_live_month, options.folder)
+    for month, count in moved.items():
+        print(f"{month}: {count} rows moved")
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Remove a user's personal data from all tables, and list the older files that may still hold it."""
+    erasure = erase_user(Store(spark, options.store), options.user_id)
+    for table, count in erasure.changed_rows.items():
+        print(f"{table}: {count} rows changed")
+    for currency, before in erasure.totals_before.items():
+        print("{}: {} transactions of {}, now {} of {}".format(currency, *before, *erasure.totals_after[currency]))
+    for path in erasure.leftovers:
+        print(f"to remove: {path}")
+
+
+def reconcile_totals(spark: SparkSession, options: Namespace) -> int:
+    """Compare the live totals with the transactions that the streams stored, and show where they differ."""
+    reconciliation = reconcile_store(Store(spark, options.store))
+    print(", ".join(f"{verdict}: {count}" for verdict, count in reconciliation.verdict_counts.items()))
+    _deliver(reconciliation.rows.where("verdict != 'match'"), options)
+    return int(reconciliation.has_drift)
+
+
 def export_csv(spark: SparkSession, options: Namespace) -> None:
     """Write the stored transactions as CSV files into a new folder."""
     write_csv(Store(spark, options.store)[TRANSACTIONS], options.path)
@@ -180,9 +228,14 @@ def run_sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def list_unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of superseded data. Run it while no job is writing."""
-    for folder in Store(spark, options.store).unused_folders():
-        print(folder)
+    """List the superseded files and folders that earlier runs left behind. Run it while no job is writing."""
+    for path in Store(spark, options.store).unused_paths():
+        print(path)
+
+
+def show_disk_usage(spark: SparkSession, options: Namespace) -> None:
+    """Show the rows of each warehouse and mart table, beside the rows and bytes that it keeps on disk."""
+    _deliver(maintenance.disk_usage(Store(spark, options.store)).orderBy("layer", "table_name"), options)
 
 
 def list_queries() -> int:
@@ -197,6 +250,10 @@ def _print_master_loads(store: Store, offered: TableSource) -> None:
         print(f"{load.table_name}: {load.stored_rows} rows stored, {load.rejected_rows} rejected")
 
 
+def _inbox(options: Namespace) -> Inbox:
+    return Inbox(options.inbox, options.batch_mb * 2**20)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -234,7 +291,7 @@ def _parser() -> ArgumentParser:
     files.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="commit after so many files")
     files.add_argument("--reload", action="store_true", help="load files even if they have been loaded before")
 
-    stream = command("load-stream", load_stream, _source_options, _interval_option)
+    stream = command("load-stream", load_stream, _source_options, _interval_option, _grace_option)
     stream.add_argument("--name", default="loader", help="the name under which the position is saved")
     stream.add_argument("--source-system-id", type=int, default=SourceSystem.STREAM, help="the feed, for the audit")
     stream.add_argument("--live-totals", action="store_true", help="keep hourly volume and net flow up to date")
@@ -243,16 +300,23 @@ def _parser() -> ArgumentParser:
     command("alert", alert, _source_options, _interval_option).add_argument("path", help="the table of alerts")
     command("watch-logs", watch_logs, _interval_option, _result_options).add_argument("path", help="the log folder")
 
-    layers = command("refresh", refresh_layers, _as_of_option)
+    layers = command("refresh", refresh_layers, _as_of_option, _grace_option)
+    layers.add_argument("--every", type=_seconds, help="keep running, with so many seconds between refreshes")
     layers.add_argument("--layers", nargs="+", choices=[WAREHOUSE, MART], default=[WAREHOUSE, MART])
     layers.add_argument("--strategy", choices=[strategy.value for strategy in Strategy], default=Strategy.INCREMENTAL)
     layers.add_argument("--database", type=Path, help="a JSON file that says where to read source tables over JDBC")
 
     command("rekey", rekey, _as_of_option)
+    command("settle", settle)
     command("roll-back", roll_back, _as_of_option, _result_options).add_argument(
         "--max-age-hours", type=float, default=1, help="how long a load may be in progress"
     )
     command("compact", compact).add_argument("--target-mb", type=int, default=128, help="the size of merged files")
+    months = command("archive", archive)
+    months.add_argument("first_live_month", type=lambda text: datetime.strptime(text, "%Y-%m").date(), help="YYYY-MM")
+    months.add_argument("--folder", help="where the archive is to lie, if not in the store")
+    command("erase-user", erase).add_argument("user_id", type=int)
+    command("reconcile", reconcile_totals, _result_options)
 
     command("export-csv", export_csv).add_argument("path", help="a new folder")
     command("publish", publish, partial(_topic_options, folder_option="--outbox"))
@@ -260,11 +324,13 @@ def _parser() -> ArgumentParser:
     query = command("query", run_query, _as_of_option, _filter_options, _result_options)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--files", help="the CSV files for a query on incoming files")
+    query.add_argument("--user-ids", nargs="+", type=int, help="the users for a trial erasure")
     query.add_argument("--chart", choices=CHART_MEASURES)
     query.add_argument("--sort-by", choices=CHART_COLUMNS)
     query.add_argument("--ascending", dest="descending", action="store_false", default=None)
     command("sql", run_sql, _as_of_option, _result_options).add_argument("statement")
     command("unused", list_unused)
+    command("disk-usage", show_disk_usage, _result_options)
     commands.add_parser("list", help=_summary(list_queries)).set_defaults(run=list_queries)
     return parser
 
@@ -287,14 +353,20 @@ def _topic_options(parser: ArgumentParser, folder_option: str) -> None:
 
 def _source_options(parser: ArgumentParser) -> None:
     _topic_options(parser, "--inbox")
-    parser.add_argument("--flush-size", type=int, default=1_000_000, help="the most messages in one flush")
+    parser.add_argument("--flush-size", type=int, default=1_000_000, help="the valid messages in a full flush")
+    parser.add_argument("--batch-mb", type=int, default=DEFAULT_BATCH_BYTES >> 20, help="inbox files to take at once")
 
 
 def _interval_option(parser: ArgumentParser) -> None:
-    def seconds(text: str) -> timedelta:
-        return timedelta(seconds=float(text))
+    parser.add_argument("--flush-interval", type=_seconds, help="seconds between flushes; without it, drain and stop")
+
+
+def _grace_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--grace", type=_seconds, default=DEFAULT_GRACE, help="seconds to keep replaced files")
+
 
-    parser.add_argument("--flush-interval", type=seconds, help="seconds between flushes; without it, drain and stop")
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
 
 
 def _filter_options(parser: ArgumentParser) -> None:

@@ -5,7 +5,8 @@ at ``files``, or by default those in the data folder's archive.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import astuple
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,22 +26,25 @@ from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.quality import count_failures
 from tallyhouse.operators.rules import apply_rules, load_rules
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.plans import backfill, file_load, maintenance
+from tallyhouse.plans import archive, backfill, file_load, maintenance
 from tallyhouse.plans.backfill import DEFAULT_RUN_TIMES
 from tallyhouse.plans.checks import MART_CHECKS, WAREHOUSE_CHECKS, incoming_failures
+from tallyhouse.plans.corrections import correct_statuses
+from tallyhouse.plans.erasure import erase_user
 from tallyhouse.plans.error_replay import replay_errors
 from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.mart import FACT, derive_mart, open_mart, stored_mart
 from tallyhouse.plans.master_data import MASTER_CONSTRAINTS, append_master_rows, load_master_data
 from tallyhouse.plans.refresh import build_mart, build_warehouse, refresh, replace_tables
 from tallyhouse.plans.warehouse import derive_warehouse, open_warehouse, stored_warehouse, warehouse_transactions
-from tallyhouse.reports.audit import lost_in_restore
+from tallyhouse.reports.audit import agreed_statuses, lost_in_restore, pending_followup, possible_resends
 from tallyhouse.session import configure, in_parallel
 from tallyhouse.sources.csv_files import parse_records, write_csv
 from tallyhouse.sources.csv_lines import read_lines
 from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS
-from tallyhouse.sources.messages import decode_trusted, encode_transactions
+from tallyhouse.sources.messages import decode_messages, decode_trusted, encode_transactions
 from tallyhouse.sources.store import MART, MASTER_DATA, WAREHOUSE, Store, source_tables
+from tallyhouse.sources.tables import literal_table
 from tallyhouse.sources.topics import Outbox
 from tallyhouse.sources.workspace import Workspace
 
@@ -57,6 +61,17 @@ _AUDIT_COLUMNS = (
 )
 # Each table of late deliveries, with the master table that it extends and the column that names a member there.
 _LATE_TABLES = {"late_users": ("app_users", "last_name"), "late_currencies": ("currencies", "currency_name")}
+# What each table that an erasure changes has for a row's id, its two parties, its amount and a telling detail.
+_ERASURE_COLUMNS = {
+    "app_users": ("user_id", "NULL", "NULL", "NULL", "last_name"),
+    TRANSACTIONS: ("transaction_id", "sender_id", "receiver_id", "amount", "NULL"),
+    ERRORS: ("error_id", "raw_sender_id", "raw_receiver_id", "NULL", "error_text"),
+    VIOLATIONS: ("flag_id", "NULL", "NULL", "NULL", "violation_reason"),
+    "users": ("user_id", "NULL", "NULL", "NULL", "last_name"),
+    "transactions": ("transaction_id", "sender_id", "receiver_id", "amount", "NULL"),
+    "dim_user": ("user_key", "NULL", "NULL", "NULL", "last_name"),
+    FACT: ("transaction_id", "sender_key", "receiver_key", "amount", "NULL"),
+}
 
 
 def csv_read_records(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
@@ -80,6 +95,16 @@ def check_integrity(spark: SparkSession, data_dir: str, files: str | None = None
     return judged.select(*FILE_POSITION, "transaction_id", "outcome")
 
 
+def stored_id_overlap(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """Before a backfill: the valid records of each incoming file and topic partition, and how many are stored."""
+    store = Store.trial(spark, data_dir)
+    records = file_load.validated_records(_incoming_lines(spark, data_dir, files)).where("is_valid")
+    messages = decode_messages(store["topic_messages"]).where("is_valid")
+    incoming = records.selectExpr("'file' AS channel", "file_name AS origin", "transaction_id")
+    incoming = incoming.union(messages.selectExpr("'stream'", "topic || '-' || partition_id", "transaction_id"))
+    return integrity.overlap_with_stored(incoming, ["channel", "origin"], store.ledger, Workspace(spark))
+
+
 def flag_suspicious(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Every violation of a configured rule by a valid file record."""
     store = Store(spark, data_dir)
@@ -240,6 +265,16 @@ def warehouse_transactions_incremental(
     return store.table(WAREHOUSE, "transactions").read()
 
 
+def warehouse_run_report(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES
+) -> DataFrame:
+    """For incremental runs at the given times and now: the mark, the rows taken, and the late rows left out so far."""
+    runs = enumerate(map(astuple, backfill.warehouse_runs(Store.trial(spark, data_dir), run_times)), start=1)
+    schema = "run_no int, high_water_mark bigint, taken_rows bigint, skipped_late_rows bigint"
+    report = literal_table(spark, [(run_no, *increment) for run_no, increment in runs], schema)
+    return report.withColumn("high_water_mark", F.timestamp_micros("high_water_mark"))
+
+
 def warehouse_late_catch_up(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES
 ) -> DataFrame:
@@ -265,6 +300,15 @@ def warehouse_upsert(spark: SparkSession, data_dir: str, files: str | None = Non
     return table.read().drop("tx_id", "load_id")
 
 
+def settle_pending_payments(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Give pending payments the final status on which their resends agree; returns every status in all three layers."""
+    store = _store_with_mart(spark, data_dir, as_of)
+    correct_statuses(store, agreed_statuses(pending_followup(store[TRANSACTIONS], possible_resends(store), as_of)))
+    layers = store[TRANSACTIONS], stored_warehouse(store)["transactions"], stored_mart(store)[FACT]
+    statuses = "tx_status AS stored_status", "status AS warehouse_status", "transaction_status_key"
+    return reduce(partial(DataFrame.join, on="transaction_id"), layers).selectExpr("transaction_id", *statuses)
+
+
 def fact_rekey_unknown_members(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Build the mart, take in the late users and currencies and resolve unknown keys again; returns all facts."""
     store = _store_with_mart(spark, data_dir, as_of)
@@ -295,6 +339,51 @@ def crashed_load_rollback(spark: SparkSession, data_dir: str, as_of: datetime =
     )
 
 
+def ledger_archive(
+    spark: SparkSession, data_dir: str, files: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Archive the months before this one, load the incoming files and archive again; returns where each row is kept."""
+    store, folder = Store.trial(spark, data_dir), Workspace(spark)
+    archive.archive_months(store.ledger, as_of.date(), folder)
+    file_load.load_files(store, _incoming_files(spark, data_dir, files))
+    archive.archive_months(store.ledger, as_of.date(), folder)
+    live = archive.live_transactions(store.ledger).selectExpr(*TRANSACTION_COLUMNS, "'live'", "int(NULL)")
+    archived = archive.archived_transactions(store.ledger)
+    return archived.selectExpr(*TRANSACTION_COLUMNS, "month AS kept_in", "archive_run").union(live)
+
+
+def user_erasure(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[int] = (7, 12), as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store all layers and erase some users from them; returns every row of the eight tables that can name a user."""
+    store = _store_with_mart(spark, data_dir, as_of)
+    store.ledger.adopt_history()
+    store.table(MASTER_DATA, "app_users").replace(store["app_users"])
+    for user_id in user_ids:
+        erase_user(store, user_id)
+    layers, listings = {**stored_warehouse(store), **stored_mart(store)}, []
+    shown = "row_id string, sender string, receiver string, amount decimal(18,2), detail string"
+    for name, columns in _ERASURE_COLUMNS.items():
+        row = f"cast(struct({', '.join(columns)}) AS struct<{shown}>) AS row"
+        table = layers[name] if name in layers else store[name]
+        listings.append(table.selectExpr(row).selectExpr(f"'{name}' AS table_name", "row.*"))
+    return reduce(DataFrame.union, listings)
+
+
+def replaced_table_cleanup(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh, then again with the late users and with the late currencies; returns what each table keeps on disk."""
+    store, figures = Store.trial(spark, data_dir), []
+    for refresh_no, late in enumerate([None, *_LATE_TABLES], start=1):
+        if late:
+            append_master_rows(store, _LATE_TABLES[late][0], store[late])
+        freed = refresh(store, as_of, grace=timedelta(0), despite_failures=True).freed
+        for usage in maintenance.disk_usage(store).collect():
+            folder = f"{store.root / usage.layer / usage.table_name}/"
+            figures.append((refresh_no, *usage, sum(size for path, size in freed.items() if path.startswith(folder))))
+    sizes = "row_count bigint, rows_on_disk bigint, bytes_on_disk bigint, bytes_freed bigint"
+    return literal_table(spark, figures, f"refresh_no int, layer string, table_name string, {sizes}")
+
+
 def _store_with_mart(spark: SparkSession, data_dir: str, as_of: datetime) -> Store:
     store = Store.trial(spark, data_dir)
     build_warehouse(store)

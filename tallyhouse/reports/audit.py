@@ -1,17 +1,22 @@
 """The audit dashboard: loads, rejected records, violations and master data, and whether they add up."""
 
+from collections.abc import Iterable
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import RAW_COLUMNS, TRANSACTION_COLUMNS, UNKNOWN_TEXT, LoadStatus
+from tallyhouse.functions.dates import in_utc, micros
 from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.operators.ranking import numbered, top_with_ties, with_page_numbers
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.operators.validation import validate
 from tallyhouse.reports.datasets import loads_view
+from tallyhouse.sources.csv_files import parse_records
+from tallyhouse.sources.messages import decode_messages
 from tallyhouse.sources.tables import TableSource, transaction_statuses
 from tallyhouse.sources.workspace import Workspace
 
@@ -129,6 +134,42 @@ def channel_reconciliation(
     return recurring.rows.join(versions, "transaction_id").selectExpr("*", verdict)
 
 
+def possible_resends(tables: TableSource) -> list[DataFrame]:
+    """The validated records of the incoming files, the incoming messages and the error log."""
+    in_files = validate(parse_records(tables["csv_lines"]))
+    return [in_files, decode_messages(tables["topic_messages"]), validate(tables["transaction_errors"])]
+
+
+def pending_followup(stored: DataFrame, resends: Iterable[DataFrame], as_of: datetime) -> DataFrame:
+    """The stored payments that are still pending, with their age in whole days and what resends say became of them.
+
+    A loader refuses a resend as a duplicate, so the final status that it brings is never stored. A valid record in
+    ``resends`` is a *notice* if it is completed or failed and has the payment's id, parties, amount and currency. The
+    ``finding`` is ``open`` without notices, the status on which they all agree, or else ``conflict``.
+    """
+    identity = ["transaction_id", "sender_id", "receiver_id", "amount", "currency"]
+    final = (rows.where("is_valid AND tx_status != 'pending'").select(*identity, "tx_status") for rows in resends)
+    tallies = F.expr("count(*) AS notices"), F.expr("count_if(tx_status = 'failed') AS failures")
+    notices = reduce(DataFrame.union, final).groupBy(identity).agg(*tallies)
+    age = F.unix_micros(F.lit(in_utc(as_of))) - F.unix_micros("tx_time")
+    pending = stored.where("tx_status = 'pending'").withColumn("age", age).join(notices, identity, "left")
+    return pending.selectExpr(
+        "tx_id",
+        "transaction_id",
+        "amount",
+        "currency",
+        f"int(greatest(age, 0) div {micros(timedelta(days=1))}) AS days_pending",
+        "coalesce(notices, 0) AS notices",
+        """CASE WHEN notices IS NULL THEN 'open' WHEN failures = 0 THEN 'completed'
+                WHEN failures = notices THEN 'failed' ELSE 'conflict' END AS finding""",
+    )
+
+
+def agreed_statuses(findings: DataFrame) -> DataFrame:
+    """``transaction_id, new_status`` of the payments of :func:`pending_followup` whose notices agree."""
+    return findings.where("finding NOT IN ('open', 'conflict')").selectExpr("transaction_id", "finding AS new_status")
+
+
 def lost_in_restore(original: DataFrame, restored: DataFrame, rejected: DataFrame) -> DataFrame:
     """``transaction_id, outcome, faults`` of the original transactions that the restored table lacks in any detail.
 

@@ -293,6 +293,12 @@ def channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.channel_reconciliation(file_records, messages, store[TRANSACTIONS], Workspace(spark))
 
 
+def pending_payment_followup(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The payments that are still pending, with their age and any final status that came in a refused resend."""
+    store = Store(spark, data_dir)
+    return audit.pending_followup(store[TRANSACTIONS], audit.possible_resends(store), as_of)
+
+
 def load_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily health of each source system: failed, rejected and slow loads, and late transactions."""
     store = Store(spark, data_dir)

@@ -90,6 +90,19 @@ def test_late_users_are_taken_in_and_crashed_loads_backed_out(spark, tmp_path, c
     assert "|1      |1           |0 " in run("roll-back")
 
 
+def test_archiving_erasing_and_reconciling(spark, tmp_path, capsys):
+    def run(*arguments):
+        assert main([*arguments, "--store", str(tmp_path)]) == 0
+        return capsys.readouterr().out
+
+    new_store(spark, tmp_path, staged_transactions=[transfer(1, at="2025-02-28"), transfer(2, sender=3)])
+    assert run("archive", "2025-03") == "202502: 1 rows moved\n"
+    erased = run("erase-user", "1")
+    assert "archive: 1 rows changed" in erased and "USD: 2 transactions of 20.00, now 2 of 20.00" in erased
+    assert f"to remove: {tmp_path}/ledger/archive/piece=" in erased and "/archive/piece=" in run("unused")
+    assert "mismatch: 0" in run("reconcile") and "bytes_on_disk" in run("disk-usage")
+
+
 def test_a_refresh_can_read_a_database(spark, tmp_path, monkeypatch, capsys):
     def pretend_database(reader, url, table, properties, **partitioning):
         return source[table] if partitioning else spark.sql("SELECT 1, 9")

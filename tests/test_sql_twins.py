@@ -46,3 +46,10 @@ def test_load_error_log(spark, data_dir):
     errors = QUERIES["load_error_log"](spark, data_dir)
     assert_matches_sql(errors.drop("error_text"), data_dir, sql_twin("rejected_file_records"))
     assert all(values(errors, "error_text"))
+
+
+def test_replaced_table_cleanup(spark, data_dir):
+    usage = QUERIES["replaced_table_cleanup"](spark, data_dir)
+    assert_matches_sql(usage.drop("bytes_on_disk", "bytes_freed"), data_dir, sql_twin("refreshed_table_sizes"))
+    replaced = usage.where("refresh_no > 1 AND table_name NOT IN ('transactions', 'fact_transaction')")
+    assert min(values(usage, "bytes_on_disk")) > 0 and min(values(replaced, "bytes_freed")) > 0

@@ -10,7 +10,7 @@ from tallyhouse.reports.audit import lost_in_restore
 from tallyhouse.reports.brokers import TOPIC_METRICS
 from tallyhouse.sources.ledger import ERRORS, LEDGER_SCHEMAS
 from tallyhouse.sources.tables import SCHEMAS, literal_table
-from tests.support import NOW, USERS, flag, load, new_store, rows, transfer
+from tests.support import CURRENCIES, HEADER, NOW, USERS, flag, load, new_store, rows, rule, transfer
 from tests.test_streaming import message, payload
 
 MARCH_1, MARCH_2 = date(2025, 3, 1), date(2025, 3, 2)
@@ -34,6 +34,16 @@ def event(level="INFO", app="till", text="", second=0):
     return NOW + timedelta(seconds=second), level, text, app, None, None, None, None
 
 
+def counter(metric, readings, broker="b1", topic=None, gc=None, job="kafka"):
+    """Samples ten seconds apart, all within the minute before noon. So they give a rate at 12:00 to 12:04."""
+    times = (NOW - timedelta(seconds=50 - 10 * number) for number in range(len(readings)))
+    return [(time, metric, job, broker, topic, gc, reading) for time, reading in zip(times, readings)]
+
+
+def at_five_minutes(label, *figures):
+    return [(label, NOW + timedelta(minutes=minute), *figures) for minute in range(5)]
+
+
 def test_paybacks_need_nine_tenths_back_on_the_same_day_in_the_same_currency(run):
     there = [transfer(sender, sender, 10, 100) for sender in range(1, 6)]
     back = [
@@ -244,3 +254,96 @@ def test_a_cohort_shows_its_silent_weeks_and_those_who_return(run):
         (date(2025, 2, 17), 3, 2, 0, 0, 0.0),
         (date(2025, 3, 10), 0, 1, 1, 1, 1.0),
     ]
+
+
+def test_unlisted_currencies_share_one_row_of_the_summary(run):
+    transfers = [transfer(1, amount="0.10"), transfer(2, amount="0.20", status="failed"), transfer(3, currency="EUR")]
+    transfers += [transfer(4, amount=1, currency="usd"), transfer(5, amount=2, currency="JPY")]
+    expected = [("EUR", 1, 10, 0.2), ("N/A", 2, 3, 0.4), ("USD", 2, Decimal("0.3"), 0.4)]
+    assert run("currency_summary", transfers) == expected
+
+
+def test_a_status_without_transactions_is_null_on_its_day(run):
+    transfers = [transfer(1), transfer(2, at="2025-03-01 23:59:59"), transfer(3, status="failed")]
+    transfers += [transfer(4, at="2025-03-02", status="Pending"), transfer(5, at="2031-01-01", status="pending")]
+    assert run("status_over_time", transfers) == [
+        (date(1900, 1, 1), None, 1, None, None),
+        (MARCH_1, 2, None, 1, None),
+        (MARCH_2, None, None, None, 1),
+    ]
+
+
+def test_weeks_start_on_monday_and_may_span_two_months(run):
+    days = "2025-02-28", "2025-03-02", "2025-03-02 23:59:59", "2025-03-03"
+    assert run("transactions_over_time", [transfer(number, at=day) for number, day in enumerate(days)]) == [
+        ("day", date(2025, 2, 28), 1),
+        ("day", MARCH_2, 2),
+        ("day", date(2025, 3, 3), 1),
+        ("month", date(2025, 2, 1), 1),
+        ("month", MARCH_1, 3),
+        ("week", date(2025, 2, 24), 3),
+        ("week", date(2025, 3, 3), 1),
+    ]
+
+
+def test_net_flow_is_judged_per_user_before_namesakes_merge(run):
+    transfers = [transfer(1, 1, 2, 10), transfer(2, 2, 1, 4), transfer(3, 11, 2, 1), transfer(4, 2, 11, 3)]
+    # In euros, one namesake only sends and the other only receives.
+    transfers += [transfer(5, 1, 2, 7, "EUR"), transfer(6, 2, 11, 7, "EUR")]
+    transfers += [transfer(7, 1, 2, 5, "JPY"), transfer(8, 2, 1, 8, "usd")]
+    assert run("net_flow_by_currency", transfers, app_users=[*USERS, NAMESAKE_OF_ONE]) == [
+        (ONE, None, None, -4, None, None, 3),
+        (TWO, None, None, 4, 0, None, -3),
+    ]
+
+
+def test_the_master_data_listing_fills_only_the_columns_that_a_list_has(run):
+    tables = {"app_users": USERS[:1], "currencies": CURRENCIES[1:2], "source_systems": [(2, "Stream", NOW)]}
+    nulls = (None,) * 8
+    assert run("master_data_listing", validation_rules=[rule(4, "round_amount", "{}", "low", False)], **tables) == [
+        ("currencies", "2", "PHP", "Peso", *nulls[:7]),
+        ("rules", "4", "round_amount", None, None, None, "{}", "low", False, NOW, NOW),
+        ("source_systems", "2", "Stream", *nulls[:6], NOW, None),
+        ("statuses", "1", "completed", *nulls),
+        ("statuses", "2", "pending", *nulls),
+        ("statuses", "3", "failed", *nulls),
+        ("users", "1", "First1", "Last1", date(1990, 1, 1), "F", *nulls[:5]),
+    ]
+
+
+def test_the_collectors_of_a_broker_add_up_across_a_reset(run):
+    metric = "jvm_gc_collection_seconds_sum"
+    samples = counter(metric, [10, 13, 2], gc="young") + counter(metric, [5, None, 15], gc="old")
+    samples += counter(metric, [7, 7], "idle") + counter(metric, [1], "once") + counter(metric, [0, 9], job="sandbox")
+    assert run("gc_time_rate", counter_samples=samples) == at_five_minutes("b1", 0.75) + at_five_minutes("idle", 0)
+
+
+def test_throughput_sums_over_brokers_and_messages_per_minute_average(run):
+    messages, bytes_in = (f"kafka_server_brokertopicmetrics_{name}_total" for name in ("messagesin", "bytesin"))
+    samples = counter(messages, [0, 10], topic="pay") * 2 + counter(messages, [100, 130], "b2", "pay")
+    samples += counter(messages, [5], "b3", "pay") + counter(messages, [0, 99], topic="")
+    samples += counter(bytes_in, [0, 500], topic="pay")
+    assert run("topic_throughput", counter_samples=samples) == at_five_minutes("pay", 4, 50, None)
+    assert run("messages_per_minute", counter_samples=samples) == at_five_minutes("pay", 2, 120)
+
+
+def test_a_notice_must_repeat_the_pending_payment_in_all_but_time_and_status(run):
+    def resend(number, status, amount="12.5"):
+        return f"tx{number},1,2,{amount},USD,2025-03-16,{status}"
+
+    ages = timedelta(days=2), timedelta(days=2, microseconds=-1), timedelta(days=-3), timedelta(0)
+    transfers = [transfer(n, amount="12.50", at=NOW - age, status="pending") for n, age in enumerate(ages, start=1)]
+    records = [resend(1, "failed"), resend(1, "failed"), resend(2, "failed"), resend(9, "failed")]
+    records += [resend(3, "pending"), resend(3, "failed", amount=12), resend("03", "failed"), resend(3, "failed,x")]
+    tables = {
+        "csv_lines": [("a.csv", *line) for line in enumerate([HEADER, *records])],
+        "topic_messages": [message(0, 0, 0, payload(2, amount=12.5))],
+        ERRORS: [(1, 1, 2, *resend(4, "completed").split(","), "Stored already", "integrity_error", NOW)],
+    }
+    found = run("pending_payment_followup", [*transfers, transfer(9, amount="12.50")], **tables)
+    assert [(row[0], *row[4:]) for row in found] == [
+        (1, 2, 2, "failed"),
+        (2, 1, 2, "conflict"),
+        (3, 0, 0, "open"),
+        (4, 0, 1, "completed"),
+    ]
