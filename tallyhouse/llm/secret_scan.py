@@ -6,7 +6,7 @@ through them, and a literal is reported if it reaches a sensitive name and looks
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -27,12 +27,14 @@ KINDS = (*PATTERNS, "literal", "propagated")
 
 # How surely a name holds a secret, by the words in it. Words are in lower case and parted by one space.
 _SENSITIVE_NAMES = {
-    r"pass ?(word|phrase)|passwd|\bpwd\b|secrets?\b|credential": 1.0,
+    r"pass ?(word|phrase)|passwd|\bpwd\b|secrets?\b|credentials?": 1.0,
     r"(api|access|account|app|auth|client|encryption|licen[cs]e|master|private|secret|signing) ?key\b": 1.0,
     r"token\b": 0.9,
     r"\b(pass|pw|auth|authori[sz]ation)$": 0.8,
     r"\bkey$": 0.55,
 }
+# A name's last word says what it holds, as in "token lexer". These endings only say which one or in what form.
+_ENDING = re.compile(r"( (value|str|string|text|base|hex|b|prod|production|live|staging|dev|test|old|new))*$")
 # One of these is part of every sensitive name, and of every address that holds a password.
 _CUES = ("pass", "pw", "secret", "credential", "key", "token", "auth", "://")
 # Names for something about a secret, or for a key that is none.
@@ -99,17 +101,21 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[Span]:
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= shortest
     ]
-    lower_case = text.lower()
-    assigned = _assigned_secrets(text, min_score) if any(cue in lower_case for cue in _CUES) else ()
+    assigned = _assigned_secrets(text, min_score) if _has_cue(text) else ()
     spans = [*matched, *_uncovered(assigned, matched)]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
 def sensitivity(name: str) -> float:
     """How surely a variable or setting of this name holds a secret, from 0 to 1."""
-    words = " ".join(_NAME_WORDS.findall(name)).lower()
-    weight = next((weight for pattern, weight in _SENSITIVE_NAMES.items() if re.search(pattern, words)), 0.0)
-    return 0.0 if weight and _HARMLESS_NAMES.search(words) else weight
+    if not _has_cue(name) or _HARMLESS_NAMES.search(words := " ".join(_NAME_WORDS.findall(name)).lower()):
+        return 0.0
+    found = ((weight, match) for pattern, weight in _SENSITIVE_NAMES.items() for match in re.finditer(pattern, words))
+    return max((weight * (1 if _ENDING.match(words, match.end()) else 0.6) for weight, match in found), default=0.0)
+
+
+def _has_cue(text: str) -> bool:
+    return any(map(text.lower().__contains__, _CUES))
 
 
 def _plausibility(value: Constant) -> float:
@@ -140,7 +146,7 @@ def _assigned_secrets(text: str, min_score: float) -> Iterator[Span]:
                     yield Span("literal" if literal in own else "propagated", literal.start, literal.end, name, score)
 
 
-def _uncovered(spans: Iterator[Span], others: Sequence[Span]) -> list[Span]:
+def _uncovered(spans: Iterable[Span], others: Sequence[Span]) -> list[Span]:
     """The first of the spans at each place that lies within none of the others."""
     extents = sorted((other.start, other.end) for other in others)
     reach = list(accumulate((end for _, end in extents), max, initial=0))

@@ -1,7 +1,7 @@
 """Shards of even size that keep linked documents together, in built-in Spark operations only.
 
-The method is balanced label propagation (Ugander and Backstrom, 2013). No more is ever collected than a few numbers
-for each pair of shards.
+The method is balanced label propagation (Ugander and Backstrom, 2013). Only totals are ever collected, the most
+numerous being those for each pair of shards.
 """
 
 import logging

@@ -29,6 +29,7 @@ SYNTAXES = [
     "env:\n- name: DB_PASSWORD\n  value: {}\n",
     "export ACCESS_KEY={} && run",
     "spring.datasource.password={}",
+    "DB_PASSWORD_PROD={}",
     "ENV ADMIN_PASSWORD {}",
     '#define WIFI_PASS "{}"',
     "mysql --user root --password {} shop",
@@ -65,6 +66,8 @@ HARMLESS = [
     'password_file = "Zq7!rT4#mK9v"',
     'public_key = "Zq7!rT4#mK9v"',
     'tokenizer = "Zq7!rT4#mK9v"',
+    '"RawTokenLexer": "pygments.lexers.special"',
+    'HTTPPasswordMgr = "urllib2"',
     'author = "Zq7!rT4#mK9v"',
     'private_key = "/etc/ssl/server.pem"',
     'PWD_SETTING = PWD = "db.password"',
