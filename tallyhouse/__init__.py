@@ -1,3 +1,3 @@
 """Loading, warehousing and analysis of money transfers on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
