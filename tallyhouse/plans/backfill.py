@@ -26,13 +26,13 @@ def warehouse_runs(store: Store, run_times: Sequence[datetime]) -> Iterator[Incr
     everything, last_run = warehouse_transactions(store["staged_transactions"]), len(run_times) + 1
     unseen = (f"min(if(first_seen_run > {run_no}, load_id, NULL))" for run_no in range(1, last_run + 1))
     first_open = F.array(*(F.expr(f"coalesce({lowest}, max(load_id) + 1)") for lowest in unseen))
-    loads = Workspace(store.spark).save(_loads_by_run(store, everything, run_times))
-    load_count, first_open_loads = loads.agg(F.count("*"), first_open).first()
-    for run_no, first_open_load in enumerate(first_open_loads, start=1):
+    loads = _loads_by_run(store, everything, run_times)
+    loads, measured = Workspace(store.spark).save_measured(loads, count=F.count("*"), first_open=first_open)
+    for run_no, first_open_load in enumerate(measured["first_open"], start=1):
         seen = everything
         if run_no < last_run:
             started = loads.where(F.col("first_seen_run") <= run_no)
-            seen = salted_join(everything, started, "load_id", "tx_id", table_rows=load_count).select(seen.columns)
+            seen = salted_join(seen, started, "load_id", "tx_id", table_rows=measured["count"]).select(seen.columns)
         known = SourceFacts(first_open_load=first_open_load)
         yield update_table(table, seen.withColumn("run_no", F.lit(run_no)), Strategy.INCREMENTAL, known=known)
 

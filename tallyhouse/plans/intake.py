@@ -41,6 +41,7 @@ class Intake:
         self._ledger = store.ledger
         self._rules = rules
         self._work = work
+        self._is_one_load = len(request.loads) == 1
         self._origin = [column for column in (*FILE_POSITION, *MESSAGE_POSITION) if column in validated.columns]
         self._batch, self._screened = in_parallel(
             store.spark,
@@ -62,14 +63,14 @@ class Intake:
         ledger = self._ledger
         draft = ledger.draft(self._batch)
         accepted, rejected, to_flag = self._sort_records(integrity.ids_to_check(self._screened, ledger, self._work))
-        in_parallel(
+        totals = in_parallel(
             ledger.spark,
             lambda: ledger.write(draft, TRANSACTIONS, self._transactions(accepted)),
             # These two are thin selections, which would otherwise leave a tiny file per task.
             lambda: ledger.write(draft, ERRORS, self._errors(rejected).hint("rebalance")),
             lambda: ledger.write(draft, VIOLATIONS, self._violations(to_flag).hint("rebalance")),
         )
-        ledger.write(draft, LOADS, self._audit(draft).coalesce(1))
+        ledger.write(draft, LOADS, self._audit(draft, totals).coalesce(1))
         return draft
 
     def _sort_records(self, stored: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -121,12 +122,15 @@ class Intake:
             *origin,
         )
 
-    def _audit(self, draft: Draft) -> DataFrame:
+    def _audit(self, draft: Draft, totals: Sequence[int]) -> DataFrame:
         """The closing audit records. Their counters are taken from the rows that were really written."""
         counters = {"approved": TRANSACTIONS, "errors": ERRORS, "flags": VIOLATIONS}
-        written = {name: self._ledger.read_pieces(table, [draft.piece]) for name, table in counters.items()}
-        counts = count_by_origin(written, "load_id")
-        loads = self._ledger.opened_loads(self._batch).join(counts, "load_id", "left").fillna(0, list(counters))
+        loads = self._ledger.opened_loads(self._batch)
+        if self._is_one_load:
+            loads = loads.selectExpr("*", *(f"{total}L AS {name}" for name, total in zip(counters, totals)))
+        else:
+            written = {name: self._ledger.read_pieces(table, [draft.piece]) for name, table in counters.items()}
+            loads = loads.join(count_by_origin(written, "load_id"), "load_id", "left").fillna(0, list(counters))
         is_rejected = "approved < total_rows" if self._batch.mode == LoadMode.ALL_OR_NOTHING else "false"
         return loads.selectExpr(
             "load_id",

@@ -19,7 +19,7 @@ from datetime import UTC, datetime
 from functools import cache, lru_cache, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -263,8 +263,11 @@ class Ledger:
         settled = min(other["load_id_base"] for other in (asdict(batch), *state.open.values()))
         return Draft(batch, uuid.uuid4().hex, frozenset(state.transaction_pieces), settled)
 
-    def write(self, draft: Draft, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(str(self.janitor.own(self._folder / table / draft.piece)))
+    def write(self, draft: Draft, table: str, rows: DataFrame) -> int:
+        """Write a draft's rows of one table, and return their number."""
+        observation, path = Observation(), self.janitor.own(self._folder / table / draft.piece)
+        rows.observe(observation, F.expr("count(*) AS rows")).write.parquet(str(path))
+        return observation.get["rows"]
 
     def close(self, draft: Draft) -> bool:
         """Publish a draft. False if another loader has stored one of its transaction ids in the meantime.

@@ -12,6 +12,8 @@ from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.tables import SCHEMAS
 
 DEFAULT_BATCH_BYTES = 2**30
+# By default Spark would silently ignore a file that is a week older than the newest one.
+_ANY_AGE = "36500d"
 
 
 class MessageSource(Protocol):
@@ -78,11 +80,26 @@ class Inbox:
     schema: str = SCHEMAS["topic_messages"]
 
     def read_stream(self, spark: SparkSession, flush_size: int) -> DataFrame:
-        # By default Spark would silently ignore a file that is a week older than the newest one.
-        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=self.max_bytes, maxFileAge="36500d")
+        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=self.max_bytes, maxFileAge=_ANY_AGE)
         return reader.parquet(self.folder)
 
 
+@dataclass(frozen=True)
+class ArchivedTopic:
+    """A Parquet table of past messages, one file or a folder of them.
+
+    Its files are in no order, so all are taken as one micro-batch, which the loader puts in order of arrival.
+    """
+
+    path: str
+
+    def read_stream(self, spark: SparkSession, flush_size: int) -> DataFrame:
+        folder, _, name = self.path.rpartition("/")
+        # A stream takes a folder or a pattern, never one file; this pattern matches the table in either form.
+        reader = spark.readStream.schema(SCHEMAS["topic_messages"]).option("maxFileAge", _ANY_AGE)
+        return reader.parquet(f"{folder}/{{{name}}}")
+
+
 class Outbox:
     """A folder of sent messages: UTF-8 text, one message per line, in a subfolder per delivery and topic.
 

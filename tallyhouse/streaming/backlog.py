@@ -25,6 +25,8 @@ from tallyhouse.streaming.flushes import Flush
 
 # Fewer messages than this are not worth a task of their own.
 _MESSAGES_PER_TASK = 5_000
+# Every commit of the backlog lists the size of each slice.
+_MAX_SLICES = 100_000
 _LOAD_NAME = f"concat_ws('-', {', '.join(MESSAGE_POSITION)})"
 
 
@@ -54,7 +56,8 @@ class Backlog:
             # Each flush should find its own messages spread over all cores.
             cores = messages.sparkSession.sparkContext.defaultParallelism
             slices = math.ceil((count + left_over) / max(min(flush_size, count) / cores, _MESSAGES_PER_TASK))
-            in_order = messages.repartitionByRange(slices, *ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+            in_order = messages.repartitionByRange(min(slices, _MAX_SLICES), *ARRIVAL_ORDER)
+            in_order = in_order.sortWithinPartitions(*ARRIVAL_ORDER)
             notes = {"stream_id": micro_batch.stream_id, "next_flush": table.notes.get("next_flush", 0), "loaded": 0}
             table.replace(decode_messages(in_slices(in_order)), micro_batch=micro_batch.token, **notes)
         if "cuts" not in table.notes:
@@ -105,8 +108,10 @@ class Backlog:
         sizes = self._table.notes["slice_sizes"]
         first, last = (bisect_left(list(accumulate(sizes)), position) for position in (before + 1, before + count))
         rows = self._table.read().where(F.col("_slice").between(first, last))
-        rows = number_slices(rows, dict(enumerate(sizes)), "position")
-        return rows.withColumn("position", F.col("position") - before).where(F.col("position").between(1, count))
+        rows = rows.withColumn("_slice", F.col("_slice") - first)
+        rows = number_slices(rows, dict(enumerate(sizes[first : last + 1])), "position")
+        rows = rows.withColumn("position", F.col("position") + (sum(sizes[:first]) - before))
+        return rows.where(F.col("position").between(1, count))
 
 
 def _before_slice(counts: Sequence[int]) -> str:

@@ -103,7 +103,9 @@ class StreamLoader:
         def load_what_is_due() -> None:
             if not holds_rest:
                 backlog.cut_off_rest()
-            self._load_due(backlog)
+            if any(backlog.due()):
+                ids_are_ready.result()
+                self._load_due(backlog)
 
         def take_in(messages: DataFrame, micro_batch: Flush) -> None:
             backlog.take_in(messages, micro_batch, flush_size)
@@ -111,8 +113,8 @@ class StreamLoader:
 
         if flush_size < 1:
             raise ValueError("The flush size must be at least 1")
-        if not self._store.ledger.id_version:
-            self._store.ledger.update_id_table()
+        # The first micro-batch is decoded while the table of ids catches up with the ledger.
+        self._upkeep = ids_are_ready = self._upkeep_thread.submit(self._update_ids)
         load_what_is_due()
         messages = source.read_stream(self._store.spark, flush_size)
         return for_each_flush(messages, take_in, self._store.root / "checkpoints" / name, flush_interval)
@@ -147,10 +149,15 @@ class StreamLoader:
             *(partial(listener, accepted, flush) for listener in self._listeners),
         )
 
+    def _update_ids(self) -> None:
+        """Opening the updated table lists its files, which the next flush then finds done."""
+        self._store.ledger.update_id_table()
+        self._store.ledger.stored_ids()
+
     def _keep_up(self) -> None:
         """Loading stays right without upkeep, so a failure is only logged, and the next upkeep makes up for it."""
         try:
-            self._store.ledger.update_id_table()
+            self._update_ids()
             merge_small_files(self._store.ledger)
             self._store.janitor.sweep(self._grace)
         except Exception:

@@ -1,15 +1,31 @@
-"""The stateless streams as named queries. Each reads the data folder's archived messages as a stream, to their end."""
+"""The streaming jobs as named queries. Each reads the data folder's archived messages as a stream, to their end.
+
+A job that writes does so in a trial store, so the data folder is never changed.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.domain import MESSAGE_POSITION, TRANSACTION_COLUMNS
+from tallyhouse.domain import DEFAULT_AS_OF, MESSAGE_POSITION, TRANSACTION_COLUMNS, ErrorType, Outcome
+from tallyhouse.operators.ranking import numbered
 from tallyhouse.operators.rules import load_rules
+from tallyhouse.plans.file_load import load_files
+from tallyhouse.plans.mart import open_mart
+from tallyhouse.plans.refresh import StepState, Strategy, refresh
+from tallyhouse.reports.transactions import daily_totals_by_origin
 from tallyhouse.session import configure
-from tallyhouse.sources.messages import decode_messages
+from tallyhouse.sources.ledger import ERRORS, LOADS, TRANSACTIONS, VIOLATIONS
+from tallyhouse.sources.messages import DEAD_LETTER_SCHEMA, decode_messages
 from tallyhouse.sources.store import Store, source_tables
+from tallyhouse.sources.topics import ArchivedTopic
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming.alerts import suspicious_alerts
 from tallyhouse.streaming.flushes import append_to_table
+from tallyhouse.streaming.loader import StreamLoader, dead_letter_outbox
+
+MAX_FLUSH_SIZE = 50_000_000
 
 
 def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +40,96 @@ def stream_suspicious_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(suspicious_alerts(source_tables(spark, data_dir).stream("topic_messages"), rules))
 
 
+def stream_load(spark: SparkSession, data_dir: str, flush_size: int | None = None) -> DataFrame:
+    """Load the messages; returns what became of each, as the stored tables show it."""
+    ledger = _loaded_store(spark, data_dir, flush_size).ledger
+    accepted = ledger.added(TRANSACTIONS).selectExpr(*MESSAGE_POSITION, "transaction_id", "'accepted' AS outcome")
+    valid_id = f"if(error_type = '{ErrorType.SCHEMA}', NULL, raw_transaction_id)"
+    rejected = ledger.added(ERRORS).selectExpr(*MESSAGE_POSITION, valid_id, "error_type")
+    flags = ledger.added(VIOLATIONS).groupBy(*MESSAGE_POSITION).agg(F.expr("int(count(*)) AS violations"))
+    return accepted.union(rejected).join(flags, list(MESSAGE_POSITION), "left").fillna({"violations": 0})
+
+
+def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the messages; returns the dead letter of each rejected one, as it is read back."""
+    letters = dead_letter_outbox(_loaded_store(spark, data_dir)).read()
+    return letters.withColumn("letter", F.from_json("payload", DEAD_LETTER_SCHEMA)).selectExpr(
+        "letter.original_topic",
+        "letter.original_partition",
+        "letter.original_offset",
+        "topic AS dead_letter_topic",
+        "letter.message",
+        "letter.error AS error_text",
+        "letter.timestamp AS sent_at",
+    )
+
+
+def stream_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the messages; returns the sums of the flushes' audit records."""
+    counters = ("total_rows", "approved_rows", "rejected_rows", "suspicious_cases")
+    loads = _loaded_store(spark, data_dir).ledger.added(LOADS).groupBy("source_system_id", "load_mode")
+    return loads.agg(F.expr("count(*) AS loads"), *(F.sum(counter).alias(counter) for counter in counters))
+
+
+def stream_backlog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off all messages with a fifth of their number as the flush size; returns each flush's audit record."""
+    store = _loaded_store(spark, data_dir, _share_of_messages(spark, data_dir, parts=5))
+    stored = store.ledger.added(TRANSACTIONS).groupBy("load_id").count()
+    loads = numbered(store.ledger.added(LOADS), ["load_id"]).join(stored, "load_id", "left")
+    identity = "int(place) AS flush_no", "load_id", "file_name AS load_name", "process_status"
+    counters = "total_rows", "approved_rows", "rejected_rows", "suspicious_cases"
+    return loads.selectExpr(*identity, *counters, "coalesce(count, 0) AS stored_rows")
+
+
+def concurrent_file_and_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files while the stream loader runs; returns each stored id with its channel and its refused rivals."""
+    store = Store.trial(spark, data_dir)
+    stream = StreamLoader(store).start(_topic(spark, data_dir), _flush_size(spark, data_dir))
+    try:
+        load_files(store, source_tables(spark, data_dir).path("csv_lines"))
+        stream.awaitTermination()
+    finally:
+        stream.stop()
+    lost_the_id = F.col("outcome").isin(Outcome.ALREADY_STORED.value, Outcome.DUPLICATE.value)
+    rivals = store.ledger.added(ERRORS).where(lost_the_id)
+    refused = rivals.groupBy(F.expr("raw_transaction_id AS transaction_id")).count()
+    return (
+        store.ledger.added(TRANSACTIONS)
+        .join(refused, "transaction_id", "left")
+        .withColumn("channel", F.expr("if(topic IS NULL, 'file', 'stream')"))
+        .selectExpr("transaction_id", "channel", "amount", "coalesce(count, 0) AS refused")
+    )
+
+
+def ingest_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow: load files, then messages, refresh the mart, and report daily totals by origin."""
+    store = Store.trial(spark, data_dir)
+    load_files(store, source_tables(spark, data_dir).path("csv_lines"))
+    StreamLoader(store).run(_topic(spark, data_dir), _flush_size(spark, data_dir))
+    report = refresh(store, DEFAULT_AS_OF, strategy=Strategy.FULL)
+    totals = daily_totals_by_origin(open_mart(store, DEFAULT_AS_OF), store.ledger.added(TRANSACTIONS))
+    return totals.where(F.lit(report.steps["build_mart"] == StepState.DONE))
+
+
+def _loaded_store(spark: SparkSession, data_dir: str, flush_size: int | None = None) -> Store:
+    store = Store.trial(spark, data_dir)
+    StreamLoader(store).run(_topic(spark, data_dir), flush_size or _flush_size(spark, data_dir))
+    return store
+
+
+def _topic(spark: SparkSession, data_dir: str) -> ArchivedTopic:
+    return ArchivedTopic(str(source_tables(spark, data_dir).path("topic_messages")))
+
+
+def _flush_size(spark: SparkSession, data_dir: str) -> int:
+    """An archive is loaded in few and large flushes, of at most a third of its messages."""
+    return min(_share_of_messages(spark, data_dir, parts=3), MAX_FLUSH_SIZE)
+
+
+def _share_of_messages(spark: SparkSession, data_dir: str, parts: int) -> int:
+    return max(math.ceil(source_tables(spark, data_dir)["topic_messages"].count() / parts), 1)
+
+
 def _drain(stream: DataFrame) -> DataFrame:
     """Append a stream to a table until it runs dry, and return that table."""
     table = Workspace(stream.sparkSession)

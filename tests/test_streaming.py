@@ -122,7 +122,7 @@ def test_a_flush_has_its_number_of_valid_messages_however_the_files_are_cut(spar
     assert values(store[ERRORS], "msg_offset") == [2, *range(4, 12)]
     assert len(list((tmp_path / "checkpoints" / "loader" / "commits").glob("[0-9]"))) == math.ceil(12 / per_file)
     assert (store.ledger.recent_batch_sizes(), len(store[ERRORS].inputFiles())) == ([], 2)
-    assert threads == ["MainThread", "upkeep_0", "upkeep_0"] and not data_files(tmp_path / "backlogs")
+    assert threads == ["upkeep_0"] * 3 and not data_files(tmp_path / "backlogs")
 
 
 @pytest.mark.parametrize("failing_flush", [1, 3], ids=["within a micro-batch", "at the end of the input"])
