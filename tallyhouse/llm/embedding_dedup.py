@@ -10,7 +10,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import groupby, product, starmap
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -260,20 +261,28 @@ def _screen(tile: pa.Table, indexes: _Indexes, threshold: float) -> pa.Table:
     """``digest, list`` wherever a row has a candidate. No pair leaves the tile."""
     tile = _in_list_order(tile)
     rough = Ragged.of_texts(tile["rough"]).values.view(np.float16).reshape(-1, tile["length"][0].as_py())
-    hits = [np.empty((0, 2), np.int64)]
-    for number, members, queries, _ in _candidates(tile, rough, indexes, threshold):
-        hits += [np.column_stack(np.broadcast_arrays(*hit)) for hit in ((members, _AS_MEMBER), (queries, number))]
-    rows, lists = np.unique(np.concatenate(hits), axis=0).T
-    return pa.table({"digest": tile["digest"].take(rows), "list": lists})
+    candidates = _Candidates(tile, rough, indexes, threshold)
+    as_member, hits = np.zeros(len(tile), bool), {}
+    for number, blocks in groupby(_blocks(tile), itemgetter(0)):
+        as_query = np.zeros(len(tile), bool)
+        for _, members, queries in blocks:
+            # In a crowd of near copies, the first few blocks mark every row.
+            if not (as_member[members].all() and as_query[queries].all()):
+                members, queries, _ = candidates.among(number, members, queries)
+                as_member[members] = as_query[queries] = True
+        hits[number] = np.flatnonzero(as_query)
+    hits[_AS_MEMBER] = np.flatnonzero(as_member)
+    lists = np.repeat(list(hits), list(map(len, hits.values())))
+    return pa.table({"digest": tile["digest"].take(np.concatenate(list(hits.values()))), "list": lists})
 
 
 def _rerank(tile: pa.Table, indexes: _Indexes, threshold: float) -> pa.Table:
     tile = _in_list_order(tile)
     vectors = unit_vectors(_matrix(tile["vector"]))
-    asking = vectors[Ragged.of_lists(tile["probes"]).lengths > 0]
+    candidates = _Candidates(tile, vectors[Ragged.of_lists(tile["probes"]).lengths > 0], indexes, threshold)
 
     def links() -> Iterator[Links]:
-        for _, members, queries, possible in _candidates(tile, asking, indexes, threshold):
+        for members, queries, possible in starmap(candidates.among, _blocks(tile)):
             left, right = np.nonzero(possible)
             # In a crowd of near copies, one matrix product is far cheaper than gathering the two vectors of each pair.
             if len(left) > 2 * (len(members) + len(queries)):
@@ -291,21 +300,23 @@ def _in_list_order(tile: pa.Table) -> pa.Table:
     return tile.sort_by([("home", "ascending"), ("digest", "ascending")])
 
 
-def _candidates(
-    tile: pa.Table, asking: np.ndarray, indexes: _Indexes, threshold: float
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """A list's number, members and queries with candidates, and a mask of those. ``asking`` are the tile's queries."""
-    quantizer, codes = indexes[asking.shape[1]], Ragged.of_texts(tile["codes"]).values.reshape(len(tile), -1)
-    query_numbers = np.cumsum(Ragged.of_lists(tile["probes"]).lengths > 0) - 1
-    # By the triangle inequality, a linked query is within the radius plus the coding error of the member's code.
-    bounds = (math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy() + _BOUND_SLACK) ** 2
-    for number, members, queries in _blocks(tile):
-        if queries[0] < members[-1]:
-            distances = quantizer.squared_distances(asking[query_numbers[queries]], number, codes[members])
-            possible = (distances <= bounds[members, None]) & (queries < members[:, None])
-            rows, columns = possible.any(axis=1), possible.any(axis=0)
-            if rows.any():
-                yield number, members[rows], queries[columns], possible[rows][:, columns]
+class _Candidates:
+    """Rules out pairs of a tile's rows by the members' codes. ``asking`` has the vectors of the rows with probes."""
+
+    def __init__(self, tile: pa.Table, asking: np.ndarray, indexes: _Indexes, threshold: float):
+        self._asking, self._quantizer = asking, indexes[asking.shape[1]]
+        self._query_numbers = np.cumsum(Ragged.of_lists(tile["probes"]).lengths > 0) - 1
+        self._codes = Ragged.of_texts(tile["codes"]).values.reshape(len(tile), -1)
+        # By the triangle inequality, a linked query is within the radius plus the coding error of the member's code.
+        self._bounds = (math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy() + _BOUND_SLACK) ** 2
+
+    def among(self, list_number: int, members: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Those of a list's members and queries that have a candidate, and a mask of the candidate pairs."""
+        asking = self._asking[self._query_numbers[queries]]
+        distances = self._quantizer.squared_distances(asking, list_number, self._codes[members])
+        possible = (distances <= self._bounds[members, None]) & (queries < members[:, None])
+        rows, columns = possible.any(axis=1), possible.any(axis=0)
+        return members[rows], queries[columns], possible[rows][:, columns]
 
 
 def _blocks(tile: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -317,8 +328,9 @@ def _blocks(tile: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     step = math.isqrt(_CELLS_AT_ONCE)
     for number in np.intersect1d(home[members], probes.values).tolist():
         of_list = (rows[slice(*np.searchsorted(lists, [number, number + 1]))] for rows, lists in sides)
-        for block in product(*(np.split(rows, range(step, len(rows), step)) for rows in of_list)):
-            yield number, *block
+        for some_members, queries in product(*(np.split(rows, range(step, len(rows), step)) for rows in of_list)):
+            if queries[0] < some_members[-1]:
+                yield number, some_members, queries
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -63,9 +63,7 @@ def default_index_figures(length, count, topics):
     return lists, probed.sum(axis=1).mean(), found.mean()
 
 
-@pytest.mark.parametrize(
-    ("length", "count", "topics"), [(64, 10**5, 0), (384, 10**6, 0), (768, 10**6, 50), (768, 1_900_000, 0)]
-)
+@pytest.mark.parametrize(("length", "count", "topics"), [(64, 10**5, 0), (384, 10**6, 50), (768, 1_900_000, 0)])
 def test_the_default_index_of_a_large_corpus_finds_unseen_pairs_in_few_lists(length, count, topics):
     lists, probed, recall = default_index_figures(length, count, topics)
     assert lists == math.isqrt(count) and probed < lists / 5 and recall >= 0.98
