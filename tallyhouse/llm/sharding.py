@@ -87,9 +87,10 @@ def assign_shards(
     arcs = work.save(_arcs(links))
     nodes = work.save(_starting_shards(rows, arcs, shard_count, seeding_steps, row_count, work))
     loads = _loads(nodes, shard_count)
-    # Documents without links can make up for what a shard loses.
-    leeway = slack * total / shard_count
-    limits = _Limits(int(sum(loads) / shard_count - leeway), int(total / shard_count + leeway), int(leeway / 4))
+    # While at most half of the shards are full, the documents without links bring the others within the slack. If more
+    # are, each of the others gets over twice its share of those documents.
+    mean, refill = total / shard_count, 2 * (total - sum(loads)) / shard_count
+    limits = _Limits(int((1 - slack) * mean - refill), int((1 + slack) * mean), margin=int(slack * mean / 4))
     for step in count(1) if max_steps is None else range(1, max_steps + 1):
         queue, cut = _queue(nodes, arcs, row_count, work)
         moves, loads, saved = _admit(queue, loads, limits) if queue else (None, loads, 0)
