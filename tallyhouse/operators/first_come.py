@@ -1,16 +1,16 @@
 """Settles claims in order of arrival, where a claimant gets all of its keys or none."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import kernels
-from tallyhouse.operators.ranking import MAX_TOP_ROWS
 from tallyhouse.operators.skew import spread_join, with_group_totals
 from tallyhouse.sources.workspace import Workspace
 
-CLAIMS_PER_TASK = MAX_TOP_ROWS
+CLAIMS_PER_TASK = 50_000
 
 
 def losing_claimants(claims: DataFrame, work: Workspace) -> DataFrame:
@@ -18,20 +18,20 @@ def losing_claimants(claims: DataFrame, work: Workspace) -> DataFrame:
 
     This is greedy matching in parallel rounds (Blelloch, Fineman and Shun, 2012): whoever is first on all its keys
     wins, and its rivals lose and withdraw. A round settles any number of rivals for one key, but only one link of a
-    chain. So where a round leaves most claims open, or few, one task goes through the earliest of them in order.
+    chain. So if a round leaves most claims open, or there are few, one task goes through the earliest in order.
     """
-    losers, count_before_round = [claims.select("claimant").limit(0)], None
+    losers, count_before_round = [claims.select("claimant").limit(0)], math.inf
     claims = work.save(claims.select("claimant", "key").distinct())
     while True:
         claims, count = work.save_counted(_contested(claims))
         if not count:
             break
-        is_for_a_task = count_before_round and (count <= CLAIMS_PER_TASK or 2 * count > count_before_round)
+        is_for_a_task = count <= CLAIMS_PER_TASK or 2 * count > count_before_round
         losers.append(work.save(_losers_among_earliest(claims) if is_for_a_task else _rivals_of_winners(claims)))
         if is_for_a_task and count <= CLAIMS_PER_TASK:
             break
         claims = work.save(spread_join(claims.drop("first"), losers[-1], "claimant", "key", "left_anti"))
-        count_before_round = None if is_for_a_task else count
+        count_before_round = math.inf if is_for_a_task else count
     return reduce(DataFrame.union, losers)
 
 
