@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.workspace import Workspace
 
 ROWS_PER_CELL = 100_000
-_FEWEST_CELLS = 128
 _LOT_CLASSES = 4096
 
 
@@ -28,9 +27,9 @@ def with_lots(rows: DataFrame, lot: Column, work: Workspace) -> DataFrame:
     return work.save(rows.withColumn("lot", F.when(lot_class.isin(flooded), by_place).otherwise(F.col("lot"))))
 
 
-def hashed_cell(lot: Column, row_count: int) -> Column:
+def hashed_cell(lot: Column, row_count: int, fewest: int = 128) -> Column:
     """Deals rows by the hash ``lot`` into enough cells that each is small even if all rows are in one group."""
-    return F.pmod(lot, F.lit(max(_FEWEST_CELLS, math.ceil(row_count / ROWS_PER_CELL))))
+    return F.pmod(lot, F.lit(max(fewest, math.ceil(row_count / ROWS_PER_CELL))))
 
 
 def with_prefix_sum(

@@ -104,10 +104,12 @@ def assign_shards(
         logger.warning("The shards had not settled after %d steps", max_steps)
 
     placed = work.save(spread_join(rows, nodes.select("node", "shard"), "node", "lot", "left"))
-    cells = [hashed_cell(F.col("lot"), row_count)]
+    # These rows are all in one group. It takes several cells for each task to keep the tasks even.
+    cells = [hashed_cell(F.col("lot"), row_count, 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))]
     unlinked = with_prefix_sum(placed.where("shard IS NULL"), F.col("size"), F.lit(0), cells, ["lot"])
     poured = unlinked.withColumn("shard", _shard_at(_level_off(loads, total))).drop("before")
     sharded = work.save(placed.where("shard IS NOT NULL").unionByName(poured))
+    cells = [hashed_cell(F.col("lot"), row_count)]
     slotted = with_prefix_sum(sharded, F.lit(1), F.col("shard"), cells, ["lot"]).withColumnRenamed("before", "slot")
     return unpacked(slotted, "size", "shard", "slot")
 
