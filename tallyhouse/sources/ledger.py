@@ -6,6 +6,9 @@ four tables visible in one step. A loader that stops in between opens the same b
 
 Loaders may run side by side without locks. If others closed a batch while this one was being written, closing checks
 that they did not store any of its transaction ids, and otherwise asks for the batch to be written again.
+
+The same commit marker covers the archive of closed months and the table of ids, so that a transaction is never in two
+places or in none, and its id is taken exactly as long as it is stored.
 """
 
 from __future__ import annotations
@@ -341,7 +344,12 @@ class Ledger:
                 state.erasures = erasure
             state.swap(written, {table: change.files for table, change in changes.items()})
 
-        self._update(swap)
+        try:
+            self._update(swap)
+        except ConcurrentWriteError:
+            current = self._state()[1]
+            self.janitor.release(self._home(table, current) / name for table in written for name in written[table])
+            raise
 
     def begin_archiving(self, folder: object | None) -> int:
         """The number of a new archiving. The first one decides for good whether the archive lies in another folder."""

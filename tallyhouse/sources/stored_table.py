@@ -101,7 +101,7 @@ class StoredTable:
         """
         written, _, latest = self._write(rows)
         pieces = self._pieces.adding(written, replacing=files)
-        if latest_lost is None or latest_lost < self.latest_micros or _later(latest, latest_lost) == latest:
+        if latest_lost != self.latest_micros or _later(latest, latest_lost) == latest:
             latest = _later(latest, self.latest_micros)
         else:
             beyond = "true" if latest is None else f"transaction_datetime > timestamp_micros({latest})"

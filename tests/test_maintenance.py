@@ -7,7 +7,12 @@ import pytest
 from tallyhouse.plans.archive import archive_months
 from tallyhouse.plans.corrections import correct_statuses
 from tallyhouse.plans.file_load import load_files, open_batches
-from tallyhouse.plans.maintenance import compact_ledger, rekey_unknown_members, roll_back_crashed_loads
+from tallyhouse.plans.maintenance import (
+    compact_ledger,
+    merge_small_files,
+    rekey_unknown_members,
+    roll_back_crashed_loads,
+)
 from tallyhouse.plans.mart import FACT, derive_mart, stored_mart
 from tallyhouse.plans.warehouse import derive_warehouse, stored_warehouse
 from tallyhouse.sources.ledger import ARCHIVE, ID_COLUMNS, LOADS, TRANSACTIONS, VIOLATIONS, Ledger
@@ -97,6 +102,22 @@ def test_a_load_that_closes_during_a_compaction_is_kept(spark, tmp_path, monkeyp
     assert values(store[TRANSACTIONS], "transaction_id") == ["tx1", "tx2", "tx3"]
 
 
+def test_of_two_compactions_the_slower_one_takes_its_files_back(spark, tmp_path, monkeypatch):
+    def overtaken(ledger, changes):
+        monkeypatch.setattr(Ledger, "rewrite", rewrite)
+        merge_small_files(Store(spark, tmp_path).ledger)
+        on_disk.update(data_files(tmp_path))
+        rewrite(ledger, changes)
+
+    store, rewrite, on_disk = new_store(spark, tmp_path), Ledger.rewrite, {}
+    load_files(store, write_files(tmp_path / "in", {"a": [record(1)], "b": [record(2)]}), files_per_batch=1)
+    monkeypatch.setattr(Ledger, "rewrite", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        merge_small_files(store.ledger)
+    store.janitor.sweep(timedelta(0))
+    assert data_files(tmp_path) == on_disk and values(store[TRANSACTIONS], "transaction_id") == ["tx1", "tx2"]
+
+
 def test_a_crashed_load_leaves_every_layer_before_it_is_closed(spark, tmp_path, monkeypatch):
     def left_in_each_layer():
         layers = store[TRANSACTIONS], stored_warehouse(store)["transactions"], stored_mart(store)[FACT]

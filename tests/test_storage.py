@@ -5,10 +5,11 @@ from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyhouse.operators.incremental import upsert
+from tallyhouse.operators.incremental import rebuild, upsert
 from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.plans.maintenance import disk_usage
 from tallyhouse.plans.warehouse import warehouse_transactions
@@ -76,6 +77,14 @@ def test_upsert_moves_rows_between_days_and_survives_an_interruption(spark, tmp_
     assert table.latest_micros == 1_740_960_000_000_000
 
 
+def test_transactions_are_written_by_day_and_within_a_day_by_id(spark, tmp_path):
+    table = StoredTable(SharedPath(spark, tmp_path), "transaction_date")
+    rebuild(table, warehouse_transactions(many_transfers(spark, 300, files=3, number="abs(xxhash64(id))")))
+    for file in data_files(tmp_path):
+        written = pq.read_table(file, columns=["transaction_date", "transaction_id"])
+        assert written.equals(written.sort_by([(column, "ascending") for column in written.column_names]))
+
+
 def test_replacing_one_row_reads_little_more_than_its_file(spark, tmp_path):
     table = StoredTable(SharedPath(spark, tmp_path), "transaction_date")
     # These ids have nothing to do with time, so every file spans nearly all of them.
