@@ -347,3 +347,8 @@ def test_a_notice_must_repeat_the_pending_payment_in_all_but_time_and_status(run
         (3, 0, 0, "open"),
         (4, 0, 1, "completed"),
     ]
+
+
+@pytest.mark.parametrize("name", ["stream_backlog_drain", "stored_id_overlap", "ledger_archive"])
+def test_a_job_without_input_or_history_returns_nothing(run, name):
+    assert run(name) == []
