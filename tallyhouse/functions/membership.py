@@ -3,9 +3,13 @@
 import re
 from collections.abc import Collection
 from datetime import date
+from itertools import pairwise
 
 Value = str | int | date
 
+# A longer condition would make the scan's generated code too large to be compiled.
+MAX_NUMBER_RANGES = 64
+
 
 def is_in_sql(column: str, values: Collection[Value]) -> str:
     """The SQL condition that a column holds one of the values. Spark probes a long list as a hash set.
@@ -15,6 +19,19 @@ def is_in_sql(column: str, values: Collection[Value]) -> str:
     return f"{column} IN ({', '.join(map(_literal, values))})" if values else "false"
 
 
+def is_in_ranges_sql(column: str, numbers: Collection[int]) -> str:
+    """Like :func:`is_in_sql`, but Parquet can skip the widest gaps between the numbers.
+
+    Of a plain list of more than ten, a scan uses only the lowest and the highest.
+    """
+    if not (ordered := sorted(set(numbers))):
+        return "false"
+    widest_first = sorted(range(1, len(ordered)), key=lambda place: ordered[place - 1] - ordered[place])
+    cuts = [0, *sorted(widest_first[: MAX_NUMBER_RANGES - 1]), len(ordered)]
+    ranges = (f"{column} >= {ordered[start]} AND {column} <= {ordered[end - 1]}" for start, end in pairwise(cuts))
+    return f"({is_in_sql(column, ordered)} AND ({' OR '.join(ranges)}))"
+
+
 def _literal(value: Value) -> str:
     if isinstance(value, str):
         # Braces too, since Spark expands ${...} even inside quotes.

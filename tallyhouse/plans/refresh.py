@@ -26,6 +26,9 @@ from tallyhouse.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
+# The cursor passes over so many loads in progress, and waits at the next. That costs time, but changes no count.
+MAX_STRAGGLERS = 10_000
+
 _TITLES = {WAREHOUSE: "warehouse", MART: "mart"}
 
 
@@ -116,17 +119,22 @@ def build_warehouse(store: Store, strategy: Strategy = Strategy.INCREMENTAL) ->
 
     def transactions() -> Increment:
         # The audit is read first. A load that it shows as closed then has all its rows in the source.
-        known = SourceFacts(first_open_load=first_open_load(store[LOADS]))
+        known = open_loads(store[LOADS])
         return update_table(store.table(WAREHOUSE, "transactions"), warehouse["transactions"], strategy, known=known)
 
     copies = partial(replace_tables, store, WAREHOUSE, warehouse, warehouse.keys() - {"transactions"})
     return in_parallel(store.spark, transactions, copies)[0]
 
 
-def first_open_load(loads: DataFrame) -> int | None:
-    """The lowest id of a load that is in progress, or else of one that is yet to start. None if nothing was loaded."""
-    in_progress = f"min(if(process_status = '{LoadStatus.IN_PROGRESS}', load_id, NULL))"
-    return loads.selectExpr(f"coalesce({in_progress}, max(load_id) + 1)").first()[0]
+def open_loads(loads: DataFrame) -> SourceFacts:
+    """The loads whose rows may still change: those yet to start, and as stragglers those in progress.
+
+    A crashed load stays in progress until it is rolled back, and must not keep all later ones from being settled.
+    """
+    in_progress = loads.where(f"process_status = '{LoadStatus.IN_PROGRESS}'").select("load_id")
+    still_open = in_progress.union(loads.selectExpr("max(load_id) + 1")).dropna().orderBy("load_id")
+    *stragglers, first_open_load = [load_id for (load_id,) in still_open.take(MAX_STRAGGLERS + 1)] or [None]
+    return SourceFacts(first_open_load=first_open_load, stragglers=stragglers)
 
 
 def build_mart(

@@ -1,5 +1,6 @@
 """Master data, dimensions, incremental builds, data tests and the refresh."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -7,18 +8,34 @@ import pytest
 from tallyhouse.functions.people import AGE_BANDS, age_bucket, age_in_years
 from tallyhouse.operators import quality
 from tallyhouse.operators.incremental import EMPTY_TABLE_MARK, Increment, SourceFacts, catch_up, extend, upsert
+from tallyhouse.plans import refresh as refreshing
 from tallyhouse.plans.backfill import mart_runs
 from tallyhouse.plans.checks import MART_CHECKS, WAREHOUSE_CHECKS
 from tallyhouse.plans.file_load import load_files, open_batches
+from tallyhouse.plans.maintenance import roll_back_crashed_loads
 from tallyhouse.plans.mart import FACT, derive_mart
 from tallyhouse.plans.master_data import MasterLoad, append_master_rows, load_master_data
-from tallyhouse.plans.refresh import Strategy, build_mart, build_warehouse, refresh
+from tallyhouse.plans.refresh import Strategy, build_mart, build_warehouse, open_loads, refresh
 from tallyhouse.plans.warehouse import calendar, derive_warehouse, warehouse_transactions
 from tallyhouse.sources.store import MART, MASTER_DATA, WAREHOUSE, Store
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tallyhouse.sources.workspace import Workspace
-from tests.support import CURRENCIES, NOW, USERS, load, new_store, record, rows, rule, transfer, values, write_files
+from tests.support import (
+    CURRENCIES,
+    NOW,
+    USERS,
+    load,
+    many_transfers,
+    new_store,
+    record,
+    rows,
+    rows_scanned,
+    rule,
+    transfer,
+    values,
+    write_files,
+)
 
 LATER = datetime(2025, 3, 16)
 
@@ -177,6 +194,49 @@ def test_the_cursor_waits_for_a_load_that_closes_after_a_later_one(spark, tmp_pa
     assert store.table(WAREHOUSE, "transactions").notes == {"load_cursor": [3, 2]}
 
 
+def test_the_cursor_passes_a_crashed_load_and_survives_its_rollback(spark, tmp_path):
+    def cursor():
+        return store.table(WAREHOUSE, "transactions").notes["load_cursor"]
+
+    transfers = [transfer(number, at=LATER, load_id=load_id) for number, load_id in enumerate([1, 2, 2, 3, 3, 3])]
+    loads = [load(1), load(2, "in_progress"), load(3)]
+    store = new_store(spark, tmp_path, staged_transactions=transfers, loading_processes=loads)
+    assert (build_warehouse(store).taken_rows, cursor()) == (6, [4, 4, 2])
+    load_files(store, write_files(tmp_path / "in", {"late": [record(9)]}))
+    assert (build_warehouse(store).skipped_late_rows, cursor()) == (1, [5, 5, 2])
+    roll_back_crashed_loads(store, LATER)
+    assert (build_warehouse(store).skipped_late_rows, cursor()) == (1, [5, 5])
+
+
+def test_an_early_crash_leaves_only_its_own_files_to_count(spark, tmp_path):
+    many_transfers(spark, 60_000, files=60).write.parquet(str(tmp_path / "staged_transactions.parquet"))
+    loads = [load(number, "in_progress") if number % 5 == 1 else load(number) for number in range(1, 61)]
+    known = open_loads(literal_table(spark, loads, SCHEMAS["loading_processes"]))
+    assert known == SourceFacts(first_open_load=61, stragglers=list(range(1, 61, 5)))
+    assert rows_scanned(derive_warehouse(Store(spark, tmp_path))["transactions"].where(known.unsettled_sql)) == 12_000
+
+
+def test_the_most_stragglers_are_still_told_apart_exactly(spark):
+    stragglers = sorted(random.Random(0).sample(range(100_000), refreshing.MAX_STRAGGLERS))
+    known = SourceFacts(first_open_load=100_000, stragglers=stragglers)
+    assert values(spark.range(100_001).toDF("load_id").where(known.unsettled_sql), "load_id") == [*stragglers, 100_000]
+
+
+@pytest.mark.parametrize("max_stragglers", [1, 100])
+def test_late_rows_equal_a_full_count_while_loads_open_close_and_reopen(spark, tmp_path, monkeypatch, max_stragglers):
+    monkeypatch.setattr(refreshing, "MAX_STRAGGLERS", max_stragglers)
+    table = Store(spark, tmp_path).table(WAREHOUSE, "transactions")
+    generator, sizes, were_open = random.Random(0), {}, []
+    extend(table, source(spark, latest := [transfer(0, at=LATER, load_id=None)]))
+    for last_load, in_progress in [(3, [1, 3]), (5, [1, 3, 4]), (6, [3]), (6, [2, 3]), (7, []), (7, [])]:
+        changing = [None, *were_open, *in_progress, *(set(range(1, last_load + 1)) - sizes.keys())]
+        sizes, were_open = sizes | {load_id: generator.randrange(9) for load_id in changing}, in_progress
+        loads = [load(n, "in_progress") if n in in_progress else load(n) for n in range(1, last_load + 1)]
+        late = [transfer(1, load_id=load_id) for load_id, size in sizes.items() for _ in range(size)]
+        known = open_loads(literal_table(spark, loads, SCHEMAS["loading_processes"]))
+        assert extend(table, source(spark, latest + late), known=known).skipped_late_rows == len(late)
+
+
 def test_each_run_resolves_keys_with_the_currencies_of_its_day(spark, tmp_path):
     transfers = [transfer(1, load_id=1), transfer(2, at="2025-03-02", load_id=2), transfer(3, load_id=None)]
     store = new_store(spark, tmp_path, staged_transactions=transfers, loading_processes=[load(1), load(2, at=LATER)])
