@@ -43,3 +43,14 @@ def rank() -> Column:
     word = f"get(words, {place})"
     is_set = f"(occupied & {_WORD_MASK}) != 0 AND ({word} & {_BIT_MASK}) != 0"
     return F.expr(f"if({is_set}, before + ranks[{place}] + bit_count({word} & ~shiftleft(-1L, int(id & 63))), NULL)")
+
+
+def select() -> Column:
+    """The inverse of :func:`rank`: for a row with a ``position`` and the columns of the chunk that has it, its id."""
+
+    def place_of_bit(word: str, bits_before: str) -> str:
+        return f"filter(sequence(0, 63), place -> bit_get({word}, place) = 1)[int({bits_before})]"
+
+    holder = "size(filter(ranks, ids_before -> ids_before <= position - before)) - 1"
+    word, bit = place_of_bit("occupied", "holder"), place_of_bit("words[holder]", "position - before - ranks[holder]")
+    return F.expr(f"transform(array({holder}), holder -> shiftleft(chunk, 12) | shiftleft({word}, 6) | {bit})[0]")

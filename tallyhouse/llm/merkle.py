@@ -19,6 +19,7 @@ from tallyhouse.llm import bitmap_index
 from tallyhouse.llm.prefix_sums import with_prefix_sum
 from tallyhouse.llm.tasks import new_folder
 from tallyhouse.operators.ranking import numbered
+from tallyhouse.operators.skew import with_group_totals
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.workspace import Workspace
 
@@ -109,11 +110,87 @@ def verify_documents(docs: DataFrame, folder: object) -> DataFrame:
     return proven.withColumns(results).selectExpr(*shown, "coalesce(folded_root = root, false) AS verified")
 
 
+def find_changes(docs: DataFrame, folder: object) -> DataFrame:
+    """How a whole corpus differs from its manifest: ``source, doc_id, change, old_leaf, new_leaf``.
+
+    A ``change`` is ``added``, ``changed`` or ``removed``; the last is what no proof can show. Unchanged documents give
+    no row. The texts are read once, and only their leaves are shuffled.
+
+    Odd input: a row that moved to another source is removed and added. So is a changed row that had no id to itself,
+    and since the manifest does not know its id, it is removed under a null one. Of several new rows under one id, that
+    with the lowest leaf is the changed one. Texts of any length are hashed whole, rows that are equal in all fields
+    count once, and other columns are ignored. If there are no rows, all are removed.
+    """
+    manifest, work = _Manifest(docs.sparkSession, folder), Workspace(docs.sparkSession)
+    recorded, present = _slots(manifest.tiles), work.save(_leaves(docs, manifest.shape).distinct())
+    gone = manifest.with_ids(recorded.join(present, "hash", "left_anti"))
+    return _changes(gone, present.join(recorded, "hash", "left_anti"), work)
+
+
+def compare_manifests(spark: SparkSession, old_folder: object, new_folder: object) -> DataFrame:
+    """Like :func:`find_changes`, but between two versions of a corpus of which only the manifests are at hand.
+
+    A tile that has the same top in both is passed over, so editing or appending a few documents opens a few tiles. An
+    insertion or a removal shifts the later leaves of its source, which are then compared one by one. Added rows that
+    have no id to themselves get a null one here too. The manifests may differ in arity, but not in their fields.
+    """
+    old, new, work = _Manifest(spark, old_folder), _Manifest(spark, new_folder), Workspace(spark)
+    if old.shape.fields != new.shape.fields:
+        raise ValueError("The leaves of the two manifests are made of different fields")
+
+    def unshared(own: _Manifest, other: _Manifest) -> DataFrame:
+        return work.save(_slots(own.tiles.join(other.tiles.select("top"), "top", "left_anti")))
+
+    before, after = unshared(old, new), unshared(new, old)
+    gone, come = before.join(after, "hash", "left_anti"), after.join(before, "hash", "left_anti")
+    return _changes(old.with_ids(gone), new.with_ids(come), work)
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and a proof lead to. Nothing else is needed to check a document against a published root."""
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["left"], node, step["right"]), 256))
 
 
+class _Manifest:
+    """A written manifest's ``shape``, and its ``tiles`` of leaves, each with its ``top`` and its ``first`` position."""
+
+    def __init__(self, spark: SparkSession, folder: object):
+        folder = SharedPath(spark, folder)
+        self.shape = TreeShape(**json.loads((folder / "manifest.json").read_text())["shape"])
+        added = "element_at(levels, -1)[0] AS top", f"tile * {self.shape.tile_slots} AS first"
+        self.tiles = _table(spark, folder / "tiles").selectExpr("*", *added)
+        self._bitmaps = _table(spark, folder / "bitmaps")
+
+    def with_ids(self, leaves: DataFrame) -> DataFrame:
+        """``group, id, hash`` from ``group, position, hash``. A leaf meets only the chunks that reach into its tile."""
+        slots, end = self.shape.tile_slots, "before + element_at(ranks, -1)"
+        reached = f"explode(sequence(before div {slots}, ({end} - 1) div {slots})) AS tile"
+        chunks = self._bitmaps.withColumnRenamed("group", "chunk_group").selectExpr("*", reached)
+        holds = f"group = chunk_group AND position div {slots} = tile AND position >= before AND position < {end}"
+        found = F.when(F.isnotnull("chunk"), bitmap_index.select())
+        return leaves.join(chunks, F.expr(holds), "left").select("group", found.alias("id"), "hash")
+
+
+def _slots(tiles: DataFrame) -> DataFrame:
+    """``group, position, hash`` of the leaves in some tiles."""
+    leaves = tiles.selectExpr("group", "first", "posexplode(levels[0]) AS (slot, hash)")
+    return leaves.selectExpr("group", "first + slot AS position", "hash")
+
+
+def _changes(gone: DataFrame, come: DataFrame, work: Workspace) -> DataFrame:
+    """Pair leaves by source and id. One that cannot pair is keyed by its hash, so a flood of them shares no task."""
+    ranked = with_group_totals(work.save(come), ["group", "id"], "hash", lowest="min(hash)")
+    old = gone.selectExpr("group", "id AS old_id", "coalesce(string(id), hash) AS key", "hash AS old_leaf")
+    new = ranked.selectExpr("group", "id AS new_id", "if(hash = lowest, string(id), hash) AS key", "hash AS new_leaf")
+    return old.join(new, ["group", "key"], "full").selectExpr(
+        "if(group = '', NULL, substr(group, 2)) AS source",
+        "coalesce(old_id, new_id) AS doc_id",
+        "CASE WHEN old_leaf IS NULL THEN 'added' WHEN new_leaf IS NULL THEN 'removed' ELSE 'changed' END AS change",
+        "old_leaf",
+        "new_leaf",
+    )
+
+
 def _leaves(docs: DataFrame, shape: TreeShape) -> DataFrame:
     """``group, id, hash``. A group stands for a source, and is never null."""
     values = (docs[field].cast("string") for field in shape.fields)

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bitmap_index
-from tallyhouse.llm.merkle import DOCUMENT_FIELDS, TreeShape, verify_documents, write_manifest
+from tallyhouse.llm.merkle import (
+    DOCUMENT_FIELDS,
+    TreeShape,
+    compare_manifests,
+    find_changes,
+    verify_documents,
+    write_manifest,
+)
 from tallyhouse.llm.queries import corpus_table, manifest_check
 from tallyhouse.sources.tables import literal_table
 from tests.llm.support import ODD_TEXTS, plan_of, runs_python, with_clashing_columns
@@ -68,6 +75,8 @@ def test_ranks_equal_the_places_in_a_sorted_list(spark, as_if_large):
     assert rows(joined.select("group", bitmap_index.rank().alias("rank"), "id").dropna()) == [
         (group, *ranked) for group, numbers in groups.items() for ranked in enumerate(numbers)
     ]
+    ranked = joined.withColumn("position", bitmap_index.rank()).where("position IS NOT NULL")
+    assert rows(ranked.select("group", bitmap_index.select())) == sorted(members)
 
 
 def test_sample_corpus_with_changed_documents(spark, data_dir):
@@ -113,3 +122,49 @@ def test_no_rows_and_bad_shapes(spark, tmp_path):
     assert rows(verify_documents(stranger, tmp_path), "root", "verified") == [(None, False)]
     with pytest.raises(ValueError):
         TreeShape(arity=1)
+
+
+def changes_by_id(old, new):
+    before, after = ({(row[1], row[0]): leaf_of(row) for row in version} for version in (old, new))
+    leaves = {key: (before.get(key), after.get(key)) for key in before.keys() | after.keys()}
+    names = {(False, True): "added", (True, False): "removed", (True, True): "changed"}
+    return in_order((*key, names[bool(was), bool(now)], was, now) for key, (was, now) in leaves.items() if was != now)
+
+
+def test_changes_equal_a_comparison_of_all_rows(spark, tmp_path, as_if_large):
+    generator = random.Random(0)
+    ids = {-(2**63), 2**63 - 1, *range(-200, 4300, 3), *(generator.getrandbits(40) for _ in range(300))}
+    old = [(doc_id, source, "en", 1, "x") for doc_id in sorted(ids) for source in (None, "", "same", "gone")]
+    touched = [row for row in old if row[1] in (None, "") and generator.random() < 0.9]
+    new = [row if generator.random() < 0.9 else (*row[:4], None) for row in touched]
+    new += [*(row for row in old if row[1] == "same"), *((n, source, "en", 1, "y") for n in (2, 5) for source in "=a")]
+    old_docs, new_docs = (literal_table(spark, version, DOCUMENTS) for version in (old, new))
+    write_manifest(old_docs, tmp_path / "old")
+    write_manifest(new_docs, tmp_path / "new")
+    expected = changes_by_id(old, new)
+    assert {change for _, _, change, *_ in expected} == {"added", "changed", "removed"}
+    assert rows(find_changes(new_docs, tmp_path / "old")) == expected
+    assert rows(compare_manifests(spark, tmp_path / "old", tmp_path / "new")) == expected
+    assert rows(compare_manifests(spark, tmp_path / "new", tmp_path / "new")) == []
+
+
+def test_changes_of_odd_rows(spark, tmp_path):
+    def table(given):
+        return with_clashing_columns(literal_table(spark, given, DOCUMENTS), "group", "id", "hash", "key", "change")
+
+    same, edited, nameless = (1, "a", None, None, "é" * 1_000_000), (2, "a", "en", 0, ""), (None, "a", "en", 1, "x")
+    first, second = sorted([(*edited[:4], "one"), (*edited[:4], "two")], key=leaf_of)
+    old, new = [same, edited, nameless, (None,) * 5], [same, same, first, second, (*nameless[:4], "y"), (None,) * 5]
+    write_manifest(table(old), tmp_path / "old")
+    assert rows(find_changes(table(new), tmp_path / "old")) == [
+        ("a", None, "added", None, leaf_of(new[4])),
+        ("a", None, "removed", leaf_of(nameless), None),
+        ("a", 2, "added", None, leaf_of(second)),
+        ("a", 2, "changed", leaf_of(edited), leaf_of(first)),
+    ]
+    write_manifest(table([]), tmp_path / "empty", TreeShape(arity=2))
+    assert rows(find_changes(table([]), tmp_path / "old")) == changes_by_id(old, [])
+    assert rows(compare_manifests(spark, tmp_path / "empty", tmp_path / "old")) == changes_by_id([], old)
+    write_manifest(table([]), tmp_path / "ids", TreeShape(fields=("doc_id", "source")))
+    with pytest.raises(ValueError, match="different fields"):
+        compare_manifests(spark, tmp_path / "old", tmp_path / "ids")
