@@ -26,6 +26,9 @@ _TARGET = re.compile(
     | (?<![\w-])--(?P<flag>{_NAME})[ \t]++(?![-=:])                         # --name value
     | \b\w++\(\s*+["'](?P<argument>{_NAME})["']\s*+,\s*+                    # put("name", value)
     | \b(?:set|with)(?P<setter>[A-Z_]\w*+)\(\s*+                            # setName(value)
+    | \b(?:PASSWORD|IDENTIFIED[ ]BY)[ \t]++(?=')                            # CREATE USER name PASSWORD 'value'
+    | (?m:^)[ \t]*+(?:(?:const|let|var|local|my)[ ]++)?[(\[]?               # first, second = values
+      (?P<several>\$?{_NAME}(?:[ ]*+,[ ]*+\$?{_NAME})++)[)\]]?[ ]*+:?=(?![=>])[ ]*+[(\[]?
     | (?<![\w.-])[.-]*+(?P<name>{_NAME})(?:\\?["']\]?|\[\d*+\])?            # name, "name", table["name"], name[]
       (?::[ \t]*+(?P<type>[&\w.\[\]<>|?]++)(?=[ \t]++=)|[ \t]++string\b)?   # its type, which is a name too
       [ \t]*+(?P<operator>:[=-]|=>|<-|[+.?]?=(?!=)|:(?![:/]))[ \t]*+
@@ -36,6 +39,7 @@ _TARGET = re.compile(
 _OPENING = re.compile(
     rf"""
       &(?P<anchor>{_NAME})[ \t]++                                           # a YAML anchor
+    | (?:Bearer|Basic)[ ]++                                                 # the scheme in an HTTP header
     | (?P<chained>{_NAME})[ \t]++=[ \t]++                                   # first = second = value
     | [\w.]++\(\s*+["'](?P<setting>{_NAME})["']\s*+,\s*+                    # getenv("NAME", default)
     | (?:(?:new[ ])?[\w.:]*?(?i:str|string|secret|bytes|decode|atob|from))?(?P<bracket>\()\s*+
@@ -56,6 +60,8 @@ _TERM = re.compile(
 _OPERATOR = r"(?:\+(?!=)|\.\.?|\|\||\?\?|\bor\b)"
 _JOINT = re.compile(rf"[ \t]*+{_OPERATOR}[\s\\]*+ | (?:\s*+\+\s*+|[ \t]*+(?:\\\s++)?){_QUOTE_AHEAD} | (?=\$)", _FLAGS)
 _JOINT_IN_BRACKETS = re.compile(rf"\s*+(?:{_OPERATOR}\s*+|{_QUOTE_AHEAD})", _FLAGS)
+_COMMA = re.compile(r"[ \t]*+,\s*+")
+_KEYWORD = re.compile(rf"{_NAME}[ \t]*+=(?!=)", _FLAGS)
 _BLOCK_SCALAR = re.compile(r"[|>][+-]?[ \t]*+\r?\n([ \t]++)(?P<lines>[^\r\n]++(?:\r?\n\1[^\r\n]++)*+)")
 _END_OF_ENTRY = re.compile(r"""[ \t]*+(?:$|[\r\n,;}#"'])""")
 _INTERPOLATION = re.compile(
@@ -154,8 +160,12 @@ def _assignments(text: str, place: int, end: int, depth: int) -> Iterator[Assign
         if enclosed := target["in_address"] and "in_address" or target["content"] and "content":
             yield Assignment([target["element"] or "password"], [Term(*target.span(enclosed), Syntax.QUOTED)])
             continue
-        yield (assignment := _read_assignment(text, target, end))
-        for term in assignment.terms:
+        found = _read_several(text, target, end) if target["several"] else [_read_assignment(text, target, end)]
+        if not found:
+            # A line of arguments, of which the last has a keyword.
+            place = text.rindex(",", *target.span("several"))
+        yield from found
+        for term in (term for assignment in found for term in assignment.terms):
             if term.syntax is Syntax.QUOTED:
                 place = term.end
                 if depth:
@@ -166,7 +176,7 @@ def _assignments(text: str, place: int, end: int, depth: int) -> Iterator[Assign
 
 
 def _read_assignment(text: str, target: re.Match, end: int) -> Assignment:
-    names = [*filter(None, target.group("directive", "flag", "argument", "setter", "name", "type"))]
+    names = [*filter(None, target.group("directive", "flag", "argument", "setter", "name", "type"))] or ["password"]
     operator, place, joint = target["operator"], target.end(), _JOINT
     if opening := _OPENING.match(text, place, end):
         names += filter(None, opening.group("anchor", "chained", "setting"))
@@ -174,23 +184,38 @@ def _read_assignment(text: str, target: re.Match, end: int) -> Assignment:
     if operator == ":" and (block := _BLOCK_SCALAR.match(text, place, end)):
         return Assignment(names, [Term(*block.span("lines"), Syntax.QUOTED)])
 
+    tokens = _read_tokens(text, place, end, joint)
+    is_code = len(tokens) > 1 or "(" in text[target.start() : opening.end() if opening else target.end()]
+    # After a colon, a word that more words follow is the start of a sentence.
+    is_prose = operator == ":" and tokens and not _END_OF_ENTRY.match(text, tokens[-1].end(), end)
+    terms = _terms(tokens, words=Syntax.NAME if is_code or is_prose else Syntax.WORD)
+    return Assignment(names, terms, appends=operator in ("+=", ".="))
+
+
+def _read_several(text: str, target: re.Match, end: int) -> list[Assignment]:
+    """Each of several names with the expression in the same place, or nothing if the expressions are too few."""
+    assignments, place = [], target.end()
+    for name in target["several"].split(","):
+        if place is None or _KEYWORD.match(text, place, end) or not (tokens := _read_tokens(text, place, end, _JOINT)):
+            return []
+        assignments.append(Assignment([name.strip(" $")], _terms(tokens, words=Syntax.NAME)))
+        place = (comma := _COMMA.match(text, tokens[-1].end(), end)) and comma.end()
+    return assignments
+
+
+def _read_tokens(text: str, place: int, end: int, joint: re.Pattern) -> list[re.Match]:
     tokens = []
     while token := _TERM.match(text, place, end):
         tokens.append(token)
         if not (joined := joint.match(text, token.end(), end)):
             break
         place = joined.end()
-    is_code = len(tokens) > 1 or "(" in text[target.start() : opening.end() if opening else target.end()]
-    # After a colon, a word that more words follow is the start of a sentence.
-    is_prose = operator == ":" and tokens and not _END_OF_ENTRY.match(text, tokens[-1].end(), end)
-    syntaxes = {
-        "long": Syntax.QUOTED,
-        "short": Syntax.QUOTED,
-        "item": Syntax.NAME,
-        "word": Syntax.NAME if is_code or is_prose else Syntax.WORD,
-    }
-    terms = [Term(*token.span(kind), syntaxes[kind]) for token in tokens if (kind := token.lastgroup) != "call"]
-    return Assignment(names, terms, appends=operator in ("+=", ".="))
+    return tokens
+
+
+def _terms(tokens: Iterable[re.Match], words: Syntax) -> list[Term]:
+    syntaxes = {"long": Syntax.QUOTED, "short": Syntax.QUOTED, "item": Syntax.NAME, "word": words}
+    return [Term(*token.span(kind), syntaxes[kind]) for token in tokens if (kind := token.lastgroup) != "call"]
 
 
 def _parts(text: str, term: Term, bound: dict[str, Constant]) -> Iterator[Term | Constant]:

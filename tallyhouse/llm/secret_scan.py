@@ -35,8 +35,8 @@ _SENSITIVE_NAMES = {
 }
 # A name's last word says what it holds, as in "token lexer". These endings only say which one or in what form.
 _ENDING = re.compile(r"( (value|str|string|text|base|hex|b|prod|production|live|staging|dev|test|old|new))*$")
-# One of these is part of every sensitive name, and of every address that holds a password.
-_CUES = ("pass", "pw", "secret", "credential", "key", "token", "auth", "://")
+# One of these is part of every sensitive name, and of every address or SQL statement that holds a password.
+_CUES = ("pass", "pw", "secret", "credential", "key", "token", "auth", "://", "identified by")
 # Names for something about a secret, or for a key that is none.
 _HARMLESS_NAMES = re.compile(
     r"\b(public|primary|foreign|sort|cache|max|min|eos|bos|pad|unk)\b"

@@ -47,6 +47,17 @@ SYNTAXES = [
     'credentials = """{}"""',
     'String password =\n    "{}";',
     '# Note: password = "{}"',
+    'user, pwd = "Adm1n!user", "{}"',
+    'def login():\n    (pwd, host) = ("{}",\n        "Db-7.internal!")',
+    'pwd, _ := "{}", lookup(1, 2)',
+    "const [user, apiKey] = [name, '{}'];",
+    "my ($user, $pass) = ('Adm1n!user', '{}');",
+    'connect(\n    host, port, pwd="{}", mode="Rw!7-fast", retries=3\n)',
+    'connect(\n    host, pwd = "{}", retries = 3\n)',
+    "CREATE USER app IDENTIFIED BY '{}';",
+    "ALTER ROLE app WITH PASSWORD '{}';",
+    "GET / HTTP/1.1\r\nAuthorization: Bearer {}\r\nAccept: */*",
+    'curl -H "Authorization: Basic {}" shop.invalid',
     "It's 🙂 the user's password = '{}' in größe",
 ]
 HARMLESS = [
@@ -72,12 +83,17 @@ HARMLESS = [
     'private_key = "/etc/ssl/server.pem"',
     'PWD_SETTING = PWD = "db.password"',
     'pwd = "Please enter it again"',
+    'colour, pwd = "Zq7!rT4#mK9v", ask()',
+    "user, pwd = read_login(path)",
+    "Authorization: Bearer ${TOKEN}",
+    "The secret: Basic training matters.",
     'colour = "Zq7!rT4#mK9v"; pwd = ask()',
     'a = "Zq7!rT4#mK9v"\na = ask()\npwd = a',
 ]
 FLOWS = {
     'a = "Zq7!rT4#"\nb = a\npwd = b': ["Zq7!rT4#"],
     'a = "Zq7!"; b = "rT4#"; other = "Mm5$kk22"; pwd = a + b': ["Zq7!", "rT4#"],
+    'a, other, b = "Zq7!", "Mm5$kk22", "rT4#"\npwd = a + b': ["Zq7!", "rT4#"],
     'a = "Zq7!"; b = "rT4#"; pwd = a+b': ["Zq7!", "rT4#"],
     "$a = 'Zq7!'; $b = 'rT4#'; $pwd = $a . $b;": ["Zq7!", "rT4#"],
     'a = "Zq7!"\na += "rT4#"\nlogin(pwd=a)': ["Zq7!", "rT4#"],
@@ -182,7 +198,8 @@ def test_patterns_equal_brute_force_on_random_texts(spark):
 
 @pytest.mark.parametrize(
     "piece",
-    ["pwd=", 'pwd="', "a=a+a\npwd=a\n", "pwd=f(", "pwd=${", "pwd.", "a = ", "pwd=a + ", "://a:", "pwd: |\n ", "a+=1\n"],
+    ["pwd=", 'pwd="', "a=a+a\npwd=a\n", "pwd=f(", "pwd=${", "pwd.", "a = ", "pwd=a + ", "://a:", "pwd: |\n ", "a+=1\n"]
+    + ["pwd, ", "a, pwd = a,\n", "a, pwd = ", "PASSWORD '"],
 )
 def test_repetitive_text_takes_time_in_proportion(piece):
     def seconds(repeats):
