@@ -5,8 +5,8 @@ import json
 import logging
 import time
 import uuid
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -20,13 +20,14 @@ from tallyhouse.domain import LoadMode, SourceSystem
 from tallyhouse.operators.rules import load_rules
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans import maintenance
-from tallyhouse.plans.archive import archive_months
+from tallyhouse.plans.archive import archive_months, restore_month
 from tallyhouse.plans.corrections import correct_statuses
 from tallyhouse.plans.erasure import erase_user
 from tallyhouse.plans.error_replay import replay_errors
 from tallyhouse.plans.file_load import FILE_MODES, FILES_PER_BATCH, load_files
 from tallyhouse.plans.master_data import MASTER_CONSTRAINTS, append_master_rows, load_master_data, starter_data
 from tallyhouse.plans.refresh import Strategy, refresh
+from tallyhouse.plans.retention import DEFAULT_RETENTION, expire_rejected_records
 from tallyhouse.plans.warehouse import stored_warehouse
 from tallyhouse.reports.audit import agreed_statuses, pending_followup
 from tallyhouse.reports.chart_tables import CHART_COLUMNS, CHART_MEASURES
@@ -176,6 +177,18 @@ def archive(spark: SparkSession, options: Namespace) -> None:
         print(f"{month}: {count} rows moved")
 
 
+def restore(spark: SparkSession, options: Namespace) -> None:
+    """Move one archived month back among the live transactions."""
+    print(f"{restore_month(Store(spark, options.store).ledger, options.month)} rows moved")
+
+
+def expire_errors(spark: SparkSession, options: Namespace) -> None:
+    """Drop the raw values of old rejected records, keeping their rows and causes."""
+    expiry = expire_rejected_records(Store(spark, options.store), options.as_of or datetime.now(UTC), options.keep_days)
+    print(f"{expiry.expired_records} records expired")
+    _print_dead_letters(expiry.dead_letters)
+
+
 def erase(spark: SparkSession, options: Namespace) -> None:
     """Remove a user's personal data from all tables, and list the older files that may still hold it."""
     erasure = erase_user(Store(spark, options.store), options.user_id)
@@ -185,6 +198,7 @@ def erase(spark: SparkSession, options: Namespace) -> None:
         print("{}: {} transactions of {}, now {} of {}".format(currency, *before, *erasure.totals_after[currency]))
     for path in erasure.leftovers:
         print(f"to remove: {path}")
+    _print_dead_letters(erasure.dead_letters)
 
 
 def reconcile_totals(spark: SparkSession, options: Namespace) -> int:
@@ -250,6 +264,11 @@ def _print_master_loads(store: Store, offered: TableSource) -> None:
         print(f"{load.table_name}: {load.stored_rows} rows stored, {load.rejected_rows} rejected")
 
 
+def _print_dead_letters(counts: Mapping[str, int]) -> None:
+    for path, count in counts.items():
+        print(f"still in {count} dead letters: {path}")
+
+
 def _inbox(options: Namespace) -> Inbox:
     return Inbox(options.inbox, options.batch_mb * 2**20)
 
@@ -313,8 +332,12 @@ def _parser() -> ArgumentParser:
     )
     command("compact", compact).add_argument("--target-mb", type=int, default=128, help="the size of merged files")
     months = command("archive", archive)
-    months.add_argument("first_live_month", type=lambda text: datetime.strptime(text, "%Y-%m").date(), help="YYYY-MM")
+    months.add_argument("first_live_month", type=_month, help="YYYY-MM")
     months.add_argument("--folder", help="where the archive is to lie, if not in the store")
+    command("restore-month", restore).add_argument("month", type=_month, help="YYYY-MM")
+    command("expire-errors", expire_errors, _as_of_option).add_argument(
+        "--keep-days", type=_days, default=DEFAULT_RETENTION, help="how long rejected records keep their values"
+    )
     command("erase-user", erase).add_argument("user_id", type=int)
     command("reconcile", reconcile_totals, _result_options)
 
@@ -369,6 +392,16 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _days(text: str) -> timedelta:
+    if (days := float(text)) < 0:
+        raise ArgumentTypeError("cannot be negative")
+    return timedelta(days=days)
+
+
+def _month(text: str) -> date:
+    return datetime.strptime(text, "%Y-%m").date()
+
+
 def _filter_options(parser: ArgumentParser) -> None:
     parser.add_argument("--dates", nargs="+", type=date.fromisoformat)
     for option in ("--senders", "--receivers", "--statuses", "--currencies"):

@@ -1,4 +1,4 @@
-"""Moves closed months out of the live transactions, into an archive that is partitioned by month."""
+"""Moves closed months out of the live transactions, into an archive that is partitioned by month, and back."""
 
 from datetime import UTC, date, datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.ledger import ARCHIVE, TRANSACTIONS, Ledger, Rewrite
-from tallyhouse.sources.pieces import DATA_FILE, in_files
+from tallyhouse.sources.pieces import DATA_FILE, in_files, rows_by_file
 
 
 def archive_months(ledger: Ledger, first_live_month: date, folder: object | None = None) -> dict[str, int]:
@@ -30,6 +30,20 @@ def archive_months(ledger: Ledger, first_live_month: date, folder: object | None
     return {name: count for name, count, _ in sorted(due)}
 
 
+def restore_month(ledger: Ledger, month: date) -> int:
+    """Move one archived month back among the live transactions, as for an investigation. Returns the rows moved.
+
+    Only that month's folders are read, nothing is shuffled, and no other file of either table is written again. Both
+    change in one step, so every id stays taken, once, and an interrupted run has moved nothing. A month that is not in
+    the archive moves nothing either. The next archiving that covers the month takes it again.
+    """
+    of_month = ledger.located(ARCHIVE).where(F.col("month") == f"{month.year:04}{month.month:02}")
+    if counts := rows_by_file(of_month):
+        rows = of_month.drop(DATA_FILE)
+        ledger.rewrite({ARCHIVE: Rewrite(list(counts)), TRANSACTIONS: Rewrite((), rows)})
+    return sum(counts.values())
+
+
 def live_transactions(ledger: Ledger) -> DataFrame:
     """The transactions that are not archived. The archive is not read."""
     return ledger.located(TRANSACTIONS).drop(DATA_FILE)

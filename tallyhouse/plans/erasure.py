@@ -7,6 +7,7 @@ from functools import partial, reduce
 from operator import or_
 from urllib.parse import unquote
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import ROLES, UNKNOWN_KEY
@@ -14,6 +15,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.row_changes import RowChange, change_ledger, change_table
 from tallyhouse.plans.mart import FACT
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.dead_letters import letters_by_file
 from tallyhouse.sources.ledger import ARCHIVE, ERRORS, LEDGER_SCHEMAS, TRANSACTIONS, VIOLATIONS
 from tallyhouse.sources.store import LIVE, MART, MASTER_DATA, WAREHOUSE, Store
 from tallyhouse.sources.tables import Tables
@@ -27,12 +29,16 @@ Totals = dict[str, tuple[int, Decimal]]
 
 @dataclass(frozen=True)
 class Erasure:
-    """``leftovers`` may still hold the user's data. This run did not write them, so someone has to remove them."""
+    """``leftovers`` may still hold the user's data. This run did not write them, so someone has to remove them.
+
+    ``dead_letters`` counts the letters that name the user in each file. They have been sent, so they are only listed.
+    """
 
     changed_rows: dict[str, int]
     totals_before: Totals
     totals_after: Totals
     leftovers: list[str]
+    dead_letters: dict[str, int]
 
 
 def erase_user(store: Store, user_id: int, grace: timedelta = timedelta(0)) -> Erasure:
@@ -82,7 +88,8 @@ def erase_user(store: Store, user_id: int, grace: timedelta = timedelta(0)) -> E
     if "app_users" in store.history and not store.history["app_users"].where(f"user_id = {user_id}").isEmpty():
         inherited.append(("app_users", ""))
     leftovers = [*map(str, store.unused_paths()), *(_history_path(store, *file) for file in inherited)]
-    return Erasure(changed, before, _totals(store), leftovers)
+    letters = letters_by_file(store, _in_rejected_records(user_id, has_payload=True).where)
+    return Erasure(changed, before, _totals(store), leftovers, letters)
 
 
 def _without(column: str, user_id: int) -> RowChange:
@@ -100,7 +107,12 @@ def _in_rejected_records(user_id: int, has_payload: bool) -> RowChange:
     names_user = {f"raw_{role}_id": F.col(f"raw_{role}_id").rlike(pattern) for role in ROLES}
     values = {column: F.when(is_named, None).otherwise(F.col(column)) for column, is_named in names_user.items()}
     values |= {"error_text": F.lit(ERASED_TEXT)} | ({"payload": F.lit(None)} if has_payload else {})
-    return RowChange(reduce(or_, names_user.values()), values)
+    return RowChange(reduce(or_, names_user.values(), _in_payload(user_id) if has_payload else F.lit(False)), values)
+
+
+def _in_payload(user_id: int) -> Column:
+    """A message that is cut off or wrapped in another value has no raw fields, but its text may still name the user."""
+    return F.col("payload").rlike(rf"""({"|".join(ROLES)})_id[\\"'\s]*+:[^0-9,}}]*+0*{user_id}(?![0-9])""")
 
 
 def _id_from_interrupted_erasure(store: Store, user_id: int) -> int | None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import RAW_COLUMNS, LoadMode
 from tallyhouse.operators.ranking import SortedTable
+from tallyhouse.operators.rejections import is_expired
 from tallyhouse.operators.rules import BUILT_IN_TYPES, RuleType, load_rules, violation_count
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans.intake import Intake
@@ -18,7 +19,7 @@ from tallyhouse.sources.workspace import Workspace
 
 
 def replay_errors(store: Store, rule_types: Mapping[str, RuleType] = BUILT_IN_TYPES) -> DataFrame:
-    """Load the error log's records again, oldest first, as one new audited load.
+    """Load the error log's records again, oldest first, as one new audited load. Expired ones are passed over.
 
     Records that now pass are stored and violations are logged. The error log stays as it is, so a second replay finds
     the recovered ids stored, accepts nothing and logs no violation again. An earlier replay that never finished is
@@ -27,7 +28,7 @@ def replay_errors(store: Store, rule_types: Mapping[str, RuleType] = BUILT_IN_TY
     """
     work = Workspace(store.spark)
     rules = load_rules(store["validation_rules"], rule_types)
-    errors = SortedTable(store[ERRORS].select("error_id", *RAW_COLUMNS), ["error_id"], work)
+    errors = SortedTable(store[ERRORS].where(~is_expired()).select("error_id", *RAW_COLUMNS), ["error_id"], work)
     for batch in store.ledger.open_batches():
         if batch.mode == LoadMode.REPLAY:
             store.ledger.give_up(batch)

@@ -24,6 +24,7 @@ from tallyhouse.functions.csv_text import split_fields, unquote
 from tallyhouse.operators import incremental, integrity
 from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.quality import count_failures
+from tallyhouse.operators.rejections import is_expired
 from tallyhouse.operators.rules import apply_rules, load_rules
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans import archive, backfill, file_load, maintenance
@@ -36,6 +37,7 @@ from tallyhouse.plans.layers import Layer
 from tallyhouse.plans.mart import FACT, derive_mart, open_mart, stored_mart
 from tallyhouse.plans.master_data import MASTER_CONSTRAINTS, append_master_rows, load_master_data
 from tallyhouse.plans.refresh import build_mart, build_warehouse, refresh, replace_tables
+from tallyhouse.plans.retention import DEFAULT_RETENTION, expire_rejected_records
 from tallyhouse.plans.warehouse import derive_warehouse, open_warehouse, stored_warehouse, warehouse_transactions
 from tallyhouse.reports.audit import agreed_statuses, lost_in_restore, pending_followup, possible_resends
 from tallyhouse.session import configure, in_parallel
@@ -347,9 +349,28 @@ def ledger_archive(
     archive.archive_months(store.ledger, as_of.date(), folder)
     file_load.load_files(store, _incoming_files(spark, data_dir, files))
     archive.archive_months(store.ledger, as_of.date(), folder)
-    live = archive.live_transactions(store.ledger).selectExpr(*TRANSACTION_COLUMNS, "'live'", "int(NULL)")
-    archived = archive.archived_transactions(store.ledger)
-    return archived.selectExpr(*TRANSACTION_COLUMNS, "month AS kept_in", "archive_run").union(live)
+    return _where_kept(store)
+
+
+def archive_restore_month(
+    spark: SparkSession, data_dir: str, files: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Archive the closed months, bring the last back and load the incoming files; returns where each row is kept."""
+    store = Store.trial(spark, data_dir)
+    archive.archive_months(store.ledger, as_of.date())
+    archive.restore_month(store.ledger, as_of.date().replace(day=1) - timedelta(days=1))
+    file_load.load_files(store, _incoming_files(spark, data_dir, files))
+    return _where_kept(store)
+
+
+def error_log_retention(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, retention: timedelta = DEFAULT_RETENTION
+) -> DataFrame:
+    """Drop the raw values of the records that were rejected over 90 days ago; returns the whole error log."""
+    store = Store.trial(spark, data_dir)
+    expire_rejected_records(store, as_of, retention)
+    logged = "error_id", "load_id", *RAW_COLUMNS, "error_type", "error_text"
+    return store[ERRORS].select(*logged, is_expired().alias("is_expired"))
 
 
 def user_erasure(
@@ -391,6 +412,12 @@ def _store_with_mart(spark: SparkSession, data_dir: str, as_of: datetime) -> Sto
     return store
 
 
+def _where_kept(store: Store) -> DataFrame:
+    live = archive.live_transactions(store.ledger).selectExpr(*TRANSACTION_COLUMNS, "'live'", "int(NULL)")
+    archived = archive.archived_transactions(store.ledger)
+    return archived.selectExpr(*TRANSACTION_COLUMNS, "month AS kept_in", "archive_run").union(live)
+
+
 def _append_late_members(store: Store) -> list[DataFrame]:
     offers = (partial(append_master_rows, store, name, store[late]) for late, (name, _) in _LATE_TABLES.items())
     return in_parallel(store.spark, *offers)

@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import in_utc, micros
 from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.operators.ranking import numbered, top_with_ties, with_page_numbers
+from tallyhouse.operators.rejections import with_causes
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.operators.validation import validate
 from tallyhouse.reports.datasets import loads_view
@@ -238,10 +239,10 @@ def rejection_causes(errors: DataFrame, loads: DataFrame, source_systems: DataFr
     """How many rejected records, in how many loads, each source system owes to each cause.
 
     The log's free text cannot be grouped, so the raw fields are validated again. A record counts once for each of its
-    faults. If it has none, its cause is the logged kind of error.
+    faults. If it has none, its cause is the logged kind of error. An expired record keeps the causes that it had.
     """
-    causes = f"explode(if(is_valid, array(coalesce(error_type, '{UNKNOWN_TEXT}')), split(faults, ','))) AS cause"
-    per_load = validate(errors).selectExpr("load_id", causes).groupBy("load_id", "cause").count()
+    causes = with_causes(errors).selectExpr("load_id", "explode(split(causes, ',')) AS cause")
+    per_load = causes.groupBy("load_id", "cause").count()
     return (
         per_load.join(loads_view(loads, source_systems), "load_id", "left")
         .fillna({"source_system_name": UNKNOWN_TEXT})

@@ -70,10 +70,10 @@ _BUCKET_OVERLOAD = 4
 
 
 class Rewrite(NamedTuple):
-    """Rows to put in the place of what some files of a table hold."""
+    """The rows, if any, to put in the place of what some files of a table hold."""
 
     files: Collection[str]
-    rows: DataFrame
+    rows: DataFrame | None = None
 
 
 class StoredIds(NamedTuple):
@@ -139,7 +139,7 @@ class _State:
             if is_gone or not self.tables[table].has_files(own):
                 raise ConcurrentWriteError(f"Another job has rewritten files of {table}")
             passed_over += in_history
-            self.tables[table] = self.tables[table].adding(written[table], replacing=own)
+            self.tables[table] = self.tables[table].adding(written.get(table, {}), replacing=own)
         # Rows that the table of ids lacks stay recent wherever they go.
         if any(piece_of(file) in self.recent for table in _WITH_TRANSACTIONS for file in replaced.get(table, ())):
             moved = sum(self.recent.pop(piece) for piece in self.recent.keys() - self.transaction_pieces)
@@ -331,7 +331,7 @@ class Ledger:
         A job that frees ids gives the ``id_version`` from before it looked for them in the table of ids. The
         ``erasure`` of a user gives its number, which no other then gets.
         """
-        written = self._write_pieces({table: change.rows for table, change in changes.items()})
+        written = self._write_pieces({table: rows for table, (_, rows) in changes.items() if rows is not None})
 
         def swap(state: _State) -> None:
             if id_version is not None:

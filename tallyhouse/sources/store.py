@@ -17,6 +17,7 @@ WAREHOUSE = "dwh"
 MART = "dm"
 LIVE = "live"
 BACKLOGS = "backlogs"
+DEAD_LETTERS = "dead_letters"
 
 _HISTORY_LINK = "history.txt"
 _MASTER_TABLES = ("app_users", "currencies", "source_systems", "validation_rules")

@@ -23,7 +23,7 @@ from tallyhouse.sources.batches import BatchRequest
 from tallyhouse.sources.janitor import DEFAULT_GRACE
 from tallyhouse.sources.ledger import ERRORS, TRANSACTIONS
 from tallyhouse.sources.messages import encode_dead_letters
-from tallyhouse.sources.store import BACKLOGS, Store
+from tallyhouse.sources.store import BACKLOGS, DEAD_LETTERS, Store
 from tallyhouse.sources.topics import MessageSink, MessageSource, Outbox
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming.backlog import Backlog, Cut
@@ -36,7 +36,7 @@ Listener = Callable[[DataFrame, Flush], object]
 
 def dead_letter_outbox(store: Store) -> Outbox:
     """Where dead letters go unless the loader is given another sink."""
-    return Outbox(store.root / "dead_letters")
+    return Outbox(store.root / DEAD_LETTERS)
 
 
 class StreamLoader:

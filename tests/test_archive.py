@@ -1,4 +1,4 @@
-"""Archiving closed months, and erasing a user from live and archived data."""
+"""Archiving and restoring closed months, and erasing a user from live and archived data."""
 
 from datetime import date, timedelta
 from decimal import Decimal
@@ -6,7 +6,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.archive import archive_months, archived_transactions, live_transactions
+from tallyhouse.plans.archive import archive_months, archived_transactions, live_transactions, restore_month
 from tallyhouse.plans.erasure import erase_user
 from tallyhouse.plans.file_load import load_files
 from tallyhouse.plans.maintenance import roll_back_crashed_loads
@@ -75,6 +75,33 @@ def test_archived_ids_stay_taken_and_late_records_reach_their_month(spark, tmp_p
         archive_months(ledger, MARCH, tmp_path / "elsewhere")
 
 
+@pytest.mark.parametrize("has_id_table", [False, True])
+def test_a_restored_month_keeps_its_rows_and_ids_and_leaves_other_files(spark, tmp_path, monkeypatch, has_id_table):
+    store = new_store(spark, tmp_path, staged_transactions=[transfer(90 - n, at=time) for n, time in enumerate(TIMES)])
+    ledger, january = store.ledger, date(2025, 1, 1)
+    if has_id_table:
+        ledger.update_id_table()
+    archive_months(ledger, MARCH)
+    load_files(store, write_files(tmp_path / "in", {"a": [record(1).replace("2025-03-15", "2025-01-15")]}))
+    archive_months(ledger, MARCH)
+    ledger.janitor.sweep(timedelta(0))
+    stored, files = rows(store[TRANSACTIONS]), data_files(tmp_path)
+
+    fail_once(monkeypatch, Ledger, "_write_pieces", after=True)
+    with pytest.raises(OSError):
+        restore_month(ledger, january)
+    assert [restore_month(ledger, month) for month in (january, january, date(2020, 5, 1))] == [2, 0, 0]
+    assert rows(store[TRANSACTIONS]) == stored
+    assert values(live_transactions(ledger), "transaction_id") == ["tx1", "tx86", "tx87", "tx89"]
+    ledger.janitor.sweep(timedelta(0))
+    assert {file.parent.name for file in files.keys() - data_files(tmp_path).keys()} == {"month=202501"}
+    assert values(archived_transactions(ledger), "month") == ["197001", "202502"]
+
+    load_files(store, write_files(tmp_path / "again", {"b": [record(1), record(89)]}))
+    assert values(store[ERRORS], "outcome") == ["already_stored"] * 2
+    assert archive_months(ledger, MARCH) == {"202501": 2} and rows(store[TRANSACTIONS]) == stored
+
+
 def test_a_crashed_load_is_backed_out_of_the_archive_too(spark, tmp_path):
     transfers = [transfer(number, at=TIMES[1], load_id=number) for number in (1, 2)]
     store = new_store(spark, tmp_path, staged_transactions=transfers, loading_processes=[load(1, "in_progress")])
@@ -143,3 +170,17 @@ def test_an_erasure_reaches_rejected_messages_and_live_totals(spark, tmp_path):
     assert rows(store[ERRORS], "raw_sender_id", "payload") == [(None, None)]
     assert values(net_flow(store).read(), "user_id") == [-2, 2]
     assert reconcile_store(store).verdict_counts == {"match": 9, "mismatch": 0, "live_only": 0, "stored_only": 0}
+
+
+def test_an_erasure_finds_the_user_in_unreadable_messages_and_lists_dead_letters(spark, tmp_path):
+    # Messages that are broken on purpose, and then two that only resemble the user's.
+    own = ['{"sender_id": 7, "amou', '[{"receiver_id":"007"}]', '"{\\"sender_id\\": 7}"', "{'sender_id' : 'u7'}"]
+    others = ['{"sender_id": 70, "amount": 7, "cur', '{"sender_id": null, "amount": 7}']
+    sent = [message(0, 0, offset, text) for offset, text in enumerate([*own, *others, None])]
+    store = new_store(spark, tmp_path / "a store")
+    write_table(tmp_path / "in" / "a.parquet", sent, SCHEMAS["topic_messages"])
+    StreamLoader(store).run(Inbox(str(tmp_path / "in")), flush_size=9)
+    erasure = erase_user(store, 7)
+    assert [text for _, text in rows(store[ERRORS], "msg_offset", "payload")] == [None] * 4 + others + [None]
+    assert erasure.changed_rows[ERRORS] == sum(erasure.dead_letters.values()) == 4
+    assert all(file.startswith(f"file:{tmp_path}/a store/dead_letters/") for file in erasure.dead_letters)

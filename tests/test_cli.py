@@ -101,6 +101,9 @@ def test_archiving_erasing_and_reconciling(spark, tmp_path, capsys):
     assert "archive: 1 rows changed" in erased and "USD: 2 transactions of 20.00, now 2 of 20.00" in erased
     assert f"to remove: {tmp_path}/ledger/archive/piece=" in erased and "/archive/piece=" in run("unused")
     assert "mismatch: 0" in run("reconcile") and "bytes_on_disk" in run("disk-usage")
+    assert run("restore-month", "2025-02") == "1 rows moved\n"
+    run("load-files", str(write_files(tmp_path / "in", {"a.csv": [record(2, sender=3)]})))
+    assert run("expire-errors") + run("expire-errors", "--keep-days", "0") == "0 records expired\n1 records expired\n"
 
 
 def test_a_refresh_can_read_a_database(spark, tmp_path, monkeypatch, capsys):
