@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import kernels
 from tallyhouse.operators.graph.components import EDGES_PER_TASK, split_by_size, with_both_ends_in
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import MAX_BROADCAST_ROWS, salted_join
 from tallyhouse.sources.workspace import Workspace
 
 # The search looks at what is left once its frontier has thinned to this share of its peak, or after so many steps.
 _THIN_FRONTIER = 0.1
 _STEPS_BEFORE_REVIEW = 8
+# Up to this many ways cost less to shuffle at each step than the extra pass that would keep them out.
+MAX_SHUFFLED_WAYS = 1_000_000
 
 
 def nearest_start(
@@ -50,6 +52,7 @@ class _Search:
     def __init__(self, starts: DataFrame, work: Workspace):
         self._work = work
         self.found = self._set_frontier(starts.selectExpr("node", "0L AS hops", "node AS origin").distinct())
+        self._found_count = self.size
 
     def settled(self, name: str) -> DataFrame:
         """The nodes that no longer way can improve on, as a column of the given name."""
@@ -60,9 +63,16 @@ class _Search:
 
     def advance(self, edges: DataFrame, length: int = 1) -> None:
         """Follow edges of the given length. The nodes that get a better way are the new frontier."""
-        offers = self.join_frontier(edges).selectExpr("dst", f"hops + {length}", "origin", "1")
-        ways = self.found.selectExpr("*", "0 AS is_new").union(offers)
+        offers = self.join_frontier(edges).selectExpr("dst AS node", f"hops + {length} AS hops", "origin")
+        rivals = self.found
+        if self._found_count > MAX_SHUFFLED_WAYS:
+            # Late steps reach few nodes, and only the ways to those need to enter the shuffle.
+            offers, count = self._work.save_counted(_shortest(offers))
+            if count <= MAX_BROADCAST_ROWS:
+                rivals = rivals.join(F.broadcast(offers.select("node")), "node", "left_semi")
+        ways = rivals.selectExpr("*", "0 AS is_new").union(offers.selectExpr("*", "1"))
         self.found = self.found.union(self._set_frontier(_shortest(ways).where("is_new = 1").drop("is_new")))
+        self._found_count += self.size
 
     def cross_chains(self, edges: DataFrame) -> None:
         """Advance through the nodes that have at most two neighbours, in steps of 1, 2, 4 and so on.

@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 
 from tallyhouse.operators.first_come import losing_claimants
+from tallyhouse.operators.graph import search
 from tallyhouse.operators.graph.components import connected_components
 from tallyhouse.operators.graph.cycles import strong_components
 from tallyhouse.operators.graph.rank import page_rank
@@ -90,6 +91,14 @@ def test_search_finds_the_fewest_hops_and_the_lowest_start(spark, edges_per_task
     assert rows(found) == sorted((node, *way) for node, way in nearest(edges, starts).items())
 
 
+def test_search_is_the_same_when_unaffected_ways_stay_out_of_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(search, "MAX_SHUFFLED_WAYS", 0)
+    monkeypatch.setattr(search, "MAX_BROADCAST_ROWS", 10)
+    edges, starts = odd_graph(), [1, 7, 200]
+    found = nearest_start(table(spark, edges), literal_table(spark, zip(starts), "node bigint"), Workspace(spark))
+    assert rows(found) == sorted((node, *way) for node, way in nearest(edges, starts).items())
+
+
 def test_search_follows_a_chain_of_thousands(spark):
     found = nearest_start(table(spark, pairwise(range(5000))), spark.range(1).toDF("node"), Workspace(spark))
     assert rows(found) == [(node, node, 0) for node in range(5000)]
