@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import named_queries, register_views
 from tallyhouse.domain import LoadMode, SourceSystem
+from tallyhouse.operators.integrity import audit_ids
 from tallyhouse.operators.rules import load_rules
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans import maintenance
@@ -45,7 +46,7 @@ from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.store import MART, WAREHOUSE, Store
 from tallyhouse.sources.tables import Tables, TableSource
 from tallyhouse.sources.topics import DEFAULT_BATCH_BYTES, Inbox, Kafka, Outbox
-from tallyhouse.sources.workspace import scratch_scope
+from tallyhouse.sources.workspace import Workspace, scratch_scope
 from tallyhouse.streaming import live_totals
 from tallyhouse.streaming.alerts import ErrorBurstWatch, suspicious_alerts
 from tallyhouse.streaming.flushes import append_to_table
@@ -56,7 +57,7 @@ _QUERY_SETTINGS = ("as_of", "page_no", "page_size", "sender", "files", "chart",
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data test failed or live totals have drifted."""
+    """Run one command. The exit status is 1 if a data test or the check of ids failed, or live totals have drifted."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -170,6 +171,16 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         print(f"{table.table_name}: {before}, now {table.rows_after} in {table.files_after}")
 
 
+def check_ids(spark: SparkSession, options: Namespace) -> int:
+    """Compare the loaders' table of ids with the stored transactions, and show where they differ."""
+    ledger = Store(spark, options.store).ledger
+    if options.rebuild:
+        ledger.update_id_table(anew=True)
+    findings, count = Workspace(spark).save_counted(audit_ids(ledger))
+    _deliver(findings, options)
+    return int(count > 0)
+
+
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Move the transactions from before a month to the monthly archive."""
     moved = archive_months(Store(spark, options.store).ledger, options.first_live_month, options.folder)
@@ -331,6 +342,8 @@ def _parser() -> ArgumentParser:
         "--max-age-hours", type=float, default=1, help="how long a load may be in progress"
     )
     command("compact", compact).add_argument("--target-mb", type=int, default=128, help="the size of merged files")
+    ids = command("check-ids", check_ids, _result_options)
+    ids.add_argument("--rebuild", action="store_true", help="first write the table anew from the transactions")
     months = command("archive", archive)
     months.add_argument("first_live_month", type=_month, help="YYYY-MM")
     months.add_argument("--folder", help="where the archive is to lie, if not in the store")

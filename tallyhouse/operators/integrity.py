@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import MAX_ID_LENGTH, ErrorType, Outcome
 from tallyhouse.functions.membership import is_in_sql
+from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.parties import KnownUsers
 from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.validation import describe_faults
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.ledger import Ledger
+from tallyhouse.sources.ledger import TRANSACTIONS, Ledger
 from tallyhouse.sources.stored_ids import ID_STEM, session_for_bucket_joins
 from tallyhouse.sources.workspace import Workspace
 
@@ -87,6 +88,23 @@ def overlap_with_stored(records: DataFrame, by: Sequence[str], ledger: Ledger, w
     return marked.groupBy(*by).agg(*map(F.expr, totals))
 
 
+def audit_ids(ledger: Ledger) -> DataFrame:
+    """``transaction_id, stored_rows, finding`` for each id on which the loaders' duplicate check cannot be trusted.
+
+    An ``unguarded`` id is stored but would be accepted again, a ``stale`` one would be refused though nothing has it,
+    and a ``repeated`` one is stored more than once. The jobs leave none of these, but a change to the source tables
+    under a store does. Writing the table of ids anew mends the first two. Run this while no loader is writing.
+    """
+    others, bucketed, *_ = ledger.stored_ids()
+    taken = others if bucketed is None else others.union(bucketed.select("transaction_id"))
+    counts = count_by_origin({"stored_rows": ledger.read(TRANSACTIONS), "entries": taken}, "transaction_id")
+    finding = """
+        CASE WHEN entries = 0 THEN 'unguarded'
+             WHEN stored_rows = 0 THEN 'stale'
+             WHEN stored_rows > 1 THEN 'repeated' END AS finding"""
+    return counts.selectExpr("transaction_id", "stored_rows", finding).where("finding IS NOT NULL")
+
+
 def contested_ids(screened: IdBatch, stored: DataFrame, work: Workspace) -> DataFrame:
     """The ids with more than one claim, and as ``owner`` the position of the first claim.
 

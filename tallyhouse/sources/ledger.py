@@ -376,11 +376,11 @@ class Ledger:
 
         self._update(adopt)
 
-    def update_id_table(self) -> None:
-        """Add the recent batches to the table of ids. It is written whole at first, and when it needs more buckets."""
+    def update_id_table(self, *, anew: bool = False) -> None:
+        """Add the recent batches to the table of ids. It is written ``anew`` at first, and for more buckets."""
         seen = self._state()[1]
         count = seen.id_count + sum(seen.recent.values())
-        if is_whole := stored_ids.bucket_count(count) > _BUCKET_OVERLOAD * seen.id_buckets:
+        if is_whole := anew or stored_ids.bucket_count(count) > _BUCKET_OVERLOAD * seen.id_buckets:
             ids = self._read(TRANSACTIONS, seen)
             seen.id_buckets = stored_ids.bucket_count(count := ids.count())
         elif seen.recent:

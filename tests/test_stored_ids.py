@@ -2,6 +2,7 @@
 
 import re
 
+from tallyhouse.cli import main
 from tallyhouse.operators import integrity, prefilter
 from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.plans import file_load
@@ -19,9 +20,11 @@ from tests.support import (
     USERS,
     bytes_read,
     many_transfers,
+    new_store,
     record,
     rows,
     rows_scanned,
+    transfer,
     values,
     write_files,
     write_table,
@@ -100,3 +103,20 @@ def test_the_table_of_ids_grows_by_small_files_and_gets_more_buckets_seldom(spar
     store.ledger.update_id_table()
     assert large not in files() and len(files()) == 6
     assert values(store.ledger.added(IDS), "transaction_id") == values(store[TRANSACTIONS], "transaction_id")
+
+
+def test_a_change_to_the_source_tables_is_found_and_a_rebuild_guards_its_ids(spark, tmp_path):
+    def findings():
+        return rows(integrity.audit_ids(Store(spark, tmp_path).ledger))
+
+    store = new_store(spark, tmp_path, staged_transactions=map(transfer, [1, 2]))
+    assert findings() == []
+    store.ledger.update_id_table()
+    load_files(store, write_files(tmp_path / "in", {"a": [record(3)]}))
+    assert main(["check-ids", "--store", str(tmp_path)]) == 0
+
+    store = new_store(spark, tmp_path, staged_transactions=map(transfer, [1, 3, 4]))
+    assert findings() == [("tx2", 0, "stale"), ("tx3", 2, "repeated"), ("tx4", 1, "unguarded")]
+    assert main(["check-ids", "--rebuild", "--store", str(tmp_path)]) == 1
+    load_files(store, write_files(tmp_path / "again", {"b": [record(2), record(4)]}))
+    assert (values(store[ERRORS], "raw_transaction_id"), findings()) == (["tx4"], [("tx3", 2, "repeated")])
