@@ -3,7 +3,9 @@
 import re
 from collections.abc import Collection
 from datetime import date
-from itertools import pairwise
+from itertools import batched, pairwise
+
+from tallyhouse.session import MAX_PUSHED_VALUES
 
 Value = str | int | date
 
@@ -19,10 +21,16 @@ def is_in_sql(column: str, values: Collection[Value]) -> str:
     return f"{column} IN ({', '.join(map(_literal, values))})" if values else "false"
 
 
+def is_in_lists_sql(column: str, values: Collection[Value]) -> str:
+    """Like :func:`is_in_sql`, but in lists so short that Parquet looks each value up in its page index and filters."""
+    lists = [is_in_sql(column, part) for part in batched(sorted(values), MAX_PUSHED_VALUES)]
+    return f"({' OR '.join(lists)})" if lists else "false"
+
+
 def is_in_ranges_sql(column: str, numbers: Collection[int]) -> str:
     """Like :func:`is_in_sql`, but Parquet can skip the widest gaps between the numbers.
 
-    Of a plain list of more than ten, a scan uses only the lowest and the highest.
+    Of a plain list of more than ``MAX_PUSHED_VALUES``, a scan uses only the lowest and the highest.
     """
     if not (ordered := sorted(set(numbers))):
         return "false"

@@ -15,12 +15,12 @@ from tallyhouse.domain import MAX_ID_LENGTH, ErrorType, Outcome
 from tallyhouse.functions.membership import is_in_sql
 from tallyhouse.operators.origins import count_by_origin
 from tallyhouse.operators.parties import KnownUsers
-from tallyhouse.operators.prefilter import IdBatch
+from tallyhouse.operators.prefilter import MAX_RANGES, IdBatch
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.validation import describe_faults
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.ledger import TRANSACTIONS, Ledger
-from tallyhouse.sources.stored_ids import ID_STEM, session_for_bucket_joins
+from tallyhouse.sources.stored_ids import ID_STEM, IDS_PER_PAGE, on_pages_of, session_for_bucket_joins
 from tallyhouse.sources.workspace import Workspace
 
 # The position of a stored transaction: ahead of every record.
@@ -52,18 +52,22 @@ def contenders(screened: IdBatch) -> DataFrame:
 def ids_to_check(screened: IdBatch, ledger: Ledger, work: Workspace) -> DataFrame:
     """As few of the ledger's ids as can be told without reading them, among them all that the batch claims.
 
-    A batch that is too large for a Bloom filter is joined to the bucketed table of ids instead, unless it is larger
-    than that table. Either way, no more stored ids are shuffled than the batch has.
+    A small batch reads only the pages of its stems in the bucketed table of ids, whether its ids rise or are scattered.
+    A batch that is too large for a Bloom filter is joined to that table instead, unless it is larger than the table.
+    Either way, no more stored ids are shuffled than the batch has.
     """
     if screened.saturates_filter:
         ledger.update_id_table()
-    others, bucketed, bucketed_count, _ = ledger.stored_ids()
+    others, bucketed, bucketed_count, buckets = ledger.stored_ids()
     if bucketed is None:
         return others
     if screened.saturates_filter and screened.count <= bucketed_count:
         bucketed = work.save(claimed_ids(screened, ledger))
     elif screened.stems is not None:
         bucketed = bucketed.where(is_in_sql("id_stem", screened.stems))
+        # Fewer stems have a range each, and more would leave hardly a page unread.
+        if MAX_RANGES < len(screened.stems) < bucketed_count / IDS_PER_PAGE:
+            bucketed = bucketed.where(on_pages_of(screened.rows, buckets))
     return others.union(bucketed.select("transaction_id"))
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import MAX_ID_LENGTH
+from tallyhouse.functions.membership import is_in_sql
+from tallyhouse.session import MAX_PUSHED_VALUES
 from tallyhouse.sources.stored_ids import ID_STEM
 from tallyhouse.sources.workspace import Workspace
 
@@ -68,11 +70,16 @@ class IdBatch:
     def in_ranges(self) -> Column:
         """A condition that all these ids meet, by which Parquet can skip row groups and pages.
 
-        A few old ids among rising ones get ranges of their own. A lone id is also looked up in the Bloom filters.
+        Ids that are alone in their stems, such as old ones among rising ones, are listed if they are few. Parquet then
+        looks each of them up in its Bloom filters, which also rules out the files whose ids lie all around it.
         """
-        ranges = _merged(self.stems.values()) if self.stems else [(self.lowest, self.highest)]
-        column = F.col("transaction_id")
-        return reduce(or_, (column == low if low == high else column.between(low, high) for low, high in ranges))
+        ranges = list(self.stems.values()) if self.stems else [(self.lowest, self.highest)]
+        lone = {low for low, high in ranges if low is not None and low == high}
+        listed = lone if len(lone) <= MAX_PUSHED_VALUES else set()
+        ranges = [(low, high) for low, high in ranges if low not in listed]
+        ranges = _merged(ranges) if len(ranges) > MAX_RANGES else ranges
+        within = (F.col("transaction_id").between(low, high) for low, high in ranges)
+        return reduce(or_, within, F.expr(is_in_sql("transaction_id", listed)))
 
     def candidates_in(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of these ids, and a few more. An exact join or grouping must follow.

@@ -7,10 +7,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark hands Parquet a list of up to this many values as a chain of equalities, which Parquet walks by recursion.
+MAX_PUSHED_VALUES = 256
+
 # Applied to any session that has not chosen otherwise.
 PREFERRED_SETTINGS = {
     # The default encoding of timestamps has no Parquet statistics, so time filters could not skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_VALUES),
     # One account may be party to a third of all transfers: split its partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

@@ -3,6 +3,10 @@
 The table is bucketed by an id's *stem*, all but its last four characters, and sorted by id. So ten thousand
 consecutive ids lie together. For a small batch, Spark's bucket pruning and Parquet's statistics leave a few pages to
 read. A large batch is joined to the table bucket by bucket, and the table is not shuffled.
+
+Scattered ids touch every bucket, and a condition on their stems would match a page for each of them in each bucket. So
+a row also has a *place*, its stem prefixed with the number of its bucket. A place is within the bounds of no other
+bucket's pages, which leaves one page to read for each id, in each file of its own bucket.
 """
 
 import math
@@ -12,16 +16,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.membership import is_in_lists_sql
 from tallyhouse.sources.paths import SharedPath
 
 ID_STEM = "left(transaction_id, length(transaction_id) - 4)"
-ID_SCHEMA = "id_stem string, transaction_id string"
+ID_SCHEMA = "id_stem string, transaction_id string, id_place string"
 
 IDS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 2**16
+IDS_PER_PAGE = 1000
 
-# Small row groups make skipping fine-grained, and this version of the format stores sorted text by its differences.
-_PARQUET_OPTIONS = {"parquet.block.size": 2**22, "parquet.writer.version": "v2"}
+# Small row groups and pages make skipping fine-grained. Without dictionaries, this version of the format stores sorted
+# text by its differences.
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 2**22,
+    "parquet.page.row.count.limit": IDS_PER_PAGE,
+    "parquet.enable.dictionary": "false",
+    "parquet.writer.version": "v2",
+}
 
 
 def bucket_count(id_count: int) -> int:
@@ -31,6 +43,7 @@ def bucket_count(id_count: int) -> int:
 def write_ids(transactions: DataFrame, path: SharedPath, buckets: int) -> None:
     """Write a new folder with one file for each bucket that gets an id."""
     ids = transactions.selectExpr(f"{ID_STEM} AS id_stem", "transaction_id").repartition(buckets, "id_stem")
+    ids = ids.selectExpr("*", f"{_place_sql(buckets)} AS id_place")
     writer = ids.write.bucketBy(buckets, "id_stem").sortBy("id_stem", "transaction_id")
     with _passing_name(ids.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=path.absolute(), **_PARQUET_OPTIONS)
@@ -45,6 +58,16 @@ def read_ids(spark: SparkSession, folder: str, pieces: Iterable[str], buckets: i
         return spark.table(name)
 
 
+def on_pages_of(claims: DataFrame, buckets: int) -> str:
+    """The SQL condition that leaves of the table only the pages where the ids of ``claims`` would be.
+
+    The claims must have few stems, as those are collected. Files that were written without places are read whole.
+    """
+    stems = claims.where("transaction_id IS NOT NULL").selectExpr(f"{ID_STEM} AS id_stem").distinct()
+    places = [place for (place,) in stems.selectExpr(_place_sql(buckets)).collect()]
+    return f"(id_place IS NULL OR {is_in_lists_sql('id_place', places)})"
+
+
 def session_for_bucket_joins(spark: SparkSession) -> SparkSession:
     """A session that may join on stem and id by the buckets of the stem alone.
 
@@ -56,6 +79,11 @@ def session_for_bucket_joins(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _place_sql(buckets: int) -> str:
+    """Should Spark ever number its buckets otherwise, places would skip less but still find every id."""
+    return f"pmod(hash(id_stem), {buckets}) || ':' || id_stem"
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. Dropping this external table leaves its files alone."""

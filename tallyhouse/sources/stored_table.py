@@ -15,8 +15,10 @@ from tallyhouse.sources.pieces import DATA_FILE, Pieces, outside_files, with_dat
 from tallyhouse.sources.tables import literal_table
 
 # Parquet gives each row group a Bloom filter of its ids: the smallest of 12 sizes, up to 4 MiB, that is large enough.
+# A merge asks it for hundreds of ids and reads the row group if one passes, so the usual error of 1% is far too much.
 _ID_FILTER_OPTIONS = {
     "parquet.bloom.filter.enabled#transaction_id": "true",
+    "parquet.bloom.filter.fpp#transaction_id": "0.0001",
     "parquet.bloom.filter.candidates.number#transaction_id": 12,
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.max.bytes": 2**22,

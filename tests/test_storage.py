@@ -100,6 +100,18 @@ def test_replacing_one_row_reads_little_more_than_its_file(spark, tmp_path):
     assert rows(table.read(), *measured) == [(table.row_count, table.latest_micros, 1)] and table.row_count == 400_000
 
 
+def test_correcting_scattered_ids_of_one_day_skips_the_other_days(spark, tmp_path):
+    table = StoredTable(SharedPath(spark, tmp_path), "transaction_date")
+    scattered = warehouse_transactions(many_transfers(spark, 400_000, files=20, number="abs(xxhash64(id))"))
+    table.replace(scattered.sortWithinPartitions("transaction_id"))
+    corrected = table.read().where("tx_id BETWEEN 123001 AND 123200").replace("completed", "failed")
+    change = IdBatch.saved(corrected, Workspace(spark))
+
+    assert rows_scanned(table.read().where(change.in_ranges())) <= 60_000
+    assert upsert(table, change.rows) == 200
+    assert rows(table.read(), "count(*)", "count_if(status = 'failed')") == [(400_000, 200)]
+
+
 def test_a_store_refuses_a_missing_folder_and_a_change_of_history(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, tmp_path / "store")

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from tallyhouse.cli import main
 from tallyhouse.operators import integrity, prefilter
 from tallyhouse.operators.prefilter import IdBatch
@@ -10,6 +12,7 @@ from tallyhouse.plans.file_load import load_files
 from tallyhouse.plans.maintenance import merge_small_files
 from tallyhouse.sources import stored_ids
 from tallyhouse.sources.ledger import ERRORS, IDS, LOADS, TRANSACTIONS
+from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import SCHEMAS, literal_table
 from tallyhouse.sources.topics import Inbox
@@ -62,6 +65,40 @@ def test_a_flush_of_rising_ids_reads_no_more_of_a_longer_history(spark, tmp_path
     assert read[1] < 1.5 * read[0] and scanned[1] < 200_000
 
 
+def test_a_flush_of_scattered_ids_reads_a_page_for_each_however_long_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_ids, "IDS_PER_BUCKET", 100_000)
+    for count in (70_000, 700_000):
+        store = store_with_history(spark, tmp_path / f"{count}", count, number="abs(xxhash64(id))")
+        store.ledger.update_id_table()
+        numbers = values(spark.range(count - 3, count + 47), "abs(xxhash64(id))")
+        batch = batch_of(spark, (f"tx{number}" for number in numbers))
+        assert rows_scanned(integrity.ids_to_check(batch, store.ledger, None)) <= 50 * stored_ids.IDS_PER_PAGE
+
+    messages = (message(0, 0, offset, payload(number)) for offset, number in enumerate(numbers))
+    write_table(tmp_path / "in" / "a.parquet", messages, SCHEMAS["topic_messages"])
+    StreamLoader(store).run(Inbox(str(tmp_path / "in")), 50)
+    assert rows(store[LOADS], "total_rows", "approved_rows") == [(50, 47)]
+    assert values(store[ERRORS], "outcome") == ["already_stored"] * 3
+
+
+def test_places_find_odd_ids_and_those_of_files_without_places(spark, tmp_path):
+    odd = ["", "tx", "é", "it's ${a}\\b", "tx" + "9" * 5000, *(f"tx{number**4}" for number in range(600))]
+    ids = literal_table(spark, zip([*odd, "tx-unclaimed"]), "transaction_id string")
+    stored_ids.write_ids(ids, SharedPath(spark, tmp_path / "new"), buckets=3)
+    older = "id_stem string, transaction_id string"
+    write_table(tmp_path / "old" / "part-0_00001.c000.parquet", [("tx-o", "tx-older")], older)
+
+    claims = literal_table(spark, zip([*odd, "tx-older", None]), "transaction_id string")
+    table = stored_ids.read_ids(spark, str(tmp_path), ["old", "new"], buckets=3)
+    assert set(values(table.where(stored_ids.on_pages_of(claims, 3)), "transaction_id")) == {*odd, "tx-older"}
+
+
+@pytest.mark.parametrize("ids", [[], [None], ["tx1"], ["it's ${a}", "tx10000", "tx10005", "tx990000", None]])
+def test_listed_ids_and_ranges_together_cover_a_batch_and_little_else(spark, ids):
+    table = literal_table(spark, zip([*ids, "tx500000"]), "transaction_id string")
+    assert set(values(table.where(batch_of(spark, ids).in_ranges()), "transaction_id")) == set(ids) - {None}
+
+
 def test_ranges_cover_every_id_however_many_there_are(spark):
     ids = [*(f"tx{number**5}" for number in range(300)), "tx007", "tx-manual-1", "", "é", "tx" + "9" * 5000, None]
     batch = batch_of(spark, ids)
