@@ -11,6 +11,7 @@ proofs are neither stored nor shuffled. All of this is built-in Spark operations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,30 +63,30 @@ def write_manifest(docs: DataFrame, folder: object, shape: TreeShape = TreeShape
     id's place; the others, and rows with a null id, follow the source's last id in the order of their leaves. Other
     columns are ignored. No rows give a manifest whose root is None.
     """
-    spark = docs.sparkSession
-    folder = SharedPath(spark, new_folder(spark, folder))
-    with Workspace(spark) as work:
-        leaves, row_count = work.save_counted(_leaves(docs, shape))
-        bitmaps = _stored(bitmap_index.build_bitmaps(leaves), folder / "bitmaps")
-        has_strays = (bitmaps.agg(F.sum(bitmap_index.cardinality())).first()[0] or 0) < row_count
-        if has_strays:
-            holders = work.save(leaves.where("id IS NOT NULL").groupBy("group", "id").agg(F.min("hash").alias("hash")))
-            strays = _stored(_place_strays(leaves, holders), folder / "strays")
-            nodes = _ranked(holders, bitmaps).drop("id").unionByName(strays)
-        else:
-            nodes = _ranked(leaves, bitmaps)
+    return _write_tree(_leaves(docs, shape), folder, shape)
 
-        lower = _reduce(nodes, shape, work)
-        subroots = numbered(lower[-1].select("group", "hash"), ["group"])
-        subroots = subroots.selectExpr("group AS source_key", "'' AS group", "place - 1 AS position", "hash")
-        upper = _reduce(subroots, shape, work)
-        summit = upper[-1].selectExpr("*", "hash AS subroot", f"cast(array() AS {_STEPS}) AS proof")
-        proven = _with_proofs(subroots, _hand_down(summit, upper[:-1], shape), shape)
-        tops = lower[-1].join(proven.selectExpr("source_key AS group", "hash AS subroot", "proof"), "group")
-        _hand_down(tops, lower[:-1], shape).drop("hash").write.parquet(str(folder / "tiles"))
-        (root,) = summit.select("hash").first() or [None]
-    (folder / "manifest.json").write_text(json.dumps({"root": root, "has_strays": has_strays, "shape": asdict(shape)}))
-    return root
+
+def update_manifest(
+    docs: DataFrame, old_folder: object, folder: object, removed: DataFrame | None = None
+) -> str | None:
+    """Write the manifest of a corpus's next version into a new folder, from the old manifest and the changes alone.
+
+    Each ``doc_id`` in ``docs`` or ``removed`` loses its leaves, whatever their source, and then the rows of ``docs``
+    are added. The root and the proofs are those that :func:`write_manifest` gives for the edited corpus, but only the
+    new texts are read. The tree is built again from the leaves, since one insertion moves all later ones.
+
+    Odd input: a null id removes nothing, so rows with one can only be added. Removing an unknown id does nothing, and
+    an id on both sides gets its new rows. Otherwise as :func:`write_manifest`. Without changes the root stays the same.
+    """
+    old = _Manifest(docs.sparkSession, old_folder)
+    ids = [rows.selectExpr("bigint(doc_id) AS id") for rows in (docs, removed) if rows is not None]
+    touched = reduce(DataFrame.union, ids).where("id IS NOT NULL").distinct()
+    with Workspace(docs.sparkSession) as work:
+        leaves = work.save(old.leaves())
+        # Inside a struct, the leaves that have no id differ by their hashes, so a flood of them shares no task.
+        key = F.expr("struct(id, if(id IS NULL, hash, '') AS hash)")
+        kept = leaves.join(touched.selectExpr("struct(id, '' AS hash) AS key"), key == F.col("key"), "left_anti")
+        return _write_tree(kept.unionByName(_leaves(docs, old.shape)), folder, old.shape)
 
 
 def verify_documents(docs: DataFrame, folder: object) -> DataFrame:
@@ -156,10 +157,17 @@ class _Manifest:
 
     def __init__(self, spark: SparkSession, folder: object):
         folder = SharedPath(spark, folder)
-        self.shape = TreeShape(**json.loads((folder / "manifest.json").read_text())["shape"])
+        manifest = json.loads((folder / "manifest.json").read_text())
+        self.shape = TreeShape(**manifest["shape"])
         added = "element_at(levels, -1)[0] AS top", f"tile * {self.shape.tile_slots} AS first"
         self.tiles = _table(spark, folder / "tiles").selectExpr("*", *added)
         self._bitmaps = _table(spark, folder / "bitmaps")
+        self._strays = _table(spark, folder / "strays") if manifest["has_strays"] else None
+
+    def leaves(self) -> DataFrame:
+        """``group, id, hash`` of every leaf, as they were when the manifest was written."""
+        holders = self.with_ids(_slots(self.tiles)).where("id IS NOT NULL")
+        return holders if self._strays is None else holders.union(self._strays.select("group", "stray_id", "hash"))
 
     def with_ids(self, leaves: DataFrame) -> DataFrame:
         """``group, id, hash`` from ``group, position, hash``. A leaf meets only the chunks that reach into its tile."""
@@ -171,6 +179,33 @@ class _Manifest:
         return leaves.join(chunks, F.expr(holds), "left").select("group", found.alias("id"), "hash")
 
 
+def _write_tree(leaves: DataFrame, folder: object, shape: TreeShape) -> str | None:
+    spark = leaves.sparkSession
+    folder = SharedPath(spark, new_folder(spark, folder))
+    with Workspace(spark) as work:
+        leaves, row_count = work.save_counted(leaves)
+        bitmaps = _stored(bitmap_index.build_bitmaps(leaves), folder / "bitmaps")
+        has_strays = (bitmaps.agg(F.sum(bitmap_index.cardinality())).first()[0] or 0) < row_count
+        if has_strays:
+            holders = work.save(leaves.where("id IS NOT NULL").groupBy("group", "id").agg(F.min("hash").alias("hash")))
+            strays = _stored(_place_strays(leaves, holders), folder / "strays")
+            nodes = _ranked(holders, bitmaps).drop("id").unionByName(strays.drop("stray_id"))
+        else:
+            nodes = _ranked(leaves, bitmaps)
+
+        lower = _reduce(nodes, shape, work)
+        subroots = numbered(lower[-1].select("group", "hash"), ["group"])
+        subroots = subroots.selectExpr("group AS source_key", "'' AS group", "place - 1 AS position", "hash")
+        upper = _reduce(subroots, shape, work)
+        summit = upper[-1].selectExpr("*", "hash AS subroot", f"cast(array() AS {_STEPS}) AS proof")
+        proven = _with_proofs(subroots, _hand_down(summit, upper[:-1], shape), shape)
+        tops = lower[-1].join(proven.selectExpr("source_key AS group", "hash AS subroot", "proof"), "group")
+        _hand_down(tops, lower[:-1], shape).drop("hash").write.parquet(str(folder / "tiles"))
+        (root,) = summit.select("hash").first() or [None]
+    (folder / "manifest.json").write_text(json.dumps({"root": root, "has_strays": has_strays, "shape": asdict(shape)}))
+    return root
+
+
 def _slots(tiles: DataFrame) -> DataFrame:
     """``group, position, hash`` of the leaves in some tiles."""
     leaves = tiles.selectExpr("group", "first", "posexplode(levels[0]) AS (slot, hash)")
@@ -213,11 +248,11 @@ def _or_nowhere(key: Column) -> Column:
 
 
 def _place_strays(leaves: DataFrame, holders: DataFrame) -> DataFrame:
-    """``group, hash, position`` of the leaves that have no id to themselves."""
-    strays = leaves.select("group", "hash").distinct().join(holders, "hash", "left_anti")
+    """``group, stray_id, hash, position`` of the leaves that have no id to themselves."""
+    strays = leaves.selectExpr("group", "id AS stray_id", "hash").distinct().join(holders, "hash", "left_anti")
     cells = [F.left("hash", F.lit(3)), F.left("hash", F.lit(6))]
     lined_up = with_prefix_sum(strays, F.lit(1), F.col("group"), cells, ["hash"], holders.groupBy("group").count())
-    return lined_up.selectExpr("group", "hash", "coalesce(count, 0) + before AS position")
+    return lined_up.selectExpr("group", "stray_id", "hash", "coalesce(count, 0) + before AS position")
 
 
 def _reduce(nodes: DataFrame, shape: TreeShape, work: Workspace) -> list[DataFrame]:

@@ -11,6 +11,7 @@ from tallyhouse.llm.merkle import (
     TreeShape,
     compare_manifests,
     find_changes,
+    update_manifest,
     verify_documents,
     write_manifest,
 )
@@ -168,3 +169,27 @@ def test_changes_of_odd_rows(spark, tmp_path):
     write_manifest(table([]), tmp_path / "ids", TreeShape(fields=("doc_id", "source")))
     with pytest.raises(ValueError, match="different fields"):
         compare_manifests(spark, tmp_path / "old", tmp_path / "ids")
+
+
+def test_an_update_gives_the_root_of_the_edited_corpus_from_the_changes_alone(spark, tmp_path):
+    old = [(number * 37, "ab"[number % 2], "en", 4, f"text {number}") for number in range(200)]
+    # Rivals for the ids 0 and 74, and rows without an id.
+    old += [(0, "a", "de", 1, "rival"), (74, "a", "de", 1, "rival"), (None, None, None, None, None)]
+    new = [(0, "a", "en", 4, "edited"), (37, "c", "en", 4, "moved"), (5, "b", "en", 4, ""), (None, "a", "en", 4, "x")]
+    removed = literal_table(spark, [(111,), (111,), (37,), (-1,), (None,)], "doc_id bigint")
+    edited = [row for row in old if row[0] not in (0, 37, 111)] + new
+
+    write_manifest(literal_table(spark, old, DOCUMENTS), tmp_path / "1", TreeShape(arity=4))
+    changes = literal_table(spark, new * 2, DOCUMENTS).selectExpr("*", "1 AS id", "2 AS hash", "3 AS key")
+    root = update_manifest(changes, tmp_path / "1", tmp_path / "2", removed)
+    assert root == by_sorting(edited, arity=4)[0][3]
+    checked = verify_documents(literal_table(spark, edited, DOCUMENTS), tmp_path / "2")
+    assert rows(checked, "count_if(verified)") == [(len(edited),)]
+
+
+def test_an_empty_manifest_can_be_filled_and_emptied_again(spark, tmp_path):
+    given = [(1, "a", "en", 4, "text")]
+    docs, nothing = literal_table(spark, given, DOCUMENTS), literal_table(spark, [], DOCUMENTS)
+    write_manifest(nothing, tmp_path / "1")
+    assert update_manifest(docs, tmp_path / "1", tmp_path / "2") == leaf_of(given[0])
+    assert update_manifest(nothing, tmp_path / "2", tmp_path / "3", removed=docs) is None
