@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.grammar import Transfers
@@ -93,6 +93,24 @@ def summarise_repairs(repaired: DataFrame, expected: DataFrame | None = None) ->
     return joined.withColumn("conv_id", F.coalesce("conv_id", "expected_id")).drop("expected_id").fillna(empty)
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The repaired conversations as a table of turns again, ready to be stored or formatted.
+
+    Returns ``conv_id, turn, role, text, original_turn``, with each conversation's turns numbered from 0 without gaps.
+    Only the sizes of a split conversation's parts meet in one task, and the other conversations are not shuffled.
+
+    Odd input: ``original_turn`` is null for an inserted turn and for one that had no number. A conversation that was
+    deleted whole has no rows, and that with the null id is numbered like any other. No rows give no rows.
+    """
+    parts = repaired.selectExpr("struct(conv_id, part) AS key", "is_split", "size(turns) AS size", "turns")
+    parts = Workspace(repaired.sparkSession).save(parts)
+    split, so_far = parts.where("is_split"), Window.partitionBy("key.conv_id").orderBy("key.part")
+    starts = split.select("key", (F.sum("size").over(so_far) - F.col("size")).alias("first"))
+    placed = parts.where("NOT is_split").selectExpr("*", "0L AS first").unionByName(split.join(starts, "key"))
+    turns = placed.selectExpr("key.conv_id", "first", "posexplode(turns) AS (place, kept)")
+    return turns.selectExpr("conv_id", "first + place AS turn", "kept.role", "kept.text", "kept.turn AS original_turn")
+
+
 def _whole_conversations(rows: DataFrame) -> DataFrame:
     parts = _gathered(rows.selectExpr("*", "0L AS part", "false AS is_repeat"))
     no_neighbours = "bigint(NULL) AS exit", "string(NULL) AS previous_role", "bigint(NULL) AS previous_turn"

@@ -9,7 +9,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from tallyhouse.llm.conversation_repair import repair_conversations, summarise_repairs
+from tallyhouse.llm.conversation_repair import repair_conversations, repaired_turns, summarise_repairs
 from tallyhouse.llm.grammar import Grammar
 from tallyhouse.llm.queries import corpus_table
 from tallyhouse.llm.ragged import Ragged, offsets_of
@@ -158,3 +158,19 @@ def test_odd_rows(spark):
     assert rows(summarise_repairs(repair_conversations(turns.limit(0)))) == []
     with pytest.raises(ValueError):
         EditCosts(insert=0)
+
+
+@pytest.mark.parametrize("part_turns", [10_000, 2])
+def test_repaired_turns_are_numbered_without_gaps_across_parts(spark, part_turns):
+    said = [(3, "user", "Hi."), (4, "user", "Hi."), (7, "assistant", "Yes?"), (8, "user", "Why?"), (9, "tool", "So.")]
+    given = [*((None, *turn) for turn in said), (1, None, "user", "Alone."), (2, 0, "user", None)]
+    repaired = repair_conversations(literal_table(spark, given, TURNS), part_turns=part_turns)
+    assert set(rows(repaired_turns(repaired))) == {
+        (None, 0, "user", "Hi.", 3),
+        (None, 1, "assistant", "Yes?", 7),
+        (None, 2, "user", "Why?", 8),
+        (None, 3, "assistant", "So.", 9),
+        (1, 0, "user", "Alone.", None),
+        (1, 1, "assistant", "", None),
+    }
+    assert rows(repaired_turns(repaired.limit(0))) == []
