@@ -27,7 +27,7 @@ from tallyhouse.plans.erasure import erase_user
 from tallyhouse.plans.error_replay import replay_errors
 from tallyhouse.plans.file_load import FILE_MODES, FILES_PER_BATCH, load_files
 from tallyhouse.plans.master_data import MASTER_CONSTRAINTS, append_master_rows, load_master_data, starter_data
-from tallyhouse.plans.refresh import Strategy, refresh
+from tallyhouse.plans.refresh import Strategy, layer_drift, refresh
 from tallyhouse.plans.retention import DEFAULT_RETENTION, expire_rejected_records
 from tallyhouse.plans.warehouse import stored_warehouse
 from tallyhouse.reports.audit import agreed_statuses, pending_followup
@@ -57,7 +57,7 @@ _QUERY_SETTINGS = ("as_of", "page_no", "page_size", "sender", "files", "chart",
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data test or the check of ids failed, or live totals have drifted."""
+    """Run one command. The exit status is 1 if a data test or a check failed, or live totals have drifted."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -181,6 +181,13 @@ def check_ids(spark: SparkSession, options: Namespace) -> int:
     return int(count > 0)
 
 
+def check_drift(spark: SparkSession, options: Namespace) -> int:
+    """Compare the warehouse with the stored transactions and the mart with the warehouse, row by row."""
+    findings, count = Workspace(spark).save_counted(layer_drift(Store(spark, options.store)))
+    _deliver(findings, options)
+    return int(count > 0)
+
+
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Move the transactions from before a month to the monthly archive."""
     moved = archive_months(Store(spark, options.store).ledger, options.first_live_month, options.folder)
@@ -344,6 +351,7 @@ def _parser() -> ArgumentParser:
     command("compact", compact).add_argument("--target-mb", type=int, default=128, help="the size of merged files")
     ids = command("check-ids", check_ids, _result_options)
     ids.add_argument("--rebuild", action="store_true", help="first write the table anew from the transactions")
+    command("check-drift", check_drift, _result_options)
     months = command("archive", archive)
     months.add_argument("first_live_month", type=_month, help="YYYY-MM")
     months.add_argument("--folder", help="where the archive is to lie, if not in the store")

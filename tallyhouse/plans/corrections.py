@@ -1,10 +1,11 @@
-"""Gives stored transactions another status, in the ledger and in every layer that is built on it."""
+"""Corrections: another status in the ledger and in every layer that is built on it, and corrected file records."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import FILE_POSITION, TRANSACTION_COLUMNS
 from tallyhouse.operators import incremental
 from tallyhouse.operators.prefilter import IdBatch
 from tallyhouse.plans.mart import FACT, status_key
@@ -49,3 +50,15 @@ def correct_statuses(store: Store, corrections: DataFrame) -> dict[str, int]:
         planned = dict(zip((TRANSACTIONS, ARCHIVE), plans))
         store.ledger.rewrite({table: rewrite for table, (rewrite, count) in planned.items() if count})
     return {table: count for table, (_, count) in planned.items()} | {"transactions": in_warehouse, FACT: in_mart}
+
+
+def latest_corrections(validated: DataFrame) -> DataFrame:
+    """The last valid file record of each id, as a transaction that no load has stored."""
+    # Spark applies the limit of one row per id before the shuffle too, so a flood of copies stays spread out.
+    latest_first = Window.partitionBy("transaction_id").orderBy(*map(F.desc, FILE_POSITION))
+    return (
+        validated.where("is_valid")
+        .withColumn("age", F.row_number().over(latest_first))
+        .where("age = 1")
+        .selectExpr(*TRANSACTION_COLUMNS, "bigint(NULL) AS tx_id", "bigint(NULL) AS load_id")
+    )

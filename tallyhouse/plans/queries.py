@@ -9,7 +9,7 @@ from dataclasses import astuple
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import (
@@ -30,7 +30,7 @@ from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans import archive, backfill, file_load, maintenance
 from tallyhouse.plans.backfill import DEFAULT_RUN_TIMES
 from tallyhouse.plans.checks import MART_CHECKS, WAREHOUSE_CHECKS, incoming_failures
-from tallyhouse.plans.corrections import correct_statuses
+from tallyhouse.plans.corrections import correct_statuses, latest_corrections
 from tallyhouse.plans.erasure import erase_user
 from tallyhouse.plans.error_replay import replay_errors
 from tallyhouse.plans.layers import Layer
@@ -289,15 +289,7 @@ def warehouse_upsert(spark: SparkSession, data_dir: str, files: str | None = Non
     store = Store.trial(spark, data_dir)
     table = store.table(WAREHOUSE, "transactions")
     incremental.rebuild(table, warehouse_transactions(store[TRANSACTIONS]).withColumn("merge_action", F.lit("kept")))
-    # Spark applies the limit of one row per id before the shuffle too, so a flood of copies stays spread out.
-    latest_first = Window.partitionBy("transaction_id").orderBy(*map(F.desc, FILE_POSITION))
-    corrections = (
-        file_load.validated_records(_incoming_lines(spark, data_dir, files))
-        .where("is_valid")
-        .withColumn("age", F.row_number().over(latest_first))
-        .where("age = 1")
-        .selectExpr(*TRANSACTION_COLUMNS, "bigint(NULL) AS tx_id", "bigint(NULL) AS load_id")
-    )
+    corrections = latest_corrections(file_load.validated_records(_incoming_lines(spark, data_dir, files)))
     incremental.upsert(table, warehouse_transactions(corrections), action_column="merge_action")
     return table.read().drop("tx_id", "load_id")
 

@@ -5,13 +5,14 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from enum import StrEnum
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from tallyhouse.domain import LoadStatus
 from tallyhouse.operators import incremental
+from tallyhouse.operators.drift import find_drift
 from tallyhouse.operators.incremental import Increment, SourceFacts, Transform
 from tallyhouse.operators.quality import run_checks
 from tallyhouse.plans.checks import MART_CHECKS, WAREHOUSE_CHECKS
@@ -23,6 +24,7 @@ from tallyhouse.sources.janitor import DEFAULT_GRACE
 from tallyhouse.sources.ledger import LOADS
 from tallyhouse.sources.store import MART, WAREHOUSE, Store
 from tallyhouse.sources.stored_table import StoredTable
+from tallyhouse.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -37,11 +39,14 @@ class Strategy(StrEnum):
 
     ``APPEND`` is ``INCREMENTAL`` without the search for rows to replace, so its cost does not grow with the tables. It
     is right as long as stored transactions never change, which holds for all that the loaders store.
+
+    ``SYNC`` ends with the same rows as ``FULL``, but writes only the files in which a row has changed or vanished.
     """
 
     INCREMENTAL = "incremental"
     APPEND = "append"
     CATCH_UP = "catch_up"
+    SYNC = "sync"
     FULL = "full"
 
 
@@ -156,6 +161,24 @@ def build_mart(
     )
 
 
+def layer_drift(store: Store) -> DataFrame:
+    """``layer, transaction_id, drift``: how the warehouse differs from the ledger, and any mart from the warehouse.
+
+    Transactions that wait for the next refresh are missing too. A fact whose user or currency has since arrived in its
+    dimension has changed. Nothing is written to the store.
+    """
+    work, wanted = Workspace(store.spark), {(WAREHOUSE, "transactions"): derive_warehouse(store)["transactions"]}
+    if store.table(MART, FACT).exists:
+        wanted[MART, FACT] = fact_transaction(stored_warehouse(store)["transactions"], stored_mart(store))
+
+    def compare(layer: str, name: str) -> DataFrame:
+        table = store.table(layer, name)
+        drifted = find_drift(wanted[layer, name], table.read(), table.day_column, work)
+        return drifted.selectExpr(f"'{layer}' AS layer", "*")
+
+    return reduce(DataFrame.union, in_parallel(store.spark, *(partial(compare, *table) for table in wanted)))
+
+
 def replace_tables(store: Store, layer: str, tables: Layer, names: Collection[str]) -> None:
     """Write some of a layer's tables in full, side by side."""
 
@@ -177,6 +200,8 @@ def update_table(
         return incremental.rebuild(table, source, transform, known)
     if strategy == Strategy.CATCH_UP:
         return incremental.catch_up(table, source, transform)
+    if strategy == Strategy.SYNC:
+        return incremental.synchronise(table, source, transform)
     increment = incremental.extend(table, source, transform, known, ids_are_new=strategy == Strategy.APPEND)
     if increment.skipped_late_rows:
         mark = np.datetime64(increment.high_water_mark, "us")

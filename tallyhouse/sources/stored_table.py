@@ -45,6 +45,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self._version > 0
 
+    @property
+    def day_column(self) -> str | None:
+        return self._day_column
+
     @property
     def row_count(self) -> int:
         return self._state.get("rows", 0)
