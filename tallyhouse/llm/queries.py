@@ -116,8 +116,8 @@ def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: the number that each pattern matches, a digest of those, and a list of all spans."""
-    return secret_digests(scan_secrets(corpus_table(spark, data_dir, "documents")))
+    """Each document's secrets: the number that each pattern matches, a digest of those whole matches, and all spans."""
+    return secret_digests(scan_secrets(corpus_table(spark, data_dir, "documents"), whole_matches=True))
 
 
 def secret_digests(scanned: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ class Span(NamedTuple):
     score: float | None = None
 
 
-def scan_secrets(docs: DataFrame, min_score: float = 0.5, *, mask: str | None = None) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, min_score: float = 0.5, *, mask: str | None = None, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id, spans``: the secrets in each ``text`` as ``kind, start, end, name, score``, by start and then kind.
 
     ``text[start:end]`` in code points is the secret itself, without its name or quotes. Matches of ``PATTERNS`` are
@@ -74,6 +76,9 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5, *, mask: str | None =
     no such match covers it and its ``score`` from 0 to 1 is at least ``min_score``. With a ``mask``, the column
     ``redacted`` is the text with the mask in the place of each stretch of secrets. Nothing is shuffled.
 
+    With ``whole_matches``, a pattern's span is all that it matched, so an ``assign`` span begins at its keyword and a
+    mask covers that too. Which secrets are found stays the same.
+
     Odd input: a null text is empty and has no spans, and texts of any length are scanned whole. A literal that reaches
     several sensitive names is reported once, with the first. Each row is scanned alone, so ids may be null or repeated.
     Other columns are ignored. No rows give no rows.
@@ -84,7 +89,7 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5, *, mask: str | None =
     def scan(batches: Batches) -> Batches:
         for batch in bounded(batches, "text"):
             texts = batch["text"].fill_null("").to_pylist()
-            spans = [find_secrets(text, min_score) for text in texts]
+            spans = [find_secrets(text, min_score, whole_matches=whole_matches) for text in texts]
             columns = {"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))}
             if mask is not None:
                 columns["redacted"] = pa.array([_redacted(*found, mask) for found in zip(texts, spans)], pa.string())
@@ -93,16 +98,18 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5, *, mask: str | None =
     return map_batches(id_and_text(docs), scan, _SCHEMA if mask is None else f"{_SCHEMA}, redacted string")
 
 
-def find_secrets(text: str, min_score: float = 0.5) -> list[Span]:
+def find_secrets(text: str, min_score: float = 0.5, *, whole_matches: bool = False) -> list[Span]:
     """The spans of one text, in order."""
-    matched = [
-        Span(kind, *match.span(match.lastindex))
+    matches = [
+        (kind, match)
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= shortest
     ]
+    secrets = [Span(kind, *match.span(match.lastindex)) for kind, match in matches]
+    matched = [Span(kind, *match.span()) for kind, match in matches] if whole_matches else secrets
     assigned = _assigned_secrets(text, min_score) if _has_cue(text) else ()
-    spans = [*matched, *_uncovered(assigned, matched)]
+    spans = [*matched, *_uncovered(assigned, secrets)]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 

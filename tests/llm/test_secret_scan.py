@@ -112,7 +112,7 @@ def found(text):
     return [(span.kind, text[span.start : span.end]) for span in find_secrets(text)]
 
 
-def by_brute_force(text):
+def by_brute_force(text, whole_matches=False):
     """The matches of the three patterns, found character by character."""
 
     def run_end(place, allowed):
@@ -141,13 +141,13 @@ def by_brute_force(text):
         place = 0
         while place < len(text):
             start, end = match(place)
-            spans += [(start, number, end)] * (end - start >= shortest)
+            spans += [(place if whole_matches else start, number, end)] * (end - start >= shortest)
             place = end if end > start else place + 1
     return [(list(PATTERNS)[number], start, end) for start, number, end in sorted(spans)]
 
 
-def digest_row(doc_id, text):
-    spans = by_brute_force(text or "")
+def digest_row(doc_id, text, whole_matches=False):
+    spans = by_brute_force(text or "", whole_matches)
     counts = (sum(kind == counted for kind, _, _ in spans) for counted in PATTERNS)
     return doc_id, *counts, sha256(",".join("{}:{}:{}".format(*span) for span in spans).encode()).hexdigest()
 
@@ -216,10 +216,21 @@ def test_redaction_masks_each_stretch_once(spark):
     assert rows(masked, "doc_id", "redacted") == list(enumerate(["token=█ é pwd = '█'.", "█", "nothing", ""]))
 
 
+def test_the_report_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = [f"🙂 my_Token = 'AKIA{'X' * 12}'", f"passwd:{'ab12' * 8}", 'token = "abcd1234!efgh"', "password = 1234567"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    matched = ["assign:5:30,access:14:30", "assign:0:39,hex:7:39", "assign:0:17", ""]
+    added = ["", "", ",literal:9:22", "literal:11:18"]
+    assert rows(secret_spans(spark, str(tmp_path)), "doc_id", "base_sha256", "spans") == [
+        (doc_id, sha256(base.encode()).hexdigest(), base + added[doc_id]) for doc_id, base in enumerate(matched)
+    ]
+
+
 def test_sample_corpus(spark, data_dir, sample_texts):
     result = secret_spans(spark, data_dir)
     scanned = rows(result)
-    assert [row[:5] for row in scanned] == [digest_row(*document) for document in sorted(sample_texts.items())]
+    expected = [digest_row(*document, whole_matches=True) for document in sorted(sample_texts.items())]
+    assert [row[:5] for row in scanned] == expected
     assert any(row[5] for row in scanned) and all(bool(row[5]) == any(row[1:4]) for row in scanned)
     assert "Exchange" not in plan_of(result)
 
