@@ -9,8 +9,9 @@ from tallyhouse.sources.workspace import Workspace
 
 # A node with more outgoing edges than this has them divided into slices, each of which gets a copy of its score.
 EDGES_PER_SLICE = 100_000
-# Up to this many scores are broadcast at each step. No node then has more payers than that either, so the edges can be
-# kept by receiver and a step needs no shuffle. In a larger graph the scores are shuffled to the senders' edges.
+# Up to this many scores are broadcast in all steps together, since each passes through the driver. No node then has
+# more payers than that either, so the edges can be kept by receiver and a step needs no shuffle. Beyond that, the
+# scores are shuffled to the senders' edges.
 MAX_BROADCAST_SCORES = 1_000_000
 
 
@@ -39,9 +40,9 @@ def page_rank(
     )
     # An empty edge from each node to itself keeps unpaid nodes in the result and hands on their number of slices.
     links = shares.union(nodes.selectExpr("node", "0", "node", "0D", "slices"))
-    is_small = node_count <= max_broadcast_scores
+    is_small = node_count * steps <= max_broadcast_scores
     tasks = task_count(edges.sparkSession, edges.count())
-    links = (links.repartition(tasks, "dst") if is_small else links.repartition("node", "slice")).persist()
+    links = (links.repartition(tasks, "dst") if is_small else links.repartition(tasks, "node", "slice")).persist()
     sums = F.expr(f"{damping!r}D * sum(score * share) AS passed"), F.expr("max(dst_slices) AS slices")
     scores = nodes.selectExpr("node", f"{1 / node_count!r}D AS score", "slices")
     try:

@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.first_come import losing_claimants
 from tallyhouse.operators.graph import search
@@ -143,6 +144,22 @@ def test_rank_with_shuffled_scores_and_a_sliced_hub(spark):
     assert dict(rows(scores)) == pytest.approx(ranks(edges, 3), rel=1e-9)
 
 
+@pytest.mark.parametrize("steps", [2, 3])
+def test_the_limit_on_broadcast_scores_covers_all_steps(spark, monkeypatch, steps):
+    edges = [(node, node * node % 10, 1 + node % 3) for node in range(10)]
+    sent, broadcast = [], F.broadcast
+
+    def counting(table):
+        sent.append(table.count() if "score" in table.columns else 0)
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", counting)
+    frame = literal_table(spark, edges, "src bigint, dst bigint, weight bigint")
+    scores = page_rank(frame, Workspace(spark), steps, max_broadcast_scores=20)
+    assert dict(rows(scores)) == pytest.approx(ranks(edges, steps), rel=1e-9)
+    assert sum(sent) <= 20
+
+
 @pytest.fixture(scope="module")
 def payments(data_dir):
     return duck(data_dir, sql_twin("payment_edges")).fetchall()
