@@ -29,6 +29,8 @@ FILES_PER_BATCH = 10_000
 # Earlier batches are scanned for duplicates, up to so many or so many records. Then they go into the table of ids.
 MAX_RECENT_BATCHES = 16
 MAX_RECENT_RECORDS = 10_000_000
+# Spark packs the largest files into the same tasks. Saved in small row groups, their lines are parsed by all cores.
+ROW_GROUP_BYTES = 2**22
 
 _FILE = "file_name string, file_path string, file_version string"
 
@@ -89,7 +91,7 @@ def open_batches(
         recent = store.ledger.recent_batch_sizes()
         if len(recent) >= MAX_RECENT_BATCHES or sum(recent) >= MAX_RECENT_RECORDS:
             store.ledger.update_id_table()
-        with Workspace(store.spark) as work:
+        with Workspace(store.spark, row_group_bytes=ROW_GROUP_BYTES) as work:
             lines, counts = feed.read(files, work)
             loads = [PlannedLoad(file.name, count, file.path, file.version) for file, count in zip(files, counts)]
             if earlier:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.domain import (
     FILE_POSITION,
@@ -43,6 +44,9 @@ class Intake:
         self._work = work
         self._is_one_load = len(request.loads) == 1
         self._origin = [column for column in (*FILE_POSITION, *MESSAGE_POSITION) if column in validated.columns]
+        if request.mode == LoadMode.ALL_OR_NOTHING:
+            # This mode logs only invalid records, so the raw text of the others need not be saved.
+            validated = validated.withColumns({raw: F.expr(f"if(is_valid, NULL, {raw})") for raw in RAW_COLUMNS})
         self._batch, self._screened = in_parallel(
             store.spark,
             # A record takes one id as a transaction or an error, and one for each rule that it might break.

@@ -98,6 +98,19 @@ def test_plain_files_are_numbered_across_splits_without_moving_their_text(spark,
     assert "SortMergeJoin" not in plan and "row_number" not in plan
 
 
+@pytest.mark.parametrize("lines_per_block", [3, 1000])
+def test_mended_files_are_numbered_once_and_not_at_every_reading(spark, tmp_path, monkeypatch, lines_per_block):
+    monkeypatch.setattr(csv_lines, "LINES_PER_BLOCK", lines_per_block)
+    sound = [f'tx{number},"a{"\n" * (number % 9)}b"' + "\n" * (number % 2) for number in range(2, 30)]
+    never_closed = ['tx30,"a', "", "tx31,b", "\r", *(f"tx{number},c" for number in range(32, 40))]
+    (tmp_path / "a.csv").write_bytes("\n".join(["", "transaction_id,memo", *sound, *never_closed]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        lines = read_lines(spark, tmp_path)
+    expected = [(number, f"tx{number}") for number in range(2, 40)]
+    assert rows(parse_records(lines), "line_number", "raw_transaction_id") == expected
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_export_quotes_only_what_needs_it_and_reads_back_exactly(spark, tmp_path):
     stored = [
         transfer(1, amount="1234567890123456.10", at="2025-01-05 10:00:00.000001"),
